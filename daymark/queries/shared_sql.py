@@ -88,13 +88,19 @@ def amount(qty: str, price: str) -> str:
 
 
 def fills_for(history: str, increment: str, sessions: str) -> str:
-    """The fills of an increment that is already merged into ``history``, by grid and as-of join."""
+    """The fills of an increment that is already merged into ``history``."""
     return f"""
         SELECT gap.market, gap.code, gap.quote_date, open_px, high_px, low_px, nav, 0::BIGINT AS volume,
-               adjclose, source.quote_date AS source_date
-        FROM ({gaps_for(history, increment, sessions)}) gap
-        ASOF JOIN {history} source
-          ON gap.market = source.market AND gap.code = source.code AND gap.quote_date > source.quote_date
+               adjclose, source_date
+        FROM (
+            SELECT {KEY}, max(quoted_on) OVER (PARTITION BY market, code ORDER BY quote_date) AS source_date
+            FROM (
+                SELECT {KEY}, quote_date AS quoted_on FROM {history}
+                UNION ALL SELECT *, NULL FROM ({gaps_for(history, increment, sessions)})
+            )
+        ) gap
+        JOIN {history} h ON h.market = gap.market AND h.code = gap.code AND h.quote_date = source_date
+        WHERE source_date < gap.quote_date
     """
 
 
