@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from daymark.analytics.returns import benchmark_rows
 from daymark.model import BENCHMARK, INDEX, INSTRUMENT, TOTAL_QUANTITY
-from daymark.operators.asof import latest_prices, quotes_in_force
+from daymark.operators.asof import latest_prices, with_quote_in_force
 from daymark.operators.lots import fifo_match
 from daymark.operators.trades import net_positions
 
@@ -49,8 +49,9 @@ def returns_by_security(lots: DataFrame) -> DataFrame:
 def returns_against_index(trades: DataFrame, quotes: DataFrame, benchmark: str = BENCHMARK) -> DataFrame:
     """What each instrument's matched lots brought, beside what their cost would have become in the index."""
     days = trades.select(F.lit(INDEX).alias("market"), F.lit(benchmark).alias("code"), "trade_date")
+    in_force = with_quote_in_force(days.distinct(), "trade_date", benchmark_rows(quotes, benchmark))
     # One row per date, like the calendar.
-    levels = quotes_in_force(days, "trade_date", benchmark_rows(quotes, benchmark)).select("trade_date", "nav")
+    levels = in_force.select("trade_date", "nav").dropna()
     lots = fifo_match(trades).where(F.col("buy_price") > 0)
     for side in ("buy", "sell"):
         lots = lots.join(F.broadcast(levels.toDF(f"{side}_date", f"{side}_level")), f"{side}_date")

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daymark.analytics.returns import session_prices
-from daymark.functions.numbers import percent_change, rounded_percent_change
-from daymark.model import INSTRUMENT
+from daymark.functions.numbers import from_ticks, percent_change, percent_ticks
+from daymark.model import INSTRUMENT, PERCENT
 from daymark.operators.master import select_growth_funds
 from daymark.operators.ordered import LAST_KNOWN, SUM, OrderedGroups
 from daymark.operators.pruning import DEFAULT_RULES
@@ -18,14 +18,14 @@ TRAILING_SESSIONS = (20, 60, 250)
 
 def top_movers(returns: DataFrame, places: int = 10) -> DataFrame:
     """The biggest gainers and losers of each market and session; equal moves go by code."""
-    change = F.col("change_pct")
-    moves = returns.withColumn("change_pct", rounded_percent_change(F.col("prev_nav"), F.col("nav")))
+    change = F.col("change")
+    moves = returns.withColumn("change", percent_ticks(F.col("prev_nav"), F.col("nav")))
     moves = moves.withColumn("direction", F.when(change > 0, "up").when(change < 0, "down"))
     table = ["market", "quote_date", "direction"]
     # Spark keeps only the leaders of each task before the shuffle, so no task sorts a whole market's day.
     place = F.row_number().over(Window.partitionBy(table).orderBy(F.abs(change).desc(), "code"))
-    ranked = moves.select(*table, place.alias("place"), "code", change).where(F.col("place") <= places)
-    return ranked.where(change != 0)
+    leaders = moves.withColumn("place", place).where(F.col("place") <= places).where(change != 0)
+    return leaders.select(*table, "place", "code", from_ticks(change, PERCENT).alias("change_pct"))
 
 
 def recent_snapshot(quotes: DataFrame, master: DataFrame, numbered: DataFrame, sessions: int = 5) -> DataFrame:
@@ -46,7 +46,10 @@ def growth_fund_ranking(quotes: DataFrame, master: DataFrame) -> DataFrame:
     def price_at(seq: int) -> Column:
         return F.min_by("nav", F.when(F.col("seq") >= seq, F.col("seq")))
 
-    changes = (rounded_percent_change(price_at(n + 1), price_at(1)).alias(f"pct_{n}") for n in TRAILING_SESSIONS)
+    changes = (
+        from_ticks(percent_ticks(price_at(span + 1), price_at(1)), PERCENT).alias(f"pct_{span}")
+        for span in TRAILING_SESSIONS
+    )
     trailing = (
         session_prices(quotes)
         .groupBy(INSTRUMENT)

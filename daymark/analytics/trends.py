@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daymark.analytics.returns import session_prices
-from daymark.functions.numbers import TICKS_PER_UNIT, rounded_percent_change, ticks
-from daymark.model import INSTRUMENT, QUOTE_KEY
+from daymark.functions.numbers import TICKS_PER_UNIT, from_ticks, percent_ticks, ticks
+from daymark.model import INSTRUMENT, PERCENT, QUOTE_KEY
 from daymark.operators.asof import priced
 from daymark.operators.sessions import filter_trading_days, numbered_sessions, session_dates
 
@@ -88,7 +88,7 @@ def max_drawdown(quotes: DataFrame) -> DataFrame:
     instrument = Window.partitionBy(INSTRUMENT)
     # ``seq`` grows into the past, so among equals these maxima pick the earliest date.
     peak = F.max(F.struct(nav, "seq", day)).over(instrument.orderBy(day).rowsBetween(Window.unboundedPreceding, 0))
-    fall = -rounded_percent_change(F.col("peak.nav"), nav)
+    fall = -percent_ticks(F.col("peak.nav"), nav)
     judged = (
         session_prices(quotes)
         .withColumn("peak", peak)
@@ -97,7 +97,7 @@ def max_drawdown(quotes: DataFrame) -> DataFrame:
     has_fallen = worst.fall > 0
     has_recovered = has_fallen & (day > worst.quote_date) & (nav >= worst.peak.nav)
     return judged.groupBy(INSTRUMENT).agg(
-        F.max(worst.fall).alias("drawdown_pct"),
+        from_ticks(F.max(worst.fall), PERCENT).alias("drawdown_pct"),
         F.max(F.when(has_fallen, worst.peak.quote_date)).alias("peak_date"),
         F.max(F.when(has_fallen, worst.quote_date)).alias("trough_date"),
         F.min(F.when(has_recovered, day)).alias("recovery_date"),

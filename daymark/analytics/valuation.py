@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from daymark.functions.numbers import percent_change
 from daymark.model import INDEX, INSTRUMENT
-from daymark.operators.asof import latest_prices, priced, quotes_in_force
-from daymark.operators.skew import salted_join
+from daymark.operators.asof import latest_prices, priced, with_quote_in_force
 from daymark.operators.trades import POSITION, net_positions
 from daymark.storage.scratch import materialize
 
@@ -29,8 +28,6 @@ def value_holdings(trades: DataFrame, quotes: DataFrame, master: DataFrame) -> D
 
 def check_trade_prices(trades: DataFrame, quotes: DataFrame) -> DataFrame:
     """A ``verdict`` on every trade's price, from the quote that was in force on its date."""
-    day = [*INSTRUMENT, "trade_date"]
-    in_force = quotes_in_force(trades, "trade_date", quotes, ["nav", "low_px", "high_px"])
     price, low, high = F.col("price"), F.col("low_px"), F.col("high_px")
     verdict = (
         F.when(F.col("quote_date").isNull(), "no_quote")
@@ -40,7 +37,8 @@ def check_trade_prices(trades: DataFrame, quotes: DataFrame) -> DataFrame:
         .when(price.between(low, high), "inside")
         .otherwise("outside")
     )
-    return salted_join(trades.select("trade_id", price, *day), in_force, day).select(
+    stated = trades.select("trade_id", *INSTRUMENT, "trade_date", price)
+    return with_quote_in_force(stated, "trade_date", quotes, ["nav", "low_px", "high_px"]).select(
         "trade_id",
         "quote_date",
         "nav",
@@ -52,18 +50,17 @@ def check_trade_prices(trades: DataFrame, quotes: DataFrame) -> DataFrame:
 def portfolio_daily_value(trades: DataFrame, quotes: DataFrame) -> DataFrame:
     """Each channel's holdings, market value and net investment on every session since its first trade.
 
-    A position is constant between trades. Each such spell meets its instrument's prices as one array, is
-    spread over its sessions inside the task, and is summed before anything is shuffled.
+    Trades are netted per session first, so however busy an instrument is, it has at most one *spell* of
+    constant holding per channel and session. Each spell meets its instrument's prices as one array, is
+    spread over its sessions inside the task, and is summed before anything is shuffled again.
     """
     days = materialize(_effective_sessions(trades, quotes), "days")
     dated = trades.join(F.broadcast(days.withColumnRenamed("day", "trade_date")), "trade_date")
-    changes = materialize(net_positions(dated, [*POSITION, "seq"]), "position-changes")
-
-    spells = _running_spells(changes, POSITION, "net_qty").where(F.col("net_qty") > 0)
+    spells = _running_spells(dated, POSITION, "net_qty").where(F.col("net_qty") > 0)
     spells = spells.withColumn("net_qty", F.col("net_qty").cast("double"))
     price = F.get("prices", F.col("seq") - 1)
     values = (
-        _per_session(salted_join(spells, _price_paths(quotes, days), INSTRUMENT))
+        _per_session(spells.join(_price_paths(quotes, days), INSTRUMENT, "left"))
         .groupBy("channel", "seq")
         .agg(
             F.count("*").alias("held_count"),
@@ -71,10 +68,9 @@ def portfolio_daily_value(trades: DataFrame, quotes: DataFrame) -> DataFrame:
             F.sum(F.col("net_qty") * price).alias("market_value"),
         )
     )
-    cash = changes.groupBy("channel", "seq").agg(F.sum("net_invested").alias("net_invested"))
     sessions = days.where("is_session").select("seq", F.col("day").alias("session_date"))
     return (
-        _per_session(_running_spells(cash, ["channel"], "net_invested"))
+        _per_session(_running_spells(dated, ["channel"], "net_invested"))
         .join(values, ["channel", "seq"], "left")
         .fillna(0, ["held_count", "unpriced_count", "market_value"])
         .join(F.broadcast(sessions), "seq")
@@ -91,11 +87,12 @@ def _effective_sessions(trades: DataFrame, quotes: DataFrame) -> DataFrame:
     return numbered.withColumn("seq", seq.cast("int")).where(F.col("seq") > 0)
 
 
-def _running_spells(changes: DataFrame, keys: list[str], amount: str) -> DataFrame:
+def _running_spells(trades: DataFrame, keys: list[str], amount: str) -> DataFrame:
     """The running total of ``amount``, which holds from session ``seq`` down to session ``until``."""
     by_date = Window.partitionBy(keys).orderBy(F.desc("seq"))
     total = F.sum(amount).over(by_date.rowsBetween(Window.unboundedPreceding, 0))
-    return changes.select(*keys, "seq", (F.lead("seq", 1, 0).over(by_date) + 1).alias("until"), total.alias(amount))
+    until = F.lead("seq", 1, 0).over(by_date) + 1
+    return net_positions(trades, [*keys, "seq"]).select(*keys, "seq", until.alias("until"), total.alias(amount))
 
 
 def _per_session(spells: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from daymark.model import PERCENT, PRICE
+from daymark.model import PRICE
 
 TICKS_PER_UNIT = 10_000
 
@@ -38,9 +38,16 @@ def percent_change(old: Column, new: Column) -> Column:
     return F.try_divide((ticks(new) - ticks(old)) * 100, ticks(old))
 
 
-def rounded_percent_change(old: Column, new: Column) -> Column:
-    """``percent_change`` at four decimals, with exact halves going away from zero."""
-    return F.try_divide((new - old) * F.lit(Decimal(100)), old).cast(PERCENT)
+def percent_ticks(old: Column, new: Column) -> Column:
+    """The change from a positive price in whole ten-thousandths of a percent, halves away from zero."""
+    base, change = ticks(old), ticks(new) - ticks(old)
+    half = F.when(new < old, -base).otherwise(base)
+    return F.call_function("div", 2 * 100 * TICKS_PER_UNIT * change + half, 2 * base)
+
+
+def from_ticks(count: Column, kind: str) -> Column:
+    """A whole number of ten-thousandths as a decimal of type ``kind``."""
+    return (count.cast("decimal(28,0)") * F.lit(Decimal(1) / TICKS_PER_UNIT)).cast(kind)
 
 
 def digit_count(ratio: Column) -> Column:

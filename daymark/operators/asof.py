@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daymark.model import INSTRUMENT
+from daymark.operators.skew import salted
 
 
 def priced(quotes: DataFrame) -> DataFrame:
@@ -18,22 +19,21 @@ def latest_prices(quotes: DataFrame, measures: Sequence[str] = ("nav",)) -> Data
     return priced(quotes).groupBy(INSTRUMENT).agg(F.max("quote_date").alias("quote_date"), *latest)
 
 
-def quotes_in_force(
-    wanted: DataFrame, date_column: str, quotes: DataFrame, measures: Sequence[str] = ("nav",)
+def with_quote_in_force(
+    rows: DataFrame, date_column: str, quotes: DataFrame, measures: Sequence[str] = ("nav",)
 ) -> DataFrame:
-    """The quote in force for each distinct instrument and date of ``wanted`` that has one.
+    """An as-of join: add the ``quote_date`` and ``measures`` in force for each row's instrument and date.
 
-    Only distinct dates enter the window, so its size doesn't depend on how busy an instrument is.
+    Rows and quotes are sorted into one sequence per instrument, in a single shuffle. A hot instrument has
+    many such sequences, each with a share of its rows and a copy of its few quotes.
     """
-    asked = wanted.select(*INSTRUMENT, date_column).dropna().distinct()
     offered = priced(quotes).select(
         *INSTRUMENT, F.col("quote_date").alias(date_column), F.struct("quote_date", *measures).alias("quote")
     )
-    is_question = F.col("quote").isNull()
-    so_far = Window.partitionBy(INSTRUMENT).orderBy(date_column, is_question)
+    asked, offered, keys = salted(rows, offered, INSTRUMENT[::-1])
+    is_asked = F.col("quote").isNull()
+    so_far = Window.partitionBy(keys).orderBy(date_column, is_asked).rowsBetween(Window.unboundedPreceding, 0)
     answered = offered.unionByName(asked, allowMissingColumns=True).withColumn(
-        "in_force", F.last("quote", ignorenulls=True).over(so_far.rowsBetween(Window.unboundedPreceding, 0))
-    )
-    return answered.where(is_question & F.col("in_force").isNotNull()).select(
-        *INSTRUMENT, date_column, "in_force.*"
+        "in_force", F.last("quote", ignorenulls=True).over(so_far)
     )
+    return answered.where(is_asked).select(*rows.columns, "in_force.*")

@@ -18,8 +18,6 @@ from daymark.operators.revisions import before_any_run, with_run
 from daymark.operators.sessions import date_bounds, filter_trading_days, session_dates
 from daymark.operators.skew import lookup
 
-_BY_DATE = ("quote_date", "run_no")
-
 
 def fill_full_history(quotes: DataFrame) -> DataFrame:
     """A row for every session from each instrument's first quote to the last quote of its market.
@@ -59,10 +57,14 @@ def fill_runs(history: DataFrame, runs: DataFrame, sessions: DataFrame) -> DataF
     spans = date_bounds(sent, ["run_no", "market"]).collect()
     instruments = sent.groupBy(INSTRUMENT).agg(F.collect_set("run_no").alias("sent_in"))
     rows = before_any_run(history_for_gaps(history, spans)).unionByName(sent).join(instruments, INSTRUMENT)
-    rows = rows.withColumn("source_date", F.col("quote_date"))
+
+    # Most stored rows are followed by another the next day. They can never be a source, and are dropped.
+    day, is_stored = F.col("quote_date"), F.col("run_no").isNull()
+    rows = rows.withColumns({"source_date": day, "next_stored": _next_date(is_stored)})
+    rows = rows.where(~(is_stored & F.col("next_stored").eqNullSafe(F.date_add(day, 1))))
     for run_no in sorted({span.run_no for span in spans}):
         rows = _add_fills(rows, run_no, [span for span in spans if span.run_no == run_no], sessions)
-    fills = rows.where(F.col("source_date") != F.col("quote_date"))
+    fills = rows.where(F.col("source_date") != day)
     return fills.select(*QUOTE_COLUMNS, "source_date", "run_no")
 
 
@@ -88,10 +90,7 @@ def _add_fills(rows: DataFrame, run_no: int, spans: list[Row], sessions: DataFra
     first = choose(F.col("market"), {span.market: span.first_date for span in spans})
     last = choose(F.col("market"), {span.market: span.last_date for span in spans})
     is_visible = F.coalesce(F.col("run_no") <= run_no, F.lit(True))
-
-    # A replaced row is followed by its replacement on the same date, and so has no gap after it.
-    newest_first = Window.partitionBy(INSTRUMENT).orderBy(*map(F.desc, _BY_DATE))
-    next_date = F.min(F.when(is_visible, day)).over(newest_first.rowsBetween(Window.unboundedPreceding, -1))
+    next_date = F.least(_next_date(is_visible), "next_stored")
     start, end = F.greatest(F.date_add(day, 1), first), F.least(F.date_sub("next_date", 1), last)
     has_gap = is_visible & F.array_contains("sent_in", run_no) & (start <= end)
     days = F.when(has_gap, F.array_prepend(F.sequence(start, end), day)).otherwise(F.array(day))
@@ -106,6 +105,13 @@ def _add_fills(rows: DataFrame, run_no: int, spans: list[Row], sessions: DataFra
     )
 
 
+def _next_date(counts: Column) -> Column:
+    """The date of the instrument's next row that ``counts``. For a replaced row that is its own date."""
+    newest_first = Window.partitionBy(INSTRUMENT).orderBy(F.desc("quote_date"), F.desc("run_no"))
+    later_rows = newest_first.rowsBetween(Window.unboundedPreceding, -1)
+    return F.min(F.when(counts, F.col("quote_date"))).over(later_rows)
+
+
 def _volume(is_fill: Column) -> Column:
     return F.when(is_fill, 0).otherwise(F.col("volume"))
 

@@ -8,48 +8,54 @@ instrument that holds much of the ledger is therefore matched by many tasks.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daymark.functions.numbers import percent_change
+from daymark.functions.numbers import TICKS_PER_UNIT, from_ticks, percent_change
 from daymark.model import BUY, INSTRUMENT, QUANTITY, SELL, TOTAL_QUANTITY
 from daymark.operators.ordered import LAST_KNOWN, MIN, SUM, OrderedGroups
-from daymark.operators.trades import signed_qty, usable_trades
+from daymark.operators.trades import usable_trades
 
 # "Buy" sorts before "Sell", so a sell can take a buy of the same day whatever their ids.
 TRADING_ORDER = ("trade_date", "side", "trade_id")
 
 
-def build_ledger(
-    trades: DataFrame, keys: Sequence[str] = INSTRUMENT, order: Sequence[str] = TRADING_ORDER
-) -> OrderedGroups:
-    """The usable trades of each holding, with the stretch from ``start`` to ``end`` that each owns.
+def quantity_units(trades: DataFrame) -> Column:
+    """``qty`` as a whole number of ten-thousandths, in a type in which no sum over ``trades`` overflows.
 
-    ``held`` is the holding just before the trade. What a sell cannot cover is dropped, so the holding is
-    the net quantity so far, measured from the lowest point below zero that the net has reached.
+    That is nearly always a machine integer, which is several times faster than a wide decimal.
     """
-    qty, is_buy, zero = F.col("qty"), F.col("side") == BUY, F.lit(0)
-    net = F.coalesce("net", zero)
+    total = trades.agg(F.sum(F.abs(F.col("qty").cast("double")))).first()[0] or 0
+    kind = "bigint" if total * TICKS_PER_UNIT < 2**61 else "decimal(38,0)"
+    return (F.col("qty") * TICKS_PER_UNIT).cast(kind).alias("units")
+
+
+def build_ledger(trades: DataFrame, keys: Sequence[str] = INSTRUMENT) -> OrderedGroups:
+    """The usable trades of each holding in trading order, each placed on the holding's axis."""
+    usable = usable_trades(trades, keys).select(*keys, *TRADING_ORDER, "price", quantity_units(trades))
+    return place_on_axis(OrderedGroups.of(usable, keys, TRADING_ORDER))
+
+
+def place_on_axis(trades: OrderedGroups) -> OrderedGroups:
+    """Add the stretch from ``start`` to ``end`` that each trade owns, and what was ``held`` just before it.
+
+    What a sell cannot cover is dropped, so the holding is the net quantity so far, measured from the
+    lowest point below zero that the net has reached.
+    """
+    units, held, is_buy = F.col("units"), F.col("held"), F.col("side") == BUY
+    bought, net = F.zeroifnull("bought"), F.zeroifnull("net")
+    change = F.when(is_buy, units).otherwise(-units)
 
     def place(rows: DataFrame) -> DataFrame:
-        bought = F.coalesce("bought", zero)
-        rows = rows.withColumn("held", (net - F.least("lowest_net", zero)).cast(TOTAL_QUANTITY))
-        rows = rows.withColumns(
-            {
-                "start": F.when(is_buy, bought).otherwise((bought - F.col("held")).cast(TOTAL_QUANTITY)),
-                "length": F.when(is_buy, qty).otherwise(F.least(qty, "held").cast(QUANTITY)),
-            }
+        return (
+            rows.withColumn("held", net - F.least("lowest_net", F.lit(0)))
+            .withColumn("start", F.when(is_buy, bought).otherwise(bought - held))
+            .withColumn("end", F.col("start") + F.when(is_buy, units).otherwise(F.least(units, held)))
+            .drop("bought", "net", "lowest_net")
         )
-        end = (F.col("start") + F.col("length")).cast(TOTAL_QUANTITY)
-        return rows.withColumn("end", end).drop("net", "lowest_net")
-
-    usable = usable_trades(trades, keys).select(*keys, "trade_id", "side", "trade_date", "qty", "price")
-    return (
-        OrderedGroups.of(usable, keys, order)
-        .preceding(SUM, bought=F.when(is_buy, qty), net=signed_qty())
-        .preceding(MIN, lowest_net=net + signed_qty())
-        .transform(place)
-    )
+
+    totalled = trades.preceding(SUM, bought=F.when(is_buy, units), net=change)
+    return totalled.preceding(MIN, lowest_net=net + change).transform(place)
 
 
 def matched_lots(ledger: OrderedGroups) -> DataFrame:
@@ -61,7 +67,7 @@ def matched_lots(ledger: OrderedGroups) -> DataFrame:
     trade = F.struct("trade_id", "trade_date", "price", "end")
     as_buy, as_sell = (F.when(F.col("side") == side, trade) for side in (BUY, SELL))
     pairs = (
-        ledger.transform(lambda rows: rows.where(F.col("length") > 0))
+        ledger.transform(lambda rows: rows.where(F.col("end") > F.col("start")))
         .reorder(["start", "side"])
         .preceding(LAST_KNOWN, buy=as_buy, sell=as_sell)
         .rows()
@@ -74,7 +80,7 @@ def matched_lots(ledger: OrderedGroups) -> DataFrame:
         *ledger.keys,
         sell.trade_date.alias("sell_date"),
         buy.trade_date.alias("buy_date"),
-        (F.least(buy.end, sell.end) - start).cast(QUANTITY).alias("qty"),
+        from_ticks(F.least(buy.end, sell.end) - start, QUANTITY).alias("qty"),
         percent_change(buy.price, sell.price).alias("return_pct"),
         buy.price.alias("buy_price"),
         sell.price.alias("sell_price"),
@@ -88,12 +94,11 @@ def fifo_match(trades: DataFrame, keys: Sequence[str] = INSTRUMENT) -> DataFrame
 
 def unmatched_quantities(ledger: OrderedGroups) -> DataFrame:
     """The trades with a ``left_qty``: buys that are still open and sells that exceeded the holding."""
-    qty, is_buy = F.col("qty"), F.col("side") == BUY
-    rows = ledger.with_total("sold", F.when(is_buy, 0).otherwise(F.col("length"))).rows()
-    left = F.when(is_buy, F.least(qty, F.col("end") - F.col("sold"))).otherwise(qty - F.col("length"))
-    return rows.where(left > 0).select(
-        "trade_id", *ledger.keys, "side", "trade_date", "qty", "price", left.cast(QUANTITY).alias("left_qty")
-    )
+    units, is_buy, length = F.col("units"), F.col("side") == BUY, F.col("end") - F.col("start")
+    left = F.when(is_buy, F.least(units, F.col("end") - F.col("sold"))).otherwise(units - length)
+    rows = ledger.overall(SUM, sold=F.when(is_buy, 0).otherwise(length)).rows().where(left > 0)
+    quantities = rows.withColumns({"qty": from_ticks(units, QUANTITY), "left_qty": from_ticks(left, QUANTITY)})
+    return quantities.select("trade_id", *ledger.keys, "side", "trade_date", "qty", "price", "left_qty")
 
 
 def average_cost(ledger: OrderedGroups) -> DataFrame:
@@ -102,23 +107,21 @@ def average_cost(ledger: OrderedGroups) -> DataFrame:
     A sell keeps the same share of every earlier buy's cost. What remains of a buy is thus the product of
     the shares kept by all later sells, which is a running sum of logarithms in reverse order.
     """
-    is_buy, held, length = F.col("side") == BUY, F.col("held"), F.col("length")
+    is_buy, length = F.col("side") == BUY, F.col("end") - F.col("start")
     # log(after / before), written so that it stays accurate for tiny sells and for near-complete ones.
-    sold_per_kept = F.try_divide(length.cast("double"), (held - length).cast("double"))
+    sold_per_kept = F.try_divide(length.cast("double"), (F.col("held") - length).cast("double"))
     log_kept = F.when(~is_buy & (length > 0), F.coalesce(-F.log1p(sold_per_kept), F.lit(float("-inf"))))
-    turnover = 2 * F.coalesce("bought", F.lit(0)) - held
-    rows = (
-        ledger.transform(lambda rows: rows.withColumn("countdown", -turnover))
-        .reorder(["countdown", "trade_id"])
-        .preceding(SUM, log_kept=log_kept)
-        .rows()
-        .fillna({"log_kept": 0.0})
-    )
-    cost = F.when(is_buy, F.col("qty").cast("double") * F.col("price").cast("double")).otherwise(0.0)
+    rows = ledger.following_sum(log_kept=log_kept).rows().fillna({"log_kept": 0.0})
+
+    cost = F.when(is_buy, F.col("units").cast("double") * F.col("price").cast("double")).otherwise(0.0)
     totals = rows.groupBy(*ledger.keys).agg(
-        F.sum(F.when(is_buy, length).otherwise(-length)).alias("held_qty"),
+        F.sum(F.when(is_buy, length).otherwise(-length)).alias("held"),
         F.sum(cost * F.exp("log_kept")).alias("held_cost"),
         F.sum(cost * -F.expm1("log_kept")).alias("sold_cost"),
     )
-    avg_cost = F.try_divide("held_cost", F.col("held_qty").cast("double"))
-    return totals.select(*ledger.keys, "held_qty", avg_cost.alias("avg_cost"), "sold_cost")
+    return totals.select(
+        *ledger.keys,
+        from_ticks(F.col("held"), TOTAL_QUANTITY).alias("held_qty"),
+        F.try_divide("held_cost", F.col("held").cast("double")).alias("avg_cost"),
+        (F.col("sold_cost") / TICKS_PER_UNIT).alias("sold_cost"),
+    )

@@ -13,7 +13,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from daymark.operators.skew import find_hot_keys, mark_hot
+from daymark.operators.skew import hot_key_test
 from daymark.runtime import parallelism
 from daymark.storage.scratch import materialize
 
@@ -44,7 +44,7 @@ LAST_KNOWN = Fold(
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows grouped by non-null ``keys`` and ascending in ``order``, which is unique within a group."""
+    """Rows grouped by ``keys`` and ascending in ``order``, which is unique within a group."""
 
     keys: Sequence[str]
     order: Sequence[str]
@@ -54,44 +54,29 @@ class OrderedGroups:
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
         """Count the groups of ``rows`` and cut the hot ones into blocks."""
-        hot_keys = find_hot_keys(rows, keys)
-        if hot_keys is None:
+        is_hot = hot_key_test(rows, keys)
+        if is_hot is None:
             return cls(keys, order, rows, None)
-        marked = mark_hot(rows, hot_keys)
-        hot = marked.where("is_hot").drop("is_hot")
-        return cls(keys, order, marked.where("not is_hot").drop("is_hot"), _cut(hot, [*keys, *order]))
+        return cls(keys, order, rows.where(~is_hot), _cut(rows.where(is_hot), [*keys, *order]))
 
     def preceding(self, fold: Fold, **values: Column) -> OrderedGroups:
         """Add columns that fold each value over the earlier rows of the group; null on its first row."""
-        in_group = _earlier_rows(self.keys, self.order)
-        ordinary = self.ordinary.withColumns(
-            {name: fold.over_window(value).over(in_group) for name, value in values.items()}
-        )
-        if self.blocks is None:
-            return replace(self, ordinary=ordinary)
+        return self._running(fold, values, F.asc)
 
-        block_key = [*self.keys, "block"]
-        totals = self.blocks.groupBy(block_key).agg(
-            *(fold.over_block(value, F.struct(*self.order)).alias(name) for name, value in values.items())
-        )
-        earlier_blocks = _earlier_rows(self.keys, ["block"])
-        carry = F.struct(*(fold.over_window(F.col(name)).over(earlier_blocks).alias(name) for name in values))
-        # One row per block plus one per hot key, both of which the shuffle partition count bounds.
-        carried = self.blocks.join(F.broadcast(totals.select(*block_key, carry.alias("carry"))), block_key)
-        in_block = _earlier_rows(block_key, self.order)
-        folded = {}
-        for name, value in values.items():
-            chained = fold.chain(F.col("carry")[name], fold.over_window(value).over(in_block))
-            folded[name] = chained.cast(ordinary.schema[name].dataType.simpleString())
-        return replace(self, ordinary=ordinary, blocks=carried.withColumns(folded).drop("carry"))
+    def following_sum(self, **values: Column) -> OrderedGroups:
+        """Add columns that sum each value over the later rows of the group; null on its last row."""
+        return self._running(SUM, values, F.desc)
 
-    def with_total(self, name: str, value: Column) -> OrderedGroups:
-        """Add a column with the sum of ``value`` over the whole group."""
-        ordinary = self.ordinary.withColumn(name, F.sum(value).over(Window.partitionBy(*self.keys)))
+    def overall(self, fold: Fold, **values: Column) -> OrderedGroups:
+        """Add columns that fold each value over the whole group."""
+        ordinary = self.ordinary.withColumns(
+            {name: fold.over_window(value).over(_group(self.keys)) for name, value in values.items()}
+        )
         if self.blocks is None:
             return replace(self, ordinary=ordinary)
-        totals = self.blocks.groupBy(*self.keys).agg(F.sum(value).alias(name))
-        return replace(self, ordinary=ordinary, blocks=self.blocks.join(F.broadcast(totals), list(self.keys)))
+        carried = _with_carry(self.blocks, self._totals(fold, self.keys, values), self.keys)
+        blocks = carried.withColumns({name: F.col("carry")[name] for name in values}).drop("carry")
+        return replace(self, ordinary=ordinary, blocks=blocks)
 
     def transform(self, step: Callable[[DataFrame], DataFrame]) -> OrderedGroups:
         """Apply a step that filters rows or adds columns to them."""
@@ -106,9 +91,48 @@ class OrderedGroups:
     def rows(self) -> DataFrame:
         return self.ordinary if self.blocks is None else self.ordinary.unionByName(self.blocks.drop("block"))
 
+    def _running(self, fold: Fold, values: dict[str, Column], direction: Callable[[str], Column]) -> OrderedGroups:
+        def rows_before(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
+            return _group(keys).orderBy(*map(direction, order)).rowsBetween(Window.unboundedPreceding, -1)
+
+        in_group = rows_before(self.keys, self.order)
+        ordinary = self.ordinary.withColumns(
+            {name: fold.over_window(value).over(in_group) for name, value in values.items()}
+        )
+        if self.blocks is None:
+            return replace(self, ordinary=ordinary)
+
+        block_key = [*self.keys, "block"]
+        earlier_blocks, in_block = rows_before(self.keys, ["block"]), rows_before(block_key, self.order)
+        carries = self._totals(fold, block_key, values).withColumns(
+            {name: fold.over_window(F.col(name)).over(earlier_blocks) for name in values}
+        )
+        folded = {}
+        for name, value in values.items():
+            chained = fold.chain(F.col("carry")[name], fold.over_window(value).over(in_block))
+            folded[name] = chained.cast(ordinary.schema[name].dataType.simpleString())
+        blocks = _with_carry(self.blocks, carries, block_key).withColumns(folded).drop("carry")
+        return replace(self, ordinary=ordinary, blocks=blocks)
+
+    def _totals(self, fold: Fold, by: Sequence[str], values: dict[str, Column]) -> DataFrame:
+        position = F.struct(*self.order)
+        totals = (fold.over_block(value, position).alias(name) for name, value in values.items())
+        return self.blocks.groupBy(*by).agg(*totals)
+
+
+def _group(keys: Sequence[str]) -> WindowSpec:
+    # Spark sorts fastest by its first column, and the last key is the one that tells most rows apart.
+    return Window.partitionBy(*reversed(keys))
+
+
+def _with_carry(blocks: DataFrame, totals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Attach each row's totals as ``carry``, matching keys as a struct so that they may hold nulls.
 
-def _earlier_rows(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
-    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    There is at most one total per block plus one per hot key, and the shuffle partition count bounds both.
+    """
+    key = F.struct(*keys)
+    carries = totals.select(key.alias("carry_key"), F.struct(*totals.drop(*keys).columns).alias("carry"))
+    return blocks.join(F.broadcast(carries), key == F.col("carry_key")).drop("carry_key")
 
 
 def _cut(rows: DataFrame, order: Sequence[str]) -> DataFrame:

@@ -10,56 +10,63 @@ Two session settings steer them:
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daymark.runtime import parallelism
-from daymark.storage.scratch import materialize
 
 HOT_KEY_ROWS = "spark.daymark.hotKeyRows"
 BROADCAST_BYTES = "spark.daymark.broadcastBytes"
 
 _DEFAULTS = {HOT_KEY_ROWS: 50_000, BROADCAST_BYTES: 32 * 2**20}
 _BYTES_PER_VALUE = 16
+_SALTS_PER_TASK = 4
+
+# Keys are counted in a sample that holds this many rows of the smallest hot key, which is accurate to 3%.
+_SAMPLED_ROWS = 1000
 
 
 def _setting(rows: DataFrame, name: str) -> int:
     return int(rows.sparkSession.conf.get(name, str(_DEFAULTS[name])))
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The keys with more than one shuffle partition's fair share of ``rows``, or None if there is none.
+def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A test for the keys that have more than one shuffle partition's fair share of ``rows``, if any has.
 
-    By that definition there are fewer hot keys than shuffle partitions, so they can be broadcast.
+    By that definition there are fewer hot keys than shuffle partitions. They are known by their hash;
+    mistaking another key for a hot one would cost a little time and change no result.
     """
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("key_rows"))
-    total, largest = sizes.agg(F.sum("key_rows"), F.max("key_rows")).first()
-    limit = max(_setting(rows, HOT_KEY_ROWS), (total or 0) // parallelism(rows.sparkSession))
-    if (largest or 0) <= limit:
-        return None
-    return materialize(sizes.where(F.col("key_rows") > limit).select(*keys), "hot-keys")
-
-
-def mark_hot(rows: DataFrame, hot_keys: DataFrame) -> DataFrame:
-    """Add ``is_hot``. Keys are compared as a struct, so one that holds nulls can be hot too."""
-    key = F.struct(*hot_keys.columns)
-    marked = rows.join(F.broadcast(hot_keys.select(key.alias("hot_key"))), key == F.col("hot_key"), "left")
-    return marked.select(*rows.columns, F.col("hot_key").isNotNull().alias("is_hot"))
+    least_rows, tasks = max(_setting(rows, HOT_KEY_ROWS), 1), parallelism(rows.sparkSession)
+    fraction = min(1.0, _SAMPLED_ROWS / least_rows)
+    key_hash = F.xxhash64(*keys)
+    counts = rows.sample(fraction, seed=0).select(key_hash.alias("key_hash")).rollup("key_hash").count()
+    largest = dict(counts.orderBy(F.desc("count")).limit(tasks + 1).collect())
+    limit = max(least_rows * fraction, largest.pop(None, 0) / tasks)
+    hot = [value for value, count in largest.items() if count > limit]
+    return key_hash.isin(hot) if hot else None
+
+
+def salted(facts: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both frames and the keys on which to bring them together, with a ``salt`` added if a key is hot.
+
+    The facts of a hot key are dealt out over many salts, and only its ``table`` rows are repeated for
+    each. The salt is a hash of the whole fact, so a retried task sends each row where it went before;
+    facts need a column that tells copies apart, such as an id.
+    """
+    if facts.select(*keys).dtypes != table.select(*keys).dtypes:
+        raise TypeError(f"keys {keys} must have the same types on both sides, or their hashes would differ")
+    is_hot = hot_key_test(facts, keys)
+    if is_hot is None:
+        return facts, table, list(keys)
+    salts = F.when(is_hot, _SALTS_PER_TASK * parallelism(facts.sparkSession)).otherwise(1)
+    dealt = facts.withColumn("salt", F.pmod(F.hash(*facts.columns), salts))
+    return dealt, table.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1))), [*keys, "salt"]
 
 
 def salted_join(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """A left, inner, semi or anti join in which the facts of a hot key are dealt out over all tasks.
-
-    Only the ``table`` rows of hot keys are repeated. The salt is a hash of the whole fact, so a retried
-    task sends each row where it went before; facts need a column that tells copies apart, such as an id.
-    """
-    hot_keys = find_hot_keys(facts, keys)
-    if hot_keys is None:
-        return facts.join(table, list(keys), how)
-    salts = F.when(F.col("is_hot"), 4 * parallelism(facts.sparkSession)).otherwise(1)
-    dealt = mark_hot(facts, hot_keys).withColumn("salt", F.pmod(F.hash(*facts.columns), salts))
-    repeated = mark_hot(table, hot_keys).withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.drop("is_hot").join(repeated.drop("is_hot"), [*keys, "salt"], how).drop("salt")
+    """A left, inner, semi or anti join in which the facts of a hot key are spread over all tasks."""
+    facts, table, keys = salted(facts, table, keys)
+    return facts.join(table, keys, how).drop("salt")
 
 
 def fits_broadcast(table: DataFrame) -> bool:

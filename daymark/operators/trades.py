@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from daymark.model import BSE, BUY, INSTRUMENT, NSE, PRICE, SELL, TOTAL_QUANTITY
 from daymark.operators.master import with_real_isin
-from daymark.operators.skew import lookup, salted_join
+from daymark.operators.ordered import MIN, SUM, OrderedGroups
+from daymark.operators.skew import lookup
 
 POSITION = ["channel", *INSTRUMENT]
 UNKNOWN_CHANNEL = "unknown"
@@ -99,9 +100,8 @@ def control_totals(trades: DataFrame) -> DataFrame:
 def repeated_trades(trades: DataFrame) -> DataFrame:
     """Every trade that equals an earlier one in all but id and ISIN, with that original's id."""
     terms = ["channel", *INSTRUMENT, "side", "qty", "price", "trade_date"]
-    # Joined as one struct, in which a null equals a null.
-    same_terms = F.struct(*terms).alias("terms")
-    groups = trades.groupBy(terms).agg(F.min("trade_id").alias("first_trade_id"), F.count("*").alias("group_size"))
-    repeats = groups.where(F.col("group_size") > 1).select(same_terms, "first_trade_id", "group_size")
-    members = salted_join(trades.select(same_terms, "trade_id"), repeats, ["terms"], "inner")
-    return members.where(F.col("trade_id") != F.col("first_trade_id")).drop("terms")
+    # The hash only speeds up the sort; the terms themselves decide what is equal.
+    rows = trades.select("trade_id", *terms, F.xxhash64(*terms).alias("terms_hash"))
+    alike = OrderedGroups.of(rows, [*terms, "terms_hash"], ["trade_id"])
+    sized = alike.overall(MIN, first_trade_id=F.col("trade_id")).overall(SUM, group_size=F.lit(1)).rows()
+    return sized.where(F.col("trade_id") != F.col("first_trade_id")).drop(*terms, "terms_hash")

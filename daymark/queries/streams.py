@@ -50,8 +50,7 @@ def stream_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_fifo_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lot returns that were reported as each sell was booked."""
-    matches = trades.fifo_returns(Warehouse.temporary(spark), stream_input(spark, data_dir, "trades"))
-    return matches.drop("buy_date", "buy_price", "sell_price")
+    return trades.fifo_returns(Warehouse.temporary(spark), stream_input(spark, data_dir, "trades"))
 
 
 def _history_and_batches(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

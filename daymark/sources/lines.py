@@ -25,9 +25,10 @@ def drop_noise_rows(lines: DataFrame, markers: Iterable[str]) -> DataFrame:
 
 
 def parsed_once(rows: DataFrame) -> DataFrame:
-    """The same rows, shielded from later filters.
+    """The same rows, with their columns computed here and not again.
 
     Spark pushes a filter below the columns it tests by inlining their expressions, which would split and
-    parse a line again for every test. Filters don't pass a generator, so each row goes through one.
+    parse a line anew for every test. It also fuses successive steps into one method, which soon grows too
+    large for the JVM to compile. A generator stops both, so each row goes through one.
     """
     return rows.select(F.inline(F.array(F.struct(*rows.columns))))

@@ -70,46 +70,40 @@ def parse_price_lines(
     If the master rows ``funds`` are given, neither do lines of funds that are missing there.
     """
     markets = require_markets(markets)
-    market, line = F.col("market"), F.col("line")
+    market, line, code, nav = map(F.col, ("market", "line", "code", "nav"))
     is_fund = market == FUNDS
 
-    texts = _pick_fields(lines, markets, ["code", "series", "quote_date", *MEASURES])
-    code, nav = F.col("code"), F.col("nav")
+    texts = _pick_fields(lines, markets, ["code", "series", "quote_date", *MEASURES]).withColumns(
+        {
+            "is_short": F.size("fields") < _by_layout(markets, lambda layout: layout.min_fields),
+            "is_noise": is_blank(line) | contains_any(line, NOISE_MARKERS) | (is_fund & ~line.contains(";")),
+            "is_header": _by_layout(markets, lambda layout: contains_any(line, layout.headers)),
+        }
+    )
     # Fund values carry thousands commas. Zeros and values below 1 are placeholders, not prices.
     fund_nav = F.when(nav.rlike(r"\A,*[1-9]"), without(nav, ","))
-    tidied = texts.withColumns(
+    tidied = parsed_once(texts.drop("line", "fields")).withColumns(
         {
             "code": F.when(market == INDEX, ascii_upper(without(code, " "))).otherwise(code),
             "nav": F.when(is_fund, fund_nav).otherwise(nav),
         }
     )
-    typed = tidied.withColumns({"quote_date": _quote_date(markets), **typed_measures()})
-
+    checked = parsed_once(tidied.withColumns({"quote_date": _quote_date(markets), **typed_measures()}))
     fault = (
-        F.when(F.size("fields") < _by_layout(markets, lambda layout: layout.min_fields), "short")
+        F.when(F.col("is_short"), "short")
         .when((market == NSE) & ~F.col("series").isin(*SHARE_SERIES), "other_series")
         .when((code == "") | (is_fund & ~code.rlike(r"\A[0-9]{6}\z")), "bad_code")
         .when(F.col("quote_date").isNull(), "bad_date")
         .when(nav.isNull(), "bad_price")
     )
-    is_noise = is_blank(line) | contains_any(line, NOISE_MARKERS) | (is_fund & ~line.contains(";"))
-    columns = list(dict.fromkeys([*lines.columns, *QUOTE_COLUMNS]))
-    checked = parsed_once(
-        typed.select(
-            *columns,
-            fault.alias("fault"),
-            is_noise.alias("is_noise"),
-            _by_layout(markets, lambda layout: contains_any(line, layout.headers)).alias("is_header"),
-        )
-    )
-
-    fault, is_known = F.col("fault"), market.isin(markets)
     if funds is not None and FUNDS in markets:
         listed = funds.select(*INSTRUMENT).distinct().withColumn("is_listed", F.lit(True))
         checked = lookup(checked, listed, INSTRUMENT)
-        fault = F.coalesce(fault, F.when(is_fund & F.col("is_listed").isNull(), "unknown_fund"))
+        fault = fault.when(is_fund & F.col("is_listed").isNull(), "unknown_fund")
+
+    is_known = market.isin(markets)
     return checked.select(
-        *columns,
+        *dict.fromkeys([*lines.columns, *QUOTE_COLUMNS]),
         (is_known & ~F.col("is_header") & fault.isNull()).alias("is_quote"),
         F.when(~is_known, "unknown_market").when(F.col("is_noise"), "noise").otherwise(fault).alias("reason"),
     )

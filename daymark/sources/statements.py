@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from dataclasses import field as default
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,18 +29,18 @@ class StatementLayout:
     skip_first_line: bool = False
     skip_empty_records: bool = False
 
-    def text_of(self, name: str) -> Column:
-        """A trade column as text in our spelling; null if the field is empty or the feed lacks it."""
-        if name not in self.positions:
-            return F.lit(self.channel if name == "channel" else None).cast("string")
-        return relabel(empty_to_null(field(self.positions[name])), self.labels.get(name, {}))
+    def spelled(self, name: str) -> Column:
+        """The picked text of a trade column in our spelling."""
+        if name == "channel" and self.channel:
+            return F.lit(self.channel)
+        return relabel(F.col(name), self.labels.get(name, {}))
 
     def is_skipped(self) -> Column:
         skipped = is_blank(F.col("line")) | contains_any(F.col("line"), self.skip_markers)
         if self.skip_first_line:
             skipped |= F.col("line_no") == 1
         if self.skip_empty_records:
-            skipped |= F.concat(*map(field, self.positions.values())) == ""
+            skipped |= F.concat(*self.positions) == ""
         return skipped
 
 
@@ -81,23 +82,40 @@ def parse_statements(broker_lines: DataFrame, feeds: Iterable[str] = FEEDS) -> D
     """
     layouts = {feed: STATEMENT_LAYOUTS[feed] for feed in feeds}
 
-    def by_layout(build: Callable[..., Column], *arguments: str) -> Column:
-        return choose(F.col("feed"), {feed: build(layout, *arguments) for feed, layout in layouts.items()})
+    def by_layout(build: Callable[[StatementLayout], Any]) -> Column:
+        return choose(F.col("feed"), {feed: build(layout) for feed, layout in layouts.items()})
 
-    texts = with_fields(broker_lines.where(F.col("feed").isin(*layouts))).select(
-        *broker_lines.columns,
-        by_layout(StatementLayout.is_skipped).alias("is_skipped"),
-        *(by_layout(StatementLayout.text_of, name).alias(name) for name in _STATED_COLUMNS),
-    )
-    values = {
+    def picked(name: str) -> Column:
+        return field(by_layout(lambda layout: layout.positions.get(name)).cast("int")).alias(name)
+
+    def spelled(name: str) -> Column:
+        return by_layout(lambda layout: layout.spelled(name)).alias(name)
+
+    lines = with_fields(broker_lines.where(F.col("feed").isin(*layouts)))
+    texts = parsed_once(lines.select(*broker_lines.columns, "line", *map(picked, _STATED_COLUMNS)))
+    stated = texts.where(~by_layout(StatementLayout.is_skipped))
+    stated = parsed_once(stated.select(*broker_lines.columns, *map(spelled, _STATED_COLUMNS)))
+
+    readers = {
         "qty": parse_number(F.col("qty"), QUANTITY),
         "price": parse_number(F.col("price"), PRICE),
-        "trade_date": by_layout(lambda layout: parse_date(F.col("trade_date"), *layout.date_formats)),
+        "trade_date": _trade_date(layouts),
     }
-    typed = texts.withColumns({**values, **{f"has_{name}": F.col(name).isNotNull() for name in values}})
-    faults = (F.when(F.col(f"has_{name}") & F.col(name).isNull(), f"bad_{name}") for name in values)
-    checked = typed.select(*texts.columns, F.coalesce(*faults).alias("reason"))
-    return parsed_once(checked).where("not is_skipped").drop("is_skipped")
+    typed = stated.select(
+        *broker_lines.columns,
+        *(readers.get(name, empty_to_null(F.col(name))).alias(name) for name in _STATED_COLUMNS),
+        *((F.col(name) != "").alias(f"has_{name}") for name in readers),
+    )
+    faults = (F.when(F.col(f"has_{name}") & F.col(name).isNull(), f"bad_{name}") for name in readers)
+    return parsed_once(typed).select(*stated.columns, F.coalesce(*faults).alias("reason"))
+
+
+def _trade_date(layouts: Mapping[str, StatementLayout]) -> Column:
+    attempts = []
+    for formats in sorted({layout.date_formats for layout in layouts.values()}):
+        feeds = [feed for feed, layout in layouts.items() if layout.date_formats == formats]
+        attempts.append(F.when(F.col("feed").isin(feeds), parse_date(F.col("trade_date"), *formats)))
+    return F.coalesce(*attempts)
 
 
 def accepted_trades(parsed: DataFrame) -> DataFrame:

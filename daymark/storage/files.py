@@ -1,5 +1,7 @@
 """Small file operations on any file system that Spark can reach."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -35,14 +37,16 @@ class Folder:
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str, draft: str) -> None:
-        """Create a file that appears whole or not at all, by writing it as ``draft`` and renaming it."""
-        stream = self._fs.create(self._child(draft), False)
+    def publish_text(self, name: str, text: str) -> None:
+        """Create a file that appears whole or not at all, by writing a hidden draft and renaming it."""
+        target = self._child(name)
+        draft = self._to_path(target.getParent(), f"_draft-{uuid.uuid4().hex}")
+        stream = self._fs.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists(name) or not self._fs.rename(self._child(draft), self._child(name)):
+        if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name} was written by another job")
 
     def make_temporary(self, name: str) -> str:

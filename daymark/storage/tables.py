@@ -14,8 +14,8 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from daymark.model import ddl
 from daymark.runtime import no_rows
 from daymark.storage.files import Folder
 
@@ -25,7 +25,7 @@ _EMPTY_PARTITION_VALUE = "__HIVE_DEFAULT_PARTITION__"
 @dataclass(frozen=True)
 class _Commit:
     number: int = 0
-    schema: dict | None = None
+    columns: dict[str, str] = field(default_factory=dict)
     folders: list[str] = field(default_factory=list)
     labels: list[str] = field(default_factory=list)
 
@@ -56,10 +56,15 @@ class Table:
     def read(self, years: Collection[int] | None = None) -> DataFrame:
         """The table as it is now, or only the given years of a dated table. Later writes don't show."""
         commit = self._newest_commit()
-        if commit.schema is None:
+        if not commit.number:
             raise FileNotFoundError(f"no table has been written at {self.path}")
         folders = [name for name in commit.folders if years is None or _partition(name)[1] in years]
-        return self._scan(folders, StructType.fromJson(commit.schema))
+        return self._scan(folders, commit.columns)
+
+    def declare(self, columns: dict[str, str]) -> None:
+        """Start the table empty, with columns given as name and type, unless it exists."""
+        if not self.exists():
+            self._publish(_Commit(1, columns))
 
     def create(self, rows: DataFrame) -> None:
         """Start the table with ``rows`` unless it exists."""
@@ -100,9 +105,9 @@ class Table:
         if self.dated_by and touched:
             partitions = set(changes.select("market", F.year(self.dated_by)).distinct().collect())
             touched = [name for name in touched if _partition(name) in partitions]
-        schema = StructType.fromJson(parent.schema) if parent.schema else changes.schema
+        stored = self._scan(touched, parent.columns or dict(changes.dtypes))
         untouched = [name for name in parent.folders if name not in touched]
-        return self._write(combine(self._scan(touched, schema), changes), parent, untouched, labels)
+        return self._write(combine(stored, changes), parent, untouched, labels)
 
     def superseded(self) -> list[str]:
         """Paths of data folders that the table no longer uses: replaced ones and unfinished writes."""
@@ -117,18 +122,17 @@ class Table:
     def _write(
         self, rows: DataFrame, parent: _Commit, kept: list[str], labels: Sequence[str] = ()
     ) -> DataFrame:
-        write_id = uuid.uuid4().hex
-        folder = f"data/write_id={write_id}"
+        folder = f"data/write_id=w{uuid.uuid4().hex}"
         writer = rows.write
         if self.dated_by:
             writer = rows.withColumn("year", F.year(self.dated_by)).write.partitionBy("market", "year")
         writer.parquet(f"{self.path}/{folder}")
-        folders = [*kept, *self._leaves(folder)]
-        commit = _Commit(parent.number + 1, rows.schema.jsonValue(), folders, [*parent.labels, *labels])
-        self._folder.publish_text(
-            f"commits/{commit.number:012d}.json", json.dumps(asdict(commit)), draft=f"commits/_{write_id}"
-        )
-        return self._scan(folders, rows.schema)
+        folders, columns = [*kept, *self._leaves(folder)], dict(rows.dtypes)
+        self._publish(_Commit(parent.number + 1, columns, folders, [*parent.labels, *labels]))
+        return self._scan(folders, columns)
+
+    def _publish(self, commit: _Commit) -> None:
+        self._folder.publish_text(f"commits/{commit.number:012d}.json", json.dumps(asdict(commit)))
 
     def _leaves(self, folder: str) -> list[str]:
         if not self.dated_by:
@@ -136,15 +140,15 @@ class Table:
         markets = [f"{folder}/{market}" for market in self._folder.names(folder)]
         return [f"{market}/{year}" for market in markets for year in self._folder.names(market)]
 
-    def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
+    def _scan(self, folders: list[str], columns: dict[str, str]) -> DataFrame:
         if not folders:
-            return no_rows(self.spark, {column.name: column.dataType.simpleString() for column in schema})
+            return no_rows(self.spark, columns)
         paths = [f"{self.path}/{name}" for name in folders]
-        rows = self.spark.read.schema(schema).option("basePath", f"{self.path}/data").parquet(*paths)
+        rows = self.spark.read.schema(ddl(columns)).option("basePath", f"{self.path}/data").parquet(*paths)
         if self.dated_by:
             # A folder name cannot tell an empty market from a null one, and markets are never null.
             rows = rows.fillna({"market": ""})
-        return rows.select(schema.names)
+        return rows.select(*columns)
 
 
 def _partition(folder: str) -> tuple[str, int]:

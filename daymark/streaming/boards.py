@@ -12,23 +12,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daymark.analytics import trends
-from daymark.model import FUNDS, INDEX, INSTRUMENT, QUOTE_KEY, RUN_QUOTE_TYPES
+from daymark.model import FUNDS, INDEX, INSTRUMENT, PRICE, QUOTE_KEY, RUN_QUOTE_TYPES
 from daymark.operators.asof import latest_prices
 from daymark.operators.cleaning import detect_scale_jumps
 from daymark.operators.pruning import DEFAULT_RULES
 from daymark.operators.revisions import before_any_run, newest_quotes, upsert_history, upsert_newest, with_run
 from daymark.operators.sessions import filter_trading_days, number_sessions, session_dates
-from daymark.runtime import cached, concurrently, no_rows
+from daymark.runtime import cached, concurrently
 from daymark.storage.tables import Table
 from daymark.storage.warehouse import Warehouse
 from daymark.streaming.arrivals import dates_in, is_on, process_arrivals, rows_on
 
+_ALERT_TYPES = {"code": "string", "quote_date": "date", "nav": PRICE, "prev_date": "date", "prev_nav": PRICE}
+
 
 def weekly_bars(warehouse: Warehouse, batches: DataFrame) -> DataFrame:
     """Keep a bar per instrument and week. A correction reopens its week however late it comes."""
     current, bars = warehouse.quotes("live/bars/quotes"), warehouse.table("live/bars/weekly", "week_start")
-    current.create(no_rows(warehouse.spark, RUN_QUOTE_TYPES))
-    bars.create(trends.weekly_bars(current.read()))
+    current.declare(RUN_QUOTE_TYPES)
+    bars.declare(dict(trends.weekly_bars(current.read()).dtypes))
     bar_key = [*INSTRUMENT, "week_start"]
 
     def apply(rows: DataFrame, _: str) -> None:
@@ -84,7 +86,7 @@ def jump_alerts(warehouse: Warehouse, history: DataFrame, batches: DataFrame) ->
     def find_alerts(rows: DataFrame) -> DataFrame:
         jumps = detect_scale_jumps(rows, number_sessions(quotes.sessions()), carry=["run_no"])
         streamed = jumps.where(F.coalesce("run_no", "prev_run_no").isNotNull())
-        return streamed.select("code", "quote_date", "nav", "prev_date", "prev_nav")
+        return streamed.select(*_ALERT_TYPES)
 
     def apply(rows: DataFrame, _: str) -> None:
         quotes.add(rows.where(F.col("market").isin(INDEX, FUNDS)))
@@ -94,7 +96,7 @@ def jump_alerts(warehouse: Warehouse, history: DataFrame, batches: DataFrame) ->
         found = find_alerts(quotes.on({day for pair in pairs for day in pair})).where(is_affected)
         alerts.replace(alerts.read().where(~is_affected).unionByName(found))
 
-    alerts.create(find_alerts(no_rows(warehouse.spark, RUN_QUOTE_TYPES)))
+    alerts.declare(_ALERT_TYPES)
     process_arrivals(warehouse, "jump_alerts", batches, apply)
     return alerts.read()
 
@@ -105,7 +107,7 @@ class _CurrentQuotes:
     def __init__(self, warehouse: Warehouse, name: str, history: DataFrame):
         self._history = before_any_run(history)
         self._streamed = warehouse.quotes(f"{name}/quotes")
-        self._streamed.create(no_rows(warehouse.spark, RUN_QUOTE_TYPES))
+        self._streamed.declare(RUN_QUOTE_TYPES)
         self._sessions = warehouse.table(f"{name}/sessions")
         self._sessions.create(session_dates(history))
 

@@ -7,7 +7,7 @@ from daymark.model import INDEX, MEASURES, QUOTE_COLUMNS, QUOTE_KEY, QUOTE_TYPES
 from daymark.operators.revisions import newest_quotes, upsert_history, upsert_newest, with_run
 from daymark.operators.sessions import session_dates
 from daymark.plans.archive import apply_runs, first_load
-from daymark.runtime import cached, concurrently, no_rows
+from daymark.runtime import cached, concurrently
 from daymark.sources.lists import ingest_fund_master
 from daymark.sources.prices import accepted_quotes, parse_price_lines, rejected_lines
 from daymark.storage.warehouse import Warehouse
@@ -24,7 +24,7 @@ def refresh_history(warehouse: Warehouse, history: DataFrame, batches: DataFrame
 def convert_prices(warehouse: Warehouse, price_lines: DataFrame, list_lines: DataFrame) -> DataFrame:
     """Convert streamed lines and keep the newest version of every quote, whatever order runs land in."""
     table, quarantine = warehouse.quotes("live/converted"), warehouse.quarantine("price_lines/streamed")
-    table.create(no_rows(warehouse.spark, RUN_QUOTE_TYPES))
+    table.declare(RUN_QUOTE_TYPES)
     funds = ingest_fund_master(list_lines)
 
     def apply(lines: DataFrame, label: str) -> None:
@@ -49,7 +49,7 @@ def distinct_quotes(warehouse: Warehouse, batches: DataFrame) -> DataFrame:
     been seen, so a copy is recognised however late it comes.
     """
     table = warehouse.quotes("live/distinct")
-    table.create(no_rows(warehouse.spark, QUOTE_TYPES))
+    table.declare(QUOTE_TYPES)
 
     def as_values(quotes: DataFrame) -> DataFrame:
         # Compared as a struct, in which a null equals a null.
@@ -73,7 +73,7 @@ def session_gate(warehouse: Warehouse, history: DataFrame, batches: DataFrame) -
     released = warehouse.quotes("live/gate/released")
     gate_types = {**{name: QUOTE_TYPES[name] for name in QUOTE_KEY}, "first_run": "bigint", "released_run": "bigint"}
     for table in (held, released):
-        table.create(no_rows(warehouse.spark, gate_types))
+        table.declare(gate_types)
     is_index, is_released = F.col("market") == INDEX, F.col("released_run").isNotNull()
     stored_sessions = session_dates(history).withColumn("was_known", F.lit(True))
 

@@ -8,14 +8,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daymark.model import BUY, INSTRUMENT, QUANTITY, TRADE_TYPES
-from daymark.operators.lots import build_ledger, matched_lots, unmatched_quantities
+from daymark.operators.lots import matched_lots, place_on_axis, quantity_units, unmatched_quantities
+from daymark.operators.ordered import OrderedGroups
 from daymark.operators.revisions import upsert
 from daymark.operators.trades import POSITION, net_positions, usable_trades
-from daymark.runtime import cached, no_rows
+from daymark.runtime import cached
 from daymark.storage.warehouse import Warehouse
 from daymark.streaming.arrivals import process_arrivals
 
 _LOT_COLUMNS = [*INSTRUMENT, "trade_id", "side", "trade_date", "qty", "price"]
+_MATCH_TYPES = {
+    "sell_id": "bigint",
+    "buy_id": "bigint",
+    "market": "string",
+    "code": "string",
+    "sell_date": "date",
+    "qty": QUANTITY,
+    "return_pct": "double",
+}
 
 
 def positions(warehouse: Warehouse, trades: DataFrame) -> DataFrame:
@@ -25,13 +35,14 @@ def positions(warehouse: Warehouse, trades: DataFrame) -> DataFrame:
     are written over their stored rows.
     """
     table = warehouse.table("live/positions")
-    table.create(net_positions(no_rows(warehouse.spark, TRADE_TYPES)))
+    running_totals = net_positions(trades)
+    table.declare(dict(running_totals.dtypes))
 
     def apply(totals: DataFrame, _: str) -> None:
         with cached(totals):
             table.merge(totals, lambda stored, changed: upsert(stored, changed, POSITION))
 
-    process_arrivals(warehouse, "positions", net_positions(trades), apply, output_mode="update")
+    process_arrivals(warehouse, "positions", running_totals, apply, output_mode="update")
     return table.read()
 
 
@@ -42,23 +53,23 @@ def fifo_returns(warehouse: Warehouse, trades: DataFrame) -> DataFrame:
     the sells after it. Open lots are kept in a table, where a busy instrument's may be of any number.
     """
     matches, open_lots = warehouse.table("live/lots/matched"), warehouse.table("live/lots/open")
-    no_lots = no_rows(warehouse.spark, TRADE_TYPES).select(_LOT_COLUMNS)
-    open_lots.create(no_lots)
+    matches.declare(_MATCH_TYPES)
+    open_lots.declare({name: TRADE_TYPES[name] for name in _LOT_COLUMNS})
 
     def apply(rows: DataFrame, label: str) -> None:
         if label in open_lots.labels():
             return
         booked, lots = usable_trades(rows).select(_LOT_COLUMNS), open_lots.read()
-        buys = lots.union(booked.where(F.col("side") == BUY)).withColumn("lot_date", F.col("trade_date"))
+        in_units = {"units": quantity_units(booked.union(lots)), "lot_date": F.col("trade_date")}
+        booked, lots = (part.withColumns(in_units).drop("qty") for part in (booked, lots))
         with cached(_draws(booked, lots)) as draws:
-            ledger = build_ledger(buys.unionByName(draws), [*INSTRUMENT, "lot_date"], order=["trade_id"])
-            matches.append_once(matched_lots(ledger).drop("lot_date"), label)
+            queues = lots.union(booked.where(F.col("side") == BUY)).unionByName(draws)
+            ledger = place_on_axis(OrderedGroups.of(queues, ["lot_date", *INSTRUMENT], ["trade_id"]))
+            matches.append_once(matched_lots(ledger).select(*_MATCH_TYPES), label)
             still_open = unmatched_quantities(ledger).withColumn("qty", F.col("left_qty"))
             open_lots.replace(still_open.select(_LOT_COLUMNS), [label])
 
     process_arrivals(warehouse, "fifo_returns", trades, apply)
-    if not matches.exists():
-        apply(no_lots, "no-arrivals")
     return matches.read()
 
 
@@ -69,35 +80,37 @@ def _draws(booked: DataFrame, lots: DataFrame) -> DataFrame:
     share of the arrival in order. It keeps just one total per date in memory and never sees single lots.
     Those are assigned afterwards, date by date, by the same parallel matching as in a batch.
     """
-    totals = lots.groupBy(*INSTRUMENT, "side", "trade_date").agg(F.sum("qty").alias("qty"))
-    steps = booked.unionByName(totals, allowMissingColumns=True).withColumn("lot_date", F.col("trade_date"))
-    in_order = steps.repartition(*INSTRUMENT).sortWithinPartitions(*INSTRUMENT, "trade_id")
-    return in_order.mapInArrow(_draw_by_date, steps.schema).withColumn("qty", F.col("qty").cast(QUANTITY))
+    totals = lots.groupBy(*INSTRUMENT, "side", "trade_date").agg(F.sum("units").alias("units"))
+    steps = booked.unionByName(totals, allowMissingColumns=True)
+    in_order = steps.repartition(*INSTRUMENT).sortWithinPartitions("code", "market", "trade_id")
+    return in_order.mapInArrow(_draw_by_date, steps.schema)
 
 
 def _draw_by_date(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    instrument, oldest_first, open_qty = None, [], {}
+    instrument, oldest_first, open_units = None, [], {}
     for batch in batches:
+        markets, codes, sides, days, quantities = (
+            batch[name].to_numpy(zero_copy_only=False).tolist()
+            for name in (*INSTRUMENT, "side", "trade_date", "units")
+        )
         draws = []
-        column = batch.select([*INSTRUMENT, "side", "trade_date", "qty"]).to_pandas()
-        trades = zip(zip(column.market, column.code), column.side, column.trade_date, column.qty)
-        for row, (key, side, day, qty) in enumerate(trades):
+        for row, (key, side, day, units) in enumerate(zip(zip(markets, codes), sides, days, map(int, quantities))):
             if key != instrument:
-                instrument, oldest_first, open_qty = key, [], {}
+                instrument, oldest_first, open_units = key, [], {}
             if side == BUY:
-                if day not in open_qty:
+                if day not in open_units:
                     heapq.heappush(oldest_first, day)
-                open_qty[day] = open_qty.get(day, 0) + qty
+                open_units[day] = open_units.get(day, 0) + units
                 continue
-            while qty and oldest_first and oldest_first[0] <= day:
+            while units and oldest_first and oldest_first[0] <= day:
                 lot_date = oldest_first[0]
-                taken = min(qty, open_qty[lot_date])
+                taken = min(units, open_units[lot_date])
                 draws.append((row, lot_date, taken))
-                qty -= taken
-                open_qty[lot_date] -= taken
-                if not open_qty[lot_date]:
-                    del open_qty[heapq.heappop(oldest_first)]
+                units -= taken
+                open_units[lot_date] -= taken
+                if not open_units[lot_date]:
+                    del open_units[heapq.heappop(oldest_first)]
         if draws:
-            rows, lot_dates, quantities = map(list, zip(*draws))
+            rows, lot_dates, taken_units = map(list, zip(*draws))
             sells = dict(zip(batch.schema.names, batch.take(rows).columns))
-            yield pa.record_batch({**sells, "lot_date": lot_dates, "qty": quantities}, schema=batch.schema)
+            yield pa.record_batch({**sells, "lot_date": lot_dates, "units": taken_units}, schema=batch.schema)
