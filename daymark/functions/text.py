@@ -27,6 +27,13 @@ def empty_to_null(text: Column) -> Column:
     return F.when(text != "", text)
 
 
+def decode_windows_1252(undecoded: Column) -> Column:
+    """Read bytes as Windows-1252, which Spark lacks. It is Latin-1 but for the codes 0x80 to 0x9F."""
+    differing = bytes(range(0x80, 0xA0))
+    as_latin_1 = F.decode(undecoded.cast("binary"), "ISO-8859-1")
+    return F.translate(as_latin_1, differing.decode("latin-1"), differing.decode("cp1252", errors="replace"))
+
+
 def fold_to_ascii(text: Column) -> Column:
     """Strip accents, straighten quotes and dashes, and turn any other non-ASCII character into ``?``."""
     folding = _folding()

@@ -38,6 +38,7 @@ QUOTE_TYPES = {
     "adjclose": PRICE,
 }
 RUN_QUOTE_TYPES = {**QUOTE_TYPES, "run_no": "bigint"}
+PROCESSED_QUOTE_TYPES = {**QUOTE_TYPES, "is_filled": "boolean"}
 MASTER_TYPES = dict.fromkeys([*INSTRUMENT, "inst_name", "isin", "inst_type", "category"], "string")
 TRADE_TYPES = {
     "trade_id": "bigint",

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from daymark.model import INDEX, QUOTE_KEY
 from daymark.operators.gaps import append_fills, as_observed, fill_gaps, fill_runs
 from daymark.operators.revisions import before_any_run, best_quotes, newest_quotes, upsert_history, with_run
-from daymark.operators.sessions import filter_trading_days, session_dates
+from daymark.operators.sessions import filter_trading_days
 from daymark.runtime import cached, concurrently
 from daymark.storage.warehouse import Warehouse
 
@@ -51,7 +51,7 @@ def apply_increment(warehouse: Warehouse, increment: DataFrame, sessions: DataFr
     """
     archive = warehouse.processed_archive
     fills = warehouse.fills.replace(fill_gaps(archive.read(), increment, sessions))
-    changes = warehouse.quotes("filled_increment").replace(append_fills(increment, fills))
+    changes = warehouse.filled_increment.replace(append_fills(increment, fills))
     archive.merge(changes, upsert_history)
     return fills
 

@@ -21,6 +21,7 @@ from daymark.operators.master import (
 )
 from daymark.operators.pruning import DEFAULT_RULES, PruningRules
 from daymark.operators.sessions import newest_session, number_sessions, session_dates
+from daymark.plans.prices import unzip_archives
 from daymark.runtime import concurrently
 from daymark.sources import lists
 from daymark.storage.warehouse import Warehouse
@@ -50,6 +51,12 @@ def refresh_published_bse_lists(warehouse: Warehouse, list_lines: DataFrame) ->
     return stack_lists({lists.BSE_SCRIP: scrip, lists.BSE_LISTING: listing})
 
 
+def refresh_zipped_scrip_list(warehouse: Warehouse, archives: DataFrame) -> DataFrame:
+    """Store the bse's scrip file straight from the zip archives in which it is published."""
+    lines = unzip_archives(warehouse, archives, lists.SCRIP_MEMBER).withColumn("list_name", F.lit(lists.BSE_SCRIP))
+    return warehouse.instrument_list(lists.BSE_SCRIP).replace(lists.ingest_bse_scrip_master(lines))
+
+
 def refresh_daily_bse_list(warehouse: Warehouse, price_lines: DataFrame) -> DataFrame:
     return warehouse.instrument_list(lists.BSE_DAILY).replace(lists.ingest_bse_daily_master(price_lines))
 

@@ -6,6 +6,7 @@ from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
 
+from daymark.model import PROCESSED_QUOTE_TYPES
 from daymark.operators.cleaning import clean_quotes
 from daymark.operators.gaps import append_fills, as_observed, fill_gaps
 from daymark.operators.revisions import upsert_history
@@ -41,10 +42,11 @@ def initialize(warehouse: Warehouse, quotes: DataFrame, instruments: DataFrame)
 
 
 def run_nightly(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
-    """Apply a delivery for all four markets to an initialized warehouse, and return the cleaned history.
+    """Apply a delivery for all four markets to a warehouse, new or not, and return the cleaned history.
 
     Every step upserts or replaces, so the way to recover from a stop is to run the job again.
     """
+    warehouse.processed_archive.declare(PROCESSED_QUOTE_TYPES)
 
     def update_instruments() -> DataFrame:
         instruments = _update_master(

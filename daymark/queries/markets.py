@@ -91,7 +91,8 @@ def return_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three common patterns that explain most of the recent returns of shares and funds."""
     quotes = _history(spark, data_dir)
     numbered = numbered_sessions(quotes)
-    return principal_factors(returns.recent_return_series(quotes.where(F.col("market") != INDEX), numbered), numbered)
+    series = returns.recent_return_series(quotes.where(F.col("market") != INDEX), numbered)
+    return principal_factors(series, numbered)
 
 
 def cluster_risk_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,6 +34,12 @@ def parse_bse_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return master.refresh_published_bse_lists(Warehouse.temporary(spark), lines)
 
 
+def unzip_scrip_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bse shares in the zipped scrip files."""
+    archives = read_input(spark, data_dir, "feed_zips")
+    return master.refresh_zipped_scrip_list(Warehouse.temporary(spark), archives)
+
+
 def bse_daily_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """The instruments in the newest daily bse price file."""
     return master.refresh_daily_bse_list(Warehouse.temporary(spark), read_input(spark, data_dir, "price_lines"))

@@ -9,7 +9,7 @@ from daymark.streaming import boards, quotes, trades
 
 def stream_refresh_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gap-filled history after all landed runs."""
-    return quotes.refresh_history(Warehouse.temporary(spark), *_history_and_batches(spark, data_dir))
+    return quotes.refresh_history(Warehouse.temporary(spark), *_batches_and_history(spark, data_dir))
 
 
 def stream_convert_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,12 +25,12 @@ def stream_distinct_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_session_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each streamed key with the run that released it, if an index quote has confirmed its date."""
-    return quotes.session_gate(Warehouse.temporary(spark), *_history_and_batches(spark, data_dir))
+    return quotes.session_gate(Warehouse.temporary(spark), *_batches_and_history(spark, data_dir))
 
 
 def stream_latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The board of every instrument's latest price and whether it has gone stale."""
-    return boards.latest_quotes(Warehouse.temporary(spark), *_history_and_batches(spark, data_dir))
+    return boards.latest_quotes(Warehouse.temporary(spark), *_batches_and_history(spark, data_dir))
 
 
 def stream_weekly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +40,7 @@ def stream_weekly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_jump_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts on decimal shifts in fund values that no correction has withdrawn."""
-    return boards.jump_alerts(Warehouse.temporary(spark), *_history_and_batches(spark, data_dir))
+    return boards.jump_alerts(Warehouse.temporary(spark), *_batches_and_history(spark, data_dir))
 
 
 def stream_positions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,5 +53,5 @@ def stream_fifo_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return trades.fifo_returns(Warehouse.temporary(spark), stream_input(spark, data_dir, "trades"))
 
 
-def _history_and_batches(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_input(spark, data_dir, "quote_history"), stream_input(spark, data_dir, "quote_batches")
+def _batches_and_history(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return stream_input(spark, data_dir, "quote_batches"), read_input(spark, data_dir, "quote_history")

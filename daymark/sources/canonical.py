@@ -9,13 +9,13 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daymark.functions.dates import ISO_DATE, parse_date
 from daymark.functions.fields import field
 from daymark.model import INSTRUMENT, MASTER_TYPES, MEASURES, QUOTE_COLUMNS, QUOTE_KEY, QUOTE_TYPES, ddl
-from daymark.sources.lines import file_name_part, parsed_once, with_fields
+from daymark.sources.lines import file_name_part, number_in_reading_order, parsed_once, with_fields
 from daymark.sources.prices import typed_measures
 
 NULL_TOKEN = "NULL"
@@ -66,7 +66,7 @@ def export_canonical_csv(
 
 
 def scan_canonical_csv(spark: SparkSession, path: str, relation: Relation) -> DataFrame:
-    """The typed rows of trusted canonical files under ``path``, each with its ``file_path``.
+    """The typed rows of trusted canonical files under ``path``, each with its ``file_name``.
 
     The null token applies to numbers and dates only, so an instrument may be called ``NULL``. Files from
     outside go through ``validate_quote_lines`` instead.
@@ -89,31 +89,19 @@ def scan_canonical_csv(spark: SparkSession, path: str, relation: Relation) -> Da
         elif name in relation.key:
             value = F.coalesce(value, F.lit(""))
         values.append(value.alias(name))
-    return texts.select(*values, "_metadata.file_path")
+    return texts.select(*values, "_metadata.file_name")
 
 
 def number_exported_lines(exported: DataFrame, relation: Relation) -> DataFrame:
-    """Give scanned export rows their ``csv_line`` and its ``line_no`` within the market's folder.
-
-    Lines are numbered inside each file, whose length the export limits, and shifted by the lengths of
-    the files before it. That table has one row per file, like the listing Spark already holds.
-    """
+    """Give scanned export rows their ``csv_line`` and its ``line_no`` within the market's folder."""
     task_no, file_no = (
-        F.regexp_extract("file_path", r"part-(\d+)-[^/]*c(\d+)\.txt$", group).cast("int") for group in (1, 2)
+        F.regexp_extract("file_name", r"part-(\d+)-.*c(\d+)\.txt", group).cast("int") for group in (1, 2)
     )
-    in_folder = Window.partitionBy("market").orderBy(task_no, file_no)
-    lengths = exported.groupBy("market", "file_path").count()
-    starts = lengths.select("file_path", (F.sum("count").over(in_folder) - F.col("count")).alias("start"))
-    in_file = Window.partitionBy("file_path").orderBy("read_order")
     lines = exported.select(
-        "market",
-        "file_path",
-        F.monotonically_increasing_id().alias("read_order"),
-        canonical_line(relation).alias("csv_line"),
-    )
-    return lines.join(F.broadcast(starts), "file_path").select(
-        "market", (F.col("start") + F.row_number().over(in_file)).alias("line_no"), "csv_line"
+        "market", task_no.alias("task_no"), file_no.alias("file_no"), canonical_line(relation).alias("csv_line")
     )
+    numbered = number_in_reading_order(lines, ["market", "task_no", "file_no"], line_no=["market"])
+    return numbered.select("market", "line_no", "csv_line")
 
 
 def validate_quote_lines(lines: DataFrame) -> DataFrame:

@@ -5,27 +5,29 @@ from pyspark.sql import DataFrame, SparkSession
 from daymark.model import MASTER_TYPES, QUOTE_TYPES, TRADE_TYPES, ddl
 from daymark.storage.files import Folder
 
-SCHEMAS = {
-    "quote_history": ddl(QUOTE_TYPES),
-    "quote_batches": f"run_no bigint, landed_at timestamp, {ddl(QUOTE_TYPES)}",
-    "instruments": ddl(MASTER_TYPES),
-    "trades": ddl(TRADE_TYPES),
-    "derivative_codes": "code string",
-    "price_lines": (
-        "line_id bigint, run_no bigint, landed_at timestamp, market string, file_name string, raw_line string"
+_RUN = dict(run_no="bigint", landed_at="timestamp")
+
+INPUT_TYPES = {
+    "quote_history": QUOTE_TYPES,
+    "quote_batches": {**_RUN, **QUOTE_TYPES},
+    "instruments": MASTER_TYPES,
+    "trades": TRADE_TYPES,
+    "derivative_codes": dict(code="string"),
+    "price_lines": dict(line_id="bigint", **_RUN, market="string", file_name="string", raw_line="string"),
+    "staged_lines": dict(line_id="bigint", file_name="string", raw_line="string"),
+    "list_lines": dict(line_id="bigint", list_name="string", raw_line="string"),
+    "broker_lines": dict(
+        line_id="bigint", feed="string", file_name="string", line_no="bigint", raw_line="string"
     ),
-    "staged_lines": "line_id bigint, file_name string, raw_line string",
-    "list_lines": "line_id bigint, list_name string, raw_line string",
-    "broker_lines": "line_id bigint, feed string, file_name string, line_no bigint, raw_line string",
-    "feed_zips": "file_id bigint, file_name string, zip_bytes binary",
-    "offset_files": "file_id bigint, file_name string, file_text string",
-    "house_pages": "page_id bigint, html string",
+    "feed_zips": dict(file_id="bigint", file_name="string", zip_bytes="binary"),
+    "offset_files": dict(file_id="bigint", file_name="string", file_text="string"),
+    "house_pages": dict(page_id="bigint", html="string"),
 }
 
 
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """An input table, read with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+    return spark.read.schema(ddl(INPUT_TYPES[name])).parquet(f"{folder}/{name}.parquet")
 
 
 def read_inputs(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
@@ -36,7 +38,7 @@ def stream_input(
     spark: SparkSession, folder: str, name: str, files_per_arrival: int | None = None
 ) -> DataFrame:
     """An input table as a stream of the files that land in it, oldest first."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+    reader = spark.readStream.schema(ddl(INPUT_TYPES[name]))
     if files_per_arrival:
         reader = reader.option("maxFilesPerTrigger", files_per_arrival)
     if Folder(spark, folder).is_folder(f"{name}.parquet"):

@@ -1,8 +1,8 @@
 """Steps that every reader of raw lines shares."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daymark.functions.fields import contains_any, line_content, split_fields
@@ -32,3 +32,21 @@ def parsed_once(rows: DataFrame) -> DataFrame:
     large for the JVM to compile. A generator stops both, so each row goes through one.
     """
     return rows.select(F.inline(F.array(F.struct(*rows.columns))))
+
+
+def number_in_reading_order(scanned: DataFrame, piece: Sequence[str], **numbers: Sequence[str]) -> DataFrame:
+    """Number the rows of a file scan from 1. Each keyword names a new column and the groups it counts in.
+
+    The ``piece`` columns identify and order the files or splits that one task reads in one go. Rows are
+    numbered inside their piece and shifted by the lengths of the pieces before it. That table has a row
+    per piece, like the file listing that Spark already holds.
+    """
+    length = F.col("count")
+    starts = scanned.groupBy(*piece).count()
+    starts = starts.withColumns(
+        {name: F.sum(length).over(Window.partitionBy(*by).orderBy(*piece)) - length for name, by in numbers.items()}
+    )
+    in_piece = F.row_number().over(Window.partitionBy(*piece).orderBy("read_order"))
+    ordered = scanned.withColumn("read_order", F.monotonically_increasing_id())
+    shifted = ordered.join(F.broadcast(starts.drop("count")), list(piece))
+    return shifted.withColumns({name: F.col(name) + in_piece for name in numbers}).drop("read_order")

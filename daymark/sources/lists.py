@@ -17,6 +17,9 @@ from daymark.sources.prices import PRICE_LAYOUTS
 FUND_LIST, NSE_LIST = "fund", "nse"
 BSE_SCRIP, BSE_DAILY, BSE_LISTING = "bse_scrip", "bse_daily", "bse_listing"
 
+# The scrip file comes zipped, as the member whose name contains this.
+SCRIP_MEMBER = "SCRIP_"
+
 # The nse series that belong in the master, and the bse segment of shares.
 LISTED_SERIES = ("EQ", "BE", "BZ")
 EQUITY_SEGMENT = "E"

@@ -56,6 +56,11 @@ class Warehouse:
         """The quotes that the latest conversion brought."""
         return self.quotes("increment")
 
+    @property
+    def filled_increment(self) -> Table:
+        """The latest increment together with its fills."""
+        return self.quotes("filled_increment")
+
     @property
     def fills(self) -> Table:
         """The fills made for the latest increment."""

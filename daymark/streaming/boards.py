@@ -47,7 +47,7 @@ def weekly_bars(warehouse: Warehouse, batches: DataFrame) -> DataFrame:
     return bars.read()
 
 
-def latest_quotes(warehouse: Warehouse, history: DataFrame, batches: DataFrame) -> DataFrame:
+def latest_quotes(warehouse: Warehouse, batches: DataFrame, history: DataFrame) -> DataFrame:
     """Keep a board of each instrument's latest positive session quote and how far behind it is."""
     quotes, board = _CurrentQuotes(warehouse, "live/board", history), warehouse.table("live/board/latest")
     columns = [*QUOTE_KEY, "nav", "volume"]
@@ -75,7 +75,7 @@ def latest_quotes(warehouse: Warehouse, history: DataFrame, batches: DataFrame)
     return board.read()
 
 
-def jump_alerts(warehouse: Warehouse, history: DataFrame, batches: DataFrame) -> DataFrame:
+def jump_alerts(warehouse: Warehouse, batches: DataFrame, history: DataFrame) -> DataFrame:
     """Keep the standing alerts on decimal shifts that involve a streamed fund value.
 
     An arrival can change the pairs of sessions that end or begin on one of its dates. Those are judged

@@ -14,7 +14,7 @@ from daymark.storage.warehouse import Warehouse
 from daymark.streaming.arrivals import dates_in, process_arrivals, rows_on
 
 
-def refresh_history(warehouse: Warehouse, history: DataFrame, batches: DataFrame) -> DataFrame:
+def refresh_history(warehouse: Warehouse, batches: DataFrame, history: DataFrame) -> DataFrame:
     """Apply streamed runs, which arrive whole and in order, to archives that start as ``history``."""
     first_load(warehouse, history, session_dates(history))
     process_arrivals(warehouse, "refresh_history", batches, lambda rows, _: apply_runs(warehouse, rows))
@@ -64,7 +64,7 @@ def distinct_quotes(warehouse: Warehouse, batches: DataFrame) -> DataFrame:
     return table.read()
 
 
-def session_gate(warehouse: Warehouse, history: DataFrame, batches: DataFrame) -> DataFrame:
+def session_gate(warehouse: Warehouse, batches: DataFrame, history: DataFrame) -> DataFrame:
     """Release each streamed key once an index quote shows that its date was a session; hold it until then.
 
     Returns all keys with the ``first_run`` that sent them and the ``released_run``, null while held.
