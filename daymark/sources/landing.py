@@ -17,6 +17,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daymark.functions.fields import line_content
 from daymark.functions.text import decode_windows_1252
 from daymark.runtime import no_rows
 from daymark.sources.canonical import DERIVATIVES, scan_canonical_csv
@@ -62,12 +63,13 @@ def read_downloads(spark: SparkSession, folder: str, run_no: int) -> dict[str, D
     list_line = F.coalesce(F.try_validate_utf8("raw_line"), decode_windows_1252(F.col("raw_line")))
     price_files = partial(_plain_and_zipped_lines, suffix=".csv")
     list_files = partial(_plain_and_zipped_lines, name_contains=SCRIP_MEMBER)
+    code_files = partial(scan_canonical_csv, relation=DERIVATIVES)
     sources = {
         "price_lines": ("prices", price_files, {"market": kind, "raw_line": line, **run}),
         "list_lines": ("lists", list_files, {"list_name": kind, "raw_line": list_line}),
         "broker_lines": ("statements", read_text_lines, {"feed": kind, "raw_line": line}),
         "house_pages": ("houses", read_whole_files, {"page_id": F.col("file_id"), "html": text}),
-        "derivative_codes": ("derivatives", partial(scan_canonical_csv, relation=DERIVATIVES), {}),
+        "derivative_codes": ("derivatives", code_files, {"code": line_content(F.col("code"))}),
         "staged_lines": ("staged", read_text_lines, {"raw_line": line}),
         "offset_files": ("offsets", read_whole_files, {"file_text": text}),
         "feed_zips": ("archives", read_whole_files, {"zip_bytes": F.col("content")}),

@@ -1,10 +1,14 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, suppress
+from itertools import count
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import SparkSession
 
 from daymark.operators.skew import BROADCAST_BYTES, HOT_KEY_ROWS
+from daymark.storage.files import Folder
 from daymark.storage.warehouse import Warehouse
 from tests.awkward import awkward_tables
 from tests.support import write_inputs
@@ -72,3 +76,30 @@ def as_if_huge(spark: SparkSession) -> Iterator[None]:
 def any_size(request: pytest.FixtureRequest) -> None:
     if request.param == "huge":
         request.getfixturevalue("as_if_huge")
+
+
+class Stopped(Exception):
+    """Stands in for a job being killed."""
+
+
+@pytest.fixture
+def stop_after_commit(monkeypatch: pytest.MonkeyPatch) -> Callable:
+    """A context in which a job dies right after its n-th table commit and makes no further one."""
+
+    @contextmanager
+    def stop(commits: int) -> Iterator[SimpleNamespace]:
+        state, numbers, publish = SimpleNamespace(has_happened=False), count(1), Folder.publish_text
+
+        def publish_until_stopped(folder: Folder, name: str, text: str) -> None:
+            number = next(numbers)
+            if number <= commits:
+                publish(folder, name, text)
+            if number >= commits:
+                state.has_happened = True
+                raise Stopped
+
+        with monkeypatch.context() as patch, suppress(Stopped):
+            patch.setattr(Folder, "publish_text", publish_until_stopped)
+            yield state
+
+    return stop
