@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from daymark.functions.text import ascii_upper
 from daymark.model import BSE, NSE, PLACEHOLDER_ISINS
-from daymark.operators.skew import salted_join
+from daymark.operators.skew import balanced_join
 from daymark.storage.scratch import materialize
 
 # Words that say nothing about which company a name belongs to.
@@ -43,7 +43,8 @@ def match_listings_by_name(master: DataFrame, threshold: float = 0.7, miss_rate:
         "market", "code", "isin", normalized_name(F.col("inst_name")).alias("name")
     )
     names = listings.where(F.length("name") >= _GRAM).select("market", "name").distinct()
-    rows_per_band, bands = _banding(listings.count(), threshold, miss_rate)
+    size = listings.count()
+    rows_per_band, bands = _banding(size, threshold, miss_rate)
     hashes = F.transform(trigrams(F.col("name")), lambda gram: F.xxhash64(gram))
     signed = materialize(names.withColumn("buckets", _band_keys(hashes, rows_per_band, bands)), "name-bands")
 
@@ -53,15 +54,16 @@ def match_listings_by_name(master: DataFrame, threshold: float = 0.7, miss_rate:
         )
         for market in (NSE, BSE)
     )
-    candidates = salted_join(nse, bse, ["bucket"], "inner").drop("bucket").distinct()
+    candidates = balanced_join(nse, bse, ["bucket"], size * bands).drop("bucket").distinct()
     left, right = trigrams(F.col("nse_name")), trigrams(F.col("bse_name"))
     similarity = F.size(F.array_intersect(left, right)) / F.size(F.array_union(left, right))
-    pairs = candidates.withColumn("similarity", similarity).where(F.col("similarity") >= threshold)
+    similar = candidates.withColumn("similarity", similarity).where(F.col("similarity") >= threshold)
 
+    pairs = materialize(similar, "name-pairs")
     for market in (NSE, BSE):
         side = listings.where(F.col("market") == market).drop("market")
         side = side.toDF(*(f"{market}_{name}" for name in side.columns))
-        pairs = salted_join(side, pairs, [f"{market}_name"], "inner")
+        pairs = balanced_join(side, pairs, [f"{market}_name"])
     same_isin = (F.col("nse_isin") == F.col("bse_isin")) & ~F.col("nse_isin").isin(*PLACEHOLDER_ISINS)
     return pairs.select("nse_code", "bse_code", "similarity", same_isin.alias("same_isin"))
 

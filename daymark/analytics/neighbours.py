@@ -61,11 +61,17 @@ def _shapes(series: DataFrame) -> DataFrame:
     def total(values: Column | str) -> Column:
         return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
 
-    varying = series.where(F.array_min("series") < F.array_max("series"))
-    centred = F.zip_with("series", F.array_repeat(total("series") / F.size("series"), F.size("series")), lambda x, mean: x - mean)
+    def for_each_day(value: Column) -> Column:
+        # Zipped in as an array, because Spark would evaluate it anew for each element inside a lambda.
+        return F.array_repeat(value, F.size("series"))
+
+    mean = total("series") / F.size("series")
     length = F.sqrt(total(F.transform("centred", lambda value: value * value)))
-    shape = F.zip_with("centred", F.array_repeat(length, F.size("centred")), lambda value, norm: value / norm)
-    shapes = varying.select("code", centred.alias("centred")).select("code", shape.alias("shape"))
+    shapes = (
+        series.where(F.array_min("series") < F.array_max("series"))
+        .withColumn("centred", F.zip_with("series", for_each_day(mean), lambda value, by: value - by))
+        .select("code", F.zip_with("centred", for_each_day(length), lambda value, by: value / by).alias("shape"))
+    )
     # Shapes that differ only by floating-point error count as copies.
     digits = F.transform("shape", lambda value: F.rint(value * 1e9).cast("bigint"))
     return shapes.withColumn("shape_id", F.md5(digits.cast("string")))

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from daymark.model import INSTRUMENT
 from daymark.operators.asof import priced
-from daymark.operators.skew import lookup
 
 # 2**14 registers give distinct counts with a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -50,7 +49,7 @@ def most_traded(trades: DataFrame, min_share: float = 0.002) -> DataFrame:
     """
     counts = trades.dropna(subset=INSTRUMENT).groupBy(INSTRUMENT).agg(F.count("*").alias("trade_count"))
     totals = counts.groupBy("market").agg(F.sum("trade_count").alias("market_trades"))
-    return lookup(counts, totals, ["market"]).where(F.col("trade_count") >= min_share * F.col("market_trades"))
+    return counts.join(totals, "market").where(F.col("trade_count") >= min_share * F.col("market_trades"))
 
 
 def archive_totals(quotes: DataFrame) -> DataFrame:

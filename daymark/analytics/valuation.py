@@ -104,5 +104,5 @@ def _price_paths(quotes: DataFrame, days: DataFrame) -> DataFrame:
     dated = priced(quotes).join(F.broadcast(days.withColumnRenamed("day", "quote_date")), "quote_date")
     next_seq = F.lead("seq", 1, 0).over(Window.partitionBy(INSTRUMENT).orderBy("quote_date"))
     stretch = F.struct("seq", F.array_repeat(F.col("nav").cast("double"), F.col("seq") - next_seq).alias("prices"))
-    stretches = dated.select(*INSTRUMENT, stretch.alias("stretch"))
-    return stretches.groupBy(INSTRUMENT).agg(F.flatten(F.sort_array(F.collect_list("stretch"))["prices"]).alias("prices"))
+    path = F.flatten(F.sort_array(F.collect_list("stretch"))["prices"])
+    return dated.withColumn("stretch", stretch).groupBy(INSTRUMENT).agg(path.alias("prices"))

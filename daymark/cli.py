@@ -108,6 +108,11 @@ class _Commands:
         """Export history, increment, fills, master and calendar as canonical text."""
         transfer.export_warehouse(self.warehouse, self.args.output)
 
+    def list_superseded(self) -> None:
+        """Print the data folders that a retention policy may remove while no job is running."""
+        for path in self.warehouse.superseded():
+            print(path)
+
     def stream(self) -> None:
         """Let a stream catch up with the files that have landed since it last ran."""
         job, streamed, *static = _STREAMS[self.args.stream]
@@ -132,6 +137,7 @@ _SUBCOMMANDS: dict[Callable[[_Commands], None], Sequence[str]] = {
     _Commands.reload_portfolio: _JOB,
     _Commands.plan_fetch: (*_JOB, "--as-of"),
     _Commands.export: ("--warehouse", "--output"),
+    _Commands.list_superseded: ("--warehouse",),
     _Commands.stream: ("stream", *_JOB, "--files-per-arrival"),
     _Commands.query: ("query", "--inputs", "--output"),
 }

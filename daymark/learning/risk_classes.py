@@ -34,7 +34,7 @@ def assign_risk_classes(exposure: DataFrame, classes: int = 5, attempts: int = 2
 
     fits = []
     for seed in range(attempts):
-        model = KMeans(k=classes, seed=seed, maxIter=100, tol=1e-3, predictionCol="cluster_id").fit(points)
+        model = KMeans(k=classes, seed=seed, maxIter=100, tol=0.01, predictionCol="cluster_id").fit(points)
         unused = min(classes, summary.different) - sum(size > 0 for size in model.summary.clusterSizes)
         fits.append((unused, model.summary.trainingCost, seed, model))
         if not unused and model.summary.trainingCost <= banded_cost + 1e-9:

@@ -19,7 +19,7 @@ def connected_components(memberships: DataFrame) -> DataFrame:
     shares a link with. A link's members collapse at once however many they are, without ever being
     paired, and chains shrink by a constant factor, so the passes are logarithmic in a chain's length.
     """
-    merges = []
+    merges, size = [], memberships.count()
     for seed in count():
         rank = F.struct(F.xxhash64("node", F.lit(seed)).alias("rank"), "node")
         shared = (
@@ -27,17 +27,17 @@ def connected_components(memberships: DataFrame) -> DataFrame:
             .agg(F.min(rank).alias("leader"), F.count("*").alias("members"))
             .where(F.col("members") > 1)
         )
-        linked = materialize(salted_join(memberships, shared.drop("members"), ["link"], "inner"), "links")
+        linked = materialize(salted_join(memberships, shared.drop("members"), ["link"], "inner", size), "links")
         if linked.isEmpty():
             break
         merged = linked.groupBy("node").agg(F.min("leader")["node"].alias("component"))
         merges.append(merged)
-        renamed = salted_join(linked.drop("leader"), merged, ["node"], "inner")
+        renamed = salted_join(linked.drop("leader"), merged, ["node"], "inner", size)
         memberships = renamed.select(F.col("component").alias("node"), "link").distinct()
 
     labels = merges.pop() if merges else linked.select("node", F.col("node").alias("component"))
     for merged in reversed(merges):
         later = labels.select(F.col("node").alias("component"), F.col("component").alias("final"))
-        followed = salted_join(merged, later, ["component"])
+        followed = salted_join(merged, later, ["component"], "left", size)
         labels = followed.select("node", F.coalesce("final", "component").alias("component"))
     return labels

@@ -27,9 +27,9 @@ def fill_full_history(quotes: DataFrame) -> DataFrame:
     sessions = session_dates(quotes)
     observed = filter_trading_days(quotes.where(F.col("market") != INDEX), sessions)
     next_date = F.lead("quote_date").over(Window.partitionBy(INSTRUMENT).orderBy("quote_date"))
-    spans = lookup(observed, date_bounds(observed), ["market"]).withColumns(
-        {"source_date": F.col("quote_date"), "until": F.coalesce(F.date_sub(next_date, 1), "last_date")}
-    )
+    market_ends = {span.market: span.last_date for span in date_bounds(observed).collect()}
+    until = F.coalesce(F.date_sub(next_date, 1), choose(F.col("market"), market_ends))
+    spans = observed.withColumns({"source_date": F.col("quote_date"), "until": until})
     days = spans.withColumn("quote_date", F.explode(F.sequence("source_date", "until")))
     is_filled = F.col("quote_date") != F.col("source_date")
     filled = filter_trading_days(days, sessions).withColumn("volume", _volume(is_filled))

@@ -13,12 +13,9 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from daymark.operators.skew import hot_key_test
-from daymark.runtime import parallelism
+from daymark.operators.skew import find_hot_keys
 from daymark.storage.scratch import materialize
 
-_BLOCKS_PER_TASK = 2
-
 
 @dataclass(frozen=True)
 class Fold:
@@ -49,15 +46,17 @@ class OrderedGroups:
     keys: Sequence[str]
     order: Sequence[str]
     ordinary: DataFrame
-    blocks: DataFrame | None
+    blocks: DataFrame | None = None
+    block_count: int = 0
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
         """Count the groups of ``rows`` and cut the hot ones into blocks."""
-        is_hot = hot_key_test(rows, keys)
-        if is_hot is None:
-            return cls(keys, order, rows, None)
-        return cls(keys, order, rows.where(~is_hot), _cut(rows.where(is_hot), [*keys, *order]))
+        hot = find_hot_keys(rows, keys)
+        if hot is None:
+            return cls(keys, order, rows)
+        blocks = _cut(rows.where(hot.is_hot), [*keys, *order], hot.pieces)
+        return cls(keys, order, rows.where(~hot.is_hot), blocks, hot.pieces)
 
     def preceding(self, fold: Fold, **values: Column) -> OrderedGroups:
         """Add columns that fold each value over the earlier rows of the group; null on its first row."""
@@ -85,7 +84,7 @@ class OrderedGroups:
 
     def reorder(self, order: Sequence[str]) -> OrderedGroups:
         """The same groups in another order. Ordinary groups are sorted where they are, without a shuffle."""
-        blocks = None if self.blocks is None else _cut(self.blocks, [*self.keys, *order])
+        blocks = None if self.blocks is None else _cut(self.blocks, [*self.keys, *order], self.block_count)
         return replace(self, order=order, blocks=blocks)
 
     def rows(self) -> DataFrame:
@@ -135,7 +134,7 @@ def _with_carry(blocks: DataFrame, totals: DataFrame, keys: Sequence[str]) -> Da
     return blocks.join(F.broadcast(carries), key == F.col("carry_key")).drop("carry_key")
 
 
-def _cut(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+def _cut(rows: DataFrame, order: Sequence[str], block_count: int) -> DataFrame:
     """Number consecutive blocks of near-equal size. Range bounds are sampled, so the result is stored."""
-    ranged = rows.repartitionByRange(_BLOCKS_PER_TASK * parallelism(rows.sparkSession), *order)
+    ranged = rows.repartitionByRange(block_count, *order).sortWithinPartitions(*order)
     return materialize(ranged.withColumn("block", F.spark_partition_id()), "blocks")

@@ -51,9 +51,10 @@ def upsert_history(stored: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def upsert_newest(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """An upsert in which the newest version wins, so that runs may come in any order or twice."""
-    rivals = stored.join(changes, QUOTE_KEY, "left_semi").unionByName(changes)
-    return stored.join(changes, QUOTE_KEY, "left_anti").unionByName(newest_quotes(rivals))
+    """An upsert in which the newest version wins, so that rows may come in any order and any number."""
+    keys = changes.select(QUOTE_KEY).distinct()
+    rivals = stored.join(keys, QUOTE_KEY, "left_semi").unionByName(changes)
+    return stored.join(keys, QUOTE_KEY, "left_anti").unionByName(newest_quotes(rivals))
 
 
 def quote_versions(history: DataFrame, batches: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from daymark.model import INDEX
 def session_dates(*quotes: DataFrame) -> DataFrame:
     """Each ``quote_date`` on which any of the frames has an index quote, whatever its value."""
     dates = (rows.where(F.col("market") == INDEX).select("quote_date") for rows in quotes)
-    return reduce(DataFrame.union, dates).distinct()
+    return reduce(DataFrame.union, dates).distinct().coalesce(1)
 
 
 def number_sessions(sessions: DataFrame) -> DataFrame:

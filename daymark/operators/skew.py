@@ -8,7 +8,9 @@ Two session settings steer them:
     The largest measured size at which a lookup table is sent to every executor.
 """
 
+import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,55 +22,91 @@ BROADCAST_BYTES = "spark.daymark.broadcastBytes"
 
 _DEFAULTS = {HOT_KEY_ROWS: 50_000, BROADCAST_BYTES: 32 * 2**20}
 _BYTES_PER_VALUE = 16
-_SALTS_PER_TASK = 4
+
+# Pieces are hashed to tasks, so they are made smaller than a task's share to even out collisions.
+_PIECES_PER_SHARE = 8
 
 # Keys are counted in a sample that holds this many rows of the smallest hot key, which is accurate to 3%.
 _SAMPLED_ROWS = 1000
 
 
-def _setting(rows: DataFrame, name: str) -> int:
-    return int(rows.sparkSession.conf.get(name, str(_DEFAULTS[name])))
+@dataclass(frozen=True)
+class HotKeys:
+    """A test for the rows of hot keys, and the number of pieces into which to split those rows."""
+
+    is_hot: Column
+    pieces: int
+
+    def deal(self, facts: DataFrame, salt: str) -> DataFrame:
+        """Add a salt that spreads hot rows over the pieces.
+
+        It is a hash of the whole row, so a retried task sends each row where it went before. Rows need a
+        column that tells copies apart, such as an id.
+        """
+        return facts.withColumn(salt, F.pmod(F.hash(*facts.columns), self._salts()))
 
+    def repeat(self, table: DataFrame, salt: str) -> DataFrame:
+        """Repeat the rows of hot keys for every salt, so that each piece finds them."""
+        return table.withColumn(salt, F.explode(F.sequence(F.lit(0), self._salts() - 1)))
 
-def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A test for the keys that have more than one shuffle partition's fair share of ``rows``, if any has.
+    def _salts(self) -> Column:
+        return F.when(self.is_hot, self.pieces).otherwise(1)
 
-    By that definition there are fewer hot keys than shuffle partitions. They are known by their hash;
-    mistaking another key for a hot one would cost a little time and change no result.
+
+def find_hot_keys(rows: DataFrame, keys: Sequence[str], max_rows: float = math.inf) -> HotKeys | None:
+    """The keys that have more than one shuffle partition's fair share of ``rows``, if any has.
+
+    By that definition there are fewer hot keys than shuffle partitions. They are known by their hash and
+    found in a sample; a mistake about one would cost a little time and change no result. A caller who
+    knows that there are at most ``max_rows`` rows may save the count.
     """
     least_rows, tasks = max(_setting(rows, HOT_KEY_ROWS), 1), parallelism(rows.sparkSession)
+    if max_rows <= least_rows:
+        return None
     fraction = min(1.0, _SAMPLED_ROWS / least_rows)
     key_hash = F.xxhash64(*keys)
     counts = rows.sample(fraction, seed=0).select(key_hash.alias("key_hash")).rollup("key_hash").count()
     largest = dict(counts.orderBy(F.desc("count")).limit(tasks + 1).collect())
-    limit = max(least_rows * fraction, largest.pop(None, 0) / tasks)
-    hot = [value for value, count in largest.items() if count > limit]
-    return key_hash.isin(hot) if hot else None
-
-
-def salted(facts: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame, list[str]]:
-    """Both frames and the keys on which to bring them together, with a ``salt`` added if a key is hot.
-
-    The facts of a hot key are dealt out over many salts, and only its ``table`` rows are repeated for
-    each. The salt is a hash of the whole fact, so a retried task sends each row where it went before;
-    facts need a column that tells copies apart, such as an id.
-    """
-    if facts.select(*keys).dtypes != table.select(*keys).dtypes:
-        raise TypeError(f"keys {keys} must have the same types on both sides, or their hashes would differ")
-    is_hot = hot_key_test(facts, keys)
-    if is_hot is None:
+    share = max(least_rows * fraction, largest.pop(None, 0) / tasks)
+    hot = {value: count for value, count in largest.items() if count > share}
+    if not hot:
+        return None
+    return HotKeys(key_hash.isin(*hot), math.ceil(_PIECES_PER_SHARE * sum(hot.values()) / share))
+
+
+def salted(
+    facts: DataFrame, table: DataFrame, keys: Sequence[str], max_rows: float = math.inf
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both frames and the keys on which to bring them together, with a ``salt`` added if facts have hot keys."""
+    _require_same_types(facts, table, keys)
+    hot = find_hot_keys(facts, keys, max_rows)
+    if hot is None:
         return facts, table, list(keys)
-    salts = F.when(is_hot, _SALTS_PER_TASK * parallelism(facts.sparkSession)).otherwise(1)
-    dealt = facts.withColumn("salt", F.pmod(F.hash(*facts.columns), salts))
-    return dealt, table.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1))), [*keys, "salt"]
+    return hot.deal(facts, "salt"), hot.repeat(table, "salt"), [*keys, "salt"]
 
 
-def salted_join(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """A left, inner, semi or anti join in which the facts of a hot key are spread over all tasks."""
-    facts, table, keys = salted(facts, table, keys)
+def salted_join(
+    facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", max_rows: float = math.inf
+) -> DataFrame:
+    """A left, inner, semi or anti join in which the facts of a hot key are spread over many tasks."""
+    facts, table, keys = salted(facts, table, keys, max_rows)
     return facts.join(table, keys, how).drop("salt")
 
 
+def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str], max_rows: float = math.inf) -> DataFrame:
+    """An inner join in which either side may have hot keys."""
+    _require_same_types(left, right, keys)
+    hot_left, hot_right = (find_hot_keys(side, keys, max_rows) for side in (left, right))
+    salts = []
+    if hot_left:
+        salts.append("left_salt")
+        left, right = hot_left.deal(left, "left_salt"), hot_left.repeat(right, "left_salt")
+    if hot_right:
+        salts.append("right_salt")
+        left, right = hot_right.repeat(left, "right_salt"), hot_right.deal(right, "right_salt")
+    return left.join(right, [*keys, *salts]).drop(*salts)
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure whether ``table`` is within ``spark.daymark.broadcastBytes``."""
     text = F.concat_ws("", *(F.col(name).cast("string") for name in table.columns))
@@ -81,3 +119,12 @@ def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     if fits_broadcast(table):
         return facts.join(F.broadcast(table), list(keys), how)
     return salted_join(facts, table, keys, how)
+
+
+def _setting(rows: DataFrame, name: str) -> int:
+    return int(rows.sparkSession.conf.get(name, str(_DEFAULTS[name])))
+
+
+def _require_same_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> None:
+    if left.select(*keys).dtypes != right.select(*keys).dtypes:
+        raise TypeError(f"keys {keys} must have the same types on both sides, or their hashes would differ")

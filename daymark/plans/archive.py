@@ -40,8 +40,7 @@ def load_processed_archive(warehouse: Warehouse, quotes: DataFrame, sessions: Da
 
 def upsert_archive(warehouse: Warehouse, batches: DataFrame) -> DataFrame:
     """Merge the newest version of each key in ``batches`` into the raw archive, and return the archive."""
-    with cached(newest_quotes(with_run(batches))) as changes:
-        return warehouse.raw_archive.merge(changes, upsert_history)
+    return warehouse.raw_archive.merge(newest_quotes(with_run(batches)), upsert_history)
 
 
 def apply_increment(warehouse: Warehouse, increment: DataFrame, sessions: DataFrame) -> DataFrame:
@@ -51,8 +50,12 @@ def apply_increment(warehouse: Warehouse, increment: DataFrame, sessions: DataFr
     """
     archive = warehouse.processed_archive
     fills = warehouse.fills.replace(fill_gaps(archive.read(), increment, sessions))
-    changes = warehouse.filled_increment.replace(append_fills(increment, fills))
-    archive.merge(changes, upsert_history)
+    changes = append_fills(increment, fills)
+    concurrently(
+        warehouse.spark,
+        lambda: warehouse.filled_increment.replace(changes),
+        lambda: archive.merge(changes, upsert_history),
+    )
     return fills
 
 
@@ -77,26 +80,24 @@ def apply_runs(warehouse: Warehouse, batches: DataFrame) -> None:
 
 def _apply_pass(warehouse: Warehouse, batches: DataFrame, run_nos: list[int]) -> None:
     archive, run_no = warehouse.processed_archive, F.col("run_no")
-    stored = archive.read()
-    with (
-        cached(best_quotes(with_run(batches).where(run_no.isin(run_nos)), [*QUOTE_KEY, "run_no"])) as sent,
-        cached(_sessions_by_run(stored.withColumn("run_no", F.lit(run_nos[0])), sent)) as sessions,
-    ):
-        kept = filter_trading_days(sent, sessions).where(F.col("since_run") <= run_no)
+    stored, sent = archive.read(), with_run(batches).where(run_no.isin(run_nos))
+    with cached(_sessions_by_run(stored.withColumn("run_no", F.lit(run_nos[0])), sent)) as sessions:
+        kept = with_run(filter_trading_days(sent, sessions).where(F.col("since_run") <= run_no))
+        runs = best_quotes(kept, [*QUOTE_KEY, "run_no"])
         fills, _ = concurrently(
             warehouse.spark,
-            lambda: _log_fills(warehouse, fill_runs(stored, kept, sessions), run_nos),
+            lambda: _log_fills(warehouse, fill_runs(stored, runs, sessions), run_nos),
             lambda: upsert_archive(warehouse, sent),
         )
-        with cached(newest_quotes(append_fills(kept, fills, "run_no")).drop("run_no")) as changes:
-            archive.merge(changes, upsert_history, labels=list(map(str, run_nos)))
+        changes = newest_quotes(append_fills(kept, fills, "run_no")).drop("run_no")
+        archive.merge(changes, upsert_history, labels=list(map(str, run_nos)))
 
 
 def _sessions_by_run(stored: DataFrame, sent: DataFrame) -> DataFrame:
     """Each session with the first run, ``since_run``, in which it is known."""
     columns = ["market", "quote_date", "run_no"]
     index_rows = stored.select(columns).union(sent.select(columns)).where(F.col("market") == INDEX)
-    return index_rows.groupBy("quote_date").agg(F.min("run_no").alias("since_run"))
+    return index_rows.groupBy("quote_date").agg(F.min("run_no").alias("since_run")).coalesce(1)
 
 
 def _log_fills(warehouse: Warehouse, fills: DataFrame, run_nos: list[int]) -> DataFrame:

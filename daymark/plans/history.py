@@ -1,18 +1,18 @@
 """Jobs that load, clean and describe the history table that reports read."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daymark.model import MARKETS, QUOTE_COLUMNS, require_markets, scope_name
+from daymark.model import FUNDS, INDEX, MARKETS, QUOTE_COLUMNS, require_markets, scope_name
 from daymark.operators.cleaning import clean_quotes, zero_prices
 from daymark.operators.revisions import best_quotes, upsert_history
-from daymark.operators.sessions import calendar_days, number_sessions, numbered_sessions
+from daymark.operators.sessions import calendar_days, newest_session, number_sessions, session_dates
 from daymark.runtime import cached, concurrently
 from daymark.sources.canonical import validate_quote_lines
 from daymark.sources.lines import file_name_part
-from daymark.storage.tables import Table
+from daymark.storage.tables import Part, Table
 from daymark.storage.warehouse import Warehouse
 
 
@@ -27,16 +27,43 @@ def stored_sessions(warehouse: Warehouse) -> DataFrame:
 
 
 def clean_history(warehouse: Warehouse, quotes: DataFrame) -> DataFrame:
-    """Replace the history with cleaned ``quotes`` and report the zero prices that were dropped.
+    """Replace the history with cleaned ``quotes`` and report the zero prices that were dropped."""
+    return _store_cleaned(warehouse, quotes, session_dates(quotes), F.lit(True), lambda part: True, version=0)
 
-    Repairs never reach the archive, so a late correction of a bad value also undoes its repair.
+
+def update_history(warehouse: Warehouse, sessions: DataFrame) -> DataFrame:
+    """Bring the history up to date with the processed archive, rewriting only the years that can differ.
+
+    A repair carries forward from the session before its jump, so a changed fund value or a new session
+    affects all fund years from that session on. Repairs never reach the archive, which is why a late
+    correction of a bad value also undoes its repair.
     """
-    cleaned, _ = concurrently(
-        warehouse.spark,
-        lambda: warehouse.history.replace(clean_quotes(quotes, numbered_sessions(quotes))),
-        lambda: warehouse.report("zero_prices").replace(zero_prices(quotes)),
-    )
-    return cleaned
+    archive = warehouse.processed_archive
+    version, cleaned_version = archive.version(), int([0, *warehouse.history.labels()][-1])
+    stale = archive.parts(written_after=cleaned_version)
+    if years := [part.year for part in stale if part.market in (INDEX, FUNDS)]:
+        before = newest_session(sessions.where(F.year("quote_date") < min(years)))
+        first_year = before.year if before else min(years)
+        stale |= {part for part in archive.parts() if part.market == FUNDS and part.year >= first_year}
+    fund_years = [part.year for part in stale if part.market == FUNDS]
+    quotes = archive.read(lambda part: part in stale or (part.market == FUNDS and bool(fund_years)))
+    is_stale = (F.col("market") != FUNDS) | F.year("quote_date").isin(fund_years)
+    return _store_cleaned(warehouse, quotes, sessions, is_stale, lambda part: part in stale, version)
+
+
+def _store_cleaned(
+    warehouse: Warehouse,
+    quotes: DataFrame,
+    sessions: DataFrame,
+    rows: Column,
+    parts: Callable[[Part], bool],
+    version: int,
+) -> DataFrame:
+    """Store the chosen cleaned ``rows`` as the chosen ``parts``, noting the archive ``version`` they reflect."""
+    # The report comes first, so that a stop cannot leave it behind a history that counts as up to date.
+    warehouse.quotes("reports/zero_prices").replace_parts(zero_prices(quotes).where(rows), parts)
+    cleaned = clean_quotes(quotes, number_sessions(sessions)).where(rows)
+    return warehouse.history.replace_parts(cleaned, parts, [str(version)])
 
 
 def validate_staged(warehouse: Warehouse, lines: DataFrame, scope: str = "all") -> tuple[DataFrame, DataFrame]:
@@ -55,7 +82,7 @@ def validate_staged(warehouse: Warehouse, lines: DataFrame, scope: str = "all")
 
 def select_load_files(target: Table, markets: Iterable[str]) -> list[str]:
     """The staged file that each market needs: the full snapshot if ``target`` lacks it, else the increment."""
-    present = target.markets()
+    present = {part.market for part in target.parts()}
     return [f"{market}.{'inc' if market in present else 'ful'}.txt" for market in markets]
 
 
@@ -69,5 +96,5 @@ def load_staged(warehouse: Warehouse, staged_lines: DataFrame, markets: Iterable
     markets, target = require_markets(markets), warehouse.loaded_history
     lines = staged_lines.where(F.col("file_name").isin(select_load_files(target, markets)))
     valid, _ = validate_staged(warehouse, lines, scope_name(markets))
-    with cached(best_quotes(valid.select(*QUOTE_COLUMNS, file_name_part(2).alias("origin")))) as changes:
-        return target.merge(changes, upsert_history)
+    changes = best_quotes(valid.select(*QUOTE_COLUMNS, file_name_part(2).alias("origin")))
+    return target.merge(changes, upsert_history)

@@ -105,4 +105,4 @@ def _update_prices(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
         lambda: warehouse.raw_archive.merge(conversion.observed, upsert_history),
         lambda: history.rebuild_calendar(warehouse, conversion.sessions),
     )
-    return history.clean_history(warehouse, warehouse.processed_archive.read())
+    return history.update_history(warehouse, history.stored_sessions(warehouse))

@@ -68,7 +68,9 @@ def build_increment(
         )
     sessions = session_dates(history, observed)
     observed = observed.where(is_chosen)
-    increments = warehouse.increment.replace_markets(filter_trading_days(observed, sessions), markets)
+    increments = warehouse.increment.replace_parts(
+        filter_trading_days(observed, sessions), lambda part: part.market in markets
+    )
     return Conversion(observed, increments.where(is_chosen), sessions)
 
 

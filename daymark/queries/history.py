@@ -52,8 +52,10 @@ def fill_increment_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fills that all pending runs call for when they are merged as one increment."""
     quotes, batches = read_inputs(spark, data_dir, "quote_history", "quote_batches")
     warehouse = Warehouse.temporary(spark)
-    with cached(session_dates(quotes, batches)) as sessions, cached(_increment(batches, sessions)) as increment:
+    with cached(session_dates(quotes, batches)) as sessions:
         archive.load_processed_archive(warehouse, quotes, sessions)
+        increment = revisions.newest_quotes(filter_trading_days(revisions.with_run(batches), sessions))
+        increment = warehouse.increment.replace(increment)
         return archive.apply_increment(warehouse, increment, sessions)
 
 
@@ -123,7 +125,3 @@ def export_history_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     canonical.export_canonical_csv(read_input(spark, data_dir, "quote_history"), path, canonical.QUOTES)
     exported = canonical.scan_canonical_csv(spark, path, canonical.QUOTES)
     return canonical.number_exported_lines(exported, canonical.QUOTES)
-
-
-def _increment(batches: DataFrame, sessions: DataFrame) -> DataFrame:
-    return revisions.newest_quotes(filter_trading_days(revisions.with_run(batches), sessions))

@@ -5,6 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from daymark.model import MASTER_TYPES, QUOTE_TYPES, TRADE_TYPES, ddl
 from daymark.storage.files import Folder
 
+# The least that Spark's scans give a task, and the least compressed text that is worth a task of its own.
+_BYTES_PER_SCAN_TASK = 4 * 2**20
+_BYTES_PER_PARSING_TASK = 128 * 2**10
+
 _RUN = dict(run_no="bigint", landed_at="timestamp")
 
 INPUT_TYPES = {
@@ -27,7 +31,8 @@ INPUT_TYPES = {
 
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """An input table, read with its declared schema."""
-    return spark.read.schema(ddl(INPUT_TYPES[name])).parquet(f"{folder}/{name}.parquet")
+    rows = spark.read.schema(ddl(INPUT_TYPES[name])).parquet(f"{folder}/{name}.parquet")
+    return _spread_if_small(rows, folder, name)
 
 
 def read_inputs(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
@@ -41,7 +46,17 @@ def stream_input(
     reader = spark.readStream.schema(ddl(INPUT_TYPES[name]))
     if files_per_arrival:
         reader = reader.option("maxFilesPerTrigger", files_per_arrival)
-    if Folder(spark, folder).is_folder(f"{name}.parquet"):
-        return reader.parquet(f"{folder}/{name}.parquet")
+    entry = f"{name}.parquet"
     # A file stream takes a single file only through a glob.
-    return reader.parquet(f"{folder}/{{{name}.parquet}}")
+    pattern = entry if Folder(spark, folder).is_folder(entry) else f"{{{entry}}}"
+    return _spread_if_small(reader.parquet(f"{folder}/{pattern}"), folder, name)
+
+
+def _spread_if_small(rows: DataFrame, folder: str, name: str) -> DataFrame:
+    """Deal out raw lines whose scan would leave most cores idle, for they compress well and parse slowly."""
+    if "raw_line" not in INPUT_TYPES[name]:
+        return rows
+    spark = rows.sparkSession
+    size, cores = Folder(spark, folder).size(f"{name}.parquet"), spark.sparkContext.defaultParallelism
+    tasks, scan_tasks = min(size // _BYTES_PER_PARSING_TASK, cores), size // _BYTES_PER_SCAN_TASK + 1
+    return rows.repartition(tasks, "line_id") if tasks >= 2 * scan_tasks else rows

@@ -37,16 +37,15 @@ def parsed_once(rows: DataFrame) -> DataFrame:
 def number_in_reading_order(scanned: DataFrame, piece: Sequence[str], **numbers: Sequence[str]) -> DataFrame:
     """Number the rows of a file scan from 1. Each keyword names a new column and the groups it counts in.
 
-    The ``piece`` columns identify and order the files or splits that one task reads in one go. Rows are
-    numbered inside their piece and shifted by the lengths of the pieces before it. That table has a row
-    per piece, like the file listing that Spark already holds.
+    The ``piece`` columns identify and order the files or splits that one task reads in one go. Within a
+    piece rows get consecutive ids, the same in every scan, so a first scan can tell by how much to shift
+    each piece's ids and no row is shuffled. The shifts are as many as the entries of Spark's file listing.
     """
-    length = F.col("count")
-    starts = scanned.groupBy(*piece).count()
-    starts = starts.withColumns(
-        {name: F.sum(length).over(Window.partitionBy(*by).orderBy(*piece)) - length for name, by in numbers.items()}
+    with_ids = scanned.withColumn("read_id", F.monotonically_increasing_id())
+    pieces = with_ids.groupBy(*piece).agg(F.count("*").alias("length"), F.max("read_id").alias("last_id"))
+    shifts = (
+        (F.sum("length").over(Window.partitionBy(*by).orderBy(*piece)) - F.col("last_id")).alias(name)
+        for name, by in numbers.items()
     )
-    in_piece = F.row_number().over(Window.partitionBy(*piece).orderBy("read_order"))
-    ordered = scanned.withColumn("read_order", F.monotonically_increasing_id())
-    shifted = ordered.join(F.broadcast(starts.drop("count")), list(piece))
-    return shifted.withColumns({name: F.col(name) + in_piece for name in numbers}).drop("read_order")
+    shifted = with_ids.join(F.broadcast(pieces.select(*piece, *shifts)), list(piece))
+    return shifted.withColumns({name: F.col(name) + F.col("read_id") for name in numbers}).drop("read_id")

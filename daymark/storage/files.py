@@ -22,6 +22,10 @@ class Folder:
     def is_folder(self, name: str = "") -> bool:
         return self._fs.isDirectory(self._child(name))
 
+    def size(self, name: str = "") -> int:
+        """The bytes in a file, or in all files under a subfolder."""
+        return self._fs.getContentSummary(self._child(name)).getLength()
+
     def names(self, subfolder: str = "") -> list[str]:
         """The sorted entries of a subfolder, without those that Spark treats as hidden."""
         if not self.exists(subfolder):

@@ -8,8 +8,9 @@ table. Readers follow the newest commit, so they see a write whole or not at all
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,19 +23,26 @@ from daymark.storage.files import Folder
 _EMPTY_PARTITION_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
+class Part(NamedTuple):
+    """One partition of a dated table."""
+
+    market: str
+    year: int
+
+
 @dataclass(frozen=True)
 class _Commit:
-    number: int = 0
+    version: int = 0
     columns: dict[str, str] = field(default_factory=dict)
     folders: list[str] = field(default_factory=list)
     labels: list[str] = field(default_factory=list)
 
 
 class Table:
-    """A stored table, split by market and by the year of the column ``dated_by`` if one is named.
+    """A stored table. If ``dated_by`` names a column, it is split into parts by market and that date's year.
 
     A write can carry *labels*, such as a run number. They are committed together with the rows, so a
-    restarted job can ask the table which work it already holds.
+    restarted job can ask the table which work it already holds. Writes return the table as they left it.
     """
 
     def __init__(self, spark: SparkSession, path: str, dated_by: str | None = None):
@@ -43,23 +51,26 @@ class Table:
         self._folder = Folder(spark, path)
         self.path = self._folder.path
 
+    def version(self) -> int:
+        """The number of commits so far."""
+        return max((int(name.removesuffix(".json")) for name in self._folder.names("commits")), default=0)
+
     def exists(self) -> bool:
-        return bool(self._folder.names("commits"))
+        return self.version() > 0
 
     def labels(self) -> list[str]:
-        return self._newest_commit().labels
+        return self._commit().labels
 
-    def markets(self) -> set[str]:
-        """The markets of which a dated table holds rows."""
-        return {_partition(name)[0] for name in self._newest_commit().folders}
+    def parts(self, written_after: int = 0) -> set[Part]:
+        """The parts that hold rows, or only those written since an earlier version."""
+        return set(map(_part_in, set(self._commit().folders) - set(self._commit(written_after).folders)))
 
-    def read(self, years: Collection[int] | None = None) -> DataFrame:
-        """The table as it is now, or only the given years of a dated table. Later writes don't show."""
-        commit = self._newest_commit()
-        if not commit.number:
+    def read(self, parts: Callable[[Part], bool] | None = None) -> DataFrame:
+        """The table as it is now, or only its chosen parts. Later writes don't show in the result."""
+        commit = self._commit()
+        if not commit.version:
             raise FileNotFoundError(f"no table has been written at {self.path}")
-        folders = [name for name in commit.folders if years is None or _partition(name)[1] in years]
-        return self._scan(folders, commit.columns)
+        return self._scan([name for name in commit.folders if not parts or parts(_part_in(name))], commit.columns)
 
     def declare(self, columns: dict[str, str]) -> None:
         """Start the table empty, with columns given as name and type, unless it exists."""
@@ -72,73 +83,71 @@ class Table:
             self.replace(rows)
 
     def replace(self, rows: DataFrame, labels: Sequence[str] = ()) -> DataFrame:
-        """Make ``rows`` the whole content of the table, and return it as stored."""
-        return self._write(rows, self._newest_commit(), [], labels)
+        return self._write(rows, self._commit(), [], labels)
 
-    def replace_markets(self, rows: DataFrame, markets: Collection[str]) -> DataFrame:
-        """Make ``rows`` the whole content of some markets of a dated table, and return the table."""
-        parent = self._newest_commit()
-        return self._write(rows, parent, [name for name in parent.folders if _partition(name)[0] not in markets])
+    def replace_parts(self, rows: DataFrame, parts: Callable[[Part], bool], labels: Sequence[str] = ()) -> DataFrame:
+        """Make ``rows`` the whole content of the chosen parts."""
+        parent = self._commit()
+        return self._write(rows, parent, [name for name in parent.folders if not parts(_part_in(name))], labels)
 
     def append(self, rows: DataFrame, labels: Sequence[str] = ()) -> DataFrame:
-        """Add ``rows``, and return the table."""
-        parent = self._newest_commit()
+        parent = self._commit()
         return self._write(rows, parent, parent.folders, labels)
 
     def append_once(self, rows: DataFrame, label: str) -> DataFrame:
-        """Add ``rows`` unless a write with this label is already in the table, and return the table."""
+        """Add ``rows`` unless a write with this label is already in the table."""
         return self.read() if label in self.labels() else self.append(rows, [label])
 
     def merge(
-        self,
-        changes: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        labels: Sequence[str] = (),
+        self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], labels: Sequence[str] = ()
     ) -> DataFrame:
-        """Store ``combine(stored, changes)`` in place of ``stored``, and return the table.
+        """Store ``combine(stored, changes)`` in place of ``stored``.
 
-        In a dated table ``stored`` is just the markets and years in which ``changes`` has rows. The
-        others are neither read nor written.
+        In a dated table ``stored`` is just the parts in which ``changes`` has rows. The others are neither
+        read nor written.
         """
-        parent = self._newest_commit()
+        parent = self._commit()
         touched = parent.folders
         if self.dated_by and touched:
-            partitions = set(changes.select("market", F.year(self.dated_by)).distinct().collect())
-            touched = [name for name in touched if _partition(name) in partitions]
+            parts = set(changes.select("market", F.year(self.dated_by)).distinct().collect())
+            touched = [name for name in touched if _part_in(name) in parts]
         stored = self._scan(touched, parent.columns or dict(changes.dtypes))
         untouched = [name for name in parent.folders if name not in touched]
         return self._write(combine(stored, changes), parent, untouched, labels)
 
     def superseded(self) -> list[str]:
         """Paths of data folders that the table no longer uses: replaced ones and unfinished writes."""
-        live = set(self._newest_commit().folders)
-        writes = (f"data/{name}" for name in self._folder.names("data"))
-        return [f"{self.path}/{name}" for write in writes for name in self._leaves(write) if name not in live]
+        live = self._commit().folders
 
-    def _newest_commit(self) -> _Commit:
-        names = self._folder.names("commits")
-        return _Commit(**json.loads(self._folder.read_text(f"commits/{names[-1]}"))) if names else _Commit()
+        def unused(folder: str) -> list[str]:
+            if not any(name.startswith(f"{folder}/") for name in live):
+                return [] if folder in live else [f"{self.path}/{folder}"]
+            return [path for child in self._children(folder) for path in unused(child)]
 
-    def _write(
-        self, rows: DataFrame, parent: _Commit, kept: list[str], labels: Sequence[str] = ()
-    ) -> DataFrame:
-        folder = f"data/write_id=w{uuid.uuid4().hex}"
-        writer = rows.write
-        if self.dated_by:
-            writer = rows.withColumn("year", F.year(self.dated_by)).write.partitionBy("market", "year")
-        writer.parquet(f"{self.path}/{folder}")
-        folders, columns = [*kept, *self._leaves(folder)], dict(rows.dtypes)
-        self._publish(_Commit(parent.number + 1, columns, folders, [*parent.labels, *labels]))
-        return self._scan(folders, columns)
+        return [path for write in self._children("data") for path in unused(write)]
+
+    def _commit(self, version: int | None = None) -> _Commit:
+        version = self.version() if version is None else version
+        return _Commit(**json.loads(self._folder.read_text(f"commits/{version}.json"))) if version else _Commit()
 
     def _publish(self, commit: _Commit) -> None:
-        self._folder.publish_text(f"commits/{commit.number:012d}.json", json.dumps(asdict(commit)))
+        self._folder.publish_text(f"commits/{commit.version}.json", json.dumps(asdict(commit)))
 
-    def _leaves(self, folder: str) -> list[str]:
-        if not self.dated_by:
-            return [folder]
-        markets = [f"{folder}/{market}" for market in self._folder.names(folder)]
-        return [f"{market}/{year}" for market in markets for year in self._folder.names(market)]
+    def _write(self, rows: DataFrame, parent: _Commit, kept: list[str], labels: Sequence[str]) -> DataFrame:
+        folder = f"data/write_id=w{uuid.uuid4().hex}"
+        if self.dated_by:
+            dated = rows.withColumn("year", F.year(self.dated_by))
+            dated.write.partitionBy("market", "year").parquet(f"{self.path}/{folder}")
+            written = [year for market in self._children(folder) for year in self._children(market)]
+        else:
+            rows.write.parquet(f"{self.path}/{folder}")
+            written = [folder]
+        commit = _Commit(parent.version + 1, dict(rows.dtypes), [*kept, *written], [*parent.labels, *labels])
+        self._publish(commit)
+        return self._scan(commit.folders, commit.columns)
+
+    def _children(self, folder: str) -> list[str]:
+        return [f"{folder}/{name}" for name in self._folder.names(folder)]
 
     def _scan(self, folders: list[str], columns: dict[str, str]) -> DataFrame:
         if not folders:
@@ -151,7 +160,6 @@ class Table:
         return rows.select(*columns)
 
 
-def _partition(folder: str) -> tuple[str, int]:
-    """The market and year that a folder of a dated table holds."""
-    market, year = (unquote(part.split("=", 1)[1]) for part in folder.split("/")[-2:])
-    return "" if market == _EMPTY_PARTITION_VALUE else market, int(year)
+def _part_in(folder: str) -> Part:
+    market, year = (unquote(level.split("=", 1)[1]) for level in folder.split("/")[-2:])
+    return Part("" if market == _EMPTY_PARTITION_VALUE else market, int(year))

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
+from daymark.storage.files import Folder
 from daymark.storage.scratch import scratch_folder
 from daymark.storage.tables import Table
 
@@ -41,6 +44,17 @@ class Warehouse:
         """A published list in typed form, as it stood at its last refresh."""
         return self.table(f"lists/{name}")
 
+    def superseded(self, under: str = "") -> Iterator[str]:
+        """Paths of the data folders that no table uses any more."""
+        root = Folder(self.spark, self.root)
+        names = root.names(under)
+        if "commits" in names and "data" in names:
+            yield from self.table(under).superseded()
+            return
+        for child in (f"{under}/{name}".lstrip("/") for name in names):
+            if child != "checkpoints" and root.is_folder(child):
+                yield from self.superseded(child)
+
     @property
     def raw_archive(self) -> Table:
         """Every observed quote in its newest version, on sessions or not."""

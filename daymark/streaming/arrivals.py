@@ -47,8 +47,11 @@ def dates_in(rows: DataFrame) -> set[date]:
 
 def rows_on(table: Table, dates: Collection[date]) -> DataFrame:
     """The rows of a quote table on ``dates``, without touching other years."""
-    return table.read({day.year for day in dates}).where(is_on(dates))
+    years = {day.year for day in dates}
+    return table.read(lambda part: part.year in years).where(is_on(dates))
 
 
 def is_on(dates: Collection[date]) -> Column:
-    return F.col("quote_date").isin(sorted(dates))
+    """A test for quotes on ``dates``, written as SQL because hundreds of literals are slow to build one by one."""
+    literals = ", ".join(f"date '{day}'" for day in sorted(dates))
+    return F.expr(f"quote_date in ({literals})") if dates else F.lit(False)

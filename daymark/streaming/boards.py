@@ -16,10 +16,9 @@ from daymark.model import FUNDS, INDEX, INSTRUMENT, PRICE, QUOTE_KEY, RUN_QUOTE_
 from daymark.operators.asof import latest_prices
 from daymark.operators.cleaning import detect_scale_jumps
 from daymark.operators.pruning import DEFAULT_RULES
-from daymark.operators.revisions import before_any_run, newest_quotes, upsert_history, upsert_newest, with_run
+from daymark.operators.revisions import before_any_run, upsert_history, upsert_newest, with_run
 from daymark.operators.sessions import filter_trading_days, number_sessions, session_dates
-from daymark.runtime import cached, concurrently
-from daymark.storage.tables import Table
+from daymark.runtime import concurrently
 from daymark.storage.warehouse import Warehouse
 from daymark.streaming.arrivals import dates_in, is_on, process_arrivals, rows_on
 
@@ -34,7 +33,7 @@ def weekly_bars(warehouse: Warehouse, batches: DataFrame) -> DataFrame:
     bar_key = [*INSTRUMENT, "week_start"]
 
     def apply(rows: DataFrame, _: str) -> None:
-        _keep_newest(current, rows)
+        current.merge(with_run(rows), upsert_newest)
         days = {day + timedelta(n - day.weekday()) for day in dates_in(rows) for n in range(7)}
 
         def rebuild(stored: DataFrame, weeks: DataFrame) -> DataFrame:
@@ -114,7 +113,7 @@ class _CurrentQuotes:
     def add(self, rows: DataFrame) -> None:
         concurrently(
             self._streamed.spark,
-            lambda: _keep_newest(self._streamed, rows),
+            lambda: self._streamed.merge(with_run(rows), upsert_newest),
             lambda: self._sessions.merge(session_dates(rows), lambda known, new: known.union(new).distinct()),
         )
 
@@ -126,8 +125,3 @@ class _CurrentQuotes:
         if dates is None:
             return upsert_history(self._history, self._streamed.read())
         return upsert_history(self._history.where(is_on(dates)), rows_on(self._streamed, dates))
-
-
-def _keep_newest(table: Table, rows: DataFrame) -> None:
-    with cached(newest_quotes(with_run(rows))) as changes:
-        table.merge(changes, upsert_newest)

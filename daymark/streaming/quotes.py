@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daymark.model import INDEX, MEASURES, QUOTE_COLUMNS, QUOTE_KEY, QUOTE_TYPES, RUN_QUOTE_TYPES
-from daymark.operators.revisions import newest_quotes, upsert_history, upsert_newest, with_run
+from daymark.operators.revisions import upsert_history, upsert_newest, with_run
 from daymark.operators.sessions import session_dates
 from daymark.plans.archive import apply_runs, first_load
 from daymark.runtime import cached, concurrently
 from daymark.sources.lists import ingest_fund_master
 from daymark.sources.prices import accepted_quotes, parse_price_lines, rejected_lines
+from daymark.storage.scratch import materialize
 from daymark.storage.warehouse import Warehouse
 from daymark.streaming.arrivals import dates_in, process_arrivals, rows_on
 
@@ -28,13 +29,10 @@ def convert_prices(warehouse: Warehouse, price_lines: DataFrame, list_lines: Dat
     funds = ingest_fund_master(list_lines)
 
     def apply(lines: DataFrame, label: str) -> None:
-        with (
-            cached(parse_price_lines(lines, funds=funds)) as parsed,
-            cached(newest_quotes(with_run(accepted_quotes(parsed, "run_no")))) as changes,
-        ):
+        with cached(parse_price_lines(lines, funds=funds)) as parsed:
             concurrently(
                 warehouse.spark,
-                lambda: table.merge(changes, upsert_newest),
+                lambda: table.merge(with_run(accepted_quotes(parsed, "run_no")), upsert_newest),
                 lambda: quarantine.append_once(rejected_lines(parsed), label),
             )
 
@@ -97,10 +95,10 @@ def session_gate(warehouse: Warehouse, batches: DataFrame, history: DataFrame) -
             .join(F.broadcast(opened), "quote_date", "left")
             .select(*QUOTE_KEY, "first_run", released_run.alias("released_run"))
         )
-        with cached(keys):
-            # In this order, so that a stop in between cannot lose a key.
-            released.merge(keys.where(is_released), upsert_history)
-            held.replace(keys.where(~is_released))
+        judged = materialize(keys, "gate")
+        # In this order, so that a stop in between cannot lose a key.
+        released.merge(judged.where(is_released), upsert_history)
+        held.replace(judged.where(~is_released))
 
     process_arrivals(warehouse, "session_gate", batches, apply)
     return released.read().unionByName(held.read())

@@ -5,7 +5,7 @@ import random
 import zipfile
 from datetime import date, datetime, timedelta, timezone
 
-FIRST_DAY, LAST_STORED_DAY, LAST_DAY = date(2023, 9, 1), date(2023, 12, 22), date(2024, 1, 19)
+FIRST_DAY, LAST_STORED_DAY = date(2023, 9, 1), date(2023, 12, 22)
 LANDED_AT = datetime(2024, 1, 20, tzinfo=timezone.utc)
 
 SHARES = ["ACME", "BOLT", "NULL", "", 'A"B', "A,B", "TWO\r\nLINES", " PAD ", "É\\", "500001", "FLAT", "IDLE", "DEAD"]

@@ -71,7 +71,7 @@ def test_a_first_night_from_downloads_to_exports(spark, warehouse, tmp_path):
     assert values(warehouse.quotes("backfill/offsets").read(), "code", "quote_date") == [("ACME", 1)]
 
 
-def test_jobs_run_per_market_on_an_existing_history(spark, warehouse, awkward_dir):
+def test_jobs_run_per_market_on_an_existing_history(spark, warehouse, awkward_dir, capsys):
     folders = ["--inputs", awkward_dir, "--warehouse", warehouse.root]
     run("init", *folders)
     for market in ("nse", "bse", "mf"):
@@ -79,7 +79,12 @@ def test_jobs_run_per_market_on_an_existing_history(spark, warehouse, awkward_di
     assert_same(warehouse.master.read(), run_sql(sql_of("load_master"), awkward_dir).drop_columns("outcome"))
     run("convert", *folders, "--market", "bse")
     run("load-history", *folders, "--market", "bse")
-    assert warehouse.increment.markets() == warehouse.loaded_history.markets() == {"bse"}
+    for table in (warehouse.increment, warehouse.loaded_history):
+        assert table.parts() == {("bse", 2023), ("bse", 2024)}
+
+    capsys.readouterr()
+    run("list-superseded", *folders[2:])
+    assert [Path(line).parents[1].name for line in capsys.readouterr().out.splitlines()] == ["master"] * 3
 
 
 def test_streams_and_queries_run_by_name(spark, warehouse, awkward_dir, tmp_path):

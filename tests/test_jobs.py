@@ -1,9 +1,13 @@
 """Side outputs of the batch jobs, and their behaviour when stopped or repeated."""
 
+from datetime import date
+
 import pytest
 
 from daymark.model import QUOTE_COLUMNS
-from daymark.operators.sessions import session_dates
+from daymark.operators.cleaning import clean_quotes
+from daymark.operators.revisions import upsert_history
+from daymark.operators.sessions import numbered_sessions, session_dates
 from daymark.plans import archive, history, master, nightly, portfolio, prices
 from daymark.queries.feeds_sql import CONVERTED_QUOTES
 from daymark.queries.shared_sql import KEY, QUOTE, newest_of
@@ -69,6 +73,27 @@ def test_a_stopped_run_is_neither_lost_nor_doubled(spark, warehouse, sample_dir,
     assert bag(warehouse.processed_archive.read().where("is_filled").select(QUOTE_COLUMNS)) <= logged
 
 
+def test_updating_the_history_equals_cleaning_it_anew(spark, warehouse):
+    def on(when, market, nav):
+        return quote(market, "A", 1, nav, quote_date=date.fromisoformat(when))
+
+    stored = [on(f"{year}-12-29", market, 10) for year in range(2014, 2019) for market in ("idx", "nse", "mf")]
+    changes_and_rewritten_parts = [
+        (stored + [on("2016-12-31", "mf", 10)], 15),
+        ([on("2018-12-29", "nse", 0)], 0),
+        ([on("2017-12-29", "mf", 100)], 3),
+        ([on("2017-06-01", "idx", 10)], 4),
+        ([], 0),
+    ]
+    for changes, rewritten_parts in changes_and_rewritten_parts:
+        quotes = warehouse.processed_archive.merge(quotes_of(spark, changes), upsert_history)
+        version = warehouse.history.version()
+        updated = history.update_history(warehouse, session_dates(quotes))
+        assert bag(updated) == bag(clean_quotes(quotes, numbered_sessions(quotes)))
+        assert len(warehouse.history.parts(written_after=version)) == rewritten_parts
+    assert values(warehouse.quotes("reports/zero_prices").read(), "market") == [("nse",)]
+
+
 def test_a_run_out_of_order_is_refused(spark, warehouse):
     archive.first_load(warehouse, quotes_of(spark, []))
     archive.apply_runs(warehouse, quotes_of(spark, [quote("idx", "A", 2, 1, run_no=2)]))

@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from daymark.operators.ordered import LAST_KNOWN, MIN, SUM, OrderedGroups
-from daymark.operators.skew import hot_key_test, lookup, salted, salted_join
+from daymark.operators.skew import balanced_join, find_hot_keys, lookup, salted, salted_join
 from tests.support import QUERIES, bag
 
 ROWS = 300_000
@@ -56,7 +56,7 @@ def test_a_third_of_all_rows_is_spread_evenly(spark, hot_key):
 
 
 def test_even_keys_are_not_split(spark):
-    assert hot_key_test(spark.range(2 * ROWS).select((F.col("id") % 10).alias("key")), ["key"]) is None
+    assert find_hot_keys(spark.range(2 * ROWS).select((F.col("id") % 10).alias("key")), ["key"]) is None
 
 
 @pytest.mark.usefixtures("as_if_huge")
@@ -85,6 +85,13 @@ def test_a_salted_join_gives_what_a_plain_one_would(spark, how):
     assert bag(salted_join(facts, table, ["key"], how)) == bag(facts.join(table, ["key"], how))
 
 
+@pytest.mark.usefixtures("as_if_huge")
+@pytest.mark.parametrize("other_hot_key", [1, 2])
+def test_hot_keys_on_both_sides_lose_no_pair(spark, other_hot_key):
+    left, right = skewed(spark, 90, 1), skewed(spark, 60, other_hot_key).toDF("key", "other", "more")
+    assert bag(balanced_join(left, right, ["key"])) == bag(left.join(right, "key"))
+
+
 @pytest.mark.usefixtures("as_if_huge")
 def test_an_oversized_table_is_not_broadcast(spark, capsys):
     assert "Broadcast" not in plan_of(lookup(skewed(spark, 300, 1), spark.range(9).toDF("key"), ["key"]), capsys)

@@ -21,8 +21,8 @@ def test_an_upsert_rewrites_only_the_touched_market_and_year(spark, warehouse):
     assert values(after, "nav", "volume") == [(1, None), (3, None), (4, None)]
     rewritten = set(before.inputFiles()) ^ set(after.inputFiles())
     assert rewritten and all("market=nse/year=2018" in name for name in rewritten)
-    assert [name.split("/")[-2:] for name in table.superseded()] == [["market=nse", "year=2018"]]
-    assert values(table.read(years=[2017]), "nav") == [(1,)]
+    assert [name.split("/")[-2:] for name in warehouse.superseded()] == [["market=nse", "year=2018"]]
+    assert values(table.read(lambda part: part.year == 2017), "nav") == [(1,)]
     assert values(before, "nav") == [(1,), (2,), (3,)]
 
 
