@@ -1,6 +1,7 @@
 """The command line: one subcommand per job that a team would schedule."""
 
 import argparse
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
@@ -12,14 +13,14 @@ from daymark.queries.catalog import all_queries
 from daymark.runtime import get_session
 from daymark.sources.inputs import read_inputs, stream_input
 from daymark.storage.warehouse import Warehouse
-from daymark.streaming import boards, quotes, trades
+from daymark.streaming import boards, gate, quotes, trades
 
 # Each stream's job, its streamed input, and the static inputs that follow it in the job's arguments.
 _STREAMS = {
     "refresh-history": (quotes.refresh_history, "quote_batches", "quote_history"),
     "convert-prices": (quotes.convert_prices, "price_lines", "list_lines"),
     "distinct-quotes": (quotes.distinct_quotes, "quote_batches"),
-    "session-gate": (quotes.session_gate, "quote_batches", "quote_history"),
+    "session-gate": (gate.session_gate, "quote_batches", "quote_history"),
     "latest-quotes": (boards.latest_quotes, "quote_batches", "quote_history"),
     "weekly-bars": (boards.weekly_bars, "quote_batches"),
     "jump-alerts": (boards.jump_alerts, "quote_batches", "quote_history"),
@@ -152,4 +153,6 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name in arguments:
             subparser.add_argument(name, **_ARGUMENTS[name])
     args = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("daymark").setLevel(logging.INFO)
     args.command(_Commands(get_session(), args))

@@ -7,6 +7,7 @@ Each block is aggregated on its own and then corrected by what the blocks before
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
@@ -50,13 +51,16 @@ class OrderedGroups:
     block_count: int = 0
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], max_blocks: float = math.inf
+    ) -> OrderedGroups:
         """Count the groups of ``rows`` and cut the hot ones into blocks."""
         hot = find_hot_keys(rows, keys)
         if hot is None:
             return cls(keys, order, rows)
-        blocks = _cut(rows.where(hot.is_hot), [*keys, *order], hot.pieces)
-        return cls(keys, order, rows.where(~hot.is_hot), blocks, hot.pieces)
+        block_count = min(hot.pieces, max_blocks)
+        blocks = _cut(rows.where(hot.is_hot), [*keys, *order], block_count)
+        return cls(keys, order, rows.where(~hot.is_hot), blocks, block_count)
 
     def preceding(self, fold: Fold, **values: Column) -> OrderedGroups:
         """Add columns that fold each value over the earlier rows of the group; null on its first row."""

@@ -8,6 +8,7 @@ Two session settings steer them:
     The largest measured size at which a lookup table is sent to every executor.
 """
 
+import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -17,6 +18,8 @@ from pyspark.sql import functions as F
 
 from daymark.runtime import parallelism
 
+_log = logging.getLogger(__name__)
+
 HOT_KEY_ROWS = "spark.daymark.hotKeyRows"
 BROADCAST_BYTES = "spark.daymark.broadcastBytes"
 
@@ -71,7 +74,9 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], max_rows: float = math.i
     hot = {value: count for value, count in largest.items() if count > share}
     if not hot:
         return None
-    return HotKeys(key_hash.isin(*hot), math.ceil(_PIECES_PER_SHARE * sum(hot.values()) / share))
+    pieces = math.ceil(_PIECES_PER_SHARE * sum(hot.values()) / share)
+    _log.info("splitting %d hot value(s) of %s into %d pieces", len(hot), ", ".join(keys), pieces)
+    return HotKeys(key_hash.isin(*hot), pieces)
 
 
 def salted(

@@ -69,9 +69,13 @@ def refresh_bse_list(warehouse: Warehouse, list_lines: DataFrame, price_lines: D
         lambda: refresh_daily_bse_list(warehouse, price_lines),
     )
     sources = published.unionByName(stack_lists({lists.BSE_DAILY: daily}))
-    merged = warehouse.instrument_list(BSE).replace(merge_masters_by_priority(sources, BSE_PRIORITY))
-    warehouse.report("unmatched_bse_codes").replace(unmatched_codes(code_universe(sources), merged))
-    return merged
+    merged = merge_masters_by_priority(sources, BSE_PRIORITY)
+    stored, _ = concurrently(
+        warehouse.spark,
+        lambda: warehouse.instrument_list(BSE).replace(merged),
+        lambda: warehouse.report("unmatched_bse_codes").replace(unmatched_codes(code_universe(sources), merged)),
+    )
+    return stored
 
 
 def refresh_lists(

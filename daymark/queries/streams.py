@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from daymark.sources.inputs import read_input, stream_input
 from daymark.storage.warehouse import Warehouse
-from daymark.streaming import boards, quotes, trades
+from daymark.streaming import boards, gate, quotes, trades
 
 
 def stream_refresh_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +25,7 @@ def stream_distinct_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_session_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each streamed key with the run that released it, if an index quote has confirmed its date."""
-    return quotes.session_gate(Warehouse.temporary(spark), *_batches_and_history(spark, data_dir))
+    return gate.session_gate(Warehouse.temporary(spark), *_batches_and_history(spark, data_dir))
 
 
 def stream_latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:

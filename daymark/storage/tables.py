@@ -7,6 +7,7 @@ table. Readers follow the newest commit, so they see a write whole or not at all
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
@@ -20,6 +21,8 @@ from daymark.model import ddl
 from daymark.runtime import no_rows
 from daymark.storage.files import Folder
 
+_log = logging.getLogger(__name__)
+
 _EMPTY_PARTITION_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -132,6 +135,7 @@ class Table:
 
     def _publish(self, commit: _Commit) -> None:
         self._folder.publish_text(f"commits/{commit.version}.json", json.dumps(asdict(commit)))
+        _log.info("committed version %d of %s", commit.version, self.path)
 
     def _write(self, rows: DataFrame, parent: _Commit, kept: list[str], labels: Sequence[str]) -> DataFrame:
         folder = f"data/write_id=w{uuid.uuid4().hex}"

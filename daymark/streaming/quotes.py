@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daymark.model import INDEX, MEASURES, QUOTE_COLUMNS, QUOTE_KEY, QUOTE_TYPES, RUN_QUOTE_TYPES
-from daymark.operators.revisions import upsert_history, upsert_newest, with_run
+from daymark.model import MEASURES, QUOTE_COLUMNS, QUOTE_KEY, QUOTE_TYPES, RUN_QUOTE_TYPES
+from daymark.operators.revisions import upsert_newest, with_run
 from daymark.operators.sessions import session_dates
 from daymark.plans.archive import apply_runs, first_load
 from daymark.runtime import cached, concurrently
 from daymark.sources.lists import ingest_fund_master
 from daymark.sources.prices import accepted_quotes, parse_price_lines, rejected_lines
-from daymark.storage.scratch import materialize
 from daymark.storage.warehouse import Warehouse
 from daymark.streaming.arrivals import dates_in, process_arrivals, rows_on
 
@@ -60,45 +59,3 @@ def distinct_quotes(warehouse: Warehouse, batches: DataFrame) -> DataFrame:
 
     process_arrivals(warehouse, "distinct_quotes", batches, apply)
     return table.read()
-
-
-def session_gate(warehouse: Warehouse, batches: DataFrame, history: DataFrame) -> DataFrame:
-    """Release each streamed key once an index quote shows that its date was a session; hold it until then.
-
-    Returns all keys with the ``first_run`` that sent them and the ``released_run``, null while held.
-    """
-    index_runs, held = warehouse.table("live/gate/index_runs"), warehouse.table("live/gate/held")
-    released = warehouse.quotes("live/gate/released")
-    gate_types = {**{name: QUOTE_TYPES[name] for name in QUOTE_KEY}, "first_run": "bigint", "released_run": "bigint"}
-    for table in (held, released):
-        table.declare(gate_types)
-    is_index, is_released = F.col("market") == INDEX, F.col("released_run").isNotNull()
-    stored_sessions = session_dates(history).withColumn("was_known", F.lit(True))
-
-    def earliest(rows: DataFrame, keys: list[str]) -> DataFrame:
-        return rows.groupBy(keys).agg(F.min("first_run").alias("first_run"))
-
-    def apply(rows: DataFrame, _: str) -> None:
-        sent = rows.select(*QUOTE_KEY, F.col("run_no").alias("first_run"))
-        opened = index_runs.merge(
-            sent.where(is_index).select("quote_date", "first_run"),
-            lambda known, new: earliest(known.union(new), ["quote_date"]),
-        ).withColumnRenamed("first_run", "index_run")
-        # An older run can land late, so released keys of the arriving dates are judged again.
-        earlier = held.read().union(rows_on(released, dates_in(rows))).drop("released_run")
-        released_run = F.when(F.col("was_known"), F.col("first_run")).when(
-            F.col("index_run").isNotNull(), F.greatest("first_run", "index_run")
-        )
-        keys = (
-            earliest(sent.where(~is_index).union(earlier), QUOTE_KEY)
-            .join(F.broadcast(stored_sessions), "quote_date", "left")
-            .join(F.broadcast(opened), "quote_date", "left")
-            .select(*QUOTE_KEY, "first_run", released_run.alias("released_run"))
-        )
-        judged = materialize(keys, "gate")
-        # In this order, so that a stop in between cannot lose a key.
-        released.merge(judged.where(is_released), upsert_history)
-        held.replace(judged.where(~is_released))
-
-    process_arrivals(warehouse, "session_gate", batches, apply)
-    return released.read().unionByName(held.read())

@@ -1,22 +1,17 @@
 """Streams over trades as they are booked."""
 
-import heapq
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daymark.model import BUY, INSTRUMENT, QUANTITY, TRADE_TYPES
-from daymark.operators.lots import matched_lots, place_on_axis, quantity_units, unmatched_quantities
-from daymark.operators.ordered import OrderedGroups
+from daymark.model import QUANTITY, TRADE_TYPES
+from daymark.operators.booking import LOT_COLUMNS, ledger_as_booked
+from daymark.operators.lots import matched_lots, unmatched_quantities
 from daymark.operators.revisions import upsert
-from daymark.operators.trades import POSITION, net_positions, usable_trades
+from daymark.operators.trades import POSITION, net_positions
 from daymark.runtime import cached
 from daymark.storage.warehouse import Warehouse
 from daymark.streaming.arrivals import process_arrivals
 
-_LOT_COLUMNS = [*INSTRUMENT, "trade_id", "side", "trade_date", "qty", "price"]
 _MATCH_TYPES = {
     "sell_id": "bigint",
     "buy_id": "bigint",
@@ -54,63 +49,16 @@ def fifo_returns(warehouse: Warehouse, trades: DataFrame) -> DataFrame:
     """
     matches, open_lots = warehouse.table("live/lots/matched"), warehouse.table("live/lots/open")
     matches.declare(_MATCH_TYPES)
-    open_lots.declare({name: TRADE_TYPES[name] for name in _LOT_COLUMNS})
+    open_lots.declare({name: TRADE_TYPES[name] for name in LOT_COLUMNS})
 
     def apply(rows: DataFrame, label: str) -> None:
         if label in open_lots.labels():
             return
-        booked, lots = usable_trades(rows).select(_LOT_COLUMNS), open_lots.read()
-        in_units = {"units": quantity_units(booked.union(lots)), "lot_date": F.col("trade_date")}
-        booked, lots = (part.withColumns(in_units).drop("qty") for part in (booked, lots))
-        with cached(_draws(booked, lots)) as draws:
-            queues = lots.union(booked.where(F.col("side") == BUY)).unionByName(draws)
-            ledger = place_on_axis(OrderedGroups.of(queues, ["lot_date", *INSTRUMENT], ["trade_id"]))
-            matches.append_once(matched_lots(ledger).select(*_MATCH_TYPES), label)
-            still_open = unmatched_quantities(ledger).withColumn("qty", F.col("left_qty"))
-            open_lots.replace(still_open.select(_LOT_COLUMNS), [label])
+        ledger = ledger_as_booked(open_lots.read(), rows)
+        # In this order, so that after a stop in between the arrival is matched against the same lots again.
+        matches.append_once(matched_lots(ledger).select(*_MATCH_TYPES), label)
+        still_open = unmatched_quantities(ledger).withColumn("qty", F.col("left_qty"))
+        open_lots.replace(still_open.select(LOT_COLUMNS), [label])
 
     process_arrivals(warehouse, "fifo_returns", trades, apply)
     return matches.read()
-
-
-def _draws(booked: DataFrame, lots: DataFrame) -> DataFrame:
-    """Split each sell into the quantities that it takes from each ``lot_date``.
-
-    What a sell can take depends on all bookings before it, so this step walks through an instrument's
-    share of the arrival in order. It keeps just one total per date in memory and never sees single lots.
-    Those are assigned afterwards, date by date, by the same parallel matching as in a batch.
-    """
-    totals = lots.groupBy(*INSTRUMENT, "side", "trade_date").agg(F.sum("units").alias("units"))
-    steps = booked.unionByName(totals, allowMissingColumns=True)
-    in_order = steps.repartition(*INSTRUMENT).sortWithinPartitions("code", "market", "trade_id")
-    return in_order.mapInArrow(_draw_by_date, steps.schema)
-
-
-def _draw_by_date(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    instrument, oldest_first, open_units = None, [], {}
-    for batch in batches:
-        markets, codes, sides, days, quantities = (
-            batch[name].to_numpy(zero_copy_only=False).tolist()
-            for name in (*INSTRUMENT, "side", "trade_date", "units")
-        )
-        draws = []
-        for row, (key, side, day, units) in enumerate(zip(zip(markets, codes), sides, days, map(int, quantities))):
-            if key != instrument:
-                instrument, oldest_first, open_units = key, [], {}
-            if side == BUY:
-                if day not in open_units:
-                    heapq.heappush(oldest_first, day)
-                open_units[day] = open_units.get(day, 0) + units
-                continue
-            while units and oldest_first and oldest_first[0] <= day:
-                lot_date = oldest_first[0]
-                taken = min(units, open_units[lot_date])
-                draws.append((row, lot_date, taken))
-                units -= taken
-                open_units[lot_date] -= taken
-                if not open_units[lot_date]:
-                    del open_units[heapq.heappop(oldest_first)]
-        if draws:
-            rows, lot_dates, taken_units = map(list, zip(*draws))
-            sells = dict(zip(batch.schema.names, batch.take(rows).columns))
-            yield pa.record_batch({**sells, "lot_date": lot_dates, "units": taken_units}, schema=batch.schema)

@@ -1,6 +1,7 @@
 """Lot matching, average cost and rates of return."""
 
-from datetime import date
+import random
+from datetime import date, timedelta
 from decimal import Decimal
 
 import pytest
@@ -56,6 +57,18 @@ def test_quantities_beyond_machine_integers_stay_exact(spark, tmp_path):
     check_against_brute_force(spark, write_inputs(tmp_path, {"trades": trades}))
 
 
+@pytest.mark.usefixtures("as_if_huge")
+def test_late_bookings_near_an_empty_holding_settle_exactly(spark, tmp_path):
+    rng, trades = random.Random(1), []
+    for number in range(6000):
+        code, side = ("ONLYSOLD", "Sell") if number % 3 == 0 else ("BUSY", rng.choice(["Buy", "Sell"]))
+        traded = day(1) + timedelta(number // 60 - rng.choice([0, 0, 0, 0, 1, 2, 5]))
+        trades.append((number, None, "nse", code, None, side, rng.randint(1, 99), 10, traded))
+    folder = write_inputs(tmp_path, {"trades": trades})
+    expected = match_with_a_queue(trades_by_instrument(folder, "trade_id")).drop_columns("buy_date")
+    assert_same(QUERIES["stream_fifo_returns"](spark, folder), expected)
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
 def test_money_weighted_rates_are_zeros_of_the_compounded_flows(spark, request, tables):
     folder = request.getfixturevalue(tables)

@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from daymark.sources.inputs import INPUT_TYPES, read_inputs, stream_input
-from daymark.streaming import boards, quotes, trades
+from daymark.streaming import boards, gate, quotes, trades
 from tests.brute_force import match_with_a_queue, trades_by_instrument
 from tests.support import assert_same, index_quotes, quote, quotes_of, run_sql, sql_of, to_arrow, values
 
@@ -55,7 +55,7 @@ def thirds(rows: pa.Table) -> list[pa.Table]:
     [
         ("stream_convert_prices", quotes.convert_prices, "price_lines", ["list_lines"]),
         ("stream_distinct_quotes", quotes.distinct_quotes, "quote_batches", []),
-        ("stream_session_gate", quotes.session_gate, "quote_batches", ["quote_history"]),
+        ("stream_session_gate", gate.session_gate, "quote_batches", ["quote_history"]),
         ("stream_latest_quotes", boards.latest_quotes, "quote_batches", ["quote_history"]),
         ("stream_weekly_bars", boards.weekly_bars, "quote_batches", []),
         ("stream_jump_alerts", boards.jump_alerts, "quote_batches", ["quote_history"]),
