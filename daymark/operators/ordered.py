@@ -49,6 +49,7 @@ class OrderedGroups:
     ordinary: DataFrame
     blocks: DataFrame | None = None
     block_count: int = 0
+    is_one_block_per_task: bool = False
 
     @classmethod
     def of(
@@ -89,7 +90,7 @@ class OrderedGroups:
     def reorder(self, order: Sequence[str]) -> OrderedGroups:
         """The same groups in another order. Ordinary groups are sorted where they are, without a shuffle."""
         blocks = None if self.blocks is None else _cut(self.blocks, [*self.keys, *order], self.block_count)
-        return replace(self, order=order, blocks=blocks)
+        return replace(self, order=order, blocks=blocks, is_one_block_per_task=False)
 
     def rows(self) -> DataFrame:
         return self.ordinary if self.blocks is None else self.ordinary.unionByName(self.blocks.drop("block"))
@@ -114,8 +115,10 @@ class OrderedGroups:
         for name, value in values.items():
             chained = fold.chain(F.col("carry")[name], fold.over_window(value).over(in_block))
             folded[name] = chained.cast(ordinary.schema[name].dataType.simpleString())
-        blocks = _with_carry(self.blocks, carries, block_key).withColumns(folded).drop("carry")
-        return replace(self, ordinary=ordinary, blocks=blocks)
+        # Left to itself, Spark would merge blocks that compress well back into a single task.
+        spread = self.blocks if self.is_one_block_per_task else self.blocks.repartitionById(self.block_count, "block")
+        blocks = _with_carry(spread, carries, block_key).withColumns(folded).drop("carry")
+        return replace(self, ordinary=ordinary, blocks=blocks, is_one_block_per_task=True)
 
     def _totals(self, fold: Fold, by: Sequence[str], values: dict[str, Column]) -> DataFrame:
         position = F.struct(*self.order)

@@ -48,9 +48,10 @@ def skewed(spark, count, hot_key):
 @pytest.mark.parametrize("hot_key", [-1, None])
 def test_a_third_of_all_rows_is_spread_evenly(spark, hot_key):
     rows = skewed(spark, ROWS, hot_key)
-    blocks = OrderedGroups.of(rows, ["key"], ["position"]).blocks
-    assert blocks.count() == ROWS / 3
-    assert blocks.groupBy("block").count().agg(F.max("count")).first()[0] < ROWS / 30
+    totalled = OrderedGroups.of(rows, ["key"], ["position"]).preceding(SUM, total=F.col("amount")).rows()
+    placed = totalled.withColumn("task", F.spark_partition_id()).where(F.col("key").eqNullSafe(hot_key))
+    hot_rows_per_task = placed.toPandas().task.value_counts()
+    assert hot_rows_per_task.sum() == ROWS / 3 and hot_rows_per_task.max() < ROWS / 30
     facts, _, keys = salted(rows, rows.select("key").distinct(), ["key"])
     assert facts.groupBy(keys).count().agg(F.max("count")).first()[0] < ROWS / 30
 
