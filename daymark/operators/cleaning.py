@@ -46,11 +46,14 @@ def detect_scale_jumps(
     return jumps.withColumn("shift_digits", digit_count(F.col("rise")))
 
 
-def repair_scale_jumps(quotes: DataFrame, numbered: DataFrame, threshold: float = JUMP_THRESHOLD) -> DataFrame:
+def repair_scale_jumps(
+    quotes: DataFrame, numbered: DataFrame, threshold: float = JUMP_THRESHOLD, repaired: DataFrame | None = None
+) -> DataFrame:
     """Move the decimal point back in all of a fund's values after a jump, and add ``shift_digits``.
 
     Jumps are those of ``detect_scale_jumps``, and several of them compound. Only ``nav`` changes. Only
-    funds are shuffled, once, for both finding and repairing.
+    funds are shuffled, once, for both finding and repairing. To continue earlier work, pass ``quotes``
+    from some session on, and as ``repaired`` the result for all days up to and including that session.
     """
     is_fund = F.col("market") == FUNDS
     funds = quotes.where(is_fund).join(F.broadcast(numbered), "quote_date", "left")
@@ -60,15 +63,19 @@ def repair_scale_jumps(quotes: DataFrame, numbered: DataFrame, threshold: float
     )
     rise = F.when(F.col("next.seq") == F.col("seq") - 1, _rise(F.col("nav"), F.col("next.nav")))
     earlier = Window.partitionBy(INSTRUMENT).orderBy("quote_date").rowsBetween(Window.unboundedPreceding, -1)
-    digits = F.sum(F.when(rise > threshold, digit_count(rise))).over(earlier)
-    repaired = funds.select(*quotes.columns, F.coalesce(digits.cast("int"), F.lit(0)).alias("shift_digits"))
-    repaired = repaired.withColumn("nav", shift_right(F.col("nav"), F.col("shift_digits")))
-    return quotes.where(~is_fund).withColumn("shift_digits", F.lit(0)).unionByName(repaired)
+    digits = F.zeroifnull(F.sum(F.when(rise > threshold, digit_count(rise))).over(earlier))
+    if repaired is not None:
+        so_far = repaired.where(F.col("shift_digits") > 0).groupBy(INSTRUMENT)
+        funds = funds.join(so_far.agg(F.max("shift_digits").alias("carried")), INSTRUMENT, "left")
+        digits += F.zeroifnull("carried")
+    shifted = funds.select(*quotes.columns, digits.cast("int").alias("shift_digits"))
+    shifted = shifted.withColumn("nav", shift_right(F.col("nav"), F.col("shift_digits")))
+    return quotes.where(~is_fund).withColumn("shift_digits", F.lit(0)).unionByName(shifted)
 
 
-def clean_quotes(quotes: DataFrame, numbered: DataFrame) -> DataFrame:
+def clean_quotes(quotes: DataFrame, numbered: DataFrame, repaired: DataFrame | None = None) -> DataFrame:
     """Drop zero prices, then repair decimal shifts."""
-    return repair_scale_jumps(drop_zero_prices(quotes), numbered)
+    return repair_scale_jumps(drop_zero_prices(quotes), numbered, repaired=repaired)
 
 
 def _rise(old: Column, new: Column) -> Column:

@@ -47,14 +47,26 @@ def upsert(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFr
 
 
 def upsert_history(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    return upsert(stored, changes, QUOTE_KEY)
+    """An upsert of quotes."""
+    contested, unaffected = _split_by_day(stored, changes)
+    return upsert(contested, changes, QUOTE_KEY).unionByName(unaffected)
 
 
 def upsert_newest(stored: DataFrame, changes: DataFrame) -> DataFrame:
     """An upsert in which the newest version wins, so that rows may come in any order and any number."""
-    keys = changes.select(QUOTE_KEY).distinct()
-    rivals = stored.join(keys, QUOTE_KEY, "left_semi").unionByName(changes)
-    return stored.join(keys, QUOTE_KEY, "left_anti").unionByName(newest_quotes(rivals))
+    contested, unaffected = _split_by_day(stored, changes)
+    return newest_quotes(changes.unionByName(contested)).unionByName(unaffected)
+
+
+def _split_by_day(stored: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The stored quotes on the markets' days that ``changes`` mentions, and the others.
+
+    The others, usually nearly all, then need no shuffle however large ``changes`` is. The days that are
+    broadcast are bounded by the calendar.
+    """
+    day = ["market", "quote_date"]
+    days = F.broadcast(changes.select(day).distinct())
+    return stored.join(days, day, "left_semi"), stored.join(days, day, "left_anti")
 
 
 def quote_versions(history: DataFrame, batches: DataFrame) -> DataFrame:
@@ -119,6 +131,6 @@ def _deliveries(history: DataFrame, batches: DataFrame) -> DataFrame:
         (F.min(value) != F.max(value)).alias("has_conflict"),
         F.count("*").alias("row_count"),
     )
-    resent = history.join(batches.select(QUOTE_KEY).distinct(), QUOTE_KEY, "left_semi")
+    resent = _split_by_day(history, batches)[0].join(batches.select(QUOTE_KEY).distinct(), QUOTE_KEY, "left_semi")
     rows = per_run.unionByName(resent.select(*QUOTE_KEY, value.alias("value")), allowMissingColumns=True)
     return rows.withColumn("previous", F.lag("value").over(Window.partitionBy(QUOTE_KEY).orderBy("run_no")))

@@ -1,20 +1,24 @@
 """Jobs that load, clean and describe the history table that reports read."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
+from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daymark.model import FUNDS, INDEX, MARKETS, QUOTE_COLUMNS, require_markets, scope_name
 from daymark.operators.cleaning import clean_quotes, zero_prices
 from daymark.operators.revisions import best_quotes, upsert_history
-from daymark.operators.sessions import calendar_days, newest_session, number_sessions, session_dates
+from daymark.operators.sessions import calendar_days, newest_session, number_sessions, numbered_sessions
 from daymark.runtime import cached, concurrently
 from daymark.sources.canonical import validate_quote_lines
 from daymark.sources.lines import file_name_part
 from daymark.storage.tables import Part, Table
 from daymark.storage.warehouse import Warehouse
 
+# The history is labelled with the version of the processed archive that it reflects, or else with this.
+_NO_ARCHIVE_VERSION = "0"
+
 
 def rebuild_calendar(warehouse: Warehouse, sessions: DataFrame) -> DataFrame:
     """Replace the calendar with every day that ``sessions`` span."""
@@ -28,7 +32,12 @@ def stored_sessions(warehouse: Warehouse) -> DataFrame:
 
 def clean_history(warehouse: Warehouse, quotes: DataFrame) -> DataFrame:
     """Replace the history with cleaned ``quotes`` and report the zero prices that were dropped."""
-    return _store_cleaned(warehouse, quotes, session_dates(quotes), F.lit(True), lambda part: True, version=0)
+    cleaned, _ = concurrently(
+        warehouse.spark,
+        lambda: warehouse.history.replace(clean_quotes(quotes, numbered_sessions(quotes)), [_NO_ARCHIVE_VERSION]),
+        lambda: warehouse.zero_prices.replace(zero_prices(quotes)),
+    )
+    return cleaned
 
 
 def update_history(warehouse: Warehouse, sessions: DataFrame) -> DataFrame:
@@ -38,32 +47,35 @@ def update_history(warehouse: Warehouse, sessions: DataFrame) -> DataFrame:
     affects all fund years from that session on. Repairs never reach the archive, which is why a late
     correction of a bad value also undoes its repair.
     """
-    archive = warehouse.processed_archive
-    version, cleaned_version = archive.version(), int([0, *warehouse.history.labels()][-1])
+    archive, history = warehouse.processed_archive, warehouse.history
+    version, cleaned_version = archive.version(), int([_NO_ARCHIVE_VERSION, *history.labels()][-1])
     stale = archive.parts(written_after=cleaned_version)
-    if years := [part.year for part in stale if part.market in (INDEX, FUNDS)]:
-        before = newest_session(sessions.where(F.year("quote_date") < min(years)))
-        first_year = before.year if before else min(years)
+    changed_year = min((part.year for part in stale if part.market in (INDEX, FUNDS)), default=None)
+    if cleaned_version and changed_year:
+        first_year = _last_session_before(sessions, changed_year).year
         stale |= {part for part in archive.parts() if part.market == FUNDS and part.year >= first_year}
-    fund_years = [part.year for part in stale if part.market == FUNDS]
-    quotes = archive.read(lambda part: part in stale or (part.market == FUNDS and bool(fund_years)))
-    is_stale = (F.col("market") != FUNDS) | F.year("quote_date").isin(fund_years)
-    return _store_cleaned(warehouse, quotes, sessions, is_stale, lambda part: part in stale, version)
-
-
-def _store_cleaned(
-    warehouse: Warehouse,
-    quotes: DataFrame,
-    sessions: DataFrame,
-    rows: Column,
-    parts: Callable[[Part], bool],
-    version: int,
-) -> DataFrame:
-    """Store the chosen cleaned ``rows`` as the chosen ``parts``, noting the archive ``version`` they reflect."""
+        cleaned = _clean_from(warehouse, stale, sessions, first_year)
+    else:
+        cleaned = clean_quotes(archive.read(stale), number_sessions(sessions))
     # The report comes first, so that a stop cannot leave it behind a history that counts as up to date.
-    warehouse.quotes("reports/zero_prices").replace_parts(zero_prices(quotes).where(rows), parts)
-    cleaned = clean_quotes(quotes, number_sessions(sessions)).where(rows)
-    return warehouse.history.replace_parts(cleaned, parts, [str(version)])
+    warehouse.zero_prices.replace_parts(zero_prices(archive.read(stale)), stale)
+    return history.replace_parts(cleaned, stale, [str(version)])
+
+
+def _clean_from(warehouse: Warehouse, parts: set[Part], sessions: DataFrame, first_year: int) -> DataFrame:
+    """Clean archive parts whose fund values begin in ``first_year``, resuming the repairs stored before it."""
+    archive, day = warehouse.processed_archive, F.col("quote_date")
+    bridge = _last_session_before(sessions, first_year)
+    earlier = {part for part in archive.parts() if part.market == FUNDS and part.year < first_year}
+    quotes = archive.read(parts).union(archive.read(earlier).where(day >= bridge))
+    repaired = warehouse.history.read(earlier).where(day <= bridge)
+    cleaned = clean_quotes(quotes, number_sessions(sessions), repaired)
+    return cleaned.where((F.col("market") != FUNDS) | (F.year(day) >= first_year))
+
+
+def _last_session_before(sessions: DataFrame, year: int) -> date:
+    """The newest session before a year, or the beginning of time if there is none."""
+    return newest_session(sessions.where(F.year("quote_date") < year)) or date.min
 
 
 def validate_staged(warehouse: Warehouse, lines: DataFrame, scope: str = "all") -> tuple[DataFrame, DataFrame]:

@@ -68,9 +68,8 @@ def build_increment(
         )
     sessions = session_dates(history, observed)
     observed = observed.where(is_chosen)
-    increments = warehouse.increment.replace_parts(
-        filter_trading_days(observed, sessions), lambda part: part.market in markets
-    )
+    previous = {part for part in warehouse.increment.parts() if part.market in markets}
+    increments = warehouse.increment.replace_parts(filter_trading_days(observed, sessions), previous)
     return Conversion(observed, increments.where(is_chosen), sessions)
 
 

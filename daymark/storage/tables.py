@@ -9,7 +9,7 @@ table. Readers follow the newest commit, so they see a write whole or not at all
 import json
 import logging
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -68,12 +68,13 @@ class Table:
         """The parts that hold rows, or only those written since an earlier version."""
         return set(map(_part_in, set(self._commit().folders) - set(self._commit(written_after).folders)))
 
-    def read(self, parts: Callable[[Part], bool] | None = None) -> DataFrame:
+    def read(self, parts: Collection[Part] | None = None) -> DataFrame:
         """The table as it is now, or only its chosen parts. Later writes don't show in the result."""
         commit = self._commit()
         if not commit.version:
             raise FileNotFoundError(f"no table has been written at {self.path}")
-        return self._scan([name for name in commit.folders if not parts or parts(_part_in(name))], commit.columns)
+        folders = [name for name in commit.folders if parts is None or _part_in(name) in parts]
+        return self._scan(folders, commit.columns)
 
     def declare(self, columns: dict[str, str]) -> None:
         """Start the table empty, with columns given as name and type, unless it exists."""
@@ -88,10 +89,10 @@ class Table:
     def replace(self, rows: DataFrame, labels: Sequence[str] = ()) -> DataFrame:
         return self._write(rows, self._commit(), [], labels)
 
-    def replace_parts(self, rows: DataFrame, parts: Callable[[Part], bool], labels: Sequence[str] = ()) -> DataFrame:
+    def replace_parts(self, rows: DataFrame, parts: Collection[Part], labels: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the whole content of the chosen parts."""
         parent = self._commit()
-        return self._write(rows, parent, [name for name in parent.folders if not parts(_part_in(name))], labels)
+        return self._write(rows, parent, [name for name in parent.folders if _part_in(name) not in parts], labels)
 
     def append(self, rows: DataFrame, labels: Sequence[str] = ()) -> DataFrame:
         parent = self._commit()

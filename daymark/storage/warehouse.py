@@ -90,6 +90,11 @@ class Warehouse:
         """The price history that reports read."""
         return self.quotes("history")
 
+    @property
+    def zero_prices(self) -> Table:
+        """The quotes that cleaning has left out of the history."""
+        return self.quotes("reports/zero_prices")
+
     @property
     def loaded_history(self) -> Table:
         """A history that is fed by canonical files instead of by the nightly job."""

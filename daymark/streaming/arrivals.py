@@ -48,7 +48,7 @@ def dates_in(rows: DataFrame) -> set[date]:
 def rows_on(table: Table, dates: Collection[date]) -> DataFrame:
     """The rows of a quote table on ``dates``, without touching other years."""
     years = {day.year for day in dates}
-    return table.read(lambda part: part.year in years).where(is_on(dates))
+    return table.read({part for part in table.parts() if part.year in years}).where(is_on(dates))
 
 
 def is_on(dates: Collection[date]) -> Column:

@@ -122,8 +122,9 @@ def test_factors_are_the_principal_components(spark, folder):
         assert abs(factor.weight @ directions[:, -number]) == pytest.approx(1)
 
 
-def test_risk_classes_are_settled_and_tighter_than_volatility_bands(spark, warehouse, large_dir):
-    found = models.cluster_risk_profiles(warehouse, read_input(spark, large_dir, "quote_history")).toPandas()
+@both_tables
+def test_risk_classes_are_settled_and_tighter_than_volatility_bands(spark, warehouse, folder):
+    found = models.cluster_risk_profiles(warehouse, read_input(spark, folder, "quote_history")).toPandas()
     traits = found[["volatility", "beta"]]
     points = (traits - traits.mean()) / traits.std()
     centres = points.groupby(found.cluster_id).mean()

@@ -77,12 +77,15 @@ def test_updating_the_history_equals_cleaning_it_anew(spark, warehouse):
     def on(when, market, nav):
         return quote(market, "A", 1, nav, quote_date=date.fromisoformat(when))
 
-    stored = [on(f"{year}-12-29", market, 10) for year in range(2014, 2019) for market in ("idx", "nse", "mf")]
+    navs = {2013: 1, 2014: 10, 2015: 100, 2016: 1000, 2017: 1000, 2018: 1000}
+    stored = [on(f"{year}-12-29", market, nav) for year, nav in navs.items() for market in ("idx", "nse", "mf")]
     changes_and_rewritten_parts = [
-        (stored + [on("2016-12-31", "mf", 10)], 15),
+        (stored + [on("2015-12-31", "mf", 1000), on("2016-12-31", "mf", 1000)], 18),
         ([on("2018-12-29", "nse", 0)], 0),
-        ([on("2017-12-29", "mf", 100)], 3),
+        ([on("2017-12-29", "mf", 10000)], 3),
         ([on("2017-06-01", "idx", 10)], 4),
+        ([on("2014-12-29", "mf", 2)], 6),
+        ([on("2013-12-29", "mf", 0.2)], 6),
         ([], 0),
     ]
     for changes, rewritten_parts in changes_and_rewritten_parts:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from daymark.operators.revisions import upsert_history
 from daymark.storage.scratch import materialize
+from daymark.storage.tables import Part
 from tests.support import quote, quotes_of, values
 
 
@@ -22,7 +23,7 @@ def test_an_upsert_rewrites_only_the_touched_market_and_year(spark, warehouse):
     rewritten = set(before.inputFiles()) ^ set(after.inputFiles())
     assert rewritten and all("market=nse/year=2018" in name for name in rewritten)
     assert [name.split("/")[-2:] for name in warehouse.superseded()] == [["market=nse", "year=2018"]]
-    assert values(table.read(lambda part: part.year == 2017), "nav") == [(1,)]
+    assert values(table.read([Part("nse", 2017)]), "nav") == [(1,)]
     assert values(before, "nav") == [(1,), (2,), (3,)]
 
 
