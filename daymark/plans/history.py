@@ -52,7 +52,8 @@ def update_history(warehouse: Warehouse, sessions: DataFrame) -> DataFrame:
     stale = archive.parts(written_after=cleaned_version)
     changed_year = min((part.year for part in stale if part.market in (INDEX, FUNDS)), default=None)
     if cleaned_version and changed_year:
-        first_year = _last_session_before(sessions, changed_year).year
+        before = _last_session_before(sessions, changed_year)
+        first_year = before.year if before else changed_year
         stale |= {part for part in archive.parts() if part.market == FUNDS and part.year >= first_year}
         cleaned = _clean_from(warehouse, stale, sessions, first_year)
     else:
@@ -65,7 +66,8 @@ def update_history(warehouse: Warehouse, sessions: DataFrame) -> DataFrame:
 def _clean_from(warehouse: Warehouse, parts: set[Part], sessions: DataFrame, first_year: int) -> DataFrame:
     """Clean archive parts whose fund values begin in ``first_year``, resuming the repairs stored before it."""
     archive, day = warehouse.processed_archive, F.col("quote_date")
-    bridge = _last_session_before(sessions, first_year)
+    # Null if no session is that early, in which case there is nothing to resume and no row is picked up.
+    bridge = F.lit(_last_session_before(sessions, first_year))
     earlier = {part for part in archive.parts() if part.market == FUNDS and part.year < first_year}
     quotes = archive.read(parts).union(archive.read(earlier).where(day >= bridge))
     repaired = warehouse.history.read(earlier).where(day <= bridge)
@@ -73,9 +75,8 @@ def _clean_from(warehouse: Warehouse, parts: set[Part], sessions: DataFrame, fir
     return cleaned.where((F.col("market") != FUNDS) | (F.year(day) >= first_year))
 
 
-def _last_session_before(sessions: DataFrame, year: int) -> date:
-    """The newest session before a year, or the beginning of time if there is none."""
-    return newest_session(sessions.where(F.year("quote_date") < year)) or date.min
+def _last_session_before(sessions: DataFrame, year: int) -> date | None:
+    return newest_session(sessions.where(F.year("quote_date") < year))
 
 
 def validate_staged(warehouse: Warehouse, lines: DataFrame, scope: str = "all") -> tuple[DataFrame, DataFrame]:
