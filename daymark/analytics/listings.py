@@ -1,10 +1,10 @@
-"""Reports that hold the instrument master against prices and trades."""
+"""Reports on securities that have more than one listing."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daymark.functions.numbers import percent_change
-from daymark.model import BSE, INDEX, INSTRUMENT, NSE
+from daymark.model import BSE, INSTRUMENT, NSE
 from daymark.operators.asof import priced
 from daymark.operators.components import connected_components
 from daymark.operators.master import with_real_isin
@@ -12,34 +12,6 @@ from daymark.operators.skew import salted_join
 from daymark.storage.scratch import materialize
 
 
-def history_coverage(quotes: DataFrame, master: DataFrame) -> DataFrame:
-    """For every listed or quoted instrument, the span of its quotes and the sessions that they miss."""
-    is_session, later = F.col("is_session"), F.col("later_sessions")
-    newer_days = Window.orderBy(F.desc("quote_date")).rowsBetween(Window.unboundedPreceding, -1)
-    days = (
-        quotes.groupBy("quote_date")
-        .agg(F.bool_or(F.col("market") == INDEX).alias("is_session"))
-        .withColumn("later_sessions", F.count(F.when(is_session, 1)).over(newer_days))
-    )
-    sessions_spanned = F.max(later + is_session.cast("int")) - F.min(later)
-    spans = (
-        quotes.join(F.broadcast(days), "quote_date")
-        .groupBy(INSTRUMENT)
-        .agg(
-            F.count("*").alias("quote_count"),
-            F.count_if(~is_session).alias("off_session_count"),
-            F.min("quote_date").alias("first_date"),
-            F.max("quote_date").alias("last_date"),
-            (sessions_spanned - F.count_if(is_session)).alias("missed_sessions"),
-            F.min(later).alias("sessions_behind"),
-        )
-    )
-    listed = master.select(*INSTRUMENT, F.lit(True).alias("in_master"))
-    return listed.join(spans, INSTRUMENT, "full").fillna(
-        {"in_master": False, "quote_count": 0, "off_session_count": 0}
-    )
-
-
 def cross_exchange_spread(quotes: DataFrame, master: DataFrame) -> DataFrame:
     """The two closes of each security on the days that both exchanges priced it."""
     exchanges = (NSE, BSE)

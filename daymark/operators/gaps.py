@@ -80,42 +80,11 @@ def history_for_gaps(history: DataFrame, spans: list[Row]) -> DataFrame:
         last = max(span.last_date for span in spans if span.market == name)
         earlier.append((market == name) & (day < first))
         within.append((market == name) & day.between(first, last))
-    latest = F.max_by(F.struct(day, *MEASURES), day).alias("latest")
-    seeds = history.where(reduce(or_, earlier)).groupBy(INSTRUMENT).agg(latest).select(*INSTRUMENT, "latest.*")
+    latest = (F.max_by(name, day).alias(name) for name in ("quote_date", *MEASURES))
+    seeds = history.where(reduce(or_, earlier)).groupBy(INSTRUMENT).agg(*latest)
     return history.where(reduce(or_, within)).select(QUOTE_COLUMNS).unionByName(seeds)
 
 
-def _add_fills(rows: DataFrame, run_no: int, spans: list[Row], sessions: DataFrame) -> DataFrame:
-    day = F.col("quote_date")
-    first = choose(F.col("market"), {span.market: span.first_date for span in spans})
-    last = choose(F.col("market"), {span.market: span.last_date for span in spans})
-    is_visible = F.coalesce(F.col("run_no") <= run_no, F.lit(True))
-    next_date = F.least(_next_date(is_visible), "next_stored")
-    start, end = F.greatest(F.date_add(day, 1), first), F.least(F.date_sub("next_date", 1), last)
-    has_gap = is_visible & F.array_contains("sent_in", run_no) & (start <= end)
-    days = F.when(has_gap, F.array_prepend(F.sequence(start, end), day)).otherwise(F.array(day))
-
-    spread = rows.withColumn("next_date", next_date).select("*", F.posexplode(days).alias("step", "day"))
-    is_fill = F.col("step") > 0
-    known = sessions.select(day.alias("day"), "since_run")
-    kept = spread.join(F.broadcast(known), "day", "left").where(~is_fill | (F.col("since_run") <= run_no))
-    made_in = F.when(is_fill, run_no).otherwise(F.col("run_no"))
-    return kept.withColumns({"quote_date": F.col("day"), "volume": _volume(is_fill), "run_no": made_in}).select(
-        rows.columns
-    )
-
-
-def _next_date(counts: Column) -> Column:
-    """The date of the instrument's next row that ``counts``. For a replaced row that is its own date."""
-    newest_first = Window.partitionBy(INSTRUMENT).orderBy(F.desc("quote_date"), F.desc("run_no"))
-    later_rows = newest_first.rowsBetween(Window.unboundedPreceding, -1)
-    return F.min(F.when(counts, F.col("quote_date"))).over(later_rows)
-
-
-def _volume(is_fill: Column) -> Column:
-    return F.when(is_fill, 0).otherwise(F.col("volume"))
-
-
 def as_observed(quotes: DataFrame, *kept: str) -> DataFrame:
     """Quotes in the shape of the processed archive."""
     return quotes.select(*QUOTE_COLUMNS, F.lit(False).alias("is_filled"), *kept)
@@ -142,55 +111,32 @@ def find_gaps(history: DataFrame, increment: DataFrame, sessions: DataFrame) ->
     return expected_grid(increment, sessions).join(present, QUOTE_KEY, "left_anti")
 
 
-def gap_spans(quotes: DataFrame, numbered: DataFrame) -> DataFrame:
-    """Each unbroken stretch of sessions that an instrument missed after its first quote."""
-    newest_first = Window.orderBy("seq")
-    sessions = numbered.withColumns(
-        {
-            "session_after": F.lag("quote_date").over(newest_first),
-            "session_before": F.lead("quote_date").over(newest_first),
-            "newest": F.first("quote_date").over(newest_first),
-        }
-    )
-    quoted = filter_trading_days(quotes.where(F.col("market") != INDEX).select(QUOTE_KEY), sessions)
-    by_date = Window.partitionBy(INSTRUMENT).orderBy("quote_date")
-    resumed = F.lead("seq").over(by_date)
-    spans = quoted.select(
-        *INSTRUMENT,
-        F.col("session_after").alias("gap_start"),
-        F.coalesce(F.lead("session_before").over(by_date), "newest").alias("gap_end"),
-        (F.col("seq") - F.coalesce(resumed, F.lit(0)) - 1).alias("missed"),
-        resumed.isNull().alias("is_open"),
-    )
-    return spans.where(F.col("missed") > 0)
+def _add_fills(rows: DataFrame, run_no: int, spans: list[Row], sessions: DataFrame) -> DataFrame:
+    """The rows, each followed by the fills that one run copies from it within its market's span."""
+    day = F.col("quote_date")
+    first = choose(F.col("market"), {span.market: span.first_date for span in spans})
+    last = choose(F.col("market"), {span.market: span.last_date for span in spans})
+    is_visible = F.coalesce(F.col("run_no") <= run_no, F.lit(True))
+    next_date = F.least(_next_date(is_visible), "next_stored")
+    start, end = F.greatest(F.date_add(day, 1), first), F.least(F.date_sub("next_date", 1), last)
+    has_gap = is_visible & F.array_contains("sent_in", run_no) & (start <= end)
+    days = F.when(has_gap, F.array_prepend(F.sequence(start, end), day)).otherwise(F.array(day))
 
+    spread = rows.withColumn("next_date", next_date).select("*", F.posexplode(days).alias("step", "day"))
+    is_fill = F.col("step") > 0
+    known = sessions.select(day.alias("day"), "since_run")
+    kept = spread.join(F.broadcast(known), "day", "left").where(~is_fill | (F.col("since_run") <= run_no))
+    made_in = F.when(is_fill, run_no).otherwise(F.col("run_no"))
+    filled = kept.withColumns({"quote_date": F.col("day"), "volume": _volume(is_fill), "run_no": made_in})
+    return filled.select(rows.columns)
 
-def obsolete_fills(history: DataFrame, changes: DataFrame) -> DataFrame:
-    """The fills of ``history`` that ``changes``, one row per key, would replace or give another value."""
-    day = F.col("quote_date")
-    sessions = session_dates(history)
-    both = history.select(*QUOTE_KEY, F.col("nav").alias("stored")).unionByName(
-        changes.select(*QUOTE_KEY, F.col("nav").alias("sent")), allowMissingColumns=True
-    )
-    with_end = sessions.withColumn("newest", F.max(day).over(Window.partitionBy()))
-    rows = filter_trading_days(both.where(F.col("market") != INDEX), with_end)
-
-    # On one date the stored row sorts first. Only a sent row can alter the fills up to the next row.
-    by_date = Window.partitionBy(INSTRUMENT).orderBy(day, F.col("stored").isNull())
-    so_far = by_date.rowsBetween(Window.unboundedPreceding, 0)
-    overwrites = F.lag(day).over(by_date) == day
-    spans = rows.select(
-        *INSTRUMENT,
-        F.last("stored", ignorenulls=True).over(so_far).alias("old_nav"),
-        F.col("sent").alias("new_nav"),
-        day.alias("source_date"),
-        F.when(overwrites, F.date_add(day, 1)).otherwise(day).alias("start"),
-        F.coalesce(F.date_sub(F.lead(day).over(by_date), 1), "newest").alias("end"),
-    ).where(F.col("old_nav").isNotNull() & F.col("new_nav").isNotNull() & (F.col("start") <= F.col("end")))
-
-    fills = filter_trading_days(spans.withColumn("quote_date", F.explode(F.sequence("start", "end"))), sessions)
-    outcome = F.when(day == F.col("source_date"), "replaced").when(
-        F.col("new_nav") != F.col("old_nav"), "restated"
-    )
-    judged = fills.select(*QUOTE_KEY, "old_nav", "new_nav", "source_date", outcome.alias("outcome"))
-    return judged.where(F.col("outcome").isNotNull())
+
+def _next_date(counts: Column) -> Column:
+    """The date of the instrument's next row that ``counts``. For a replaced row that is its own date."""
+    newest_first = Window.partitionBy(INSTRUMENT).orderBy(F.desc("quote_date"), F.desc("run_no"))
+    later_rows = newest_first.rowsBetween(Window.unboundedPreceding, -1)
+    return F.min(F.when(counts, F.col("quote_date"))).over(later_rows)
+
+
+def _volume(is_fill: Column) -> Column:
+    return F.when(is_fill, 0).otherwise(F.col("volume"))

@@ -7,16 +7,19 @@ applied comes last.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daymark.model import INDEX, QUOTE_KEY
+from daymark.model import INDEX, QUOTE_COLUMNS, QUOTE_KEY
 from daymark.operators.gaps import append_fills, as_observed, fill_gaps, fill_runs
 from daymark.operators.revisions import before_any_run, best_quotes, newest_quotes, upsert_history, with_run
 from daymark.operators.sessions import filter_trading_days
 from daymark.runtime import cached, concurrently
+from daymark.storage.tables import Table
 from daymark.storage.warehouse import Warehouse
 
 # Each run in a pass adds a sort to its plan, and each pass rewrites the years that it touches.
 RUNS_PER_PASS = 8
 
+_RUN_LABEL = "run-"
+
 
 def first_load(warehouse: Warehouse, quotes: DataFrame, sessions: DataFrame | None = None) -> None:
     """Create both archives. The processed one gets only the rows on ``sessions``, if those are given."""
@@ -46,16 +49,15 @@ def upsert_archive(warehouse: Warehouse, batches: DataFrame) -> DataFrame:
 def apply_increment(warehouse: Warehouse, increment: DataFrame, sessions: DataFrame) -> DataFrame:
     """Merge an increment and its fills into the processed archive, and return the fills.
 
-    The fills are also stored on their own, and together with the increment as the night's load file.
+    The fills are also stored on their own, and together with the increment as the night's load file. If
+    this very increment was the last thing merged, its gaps are closed by now, so the stored fills stand.
     """
-    archive = warehouse.processed_archive
+    archive, label = warehouse.processed_archive, _increment_label(increment)
+    if archive.labels()[-1:] == [label]:
+        return warehouse.fills.read()
     fills = warehouse.fills.replace(fill_gaps(archive.read(), increment, sessions))
-    changes = append_fills(increment, fills)
-    concurrently(
-        warehouse.spark,
-        lambda: warehouse.filled_increment.replace(changes),
-        lambda: archive.merge(changes, upsert_history),
-    )
+    changes = warehouse.filled_increment.replace(append_fills(increment, fills))
+    archive.merge(changes, upsert_history, [label])
     return fills
 
 
@@ -70,7 +72,7 @@ def apply_runs(warehouse: Warehouse, batches: DataFrame) -> None:
     Runs that are already in the archive are skipped. Fills depend on the order of runs, so one that turns
     up after a later one is refused.
     """
-    applied = {int(label) for label in warehouse.processed_archive.labels()}
+    applied = _runs_in(warehouse.processed_archive)
     pending = sorted({row.run_no for row in batches.select("run_no").distinct().collect()} - applied)
     if pending and applied and pending[0] < max(applied):
         raise ValueError(f"run {pending[0]} arrived after run {max(applied)} was applied")
@@ -90,7 +92,7 @@ def _apply_pass(warehouse: Warehouse, batches: DataFrame, run_nos: list[int]) ->
             lambda: upsert_archive(warehouse, sent),
         )
         changes = newest_quotes(append_fills(kept, fills, "run_no")).drop("run_no")
-        archive.merge(changes, upsert_history, labels=list(map(str, run_nos)))
+        archive.merge(changes, upsert_history, _run_labels(run_nos))
 
 
 def _sessions_by_run(stored: DataFrame, sent: DataFrame) -> DataFrame:
@@ -103,7 +105,20 @@ def _sessions_by_run(stored: DataFrame, sent: DataFrame) -> DataFrame:
 def _log_fills(warehouse: Warehouse, fills: DataFrame, run_nos: list[int]) -> DataFrame:
     """Record the fills of those runs that a stopped attempt has not already recorded, and read all back."""
     log = warehouse.run_fills
-    logged = log.labels()
-    if unlogged := [run_no for run_no in run_nos if str(run_no) not in logged]:
-        log.append(fills.where(F.col("run_no").isin(unlogged)), labels=list(map(str, unlogged)))
+    if unlogged := sorted(set(run_nos) - _runs_in(log)):
+        log.append(fills.where(F.col("run_no").isin(unlogged)), _run_labels(unlogged))
     return log.read().where(F.col("run_no").isin(run_nos))
+
+
+def _run_labels(run_nos: list[int]) -> list[str]:
+    return [f"{_RUN_LABEL}{run_no}" for run_no in run_nos]
+
+
+def _runs_in(table: Table) -> set[int]:
+    return {int(label.removeprefix(_RUN_LABEL)) for label in table.labels() if label.startswith(_RUN_LABEL)}
+
+
+def _increment_label(increment: DataFrame) -> str:
+    # Hashed as text, because a hash of the columns would skip nulls and so miss a value that moved.
+    checksum = increment.agg(F.bit_xor(F.xxhash64(F.struct(*QUOTE_COLUMNS).cast("string")))).first()[0]
+    return f"increment-{checksum}"

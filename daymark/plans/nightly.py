@@ -14,6 +14,7 @@ from daymark.operators.sessions import number_sessions
 from daymark.plans import archive, history, master, portfolio, prices
 from daymark.runtime import cached, concurrently
 from daymark.sources.inputs import read_input
+from daymark.storage.scratch import materialize
 from daymark.storage.warehouse import Warehouse
 
 
@@ -72,7 +73,7 @@ def update_master_only(
     list_lines: DataFrame,
     derivative_codes: DataFrame,
 ) -> DataFrame:
-    """Refresh, tag and prune the master as the nightly job would, without rewriting any price table.
+    """Refresh, tag and prune the master as the nightly job would, without touching archives or history.
 
     Pruning reads the history that the delivered lines would make of ``quotes``.
     """
@@ -82,7 +83,7 @@ def update_master_only(
         lambda: prices.build_increment(warehouse, price_lines, list_lines, quotes),
     )
     with cached(conversion.sessions) as sessions:
-        fills = warehouse.fills.replace(fill_gaps(quotes, conversion.increment, sessions))
+        fills = materialize(fill_gaps(quotes, conversion.increment, sessions), "fills")
         merged = upsert_history(as_observed(quotes), append_fills(conversion.increment, fills))
         cleaned = clean_quotes(merged, number_sessions(sessions))
         return master.prune_master(warehouse, instruments, cleaned, sessions)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daymark.analytics import coverage, versions
 from daymark.analytics.summaries import archive_totals
 from daymark.operators import cleaning, gaps, revisions
 from daymark.operators.sessions import filter_trading_days, numbered_sessions, session_dates
@@ -75,24 +76,24 @@ def fill_full_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def session_gap_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stretch of sessions in which an instrument went unquoted."""
     quotes = read_input(spark, data_dir, "quote_history")
-    return gaps.gap_spans(quotes, numbered_sessions(quotes))
+    return coverage.gap_spans(quotes, numbered_sessions(quotes))
 
 
 def restate_fills(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fills that late or revised quotes have made obsolete."""
     quotes, batches = read_inputs(spark, data_dir, "quote_history", "quote_batches")
-    return gaps.obsolete_fills(quotes, revisions.newest_quotes(revisions.with_run(batches)))
+    return coverage.obsolete_fills(quotes, revisions.newest_quotes(revisions.with_run(batches)))
 
 
 def quote_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of each refetched quote, with the runs between which it held."""
-    versions = revisions.quote_versions(*read_inputs(spark, data_dir, "quote_history", "quote_batches"))
-    return Warehouse.temporary(spark).table("quote_versions").replace(versions)
+    versioned = versions.quote_versions(*read_inputs(spark, data_dir, "quote_history", "quote_batches"))
+    return Warehouse.temporary(spark).table("quote_versions").replace(versioned)
 
 
 def revision_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of new, revised, repeated and late quotes per run and market."""
-    return revisions.revision_counts(*read_inputs(spark, data_dir, "quote_history", "quote_batches"))
+    return versions.revision_counts(*read_inputs(spark, data_dir, "quote_history", "quote_batches"))
 
 
 def rebuild_calendar(spark: SparkSession, data_dir: str) -> DataFrame:

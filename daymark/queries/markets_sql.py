@@ -132,3 +132,44 @@ GROWTH_FUND_RANKING = f"""
            if(pct_60 IS NOT NULL, rank() OVER (ORDER BY pct_60 DESC), NULL) AS place
     FROM levels
 """
+
+# The rows and the exact columns of the two queries whose last column is learned.
+FUND_LABELS = """
+    SELECT code, nullif(upper(trim(category, ' ')), '') AS label, code[-1] IN ('0', '1') AS is_held_out
+    FROM instruments JOIN quote_history USING (market, code)
+    WHERE market = 'mf' AND nav > 0 GROUP BY code, category HAVING count(*) >= 20
+"""
+
+RECENT_LOG_VOLUMES = f"""
+    SELECT {KEY}, ln(volume) AS log_volume, ln(lag(volume) OVER own) AS baseline
+    FROM quote_history JOIN ({sessions_of("quote_history")}) USING (quote_date)
+    WHERE market IN ('nse', 'bse') AND volume > 0
+    WINDOW own AS (PARTITION BY market, code ORDER BY quote_date) QUALIFY seq <= 20 AND row_number() OVER own > 5
+"""
+
+# The exact values that the approximate queries are held against.
+ACTIVE_INSTRUMENTS = """
+    SELECT market, period_name, count(*) AS quote_count, count(DISTINCT code) AS active_codes
+    FROM (
+        SELECT *, unnest([strftime(quote_date, '%Y-%m'), strftime(quote_date, '%Y'), 'all']) AS period_name
+        FROM quote_history WHERE nav > 0 AND coalesce(volume, 1) > 0
+    )
+    GROUP BY ALL
+"""
+
+SORTED_MONTHLY_RETURNS = f"""
+    SELECT market, date_trunc('month', quote_date)::DATE AS month_start, list_sort(list(day_return)) AS day_returns
+    FROM ({DAILY_RETURNS}) GROUP BY ALL
+"""
+
+MOST_TRADED = """
+    SELECT market, code, count(*) AS trade_count,
+           (sum(trade_count) OVER (PARTITION BY market))::BIGINT AS market_trades
+    FROM trades WHERE market IS NOT NULL AND code IS NOT NULL GROUP BY market, code
+    QUALIFY trade_count * 500 >= market_trades
+"""
+
+RECENT_RETURNS = f"""
+    SELECT market, code, list(seq) AS sessions, list(day_return) AS day_returns FROM ({DAILY_RETURNS})
+    WHERE seq <= 60 AND abs(day_return) < 0.5 GROUP BY market, code HAVING count(*) >= 50
+"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daymark.analytics import listings, names
+from daymark.analytics import coverage, listings, names
 from daymark.model import INSTRUMENT
 from daymark.operators import master as rules
 from daymark.operators.cleaning import drop_zero_prices
@@ -98,7 +98,7 @@ def select_growth_funds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every listed or quoted instrument, how far and how completely the history covers it."""
-    return listings.history_coverage(*read_inputs(spark, data_dir, "quote_history", "instruments"))
+    return coverage.history_coverage(*read_inputs(spark, data_dir, "quote_history", "instruments"))
 
 
 def security_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """DuckDB statements of the portfolio queries."""
 
-from daymark.queries.shared_sql import USABLE_TRADES, amount, day, number, sessions_of, split
+from daymark.queries.shared_sql import USABLE_TRADES, amount, cleaned, day, number, sessions_of, split
 
 _ANY_DATE = ("yyyy-MM-dd", "d-MMM-yyyy", "d-MMM-yy")
 
@@ -182,6 +182,24 @@ HOLDINGS_VALUATION = f"""
     LEFT JOIN ({_LATEST_PRICES}) USING (market, code) LEFT JOIN instruments USING (market, code)
 """
 
+REFRESH_REPORTING_VIEWS = f"""
+    WITH sessions AS ({sessions_of("quote_history")}),
+    prices AS (
+        SELECT market, code, max(quote_date) AS price_date, arg_max(nav, quote_date) AS latest,
+               max(nav) FILTER (seq = 1) AS nav_1, max(nav) FILTER (seq = 5) AS nav_5
+        FROM ({cleaned("quote_history", "sessions")}) LEFT JOIN sessions USING (quote_date)
+        WHERE nav > 0 GROUP BY ALL
+    ), positions AS (
+        SELECT channel, market, code, sum(signed_qty)::DECIMAL(28,4) AS net_qty,
+               sum({amount("signed_qty", "price")}) AS net_invested
+        FROM ({USABLE_TRADES}) GROUP BY ALL HAVING net_qty <> 0
+    )
+    SELECT market, code, channel, inst_name, net_qty, price_date, latest AS nav,
+           net_qty::DOUBLE * latest AS market_value, net_invested, market_value - net_invested AS total_gain,
+           if(inst_name IS NOT NULL, (nav_1 - nav_5) * 100 / nav_5, NULL) AS recent_change_pct
+    FROM positions LEFT JOIN prices USING (market, code) LEFT JOIN instruments USING (market, code)
+"""
+
 PORTFOLIO_DAILY_VALUE = f"""
     WITH daily AS (
         SELECT channel, market, code, trade_date, sum(signed_qty) AS qty,

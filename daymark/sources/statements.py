@@ -1,8 +1,7 @@
 """Trade statements of two brokers and hand-kept watchlists, read as typed trades in a single pass."""
 
+import dataclasses
 from collections.abc import Callable, Iterable, Mapping
-from dataclasses import dataclass
-from dataclasses import field as default
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -17,14 +16,14 @@ from daymark.model import BSE, BUY, NSE, PRICE, QUANTITY, SELL, TRADE_COLUMNS
 from daymark.sources.lines import parsed_once, with_fields
 
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class StatementLayout:
     """Where a feed keeps each value, how it spells markets and sides, and which lines hold no trade."""
 
     positions: Mapping[str, int]
     date_formats: tuple[str, ...]
     channel: str | None = None
-    labels: Mapping[str, Mapping[str, str]] = default(default_factory=dict)
+    labels: Mapping[str, Mapping[str, str]] = dataclasses.field(default_factory=dict)
     skip_markers: tuple[str, ...] = ()
     skip_first_line: bool = False
     skip_empty_records: bool = False
@@ -47,6 +46,7 @@ class StatementLayout:
 _ANY_DATE = (ISO_DATE, "d-MMM-yyyy", "d-MMM-yy")
 _EXCHANGES = {"NSE": NSE, "BSE": BSE}
 
+# Field positions, channel names, spellings and skip markers of the three feeds.
 STATEMENT_LAYOUTS = {
     "watchlist": StatementLayout(
         dict(channel=1, market=2, code=3, isin=4, side=6, qty=7, price=8, trade_date=9),
@@ -110,14 +110,6 @@ def parse_statements(broker_lines: DataFrame, feeds: Iterable[str] = FEEDS) -> D
     return parsed_once(typed).select(*stated.columns, F.coalesce(*faults).alias("reason"))
 
 
-def _trade_date(layouts: Mapping[str, StatementLayout]) -> Column:
-    attempts = []
-    for formats in sorted({layout.date_formats for layout in layouts.values()}):
-        feeds = [feed for feed, layout in layouts.items() if layout.date_formats == formats]
-        attempts.append(F.when(F.col("feed").isin(feeds), parse_date(F.col("trade_date"), *formats)))
-    return F.coalesce(*attempts)
-
-
 def accepted_trades(parsed: DataFrame) -> DataFrame:
     """One trade per sound line, identified by the line. Repeated lines each count."""
     return parsed.where(F.col("reason").isNull()).select(F.col("line_id").alias("trade_id"), *_STATED_COLUMNS)
@@ -125,3 +117,11 @@ def accepted_trades(parsed: DataFrame) -> DataFrame:
 
 def rejected_statement_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).drop(*_STATED_COLUMNS)
+
+
+def _trade_date(layouts: Mapping[str, StatementLayout]) -> Column:
+    attempts = []
+    for formats in sorted({layout.date_formats for layout in layouts.values()}):
+        feeds = [feed for feed, layout in layouts.items() if layout.date_formats == formats]
+        attempts.append(F.when(F.col("feed").isin(feeds), parse_date(F.col("trade_date"), *formats)))
+    return F.coalesce(*attempts)

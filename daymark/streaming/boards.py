@@ -16,7 +16,7 @@ from daymark.model import FUNDS, INDEX, INSTRUMENT, PRICE, QUOTE_KEY, RUN_QUOTE_
 from daymark.operators.asof import latest_prices
 from daymark.operators.cleaning import detect_scale_jumps
 from daymark.operators.pruning import DEFAULT_RULES
-from daymark.operators.revisions import before_any_run, upsert_history, upsert_newest, with_run
+from daymark.operators.revisions import before_any_run, upsert, upsert_newest, with_run
 from daymark.operators.sessions import filter_trading_days, number_sessions, session_dates
 from daymark.runtime import concurrently
 from daymark.storage.warehouse import Warehouse
@@ -66,7 +66,7 @@ def latest_quotes(warehouse: Warehouse, batches: DataFrame, history: DataFrame)
         # Only when a shown price is withdrawn does an instrument's older history have to be read.
         withdrawn = shown.join(arrived.where(F.col("nav") <= 0), QUOTE_KEY, "left_semi")
         if not withdrawn.isEmpty():
-            candidates = candidates.union(quotes.on(None).join(withdrawn, INSTRUMENT, "left_semi").select(columns))
+            candidates = candidates.union(quotes.all().join(withdrawn, INSTRUMENT, "left_semi").select(columns))
         board.replace(as_board(candidates))
 
     board.create(as_board(history))
@@ -120,8 +120,9 @@ class _CurrentQuotes:
     def sessions(self) -> DataFrame:
         return self._sessions.read()
 
-    def on(self, dates: Collection[date] | None) -> DataFrame:
-        """The current quotes on ``dates``, or all. Those from the history have a null ``run_no``."""
-        if dates is None:
-            return upsert_history(self._history, self._streamed.read())
-        return upsert_history(self._history.where(is_on(dates)), rows_on(self._streamed, dates))
+    def all(self) -> DataFrame:
+        """The current quotes. Those from the history have a null ``run_no``."""
+        return upsert(self._history, self._streamed.read(), QUOTE_KEY)
+
+    def on(self, dates: Collection[date]) -> DataFrame:
+        return upsert(self._history.where(is_on(dates)), rows_on(self._streamed, dates), QUOTE_KEY)

@@ -12,9 +12,9 @@ from daymark.learning.anomalies import learn_profiles, score_quotes
 from daymark.learning.risk_classes import assign_risk_classes
 from daymark.learning.volume_forecast import volume_examples
 from daymark.plans import models
-from daymark.queries.markets_sql import DAILY_RETURNS
+from daymark.queries import markets_sql
 from daymark.sources.inputs import read_input, read_inputs
-from tests.support import QUERIES, bag, frame, index_quotes, quote, quotes_of, run_sql, values
+from tests.support import QUERIES, assert_same, bag, frame, index_quotes, quote, quotes_of, run_sql, values
 
 both_tables = pytest.mark.parametrize("tables", ["large_dir", "awkward_dir"])
 
@@ -30,25 +30,15 @@ def rows_of(sql, folder):
 
 @both_tables
 def test_active_instrument_counts_are_close(spark, folder):
-    exact = """
-        SELECT market, period, count(*), count(DISTINCT code)
-        FROM (SELECT *, unnest([quote_date::VARCHAR, 'all', left(quote_date::VARCHAR, 4)])[:7] AS period
-              FROM quote_history WHERE nav > 0 AND coalesce(volume, 1) > 0)
-        GROUP BY ALL
-    """
     found = values(QUERIES["approx_active_instruments"](spark, folder))
-    for ours, theirs in zip(found, sorted(rows_of(exact, folder)), strict=True):
+    for ours, theirs in zip(found, sorted(rows_of(markets_sql.ACTIVE_INSTRUMENTS, folder)), strict=True):
         assert ours == (*theirs[:3], pytest.approx(theirs[3], rel=0.03))
 
 
 @both_tables
 def test_quantiles_lie_within_their_rank_error(spark, folder):
-    exact = f"""
-        SELECT market, date_trunc('month', quote_date)::DATE, list_sort(list(day_return))
-        FROM ({DAILY_RETURNS}) GROUP BY ALL
-    """
     found = values(QUERIES["approx_return_quantiles"](spark, folder))
-    for ours, (*key, returns) in zip(found, sorted(rows_of(exact, folder)), strict=True):
+    for ours, (*key, returns) in zip(found, sorted(rows_of(markets_sql.SORTED_MONTHLY_RETURNS, folder)), strict=True):
         count = len(returns)
         assert ours[:3] == (*key, count)
         for share, estimate in zip((0.01, 0.5, 0.99), ours[3:]):
@@ -58,21 +48,12 @@ def test_quantiles_lie_within_their_rank_error(spark, folder):
 
 @both_tables
 def test_most_traded_instruments_are_exact(spark, folder):
-    exact = """
-        SELECT market, code, count(*) AS own, (sum(own) OVER (PARTITION BY market))::BIGINT AS total
-        FROM trades WHERE market IS NOT NULL AND code IS NOT NULL GROUP BY market, code
-        QUALIFY own * 500 >= total
-    """
-    assert values(QUERIES["approx_most_traded"](spark, folder)) == sorted(rows_of(exact, folder))
+    assert values(QUERIES["approx_most_traded"](spark, folder)) == sorted(rows_of(markets_sql.MOST_TRADED, folder))
 
 
-def recent_series(folder, condition):
+def recent_series(folder, is_wanted):
     """The well-quoted instruments' codes, and their returns on the newest 60 sessions as a matrix."""
-    sql = f"""
-        SELECT code, list(seq), list(day_return) FROM ({DAILY_RETURNS})
-        WHERE {condition} AND seq <= 60 AND abs(day_return) < 0.5 GROUP BY market, code HAVING count(*) >= 50
-    """
-    rows = rows_of(sql, folder)
+    rows = [row[1:] for row in rows_of(markets_sql.RECENT_RETURNS, folder) if is_wanted(row[0])]
     matrix = np.zeros((len(rows), 60))
     for series, (_, sessions, returns) in zip(matrix, rows):
         series[np.array(sessions) - 1] = returns
@@ -96,7 +77,7 @@ def check_neighbours(result, codes, matrix):
 
 @both_tables
 def test_similar_funds_are_nearly_the_best(spark, folder):
-    codes, matrix = recent_series(folder, "market = 'mf'")
+    codes, matrix = recent_series(folder, lambda market: market == "mf")
     varies = np.ptp(matrix, axis=1) > 0
     check_neighbours(QUERIES["similar_funds"](spark, folder), list(np.array(codes)[varies]), matrix[varies])
 
@@ -113,7 +94,7 @@ def test_neighbours_are_found_among_noise_and_a_crowd_of_copies(spark):
 
 @both_tables
 def test_factors_are_the_principal_components(spark, folder):
-    _, matrix = recent_series(folder, "market <> 'idx'")
+    _, matrix = recent_series(folder, lambda market: market != "idx")
     variances, directions = np.linalg.eigh(np.cov(matrix.T))
     found = QUERIES["return_factors"](spark, folder).orderBy("factor_no", F.desc("session_date")).toPandas()
     assert found.factor_no.tolist() == [1] * 60 + [2] * 60 + [3] * 60
@@ -150,6 +131,7 @@ def test_each_of_a_few_profiles_gets_its_own_class(spark, different):
 def test_fund_categories_beat_guessing_without_seeing_held_out_labels(spark, warehouse, large_dir):
     quotes, master = read_inputs(spark, large_dir, "quote_history", "instruments")
     predictions = models.classify_funds(warehouse, quotes, master)
+    assert_same(predictions.drop("predicted"), run_sql(markets_sql.FUND_LABELS, large_dir))
     labelled = predictions.toPandas().dropna(subset="label")
     tested = labelled[labelled.code.str.endswith(("0", "1"))]
     accuracy = (tested.label == tested.predicted).mean()
@@ -173,13 +155,25 @@ def test_one_label_or_none_is_all_that_can_be_predicted(spark, warehouse, awkwar
 
 
 def test_volume_forecasts_beat_the_previous_volume(spark, warehouse, large_dir):
-    found = models.forecast_volumes(warehouse, read_input(spark, large_dir, "quote_history")).toPandas()
+    forecasts = models.forecast_volumes(warehouse, read_input(spark, large_dir, "quote_history"))
+    assert_same(forecasts.drop("predicted"), run_sql(markets_sql.RECENT_LOG_VOLUMES, large_dir))
+    found = forecasts.toPandas()
     error, baseline = (((found[name] - found.log_volume) ** 2).mean() for name in ("predicted", "baseline"))
     assert len(found) >= 1000 and np.isfinite(found.predicted).all() and error <= 0.85 * baseline
     report = warehouse.report("volume_quality").read().first()
     assert (report.predicted_error, report.baseline_error) == pytest.approx((error, baseline))
 
 
+@pytest.mark.parametrize(
+    ("name", "exact"),
+    [("classify_fund_category", markets_sql.FUND_LABELS), ("forecast_volume", markets_sql.RECENT_LOG_VOLUMES)],
+    ids=["categories", "volumes"],
+)
+def test_every_awkward_row_gets_a_prediction(spark, awkward_dir, name, exact):
+    predicted = QUERIES[name](spark, awkward_dir).dropna(subset="predicted")
+    assert_same(predicted.drop("predicted"), run_sql(exact, awkward_dir))
+
+
 @pytest.mark.parametrize("last_day", [15, 31], ids=["nothing to learn from", "constant training data"])
 def test_a_steady_volume_is_forecast_as_it_is(spark, warehouse, last_day):
     days = range(1, last_day + 1)

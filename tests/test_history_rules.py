@@ -4,10 +4,11 @@ from datetime import date
 
 import pytest
 
+from daymark.analytics.versions import known_after, quote_versions
 from daymark.operators.cleaning import clean_quotes
 from daymark.operators.fetching import backfill_ranges, resume_dates
 from daymark.operators.gaps import fill_gaps, find_gaps
-from daymark.operators.revisions import known_after, newest_quotes, quote_versions
+from daymark.operators.revisions import newest_quotes
 from daymark.operators.sessions import calendar_days, numbered_sessions, session_dates
 from daymark.plans.archive import apply_runs, first_load
 from tests.support import day, frame, index_quotes, quote, quotes_of, values

@@ -51,6 +51,9 @@ def test_the_nightly_job_survives_a_stop_and_a_repeat(spark, warehouse, awkward_
             (warehouse.instrument_list("fund_houses"), sql_of("refresh_fund_houses")),
         ]:
             assert_same(table.read().drop("shift_digits", "run_no"), run_sql(sql, awkward_dir))
+        archived_fills = bag(warehouse.processed_archive.read().where("is_filled").select(QUOTE_COLUMNS))
+        assert archived_fills and bag(warehouse.fills.read().select(QUOTE_COLUMNS)) == archived_fills
+        assert bag(warehouse.filled_increment.read().where("is_filled").select(QUOTE_COLUMNS)) == archived_fills
 
     removed = warehouse.report("removed_instruments").read().drop("reason").distinct()
     assert bag(removed) + bag(warehouse.pruned_master.read()) == bag(warehouse.master.read())
@@ -62,7 +65,7 @@ def test_a_stopped_run_is_neither_lost_nor_doubled(spark, warehouse, sample_dir,
     archive.apply_run(warehouse, batches, 1)
     with stop_after_commit(2):
         archive.apply_run(warehouse, batches, 2)
-    assert warehouse.processed_archive.labels() == ["1"]
+    assert warehouse.processed_archive.labels() == ["run-1"]
     archive.apply_runs(warehouse, batches)
     archive.apply_run(warehouse, batches, 5)
 
