@@ -1,5 +1,7 @@
 """Every query that SQL can state is compared with that SQL, on sample, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support import QUERIES, assert_same, run_sql, sql_of
@@ -25,19 +27,36 @@ SIZE_SENSITIVE = [
 ]
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
-@pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_sql(spark, request, name, tables):
-    folder = request.getfixturevalue(tables)
+def compare(spark, name, folder):
+    """Compare a query with its SQL and return the number of rows."""
     expected = run_sql(sql_of(name), folder)
-    assert expected.num_rows or tables == "empty_dir", "the tables must give the query something to find"
     assert_same(QUERIES[name](spark, folder), expected)
+    return expected.num_rows
+
+
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """The selected comparisons, started side by side because each leaves most cores idle."""
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (name, tables): pool.submit(compare, spark, name, request.getfixturevalue(tables))
+        for name, tables in ((case["name"], case["tables"]) for case in selected)
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
+@pytest.mark.parametrize("name", STATED)
+def test_query_matches_its_sql(comparisons, name, tables):
+    row_count = comparisons[name, tables].result()
+    assert row_count or tables == "empty_dir", "the tables must give the query something to find"
 
 
 @pytest.mark.usefixtures("as_if_huge")
 @pytest.mark.parametrize("name", SIZE_SENSITIVE)
 def test_splitting_hot_keys_changes_no_result(spark, awkward_dir, name):
-    assert_same(QUERIES[name](spark, awkward_dir), run_sql(sql_of(name), awkward_dir))
+    compare(spark, name, awkward_dir)
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATED])
