@@ -1,4 +1,7 @@
-"""Strict date parsing that depends neither on the session's time zone nor on its parser policy."""
+"""Date expressions that depend neither on the session's time zone nor on its parser policy."""
+
+from collections.abc import Collection
+from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,6 +33,24 @@ def parse_date(text: Column, *formats: str) -> Column:
     return F.coalesce(*(_as_iso_text(text, layout) for layout in formats)).try_cast("date")
 
 
+def epoch_to_date(seconds: Column, zone: str) -> Column:
+    """The calendar date in ``zone`` of a time in epoch seconds; null beyond the year 9999."""
+    local_seconds = F.unix_seconds(F.from_utc_timestamp(F.timestamp_seconds(seconds), zone))
+    day = F.date_from_unix_date(F.floor(local_seconds / SECONDS_PER_DAY).cast("int"))
+    return F.when(seconds.between(0, _LAST_EPOCH_SECOND), day)
+
+
+def date_literal(day: date | None) -> Column:
+    """A date that came from the data as a constant. PySpark's own conversion fails before the year 1000."""
+    return F.lit(day and day.isoformat()).cast("date")
+
+
+def is_on(dates: Collection[date]) -> Column:
+    """A test for quotes on ``dates``, written as SQL because hundreds of literals are slow to build one by one."""
+    literals = ", ".join(f"date '{day}'" for day in sorted(dates))
+    return F.expr(f"quote_date in ({literals})") if dates else F.lit(False)
+
+
 def _as_iso_text(text: Column, layout: str) -> Column:
     separator = "/" if "/" in layout else "-"
     tokens = layout.split(separator)
@@ -43,10 +64,3 @@ def _as_iso_text(text: Column, layout: str) -> Column:
         parts[token[0]] = part
     shape = separator.join(_PART_PATTERNS[token] for token in tokens)
     return F.when(text.rlike(rf"\A{shape}\z"), F.concat_ws("-", parts["y"], parts["M"], parts["d"]))
-
-
-def epoch_to_date(seconds: Column, zone: str) -> Column:
-    """The calendar date in ``zone`` of a time in epoch seconds; null beyond the year 9999."""
-    local_seconds = F.unix_seconds(F.from_utc_timestamp(F.timestamp_seconds(seconds), zone))
-    day = F.date_from_unix_date(F.floor(local_seconds / SECONDS_PER_DAY).cast("int"))
-    return F.when(seconds.between(0, _LAST_EPOCH_SECOND), day)

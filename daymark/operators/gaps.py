@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from daymark.functions.choices import choose
+from daymark.functions.dates import date_literal
 from daymark.model import INDEX, INSTRUMENT, MEASURES, QUOTE_COLUMNS, QUOTE_KEY
 from daymark.operators.revisions import before_any_run, with_run
 from daymark.operators.sessions import date_bounds, filter_trading_days, session_dates
@@ -27,8 +28,7 @@ def fill_full_history(quotes: DataFrame) -> DataFrame:
     sessions = session_dates(quotes)
     observed = filter_trading_days(quotes.where(F.col("market") != INDEX), sessions)
     next_date = F.lead("quote_date").over(Window.partitionBy(INSTRUMENT).orderBy("quote_date"))
-    market_ends = {span.market: span.last_date for span in date_bounds(observed).collect()}
-    until = F.coalesce(F.date_sub(next_date, 1), choose(F.col("market"), market_ends))
+    until = F.coalesce(F.date_sub(next_date, 1), _by_market(date_bounds(observed).collect(), "last_date"))
     spans = observed.withColumns({"source_date": F.col("quote_date"), "until": until})
     days = spans.withColumn("quote_date", F.explode(F.sequence("source_date", "until")))
     is_filled = F.col("quote_date") != F.col("source_date")
@@ -76,8 +76,8 @@ def history_for_gaps(history: DataFrame, spans: list[Row]) -> DataFrame:
     market, day = F.col("market"), F.col("quote_date")
     earlier, within = [F.lit(False)], [F.lit(False)]
     for name in sorted({span.market for span in spans}):
-        first = min(span.first_date for span in spans if span.market == name)
-        last = max(span.last_date for span in spans if span.market == name)
+        first = date_literal(min(span.first_date for span in spans if span.market == name))
+        last = date_literal(max(span.last_date for span in spans if span.market == name))
         earlier.append((market == name) & (day < first))
         within.append((market == name) & day.between(first, last))
     latest = (F.max_by(name, day).alias(name) for name in ("quote_date", *MEASURES))
@@ -114,8 +114,7 @@ def find_gaps(history: DataFrame, increment: DataFrame, sessions: DataFrame) ->
 def _add_fills(rows: DataFrame, run_no: int, spans: list[Row], sessions: DataFrame) -> DataFrame:
     """The rows, each followed by the fills that one run copies from it within its market's span."""
     day = F.col("quote_date")
-    first = choose(F.col("market"), {span.market: span.first_date for span in spans})
-    last = choose(F.col("market"), {span.market: span.last_date for span in spans})
+    first, last = _by_market(spans, "first_date"), _by_market(spans, "last_date")
     is_visible = F.coalesce(F.col("run_no") <= run_no, F.lit(True))
     next_date = F.least(_next_date(is_visible), "next_stored")
     start, end = F.greatest(F.date_add(day, 1), first), F.least(F.date_sub("next_date", 1), last)
@@ -131,6 +130,10 @@ def _add_fills(rows: DataFrame, run_no: int, spans: list[Row], sessions: DataFra
     return filled.select(rows.columns)
 
 
+def _by_market(spans: list[Row], bound: str) -> Column:
+    return choose(F.col("market"), {span.market: date_literal(span[bound]) for span in spans})
+
+
 def _next_date(counts: Column) -> Column:
     """The date of the instrument's next row that ``counts``. For a replaced row that is its own date."""
     newest_first = Window.partitionBy(INSTRUMENT).orderBy(F.desc("quote_date"), F.desc("run_no"))

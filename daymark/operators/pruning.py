@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daymark.functions.choices import names_that_hold
+from daymark.functions.dates import date_literal
 from daymark.functions.text import ascii_upper
 from daymark.model import FUNDS, INSTRUMENT, QUOTE_KEY
 from daymark.operators.cleaning import zero_prices
@@ -52,7 +53,7 @@ def removal_reasons(
 
     The volume and price rules also report quoted instruments that ``master`` doesn't list.
     """
-    is_recent = F.datediff(F.lit(as_of).cast("date"), "quote_date") < rules.flat_days
+    is_recent = F.datediff(date_literal(as_of), "quote_date") < rules.flat_days
     is_settled = F.col("seq") >= rules.volume_from_session
     activity = (
         quotes.join(F.broadcast(numbered), "quote_date", "left")

@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daymark.functions.dates import date_literal
 from daymark.model import FUNDS, INDEX, MARKETS, QUOTE_COLUMNS, require_markets, scope_name
 from daymark.operators.cleaning import clean_quotes, zero_prices
 from daymark.operators.revisions import best_quotes, upsert_history
@@ -67,7 +68,7 @@ def _clean_from(warehouse: Warehouse, parts: set[Part], sessions: DataFrame, fir
     """Clean archive parts whose fund values begin in ``first_year``, resuming the repairs stored before it."""
     archive, day = warehouse.processed_archive, F.col("quote_date")
     # Null if no session is that early, in which case there is nothing to resume and no row is picked up.
-    bridge = F.lit(_last_session_before(sessions, first_year))
+    bridge = date_literal(_last_session_before(sessions, first_year))
     earlier = {part for part in archive.parts() if part.market == FUNDS and part.year < first_year}
     quotes = archive.read(parts).union(archive.read(earlier).where(day >= bridge))
     repaired = warehouse.history.read(earlier).where(day <= bridge)

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daymark.functions.dates import date_literal
 from daymark.model import BSE, FUNDS, LISTED_MARKETS, MASTER_COLUMNS, NSE, require_markets
 from daymark.operators import pruning
 from daymark.operators.cleaning import drop_zero_prices
@@ -134,7 +135,7 @@ def audit_removals(
     sessions = session_dates(quotes)
     as_of = as_of or newest_session(sessions)
     reasons = pruning.removal_reasons(master, drop_zero_prices(quotes), number_sessions(sessions), as_of, rules)
-    day = F.lit(as_of).cast("date")
+    day = date_literal(as_of)
     findings = pruning.audit_removals(quotes, reasons).withColumn("as_of", day)
     audit = warehouse.table("removal_audit").append_once(findings, label=str(as_of))
     return audit.where(F.col("as_of").eqNullSafe(day)).drop("as_of")

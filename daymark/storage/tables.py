@@ -141,7 +141,9 @@ class Table:
     def _write(self, rows: DataFrame, parent: _Commit, kept: list[str], labels: Sequence[str]) -> DataFrame:
         folder = f"data/write_id=w{uuid.uuid4().hex}"
         if self.dated_by:
-            dated = rows.withColumn("year", F.year(self.dated_by))
+            is_reserved = F.col("market") == _EMPTY_PARTITION_VALUE
+            refusal = F.raise_error(f"a market called {_EMPTY_PARTITION_VALUE} would be read back as empty")
+            dated = rows.withColumn("year", F.when(is_reserved, refusal).otherwise(F.year(self.dated_by)))
             dated.write.partitionBy("market", "year").parquet(f"{self.path}/{folder}")
             written = [year for market in self._children(folder) for year in self._children(market)]
         else:

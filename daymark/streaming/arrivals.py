@@ -8,9 +8,9 @@ this changes nothing.
 from collections.abc import Callable, Collection
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from daymark.functions.dates import is_on
 from daymark.storage.tables import Table
 from daymark.storage.warehouse import Warehouse
 
@@ -49,9 +49,3 @@ def rows_on(table: Table, dates: Collection[date]) -> DataFrame:
     """The rows of a quote table on ``dates``, without touching other years."""
     years = {day.year for day in dates}
     return table.read({part for part in table.parts() if part.year in years}).where(is_on(dates))
-
-
-def is_on(dates: Collection[date]) -> Column:
-    """A test for quotes on ``dates``, written as SQL because hundreds of literals are slow to build one by one."""
-    literals = ", ".join(f"date '{day}'" for day in sorted(dates))
-    return F.expr(f"quote_date in ({literals})") if dates else F.lit(False)

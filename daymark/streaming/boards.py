@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daymark.analytics import trends
+from daymark.functions.dates import is_on
 from daymark.model import FUNDS, INDEX, INSTRUMENT, PRICE, QUOTE_KEY, RUN_QUOTE_TYPES
 from daymark.operators.asof import latest_prices
 from daymark.operators.cleaning import detect_scale_jumps
@@ -20,7 +21,7 @@ from daymark.operators.revisions import before_any_run, upsert, upsert_newest, w
 from daymark.operators.sessions import filter_trading_days, number_sessions, session_dates
 from daymark.runtime import concurrently
 from daymark.storage.warehouse import Warehouse
-from daymark.streaming.arrivals import dates_in, is_on, process_arrivals, rows_on
+from daymark.streaming.arrivals import dates_in, process_arrivals, rows_on
 
 _ALERT_TYPES = {"code": "string", "quote_date": "date", "nav": PRICE, "prev_date": "date", "prev_nav": PRICE}
 

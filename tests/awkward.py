@@ -53,6 +53,21 @@ def awkward_tables(seed: int = 1) -> dict[str, list]:
     }
 
 
+def extreme_tables() -> dict[str, list]:
+    """A few rows at the edges of their types: mistyped years, the largest prices, markets unfit as paths."""
+    days = [date(24, 1, 2), date(24, 1, 3), date(1582, 10, 10), date(2023, 12, 21), date(2023, 12, 22)]
+    navs = ["0.0001", "99999999.9999", "0.0001", "-99999999.9999", "99999999.9999"]
+    markets = ["idx", "mf", "nse", "a}b*[c]:", "_hidden", "börse"]
+    rows = [(market, "BROAD50", day, nav, nav, nav, nav, 1, nav) for market in markets for day, nav in zip(days, navs)]
+    sent = [(1, LANDED_AT, market, "NEW", *rest) for market, _, *rest in rows if rest[0] in (days[0], days[2])]
+    deals = zip(["Buy", "Buy", "Sell", "Buy", "Sell"], navs, days)
+    return {
+        "quote_history": rows,
+        "quote_batches": sent,
+        "trades": [(n, "x", "nse", "BROAD50", None, side, 10**13, *deal) for n, (side, *deal) in enumerate(deals)],
+    }
+
+
 def zipped(members: dict[str, str | bytes], method: int = zipfile.ZIP_DEFLATED) -> bytes:
     buffer = io.BytesIO()
     with zipfile.ZipFile(buffer, "w", method) as archive:

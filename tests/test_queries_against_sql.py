@@ -4,7 +4,8 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.support import QUERIES, assert_same, run_sql, sql_of
+from tests.awkward import extreme_tables
+from tests.support import QUERIES, assert_same, run_sql, sql_of, write_inputs
 
 STATED = [name for name in QUERIES if sql_of(name)]
 
@@ -59,6 +60,13 @@ def test_splitting_hot_keys_changes_no_result(spark, awkward_dir, name):
     compare(spark, name, awkward_dir)
 
 
+@pytest.mark.parametrize(
+    "name", ["refresh_history", "clean_history", "top_movers", "realized_gains", "stream_weekly_bars"]
+)
+def test_values_at_the_edges_of_their_types(spark, tmp_path, name):
+    assert compare(spark, name, write_inputs(tmp_path, extreme_tables()))
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATED])
 def test_other_queries_find_nothing_in_empty_tables(spark, empty_dir, name):
     assert QUERIES[name](spark, empty_dir).collect() == []

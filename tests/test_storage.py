@@ -55,6 +55,11 @@ def test_a_second_writer_is_noticed(spark, warehouse):
     assert table.read().count() == 7
 
 
+def test_the_one_market_name_that_spark_reserves_is_refused(spark, warehouse):
+    with pytest.raises(SparkRuntimeException, match="read back as empty"):
+        warehouse.history.replace(quotes_of(spark, [quote("__HIVE_DEFAULT_PARTITION__", "A", 1, 1)]))
+
+
 def test_an_unwritten_table_cannot_be_read(warehouse):
     with pytest.raises(FileNotFoundError):
         warehouse.master.read()
