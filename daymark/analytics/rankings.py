@@ -9,7 +9,7 @@ from daymark.model import INSTRUMENT, PERCENT
 from daymark.operators.master import select_growth_funds
 from daymark.operators.ordered import LAST_KNOWN, SUM, OrderedGroups
 from daymark.operators.pruning import DEFAULT_RULES
-from daymark.operators.sessions import last_n_sessions
+from daymark.operators.sessions import last_n_sessions, since_first_of
 from daymark.storage.scratch import materialize
 
 # Sessions in about a month, a quarter and a year.
@@ -31,8 +31,9 @@ def top_movers(returns: DataFrame, places: int = 10) -> DataFrame:
 def recent_snapshot(quotes: DataFrame, master: DataFrame, numbered: DataFrame, sessions: int = 5) -> DataFrame:
     """Each listed instrument's closes on the newest sessions, ``nav_1`` being the latest."""
     navs = [F.max(F.when(F.col("seq") == seq, F.col("nav"))).alias(f"nav_{seq}") for seq in range(1, sessions + 1)]
+    recent = last_n_sessions(numbered, sessions)
     closes = (
-        session_prices(quotes, last_n_sessions(numbered, sessions))
+        session_prices(since_first_of(quotes, recent), recent)
         .groupBy(INSTRUMENT)
         .agg(*navs, F.sum("volume").alias("volume_sum"))
         .withColumn("change_pct", percent_change(F.col(f"nav_{sessions}"), F.col("nav_1")))

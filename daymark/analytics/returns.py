@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from daymark.functions.numbers import ticks
 from daymark.model import BENCHMARK, INDEX, INSTRUMENT, QUOTE_KEY
 from daymark.operators.asof import priced
-from daymark.operators.sessions import filter_trading_days, last_n_sessions, numbered_sessions
+from daymark.operators.sessions import filter_trading_days, last_n_sessions, numbered_sessions, since_first_of
 
 # A move of this size in a day is taken for a price error or a split.
 IMPLAUSIBLE_RETURN = 0.5
@@ -90,7 +90,7 @@ def recent_return_series(
     recent = last_n_sessions(numbered, sessions + 1)
     length = F.least(F.max("seq").over(Window.partitionBy()), F.lit(sessions))
     lengths = recent.select("quote_date", length.alias("length"))
-    returns = filter_trading_days(plausible(daily_returns(quotes, recent)), lengths)
+    returns = filter_trading_days(plausible(daily_returns(since_first_of(quotes, recent), recent)), lengths)
     by_session = returns.groupBy(*INSTRUMENT, "length").agg(
         F.map_from_entries(F.collect_list(F.struct("seq", "day_return"))).alias("returns")
     )

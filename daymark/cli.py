@@ -4,6 +4,7 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,15 +39,19 @@ _ARGUMENTS = {
     "--market": dict(action="append", choices=MARKETS, help="may be repeated; all markets by default"),
     "--files-per-arrival": dict(type=int, help="most files to take in one step; all by default"),
     "stream": dict(choices=_STREAMS),
-    "query": dict(choices=all_queries(), metavar="QUERY", help="one of: %(choices)s"),
+    "query": dict(choices=all_queries(), metavar="QUERY", help="see list-queries"),
 }
 
 
 class _Commands:
     """The subcommands, over one session and one set of parsed arguments."""
 
-    def __init__(self, spark: SparkSession, args: argparse.Namespace):
-        self.spark, self.args = spark, args
+    def __init__(self, args: argparse.Namespace):
+        self.args = args
+
+    @cached_property
+    def spark(self) -> SparkSession:
+        return get_session()
 
     @property
     def warehouse(self) -> Warehouse:
@@ -120,6 +125,11 @@ class _Commands:
         arrivals = stream_input(self.spark, self.args.inputs, streamed, self.args.files_per_arrival)
         job(self.warehouse, arrivals, *self.inputs(*static))
 
+    def list_queries(self) -> None:
+        """Print every query with what it returns."""
+        for name, query in all_queries().items():
+            print(f"{name:28}{query.__doc__}")
+
     def query(self) -> None:
         """Run any query on a folder of input tables and write its result as Parquet."""
         all_queries()[self.args.query](self.spark, self.args.inputs).write.parquet(self.args.output)
@@ -140,6 +150,7 @@ _SUBCOMMANDS: dict[Callable[[_Commands], None], Sequence[str]] = {
     _Commands.export: ("--warehouse", "--output"),
     _Commands.list_superseded: ("--warehouse",),
     _Commands.stream: ("stream", *_JOB, "--files-per-arrival"),
+    _Commands.list_queries: (),
     _Commands.query: ("query", "--inputs", "--output"),
 }
 
@@ -155,4 +166,4 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("daymark").setLevel(logging.INFO)
-    args.command(_Commands(get_session(), args))
+    args.command(_Commands(args))

@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from daymark.functions.dates import date_literal
 from daymark.model import INDEX
 
 
@@ -34,6 +35,11 @@ def last_n_sessions(numbered: DataFrame, count: int) -> DataFrame:
     return numbered.where(F.col("seq") <= count)
 
 
+def since_first_of(quotes: DataFrame, sessions: DataFrame) -> DataFrame:
+    """The quotes from the first of ``sessions`` on. Unlike a join, this lets the scan skip older files."""
+    return quotes.where(F.col("quote_date") >= date_literal(sessions.agg(F.min("quote_date")).first()[0]))
+
+
 def newest_session(sessions: DataFrame) -> date | None:
     return sessions.agg(F.max("quote_date")).first()[0]
 

@@ -34,6 +34,11 @@ def parsed_once(rows: DataFrame) -> DataFrame:
     return rows.select(F.inline(F.array(F.struct(*rows.columns))))
 
 
+def keep_text_of_rejects(parsed: DataFrame) -> DataFrame:
+    """Clear ``raw_line`` where there is no ``reason``. Only the quarantine needs it, and it is most of a row."""
+    return parsed.withColumn("raw_line", F.when(F.col("reason").isNotNull(), F.col("raw_line")))
+
+
 def number_in_reading_order(scanned: DataFrame, piece: Sequence[str], **numbers: Sequence[str]) -> DataFrame:
     """Number the rows of a file scan from 1. Each keyword names a new column and the groups it counts in.
 

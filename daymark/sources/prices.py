@@ -14,7 +14,7 @@ from daymark.functions.numbers import parse_number, parse_volume
 from daymark.functions.text import ascii_upper, without
 from daymark.model import BSE, FUNDS, INDEX, INSTRUMENT, MARKETS, MEASURES, NSE, QUOTE_COLUMNS, require_markets
 from daymark.operators.skew import lookup
-from daymark.sources.lines import parsed_once
+from daymark.sources.lines import keep_text_of_rejects, parsed_once
 
 
 @dataclass(frozen=True)
@@ -102,11 +102,12 @@ def parse_price_lines(
         fault = fault.when(is_fund & F.col("is_listed").isNull(), "unknown_fund")
 
     is_known = market.isin(markets)
-    return checked.select(
+    parsed = checked.select(
         *dict.fromkeys([*lines.columns, *QUOTE_COLUMNS]),
         (is_known & ~F.col("is_header") & fault.isNull()).alias("is_quote"),
         F.when(~is_known, "unknown_market").when(F.col("is_noise"), "noise").otherwise(fault).alias("reason"),
     )
+    return keep_text_of_rejects(parsed)
 
 
 def accepted_quotes(parsed: DataFrame, *origin: str) -> DataFrame:

@@ -13,7 +13,7 @@ from daymark.functions.fields import contains_any, field, is_blank
 from daymark.functions.numbers import parse_number
 from daymark.functions.text import empty_to_null
 from daymark.model import BSE, BUY, NSE, PRICE, QUANTITY, SELL, TRADE_COLUMNS
-from daymark.sources.lines import parsed_once, with_fields
+from daymark.sources.lines import keep_text_of_rejects, parsed_once, with_fields
 
 
 @dataclasses.dataclass(frozen=True)
@@ -107,7 +107,7 @@ def parse_statements(broker_lines: DataFrame, feeds: Iterable[str] = FEEDS) -> D
         *((F.col(name) != "").alias(f"has_{name}") for name in readers),
     )
     faults = (F.when(F.col(f"has_{name}") & F.col(name).isNull(), f"bad_{name}") for name in readers)
-    return parsed_once(typed).select(*stated.columns, F.coalesce(*faults).alias("reason"))
+    return keep_text_of_rejects(parsed_once(typed).select(*stated.columns, F.coalesce(*faults).alias("reason")))
 
 
 def accepted_trades(parsed: DataFrame) -> DataFrame:

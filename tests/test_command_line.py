@@ -8,7 +8,7 @@ from daymark.cli import main
 from daymark.sources.canonical import CALENDAR, scan_canonical_csv
 from daymark.sources.landing import read_text_lines
 from tests.awkward import zipped
-from tests.support import assert_same, run_sql, sql_of, values
+from tests.support import QUERIES, assert_same, run_sql, sql_of, values
 
 SHARE_LINE = "{},EQ,10,12,9,{},11.05,x,700,x,{}-JAN-2018\r\n"
 
@@ -94,6 +94,12 @@ def test_streams_and_queries_run_by_name(spark, warehouse, awkward_dir, tmp_path
     assert_same(spark.read.parquet(str(tmp_path / "bars")), run_sql(sql_of("monthly_bars"), awkward_dir))
 
 
+def test_every_query_is_listed_with_a_description(capsys):
+    run("list-queries")
+    listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
+    assert listed == {name: query.__doc__ for name, query in QUERIES.items()}
+
+
 def test_an_unknown_market_is_refused(capsys):
     with pytest.raises(SystemExit):
         run("convert", "--inputs", "in", "--warehouse", "out", "--market", "otc")

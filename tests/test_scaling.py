@@ -6,8 +6,11 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from daymark.analytics.rankings import recent_snapshot
 from daymark.operators.ordered import LAST_KNOWN, MIN, SUM, OrderedGroups
+from daymark.operators.sessions import numbered_sessions
 from daymark.operators.skew import balanced_join, find_hot_keys, lookup, salted, salted_join
+from daymark.sources.inputs import read_inputs
 from tests.support import QUERIES, bag
 
 ROWS = 300_000
@@ -114,3 +117,15 @@ def test_only_each_tasks_leaders_are_shuffled_for_a_ranking(spark, sample_dir, c
 def test_filters_and_column_choices_reach_the_scan(spark, sample_dir, capsys):
     plan = plan_of(QUERIES["detect_scale_jumps"](spark, sample_dir), capsys)
     assert "EqualTo(market,mf)" in plan and "open_px" not in plan
+
+
+def test_a_view_of_recent_sessions_does_not_read_older_quotes(spark, sample_dir, capsys):
+    quotes, master = read_inputs(spark, sample_dir, "quote_history", "instruments")
+    recent_snapshot(quotes, master, numbered_sessions(quotes)).explain("formatted")
+    assert "GreaterThanOrEqual(quote_date," in capsys.readouterr().out
+
+
+def test_one_market_of_a_stored_table_is_read_without_the_others(spark, warehouse, sample_dir, capsys):
+    stored = warehouse.history.replace(*read_inputs(spark, sample_dir, "quote_history"))
+    numbered_sessions(stored).explain("formatted")
+    assert re.search(r"PartitionFilters: .*market.*idx", capsys.readouterr().out)
