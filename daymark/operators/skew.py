@@ -56,14 +56,17 @@ class HotKeys:
         return F.when(self.is_hot, self.pieces).otherwise(1)
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str], max_rows: float = math.inf) -> HotKeys | None:
+def find_hot_keys(
+    rows: DataFrame, keys: Sequence[str], max_rows: float = math.inf, least_rows: float = math.inf
+) -> HotKeys | None:
     """The keys that have more than one shuffle partition's fair share of ``rows``, if any has.
 
     By that definition there are fewer hot keys than shuffle partitions. They are known by their hash and
     found in a sample; a mistake about one would cost a little time and change no result. A caller who
-    knows that there are at most ``max_rows`` rows may save the count.
+    knows that there are at most ``max_rows`` rows may save the count. One whose rows are large may have
+    keys split from ``least_rows`` on, if that is less than the session's setting.
     """
-    least_rows, tasks = max(_setting(rows, HOT_KEY_ROWS), 1), parallelism(rows.sparkSession)
+    least_rows, tasks = max(min(least_rows, _setting(rows, HOT_KEY_ROWS)), 1), parallelism(rows.sparkSession)
     if max_rows <= least_rows:
         return None
     fraction = min(1.0, _SAMPLED_ROWS / least_rows)
