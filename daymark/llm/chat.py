@@ -113,16 +113,17 @@ def format_conversations(
     )
 
     def span(turn: Column) -> Column:
-        return F.struct((turn["end"] - F.octet_length(turn["escaped"]["text"])).alias("start"), turn["end"].alias("end"))
+        start = turn["end"] - F.octet_length(turn["escaped"]["text"])
+        return F.struct(start.alias("start"), turn["end"].alias("end"))
 
     def verified(formatted: Column) -> Column:
         source = F.transform("turns", lambda turn: F.struct(turn["role"].alias("role"), turn["text"].alias("text")))
         failure = F.raise_error(F.format_string("conversation %s does not read back", "conv_id"))
         return F.when(template.parse(formatted) == source, formatted).otherwise(failure)
 
-    formatted = F.array_join(F.transform("turns", lambda turn: template.join(turn["escaped"])), "")
+    formatted = bind(F.array_join(F.transform("turns", lambda turn: template.join(turn["escaped"])), ""), verified)
     loss_mask = F.transform(F.filter("turns", lambda turn: turn["role"] == trained_role), span)
-    return gathered.select("conv_id", "part", bind(formatted, verified).alias("formatted"), loss_mask.alias("loss_mask"))
+    return gathered.select("conv_id", "part", formatted.alias("formatted"), loss_mask.alias("loss_mask"))
 
 
 def masked_text(formatted: Column, loss_mask: Column, template: ChatTemplate = ChatTemplate()) -> Column:

@@ -105,17 +105,25 @@ class JaccardJoin:
         )
 
     def _with_centres(self) -> DataFrame:
-        """Add ``centre``: the most typical row of the crowd that a row belongs to, if the two link."""
+        """Add ``centre``: the most typical row of the crowd that a row belongs to, if the two link.
+
+        A row finds its crowd by one column, its ``lead``. The most typical follower of each lead stands for all of
+        them, and offers itself as the centre to every lead in its prefix.
+        """
         entries = F.map_from_arrays("columns", "weights")
         as_centre = F.struct((F.col("commonness") / F.col("size")).alias("typicality"), "doc_id")
         rows = self.matrix.withColumn("lead", F.element_at("columns", F.greatest("short_prefix", F.lit(1))))
         leads = rows.groupBy("lead").agg(F.max(as_centre)["doc_id"].alias("doc_id"), F.count("*").alias("followers"))
         crowds = (
             self.matrix.join(leads, "doc_id")
-            .select(F.explode(_prefix("prefix")).alias("lead"), as_centre.alias("centre"), "followers")
-            .groupBy("lead")
-            .agg(F.max("centre")["doc_id"].alias("doc_id"), F.sum("followers").alias("followers"))
-            .where(F.col("followers") >= self.block_rows * _CROWD_SHARE)
+            .select(F.explode(_prefix("prefix")).alias("column"), as_centre.alias("centre"), "lead", "followers")
+            .groupBy("column")
+            .agg(
+                F.max("centre")["doc_id"].alias("doc_id"),
+                F.sum("followers").alias("followers"),
+                F.max(F.when(F.col("lead") == F.col("column"), F.col("lead"))).alias("lead"),
+            )
+            .where(F.col("lead").isNotNull() & (F.col("followers") >= self.block_rows * _CROWD_SHARE))
         )
         centres = crowds.join(self.matrix, "doc_id").select(
             "lead", F.struct("doc_id", "size", entries.alias("entries")).alias("centre")

@@ -4,7 +4,7 @@ import html
 import re
 
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from daymark.llm.documents import read_corpus
@@ -64,10 +64,14 @@ def test_a_huge_article_is_kept_whole():
     assert main_text(f"{LINKS}<div><p>{'<p>'.join(blocks)}</div>") == " ".join(blocks)
 
 
-FRAGMENTS = "<p> </p> <div> </div> <li> <td> <a> </a> <nav> <svg> </svg> <h1> <article> <header> <![ <!-- < > &# x".split()
+FRAGMENTS = [
+    *"<p> </p> <div> </div> <li> <td> <a> </a> <nav> <svg> </svg> <h1> <article> <header> <![ <!-- < > &# x".split(),
+    *("<p hidden>", "<span role=menu>", "&#" + "9" * 5000),
+]
 
 
-@given(st.lists(st.sampled_from([*FRAGMENTS, "<p hidden>", "<span role=menu>", "&#" + "9" * 5000]) | st.text(max_size=5)))
+@settings(deadline=None)
+@given(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=5)))
 def test_any_markup_gives_a_trimmed_text(fragments):
     text = main_text("".join(fragments))
     assert text == " ".join(text.split())

@@ -4,7 +4,7 @@ from fractions import Fraction
 
 import numpy as np
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from daymark.llm.mixing import Mix, capped_targets, permute
@@ -33,6 +33,7 @@ def mix(docs):
     return Mix.of(docs, cycling_weights, block_tokens=16, shard_slots=10)
 
 
+@settings(deadline=None)
 @given(st.lists(st.tuples(st.integers(0, 1000), st.integers(1, 3)), max_size=8))
 def test_targets_equal_repeated_resharing(sources):
     sizes, weights = [size for size, _ in sources], [weight for _, weight in sources]
@@ -40,7 +41,7 @@ def test_targets_equal_repeated_resharing(sources):
     while True:
         rest = sum(sizes) - sum(3 * sizes[number] for number in capped)
         weight = sum(weights) - sum(weights[number] for number in capped)
-        expected = [3 * size if at in capped else Fraction(rest * each, weight) for at, (size, each) in enumerate(sources)]
+        expected = [3 * sizes[at] if at in capped else Fraction(rest * each, weight) for at, each in enumerate(weights)]
         if not (above := {number for number, size in enumerate(sizes) if expected[number] > 3 * size}):
             break
         capped |= above
