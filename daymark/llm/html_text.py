@@ -33,6 +33,7 @@ _INLINE = set(
 )
 _HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 _PROSE = _HEADINGS | set("blockquote caption dd dl dt figcaption figure li ol p pre ul".split())
+_PAGE = {"", "html", "body"}
 _FURNITURE = set("aside dialog footer header menu nav".split())
 # Elements that end, without an end tag, where one of the given ones starts.
 _ENDED_BY = dict(li={"li"}, dd={"dd", "dt"}, dt={"dd", "dt"}, td={"td", "th", "tr"}, th={"td", "th", "tr"}, tr={"tr"})
@@ -81,16 +82,15 @@ def main_text(html: str) -> str:
     smoothed = np.convolve(ratios, _KERNEL)[_RADIUS:-_RADIUS]
     is_dense = smoothed >= min(_two_means_threshold(smoothed), smoothed[ratios > 0].max())
     regions = _content_regions([line for line, chosen in zip(lines, is_dense & (ratios > 0)) if chosen])
-    return " ".join(
-        line.text
-        for line, dense in zip(lines, is_dense)
-        if not line.element.is_furniture and (dense or not line.is_links) and line.element.lies_in(regions)
-    )
+    readable = [
+        line for line, dense in zip(lines, is_dense) if not line.element.is_furniture and (dense or not line.is_links)
+    ]
+    return " ".join(line.text for line in _article(readable, regions))
 
 
 @dataclass(eq=False)
 class _Element:
-    """An element, with what it inherits from those around it."""
+    """An element, with what it inherits. Prose has a ``holder``: the nearest element around it that is not prose."""
 
     tag: str
     parent: _Element | None = None
@@ -102,10 +102,17 @@ class _Element:
     is_header: bool = False
     is_furniture: bool = False
     article: _Element | None = None
+    holder: _Element | None = None
     has_headline: bool = False
     lines: int = 0
+    has_twin: bool = False
     in_region: bool | None = None
 
+    @property
+    def kind(self) -> tuple:
+        """Equal for siblings that are made alike, such as the sections of one article."""
+        return self.parent, self.tag, self.classes
+
     def lies_in(self, regions: set[_Element]) -> bool:
         """Whether this is one of a page's regions or inside one. Answers are kept, as pages can nest deeply."""
         path, element = [], self
@@ -214,6 +221,7 @@ def _opened(tag: str, attributes: dict[str, str | None], parent: _Element) -> _E
     if not element.is_marked and (hints or tag == "form"):
         element.is_marked, element.is_header = True, bool(hints) and hints <= _HEADER_WORDS
         element.may_be_wrapper = not element.is_header
+    element.holder = (parent.holder or parent) if tag in _PROSE or tag in _INLINE else None
     is_article = tag in ("article", "main") or attributes.get("role") == "main"
     in_article = parent.article is not None and parent.article.tag == "article"
     element.article = element if is_article and not in_article else parent.article
@@ -235,8 +243,10 @@ def _settle(elements: list[_Element]) -> None:
         element.is_marked &= not (element.may_be_wrapper and element.has_headline)
         element.parent.has_headline |= element.has_headline and (not element.is_marked or element.article is not None)
         element.parent.lines += 0 if element.is_marked else element.lines
+    kinds = Counter(element.kind for element in elements if element.lines and not element.holder)
     around = {elements[0]: (False, False)}
     for element in elements[1:]:
+        element.has_twin = kinds[element.kind] > 1
         in_furniture, in_header = around[element.parent]
         is_article_header = element.is_header and element.article is not None
         in_furniture |= element.is_marked and not is_article_header
@@ -262,22 +272,42 @@ def _two_means_threshold(values: np.ndarray) -> float:
 
 
 def _content_regions(dense_lines: list[_Line]) -> set[_Element]:
-    """The container with the most dense text, and those siblings of its kind that hold dense text too."""
+    """The container with the most dense text and its dense twins, or their parent if that opens the article."""
     weights, containers = Counter(), {}
     for line in dense_lines:
         if line.element not in containers:
             containers[line.element] = _container(line.element)
         container = containers[line.element]
-        weights[container] += len(line.text) * (_HEADLINE_BONUS if container.has_headline else 1)
+        is_headed = container.has_headline and container.tag not in _PAGE
+        weights[container] += len(line.text) * (_HEADLINE_BONUS if is_headed else 1)
     best = max(weights, key=weights.get)
-    kind = (best.parent, best.tag, best.classes)
-    return {element for element in weights if (element.parent, element.tag, element.classes) == kind}
+    holders = {element.holder for element in containers if element.tag not in _HEADINGS}
+    if best.tag != "article" and best.parent and best.parent in holders and best.parent.tag not in _PAGE:
+        return {best.parent}
+    return {element for element in weights if element.kind == best.kind}
 
 
 def _container(element: _Element) -> _Element:
-    """The declared article around an element, or else the nearest element that groups several blocks."""
-    if element.article:
+    """The declared article around an element, or else what holds it. Wrappers of single blocks are passed over."""
+    if element.article and element.article.tag == "article":
         return element.article
-    while element.parent and (element.tag in _PROSE or element.tag in _INLINE or element.lines < 2):
+    element = element.holder or element
+    while element.parent and element.lines < 2 and (element.has_twin or element.parent.lines < 2):
         element = element.parent
     return element
+
+
+def _article(lines: list[_Line], regions: set[_Element]) -> list[_Line]:
+    """The lines of the regions, after a headline that stands just before them.
+
+    Where the article lies loose in the page's body, it runs from the body's first own paragraph to its last.
+    """
+    inside = [number for number, line in enumerate(lines) if line.element.lies_in(regions)]
+    holders = ((number, lines[number].element.holder) for number in inside)
+    if loose := [number for number, holder in holders if holder in regions and holder.tag in _PAGE]:
+        if 2 * sum(len(lines[number].text) for number in loose) > sum(len(lines[number].text) for number in inside):
+            inside = [number for number in inside if loose[0] <= number <= loose[-1]]
+    if not inside or any(region.has_headline for region in regions):
+        return [lines[number] for number in inside]
+    before = lines[max(inside[0] - _RADIUS, 0) : inside[0]]
+    return [line for line in before if line.element.tag == "h1"][-1:] + [lines[number] for number in inside]

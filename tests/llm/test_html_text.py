@@ -32,6 +32,10 @@ LAYOUTS = {
         "</h1>", "</h1></header>"
     ),
     "divs as paragraphs": f"{LINKS}<div>{ARTICLE.replace('p>', 'div>')}</div>{LINKS}",
+    "loose in the body": f"<div>{LINKS}</div><div>{SENTENCE}</div>{ARTICLE}<div>{SENTENCE}</div>",
+    "headline apart": f"{LINKS}<div class=a>{ARTICLE.replace('</h1>', '</h1></div><div class=b>')}</div>{CHATTER}",
+    "sections": f"{LINKS}<main>{ARTICLE.replace('<p>Short', '<section><p>Short')}</section></main>",
+    "comments inside main": f"{LINKS}<main><div class=a>{ARTICLE}</div><div class=b>{CHATTER}</div></main>",
     "unclosed paragraphs": f"{LINKS}<div>{ARTICLE.replace('</p>', '').replace('<p>', '<p><b>')}</div><footer>Bye",
 }
 
@@ -49,11 +53,12 @@ def test_the_article_and_nothing_else_is_kept(layout):
         ("<p> un<b>bro</b>ken,\n\t<a href=x>linked</a><br>on </p><p>next</p>", "unbroken, linked on next"),
         ("<p>seen<span hidden> not</span><span style='display: none'> not</span></p>", "seen"),
         ("<p>before<![odd[ x ]]> after</p>", "before after"),
+        (f"<div class=a>{SENTENCE}</div>{LINKS}<div class=b><p>{BLOCKS[1]}</p></div>", BLOCKS[1]),
         ("no markup at all", "no markup at all"),
         (f"<nav>{LINKS}</nav><footer>{SENTENCE}</footer>", ""),
         ("<div>" * 50_000 + "deep" + "</span>" * 50_000, "deep"),
     ],
-    ids=["references", "inline", "hidden", "marked section", "plain", "only furniture", "deep"],
+    ids=["references", "inline", "hidden", "marked section", "one paragraph", "plain", "only furniture", "deep"],
 )
 def test_text_is_decoded_and_spaced(page, text):
     assert main_text(page) == text
