@@ -50,24 +50,6 @@ class LanguageModel:
     weights: np.ndarray
     temperature: float = 1.0
 
-    @classmethod
-    def fit(cls, docs: DataFrame, max_examples: int = 20_000, learner: Ftrl = Ftrl()) -> LanguageModel:
-        """Learn from the ``text`` and ``lang`` of the rows that have a label and a letter.
-
-        At most ``max_examples`` distinct whole texts, but one per language and trainer, are chosen by their hash,
-        in equal numbers per language where it has that many. Without any such row the model knows no language.
-        """
-        labelled = docs.select("text", "lang").where(F.col("lang").isNotNull() & has_letter())
-        counts = _language_counts(labelled)
-        model = cls(list(counts), _idf(labelled, sum(counts.values())), np.zeros((len(counts), _FEATURES), np.float32))
-        if not counts:
-            return model
-        trainers = math.ceil(min(sum(counts.values()), max_examples) / _EXAMPLES_PER_TRAINER)
-        sample = materialize(_sample(labelled, counts, max_examples, trainers), "examples")
-        calibrates = F.col("rank") % _CALIBRATION_STRIDE == 0
-        model = replace(model, weights=model._learned_weights(sample.where(~calibrates), trainers, learner))
-        return replace(model, temperature=model._temperature(sample.where(calibrates)))
-
     def predict(self, docs: DataFrame) -> DataFrame:
         """Each row with ``lang_pred`` and its calibrated probability ``score``, which replace columns of those names.
 
@@ -77,7 +59,7 @@ class LanguageModel:
 
         @F.arrow_udf("lang_pred string, score double")
         def classify(texts: pa.Array) -> pa.Array:
-            chances = softmax(self._logits(texts) / self.temperature)
+            chances = softmax(self.logits(texts) / self.temperature)
             names = pa.array(self.languages, pa.string()).take(chances.argmax(axis=1))
             return pa.StructArray.from_arrays([names, chances.max(axis=1)], ["lang_pred", "score"])
 
@@ -87,53 +69,40 @@ class LanguageModel:
         # A generator keeps Spark from copying the call into later filters, which would classify twice.
         return docs.drop("lang_pred", "score").select("*", F.inline(F.array(verdict)))
 
-    def _vectors(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def vectors(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Rows, features and values of the texts' sublinear TF-IDF vectors of unit length."""
         rows, features, counts = _ngram_counts(texts)
         values = (1 + np.log(counts, dtype=np.float32)) * self.idf[features]
         return rows, features, values / np.sqrt(np.bincount(rows, values**2), dtype=np.float32)[rows]
 
-    def _logits(self, texts: pa.Array) -> np.ndarray:
+    def logits(self, texts: pa.Array) -> np.ndarray:
+        """The uncalibrated evidence for each language, one row per text."""
         logits = np.zeros((len(texts), len(self.languages)))
         for chunk in text_slices(texts, _CHUNK_BYTES):
-            rows, features, values = self._vectors(texts[chunk])
+            rows, features, values = self.vectors(texts[chunk])
             firsts = run_offsets(rows)[:-1]
             for language, weights in enumerate(self.weights):
                 logits[chunk.start + rows[firsts], language] = np.add.reduceat(values * weights[features], firsts)
         return logits
 
-    def _learned_weights(self, examples: DataFrame, trainers: int, learner: Ftrl) -> np.ndarray:
-        def train(share: pa.Table) -> pa.Table:
-            vectors, is_seen = [], np.zeros(_FEATURES, bool)
-            for chunk in text_chunks(share.sort_by([("rank", "ascending"), ("label", "ascending")]).to_batches()):
-                rows, features, values = self._vectors(chunk["text"])
-                is_seen[features] = True
-                edges = pairwise(np.searchsorted(rows, np.arange(len(chunk) + 1)))
-                vectors += [(features[a:b], values[a:b], y) for (a, b), y in zip(edges, chunk["label"].to_pylist())]
-            compact, seen = np.cumsum(is_seen, dtype=np.int32) - 1, np.flatnonzero(is_seen)
-            vectors = [(compact[features], values, label) for features, values, label in vectors]
-            z, n = learner.train(vectors, len(seen), len(self.languages))
-            return pa.table({"feature": seen, "z": list(z), "n": list(n)})
-
-        states = Buckets(examples, "trainer", trainers).apply(train, "feature bigint, z array<float>, n array<float>")
-        cells = states.select("feature", F.posexplode(F.arrays_zip("z", "n")).alias("label", "state"))
-        means = cells.groupBy("feature", "label").agg(
-            *((F.sum(F.col("state")[name]) / trainers).cast("float").alias(name) for name in ("z", "n"))
-        )
-        active = means.where(F.abs("z") > learner.l1).toArrow()
-        labels, features, z, n = (active[name].to_numpy() for name in ("label", "feature", "z", "n"))
-        weights = np.zeros_like(self.weights)
-        weights[labels, features] = learner.weights(z, n)
-        return weights
-
-    def _temperature(self, examples: DataFrame) -> float:
-        @F.arrow_udf("array<double>")
-        def logits_of(texts: pa.Array) -> pa.Array:
-            return pa.array(list(self._logits(texts)), pa.list_(pa.float64()))
-
-        scored = examples.select("label", logits_of("text").alias("logits")).toArrow()
-        logits = np.array(scored["logits"].to_pylist()).reshape(-1, len(self.languages))
-        return fit_temperature(logits, scored["label"].to_numpy())
+
+def train_language_model(docs: DataFrame, max_examples: int = 20_000, learner: Ftrl = Ftrl()) -> LanguageModel:
+    """Learn from the ``text`` and ``lang`` of the rows that have a label and a letter.
+
+    At most ``max_examples`` distinct whole texts, but one per language and trainer, are chosen by their hash,
+    in equal numbers per language where it has that many. Without any such row the model knows no language.
+    """
+    labelled = docs.select("text", "lang").where(F.col("lang").isNotNull() & has_letter())
+    counts = _language_counts(labelled)
+    idf = _idf(labelled, sum(counts.values()))
+    model = LanguageModel(list(counts), idf, np.zeros((len(counts), _FEATURES), np.float32))
+    if not counts:
+        return model
+    trainers = math.ceil(min(sum(counts.values()), max_examples) / _EXAMPLES_PER_TRAINER)
+    sample = materialize(_sample(labelled, counts, max_examples, trainers), "examples")
+    calibrates = F.col("rank") % _CALIBRATION_STRIDE == 0
+    model = replace(model, weights=_learned_weights(model, sample.where(~calibrates), trainers, learner))
+    return replace(model, temperature=_temperature(model, sample.where(calibrates)))
 
 
 def has_letter() -> Column:
@@ -197,3 +166,38 @@ def _sample(labelled: DataFrame, counts: dict[str, int], max_examples: int, trai
         .where(F.col("rank") <= quota)
     )
     return drawn.join(F.broadcast(ranked), ["label", "draw"]).drop("draw").distinct()
+
+
+def _learned_weights(model: LanguageModel, examples: DataFrame, trainers: int, learner: Ftrl) -> np.ndarray:
+    def train(share: pa.Table) -> pa.Table:
+        vectors, is_seen = [], np.zeros(_FEATURES, bool)
+        for chunk in text_chunks(share.sort_by([("rank", "ascending"), ("label", "ascending")]).to_batches()):
+            rows, features, values = model.vectors(chunk["text"])
+            is_seen[features] = True
+            edges = pairwise(np.searchsorted(rows, np.arange(len(chunk) + 1)))
+            vectors += [(features[a:b], values[a:b], y) for (a, b), y in zip(edges, chunk["label"].to_pylist())]
+        compact, seen = np.cumsum(is_seen, dtype=np.int32) - 1, np.flatnonzero(is_seen)
+        vectors = [(compact[features], values, label) for features, values, label in vectors]
+        z, n = learner.train(vectors, len(seen), len(model.languages))
+        return pa.table({"feature": seen, "z": list(z), "n": list(n)})
+
+    states = Buckets(examples, "trainer", trainers).apply(train, "feature bigint, z array<float>, n array<float>")
+    cells = states.select("feature", F.posexplode(F.arrays_zip("z", "n")).alias("label", "state"))
+    means = cells.groupBy("feature", "label").agg(
+        *((F.sum(F.col("state")[name]) / trainers).cast("float").alias(name) for name in ("z", "n"))
+    )
+    active = means.where(F.abs("z") > learner.l1).toArrow()
+    labels, features, z, n = (active[name].to_numpy() for name in ("label", "feature", "z", "n"))
+    weights = np.zeros_like(model.weights)
+    weights[labels, features] = learner.weights(z, n)
+    return weights
+
+
+def _temperature(model: LanguageModel, examples: DataFrame) -> float:
+    @F.arrow_udf("array<double>")
+    def logits_of(texts: pa.Array) -> pa.Array:
+        return pa.array(list(model.logits(texts)), pa.list_(pa.float64()))
+
+    scored = examples.select("label", logits_of("text").alias("logits")).toArrow()
+    logits = np.array(scored["logits"].to_pylist()).reshape(-1, len(model.languages))
+    return fit_temperature(logits, scored["label"].to_numpy())

@@ -9,7 +9,7 @@ from daymark.llm.documents import identified, or_empty, read_corpus
 from daymark.llm.exact_dedup import exact_duplicates, normalized_text
 from daymark.llm.html_text import extract_main_text
 from daymark.llm.jaccard import JaccardJoin
-from daymark.llm.language import LanguageModel
+from daymark.llm.language import train_language_model
 from daymark.llm.line_dedup import apply_keep_bitmaps, keep_bitmaps
 from daymark.llm.mixing import Mix, Source
 from daymark.llm.sharding import assign_shards
@@ -93,7 +93,7 @@ def language_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's language according to a model that has not seen a quarter of them."""
     is_held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     docs = read_corpus(spark, sf_dir, "documents").withColumn("held_out", is_held_out)
-    model = LanguageModel.fit(docs.where(~F.col("held_out")))
+    model = train_language_model(docs.where(~F.col("held_out")))
     return model.predict(docs).select("doc_id", "held_out", "lang_pred", "score")
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from daymark.llm.documents import read_corpus
 from daymark.llm.ftrl import Ftrl, fit_temperature, softmax
-from daymark.llm.language import LanguageModel
+from daymark.llm.language import train_language_model
 from daymark.llm.queries import language_predictions
 from tests.llm.corpora import by_id, docs_of, table_of, with_clashes
 
@@ -20,7 +20,7 @@ SENTENCES = {
 def model(spark):
     rows = [(None, text, lang) for lang, texts in SENTENCES.items() for text in texts * 2]
     unusable = [(None, None, "xx"), (None, "123", "yy"), (None, "no label", None)]
-    return LanguageModel.fit(with_clashes(table_of(spark, "documents", rows + unusable)))
+    return train_language_model(with_clashes(table_of(spark, "documents", rows + unusable)))
 
 
 def test_held_out_documents_are_recognised_with_honest_scores(spark, sample_dir):
@@ -55,7 +55,7 @@ def test_repeated_rows_pass_through(spark, model):
 
 def test_without_labels_everything_is_undetermined(spark):
     docs = docs_of(spark, ["some text"])
-    assert by_id(LanguageModel.fit(docs).predict(docs), "lang_pred", "score") == {0: ("und", 0)}
+    assert by_id(train_language_model(docs).predict(docs), "lang_pred", "score") == {0: ("und", 0)}
 
 
 def test_the_lasso_penalty_zeroes_useless_weights():
