@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from daymark.llm.decontamination import find_contamination
 from daymark.llm.documents import DOCUMENT_COLUMNS, identified, read_corpus
 from daymark.llm.jaccard import JaccardJoin
-from daymark.llm.language import LanguageModel, has_letter
+from daymark.llm.language import has_letter, train_language_model
 from daymark.llm.mixing import Mix
 from daymark.llm.queries import SHARDS, cycling_weights
 from daymark.llm.sharding import assign_shards, write_shards
@@ -33,7 +33,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     letter stay.
     """
     docs = docs.select(*DOCUMENT_COLUMNS)
-    model = LanguageModel.fit(docs)
+    model = train_language_model(docs)
     if not model.languages:
         return docs.where(has_letter())
     accepted = model.predict(docs).where(F.col("score") >= LEAST_LANGUAGE_SCORE)
