@@ -46,28 +46,41 @@ def match_listings_by_name(master: DataFrame, threshold: float = 0.7, miss_rate:
     size = listings.count()
     rows_per_band, bands = _banding(size, threshold, miss_rate)
     hashes = F.transform(trigrams(F.col("name")), lambda gram: F.xxhash64(gram))
-    signed = materialize(names.withColumn("buckets", _band_keys(hashes, rows_per_band, bands)), "name-bands")
-
-    nse, bse = (
-        signed.where(F.col("market") == market).select(
-            F.col("name").alias(f"{market}_name"), F.explode("buckets").alias("bucket")
-        )
-        for market in (NSE, BSE)
-    )
-    candidates = balanced_join(nse, bse, ["bucket"], size * bands).drop("bucket").distinct()
+    signature = {"id": F.xxhash64("name"), "size": F.size(hashes), "buckets": _band_keys(hashes, rows_per_band, bands)}
+    candidates = _candidates(materialize(names.withColumns(signature), "name-bands"), threshold, size * bands)
     left, right = trigrams(F.col("nse_name")), trigrams(F.col("bse_name"))
     similarity = F.size(F.array_intersect(left, right)) / F.size(F.array_union(left, right))
     similar = candidates.withColumn("similarity", similarity).where(F.col("similarity") >= threshold)
 
     pairs = materialize(similar, "name-pairs")
     for market in (NSE, BSE):
-        side = listings.where(F.col("market") == market).drop("market")
-        side = side.toDF(*(f"{market}_{name}" for name in side.columns))
-        pairs = balanced_join(side, pairs, [f"{market}_name"])
+        pairs = balanced_join(_side(listings, market), pairs, [f"{market}_name"])
     same_isin = (F.col("nse_isin") == F.col("bse_isin")) & ~F.col("nse_isin").isin(*PLACEHOLDER_ISINS)
     return pairs.select("nse_code", "bse_code", "similarity", same_isin.alias("same_isin"))
 
 
+def _candidates(signed: DataFrame, threshold: float, max_rows: int) -> DataFrame:
+    """The ``nse_name`` and ``bse_name`` that share a bucket and whose set sizes allow the threshold.
+
+    Only a name's hash and size go through the shuffle of each band. Were two hashes equal, both names would be tried.
+    """
+    nse, bse = (
+        _side(signed, market).select(f"{market}_id", f"{market}_size", F.explode(f"{market}_buckets").alias("bucket"))
+        for market in (NSE, BSE)
+    )
+    can_match = F.least("nse_size", "bse_size") / F.greatest("nse_size", "bse_size") >= threshold
+    ids = balanced_join(nse, bse, ["bucket"], max_rows).where(can_match).select("nse_id", "bse_id").distinct()
+    for market in (NSE, BSE):
+        ids = ids.join(_side(signed.select("market", "id", "name"), market), f"{market}_id")
+    return ids.select("nse_name", "bse_name")
+
+
+def _side(rows: DataFrame, market: str) -> DataFrame:
+    """One market's rows, with its name before those of their columns."""
+    side = rows.where(F.col("market") == market).drop("market")
+    return side.toDF(*(f"{market}_{name}" for name in side.columns))
+
+
 def _banding(name_count: int, threshold: float, miss_rate: float) -> tuple[int, int]:
     """Hashes per band and number of bands.
 
@@ -86,10 +99,11 @@ def _band_keys(gram_hashes: Column, rows_per_band: int, bands: int) -> Column:
     @F.arrow_udf("array<bigint>")
     def sign(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            keys = []
-            for grams in batch:
-                minima = np.multiply.outer(grams.values.to_numpy().view(np.uint64), multipliers).min(axis=0)
-                keys.append((minima * multipliers).reshape(bands, rows_per_band).sum(axis=1).view(np.int64))
-            yield pa.array(keys, pa.list_(pa.int64()))
+            grams, offsets = batch.flatten().to_numpy().view(np.uint64), batch.offsets.to_numpy()
+            keys = np.zeros((len(batch), bands), np.uint64)
+            for number, multiplier in enumerate(multipliers):
+                minima = np.minimum.reduceat(grams * multiplier, offsets[:-1] - offsets[0])
+                keys[:, number // rows_per_band] += minima * multiplier
+            yield pa.ListArray.from_arrays(np.arange(len(batch) + 1) * bands, keys.view(np.int64).ravel())
 
     return sign(gram_hashes)

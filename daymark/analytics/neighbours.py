@@ -1,12 +1,18 @@
 """Finding the funds that move most alike, without comparing every fund with every other.
 
 A centred return series scaled to length 1 is a *shape*, and the dot product of two shapes is their
-correlation. Shapes are filed under the nearest of a sample of them, and each searches only its closest
-few cells. How many it takes is measured on a second sample, whose true neighbours cost one linear pass.
+correlation. Shapes are filed in *cells* around centres learned by k-means. Each first searches its own cell,
+and is done if nothing could be much better than what it found. The others go on to every cell whose centre is
+at most some *reach* times as far as their own, so a shape in a clear cluster probes few and a lone one many.
+The reach is measured on a sample, whose true neighbours cost one linear pass.
 """
 
+from __future__ import annotations
+
+import logging
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -16,19 +22,22 @@ from pyspark.sql import functions as F
 from daymark.operators.skew import salted_join
 from daymark.storage.scratch import materialize
 
-_MAX_CELLS = 16_384
+_log = logging.getLogger(__name__)
+
+_TRAINING_ROUNDS = 2
 _TRIAL_SHAPES = 256
-_SEARCHERS_PER_GROUP = 20_000
-_SEARCHERS_PER_PRODUCT = 512
+_REACHES = [1.0, *(1 + 0.01 * 1.25**step for step in range(24)), math.inf]
+_SHAPES_PER_PRODUCT = 512
 
 
 def most_correlated(
-    series: DataFrame, count: int = 5, tolerance: float = 0.03, target: float = 0.97
+    series: DataFrame, count: int = 5, tolerance: float = 0.03, target: float = 0.97, group_size: int = 4096
 ) -> DataFrame:
     """For each ``code`` whose ``series`` varies, the ``count`` others that correlate most with it.
 
     Reported correlations are exact. The search is widened until, in the trial, a ``target`` share of the
-    places is within ``tolerance`` of the best possible.
+    places is within ``tolerance`` of the best possible. However crowded a cell is, a task compares only about
+    ``group_size`` of its searchers with as many of its members at a time.
     """
     shapes = materialize(_shapes(series), "shapes")
     # A code can be its own best match, hence one more. Further copies of a shape could never place.
@@ -36,19 +45,14 @@ def most_correlated(
     copy_no = F.row_number().over(Window.partitionBy("shape_id").orderBy("code"))
     members = materialize(shapes.withColumn("copy_no", copy_no).where(F.col("copy_no") <= wanted), "members")
     searchers = members.where(F.col("copy_no") == 1)
+    cells = _Cells.learn(members, searchers, group_size)
 
-    shape_count = searchers.count()
-    cell_count = min(math.isqrt(shape_count), _MAX_CELLS)
-    centres = _sample(searchers, shape_count, cell_count, seed=1)
-    trial = _sample(shapes, shapes.count(), _TRIAL_SHAPES, seed=2)
-    probes = _cells_to_probe(members, centres, trial, wanted, tolerance, target)
-
-    found = materialize(_search(searchers, members, centres, probes, shape_count, wanted), "matches")
-    # Shapes whose cells held too few others look in all cells.
-    complete = found.where(F.size("matches") == wanted)
-    isolated = searchers.join(complete, "shape_id", "left_anti")
-    if isolated_count := isolated.count():
-        found = complete.unionByName(_search(isolated, members, centres, cell_count, isolated_count, wanted))
+    found = materialize(cells.search(searchers, 1.0, wanted), "matches")
+    done = found.where(F.array_min("matches.correlation") >= 1 - tolerance)
+    remaining = materialize(searchers.join(done, "shape_id", "left_anti"), "searchers")
+    trial = _sample(remaining, _TRIAL_SHAPES, seed=2)
+    if len(trial) and (reach := cells.needed_reach(trial, wanted, tolerance, target)) > 1:
+        found = done.unionByName(cells.search(remaining, reach, wanted))
 
     others = F.slice(F.filter("matches", lambda match: match.other_code != F.col("code")), 1, count)
     placed = salted_join(shapes.select("code", "shape_id"), found, ["shape_id"], "inner").select(
@@ -77,84 +81,128 @@ def _shapes(series: DataFrame) -> DataFrame:
     return shapes.withColumn("shape_id", F.md5(digits.cast("string")))
 
 
-def _sample(shapes: DataFrame, total: int, size: int, seed: int) -> np.ndarray:
-    draw = F.pmod(F.xxhash64("code", F.lit(seed)), F.lit(2**32)) / 2**32
-    picked = shapes.where(draw * total < 2 * size + 32).orderBy(draw, "code").limit(size)
+def _sample(shapes: DataFrame, size: int, seed: int) -> np.ndarray:
+    picked = shapes.orderBy(F.xxhash64("code", F.lit(seed)), "code").limit(size)
     return np.array([row.shape for row in picked.select("shape").collect()])
 
 
-def _cells_to_probe(
-    members: DataFrame, centres: np.ndarray, trial: np.ndarray, wanted: int, tolerance: float, target: float
-) -> int:
-    """The fewest cells at which the trial shapes find nearly what they would find in all cells."""
-    every_cell = len(centres)
-    if every_cell <= 1:
-        return every_cell
-    widths = sorted({min(math.ceil(1.5**step), every_cell) for step in range(2 * every_cell.bit_length())})
-
-    def search_at_every_width(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cell_rank = np.argsort(np.argsort(-trial @ centres.T, axis=1), axis=1)
-        for batch in batches:
-            shapes = _matrix(batch["shape"])
-            correlations, reach = trial @ shapes.T, cell_rank[:, _top(shapes, centres, 1)[0][:, 0]]
-            for width in widths:
-                best = -np.sort(-np.where(reach < width, correlations, -np.inf), axis=1)[:, :wanted]
-                trial_no = np.repeat(np.arange(len(trial)), best.shape[1])
-                yield pa.record_batch(
-                    {"width": np.full(best.size, width), "trial_no": trial_no, "correlation": best.ravel()}
-                )
-
-    correlation = F.col("correlation")
-    found = members.select("shape").mapInArrow(
-        search_at_every_width, "width bigint, trial_no bigint, correlation double"
-    )
-    place = F.row_number().over(Window.partitionBy("width", "trial_no").orderBy(correlation.desc()))
-    places = found.withColumn("place", place).where(F.col("place") <= wanted).where(F.col("place") > 1)
-    is_close = correlation >= F.max(correlation).over(Window.partitionBy("trial_no", "place")) - tolerance
-    shares = places.withColumn("hit", is_close.cast("int")).groupBy("width").agg(F.avg("hit").alias("share"))
-    return shares.where(F.col("share") >= target).agg(F.min("width")).first()[0] or every_cell
+@dataclass(frozen=True)
+class _Cells:
+    """Members ``filed`` by ``cell``. There are as many ``centres``, with their ``sizes``, as the root of the shapes."""
+
+    filed: DataFrame
+    centres: np.ndarray
+    sizes: np.ndarray
+    group_size: int
+
+    @classmethod
+    def learn(cls, members: DataFrame, distinct: DataFrame, group_size: int) -> _Cells:
+        centres = _sample(distinct, math.isqrt(distinct.count()), seed=1)
+        for _ in range(_TRAINING_ROUNDS if len(centres) else 0):
+            sums = (F.sum(F.get("shape", day)) for day in range(centres.shape[1]))
+            for cell, *total in distinct.groupBy(_nearest_cell(centres)).agg(*sums).collect():
+                centres[cell] = np.divide(total, np.linalg.norm(total) or 1)
+        filed = materialize(members.select("code", "shape", _nearest_cell(centres).alias("cell")), "cells")
+        return cls(filed, centres, _counts_by_cell(filed, len(centres)), group_size)
+
+    def search(self, searchers: DataFrame, reach: float, wanted: int) -> DataFrame:
+        """Each searching shape's best ``matches`` among the members of the cells within its ``reach``."""
+
+        def compare(asking: pa.Table, filed: pa.Table) -> pa.Table:
+            picks, correlations = _top(_matrix(asking["shape"]), _matrix(filed["shape"]), wanted)
+            return pa.table(
+                {
+                    "shape_id": asking["shape_id"].take(np.repeat(np.arange(len(picks)), picks.shape[1])),
+                    "correlation": np.clip(correlations.ravel(), -1, 1),
+                    "other_code": filed["code"].take(picks.ravel()),
+                }
+            )
+
+        asking, filed = (rows.groupBy("cell", "row", "column") for rows in self.tiles(searchers, reach, wanted))
+        types = "shape_id string, correlation double, other_code string"
+        candidates = asking.cogroup(filed).applyInArrow(compare, types)
+        place = F.row_number().over(Window.partitionBy("shape_id").orderBy(F.desc("correlation"), "other_code"))
+        best = candidates.withColumn("place", place).where(F.col("place") <= wanted)
+        matches = F.sort_array(F.collect_list(F.struct("place", "other_code", "correlation")))
+        return best.groupBy("shape_id").agg(matches.alias("matches"))
+
+    def tiles(self, searchers: DataFrame, reach: float, wanted: int) -> tuple[DataFrame, DataFrame]:
+        """Cut each ``cell`` into a grid. Its searchers are dealt into rows and its members into columns."""
+        probed = _cells_within(self.centres, self.sizes, reach, wanted)
+        probing = materialize(searchers.select("shape_id", "shape", probed.alias("cell")), "probes")
+        asking = probing.withColumn("cell", F.explode("cell"))
+        visits = _counts_by_cell(asking, len(self.centres))
+        _log.info("comparing %d pairs of %d shapes at a reach of %.2f", visits @ self.sizes, self.sizes.sum(), reach)
+        rows, columns = (-(-counts // self.group_size) for counts in (visits, self.sizes))
+        grid = pa.table({"cell": np.arange(len(visits)), "rows": rows, "columns": columns}).filter(visits > 0)
+
+        def dealt(shapes: DataFrame, key: str, own: str, other: str) -> DataFrame:
+            gridded = shapes.join(F.broadcast(shapes.sparkSession.createDataFrame(grid)), "cell")
+            placed = gridded.withColumn(own, F.pmod(F.hash(key), F.col(f"{own}s")))
+            return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
+
+        return dealt(asking, "shape_id", "row", "column"), dealt(self.filed, "code", "column", "row")
+
+    def needed_reach(self, trial: np.ndarray, wanted: int, tolerance: float, target: float) -> float:
+        """The least reach at which the trial shapes find nearly what they would find in all cells."""
+        centres = self.centres
+
+        def search_at_every_reach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            remoteness = _remoteness(trial, centres)
+            for batch in batches:
+                correlations, needed = trial @ _matrix(batch["shape"]).T, remoteness[:, batch["cell"].to_numpy()]
+                for reach in _REACHES:
+                    best = -np.sort(-np.where(needed <= reach, correlations, -np.inf), axis=1)[:, :wanted]
+                    trial_no = np.repeat(np.arange(len(trial)), best.shape[1])
+                    yield pa.record_batch(
+                        {"reach": np.full(best.size, reach), "trial_no": trial_no, "correlation": best.ravel()}
+                    )
 
+        correlation = F.col("correlation")
+        found = self.filed.mapInArrow(search_at_every_reach, "reach double, trial_no bigint, correlation double")
+        place = F.row_number().over(Window.partitionBy("reach", "trial_no").orderBy(correlation.desc()))
+        places = found.withColumn("place", place).where(F.col("place") <= wanted).where(F.col("place") > 1)
+        is_close = correlation >= F.max(correlation).over(Window.partitionBy("trial_no", "place")) - tolerance
+        shares = places.withColumn("hit", is_close.cast("int")).groupBy("reach").agg(F.avg("hit").alias("share"))
+        return shares.where(F.col("share") >= target).agg(F.min("reach")).first()[0] or math.inf
 
-def _search(
-    searchers: DataFrame, members: DataFrame, centres: np.ndarray, probes: int, searcher_count: int, wanted: int
-) -> DataFrame:
-    """Each searching shape's best ``matches`` among the members of its ``probes`` nearest cells."""
 
-    def nearest_cells(how_many: int) -> Column:
-        @F.arrow_udf("array<bigint>")
-        def cells(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for batch in batches:
-                yield pa.array(list(_top(_matrix(batch), centres, how_many)[0]), pa.list_(pa.int64()))
-
-        return F.explode(cells("shape")).alias("cell")
-
-    def compare(asking: pa.Table, filed: pa.Table) -> pa.Table:
-        picks, correlations = _top(_matrix(asking["shape"]), _matrix(filed["shape"]), wanted)
-        return pa.table(
-            {
-                "shape_id": asking["shape_id"].take(np.repeat(np.arange(len(picks)), picks.shape[1])),
-                "correlation": np.clip(correlations.ravel(), -1, 1),
-                "other_code": filed["code"].take(picks.ravel()),
-            }
-        )
-
-    # A cell's searchers are dealt into groups of bounded size, each of which meets all its members.
-    groups = max(1, math.ceil(searcher_count * probes / max(len(centres), 1) / _SEARCHERS_PER_GROUP))
-    asking = searchers.select(
-        "shape_id", "shape", nearest_cells(probes), F.pmod(F.hash("shape_id"), F.lit(groups)).alias("group")
-    )
-    filed = members.select("code", F.col("shape").alias("shape"), nearest_cells(1)).withColumn(
-        "group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1)))
-    )
-    candidates = (
-        asking.groupBy("cell", "group")
-        .cogroup(filed.groupBy("cell", "group"))
-        .applyInArrow(compare, "shape_id string, correlation double, other_code string")
-    )
-    place = F.row_number().over(Window.partitionBy("shape_id").orderBy(F.desc("correlation"), "other_code"))
-    best = candidates.withColumn("place", place).where(F.col("place") <= wanted)
-    matches = F.sort_array(F.collect_list(F.struct("place", "other_code", "correlation")))
-    return best.groupBy("shape_id").agg(matches.alias("matches"))
+def _counts_by_cell(rows: DataFrame, cells: int) -> np.ndarray:
+    counts = dict(rows.groupBy("cell").count().collect())
+    return np.array([counts.get(cell, 0) for cell in range(cells)], np.int64)
+
+
+def _nearest_cell(centres: np.ndarray) -> Column:
+    @F.arrow_udf("bigint")
+    def nearest(shapes: pa.Array) -> pa.Array:
+        return pa.array(_top(_matrix(shapes), centres, 1)[0][:, 0])
+
+    return nearest("shape")
+
+
+def _cells_within(centres: np.ndarray, sizes: np.ndarray, reach: float, wanted: int) -> Column:
+    """A shape's cells within ``reach``, and as many more of its nearest as it takes to meet ``wanted`` members."""
+
+    @F.arrow_udf("array<bigint>")
+    def cells(shapes: pa.Array) -> pa.Array:
+        pieces = []
+        for start in range(0, len(shapes), _SHAPES_PER_PRODUCT):
+            remoteness = _remoteness(_matrix(shapes.slice(start, _SHAPES_PER_PRODUCT)), centres)
+            nearest_first = np.argsort(remoteness, axis=1)
+            members = sizes[nearest_first]
+            is_needed = (np.sort(remoteness, axis=1) <= reach) | (members.cumsum(axis=1) - members < wanted)
+            is_probed = is_needed & (members > 0)
+            offsets = np.append(0, is_probed.sum(axis=1).cumsum())
+            pieces.append(pa.ListArray.from_arrays(offsets, nearest_first[is_probed]))
+        return pa.concat_arrays(pieces)
+
+    return cells("shape")
+
+
+def _remoteness(shapes: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """How many times as far from each shape each centre is as the nearest one."""
+    distances = np.sqrt(np.maximum(1 - shapes @ centres.T, np.finfo(float).eps))
+    return distances / distances.min(axis=1, keepdims=True)
 
 
 def _matrix(shapes: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -165,8 +213,8 @@ def _top(rows: np.ndarray, others: np.ndarray, count: int) -> tuple[np.ndarray,
     """For each row, the positions of the ``count`` others with the greatest dot product, and the products."""
     count = min(count, len(others))
     picks, products = np.empty((len(rows), count), np.int64), np.empty((len(rows), count))
-    for start in range(0, len(rows) if count else 0, _SEARCHERS_PER_PRODUCT):
-        part = slice(start, start + _SEARCHERS_PER_PRODUCT)
+    for start in range(0, len(rows) if count else 0, _SHAPES_PER_PRODUCT):
+        part = slice(start, start + _SHAPES_PER_PRODUCT)
         block = rows[part] @ others.T
         picks[part] = np.argpartition(-block, count - 1, axis=1)[:, :count]
         products[part] = np.take_along_axis(block, picks[part], axis=1)

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from daymark.analytics.neighbours import most_correlated
+from daymark.analytics.neighbours import _Cells, most_correlated
 from daymark.learning.anomalies import learn_profiles, score_quotes
 from daymark.learning.risk_classes import assign_risk_classes
 from daymark.learning.volume_forecast import volume_examples
@@ -92,6 +92,24 @@ def test_neighbours_are_found_among_noise_and_a_crowd_of_copies(spark):
     check_neighbours(most_correlated(series), codes, matrix)
 
 
+def test_a_crowd_of_near_copies_is_compared_in_small_groups_and_one_cell_each(spark, monkeypatch):
+    groups, searches, tiles = [], [], _Cells.tiles
+
+    def recorded(*arguments):
+        sides = tiles(*arguments)
+        groups.extend(row["count"] for side in sides for row in side.groupBy("cell", "row", "column").count().collect())
+        searches.append(sides[0].select("shape_id").distinct().count())
+        return sides
+
+    monkeypatch.setattr(_Cells, "tiles", recorded)
+    noise = np.random.default_rng(1).normal(size=(1500, 60))
+    matrix = np.vstack([noise[:300], noise[0] + 1e-4 * noise[300:]])
+    codes = [f"F{n}" for n in range(len(matrix))]
+    series = frame(spark, {"code": "string", "series": "array<double>"}, zip(codes, matrix.tolist()))
+    check_neighbours(most_correlated(series, group_size=40), codes, matrix)
+    assert max(groups) < 65 and searches[0] == 1500 and searches[1] < 300
+
+
 @both_tables
 def test_factors_are_the_principal_components(spark, folder):
     _, matrix = recent_series(folder, lambda market: market != "idx")
