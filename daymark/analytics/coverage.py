@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daymark.model import INDEX, INSTRUMENT, QUOTE_KEY
-from daymark.operators.sessions import filter_trading_days, session_dates
+from daymark.operators.asof import context_of
+from daymark.operators.sessions import filter_trading_days, pinned, session_dates
 
 
 def history_coverage(quotes: DataFrame, master: DataFrame) -> DataFrame:
@@ -61,12 +62,14 @@ def gap_spans(quotes: DataFrame, numbered: DataFrame) -> DataFrame:
 def obsolete_fills(history: DataFrame, changes: DataFrame) -> DataFrame:
     """The fills of ``history`` that ``changes``, one row per key, would replace or give another value."""
     day = F.col("quote_date")
-    sessions = session_dates(history)
-    both = history.select(*QUOTE_KEY, F.col("nav").alias("stored")).unionByName(
+    sessions = pinned(session_dates(history))
+    changes = filter_trading_days(changes.where(F.col("market") != INDEX), sessions)
+    stored = context_of(changes, filter_trading_days(history, sessions))
+    both = stored.select(*QUOTE_KEY, F.col("nav").alias("stored")).unionByName(
         changes.select(*QUOTE_KEY, F.col("nav").alias("sent")), allowMissingColumns=True
     )
     with_end = sessions.withColumn("newest", F.max(day).over(Window.partitionBy()))
-    rows = filter_trading_days(both.where(F.col("market") != INDEX), with_end)
+    rows = filter_trading_days(both, with_end)
 
     # On one date the stored row sorts first. Only a sent row can alter the fills up to the next row.
     by_date = Window.partitionBy(INSTRUMENT).orderBy(day, F.col("stored").isNull())

@@ -15,6 +15,9 @@ from daymark.storage.scratch import materialize
 # Sessions in about a month, a quarter and a year.
 TRAILING_SESSIONS = (20, 60, 250)
 
+# The sessions that a snapshot shows side by side.
+RECENT_SESSIONS = 5
+
 
 def top_movers(returns: DataFrame, places: int = 10) -> DataFrame:
     """The biggest gainers and losers of each market and session; equal moves go by code."""
@@ -28,7 +31,9 @@ def top_movers(returns: DataFrame, places: int = 10) -> DataFrame:
     return leaders.select(*table, "place", "code", from_ticks(change, PERCENT).alias("change_pct"))
 
 
-def recent_snapshot(quotes: DataFrame, master: DataFrame, numbered: DataFrame, sessions: int = 5) -> DataFrame:
+def recent_snapshot(
+    quotes: DataFrame, master: DataFrame, numbered: DataFrame, sessions: int = RECENT_SESSIONS
+) -> DataFrame:
     """Each listed instrument's closes on the newest sessions, ``nav_1`` being the latest."""
     navs = [F.max(F.when(F.col("seq") == seq, F.col("nav"))).alias(f"nav_{seq}") for seq in range(1, sessions + 1)]
     recent = last_n_sessions(numbered, sessions)

@@ -1,14 +1,25 @@
 """Market-wide summaries whose partial results merge, so that a dominant market or code is no hot spot."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daymark.model import INSTRUMENT
+from daymark.model import FILL, INSTRUMENT
 from daymark.operators.asof import priced
+from daymark.operators.skew import lookup
+from daymark.storage.scratch import materialize
 
 # 2**14 registers give distinct counts with a standard error of 0.8%.
 _SKETCH_BITS = 14
 
+TABLE_TOTAL_TYPES = {
+    "table_name": "string",
+    "market": "string",
+    "row_count": "bigint",
+    "code_count": "bigint",
+    "fill_count": "bigint",
+    "total": "decimal(28,4)",
+}
+
 
 def monthly_activity(quotes: DataFrame) -> DataFrame:
     """Per market and month, the count of traded quotes and a mergeable sketch of their ``codes``."""
@@ -48,8 +59,10 @@ def most_traded(trades: DataFrame, min_share: float = 0.002) -> DataFrame:
     Counting is exact: after partial aggregation it shuffles one row per instrument and task.
     """
     counts = trades.dropna(subset=INSTRUMENT).groupBy(INSTRUMENT).agg(F.count("*").alias("trade_count"))
+    counts = materialize(counts, "trade-counts")
     totals = counts.groupBy("market").agg(F.sum("trade_count").alias("market_trades"))
-    return counts.join(totals, "market").where(F.col("trade_count") >= min_share * F.col("market_trades"))
+    shares = lookup(counts, totals, ["market"], "inner")
+    return shares.where(F.col("trade_count") >= min_share * F.col("market_trades"))
 
 
 def archive_totals(quotes: DataFrame) -> DataFrame:
@@ -62,3 +75,34 @@ def archive_totals(quotes: DataFrame) -> DataFrame:
         F.sum("nav").cast("decimal(28,4)").alias("nav_sum"),
         F.sum("volume").alias("volume_sum"),
     )
+
+
+def fill_totals(archived: DataFrame) -> DataFrame:
+    """Control totals of the processed archive per market and year, with its fills counted."""
+    return archived.groupBy("market", F.year("quote_date").alias("quote_year")).agg(
+        F.count("*").alias("row_count"),
+        F.count_if(F.col("origin") == FILL).alias("fill_count"),
+        F.max("quote_date").alias("last_date"),
+        F.sum("nav").cast("decimal(28,4)").alias("nav_sum"),
+    )
+
+
+def table_totals(history: DataFrame, master: DataFrame, portfolio: DataFrame) -> DataFrame:
+    """Control totals per table and market. ``total`` adds the history's closes and the portfolio's quantities."""
+
+    def counted(name: str, rows: DataFrame, amount: Column, is_fill: Column) -> DataFrame:
+        market = F.coalesce("market", F.lit("unknown"))
+        return rows.select(F.lit(name), market, "code", amount, is_fill)
+
+    stacked = (
+        counted("history", history, F.col("nav"), F.col("origin") == FILL)
+        .union(counted("master", master, F.lit(None), F.lit(False)))
+        .union(counted("portfolio", portfolio, F.col("qty"), F.lit(False)))
+        .toDF("table_name", "market", "code", "amount", "is_fill")
+    )
+    return stacked.groupBy("table_name", "market").agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("code").alias("code_count"),
+        F.count_if("is_fill").alias("fill_count"),
+        F.sum("amount").cast("decimal(28,4)").alias("total"),
+    )

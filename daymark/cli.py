@@ -8,11 +8,11 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daymark.model import LISTED_MARKETS, MARKETS
-from daymark.plans import archive, fetching, history, master, nightly, portfolio, prices, reports, transfer
+from daymark.model import FUNDS, INDEX, LISTED_MARKETS, MARKETS
+from daymark.plans import fetching, loads, master, nightly, portfolio, prices, reports, transfer
 from daymark.queries.catalog import all_queries
 from daymark.runtime import get_session
-from daymark.sources.inputs import read_inputs, stream_input
+from daymark.sources.inputs import read_if_delivered, read_inputs, stream_input
 from daymark.storage.warehouse import Warehouse
 from daymark.streaming import boards, gate, quotes, trades
 
@@ -60,6 +60,13 @@ class _Commands:
     def inputs(self, *names: str) -> list[DataFrame]:
         return read_inputs(self.spark, self.args.inputs, *names)
 
+    def delivered(self, *names: str) -> list[DataFrame]:
+        return read_if_delivered(self.spark, self.args.inputs, *names)
+
+    def load(self, job: Callable[..., DataFrame], *arguments: object) -> None:
+        job(self.warehouse, *arguments)
+        reports.refresh_stored_views(self.warehouse)
+
     def land(self) -> None:
         """Turn a folder of downloaded files into input tables."""
         transfer.land_downloads(self.spark, self.args.downloads, self.args.inputs, self.args.run_no)
@@ -70,33 +77,39 @@ class _Commands:
 
     def nightly(self) -> None:
         """Run the whole nightly job and refresh the reporting views."""
-        warehouse = self.warehouse
-        cleaned = nightly.run_nightly(warehouse, nightly.Delivery.read(self.spark, self.args.inputs))
-        instruments, ledger = warehouse.pruned_master.read(), warehouse.portfolio.read()
-        reports.refresh_views(warehouse, cleaned, history.stored_sessions(warehouse), instruments, ledger)
+        self.load(nightly.run_nightly, nightly.Delivery.read(self.spark, self.args.inputs))
 
     def convert(self) -> None:
         """Convert price files into increments without merging them."""
-        lines, stored = self.inputs("price_lines", "list_lines"), self.warehouse.processed_archive.read()
-        prices.build_increment(self.warehouse, *lines, stored, self.args.market or MARKETS)
+        warehouse = self.warehouse
+        master.store_delivered_lists(warehouse, *self.delivered("list_lines"))
+        stored = warehouse.instrument_list(FUNDS).read(), warehouse.processed_archive.read(market=INDEX)
+        prices.build_increment(warehouse, *self.inputs("price_lines"), *stored, self.args.market or MARKETS)
+
+    def update_market(self) -> None:
+        """Convert, archive and fill the price files of some markets alone, as when a feed is late."""
+        master.store_delivered_lists(self.warehouse, *self.delivered("list_lines"))
+        self.load(loads.load_price_lines, *self.inputs("price_lines"), self.args.market or MARKETS)
 
     def backfill(self) -> None:
-        """Convert older zipped daily files and anchor-and-offset files."""
-        prices.backfill_from_archives(self.warehouse, *self.inputs("feed_zips"))
-        prices.backfill_from_offset_files(self.warehouse, *self.inputs("offset_files"))
+        """Add older anchor-and-offset files and zipped daily files to the history."""
+        offsets, zips = self.delivered("offset_files", "feed_zips")
+        for job, files in ((loads.load_offset_files, offsets), (loads.load_zipped_files, zips)):
+            if not files.isEmpty():
+                self.load(job, files)
 
     def apply_runs(self) -> None:
         """Apply the runs of typed quotes that the archives don't hold yet."""
-        archive.apply_runs(self.warehouse, *self.inputs("quote_batches"))
+        self.load(loads.load_runs, *self.inputs("quote_batches"))
 
     def load_master(self) -> None:
         """Refresh instrument lists and upsert them into the master."""
-        lines = self.inputs("list_lines", "price_lines")
+        lines = self.delivered("list_lines", "price_lines")
         master.load_master(self.warehouse, *lines, self.args.market or LISTED_MARKETS)
 
     def load_history(self) -> None:
         """Load staged canonical files: in full for a new market, else the increment."""
-        history.load_staged(self.warehouse, *self.inputs("staged_lines"), self.args.market or MARKETS)
+        self.load(loads.load_staged, *self.delivered("staged_lines"), self.args.market or MARKETS)
 
     def reload_portfolio(self) -> None:
         """Reload the portfolio from the statements alone and report control totals."""
@@ -105,13 +118,12 @@ class _Commands:
         warehouse.report("portfolio_totals").replace(totals)
 
     def plan_fetch(self) -> None:
-        """Write the lists of daily files and fund date ranges to download."""
-        stored, as_of = self.warehouse.raw_archive.read(), self.args.as_of
-        fetching.plan_daily_requests(self.warehouse, stored, *self.inputs("price_lines"), as_of)
-        fetching.plan_fund_requests(self.warehouse, stored, *self.inputs("house_pages"), as_of)
+        """Write the lists of daily files and date ranges to download, also for a new warehouse."""
+        master.store_delivered_lists(self.warehouse, *self.delivered("list_lines", "house_pages"))
+        fetching.plan_fetch(self.warehouse, *self.delivered("price_lines"), self.args.as_of)
 
     def export(self) -> None:
-        """Export history, increment, fills, master and calendar as canonical text."""
+        """Export history, increment, fills, master, calendar and derivative codes as canonical text."""
         transfer.export_warehouse(self.warehouse, self.args.output)
 
     def list_superseded(self) -> None:
@@ -124,6 +136,8 @@ class _Commands:
         job, streamed, *static = _STREAMS[self.args.stream]
         arrivals = stream_input(self.spark, self.args.inputs, streamed, self.args.files_per_arrival)
         job(self.warehouse, arrivals, *self.inputs(*static))
+        if job is quotes.refresh_history:
+            reports.refresh_stored_views(self.warehouse)
 
     def list_queries(self) -> None:
         """Print every query with what it returns."""
@@ -141,6 +155,7 @@ _SUBCOMMANDS: dict[Callable[[_Commands], None], Sequence[str]] = {
     _Commands.init: _JOB,
     _Commands.nightly: _JOB,
     _Commands.convert: (*_JOB, "--market"),
+    _Commands.update_market: (*_JOB, "--market"),
     _Commands.backfill: _JOB,
     _Commands.apply_runs: _JOB,
     _Commands.load_master: (*_JOB, "--market"),

@@ -20,8 +20,8 @@ _PART_PATTERNS = {
     "yy": "[0-9]{2}",
     "yyyy": "(?!0000)[0-9]{4}",
 }
-# 9999-12-31 00:00 UTC: later times are not a four-digit year in every zone.
-_LAST_EPOCH_SECOND = 253_402_214_400
+# Far beyond the year 9999, yet small enough that Spark's microseconds do not overflow.
+_CONVERTIBLE_SECONDS = 10**12
 
 
 def parse_date(text: Column, *formats: str) -> Column:
@@ -37,7 +37,7 @@ def epoch_to_date(seconds: Column, zone: str) -> Column:
     """The calendar date in ``zone`` of a time in epoch seconds; null beyond the year 9999."""
     local_seconds = F.unix_seconds(F.from_utc_timestamp(F.timestamp_seconds(seconds), zone))
     day = F.date_from_unix_date(F.floor(local_seconds / SECONDS_PER_DAY).cast("int"))
-    return F.when(seconds.between(0, _LAST_EPOCH_SECOND), day)
+    return F.when(seconds.between(0, _CONVERTIBLE_SECONDS), F.when(day <= date_literal(date.max), day))
 
 
 def date_literal(day: date | None) -> Column:

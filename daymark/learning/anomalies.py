@@ -8,9 +8,11 @@ towards those of the market, the more so the shorter an instrument's record is.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from daymark.model import INDEX, INSTRUMENT, QUOTE_KEY
-from daymark.operators.asof import priced
-from daymark.operators.revisions import before_any_run, newest_quotes, upsert_history, with_run
+from daymark.functions.dates import date_literal
+from daymark.model import INSTRUMENT, QUOTE_KEY
+from daymark.operators.asof import context_of, priced
+from daymark.operators.revisions import newest_quotes, upsert, with_run
+from daymark.operators.sessions import calendar_days, number_sessions, pinned, session_dates
 from daymark.operators.skew import lookup
 from daymark.storage.scratch import materialize
 
@@ -40,7 +42,8 @@ def learn_profiles(history: DataFrame) -> DataFrame:
             deciles[1].alias(f"{name}_centre"),
             ((deciles[2] - deciles[0]) / _DECILE_RANGE).alias(f"{name}_spread"),
         ]
-    own = materialize(priced(_observations(history)).groupBy(INSTRUMENT).agg(*estimates), "profiles")
+    observed = priced(_observations(history, session_dates(history)))
+    own = materialize(observed.groupBy(INSTRUMENT).agg(*estimates), "profiles")
     typical = own.groupBy("market").agg(
         *(F.percentile_approx(f"{name}_spread", 0.5).alias(f"{name}_prior") for name in _MIN_SPREAD)
     )
@@ -61,9 +64,10 @@ def score_quotes(batches: DataFrame, history: DataFrame, profiles: DataFrame) ->
     incoming, and ``volume_z`` the volume. ``score`` is the larger in size. It is null where there is
     nothing to compare with, as for a new instrument.
     """
-    incoming = newest_quotes(with_run(batches))
-    merged = upsert_history(before_any_run(history), incoming)
-    observed = _observations(merged).where(F.col("run_no").isNotNull()).join(profiles, INSTRUMENT, "left")
+    incoming = materialize(newest_quotes(with_run(batches)).select(*QUOTE_KEY, "nav", "volume", "run_no"), "incoming")
+    stored = incoming.limit(0).unionByName(context_of(incoming, priced(history)), allowMissingColumns=True)
+    linked = _observations(upsert(stored, incoming, QUOTE_KEY), session_dates(history, incoming))
+    observed = linked.where(F.col("run_no").isNotNull()).join(profiles, INSTRUMENT, "left")
 
     price_z = (F.col("move") - F.zeroifnull("move_centre")) / F.col("move_spread")
     volume_z = (F.col("log_volume") - F.col("log_volume_centre")) / F.col("log_volume_spread")
@@ -87,10 +91,14 @@ def score_quotes(batches: DataFrame, history: DataFrame, profiles: DataFrame) ->
     )
 
 
-def _observations(quotes: DataFrame) -> DataFrame:
+def _observations(quotes: DataFrame, sessions: DataFrame) -> DataFrame:
     """Add ``prev_nav``, ``log_volume`` and the log price ``move``, scaled to one session as a random walk."""
-    is_session = F.bool_or(F.col("market") == INDEX).cast("int")
-    days = quotes.groupBy("quote_date").agg(F.sum(is_session).over(Window.orderBy("quote_date")).alias("elapsed"))
+    sessions = pinned(sessions)
+    count, newest = sessions.agg(F.count("*"), F.max("quote_date")).first()
+    days = calendar_days(number_sessions(sessions)).select(
+        F.col("cal_date").alias("quote_date"), F.count("seq").over(Window.orderBy("cal_date")).alias("elapsed")
+    )
+    elapsed = F.coalesce("elapsed", F.when(F.col("quote_date") > date_literal(newest), count).otherwise(0))
     nav = F.col("nav")
     earlier = Window.partitionBy(INSTRUMENT).orderBy("quote_date").rowsBetween(Window.unboundedPreceding, -1)
     previous = {
@@ -99,5 +107,5 @@ def _observations(quotes: DataFrame) -> DataFrame:
     }
     sessions_apart = F.greatest(F.col("elapsed") - F.col("prev_elapsed"), F.lit(1))
     move = (F.log(nav) - F.log("prev_nav")) / F.sqrt(sessions_apart)
-    linked = quotes.join(F.broadcast(days), "quote_date").withColumns(previous)
+    linked = quotes.join(F.broadcast(days), "quote_date", "left").withColumn("elapsed", elapsed).withColumns(previous)
     return linked.withColumns({"move": move, "log_volume": F.log("volume")})

@@ -10,6 +10,9 @@ INDEX, NSE, BSE, FUNDS = "idx", "nse", "bse", "mf"
 MARKETS = (INDEX, NSE, BSE, FUNDS)
 LISTED_MARKETS = (NSE, BSE, FUNDS)
 
+# Where a row of the processed archive came from. A staged file gives its kind instead, ``ful`` or ``inc``.
+STORED, OFFSET, ZIP, RUN, FILL = "stored", "offset", "zip", "run", "fill"
+
 BENCHMARK = "BROAD50"
 OPEN_ENDED = "Open Ended"
 BUY, SELL = "Buy", "Sell"
@@ -38,8 +41,9 @@ QUOTE_TYPES = {
     "adjclose": PRICE,
 }
 RUN_QUOTE_TYPES = {**QUOTE_TYPES, "run_no": "bigint"}
-PROCESSED_QUOTE_TYPES = {**QUOTE_TYPES, "is_filled": "boolean"}
+PROCESSED_QUOTE_TYPES = {**QUOTE_TYPES, "origin": "string"}
 MASTER_TYPES = dict.fromkeys([*INSTRUMENT, "inst_name", "isin", "inst_type", "category"], "string")
+HOUSE_TYPES = dict.fromkeys(["market", "house_id", "house_name"], "string")
 TRADE_TYPES = {
     "trade_id": "bigint",
     "channel": "string",

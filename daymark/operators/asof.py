@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from daymark.model import INSTRUMENT
-from daymark.operators.skew import salted
+from daymark.model import INSTRUMENT, QUOTE_KEY
+from daymark.operators.sessions import date_bounds, span_tests
+from daymark.operators.skew import lookup, salted
 
 
 def priced(quotes: DataFrame) -> DataFrame:
@@ -15,8 +16,27 @@ def priced(quotes: DataFrame) -> DataFrame:
 
 def latest_prices(quotes: DataFrame, measures: Sequence[str] = ("nav",)) -> DataFrame:
     """The ``quote_date`` and ``measures`` of each instrument's latest positive quote."""
+    return last_rows(priced(quotes), measures)
+
+
+def last_rows(quotes: DataFrame, measures: Sequence[str], by: Sequence[str] = INSTRUMENT) -> DataFrame:
+    """The ``quote_date`` and ``measures`` of each group's latest quote. Each task shuffles one row per group."""
     latest = (F.max_by(name, "quote_date").alias(name) for name in measures)
-    return priced(quotes).groupBy(INSTRUMENT).agg(F.max("quote_date").alias("quote_date"), *latest)
+    return quotes.groupBy(*by).agg(F.max("quote_date").alias("quote_date"), *latest)
+
+
+def context_of(changes: DataFrame, history: DataFrame, measures: Sequence[str] = ("nav",)) -> DataFrame:
+    """The history of the changed instruments from their first changed date on, and one row each before it.
+
+    Rows older than any change of their market are reduced where they are read, however many instruments changed.
+    """
+    spans = date_bounds(changes).collect()
+    is_earlier, _ = span_tests(spans)
+    stored = history.where(F.col("market").isin([span.market for span in spans])).select(*QUOTE_KEY, *measures)
+    narrowed = stored.where(~is_earlier).unionByName(last_rows(stored.where(is_earlier), measures))
+    changed = lookup(narrowed, date_bounds(changes, INSTRUMENT), INSTRUMENT, "inner")
+    own_day = F.when(F.col("quote_date") >= F.col("first_date"), F.col("quote_date"))
+    return last_rows(changed.withColumn("day", own_day), measures, [*INSTRUMENT, "day"]).drop("day")
 
 
 def with_quote_in_force(

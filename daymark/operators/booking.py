@@ -1,7 +1,8 @@
 """First-in-first-out matching in booking order, where every match is final.
 
-A sell takes the oldest lots that were booked before it and are not dated after it. Because a late
-booking can jump the queue, running sums cannot tell what it gets. The work is split in two:
+A sell takes the oldest lots that were booked before it and are not dated after it. As long as no trade
+is dated before a buy that was booked earlier, that is the plain queue of ``lots`` in booking order. A late
+booking can jump the queue, so for the instruments that have one the work is split in two:
 
 1. Walk through the bookings with just one stock figure per lot date, and note what each sell *draws* from
    each date.
@@ -13,17 +14,16 @@ opening stock that is corrected until it is exact.
 
 import heapq
 from collections.abc import Iterator
-from itertools import groupby
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daymark.model import BUY, INSTRUMENT, SELL
 from daymark.operators.lots import place_on_axis, quantity_units
-from daymark.operators.ordered import OrderedGroups
+from daymark.operators.ordered import MAX, MIN, OrderedGroups
 from daymark.operators.trades import usable_trades
 from daymark.storage.scratch import materialize
 
@@ -38,18 +38,36 @@ _MAX_BLOCKS = 1024
 
 def ledger_as_booked(open_lots: DataFrame, trades: DataFrame) -> OrderedGroups:
     """A ledger of the lots left open so far and the ``trades`` booked since, for the functions of ``lots``."""
-    booked = usable_trades(trades).select(LOT_COLUMNS)
-    in_units = {"units": quantity_units(booked.union(open_lots)), "lot_date": F.col("trade_date")}
-    booked, open_lots = (rows.withColumns(in_units).drop("qty") for rows in (booked, open_lots))
+    booked = usable_trades(trades).select(*LOT_COLUMNS, F.lit(True).alias("is_new"))
+    rows = booked.union(open_lots.withColumn("is_new", F.lit(False))).withColumn("units", quantity_units()).drop("qty")
+    judged = materialize(_with_date_order(rows), "bookings")
+    plain = judged.where("is_in_order").withColumn("lot_date", F.lit(None).cast("date"))
+    queues = plain.drop("is_new", "is_in_order").unionByName(_queues_by_lot_date(judged.where("not is_in_order")))
+    return place_on_axis(OrderedGroups.of(queues, ["lot_date", *INSTRUMENT], ["trade_id"]))
+
+
+def _with_date_order(rows: DataFrame) -> DataFrame:
+    """Add ``is_in_order``: none of the instrument's trades is dated before a buy that was booked earlier."""
+    day = F.col("trade_date")
+    return (
+        OrderedGroups.of(rows, INSTRUMENT, ["trade_id"])
+        .preceding(MAX, newest_lot=F.when(F.col("side") == BUY, day))
+        .overall(MIN, is_in_order=F.coalesce(day >= F.col("newest_lot"), F.lit(True)))
+        .rows()
+        .drop("newest_lot")
+    )
 
-    stock = open_lots.groupBy(*INSTRUMENT, "lot_date").agg(F.sum("units").alias("units"))
+
+def _queues_by_lot_date(judged: DataFrame) -> DataFrame:
+    """All lots and what the sells draw from them, each under its ``lot_date``."""
+    dated = judged.drop("is_in_order").withColumn("lot_date", F.col("trade_date"))
+    stock = dated.where("not is_new").groupBy(*INSTRUMENT, "lot_date").agg(F.sum("units").alias("units"))
+    booked = dated.where("is_new").drop("is_new")
     steps = OrderedGroups.of(_opening_with(stock, booked), INSTRUMENT, ["trade_id"], _MAX_BLOCKS)
     draws = materialize(_draws(steps.ordinary.withColumn("block", F.lit(0))), "draws")
     if steps.blocks is not None:
         draws = draws.unionByName(_draws_of_blocks(steps.blocks))
-
-    queues = open_lots.union(booked.where(F.col("side") == BUY)).unionByName(draws.drop("block"))
-    return place_on_axis(OrderedGroups.of(queues, ["lot_date", *INSTRUMENT], ["trade_id"]))
+    return dated.where(F.col("side") == BUY).drop("is_new").unionByName(draws.drop("block"))
 
 
 def _opening_with(stock: DataFrame, steps: DataFrame) -> DataFrame:
@@ -70,36 +88,47 @@ def _draws_of_blocks(blocks: DataFrame) -> DataFrame:
     empty start. If not, it ends as it began, plus the buys, less all that the block's sells got. The end
     is always the greater of the two, so one number per block is unknown: what its sells got. Starting
     from "all they asked for", that is measured again until it holds. Every pass settles at least one
-    more block, and a few passes usually settle all.
+    more block, and a few passes usually settle all. Only blocks whose opening stock changed are walked again.
     """
     units, side = F.col("units"), F.col("side")
 
     def sold_per_block(sells: DataFrame) -> DataFrame:
         return sells.groupBy(_BLOCK).agg(F.sum(units).alias("sold"))
 
-    from_empty = blocks.where(side == BUY).union(_draws(blocks)).groupBy(*_BLOCK, "lot_date")
+    draws = materialize(_draws(blocks), "draws")
+    from_empty = blocks.where(side == BUY).union(draws).groupBy(*_BLOCK, "lot_date")
     bought, left = F.when(side == BUY, units), F.when(side == BUY, units).otherwise(-units)
     effects = materialize(from_empty.agg(F.sum(bought).alias("bought"), F.sum(left).alias("left")), "effects")
 
-    assumed = sold_per_block(blocks.where(side == SELL))
+    walked_from, assumed = blocks.select(_STOCK).limit(0), sold_per_block(blocks.where(side == SELL))
     while True:
         summaries = effects.unionByName(assumed, allowMissingColumns=True).groupBy(INSTRUMENT)
-        stocks = summaries.applyInArrow(_opening_stocks, blocks.select(_STOCK).schema)
-        draws = materialize(_draws(_opening_with(stocks, blocks)), "draws")
-        measured = sold_per_block(draws)
-        if measured.union(assumed).groupBy(measured.columns).count().where("count = 1").isEmpty():
+        stocks = materialize(summaries.applyInArrow(_opening_stocks, walked_from.schema), "stocks")
+        # At most ``_MAX_BLOCKS`` plus one per hot instrument.
+        changed = F.broadcast(materialize(_differing(stocks, walked_from).select(_BLOCK).distinct(), "changed"))
+        rewalked = materialize(_draws(_opening_with(stocks, blocks).join(changed, _BLOCK, "left_semi")), "draws")
+        draws = draws.join(changed, _BLOCK, "left_anti").unionByName(rewalked)
+        measured = materialize(sold_per_block(draws), "sold")
+        if _differing(measured, assumed).isEmpty():
             return draws
-        assumed = measured
+        walked_from, assumed = stocks, measured
+
+
+def _differing(ours: DataFrame, theirs: DataFrame) -> DataFrame:
+    """The rows that only one of two frames of distinct rows has."""
+    return ours.union(theirs).groupBy(ours.columns).count().where("count = 1")
 
 
 def _opening_stocks(summary: pa.Table) -> pa.Table:
     """Carry one instrument's stock from block to block. It is kept as totals up to each lot date."""
-    rows = sorted(summary.to_pylist(), key=itemgetter("block"))
-    dates = sorted({row["lot_date"] for row in rows} - {None})
+    schema = summary.select([*_BLOCK, "lot_date", "left"]).rename_columns(_STOCK).schema
+    dates = sorted(summary["lot_date"].unique().drop_null().to_pylist())
     position = {day: index for index, day in enumerate(dates)}
     stock, openings = np.zeros(len(dates), object), []
-    for key, block in groupby(rows, itemgetter(*_BLOCK)):
-        openings += [(*key, day, units) for day, units in zip(dates, np.diff(stock, prepend=0)) if units]
+    for number in sorted(summary["block"].unique().to_pylist()):
+        block = summary.filter(pc.field("block") == number).to_pylist()
+        held = [(day, units) for day, units in zip(dates, np.diff(stock, prepend=0)) if units]
+        openings.append(pa.Table.from_pylist([dict(block[0], lot_date=day, units=n) for day, n in held], schema))
         bought, left, sold = np.zeros_like(stock), np.zeros_like(stock), 0
         for row in block:
             if row["lot_date"] is None:
@@ -108,8 +137,7 @@ def _opening_stocks(summary: pa.Table) -> pa.Table:
                 bought[position[row["lot_date"]]] = int(row["bought"] or 0)
                 left[position[row["lot_date"]]] = int(row["left"])
         stock = np.maximum(stock + bought.cumsum() - sold, left.cumsum())
-    schema = summary.select([*_BLOCK, "lot_date", "left"]).rename_columns(_STOCK).schema
-    return pa.Table.from_pylist([dict(zip(_STOCK, opening)) for opening in openings], schema)
+    return pa.concat_tables(openings)
 
 
 def _walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

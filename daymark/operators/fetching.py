@@ -2,10 +2,10 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daymark.model import BSE, INDEX, MARKETS, NSE
+from daymark.model import BSE, FUNDS, INDEX, MARKETS, NSE
 from daymark.operators.revisions import REFETCH_DAYS
 from daymark.operators.sessions import date_bounds, filter_trading_days
 
@@ -15,6 +15,13 @@ DAILY_FILE_MARKETS = (INDEX, NSE, BSE)
 # How far back a market without recent quotes starts, and the longest range a fund house serves.
 FIRST_LOAD_YEARS = 11
 MONTHS_PER_REQUEST = 6
+# The most days that are caught up with daily files.
+DAILY_CATCH_UP_DAYS = 183
+
+
+def resume_years(as_of: date) -> tuple[date, date]:
+    """The first and last day on which a stored quote lets its market resume: this year and the last."""
+    return date(as_of.year - 1, 1, 1), date(as_of.year, 12, 31)
 
 
 def resume_dates(quotes: DataFrame, as_of: date, overlap_days: int = REFETCH_DAYS) -> DataFrame:
@@ -23,7 +30,7 @@ def resume_dates(quotes: DataFrame, as_of: date, overlap_days: int = REFETCH_DAY
     A market resumes shortly before its ``last_date`` in this year or the last, to pick up revisions.
     Without such a date it starts afresh.
     """
-    is_recent = F.col("quote_date").between(date(as_of.year - 1, 1, 1), date(as_of.year, 12, 31))
+    is_recent = F.col("quote_date").between(*resume_years(as_of))
     last_dates = date_bounds(quotes.where(is_recent & F.col("market").isin(*MARKETS)))
     markets = quotes.sparkSession.range(1).select(F.explode(F.lit(list(MARKETS))).alias("market"))
     afresh = F.lit(date(as_of.year - FIRST_LOAD_YEARS, 1, 1))
@@ -53,6 +60,21 @@ def backfill_ranges(houses: DataFrame, resume: DataFrame, as_of: date) -> DataFr
     return houses.select("market", "house_id").distinct().join(F.broadcast(ranges), "market").drop("market")
 
 
+def is_beyond_daily_files() -> Column:
+    """A test on ``resume_dates`` for the markets that have daily files but are too far behind to use them."""
+    return F.col("market").isin(*DAILY_FILE_MARKETS) & (F.col("span_days") > DAILY_CATCH_UP_DAYS)
+
+
+def range_requests(shares: DataFrame, houses: DataFrame, resume: DataFrame, as_of: date) -> DataFrame:
+    """The date ranges to request per ``source_id``: each fund house, and each share of a market that is far behind."""
+    codes = shares.select("market", F.col("code").alias("source_id")).distinct()
+    behind = resume.where(is_beyond_daily_files()).select("market", "from_date", F.lit(as_of).alias("to_date"))
+    funds = backfill_ranges(houses, resume, as_of).select(F.lit(FUNDS), "house_id", "from_date", "to_date")
+    span = F.concat_ws("_", *(F.date_format(name, "yyyyMMdd") for name in ("from_date", "to_date")))
+    file_name = F.concat_ws(".", "market", "source_id", span, F.lit("out"))
+    return codes.join(F.broadcast(behind), "market").union(funds).withColumn("file_name", file_name)
+
+
 def missing_feed_days(resume: DataFrame, sessions: DataFrame, received: DataFrame, as_of: date) -> DataFrame:
     """The daily files that were due but are not among the ``received`` markets and dates.
 

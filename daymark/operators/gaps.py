@@ -6,18 +6,15 @@ one and emits the sessions between them. An instrument has one row per date, so
 window here. Indices define the sessions and are never filled.
 """
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from daymark.functions.choices import choose
 from daymark.functions.dates import date_literal
-from daymark.model import INDEX, INSTRUMENT, MEASURES, QUOTE_COLUMNS, QUOTE_KEY
+from daymark.model import FILL, INDEX, INSTRUMENT, MEASURES, QUOTE_COLUMNS, QUOTE_KEY, RUN
+from daymark.operators.asof import last_rows
 from daymark.operators.revisions import before_any_run, with_run
-from daymark.operators.sessions import date_bounds, filter_trading_days, session_dates
-from daymark.operators.skew import lookup
+from daymark.operators.sessions import date_bounds, filter_trading_days, session_dates, span_tests
 
 
 def fill_full_history(quotes: DataFrame) -> DataFrame:
@@ -71,44 +68,40 @@ def fill_runs(history: DataFrame, runs: DataFrame, sessions: DataFrame) -> DataF
 def history_for_gaps(history: DataFrame, spans: list[Row]) -> DataFrame:
     """What filling the markets' date spans needs: the rows within, and one row per instrument before.
 
-    A source may be years old, so older history cannot be skipped. It is reduced where it is read.
+    A source may be years old, so older rows cannot be skipped. They are reduced where they are read.
     """
-    market, day = F.col("market"), F.col("quote_date")
-    earlier, within = [F.lit(False)], [F.lit(False)]
-    for name in sorted({span.market for span in spans}):
-        first = date_literal(min(span.first_date for span in spans if span.market == name))
-        last = date_literal(max(span.last_date for span in spans if span.market == name))
-        earlier.append((market == name) & (day < first))
-        within.append((market == name) & day.between(first, last))
-    latest = (F.max_by(name, day).alias(name) for name in ("quote_date", *MEASURES))
-    seeds = history.where(reduce(or_, earlier)).groupBy(INSTRUMENT).agg(*latest)
-    return history.where(reduce(or_, within)).select(QUOTE_COLUMNS).unionByName(seeds)
-
-
-def as_observed(quotes: DataFrame, *kept: str) -> DataFrame:
+    is_earlier, is_within = span_tests(spans)
+    return history.where(is_within).select(QUOTE_COLUMNS).unionByName(last_rows(history.where(is_earlier), MEASURES))
+
+
+def with_origin(quotes: DataFrame, origin: Column | str, *kept: str) -> DataFrame:
     """Quotes in the shape of the processed archive."""
-    return quotes.select(*QUOTE_COLUMNS, F.lit(False).alias("is_filled"), *kept)
+    return quotes.select(*QUOTE_COLUMNS, F.lit(origin).alias("origin"), *kept)
 
 
 def append_fills(quotes: DataFrame, fills: DataFrame, *kept: str) -> DataFrame:
-    """Observed quotes and fills together, told apart by ``is_filled``."""
-    return as_observed(quotes, *kept).unionByName(
-        fills.select(*QUOTE_COLUMNS, F.lit(True).alias("is_filled"), *kept)
-    )
+    """The quotes of a run and their fills together, told apart by ``origin``."""
+    return with_origin(quotes, RUN, *kept).unionByName(with_origin(fills, FILL, *kept))
+
+
+def marking_fills(archived: DataFrame) -> DataFrame:
+    """Just the quote columns and ``is_filled``."""
+    return archived.select(*QUOTE_COLUMNS, (F.col("origin") == FILL).alias("is_filled"))
 
 
-def expected_grid(increment: DataFrame, sessions: DataFrame) -> DataFrame:
-    """The keys that an increment should cover: its instruments on the sessions that its market spans."""
-    sent = increment.where(F.col("market") != INDEX)
-    spans = lookup(sent.select(INSTRUMENT).distinct(), date_bounds(sent), ["market"])
-    days = spans.select(*INSTRUMENT, F.explode(F.sequence("first_date", "last_date")).alias("quote_date"))
-    return filter_trading_days(days, sessions)
+def expected_grid(increment: DataFrame, sessions: DataFrame, spans: list[Row]) -> DataFrame:
+    """The keys that an increment should cover: its instruments on the sessions in their market's span."""
+    instruments = increment.where(F.col("market") != INDEX).select(INSTRUMENT).distinct()
+    days = F.sequence(*(_by_market(spans, bound).cast("date") for bound in ("first_date", "last_date")))
+    return filter_trading_days(instruments.withColumn("quote_date", F.explode(days)), sessions)
 
 
 def find_gaps(history: DataFrame, increment: DataFrame, sessions: DataFrame) -> DataFrame:
     """The expected keys that neither frame has, including those that no earlier row can fill."""
-    present = history.select(QUOTE_KEY).union(increment.select(QUOTE_KEY))
-    return expected_grid(increment, sessions).join(present, QUOTE_KEY, "left_anti")
+    spans = date_bounds(increment.where(F.col("market") != INDEX)).collect()
+    _, is_within = span_tests(spans)
+    present = history.where(is_within).select(QUOTE_KEY).union(increment.select(QUOTE_KEY))
+    return expected_grid(increment, sessions, spans).join(present, QUOTE_KEY, "left_anti")
 
 
 def _add_fills(rows: DataFrame, run_no: int, spans: list[Row], sessions: DataFrame) -> DataFrame:

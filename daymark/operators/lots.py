@@ -20,19 +20,14 @@ from daymark.operators.trades import usable_trades
 TRADING_ORDER = ("trade_date", "side", "trade_id")
 
 
-def quantity_units(trades: DataFrame) -> Column:
-    """``qty`` as a whole number of ten-thousandths, in a type in which no sum over ``trades`` overflows.
-
-    That is nearly always a machine integer, which is several times faster than a wide decimal.
-    """
-    total = trades.agg(F.sum(F.abs(F.col("qty").cast("double")))).first()[0] or 0
-    kind = "bigint" if total * TICKS_PER_UNIT < 2**61 else "decimal(38,0)"
-    return (F.col("qty") * TICKS_PER_UNIT).cast(kind).alias("units")
+def quantity_units() -> Column:
+    """``qty`` as a whole number of ten-thousandths, in a type in which no sum overflows."""
+    return (F.col("qty") * TICKS_PER_UNIT).cast("decimal(38,0)").alias("units")
 
 
 def build_ledger(trades: DataFrame, keys: Sequence[str] = INSTRUMENT) -> OrderedGroups:
     """The usable trades of each holding in trading order, each placed on the holding's axis."""
-    usable = usable_trades(trades, keys).select(*keys, *TRADING_ORDER, "price", quantity_units(trades))
+    usable = usable_trades(trades, keys).select(*keys, *TRADING_ORDER, "price", quantity_units())
     return place_on_axis(OrderedGroups.of(usable, keys, TRADING_ORDER))
 
 

@@ -33,6 +33,7 @@ SUM = Fold(
     chain=lambda earlier, later: F.coalesce(earlier + later, earlier, later),
 )
 MIN = Fold(over_window=F.min, over_block=lambda value, position: F.min(value), chain=F.least)
+MAX = Fold(over_window=F.max, over_block=lambda value, position: F.max(value), chain=F.greatest)
 LAST_KNOWN = Fold(
     over_window=lambda value: F.last(value, ignorenulls=True),
     over_block=lambda value, position: F.max_by(value, F.when(value.isNotNull(), position)),
@@ -53,10 +54,15 @@ class OrderedGroups:
 
     @classmethod
     def of(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], max_blocks: float = math.inf
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        max_blocks: float = math.inf,
+        max_group_rows: float = math.inf,
     ) -> OrderedGroups:
-        """Count the groups of ``rows`` and cut the hot ones into blocks."""
-        hot = find_hot_keys(rows, keys)
+        """Count the groups of ``rows`` and cut the hot ones into blocks. A low ``max_group_rows`` saves the count."""
+        hot = find_hot_keys(rows, keys, max_group_rows)
         if hot is None:
             return cls(keys, order, rows)
         block_count = min(hot.pieces, max_blocks)

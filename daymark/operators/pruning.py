@@ -1,7 +1,7 @@
 """Rules that take dead instruments out of the master. Their quotes always stay."""
 
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +22,11 @@ class PruningRules:
     flat_days: int = 12
     dead_name: str = "unclaimed"
 
+    def first_day(self, sessions: list[date]) -> date:
+        """The first day on which the rules look at single quotes, as of the newest of the sorted ``sessions``."""
+        recent = sessions[-max(self.volume_from_session, self.stale_sessions) :]
+        return min(recent[0], recent[-1] - timedelta(self.flat_days)) if recent else date.min
+
     def flag_zero_volume(self) -> Column:
         """Nothing was traded before the newest few sessions. Funds report no volume and are exempt."""
         return (F.col("market") != FUNDS) & (F.col("settled_volume") == 0)
@@ -51,15 +56,17 @@ def removal_reasons(
 ) -> DataFrame:
     """One (``reason``, ``market``, ``code``) per rule that fires, from a single pass over cleaned quotes.
 
-    The volume and price rules also report quoted instruments that ``master`` doesn't list.
+    The volume and price rules also report quoted instruments that ``master`` doesn't list. Quotes before
+    ``rules.first_day`` count only by their volume, so rows that total it in ``session_volume`` may stand for them.
     """
+    totalled = F.col("session_volume") if "session_volume" in quotes.columns else F.lit(None)
     is_recent = F.datediff(date_literal(as_of), "quote_date") < rules.flat_days
-    is_settled = F.col("seq") >= rules.volume_from_session
+    settled = F.when(F.col("seq") >= rules.volume_from_session, F.col("volume").cast("decimal(20,0)"))
     activity = (
         quotes.join(F.broadcast(numbered), "quote_date", "left")
         .groupBy(INSTRUMENT)
         .agg(
-            F.sum(F.when(is_settled, F.col("volume").cast("decimal(20,0)"))).alias("settled_volume"),
+            F.sum(F.coalesce(totalled, settled)).alias("settled_volume"),
             F.min("seq").alias("newest_seq"),
             F.min(F.when(is_recent, F.col("nav"))).alias("recent_low"),
             F.max(F.when(is_recent, F.col("nav"))).alias("recent_high"),

@@ -31,6 +31,11 @@ def newest_quotes(quotes: DataFrame) -> DataFrame:
     return best_quotes(quotes, first=["run_no"])
 
 
+def run_numbers(rows: DataFrame) -> list[int]:
+    """The runs that ``rows`` come from, oldest first. There is about one a day."""
+    return sorted(run_no for (run_no,) in rows.select("run_no").distinct().collect())
+
+
 def with_run(batches: DataFrame) -> DataFrame:
     """Just the quote columns and ``run_no``."""
     return batches.select(*QUOTE_COLUMNS, "run_no")

@@ -7,8 +7,9 @@ That is what makes it safe to broadcast them and to number them in one window.
 from collections.abc import Sequence
 from datetime import date
 from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from daymark.functions.dates import date_literal
@@ -21,6 +22,11 @@ def session_dates(*quotes: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, dates).distinct().coalesce(1)
 
 
+def pinned(days: DataFrame) -> DataFrame:
+    """Compute a frame that the calendar bounds once, and keep its rows in the plan for all that use it."""
+    return days.sparkSession.createDataFrame(days.toArrow(), days.schema)
+
+
 def number_sessions(sessions: DataFrame) -> DataFrame:
     """Add ``seq``: 1 on the newest session, 2 on the one before, and so on."""
     return sessions.withColumn("seq", F.row_number().over(Window.orderBy(F.desc("quote_date"))).cast("bigint"))
@@ -64,3 +70,15 @@ def date_bounds(quotes: DataFrame, by: Sequence[str] = ("market",)) -> DataFrame
     return quotes.groupBy(*by).agg(
         F.min("quote_date").alias("first_date"), F.max("quote_date").alias("last_date")
     )
+
+
+def span_tests(spans: list[Row]) -> tuple[Column, Column]:
+    """Tests for quotes before and within the collected ``date_bounds`` of their market. Both reach the scan."""
+    market, day = F.col("market"), F.col("quote_date")
+    earlier, within = [F.lit(False)], [F.lit(False)]
+    for name in sorted({span.market for span in spans}):
+        first = date_literal(min(span.first_date for span in spans if span.market == name))
+        last = date_literal(max(span.last_date for span in spans if span.market == name))
+        earlier.append((market == name) & (day < first))
+        within.append((market == name) & day.between(first, last))
+    return reduce(or_, earlier), reduce(or_, within)

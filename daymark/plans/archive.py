@@ -4,15 +4,27 @@ Each is safe to run again after a stop: a table changes in one commit, and the c
 applied comes last.
 """
 
+from collections.abc import Collection, Iterable, Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daymark.model import INDEX, QUOTE_COLUMNS, QUOTE_KEY
-from daymark.operators.gaps import append_fills, as_observed, fill_gaps, fill_runs
-from daymark.operators.revisions import before_any_run, best_quotes, newest_quotes, upsert_history, with_run
-from daymark.operators.sessions import filter_trading_days
-from daymark.runtime import cached, concurrently
-from daymark.storage.tables import Table
+from daymark.model import INDEX, MARKETS, QUOTE_COLUMNS, QUOTE_KEY, STORED
+from daymark.operators.gaps import append_fills, fill_gaps, fill_runs, with_origin
+from daymark.operators.revisions import (
+    before_any_run,
+    best_quotes,
+    newest_quotes,
+    run_numbers,
+    upsert_history,
+    with_run,
+)
+from daymark.operators.sessions import date_bounds, filter_trading_days, pinned
+from daymark.plans.quarantine import checksum
+from daymark.plans.summaries import last_quotes
+from daymark.runtime import concurrently
+from daymark.storage.tables import Part, Table
 from daymark.storage.warehouse import Warehouse
 
 # Each run in a pass adds a sort to its plan, and each pass rewrites the years that it touches.
@@ -38,29 +50,55 @@ def load_raw_archive(warehouse: Warehouse, quotes: DataFrame) -> None:
 def load_processed_archive(warehouse: Warehouse, quotes: DataFrame, sessions: DataFrame | None = None) -> None:
     """Create the processed archive unless it exists."""
     kept = quotes if sessions is None else filter_trading_days(quotes, sessions)
-    warehouse.processed_archive.create(as_observed(kept))
+    warehouse.processed_archive.create(with_origin(kept, STORED))
 
 
-def upsert_archive(warehouse: Warehouse, batches: DataFrame) -> DataFrame:
+def upsert_archive(warehouse: Warehouse, batches: DataFrame, labels: Sequence[str] = ()) -> DataFrame:
     """Merge the newest version of each key in ``batches`` into the raw archive, and return the archive."""
-    return warehouse.raw_archive.merge(newest_quotes(with_run(batches)), upsert_history)
+    return warehouse.raw_archive.merge(newest_quotes(with_run(batches)), upsert_history, labels)
+
+
+def without_superseded(warehouse: Warehouse, quotes: DataFrame, run_nos: list[int]) -> DataFrame:
+    """The quotes of the sorted ``run_nos`` that no later run in the raw archive has revised."""
+    raw = warehouse.raw_archive
+    later = [run_no for run_no in _runs_in(raw) - set(run_nos) if run_nos and run_no > run_nos[0]]
+    if not later:
+        return quotes
+    first, last = date_bounds(quotes, []).first()
+    revised = raw.read(since=first or date.max, until=last or date.min).where(F.col("run_no").isin(later))
+    compared = quotes.join(revised.select(*QUOTE_KEY, F.col("run_no").alias("revised_in")), QUOTE_KEY, "left")
+    return compared.where(F.coalesce(F.col("revised_in") < F.col("run_no"), F.lit(True))).select(quotes.columns)
 
 
-def apply_increment(warehouse: Warehouse, increment: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Merge an increment and its fills into the processed archive, and return the fills.
+def apply_increment(
+    warehouse: Warehouse, increment: DataFrame, sessions: DataFrame, markets: Iterable[str] = MARKETS
+) -> DataFrame:
+    """Merge the increment of ``markets`` and its fills into the processed archive, and return the fills.
 
     The fills are also stored on their own, and together with the increment as the night's load file. If
     this very increment was the last thing merged, its gaps are closed by now, so the stored fills stand.
     """
-    archive, label = warehouse.processed_archive, _increment_label(increment)
+    archive, label = warehouse.processed_archive, f"increment-{checksum(increment.select(QUOTE_COLUMNS))}"
     if archive.labels()[-1:] == [label]:
-        return warehouse.fills.read()
-    fills = warehouse.fills.replace(fill_gaps(archive.read(), increment, sessions))
-    changes = warehouse.filled_increment.replace(append_fills(increment, fills))
+        return warehouse.fills.read(parts_of(warehouse.fills, markets))
+    made = fill_gaps(_fill_sources(warehouse, increment), increment, sessions)
+    fills = replace_markets(warehouse.fills, made, markets)
+    changes = replace_markets(warehouse.filled_increment, append_fills(increment, fills), markets)
     archive.merge(changes, upsert_history, [label])
     return fills
 
 
+def parts_of(table: Table, markets: Iterable[str]) -> set[Part]:
+    """A table's parts in ``markets``. All four stand for the whole table, with any other market in it."""
+    return {part for part in table.parts() if part.market in markets or set(markets) == set(MARKETS)}
+
+
+def replace_markets(table: Table, rows: DataFrame, markets: Iterable[str]) -> DataFrame:
+    """Store ``rows`` as all that a table holds of ``markets``, and return them."""
+    table.replace_parts(rows, parts_of(table, markets))
+    return table.read(parts_of(table, markets))
+
+
 def apply_run(warehouse: Warehouse, batches: DataFrame, run_no: int) -> None:
     """Apply a single run of ``batches``."""
     apply_runs(warehouse, batches.where(F.col("run_no") == run_no))
@@ -73,52 +111,59 @@ def apply_runs(warehouse: Warehouse, batches: DataFrame) -> None:
     up after a later one is refused.
     """
     applied = _runs_in(warehouse.processed_archive)
-    pending = sorted({row.run_no for row in batches.select("run_no").distinct().collect()} - applied)
-    if pending and applied and pending[0] < max(applied):
-        raise ValueError(f"run {pending[0]} arrived after run {max(applied)} was applied")
+    pending = sorted(set(run_numbers(batches)) - applied)
+    require_in_order(pending, applied)
     for start in range(0, len(pending), RUNS_PER_PASS):
         _apply_pass(warehouse, batches, pending[start : start + RUNS_PER_PASS])
 
 
+def require_in_order(pending: Collection[int], applied: Collection[int]) -> None:
+    if pending and applied and min(pending) < max(applied):
+        raise ValueError(f"run {min(pending)} arrived after run {max(applied)} was applied")
+
+
+def run_labels(run_nos: list[int]) -> list[str]:
+    return [f"{_RUN_LABEL}{run_no}" for run_no in run_nos]
+
+
 def _apply_pass(warehouse: Warehouse, batches: DataFrame, run_nos: list[int]) -> None:
-    archive, run_no = warehouse.processed_archive, F.col("run_no")
-    stored, sent = archive.read(), with_run(batches).where(run_no.isin(run_nos))
-    with cached(_sessions_by_run(stored.withColumn("run_no", F.lit(run_nos[0])), sent)) as sessions:
-        kept = with_run(filter_trading_days(sent, sessions).where(F.col("since_run") <= run_no))
-        runs = best_quotes(kept, [*QUOTE_KEY, "run_no"])
-        fills, _ = concurrently(
-            warehouse.spark,
-            lambda: _log_fills(warehouse, fill_runs(stored, runs, sessions), run_nos),
-            lambda: upsert_archive(warehouse, sent),
-        )
-        changes = newest_quotes(append_fills(kept, fills, "run_no")).drop("run_no")
-        archive.merge(changes, upsert_history, _run_labels(run_nos))
+    archive, run_no, labels = warehouse.processed_archive, F.col("run_no"), run_labels(run_nos)
+    sent = with_run(batches).where(run_no.isin(run_nos))
+    sessions = pinned(_sessions_by_run(archive.read(market=INDEX).withColumn("run_no", F.lit(run_nos[0])), sent))
+    kept = with_run(filter_trading_days(sent, sessions).where(F.col("since_run") <= run_no))
+    runs = best_quotes(kept, [*QUOTE_KEY, "run_no"])
+    fills, _ = concurrently(
+        warehouse.spark,
+        lambda: _log_fills(warehouse, fill_runs(_fill_sources(warehouse, kept), runs, sessions), run_nos),
+        lambda: upsert_archive(warehouse, sent, labels),
+    )
+    archive.merge(newest_quotes(append_fills(kept, fills, "run_no")).drop("run_no"), upsert_history, labels)
+
+
+def _fill_sources(warehouse: Warehouse, sent: DataFrame) -> DataFrame:
+    """The archive's years that ``sent`` spans in each market, and of earlier years each instrument's last row."""
+    archive = warehouse.processed_archive
+    spans = {span.market: span for span in date_bounds(sent.where(F.col("market") != INDEX)).collect()}
+    reached = {part for part in archive.parts() if part.market in spans}
+    earlier = {part for part in reached if part.year < spans[part.market].first_date.year}
+    spanned = {part for part in reached - earlier if part.year <= spans[part.market].last_date.year}
+    return archive.read(spanned).select(QUOTE_COLUMNS).unionByName(last_quotes(warehouse).read(earlier))
 
 
 def _sessions_by_run(stored: DataFrame, sent: DataFrame) -> DataFrame:
     """Each session with the first run, ``since_run``, in which it is known."""
     columns = ["market", "quote_date", "run_no"]
     index_rows = stored.select(columns).union(sent.select(columns)).where(F.col("market") == INDEX)
-    return index_rows.groupBy("quote_date").agg(F.min("run_no").alias("since_run")).coalesce(1)
+    return index_rows.groupBy("quote_date").agg(F.min("run_no").alias("since_run"))
 
 
 def _log_fills(warehouse: Warehouse, fills: DataFrame, run_nos: list[int]) -> DataFrame:
     """Record the fills of those runs that a stopped attempt has not already recorded, and read all back."""
     log = warehouse.run_fills
     if unlogged := sorted(set(run_nos) - _runs_in(log)):
-        log.append(fills.where(F.col("run_no").isin(unlogged)), _run_labels(unlogged))
+        log.append(fills.where(F.col("run_no").isin(unlogged)), run_labels(unlogged))
     return log.read().where(F.col("run_no").isin(run_nos))
 
 
-def _run_labels(run_nos: list[int]) -> list[str]:
-    return [f"{_RUN_LABEL}{run_no}" for run_no in run_nos]
-
-
 def _runs_in(table: Table) -> set[int]:
     return {int(label.removeprefix(_RUN_LABEL)) for label in table.labels() if label.startswith(_RUN_LABEL)}
-
-
-def _increment_label(increment: DataFrame) -> str:
-    # Hashed as text, because a hash of the columns would skip nulls and so miss a value that moved.
-    checksum = increment.agg(F.bit_xor(F.xxhash64(F.struct(*QUOTE_COLUMNS).cast("string")))).first()[0]
-    return f"increment-{checksum}"

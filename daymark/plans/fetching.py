@@ -1,18 +1,52 @@
 """Jobs that write the request lists for a downloader."""
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from daymark.operators.fetching import DAILY_FILE_MARKETS, backfill_ranges, missing_feed_days, resume_dates
+from daymark.model import INDEX, NSE
+from daymark.operators.fetching import (
+    DAILY_FILE_MARKETS,
+    backfill_ranges,
+    is_beyond_daily_files,
+    missing_feed_days,
+    range_requests,
+    resume_dates,
+    resume_years,
+)
 from daymark.operators.revisions import REFETCH_DAYS
-from daymark.operators.sessions import session_dates
-from daymark.runtime import cached
-from daymark.sources.lists import ingest_fund_houses
+from daymark.operators.sessions import pinned, session_dates
+from daymark.runtime import cached, concurrently
+from daymark.sources.lists import BSE_LISTING, BSE_SCRIP, ingest_fund_houses
 from daymark.sources.prices import delivered_days
 from daymark.storage.warehouse import Warehouse
 
 
+def plan_fetch(
+    warehouse: Warehouse, price_lines: DataFrame, as_of: date, overlap_days: int = REFETCH_DAYS
+) -> DataFrame:
+    """Store all that a warehouse, new or not, must fetch by ``as_of``, and return the requests for date ranges.
+
+    Shares that are too far behind for daily files are requested for each code in the stored lists. Indices have
+    no such source. The report ``markets_behind`` names all these markets and says which ``can_catch_up``.
+    """
+    archive, (since, until) = warehouse.raw_archive, resume_years(as_of)
+    resume = pinned(resume_dates(archive.read(since=since, until=until), as_of, overlap_days))
+    behind = resume.where(is_beyond_daily_files()).withColumn("can_catch_up", F.col("market") != INDEX)
+    shares = reduce(DataFrame.union, (warehouse.instrument_list(name).read() for name in (NSE, BSE_SCRIP, BSE_LISTING)))
+    ranges = range_requests(shares, warehouse.fund_houses.read(), resume, as_of)
+    in_reach, index_quotes = resume.where(~is_beyond_daily_files()), archive.read(market=INDEX)
+    stored, *_ = concurrently(
+        warehouse.spark,
+        lambda: warehouse.table("requests/ranges").replace(ranges),
+        lambda: warehouse.report("markets_behind").replace(behind),
+        lambda: _store_daily_requests(warehouse, in_reach, index_quotes, price_lines, as_of),
+    )
+    return stored
+
+
 def plan_fund_requests(
     warehouse: Warehouse, quotes: DataFrame, house_pages: DataFrame, as_of: date, overlap_days: int = REFETCH_DAYS
 ) -> DataFrame:
@@ -25,7 +59,12 @@ def plan_daily_requests(
     warehouse: Warehouse, quotes: DataFrame, price_lines: DataFrame, as_of: date, overlap_days: int = REFETCH_DAYS
 ) -> DataFrame:
     """Store the markets and days whose files are due and not among ``price_lines``."""
-    resume = resume_dates(quotes, as_of, overlap_days)
+    return _store_daily_requests(warehouse, resume_dates(quotes, as_of, overlap_days), quotes, price_lines, as_of)
+
+
+def _store_daily_requests(
+    warehouse: Warehouse, resume: DataFrame, quotes: DataFrame, price_lines: DataFrame, as_of: date
+) -> DataFrame:
     with cached(delivered_days(price_lines, DAILY_FILE_MARKETS)) as received:
         missing = missing_feed_days(resume, session_dates(quotes, received), received, as_of)
         return warehouse.table("requests/daily_files").replace(missing)

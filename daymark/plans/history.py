@@ -1,26 +1,36 @@
-"""Jobs that load, clean and describe the history table that reports read."""
+"""Jobs that derive the calendar and the cleaned history, which reports read, from the processed archive."""
 
-from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daymark.functions.dates import date_literal
-from daymark.model import FUNDS, INDEX, MARKETS, QUOTE_COLUMNS, require_markets, scope_name
+from daymark.model import FUNDS, INDEX
 from daymark.operators.cleaning import clean_quotes, zero_prices
-from daymark.operators.revisions import best_quotes, upsert_history
-from daymark.operators.sessions import calendar_days, newest_session, number_sessions, numbered_sessions
-from daymark.runtime import cached, concurrently
-from daymark.sources.canonical import validate_quote_lines
-from daymark.sources.lines import file_name_part
-from daymark.storage.tables import Part, Table
+from daymark.operators.sessions import calendar_days, number_sessions, numbered_sessions, pinned, session_dates
+from daymark.plans.summaries import history_totals, last_quotes
+from daymark.runtime import concurrently
+from daymark.storage.tables import Part
 from daymark.storage.warehouse import Warehouse
 
 # The history is labelled with the version of the processed archive that it reflects, or else with this.
 _NO_ARCHIVE_VERSION = "0"
 
 
+def refresh(warehouse: Warehouse) -> DataFrame:
+    """Bring all that derives from the processed archive up to date, and return the history. Every load ends here."""
+    sessions = pinned(session_dates(warehouse.processed_archive.read(market=INDEX)))
+    cleaned, *_ = concurrently(
+        warehouse.spark,
+        lambda: update_history(warehouse, sessions),
+        lambda: rebuild_calendar(warehouse, sessions),
+        last_quotes(warehouse).refresh,
+    )
+    history_totals(warehouse, sessions).refresh()
+    return cleaned
+
+
 def rebuild_calendar(warehouse: Warehouse, sessions: DataFrame) -> DataFrame:
     """Replace the calendar with every day that ``sessions`` span."""
     return warehouse.calendar.replace(calendar_days(number_sessions(sessions)))
@@ -31,6 +41,13 @@ def stored_sessions(warehouse: Warehouse) -> DataFrame:
     return warehouse.calendar.read().dropna(subset="seq").select(F.col("cal_date").alias("quote_date"))
 
 
+def condensed_history(warehouse: Warehouse, sessions: DataFrame, since: date) -> DataFrame:
+    """The history's quotes from the year of ``since`` on, and in place of earlier years their ``history_totals``."""
+    older = {part for part in warehouse.history.parts() if part.year < since.year}
+    recent = warehouse.history.read(warehouse.history.parts() - older)
+    return recent.unionByName(history_totals(warehouse, sessions).read(older), allowMissingColumns=True)
+
+
 def clean_history(warehouse: Warehouse, quotes: DataFrame) -> DataFrame:
     """Replace the history with cleaned ``quotes`` and report the zero prices that were dropped."""
     cleaned, _ = concurrently(
@@ -45,16 +62,17 @@ def update_history(warehouse: Warehouse, sessions: DataFrame) -> DataFrame:
     """Bring the history up to date with the processed archive, rewriting only the years that can differ.
 
     A repair carries forward from the session before its jump, so a changed fund value or a new session
-    affects all fund years from that session on. Repairs never reach the archive, which is why a late
+    affects all fund values after that session. Repairs never reach the archive, which is why a late
     correction of a bad value also undoes its repair.
     """
     archive, history = warehouse.processed_archive, warehouse.history
     version, cleaned_version = archive.version(), int([_NO_ARCHIVE_VERSION, *history.labels()][-1])
     stale = archive.parts(written_after=cleaned_version)
-    changed_year = min((part.year for part in stale if part.market in (INDEX, FUNDS)), default=None)
-    if cleaned_version and changed_year:
-        before = _last_session_before(sessions, changed_year)
-        first_year = before.year if before else changed_year
+    first_year = min((part.year for part in stale if part.market in (INDEX, FUNDS)), default=None)
+    if cleaned_version and first_year:
+        before = _last_session_before(sessions, first_year)
+        if before and _has_fund_values_between(warehouse, before, date(first_year, 1, 1)):
+            first_year = before.year
         stale |= {part for part in archive.parts() if part.market == FUNDS and part.year >= first_year}
         cleaned = _clean_from(warehouse, stale, sessions, first_year)
     else:
@@ -64,51 +82,22 @@ def update_history(warehouse: Warehouse, sessions: DataFrame) -> DataFrame:
     return history.replace_parts(cleaned, stale, [str(version)])
 
 
+def _has_fund_values_between(warehouse: Warehouse, after: date, before: date) -> bool:
+    days = warehouse.processed_archive.read(market=FUNDS, since=after + date.resolution, until=before - date.resolution)
+    return not days.isEmpty()
+
+
 def _clean_from(warehouse: Warehouse, parts: set[Part], sessions: DataFrame, first_year: int) -> DataFrame:
     """Clean archive parts whose fund values begin in ``first_year``, resuming the repairs stored before it."""
-    archive, day = warehouse.processed_archive, F.col("quote_date")
-    # Null if no session is that early, in which case there is nothing to resume and no row is picked up.
-    bridge = date_literal(_last_session_before(sessions, first_year))
-    earlier = {part for part in archive.parts() if part.market == FUNDS and part.year < first_year}
-    quotes = archive.read(parts).union(archive.read(earlier).where(day >= bridge))
-    repaired = warehouse.history.read(earlier).where(day <= bridge)
+    archive, bridge = warehouse.processed_archive, _last_session_before(sessions, first_year)
+    if bridge is None:
+        return clean_quotes(archive.read(parts), number_sessions(sessions))
+    quotes = archive.read(parts).union(archive.read(market=FUNDS, since=bridge, until=date(first_year - 1, 12, 31)))
+    is_repaired = (F.col("market") == FUNDS) & (F.col("quote_date") <= date_literal(bridge))
+    repaired = condensed_history(warehouse, sessions, bridge).where(is_repaired)
     cleaned = clean_quotes(quotes, number_sessions(sessions), repaired)
-    return cleaned.where((F.col("market") != FUNDS) | (F.year(day) >= first_year))
+    return cleaned.where((F.col("market") != FUNDS) | (F.year("quote_date") >= first_year))
 
 
 def _last_session_before(sessions: DataFrame, year: int) -> date | None:
-    return newest_session(sessions.where(F.year("quote_date") < year))
-
-
-def validate_staged(warehouse: Warehouse, lines: DataFrame, scope: str = "all") -> tuple[DataFrame, DataFrame]:
-    """Store the valid staged lines as typed rows and quarantine the others. Return both."""
-    is_valid = F.col("verdict") == "ok"
-    with cached(validate_quote_lines(lines)) as judged:
-        valid, rejected = concurrently(
-            warehouse.spark,
-            lambda: warehouse.table(f"staged/{scope}").replace(judged.where(is_valid).drop("raw_line")),
-            lambda: warehouse.quarantine(f"staged_lines/{scope}").replace(
-                judged.where(~is_valid).drop(*QUOTE_COLUMNS)
-            ),
-        )
-    return valid, rejected
-
-
-def select_load_files(target: Table, markets: Iterable[str]) -> list[str]:
-    """The staged file that each market needs: the full snapshot if ``target`` lacks it, else the increment."""
-    present = {part.market for part in target.parts()}
-    return [f"{market}.{'inc' if market in present else 'ful'}.txt" for market in markets]
-
-
-def create_loaded_history(warehouse: Warehouse, quotes: DataFrame) -> None:
-    """Start the table that staged files are loaded into with ``quotes``, unless it exists."""
-    warehouse.loaded_history.create(quotes.withColumn("origin", F.lit("stored")))
-
-
-def load_staged(warehouse: Warehouse, staged_lines: DataFrame, markets: Iterable[str] = MARKETS) -> DataFrame:
-    """Upsert the staged files of ``markets``, noting in ``origin`` which kind of file a row came from."""
-    markets, target = require_markets(markets), warehouse.loaded_history
-    lines = staged_lines.where(F.col("file_name").isin(select_load_files(target, markets)))
-    valid, _ = validate_staged(warehouse, lines, scope_name(markets))
-    changes = best_quotes(valid.select(*QUOTE_COLUMNS, file_name_part(2).alias("origin")))
-    return target.merge(changes, upsert_history)
+    return max((day for (day,) in sessions.collect() if day.year < year), default=None)

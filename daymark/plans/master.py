@@ -1,14 +1,14 @@
 """Jobs that refresh the instrument lists and keep the master."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daymark.functions.dates import date_literal
-from daymark.model import BSE, FUNDS, LISTED_MARKETS, MASTER_COLUMNS, NSE, require_markets
+from daymark.model import BSE, FUNDS, LISTED_MARKETS, MASTER_COLUMNS, NSE, require_markets, scope_name
 from daymark.operators import pruning
 from daymark.operators.cleaning import drop_zero_prices
 from daymark.operators.master import (
@@ -21,7 +21,8 @@ from daymark.operators.master import (
     upsert_master,
 )
 from daymark.operators.pruning import DEFAULT_RULES, PruningRules
-from daymark.operators.sessions import newest_session, number_sessions, session_dates
+from daymark.operators.sessions import newest_session, number_sessions, pinned, session_dates
+from daymark.plans.history import condensed_history, stored_sessions
 from daymark.plans.prices import unzip_archives
 from daymark.runtime import concurrently
 from daymark.sources import lists
@@ -29,27 +30,46 @@ from daymark.storage.warehouse import Warehouse
 
 BSE_PRIORITY = (lists.BSE_SCRIP, lists.BSE_DAILY, lists.BSE_LISTING)
 
+# Each published list with the name under which it is stored, and its reader.
+_PUBLISHED = {
+    lists.FUND_LIST: (FUNDS, lists.ingest_fund_master),
+    lists.NSE_LIST: (NSE, lists.ingest_nse_master),
+    lists.BSE_SCRIP: (lists.BSE_SCRIP, lists.ingest_bse_scrip_master),
+    lists.BSE_LISTING: (lists.BSE_LISTING, lists.ingest_bse_listing),
+}
+_BSE_PUBLISHED = (lists.BSE_SCRIP, lists.BSE_LISTING)
+
 
 def refresh_fund_houses(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
-    return warehouse.instrument_list("fund_houses").replace(lists.ingest_fund_houses(pages))
+    return warehouse.fund_houses.replace(lists.ingest_fund_houses(pages))
+
+
+def refresh_list(warehouse: Warehouse, list_lines: DataFrame, list_name: str) -> DataFrame:
+    """Store one of the published lists."""
+    stored_as, ingest = _PUBLISHED[list_name]
+    return warehouse.instrument_list(stored_as).replace(ingest(list_lines))
 
 
-def refresh_fund_list(warehouse: Warehouse, list_lines: DataFrame) -> DataFrame:
-    return warehouse.instrument_list(FUNDS).replace(lists.ingest_fund_master(list_lines))
+def store_delivered_lists(warehouse: Warehouse, list_lines: DataFrame, house_pages: DataFrame | None = None) -> None:
+    """Store the published lists that have lines, and the fund houses if there are pages. The others stand."""
 
+    def if_delivered(rows: DataFrame, refresh: Callable[[Warehouse, DataFrame], DataFrame]) -> None:
+        if not rows.isEmpty():
+            refresh(warehouse, rows)
 
-def refresh_nse_list(warehouse: Warehouse, list_lines: DataFrame) -> DataFrame:
-    return warehouse.instrument_list(NSE).replace(lists.ingest_nse_master(list_lines))
+    steps = [
+        partial(if_delivered, list_lines.where(F.col("list_name") == name), partial(refresh_list, list_name=name))
+        for name in _PUBLISHED
+    ]
+    if house_pages is not None:
+        steps.append(partial(if_delivered, house_pages, refresh_fund_houses))
+    concurrently(warehouse.spark, *steps)
 
 
 def refresh_published_bse_lists(warehouse: Warehouse, list_lines: DataFrame) -> DataFrame:
     """Store the bse's scrip file and web listing, and return both under their ``list_name``."""
-    scrip, listing = concurrently(
-        warehouse.spark,
-        lambda: warehouse.instrument_list(lists.BSE_SCRIP).replace(lists.ingest_bse_scrip_master(list_lines)),
-        lambda: warehouse.instrument_list(lists.BSE_LISTING).replace(lists.ingest_bse_listing(list_lines)),
-    )
-    return stack_lists({lists.BSE_SCRIP: scrip, lists.BSE_LISTING: listing})
+    steps = (partial(refresh_list, warehouse, list_lines, name) for name in _BSE_PUBLISHED)
+    return stack_lists(dict(zip(_BSE_PUBLISHED, concurrently(warehouse.spark, *steps))))
 
 
 def refresh_zipped_scrip_list(warehouse: Warehouse, archives: DataFrame) -> DataFrame:
@@ -63,44 +83,50 @@ def refresh_daily_bse_list(warehouse: Warehouse, price_lines: DataFrame) -> Data
 
 
 def refresh_bse_list(warehouse: Warehouse, list_lines: DataFrame, price_lines: DataFrame) -> DataFrame:
-    """Merge the three bse sources by ``BSE_PRIORITY`` and report any code that the merge lost."""
-    published, daily = concurrently(
+    """Store the three bse sources and their merge."""
+    concurrently(
         warehouse.spark,
         lambda: refresh_published_bse_lists(warehouse, list_lines),
         lambda: refresh_daily_bse_list(warehouse, price_lines),
     )
-    sources = published.unionByName(stack_lists({lists.BSE_DAILY: daily}))
-    merged = merge_masters_by_priority(sources, BSE_PRIORITY)
-    stored, _ = concurrently(
-        warehouse.spark,
-        lambda: warehouse.instrument_list(BSE).replace(merged),
-        lambda: warehouse.report("unmatched_bse_codes").replace(unmatched_codes(code_universe(sources), merged)),
-    )
-    return stored
+    return merge_bse_lists(warehouse)
 
 
-def refresh_lists(
-    warehouse: Warehouse, list_lines: DataFrame, price_lines: DataFrame, markets: Iterable[str] = LISTED_MARKETS
-) -> DataFrame:
-    """Refresh the lists of ``markets`` and return one row for each instrument in them."""
-    jobs = {
-        FUNDS: lambda: refresh_fund_list(warehouse, list_lines),
-        NSE: lambda: refresh_nse_list(warehouse, list_lines),
-        BSE: lambda: refresh_bse_list(warehouse, list_lines, price_lines).select(MASTER_COLUMNS),
-    }
-    refreshed = concurrently(warehouse.spark, *(jobs[name] for name in require_markets(markets, LISTED_MARKETS)))
-    return dedupe_master(reduce(DataFrame.unionByName, refreshed))
+def merge_bse_lists(warehouse: Warehouse, priority: Sequence[str] = BSE_PRIORITY) -> DataFrame:
+    """Merge the stored bse sources. Codes that only sources outside ``priority`` have are reported as unmatched."""
+    sources = stack_lists({name: warehouse.instrument_list(name).read() for name in BSE_PRIORITY})
+    merged = warehouse.instrument_list(BSE).replace(merge_masters_by_priority(sources, priority))
+    warehouse.report("unmatched_bse_codes").replace(unmatched_codes(code_universe(sources), merged))
+    return merged
 
 
 def load_master(
     warehouse: Warehouse, list_lines: DataFrame, price_lines: DataFrame, markets: Iterable[str] = LISTED_MARKETS
 ) -> DataFrame:
-    """Upsert the refreshed lists of ``markets`` into the master in one commit. Return what came in."""
-    incoming = refresh_lists(warehouse, list_lines, price_lines, markets)
+    """Store the delivered lists and upsert those of ``markets`` into the master in one commit. Return what came in."""
+    markets = require_markets(markets, LISTED_MARKETS)
+    steps = [partial(refresh_daily_bse_list, warehouse, price_lines)] if BSE in markets else []
+    concurrently(warehouse.spark, partial(store_delivered_lists, warehouse, list_lines), *steps)
+    incoming = warehouse.instrument_list(f"incoming/{scope_name(markets)}").replace(_listed(warehouse, markets))
     warehouse.master.merge(incoming, upsert_master)
     return incoming
 
 
+def update_master(warehouse: Warehouse, price_lines: DataFrame, derivative_codes: DataFrame) -> DataFrame:
+    """Upsert the stored lists and that of the night's bse file into the master, tag it and return it.
+
+    Without ``derivative_codes``, those last delivered apply.
+    """
+
+    def current_codes() -> DataFrame:
+        stored = warehouse.derivative_codes
+        return stored.read() if derivative_codes.isEmpty() else stored.replace(derivative_codes)
+
+    codes, _ = concurrently(warehouse.spark, current_codes, lambda: refresh_daily_bse_list(warehouse, price_lines))
+    incoming = _listed(warehouse, LISTED_MARKETS)
+    return warehouse.master.merge(incoming, lambda stored, new: tag_derivatives(upsert_master(stored, new), codes))
+
+
 def tag_master(warehouse: Warehouse, derivative_codes: DataFrame) -> DataFrame:
     """Mark the stored instruments that have futures and options, and return the master."""
     return warehouse.master.replace(tag_derivatives(warehouse.master.read(), derivative_codes))
@@ -113,6 +139,7 @@ def prune_master(
     sessions: DataFrame,
     as_of: date | None = None,
     rules: PruningRules = DEFAULT_RULES,
+    labels: Sequence[str] = (),
 ) -> DataFrame:
     """Store the live part of ``master``, judged by cleaned ``quotes``, and report the rest with reasons.
 
@@ -121,7 +148,24 @@ def prune_master(
     as_of = as_of or newest_session(sessions)
     reasons = pruning.removal_reasons(master, quotes, number_sessions(sessions), as_of, rules)
     removed = warehouse.report("removed_instruments").replace(pruning.removed_instruments(master, reasons))
-    return warehouse.pruned_master.replace(pruning.prune_master(master, removed))
+    return warehouse.pruned_master.replace(pruning.prune_master(master, removed), labels)
+
+
+def prune_stored_master(
+    warehouse: Warehouse, labels: Sequence[str] = (), rules: PruningRules = DEFAULT_RULES
+) -> DataFrame:
+    """Prune the stored master by the stored history, of whose old years only the totals are read."""
+    sessions = pinned(stored_sessions(warehouse))
+    days = sorted(day for (day,) in sessions.collect())
+    quotes = condensed_history(warehouse, sessions, rules.first_day(days))
+    return prune_master(warehouse, warehouse.master.read(), quotes, sessions, max(days, default=None), rules, labels)
+
+
+def drop_removed_instruments(warehouse: Warehouse, after: str) -> None:
+    """Let the master go on from where the pruning labelled ``after`` left it, unless it already does."""
+    if after not in warehouse.master.labels():
+        removed = warehouse.report("removed_instruments").read()
+        warehouse.master.replace(pruning.prune_master(warehouse.master.read(), removed), [after])
 
 
 def audit_removals(
@@ -139,3 +183,9 @@ def audit_removals(
     findings = pruning.audit_removals(quotes, reasons).withColumn("as_of", day)
     audit = warehouse.table("removal_audit").append_once(findings, label=str(as_of))
     return audit.where(F.col("as_of").eqNullSafe(day)).drop("as_of")
+
+
+def _listed(warehouse: Warehouse, markets: Iterable[str]) -> DataFrame:
+    """One row for each instrument in the stored lists of ``markets``."""
+    stored = (merge_bse_lists(warehouse) if name == BSE else warehouse.instrument_list(name).read() for name in markets)
+    return dedupe_master(reduce(DataFrame.union, (rows.select(MASTER_COLUMNS) for rows in stored)))

@@ -1,26 +1,35 @@
-"""The nightly job: from one delivery of raw files to archives, history, calendar, master and portfolio."""
+"""The nightly job: from one delivery of raw files to archives, history, calendar, master and portfolio.
+
+Lists, fund houses, derivative codes and statements need not come every night. Each stands until lines of its kind
+are delivered again; a file that holds only a header empties it.
+"""
 
 from __future__ import annotations
 
+import json
+import logging
 from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from daymark.model import PROCESSED_QUOTE_TYPES
+from daymark.model import FUNDS, STORED
 from daymark.operators.cleaning import clean_quotes
-from daymark.operators.gaps import append_fills, as_observed, fill_gaps
-from daymark.operators.revisions import upsert_history
+from daymark.operators.gaps import append_fills, fill_gaps, with_origin
+from daymark.operators.revisions import run_numbers, upsert_history
 from daymark.operators.sessions import number_sessions
-from daymark.plans import archive, history, master, portfolio, prices
-from daymark.runtime import cached, concurrently
-from daymark.sources.inputs import read_input
-from daymark.storage.scratch import materialize
+from daymark.plans import archive, loads, master, portfolio, prices
+from daymark.runtime import concurrently
+from daymark.sources.inputs import read_if_delivered
+from daymark.storage.scratch import materialize, scratch_scope
 from daymark.storage.warehouse import Warehouse
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Delivery:
-    """The input tables that hold what was fetched for one night."""
+    """The input tables that hold what was fetched for one night. Any of them may be empty."""
 
     price_lines: DataFrame
     list_lines: DataFrame
@@ -30,7 +39,16 @@ class Delivery:
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> Delivery:
-        return cls(*(read_input(spark, folder, table.name) for table in fields(cls)))
+        return cls(*read_if_delivered(spark, folder, *(table.name for table in fields(cls))))
+
+    def by_run(self) -> list[Delivery]:
+        """A delivery for each run of the price lines, oldest first. The other tables go with the first."""
+        others = [getattr(self, table.name) for table in fields(self)[1:]]
+        nothing = [rows.limit(0) for rows in others]
+        return [
+            Delivery(self.price_lines.where(F.col("run_no") == run_no), *(nothing if is_later else others))
+            for is_later, run_no in enumerate(run_numbers(self.price_lines))
+        ]
 
 
 def initialize(warehouse: Warehouse, quotes: DataFrame, instruments: DataFrame) -> None:
@@ -45,24 +63,33 @@ def initialize(warehouse: Warehouse, quotes: DataFrame, instruments: DataFrame)
 def run_nightly(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
     """Apply a delivery for all four markets to a warehouse, new or not, and return the cleaned history.
 
-    Every step upserts or replaces, so the way to recover from a stop is to run the job again.
+    A night is known by the runs of its price lines, with which its last commit is labelled. The latest night may be
+    run again, which is also how to recover from a stop. An earlier one is skipped, for it would bring back outdated
+    lists and prices, and a run that turns up after a later one is refused.
     """
-    warehouse.processed_archive.declare(PROCESSED_QUOTE_TYPES)
-
-    def update_instruments() -> DataFrame:
-        instruments = _update_master(
-            warehouse, delivery.list_lines, delivery.price_lines, delivery.derivative_codes
+    nights = warehouse.pruned_master.labels()
+    runs = _runs_to_apply(run_numbers(delivery.price_lines), [json.loads(night) for night in nights])
+    if runs is None:
+        _log.info("skipping a delivery that earlier nights have applied")
+        return warehouse.history.read()
+    labels = [json.dumps(runs)] if runs else []
+    if nights and labels and labels != nights[-1:]:
+        master.drop_removed_instruments(warehouse, after=nights[-1])
+    price_lines = delivery.price_lines.where(F.col("run_no").isin(runs))
+    master.store_delivered_lists(warehouse, delivery.list_lines, delivery.house_pages)
+
+    def update_instruments() -> None:
+        instruments, _ = concurrently(
+            warehouse.spark,
+            lambda: master.update_master(warehouse, price_lines, delivery.derivative_codes),
+            lambda: portfolio.store_delivered_statements(warehouse, delivery.broker_lines),
         )
-        portfolio.rebuild_portfolio(warehouse, delivery.broker_lines, instruments)
-        return instruments
+        portfolio.resolve_statements(warehouse, instruments)
 
-    cleaned, instruments, _ = concurrently(
-        warehouse.spark,
-        lambda: _update_prices(warehouse, delivery),
-        update_instruments,
-        lambda: master.refresh_fund_houses(warehouse, delivery.house_pages),
+    cleaned, _ = concurrently(
+        warehouse.spark, lambda: loads.load_price_lines(warehouse, price_lines), update_instruments
     )
-    master.prune_master(warehouse, instruments, cleaned, history.stored_sessions(warehouse))
+    master.prune_stored_master(warehouse, labels)
     return cleaned
 
 
@@ -77,33 +104,23 @@ def update_master_only(
 
     Pruning reads the history that the delivered lines would make of ``quotes``.
     """
+    master.store_delivered_lists(warehouse, list_lines)
     instruments, conversion = concurrently(
         warehouse.spark,
-        lambda: _update_master(warehouse, list_lines, price_lines, derivative_codes),
-        lambda: prices.build_increment(warehouse, price_lines, list_lines, quotes),
-    )
-    with cached(conversion.sessions) as sessions:
-        fills = materialize(fill_gaps(quotes, conversion.increment, sessions), "fills")
-        merged = upsert_history(as_observed(quotes), append_fills(conversion.increment, fills))
-        cleaned = clean_quotes(merged, number_sessions(sessions))
-        return master.prune_master(warehouse, instruments, cleaned, sessions)
-
-
-def _update_master(
-    warehouse: Warehouse, list_lines: DataFrame, price_lines: DataFrame, derivative_codes: DataFrame
-) -> DataFrame:
-    master.load_master(warehouse, list_lines, price_lines)
-    return master.tag_master(warehouse, derivative_codes)
-
-
-def _update_prices(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
-    conversion = prices.build_increment(
-        warehouse, delivery.price_lines, delivery.list_lines, warehouse.processed_archive.read()
-    )
-    concurrently(
-        warehouse.spark,
-        lambda: archive.apply_increment(warehouse, conversion.increment, conversion.sessions),
-        lambda: warehouse.raw_archive.merge(conversion.observed, upsert_history),
-        lambda: history.rebuild_calendar(warehouse, conversion.sessions),
+        lambda: master.update_master(warehouse, price_lines, derivative_codes),
+        lambda: prices.build_increment(warehouse, price_lines, warehouse.instrument_list(FUNDS).read(), quotes),
     )
-    return history.update_history(warehouse, history.stored_sessions(warehouse))
+    with scratch_scope():
+        fills = materialize(fill_gaps(quotes, conversion.increment, conversion.sessions), "fills")
+        merged = upsert_history(with_origin(quotes, STORED), append_fills(conversion.increment, fills))
+        cleaned = clean_quotes(merged, number_sessions(conversion.sessions))
+        return master.prune_master(warehouse, instruments, cleaned, conversion.sessions)
+
+
+def _runs_to_apply(delivered: list[int], nights: list[list[int]]) -> list[int] | None:
+    """The delivered runs that are new, or else those of the latest night again; None for an older night."""
+    applied = {run_no for night in nights for run_no in night}
+    if new := [run_no for run_no in delivered if run_no not in applied]:
+        archive.require_in_order(new, applied)
+        return new
+    return delivered if not delivered or delivered == nights[-1] else None

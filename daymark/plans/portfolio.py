@@ -11,34 +11,51 @@ from daymark.model import PLACEHOLDER_ISINS, TRADE_COLUMNS
 from daymark.operators.lots import fifo_match
 from daymark.operators.master import with_real_isin
 from daymark.operators.trades import NOMINAL_PRICE, control_totals, default_zero_price, resolve_identifiers
+from daymark.plans.quarantine import keep_once
 from daymark.runtime import cached, concurrently
 from daymark.sources.statements import FEEDS, accepted_trades, parse_statements, rejected_statement_lines
 from daymark.storage.warehouse import Warehouse
 
 
 def read_statements(warehouse: Warehouse, broker_lines: DataFrame, feeds: Sequence[str] = FEEDS) -> DataFrame:
-    """Store the trades in the statements of ``feeds`` as they are stated, and quarantine unreadable lines."""
-    scope = "-".join(sorted(feeds))
+    """Replace the stored trades of ``feeds`` with those stated and return them; quarantine unreadable lines."""
+    is_replaced = F.col("feed").isin(list(feeds))
+    standing = warehouse.statements.read().where(~is_replaced)
     with cached(parse_statements(broker_lines, feeds)) as parsed:
         trades, _ = concurrently(
             warehouse.spark,
-            lambda: warehouse.table(f"statements/{scope}").replace(accepted_trades(parsed)),
-            lambda: warehouse.quarantine(f"broker_lines/{scope}").replace(rejected_statement_lines(parsed)),
+            lambda: warehouse.statements.replace(standing.unionByName(accepted_trades(parsed, "feed"))),
+            lambda: keep_once(warehouse.quarantine("broker_lines"), rejected_statement_lines(parsed)),
         )
-    return trades
+    return trades.where(is_replaced).drop("feed")
 
 
-def rebuild_portfolio(
-    warehouse: Warehouse, broker_lines: DataFrame, master: DataFrame, zero_price: Decimal | None = NOMINAL_PRICE
+def store_delivered_statements(warehouse: Warehouse, broker_lines: DataFrame) -> None:
+    """Read the feeds that have lines. The statements of the others stand."""
+    delivered = broker_lines.where(F.col("feed").isin(*FEEDS)).select("feed").distinct()
+    if feeds := sorted(feed for (feed,) in delivered.collect()):
+        read_statements(warehouse, broker_lines, feeds)
+
+
+def resolve_statements(
+    warehouse: Warehouse, master: DataFrame, zero_price: Decimal | None = NOMINAL_PRICE
 ) -> DataFrame:
-    """Replace the portfolio, in one commit, with the trades of all statements under the master's codes.
+    """Replace the portfolio, in one commit, with the trades of all stored statements under the master's codes.
 
     A price of 0 becomes ``zero_price``, or stays if that is None.
     """
-    trades = resolve_identifiers(read_statements(warehouse, broker_lines), master).select(TRADE_COLUMNS)
+    trades = resolve_identifiers(warehouse.statements.read().drop("feed"), master).select(TRADE_COLUMNS)
     return warehouse.portfolio.replace(trades if zero_price is None else default_zero_price(trades, zero_price))
 
 
+def rebuild_portfolio(
+    warehouse: Warehouse, broker_lines: DataFrame, master: DataFrame, zero_price: Decimal | None = NOMINAL_PRICE
+) -> DataFrame:
+    """Make ``broker_lines`` the statements of all feeds, and the portfolio of them alone."""
+    read_statements(warehouse, broker_lines)
+    return resolve_statements(warehouse, master, zero_price)
+
+
 def reload_portfolio(warehouse: Warehouse, broker_lines: DataFrame, master: DataFrame) -> DataFrame:
     """Rebuild the portfolio on demand with prices as stated, and return control totals of what was stored."""
     return control_totals(rebuild_portfolio(warehouse, broker_lines, master, zero_price=None))

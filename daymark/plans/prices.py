@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daymark.model import BSE, FUNDS, INDEX, MARKETS, NSE, require_markets, scope_name
-from daymark.operators.revisions import newest_quotes, with_run
-from daymark.operators.sessions import filter_trading_days, session_dates
+from daymark.operators.revisions import newest_quotes, run_numbers, with_run
+from daymark.operators.sessions import filter_trading_days, pinned, session_dates
+from daymark.plans.archive import replace_markets, without_superseded
+from daymark.plans.quarantine import keep_for_runs, keep_once
 from daymark.runtime import cached, concurrently
 from daymark.sources.lines import file_name_part
 from daymark.sources.lists import ingest_fund_master
-from daymark.sources.offsets import EXCHANGE_ZONE, ingest_offset_quotes
+from daymark.sources.offsets import EXCHANGE_ZONE, decode_offset_files, offset_quotes, rejected_offset_lines
 from daymark.sources.prices import accepted_quotes, parse_price_lines, rejected_lines
 from daymark.sources.zips import expand_archives, member_lines, unreadable_archives
 from daymark.storage.warehouse import Warehouse
@@ -22,6 +24,7 @@ from daymark.storage.warehouse import Warehouse
 class Conversion:
     """What a delivery of price lines came to: the newest version of each quote, and those on sessions."""
 
+    runs: list[int]
     observed: DataFrame
     increment: DataFrame
     sessions: DataFrame
@@ -35,11 +38,12 @@ def convert_market(
     if market == FUNDS and list_lines is None:
         raise ValueError("fund values cannot be converted without the fund list")
     funds = ingest_fund_master(list_lines) if market == FUNDS else None
-    with cached(parse_price_lines(price_lines.where(F.col("market") == market), [market], funds)) as parsed:
+    lines, quarantine = price_lines.where(F.col("market") == market), warehouse.quarantine(f"price_lines/{market}")
+    with cached(parse_price_lines(lines, [market], funds)) as parsed:
         quotes, _ = concurrently(
             warehouse.spark,
             lambda: warehouse.table(f"converted/{market}").replace(accepted_quotes(parsed, "run_no").distinct()),
-            lambda: warehouse.quarantine(f"price_lines/{market}").replace(rejected_lines(parsed)),
+            lambda: keep_for_runs(quarantine, rejected_lines(parsed), run_numbers(lines)),
         )
     return quotes
 
@@ -47,36 +51,39 @@ def convert_market(
 def build_increment(
     warehouse: Warehouse,
     price_lines: DataFrame,
-    list_lines: DataFrame,
+    funds: DataFrame,
     history: DataFrame,
     markets: Iterable[str] = MARKETS,
 ) -> Conversion:
     """Convert a delivery, quarantine its rejected lines and replace the increments of ``markets``.
 
-    Index lines are read in any case, because they tell which of the new dates are sessions.
+    ``funds`` is the fund list. Index lines are read in any case, because they tell which of the new dates are sessions.
     """
     markets = require_markets(markets)
     scope = scope_name(markets)
     is_chosen = F.lit(True) if scope == "all" else F.col("market").isin(markets)
     lines = price_lines.where(is_chosen | (F.col("market") == INDEX))
-    with cached(parse_price_lines(lines, [*markets, INDEX], ingest_fund_master(list_lines))) as parsed:
+
+    def keep_rejected(parsed: DataFrame) -> list[int]:
+        runs = run_numbers(lines.where(is_chosen))
+        keep_for_runs(warehouse.quarantine(f"price_lines/{scope}"), rejected_lines(parsed.where(is_chosen)), runs)
+        return runs
+
+    with cached(parse_price_lines(lines, [*markets, INDEX], funds)) as parsed:
         newest = newest_quotes(with_run(accepted_quotes(parsed, "run_no")))
-        observed, _ = concurrently(
-            warehouse.spark,
-            lambda: warehouse.table(f"observed/{scope}").replace(newest),
-            lambda: warehouse.quarantine(f"price_lines/{scope}").replace(rejected_lines(parsed.where(is_chosen))),
+        observed, runs = concurrently(
+            warehouse.spark, lambda: warehouse.table(f"observed/{scope}").replace(newest), lambda: keep_rejected(parsed)
         )
-    sessions = session_dates(history, observed)
-    observed = observed.where(is_chosen)
-    previous = {part for part in warehouse.increment.parts() if part.market in markets}
-    increments = warehouse.increment.replace_parts(filter_trading_days(observed, sessions), previous)
-    return Conversion(observed, increments.where(is_chosen), sessions)
+    sessions = pinned(session_dates(history, observed))
+    observed = without_superseded(warehouse, observed.where(is_chosen), runs)
+    increment = replace_markets(warehouse.increment, filter_trading_days(observed, sessions), markets)
+    return Conversion(runs, observed, increment, sessions)
 
 
 def quarantine_price_lines(warehouse: Warehouse, price_lines: DataFrame, list_lines: DataFrame) -> DataFrame:
     """Store every line that yields no quote with its text and reason, and the counts of each reason."""
     parsed = parse_price_lines(price_lines, funds=ingest_fund_master(list_lines))
-    rejected = warehouse.quarantine("price_lines/all").replace(rejected_lines(parsed))
+    rejected = keep_for_runs(warehouse.quarantine("price_lines/all"), rejected_lines(parsed), run_numbers(price_lines))
     counts = rejected.groupBy("run_no", "market", "reason").agg(F.count("*").alias("line_count"))
     warehouse.report("rejected_line_counts").replace(counts)
     return rejected
@@ -85,11 +92,11 @@ def quarantine_price_lines(warehouse: Warehouse, price_lines: DataFrame, list_li
 def unzip_archives(warehouse: Warehouse, archives: DataFrame, name_contains: str = "") -> DataFrame:
     """Store the lines of the members whose names contain a text, and report unreadable archives."""
     expanded = warehouse.table("unzipped").replace(expand_archives(archives, name_contains))
-    warehouse.report("unreadable_archives").replace(unreadable_archives(expanded))
+    keep_once(warehouse.report("unreadable_archives"), unreadable_archives(expanded))
     return member_lines(expanded)
 
 
-def backfill_from_archives(warehouse: Warehouse, archives: DataFrame) -> DataFrame:
+def convert_zipped_files(warehouse: Warehouse, archives: DataFrame) -> DataFrame:
     """Store the distinct share quotes in zipped daily files named ``<market>.…``, by market and year."""
     name = F.col("file_name")
     exchange_files = archives.where(name.startswith(f"{NSE}.") | name.startswith(f"{BSE}."))
@@ -98,13 +105,19 @@ def backfill_from_archives(warehouse: Warehouse, archives: DataFrame) -> DataFra
         lines = member_lines(parsed)
         quotes, *_ = concurrently(
             warehouse.spark,
-            lambda: warehouse.quotes("backfill/zipped").replace(accepted_quotes(lines).distinct()),
-            lambda: warehouse.quarantine("zipped_lines").replace(rejected_lines(lines)),
-            lambda: warehouse.report("unreadable_archives").replace(unreadable_archives(parsed)),
+            lambda: warehouse.quotes("converted/zipped").replace(accepted_quotes(lines).distinct()),
+            lambda: keep_once(warehouse.quarantine("zipped_lines"), rejected_lines(lines)),
+            lambda: keep_once(warehouse.report("unreadable_archives"), unreadable_archives(parsed)),
         )
     return quotes
 
 
-def backfill_from_offset_files(warehouse: Warehouse, files: DataFrame, zone: str = EXCHANGE_ZONE) -> DataFrame:
-    """Store the quotes in per-instrument anchor-and-offset files, by market and year."""
-    return warehouse.quotes("backfill/offsets").replace(ingest_offset_quotes(files, zone))
+def convert_offset_files(warehouse: Warehouse, files: DataFrame, zone: str = EXCHANGE_ZONE) -> DataFrame:
+    """Store the quotes in anchor-and-offset files by market and year, and quarantine lines that have no date."""
+    with cached(decode_offset_files(files, zone)) as decoded:
+        quotes, _ = concurrently(
+            warehouse.spark,
+            lambda: warehouse.quotes("converted/offsets").replace(offset_quotes(decoded)),
+            lambda: keep_once(warehouse.quarantine("offset_lines"), rejected_offset_lines(decoded)),
+        )
+    return quotes

@@ -1,13 +1,19 @@
 """Jobs that keep stored reports."""
 
+from collections.abc import Callable, Iterable
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daymark.analytics.rankings import recent_snapshot
+from daymark.analytics.rankings import RECENT_SESSIONS, recent_snapshot
+from daymark.analytics.splits import SUSPICIOUS, adjust_for_splits
 from daymark.analytics.summaries import active_instruments, monthly_activity
 from daymark.analytics.valuation import value_holdings
 from daymark.model import INSTRUMENT
-from daymark.operators.sessions import number_sessions
+from daymark.operators.sessions import last_n_sessions, number_sessions, pinned
+from daymark.plans.history import condensed_history, stored_sessions
+from daymark.storage.tables import Table
 from daymark.storage.warehouse import Warehouse
 
 
@@ -28,6 +34,30 @@ def refresh_views(
     return warehouse.report("assets").replace(assets)
 
 
+def refresh_stored_views(warehouse: Warehouse) -> None:
+    """Refresh the views from the stored tables, once a night has written those. Old years are not read."""
+    if warehouse.pruned_master.exists():
+        sessions = pinned(stored_sessions(warehouse))
+        shown = last_n_sessions(number_sessions(sessions), RECENT_SESSIONS).agg(F.min("quote_date")).first()[0]
+        quotes = condensed_history(warehouse, sessions, shown or date.min)
+        refresh_views(warehouse, quotes, sessions, warehouse.pruned_master.read(), warehouse.portfolio.read())
+
+
+def record_steps(table: Table, step_no: str, steps: Iterable[Callable], totals: Callable[[], DataFrame]) -> DataFrame:
+    """Run jobs in turn, add the ``totals`` after each to a table under its number from 1, and return the table."""
+    for number, step in enumerate(steps, start=1):
+        step()
+        table.append(totals().select(F.lit(number).alias(step_no), "*"))
+    return table.read()
+
+
+def report_splits(warehouse: Warehouse, quotes: DataFrame, actions: DataFrame) -> DataFrame:
+    """Store split-adjusted share quotes beside the history, and report the moves that don't match the notices."""
+    adjusted = warehouse.quotes("adjusted_history").replace(adjust_for_splits(quotes, actions))
+    warehouse.report("suspicious_splits").replace(adjusted.where(F.col("verdict").isin(*SUSPICIOUS)))
+    return adjusted
+
+
 def report_active_instruments(warehouse: Warehouse, quotes: DataFrame) -> DataFrame:
     """Store a sketch per market and month, and estimate all periods from the stored sketches."""
     return active_instruments(warehouse.report("monthly_activity").replace(monthly_activity(quotes)))

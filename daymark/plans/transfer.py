@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import SparkSession
 
 from daymark.runtime import concurrently
-from daymark.sources.canonical import CALENDAR, MASTER, QUOTES, export_canonical_csv
+from daymark.sources.canonical import CALENDAR, DERIVATIVES, MASTER, QUOTES, export_canonical_csv
 from daymark.sources.landing import read_downloads
 from daymark.storage.warehouse import Warehouse
 
@@ -13,6 +13,8 @@ from daymark.storage.warehouse import Warehouse
 def land_downloads(spark: SparkSession, downloads: str, inputs: str, run_no: int) -> None:
     """Write the files of one run as input tables into a folder that has none of them yet."""
     tables = read_downloads(spark, downloads, run_no)
+    if not tables:
+        raise FileNotFoundError(f"nothing has been downloaded to {downloads}")
     concurrently(spark, *(partial(rows.write.parquet, f"{inputs}/{name}.parquet") for name, rows in tables.items()))
 
 
@@ -24,6 +26,7 @@ def export_warehouse(warehouse: Warehouse, folder: str) -> None:
         "fills": (warehouse.fills, QUOTES),
         "master": (warehouse.master, MASTER),
         "calendar": (warehouse.calendar, CALENDAR),
+        "derivatives": (warehouse.derivative_codes, DERIVATIVES),
     }
     for name, (table, relation) in exports.items():
         if table.exists():

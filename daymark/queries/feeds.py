@@ -8,9 +8,12 @@ from daymark.model import BSE, FUNDS, INDEX, NSE
 from daymark.operators import fetching
 from daymark.operators.revisions import REFETCH_DAYS
 from daymark.plans import prices
-from daymark.plans.fetching import plan_daily_requests, plan_fund_requests
-from daymark.plans.history import validate_staged
-from daymark.sources.inputs import read_input, read_inputs
+from daymark.plans.fetching import plan_daily_requests, plan_fetch, plan_fund_requests
+from daymark.plans.loads import validate_staged
+from daymark.plans.master import store_delivered_lists
+from daymark.runtime import no_rows
+from daymark.sources.inputs import INPUT_TYPES, read_input, read_inputs
+from daymark.sources.lists import ingest_fund_master
 from daymark.storage.warehouse import Warehouse
 
 
@@ -37,8 +40,8 @@ def convert_fund_navs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_increment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest version of every trading-day quote in the landed files of all markets."""
-    inputs = read_inputs(spark, data_dir, "price_lines", "list_lines", "quote_history")
-    return prices.build_increment(Warehouse.temporary(spark), *inputs).increment
+    lines, lists, quotes = read_inputs(spark, data_dir, "price_lines", "list_lines", "quote_history")
+    return prices.build_increment(Warehouse.temporary(spark), lines, ingest_fund_master(lists), quotes).increment
 
 
 def quarantine_price_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +53,7 @@ def quarantine_price_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def convert_offset_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed quotes from per-instrument files of time anchors and day offsets."""
     files = read_input(spark, data_dir, "offset_files")
-    return prices.backfill_from_offset_files(Warehouse.temporary(spark), files)
+    return prices.convert_offset_files(Warehouse.temporary(spark), files)
 
 
 def unzip_feed_lines(spark: SparkSession, data_dir: str, name_contains: str = "") -> DataFrame:
@@ -61,7 +64,7 @@ def unzip_feed_lines(spark: SparkSession, data_dir: str, name_contains: str = ""
 
 def convert_zipped_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct share quotes in zipped daily files."""
-    return prices.backfill_from_archives(Warehouse.temporary(spark), read_input(spark, data_dir, "feed_zips"))
+    return prices.convert_zipped_files(Warehouse.temporary(spark), read_input(spark, data_dir, "feed_zips"))
 
 
 def validate_staged_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,3 +90,10 @@ def missing_feed_days(spark: SparkSession, data_dir: str, as_of: date = date(202
     """The daily files that were due since the last run and did not arrive."""
     inputs = read_inputs(spark, data_dir, "quote_history", "price_lines")
     return plan_daily_requests(Warehouse.temporary(spark), *inputs, as_of)
+
+
+def plan_first_fetch(spark: SparkSession, data_dir: str, as_of: date = date(2024, 1, 19)) -> DataFrame:
+    """Every request with which a new warehouse, knowing only the published lists, gets its first history."""
+    warehouse = Warehouse.temporary(spark)
+    store_delivered_lists(warehouse, *read_inputs(spark, data_dir, "list_lines", "house_pages"))
+    return plan_fetch(warehouse, no_rows(spark, INPUT_TYPES["price_lines"]), as_of)

@@ -95,8 +95,8 @@ CONVERT_OFFSET_QUOTES = f"""
         SELECT file_id, file_name, unnest(pieces) AS raw_line, generate_subscripts(pieces, 1) AS line_no
         FROM (SELECT *, string_split(file_text, chr(10)) AS pieces FROM offset_files)
     ), timed AS (
-        SELECT *, if(f[1][1] = 'a', 0, TRY_CAST(f[1] AS BIGINT) * 86400)
-                  + last_value(if(f[1][1] = 'a', f[1][2:], NULL)::BIGINT IGNORE NULLS)
+        SELECT *, if(f[1][1] = 'a', 0, least(f[1]::DOUBLE, 1e7)::BIGINT * 86400)
+                  + last_value(if(f[1][1] = 'a', f[1][2:11], NULL)::BIGINT IGNORE NULLS)
                     OVER (PARTITION BY file_id ORDER BY line_no) AS epoch_seconds
         FROM ({split("file_lines")}) WHERE regexp_full_match(f[1], 'a?\\d+')
     ), dated AS (
@@ -107,7 +107,7 @@ CONVERT_OFFSET_QUOTES = f"""
     SELECT file_id, split_part(file_name, '.', 1) AS market, split_part(file_name, '.', 2) AS code, quote_date,
            {number("f[5]")} AS open_px, {number("f[3]")} AS high_px, {number("f[4]")} AS low_px,
            {number("f[2]")} AS nav, {volume("f[6]")} AS volume, nav AS adjclose
-    FROM dated WHERE nav <> 0
+    FROM dated WHERE nav <> 0 AND year(quote_date) <= 9999
 """
 
 _STAGED_MEASURES = " OR ".join(
@@ -168,6 +168,27 @@ PLAN_FUND_BACKFILL = f"""
     GROUP BY house_id, if(is_cut, 2 * year(wanted) + (month(wanted) > 6)::INTEGER, 0)
 """
 
+
+def _listed_codes(name: str, separator: str, keep: str) -> str:
+    lines = split(f"list_lines WHERE list_name = '{name}'", separator)
+    return f"SELECT '{name[:3]}' AS market, f[1] AS source_id FROM ({lines}) WHERE f[1] <> '' AND {keep}"
+
+
+PLAN_FIRST_FETCH = f"""
+    WITH days AS (
+        SELECT unnest(generate_series(DATE '2013-01-01', DATE '2024-01-19', INTERVAL 1 DAY))::DATE AS wanted
+    ), sources AS (
+        {_listed_codes("nse", ",", "f[3] IN ('EQ', 'BE', 'BZ')")}
+        UNION {_listed_codes("bse_scrip", "|", "f[6] = 'E'")}
+        UNION {_listed_codes("bse_listing", ",", "NOT contains(line, 'Security Code')")}
+        UNION SELECT market, house_id FROM ({FUND_HOUSES})
+    )
+    SELECT market, source_id, min(wanted) AS from_date, max(wanted) AS to_date,
+           market || '.' || source_id || strftime(from_date, '.%Y%m%d_') || strftime(to_date, '%Y%m%d.out') AS file_name
+    FROM sources, days
+    GROUP BY market, source_id, if(market = 'mf', 2 * year(wanted) + (month(wanted) > 6)::INTEGER, 0)
+"""
+
 _RECEIVED = " UNION ".join(
     f"SELECT market, {_DATES[market]} AS quote_date FROM ({_market_lines(market)})"
     for market in ("idx", "nse", "bse")

@@ -1,16 +1,21 @@
 """Archiving, filling, cleaning and exporting the price history."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daymark.analytics import coverage, versions
-from daymark.analytics.summaries import archive_totals
+from daymark.analytics.summaries import TABLE_TOTAL_TYPES, archive_totals, fill_totals, table_totals
+from daymark.functions.choices import relabel
+from daymark.model import BSE, FUNDS, INDEX, NSE, QUOTE_COLUMNS
 from daymark.operators import cleaning, gaps, revisions
-from daymark.operators.sessions import filter_trading_days, numbered_sessions, session_dates
-from daymark.plans import archive, history, nightly
-from daymark.runtime import cached
+from daymark.operators.sessions import filter_trading_days, numbered_sessions, pinned, session_dates
+from daymark.plans import archive, history, loads, master, nightly
+from daymark.plans.reports import record_steps
 from daymark.sources import canonical
 from daymark.sources.inputs import read_input, read_inputs
+from daymark.sources.lists import FUND_LIST
 from daymark.storage.warehouse import Warehouse
 
 
@@ -18,7 +23,48 @@ def daily_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned history after the whole nightly job."""
     warehouse = Warehouse.temporary(spark)
     nightly.initialize(warehouse, *read_inputs(spark, data_dir, "quote_history", "instruments"))
-    return nightly.run_nightly(warehouse, nightly.Delivery.read(spark, data_dir)).drop("shift_digits")
+    return gaps.marking_fills(nightly.run_nightly(warehouse, nightly.Delivery.read(spark, data_dir)))
+
+
+def consecutive_nights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Control totals of history, master and portfolio after each run's night, and after a replay of the first."""
+    warehouse = Warehouse.temporary(spark)
+    nightly.initialize(warehouse, *read_inputs(spark, data_dir, "quote_history", "instruments"))
+    deliveries = nightly.Delivery.read(spark, data_dir).by_run()
+    return record_steps(
+        warehouse.table("reports/nights", columns={"night_no": "int", **TABLE_TOTAL_TYPES}),
+        "night_no",
+        (partial(nightly.run_nightly, warehouse, delivery) for delivery in deliveries + deliveries[:1]),
+        lambda: table_totals(warehouse.history.read(), warehouse.pruned_master.read(), warehouse.portfolio.read()),
+    )
+
+
+def update_by_market(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Control totals of the processed archive as the markets' files land one by one, the nse's last."""
+    lines, lists, quotes = read_inputs(spark, data_dir, "price_lines", "list_lines", "quote_history")
+    warehouse = Warehouse.temporary(spark)
+    archive.first_load(warehouse, quotes)
+    master.refresh_list(warehouse, lists, FUND_LIST)
+
+    def land(market: str) -> None:
+        loads.archive_price_lines(warehouse, lines.where(F.col("market") == market), [market])
+
+    steps = (partial(land, market) for market in (INDEX, BSE, FUNDS, NSE))
+    report = warehouse.report("market_steps")
+    return record_steps(report, "step_no", steps, lambda: fill_totals(warehouse.processed_archive.read()))
+
+
+def consolidate_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned history after backfills, staged files and daily runs, with each row's origin and session number."""
+    warehouse = Warehouse.temporary(spark)
+    archive.first_load(warehouse, read_input(spark, data_dir, "quote_history"))
+    loads.load_offset_files(warehouse, read_input(spark, data_dir, "offset_files"))
+    loads.load_zipped_files(warehouse, read_input(spark, data_dir, "feed_zips"))
+    loads.load_staged(warehouse, read_input(spark, data_dir, "staged_lines"))
+    cleaned = loads.load_runs(warehouse, read_input(spark, data_dir, "quote_batches"))
+    days = warehouse.calendar.read().withColumnRenamed("cal_date", "quote_date")
+    origin = relabel(F.col("origin"), {"ful": "staged", "inc": "staged"})
+    return cleaned.join(F.broadcast(days), "quote_date", "left").select(*QUOTE_COLUMNS, origin.alias("origin"), "seq")
 
 
 def archive_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,18 +92,16 @@ def refresh_history(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
     archive.first_load(warehouse, quotes, session_dates(quotes))
     archive.apply_runs(warehouse, batches)
-    return warehouse.processed_archive.read()
+    return gaps.marking_fills(warehouse.processed_archive.read())
 
 
 def fill_increment_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fills that all pending runs call for when they are merged as one increment."""
     quotes, batches = read_inputs(spark, data_dir, "quote_history", "quote_batches")
-    warehouse = Warehouse.temporary(spark)
-    with cached(session_dates(quotes, batches)) as sessions:
-        archive.load_processed_archive(warehouse, quotes, sessions)
-        increment = revisions.newest_quotes(filter_trading_days(revisions.with_run(batches), sessions))
-        increment = warehouse.increment.replace(increment)
-        return archive.apply_increment(warehouse, increment, sessions)
+    warehouse, sessions = Warehouse.temporary(spark), pinned(session_dates(quotes, batches))
+    archive.load_processed_archive(warehouse, quotes, sessions)
+    increment = revisions.newest_quotes(filter_trading_days(revisions.with_run(batches), sessions))
+    return archive.apply_increment(warehouse, warehouse.increment.replace(increment), sessions)
 
 
 def find_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,5 +168,4 @@ def export_history_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the sorted canonical export of each market, as read back from its files."""
     path = Warehouse.temporary(spark).path("exports/history")
     canonical.export_canonical_csv(read_input(spark, data_dir, "quote_history"), path, canonical.QUOTES)
-    exported = canonical.scan_canonical_csv(spark, path, canonical.QUOTES)
-    return canonical.number_exported_lines(exported, canonical.QUOTES)
+    return canonical.number_exported_lines(canonical.scan_canonical_csv(spark, path, canonical.QUOTES))

@@ -36,6 +36,16 @@ NIGHTLY_STEPS = f"""
 
 DAILY_UPDATE = f"WITH {NIGHTLY_STEPS} SELECT {QUOTE}, is_filled FROM nightly_history"
 
+UPDATE_BY_MARKET = f"""
+    WITH {NIGHTLY_STEPS},
+    steps AS (SELECT range::INTEGER AS step_no, ['idx', 'bse', 'mf', 'nse'][:range] AS landed FROM range(1, 5))
+    SELECT step_no, market, year(quote_date)::INTEGER AS quote_year, count(*) AS row_count,
+           count(*) FILTER (is_filled) AS fill_count, max(quote_date) AS last_date, sum(nav)::DECIMAL(28,4) AS nav_sum
+    FROM (SELECT *, true AS is_new FROM filled UNION ALL SELECT *, false, false FROM quote_history), steps
+    WHERE is_new = list_contains(landed, market)
+    GROUP BY ALL
+"""
+
 ARCHIVE_FIRST_LOAD = f"""
     WITH {_SESSIONS}
     SELECT archive_name, market, year(quote_date)::INTEGER AS quote_year, count(*) AS row_count,
@@ -53,28 +63,36 @@ ARCHIVE_UPSERT = f"""
     UNION ALL SELECT *, NULL FROM quote_history ANTI JOIN quote_batches USING ({KEY})
 """
 
-# Each step of the recursion holds the whole table after one more run.
-REFRESH_HISTORY = f"""
-    WITH RECURSIVE sent AS (SELECT *, dense_rank() OVER (ORDER BY run_no) AS step FROM ({_RUN_VALUES})),
-    archive AS (
-        SELECT *, false AS is_filled, 0::BIGINT AS step
-        FROM quote_history SEMI JOIN ({sessions_of("quote_history")}) USING (quote_date)
-        UNION ALL (
-            WITH arrived AS (SELECT * FROM sent WHERE step = (SELECT max(step) + 1 FROM archive)),
-            known AS ({sessions_of("archive", "arrived")}),
-            kept AS (SELECT * FROM arrived SEMI JOIN known USING (quote_date)),
-            merged AS (
-                SELECT {QUOTE}, false AS is_filled FROM kept
-                UNION ALL SELECT {QUOTE}, is_filled FROM archive ANTI JOIN kept USING ({KEY})
+
+def runs_applied_to(start: str) -> str:
+    """Quotes with an ``origin`` after all runs. Each step of the recursion holds the table after one more."""
+    return f"""
+        WITH RECURSIVE sent AS (SELECT *, dense_rank() OVER (ORDER BY run_no) AS step FROM ({_RUN_VALUES})),
+        archive AS (
+            SELECT *, 0::BIGINT AS step FROM ({start})
+            UNION ALL (
+                WITH arrived AS (SELECT * FROM sent WHERE step = (SELECT max(step) + 1 FROM archive)),
+                known AS ({sessions_of("archive", "arrived")}),
+                kept AS (SELECT * FROM arrived SEMI JOIN known USING (quote_date)),
+                merged AS (
+                    SELECT {QUOTE}, 'run' AS origin FROM kept
+                    UNION ALL SELECT {QUOTE}, origin FROM archive ANTI JOIN kept USING ({KEY})
+                )
+                SELECT * FROM (
+                    SELECT * FROM merged UNION ALL SELECT {QUOTE}, 'fill' FROM ({fills_for("merged", "kept", "known")})
+                ), (SELECT DISTINCT step FROM arrived)
             )
-            SELECT * FROM (
-                SELECT * FROM merged UNION ALL SELECT {QUOTE}, true FROM ({fills_for("merged", "kept", "known")})
-            ), (SELECT DISTINCT step FROM arrived)
         )
-    )
-    SELECT {QUOTE}, is_filled FROM archive QUALIFY step = max(step) OVER ()
+        SELECT {QUOTE}, origin FROM archive QUALIFY step = max(step) OVER ()
+    """
+
+
+_ON_OWN_SESSIONS = f"""
+    SELECT *, 'stored' AS origin FROM quote_history SEMI JOIN ({sessions_of("quote_history")}) USING (quote_date)
 """
 
+REFRESH_HISTORY = f"SELECT {QUOTE}, origin = 'fill' AS is_filled FROM ({runs_applied_to(_ON_OWN_SESSIONS)})"
+
 _PENDING_INCREMENT = f"""
     sessions AS ({sessions_of("quote_history", "quote_batches")}),
     increment AS (SELECT * FROM ({newest_of("quote_batches")}) SEMI JOIN sessions USING (quote_date)),

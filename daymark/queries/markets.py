@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daymark.analytics import listings, neighbours, rankings, returns, summaries, trends
+from daymark.analytics import breadth, listings, neighbours, rankings, returns, summaries, trends
 from daymark.learning.factors import principal_factors
 from daymark.model import FUNDS, INDEX
 from daymark.operators.sessions import numbered_sessions
 from daymark.plans import models
-from daymark.plans.reports import report_active_instruments
+from daymark.plans.reports import report_active_instruments, report_splits
 from daymark.sources.inputs import read_input, read_inputs
 from daymark.storage.warehouse import Warehouse
 
@@ -33,6 +33,17 @@ def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     return rankings.top_movers(_daily_returns(spark, data_dir))
 
 
+def market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each market's advances, declines and new 52-week highs and lows on every session."""
+    return breadth.market_breadth(_history(spark, data_dir))
+
+
+def adjust_for_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share closes and volumes adjusted for the announced splits that the prices bear out."""
+    inputs = read_inputs(spark, data_dir, "quote_history", "corporate_actions")
+    return report_splits(Warehouse.temporary(spark), *inputs)
+
+
 def monthly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly open, high, low, close and volume."""
     return trends.monthly_bars(_history(spark, data_dir))

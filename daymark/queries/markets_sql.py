@@ -173,3 +173,49 @@ RECENT_RETURNS = f"""
     SELECT market, code, list(seq) AS sessions, list(day_return) AS day_returns FROM ({DAILY_RETURNS})
     WHERE seq <= 60 AND abs(day_return) < 0.5 GROUP BY market, code HAVING count(*) >= 50
 """
+
+MARKET_BREADTH = f"""
+    WITH {_PRICES},
+    compared AS (
+        SELECT market, quote_date, prices.nav, prev_nav,
+               max(prices.nav) OVER past AS high, min(prices.nav) OVER past AS low
+        FROM prices LEFT JOIN returns USING ({KEY})
+        WINDOW past AS (
+            PARTITION BY market, code ORDER BY quote_date - DATE '1970-01-01'
+            RANGE BETWEEN 364 PRECEDING AND 1 PRECEDING
+        )
+    )
+    SELECT *, sum(advances - declines) OVER (PARTITION BY market ORDER BY quote_date)::BIGINT AS advance_line
+    FROM (
+        SELECT market, quote_date, count(*) AS quote_count, count(*) FILTER (nav > prev_nav) AS advances,
+               count(*) FILTER (nav < prev_nav) AS declines, count(*) FILTER (nav = prev_nav) AS unchanged,
+               count(*) FILTER (nav > high) AS new_highs, count(*) FILTER (nav < low) AS new_lows
+        FROM compared GROUP BY ALL
+    )
+"""
+
+ADJUST_FOR_SPLITS = f"""
+    WITH notices AS (
+        FROM (FROM corporate_actions QUALIFY notice_id = max(notice_id) OVER (PARTITION BY market, code, ex_date))
+        WHERE status = 'announced' AND shares_before > 0 AND shares_after > 0
+    ), shares AS (
+        SELECT {KEY}, nav, volume, lag(quote_date) OVER by_date AS prev_date, lag(nav) OVER by_date AS prev_nav
+        FROM quote_history WHERE market IN ('nse', 'bse') AND nav > 0
+        WINDOW by_date AS (PARTITION BY market, code ORDER BY quote_date)
+    ), noticed AS (
+        SELECT s.*, count(notice_id) > 0 AS has_notice, coalesce(product(shares_after), 1)::HUGEINT AS gained,
+               coalesce(product(shares_before), 1)::HUGEINT AS given
+        FROM shares s
+        LEFT JOIN notices n ON s.market = n.market AND s.code = n.code AND ex_date > prev_date AND ex_date <= quote_date
+        GROUP BY ALL
+    ), judged AS (
+        SELECT *, gained / given AS ratio, (prev_nav * 10000)::HUGEINT * given AS old,
+               coalesce((nav * 10000)::HUGEINT * gained * 10 BETWEEN 7 * old AND 14 * old, true) AS fits,
+               if(has_notice, if(fits, 'split', 'contradicted'), if(fits, 'none', 'unexplained')) AS verdict
+        FROM noticed
+    )
+    SELECT {KEY}, nav, ratio, verdict, coalesce(product(if(verdict = 'split', ratio, 1)) OVER later, 1) AS split_factor,
+           nav / split_factor AS adjusted_nav, volume * split_factor AS adjusted_volume
+    FROM judged
+    WINDOW later AS (PARTITION BY market, code ORDER BY quote_date ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING)
+"""

@@ -10,6 +10,7 @@ from daymark.operators.sessions import session_dates
 from daymark.plans import master, nightly
 from daymark.sources import canonical
 from daymark.sources.inputs import read_input, read_inputs
+from daymark.sources.lists import FUND_LIST, NSE_LIST
 from daymark.storage.warehouse import Warehouse
 
 
@@ -20,12 +21,12 @@ def refresh_fund_houses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_fund_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """The open-ended funds in the scheme list."""
-    return master.refresh_fund_list(Warehouse.temporary(spark), read_input(spark, data_dir, "list_lines"))
+    return master.refresh_list(Warehouse.temporary(spark), read_input(spark, data_dir, "list_lines"), FUND_LIST)
 
 
 def refresh_nse_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shares in the nse list, with ASCII names."""
-    return master.refresh_nse_list(Warehouse.temporary(spark), read_input(spark, data_dir, "list_lines"))
+    return master.refresh_list(Warehouse.temporary(spark), read_input(spark, data_dir, "list_lines"), NSE_LIST)
 
 
 def parse_bse_lists(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,8 +88,7 @@ def export_master_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each instrument's line in the fully quoted export, as read back from its files."""
     path = Warehouse.temporary(spark).path("exports/master")
     canonical.export_canonical_csv(read_input(spark, data_dir, "instruments"), path, canonical.MASTER)
-    exported = canonical.scan_canonical_csv(spark, path, canonical.MASTER)
-    return exported.select(*INSTRUMENT, canonical.canonical_line(canonical.MASTER).alias("csv_line"))
+    return canonical.scan_canonical_csv(spark, path, canonical.MASTER).select(*INSTRUMENT, "csv_line")
 
 
 def select_growth_funds(spark: SparkSession, data_dir: str) -> DataFrame:

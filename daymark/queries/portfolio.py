@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daymark.analytics import gains, valuation
+from daymark.analytics import gains, risk, valuation
 from daymark.operators import lots, trades
 from daymark.operators.sessions import session_dates
 from daymark.plans import portfolio
@@ -98,6 +98,11 @@ def portfolio_daily_value(spark: SparkSession, data_dir: str) -> DataFrame:
     return valuation.portfolio_daily_value(*read_inputs(spark, data_dir, "trades", "quote_history"))
 
 
+def portfolio_value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each channel's holdings could lose in a day, going by all past sessions."""
+    return risk.value_at_risk(*read_inputs(spark, data_dir, "trades", "quote_history"))
+
+
 def trade_price_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trade's price compared with the quote in force on its date."""
     return valuation.check_trade_prices(*read_inputs(spark, data_dir, "trades", "quote_history"))

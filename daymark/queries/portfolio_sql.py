@@ -227,3 +227,31 @@ TRADE_PRICE_CHECK = """
     FROM trades t ASOF LEFT JOIN (FROM quote_history WHERE nav > 0) q
       ON t.market = q.market AND t.code = q.code AND t.trade_date >= q.quote_date
 """
+
+PORTFOLIO_VALUE_AT_RISK = f"""
+    WITH positions AS (FROM ({HOLDINGS_VALUATION}) WHERE market_value IS NOT NULL),
+    sessions AS ({sessions_of("quote_history")}),
+    scenarios AS (FROM sessions QUALIFY seq < max(seq) OVER ()),
+    prices AS (FROM quote_history JOIN sessions USING (quote_date) WHERE nav > 0),
+    returns AS (
+        SELECT b.market, b.code, b.seq, ((b.nav - a.nav) * 10000)::BIGINT / (a.nav * 10000)::BIGINT AS day_return
+        FROM prices a JOIN prices b ON a.market = b.market AND a.code = b.code AND a.seq = b.seq + 1
+        WHERE abs(day_return) < 0.5
+    ), losses AS (
+        SELECT channel, -sum(market_value * coalesce(day_return, 0)) AS loss
+        FROM (SELECT positions.*, seq FROM positions, scenarios) LEFT JOIN returns USING (market, code, seq)
+        GROUP BY channel, seq
+    ), tails AS (
+        SELECT channel, min(loss) AS value_at_risk, avg(loss) AS expected_shortfall, max(loss) AS worst_loss
+        FROM (
+            FROM losses QUALIFY row_number() OVER (PARTITION BY channel ORDER BY loss DESC)
+                                <= ceil(count(*) OVER (PARTITION BY channel) / 20)
+        )
+        GROUP BY channel
+    )
+    FROM (
+        SELECT channel, count(*) AS position_count, sum(market_value) AS net_value,
+               (SELECT count(*) FROM scenarios) AS scenario_count
+        FROM positions GROUP BY channel
+    ) LEFT JOIN tails USING (channel)
+"""

@@ -14,15 +14,17 @@ from pyspark.sql import functions as F
 
 from daymark.functions.dates import ISO_DATE, parse_date
 from daymark.functions.fields import field
-from daymark.model import INSTRUMENT, MASTER_TYPES, MEASURES, QUOTE_COLUMNS, QUOTE_KEY, QUOTE_TYPES, ddl
+from daymark.model import INSTRUMENT, MASTER_TYPES, MEASURES, QUOTE_COLUMNS, QUOTE_KEY, QUOTE_TYPES
 from daymark.sources.lines import file_name_part, number_in_reading_order, parsed_once, with_fields
 from daymark.sources.prices import typed_measures
 
 NULL_TOKEN = "NULL"
-LINES_PER_FILE = 2_000_000
+# A file is read back as one value, because a quoted field may hold a line break. This keeps it to some 30 MB.
+LINES_PER_FILE = 500_000
 
-# Spark reads a quoted empty text as null unless its null value is set to something that never occurs.
-_NO_SUCH_VALUE = "\x01no value\x01"
+# A line with its end, and a comma with the field after it. Possessive, so that nothing backtracks.
+_LINE = r'((?:[^"\n]++|"[^"]*+")*+)\n'
+_FIELD = r',((?:"[^"]*+")++|[^,]*+)'
 
 
 @dataclass(frozen=True)
@@ -66,40 +68,31 @@ def export_canonical_csv(
 
 
 def scan_canonical_csv(spark: SparkSession, path: str, relation: Relation) -> DataFrame:
-    """The typed rows of trusted canonical files under ``path``, each with its ``file_name``.
+    """The typed rows of exported files under ``path``, each with its ``file_name`` and ``csv_line``.
 
-    The null token applies to numbers and dates only, so an instrument may be called ``NULL``. Files from
-    outside go through ``validate_quote_lines`` instead.
+    Only a bare null token is null, and never in a key, so an instrument may be called ``NULL``. A malformed
+    line fails the job; files from outside go through ``validate_quote_lines`` instead.
     """
-    texts = spark.read.csv(
-        path,
-        schema=ddl(dict.fromkeys(relation.types, "string")),
-        escape='"',
-        multiLine=True,
-        lineSep="\n",
-        nullValue=_NO_SUCH_VALUE,
-        mode="FAILFAST",
-        recursiveFileLookup=True,
-    )
+    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+    line = F.explode(F.regexp_extract_all("value", F.lit(_LINE)))
+    fields = F.regexp_extract_all(F.concat(F.lit(","), "csv_line"), F.lit(_FIELD))
+    split = parsed_once(files.select("_metadata.file_name", line.alias("csv_line")).withColumn("fields", fields))
+    is_whole = F.assert_true(F.size("fields") == len(relation.types), F.concat(F.lit("malformed line: "), "csv_line"))
     values = []
-    for name, kind in relation.types.items():
-        value = F.col(name)
-        if kind != "string":
-            value = F.when(value != relation.null_token, value).cast(kind)
-        elif name in relation.key:
-            value = F.coalesce(value, F.lit(""))
-        values.append(value.alias(name))
-    return texts.select(*values, "_metadata.file_name")
+    for position, (name, kind) in enumerate(relation.types.items()):
+        text = F.get("fields", position)
+        unquoted = F.replace(F.substring(text, 2, F.length(text) - 2), F.lit('""'), F.lit('"'))
+        bare = text if name in relation.key else F.nullif(text, F.lit(relation.null_token))
+        values.append(F.when(text.startswith('"'), unquoted).otherwise(bare).cast(kind).alias(name))
+    return split.where(is_whole.isNull()).select(*values, "file_name", "csv_line")
 
 
-def number_exported_lines(exported: DataFrame, relation: Relation) -> DataFrame:
-    """Give scanned export rows their ``csv_line`` and its ``line_no`` within the market's folder."""
+def number_exported_lines(exported: DataFrame) -> DataFrame:
+    """Each scanned ``csv_line`` with its ``line_no`` within the market's folder."""
     task_no, file_no = (
         F.regexp_extract("file_name", r"part-(\d+)-.*c(\d+)\.txt", group).cast("int") for group in (1, 2)
     )
-    lines = exported.select(
-        "market", task_no.alias("task_no"), file_no.alias("file_no"), canonical_line(relation).alias("csv_line")
-    )
+    lines = exported.select("market", task_no.alias("task_no"), file_no.alias("file_no"), "csv_line")
     numbered = number_in_reading_order(lines, ["market", "task_no", "file_no"], line_no=["market"])
     return numbered.select("market", "line_no", "csv_line")
 

@@ -3,12 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from daymark.model import MASTER_TYPES, QUOTE_TYPES, TRADE_TYPES, ddl
+from daymark.runtime import no_rows
 from daymark.storage.files import Folder
 
-# The least that Spark's scans give a task, and the least compressed text that is worth a task of its own.
-_BYTES_PER_SCAN_TASK = 4 * 2**20
-_BYTES_PER_PARSING_TASK = 128 * 2**10
-
 _RUN = dict(run_no="bigint", landed_at="timestamp")
 
 INPUT_TYPES = {
@@ -17,6 +14,15 @@ INPUT_TYPES = {
     "instruments": MASTER_TYPES,
     "trades": TRADE_TYPES,
     "derivative_codes": dict(code="string"),
+    "corporate_actions": dict(
+        notice_id="bigint",
+        market="string",
+        code="string",
+        ex_date="date",
+        shares_before="bigint",
+        shares_after="bigint",
+        status="string",
+    ),
     "price_lines": dict(line_id="bigint", **_RUN, market="string", file_name="string", raw_line="string"),
     "staged_lines": dict(line_id="bigint", file_name="string", raw_line="string"),
     "list_lines": dict(line_id="bigint", list_name="string", raw_line="string"),
@@ -31,14 +37,24 @@ INPUT_TYPES = {
 
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """An input table, read with its declared schema."""
-    rows = spark.read.schema(ddl(INPUT_TYPES[name])).parquet(f"{folder}/{name}.parquet")
-    return _spread_if_small(rows, folder, name)
+    return spark.read.schema(ddl(INPUT_TYPES[name])).parquet(f"{folder}/{name}.parquet")
 
 
 def read_inputs(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
     return [read_input(spark, folder, name) for name in names]
 
 
+def read_if_delivered(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
+    """Input tables of which any may be missing from the folder, and is then empty. The folder itself must exist."""
+    root = Folder(spark, folder)
+    if not root.exists():
+        raise FileNotFoundError(f"there is no input folder at {folder}")
+    return [
+        read_input(spark, folder, name) if root.exists(f"{name}.parquet") else no_rows(spark, INPUT_TYPES[name])
+        for name in names
+    ]
+
+
 def stream_input(
     spark: SparkSession, folder: str, name: str, files_per_arrival: int | None = None
 ) -> DataFrame:
@@ -49,14 +65,4 @@ def stream_input(
     entry = f"{name}.parquet"
     # A file stream takes a single file only through a glob.
     pattern = entry if Folder(spark, folder).is_folder(entry) else f"{{{entry}}}"
-    return _spread_if_small(reader.parquet(f"{folder}/{pattern}"), folder, name)
-
-
-def _spread_if_small(rows: DataFrame, folder: str, name: str) -> DataFrame:
-    """Deal out raw lines whose scan would leave most cores idle, for they compress well and parse slowly."""
-    if "raw_line" not in INPUT_TYPES[name]:
-        return rows
-    spark = rows.sparkSession
-    size, cores = Folder(spark, folder).size(f"{name}.parquet"), spark.sparkContext.defaultParallelism
-    tasks, scan_tasks = min(size // _BYTES_PER_PARSING_TASK, cores), size // _BYTES_PER_SCAN_TASK + 1
-    return rows.repartition(tasks, "line_id") if tasks >= 2 * scan_tasks else rows
+    return reader.parquet(f"{folder}/{pattern}")

@@ -17,10 +17,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daymark.functions.fields import line_content
+from daymark.functions.fields import line_content, split_fields
 from daymark.functions.text import decode_windows_1252
-from daymark.runtime import no_rows
-from daymark.sources.canonical import DERIVATIVES, scan_canonical_csv
 from daymark.sources.inputs import INPUT_TYPES
 from daymark.sources.lines import file_name_part, number_in_reading_order
 from daymark.sources.lists import SCRIP_MEMBER
@@ -56,31 +54,28 @@ def scan_zipped_feeds(spark: SparkSession, path: str, name_contains: str = "", s
 
 
 def read_downloads(spark: SparkSession, folder: str, run_no: int) -> dict[str, DataFrame]:
-    """The input tables that a download folder amounts to, by name."""
+    """The input tables that a download folder amounts to, by name. A kind without files gives no table."""
     kind, line, text = file_name_part(1), F.make_valid_utf8("raw_line"), F.make_valid_utf8("content")
     run = {"run_no": F.lit(run_no).cast("bigint"), "landed_at": F.current_timestamp()}
     # One exchange publishes its list in Windows-1252, whose accented letters are not valid UTF-8.
     list_line = F.coalesce(F.try_validate_utf8("raw_line"), decode_windows_1252(F.col("raw_line")))
     price_files = partial(_plain_and_zipped_lines, suffix=".csv")
     list_files = partial(_plain_and_zipped_lines, name_contains=SCRIP_MEMBER)
-    code_files = partial(scan_canonical_csv, relation=DERIVATIVES)
     sources = {
         "price_lines": ("prices", price_files, {"market": kind, "raw_line": line, **run}),
         "list_lines": ("lists", list_files, {"list_name": kind, "raw_line": list_line}),
         "broker_lines": ("statements", read_text_lines, {"feed": kind, "raw_line": line}),
         "house_pages": ("houses", read_whole_files, {"page_id": F.col("file_id"), "html": text}),
-        "derivative_codes": ("derivatives", code_files, {"code": line_content(F.col("code"))}),
+        "derivative_codes": ("derivatives", read_text_lines, {"code": split_fields(line_content(line))[0]}),
         "staged_lines": ("staged", read_text_lines, {"raw_line": line}),
         "offset_files": ("offsets", read_whole_files, {"file_text": text}),
         "feed_zips": ("archives", read_whole_files, {"zip_bytes": F.col("content")}),
     }
-    tables = {}
-    for name, (subfolder, read, columns) in sources.items():
-        if Folder(spark, folder).names(subfolder):
-            tables[name] = read(spark, f"{folder}/{subfolder}").withColumns(columns).select(*INPUT_TYPES[name])
-        else:
-            tables[name] = no_rows(spark, INPUT_TYPES[name])
-    return tables
+    return {
+        name: read(spark, f"{folder}/{subfolder}").withColumns(columns).select(*INPUT_TYPES[name])
+        for name, (subfolder, read, columns) in sources.items()
+        if Folder(spark, folder).names(subfolder)
+    }
 
 
 def _plain_and_zipped_lines(spark: SparkSession, path: str, name_contains: str = "", suffix: str = "") -> DataFrame:

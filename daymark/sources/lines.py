@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daymark.functions.fields import contains_any, line_content, split_fields
+from daymark.operators.skew import lookup
+from daymark.storage.scratch import materialize
 
 
 def file_name_part(position: int) -> Column:
@@ -43,14 +45,14 @@ def number_in_reading_order(scanned: DataFrame, piece: Sequence[str], **numbers:
     """Number the rows of a file scan from 1. Each keyword names a new column and the groups it counts in.
 
     The ``piece`` columns identify and order the files or splits that one task reads in one go. Within a
-    piece rows get consecutive ids, the same in every scan, so a first scan can tell by how much to shift
-    each piece's ids and no row is shuffled. The shifts are as many as the entries of Spark's file listing.
+    piece rows get consecutive ids. These are stored, since another scan might give others, and each piece's
+    ids are then shifted by the lengths of the pieces before it.
     """
-    with_ids = scanned.withColumn("read_id", F.monotonically_increasing_id())
+    with_ids = materialize(scanned.withColumn("read_id", F.monotonically_increasing_id()), "lines")
     pieces = with_ids.groupBy(*piece).agg(F.count("*").alias("length"), F.max("read_id").alias("last_id"))
     shifts = (
         (F.sum("length").over(Window.partitionBy(*by).orderBy(*piece)) - F.col("last_id")).alias(name)
         for name, by in numbers.items()
     )
-    shifted = with_ids.join(F.broadcast(pieces.select(*piece, *shifts)), list(piece))
+    shifted = lookup(with_ids, pieces.select(*piece, *shifts), piece)
     return shifted.withColumns({name: F.col(name) + F.col("read_id") for name in numbers}).drop("read_id")

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from daymark.functions.dates import SECONDS_PER_DAY, epoch_to_date
 from daymark.functions.fields import field
 from daymark.model import INSTRUMENT, QUOTE_COLUMNS
-from daymark.operators.cleaning import drop_zero_prices
 from daymark.operators.ordered import LAST_KNOWN, OrderedGroups
 from daymark.sources.lines import file_name_part, parsed_once, with_fields
 from daymark.sources.prices import typed_measures
@@ -19,16 +18,33 @@ EXCHANGE_ZONE = "Asia/Kolkata"
 
 _POSITIONS = dict(time=1, nav=2, adjclose=2, high_px=3, low_px=4, open_px=5, volume=6)
 
+# Further digits of an anchor are fractions of a second.
+_ANCHOR_DIGITS = 10
+# From any anchor it takes an offset of this many digits to pass the year 9999. Shorter lines need not carry their text.
+_DIGITS_TO_OVERRUN = 7
 
-def ingest_offset_quotes(files: DataFrame, zone: str = EXCHANGE_ZONE) -> DataFrame:
+
+def decode_offset_files(files: DataFrame, zone: str = EXCHANGE_ZONE) -> DataFrame:
     """The quotes in whole files (``file_id``, ``file_name``, ``file_text``) named ``<market>.<code>.…``.
 
     Of consecutive lines on one date in ``zone`` only the first counts, even if its close then turns out
-    to be zero or unreadable and the day is lost.
+    to be zero or unreadable and the day is lost. Lines dated past the year 9999 come with a ``reason``.
     """
-    lines = OrderedGroups.of(_timed_lines(files), ["file_id"], ["position"])
-    dated = _drop_repeated_dates(_decode_anchor_offsets(lines, zone))
-    return drop_zero_prices(dated.withColumns(typed_measures())).select("file_id", *QUOTE_COLUMNS)
+    longest = files.agg(F.max(F.octet_length("file_text"))).first()[0] or 0
+    lines = OrderedGroups.of(_timed_lines(files), ["file_id"], ["line_no"], max_group_rows=(longest + 1) // 2)
+    dated = _drop_repeated_dates(_decode_anchor_offsets(lines, zone)).withColumns(typed_measures())
+    is_late = F.col("quote_date").isNull()
+    return dated.where(is_late | (F.col("nav") != 0)).select(
+        "file_id", *QUOTE_COLUMNS, "line_no", "raw_line", F.when(is_late, "past_year_9999").alias("reason")
+    )
+
+
+def offset_quotes(decoded: DataFrame) -> DataFrame:
+    return decoded.where(F.col("reason").isNull()).select("file_id", *QUOTE_COLUMNS)
+
+
+def rejected_offset_lines(decoded: DataFrame) -> DataFrame:
+    return decoded.where(F.col("reason").isNotNull()).select("file_id", *INSTRUMENT, "line_no", "raw_line", "reason")
 
 
 def _timed_lines(files: DataFrame) -> DataFrame:
@@ -38,22 +54,27 @@ def _timed_lines(files: DataFrame) -> DataFrame:
         file_name_part(2).alias("code"),
         F.posexplode(F.split("file_text", "\n")).alias("position", "raw_line"),
     )
-    texts = (field(position).alias(name) for name, position in _POSITIONS.items())
-    picked = with_fields(lines).select("file_id", "position", *INSTRUMENT, *texts)
+    picked = with_fields(lines).select(
+        "file_id",
+        (F.col("position") + 1).alias("line_no"),
+        *INSTRUMENT,
+        *(field(position).alias(name) for name, position in _POSITIONS.items()),
+        F.when(F.length(field(_POSITIONS["time"])) >= _DIGITS_TO_OVERRUN, F.col("line")).alias("raw_line"),
+    )
     return parsed_once(picked).where(F.col("time").rlike(r"\Aa?[0-9]+\z"))
 
 
 def _decode_anchor_offsets(lines: OrderedGroups, zone: str) -> OrderedGroups:
     time = F.col("time")
-    own_anchor = F.when(time.startswith("a"), F.substr(time, F.lit(2)))
-    anchor = F.coalesce(own_anchor, "last_anchor").try_cast("bigint")
+    own_anchor = F.when(time.startswith("a"), F.substring(time, 2, _ANCHOR_DIGITS).try_cast("bigint"))
+    anchor = F.coalesce(own_anchor, "last_anchor")
     days = F.when(time.startswith("a"), 0).otherwise(time.try_cast("bigint"))
     quote_date = epoch_to_date(F.try_add(anchor, F.try_multiply(days, F.lit(SECONDS_PER_DAY))), zone)
     anchored = lines.preceding(LAST_KNOWN, last_anchor=own_anchor)
-    return anchored.transform(lambda rows: rows.withColumn("quote_date", quote_date))
+    return anchored.transform(lambda rows: rows.where(anchor.isNotNull()).withColumn("quote_date", quote_date))
 
 
 def _drop_repeated_dates(lines: OrderedGroups) -> DataFrame:
-    quote_date = F.col("quote_date")
-    compared = lines.preceding(LAST_KNOWN, previous_date=quote_date).rows()
-    return compared.where(quote_date.isNotNull() & ~quote_date.eqNullSafe(F.col("previous_date")))
+    # Wrapped in a struct, so that a line without a date also counts as the one before.
+    compared = lines.preceding(LAST_KNOWN, previous=F.struct("quote_date")).rows()
+    return compared.where(F.coalesce(F.col("quote_date") != F.col("previous.quote_date"), F.lit(True)))

@@ -110,9 +110,9 @@ def parse_statements(broker_lines: DataFrame, feeds: Iterable[str] = FEEDS) -> D
     return keep_text_of_rejects(parsed_once(typed).select(*stated.columns, F.coalesce(*faults).alias("reason")))
 
 
-def accepted_trades(parsed: DataFrame) -> DataFrame:
-    """One trade per sound line, identified by the line. Repeated lines each count."""
-    return parsed.where(F.col("reason").isNull()).select(F.col("line_id").alias("trade_id"), *_STATED_COLUMNS)
+def accepted_trades(parsed: DataFrame, *origin: str) -> DataFrame:
+    """One trade per sound line, identified by it and behind its ``origin`` columns. Repeated lines each count."""
+    return parsed.where(F.col("reason").isNull()).select(*origin, F.col("line_id").alias("trade_id"), *_STATED_COLUMNS)
 
 
 def rejected_statement_lines(parsed: DataFrame) -> DataFrame:

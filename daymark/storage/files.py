@@ -22,10 +22,6 @@ class Folder:
     def is_folder(self, name: str = "") -> bool:
         return self._fs.isDirectory(self._child(name))
 
-    def size(self, name: str = "") -> int:
-        """The bytes in a file, or in all files under a subfolder."""
-        return self._fs.getContentSummary(self._child(name)).getLength()
-
     def names(self, subfolder: str = "") -> list[str]:
         """The sorted entries of a subfolder, without those that Spark treats as hidden."""
         if not self.exists(subfolder):
@@ -53,10 +49,17 @@ class Folder:
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name} was written by another job")
 
-    def make_temporary(self, name: str) -> str:
-        """Create a new subfolder that goes away when the Spark application ends."""
-        if self.exists(name):
-            raise FileExistsError(f"{self.path}/{name}")
-        self._fs.mkdirs(self._child(name))
-        self._fs.deleteOnExit(self._child(name))
-        return f"{self.path}/{name}"
+
+class TemporaryFolder(Folder):
+    """A folder that is created here, and goes away when it is removed or the Spark application ends."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        if self.exists():
+            raise FileExistsError(self.path)
+        self._fs.mkdirs(self._child(""))
+        self._fs.deleteOnExit(self._child(""))
+
+    def remove(self) -> None:
+        self._fs.cancelDeleteOnExit(self._child(""))
+        self._fs.delete(self._child(""), True)

@@ -2,15 +2,22 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daymark.storage.files import Folder
+from daymark.storage.files import TemporaryFolder
+
+_made_in_scope: ContextVar[list[TemporaryFolder]] = ContextVar("made_in_scope")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
-    return Folder(spark, _shared_root(spark)).make_temporary(f"daymark-{purpose}-{uuid.uuid4().hex}")
+    """A new, empty folder under ``spark.checkpoint.dir``. It lasts to the end of the scope or the application."""
+    folder = TemporaryFolder(spark, f"{_shared_root(spark)}/daymark-{purpose}-{uuid.uuid4().hex}")
+    _made_in_scope.get([]).append(folder)
+    return folder.path
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -21,12 +28,23 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that this thread makes within a block, so that a long job does not pile them up."""
+    made: list[TemporaryFolder] = []
+    outer = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+        for folder in made:
+            folder.remove()
+
+
 def _shared_root(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only on a single machine may its temporary folder stand in."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root:
-        return root
-    if context.master.split("[")[0] != "local":
+    if not root and context.master.split("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="daymark-"))
-    return context.getCheckpointDir()
+    return (root or tempfile.gettempdir()).rstrip("/")

@@ -11,12 +11,14 @@ import logging
 import uuid
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
+from datetime import date
 from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daymark.functions.dates import date_literal
 from daymark.model import ddl
 from daymark.runtime import no_rows
 from daymark.storage.files import Folder
@@ -24,6 +26,7 @@ from daymark.storage.files import Folder
 _log = logging.getLogger(__name__)
 
 _EMPTY_PARTITION_VALUE = "__HIVE_DEFAULT_PARTITION__"
+_WRITE = "data/write_id=w"
 
 
 class Part(NamedTuple):
@@ -46,10 +49,14 @@ class Table:
 
     A write can carry *labels*, such as a run number. They are committed together with the rows, so a
     restarted job can ask the table which work it already holds. Writes return the table as they left it.
+    A table whose ``columns`` are given, as name and type, reads as empty until it is first written.
     """
 
-    def __init__(self, spark: SparkSession, path: str, dated_by: str | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, dated_by: str | None = None, columns: dict[str, str] | None = None
+    ):
         self.spark = spark
+        self._columns = columns or {}
         self.dated_by = dated_by
         self._folder = Folder(spark, path)
         self.path = self._folder.path
@@ -68,13 +75,31 @@ class Table:
         """The parts that hold rows, or only those written since an earlier version."""
         return set(map(_part_in, set(self._commit().folders) - set(self._commit(written_after).folders)))
 
-    def read(self, parts: Collection[Part] | None = None) -> DataFrame:
-        """The table as it is now, or only its chosen parts. Later writes don't show in the result."""
+    def read(
+        self,
+        parts: Collection[Part] | None = None,
+        market: str | None = None,
+        since: date = date.min,
+        until: date = date.max,
+    ) -> DataFrame:
+        """The table as it is now; later writes don't show in the result.
+
+        A dated table can be narrowed to chosen parts, a market and a range of dates. Other folders are not touched.
+        """
         commit = self._commit()
-        if not commit.version:
+        if not commit.columns:
             raise FileNotFoundError(f"no table has been written at {self.path}")
-        folders = [name for name in commit.folders if parts is None or _part_in(name) in parts]
-        return self._scan(folders, commit.columns)
+        if not self.dated_by:
+            return self._scan(commit.folders, commit.columns)
+
+        def is_wanted(part: Part) -> bool:
+            is_chosen = (parts is None or part in parts) and market in (None, part.market)
+            return is_chosen and since.year <= part.year <= until.year
+
+        rows = self._scan([name for name in commit.folders if is_wanted(_part_in(name))], commit.columns)
+        if since > date.min:
+            rows = rows.where(F.col(self.dated_by) >= date_literal(since))
+        return rows.where(F.col(self.dated_by) <= date_literal(until)) if until < date.max else rows
 
     def declare(self, columns: dict[str, str]) -> None:
         """Start the table empty, with columns given as name and type, unless it exists."""
@@ -102,6 +127,14 @@ class Table:
         """Add ``rows`` unless a write with this label is already in the table."""
         return self.read() if label in self.labels() else self.append(rows, [label])
 
+    def put(self, rows: DataFrame, key: str) -> DataFrame:
+        """Add ``rows`` in place of any that were put under the same ``key``, and return just the added ones."""
+        parent, prefix = self._commit(), f"{_WRITE}{uuid.uuid5(uuid.NAMESPACE_OID, key).hex}-"
+        kept = [name for name in parent.folders if not name.startswith(prefix)]
+        written = self._store(rows, prefix)
+        self._publish(_Commit(parent.version + 1, dict(rows.dtypes), [*kept, *written], parent.labels))
+        return self._scan(written, dict(rows.dtypes))
+
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], labels: Sequence[str] = ()
     ) -> DataFrame:
@@ -131,28 +164,40 @@ class Table:
         return [path for write in self._children("data") for path in unused(write)]
 
     def _commit(self, version: int | None = None) -> _Commit:
-        version = self.version() if version is None else version
-        return _Commit(**json.loads(self._folder.read_text(f"commits/{version}.json"))) if version else _Commit()
+        version, empty = self.version() if version is None else version, _Commit(columns=self._columns)
+        return _Commit(**json.loads(self._folder.read_text(f"commits/{version}.json"))) if version else empty
 
     def _publish(self, commit: _Commit) -> None:
         self._folder.publish_text(f"commits/{commit.version}.json", json.dumps(asdict(commit)))
         _log.info("committed version %d of %s", commit.version, self.path)
 
     def _write(self, rows: DataFrame, parent: _Commit, kept: list[str], labels: Sequence[str]) -> DataFrame:
-        folder = f"data/write_id=w{uuid.uuid4().hex}"
-        if self.dated_by:
-            is_reserved = F.col("market") == _EMPTY_PARTITION_VALUE
-            refusal = F.raise_error(f"a market called {_EMPTY_PARTITION_VALUE} would be read back as empty")
-            dated = rows.withColumn("year", F.when(is_reserved, refusal).otherwise(F.year(self.dated_by)))
-            dated.write.partitionBy("market", "year").parquet(f"{self.path}/{folder}")
-            written = [year for market in self._children(folder) for year in self._children(market)]
-        else:
-            rows.write.parquet(f"{self.path}/{folder}")
-            written = [folder]
-        commit = _Commit(parent.version + 1, dict(rows.dtypes), [*kept, *written], [*parent.labels, *labels])
+        folders = [*kept, *self._store(rows)]
+        commit = _Commit(parent.version + 1, dict(rows.dtypes), folders, [*parent.labels, *labels])
         self._publish(commit)
         return self._scan(commit.folders, commit.columns)
 
+    def _store(self, rows: DataFrame, prefix: str = _WRITE) -> list[str]:
+        """Write rows to new folders and return their names.
+
+        Dated rows are range-partitioned and sorted. A small part is then one file, a large one is written by many
+        tasks, and each file covers few dates, so that a filter on recent days skips nearly all of a year.
+        """
+        folder = f"{prefix}{uuid.uuid4().hex}"
+        if not self.dated_by:
+            rows.write.parquet(f"{self.path}/{folder}")
+            return [folder]
+        is_reserved = F.col("market") == _EMPTY_PARTITION_VALUE
+        refusal = F.raise_error(f"a market called {_EMPTY_PARTITION_VALUE} would be read back as empty")
+        within_part = [self.dated_by, *({"code"} & set(rows.columns))]
+        clustered = (
+            rows.repartitionByRange("market", *within_part)
+            .withColumn("year", F.when(is_reserved, refusal).otherwise(F.year(self.dated_by)))
+            .sortWithinPartitions("market", "year", *within_part)
+        )
+        clustered.write.partitionBy("market", "year").parquet(f"{self.path}/{folder}")
+        return [year for market in self._children(folder) for year in self._children(market)]
+
     def _children(self, folder: str) -> list[str]:
         return [f"{folder}/{name}" for name in self._folder.names(folder)]
 

@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
+from daymark.model import HOUSE_TYPES, MASTER_TYPES, PROCESSED_QUOTE_TYPES, RUN_QUOTE_TYPES, TRADE_TYPES
 from daymark.storage.files import Folder
 from daymark.storage.scratch import scratch_folder
 from daymark.storage.tables import Table
@@ -26,12 +27,12 @@ class Warehouse:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def table(self, name: str, dated_by: str | None = None) -> Table:
-        return Table(self.spark, self.path(name), dated_by)
+    def table(self, name: str, dated_by: str | None = None, columns: dict[str, str] | None = None) -> Table:
+        return Table(self.spark, self.path(name), dated_by, columns)
 
-    def quotes(self, name: str) -> Table:
+    def quotes(self, name: str, columns: dict[str, str] | None = None) -> Table:
         """A table of quotes, split by market and year."""
-        return self.table(name, dated_by="quote_date")
+        return self.table(name, "quote_date", columns)
 
     def quarantine(self, name: str) -> Table:
         """Input that a job refused, with its original text and the reason."""
@@ -41,8 +42,8 @@ class Warehouse:
         return self.table(f"reports/{name}")
 
     def instrument_list(self, name: str) -> Table:
-        """A published list in typed form, as it stood at its last refresh."""
-        return self.table(f"lists/{name}")
+        """A published list in typed form, as it was last delivered."""
+        return self.table(f"lists/{name}", columns=MASTER_TYPES)
 
     def superseded(self, under: str = "") -> Iterator[str]:
         """Paths of the data folders that no table uses any more."""
@@ -58,12 +59,12 @@ class Warehouse:
     @property
     def raw_archive(self) -> Table:
         """Every observed quote in its newest version, on sessions or not."""
-        return self.quotes("archive/raw")
+        return self.quotes("archive/raw", RUN_QUOTE_TYPES)
 
     @property
     def processed_archive(self) -> Table:
-        """Observed quotes plus fills for missed sessions, told apart by ``is_filled``."""
-        return self.quotes("archive/processed")
+        """Observed quotes plus fills for missed sessions, each with its ``origin``."""
+        return self.quotes("archive/processed", PROCESSED_QUOTE_TYPES)
 
     @property
     def increment(self) -> Table:
@@ -77,8 +78,8 @@ class Warehouse:
 
     @property
     def fills(self) -> Table:
-        """The fills made for the latest increment."""
-        return self.table("fills")
+        """The fills made for each market's latest increment."""
+        return self.quotes("fills")
 
     @property
     def run_fills(self) -> Table:
@@ -96,9 +97,17 @@ class Warehouse:
         return self.quotes("reports/zero_prices")
 
     @property
-    def loaded_history(self) -> Table:
-        """A history that is fed by canonical files instead of by the nightly job."""
-        return self.quotes("loaded_history")
+    def fund_houses(self) -> Table:
+        return self.table("lists/fund_houses", columns=HOUSE_TYPES)
+
+    @property
+    def derivative_codes(self) -> Table:
+        return self.table("lists/derivatives", columns={"code": "string"})
+
+    @property
+    def statements(self) -> Table:
+        """The trades of each ``feed`` as its latest statements give them."""
+        return self.table("statements/standing", columns={"feed": "string", **TRADE_TYPES})
 
     @property
     def calendar(self) -> Table:

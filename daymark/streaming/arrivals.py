@@ -11,6 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from daymark.functions.dates import is_on
+from daymark.storage.scratch import scratch_scope
 from daymark.storage.tables import Table
 from daymark.storage.warehouse import Warehouse
 
@@ -28,7 +29,8 @@ def process_arrivals(
     """
 
     def apply_labelled(rows: DataFrame, batch_id: int) -> None:
-        apply(rows, f"arrival-{batch_id}")
+        with scratch_scope():
+            apply(rows, f"arrival-{batch_id}")
 
     query = (
         stream.writeStream.outputMode(output_mode)

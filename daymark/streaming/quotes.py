@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daymark.model import MEASURES, QUOTE_COLUMNS, QUOTE_KEY, QUOTE_TYPES, RUN_QUOTE_TYPES
+from daymark.operators.gaps import marking_fills
 from daymark.operators.revisions import upsert_newest, with_run
 from daymark.operators.sessions import session_dates
-from daymark.plans.archive import apply_runs, first_load
+from daymark.plans.archive import first_load
+from daymark.plans.loads import load_runs
 from daymark.runtime import cached, concurrently
 from daymark.sources.lists import ingest_fund_master
 from daymark.sources.prices import accepted_quotes, parse_price_lines, rejected_lines
@@ -15,10 +17,13 @@ from daymark.streaming.arrivals import dates_in, process_arrivals, rows_on
 
 
 def refresh_history(warehouse: Warehouse, batches: DataFrame, history: DataFrame) -> DataFrame:
-    """Apply streamed runs, which arrive whole and in order, to archives that start as ``history``."""
+    """Apply streamed runs, which arrive whole and in order, to archives that start as ``history``.
+
+    The calendar and the cleaned history follow after each arrival.
+    """
     first_load(warehouse, history, session_dates(history))
-    process_arrivals(warehouse, "refresh_history", batches, lambda rows, _: apply_runs(warehouse, rows))
-    return warehouse.processed_archive.read()
+    process_arrivals(warehouse, "refresh_history", batches, lambda rows, _: load_runs(warehouse, rows))
+    return marking_fills(warehouse.processed_archive.read())
 
 
 def convert_prices(warehouse: Warehouse, price_lines: DataFrame, list_lines: DataFrame) -> DataFrame:

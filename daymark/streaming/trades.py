@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daymark.model import QUANTITY, TRADE_TYPES
+from daymark.model import BUY, QUANTITY, TRADE_TYPES
 from daymark.operators.booking import LOT_COLUMNS, ledger_as_booked
 from daymark.operators.lots import matched_lots, unmatched_quantities
 from daymark.operators.revisions import upsert
@@ -12,6 +12,9 @@ from daymark.runtime import cached
 from daymark.storage.warehouse import Warehouse
 from daymark.streaming.arrivals import process_arrivals
 
+# The open lots are labelled with the highest trade id that they reflect.
+_BOOKED_LABEL = "booked-through-"
+
 _MATCH_TYPES = {
     "sell_id": "bigint",
     "buy_id": "bigint",
@@ -44,21 +47,25 @@ def positions(warehouse: Warehouse, trades: DataFrame) -> DataFrame:
 def fifo_returns(warehouse: Warehouse, trades: DataFrame) -> DataFrame:
     """Match each sell, as it is booked, to the oldest open lots booked before it and not dated after it.
 
-    Trades must arrive in ``trade_id`` order. Matches are final, so a buy that is booked late serves only
-    the sells after it. Open lots are kept in a table, where a busy instrument's may be of any number.
+    Matches are final, so a buy that is booked late serves only the sells after it, and an arrival out of
+    ``trade_id`` order is refused. Open lots are kept in a table, where a busy instrument's may be of any number.
     """
     matches, open_lots = warehouse.table("live/lots/matched"), warehouse.table("live/lots/open")
     matches.declare(_MATCH_TYPES)
     open_lots.declare({name: TRADE_TYPES[name] for name in LOT_COLUMNS})
 
     def apply(rows: DataFrame, label: str) -> None:
-        if label in open_lots.labels():
+        labels = open_lots.labels()
+        lowest, highest = rows.agg(F.min("trade_id"), F.max("trade_id")).first()
+        if label in labels or lowest is None:
             return
+        if labels and lowest <= (booked := int(labels[-1].removeprefix(_BOOKED_LABEL))):
+            raise ValueError(f"trade {lowest} arrived after trade {booked} was matched")
         ledger = ledger_as_booked(open_lots.read(), rows)
         # In this order, so that after a stop in between the arrival is matched against the same lots again.
         matches.append_once(matched_lots(ledger).select(*_MATCH_TYPES), label)
-        still_open = unmatched_quantities(ledger).withColumn("qty", F.col("left_qty"))
-        open_lots.replace(still_open.select(LOT_COLUMNS), [label])
+        still_open = unmatched_quantities(ledger).where(F.col("side") == BUY).withColumn("qty", F.col("left_qty"))
+        open_lots.replace(still_open.select(LOT_COLUMNS), [label, f"{_BOOKED_LABEL}{highest}"])
 
     process_arrivals(warehouse, "fifo_returns", trades, apply)
     return matches.read()

@@ -50,6 +50,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list]:
         "feed_zips": _numbered(_zips(rng)),
         "offset_files": _numbered(_offset_files(rng)),
         "house_pages": _numbered(_house_pages()),
+        "corporate_actions": _numbered(_notices(rng)),
     }
 
 
@@ -271,6 +272,15 @@ def _zips(rng: random.Random) -> list[tuple]:
     ]
 
 
+def _notices(rng: random.Random) -> list[tuple]:
+    days = [None, *_days(FIRST_DAY - timedelta(5), LAST_STORED_DAY + timedelta(5))]
+    counts, statuses = [1, 1, 2, 5, 7, 10, 10, 14, 0, None], ["announced"] * 5 + ["withdrawn", "Announced", None]
+    return [
+        (*rng.choice(INSTRUMENTS), rng.choice(days), *rng.choices(counts, k=2), rng.choice(statuses))
+        for _ in range(1500)
+    ]
+
+
 def _offset_files(rng: random.Random) -> list[tuple]:
     rows = [("nse.EMPTY.out", ""), ("nse.UNANCHORED.out", "1,10,11,9,10,100\n")]
     for file_name in ("nse.ACME.a.out", "nse.ACME.b.out", "bse.500001.out", "nameless"):

@@ -102,9 +102,12 @@ def write_inputs(folder: Path, tables: dict[str, list]) -> str:
     return str(folder)
 
 
-def run_sql(sql: str, folder: str) -> pa.Table:
+def run_sql(sql: str, folder: str, **tables: pa.Table) -> pa.Table:
+    """The result of a statement on the input tables in a folder, some of which ``tables`` may stand in for."""
     with duckdb.connect() as connection:
-        for name in INPUT_TYPES:
+        for name, rows in tables.items():
+            connection.from_arrow(rows).create(name)
+        for name in INPUT_TYPES.keys() - tables.keys():
             connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
         return connection.sql(sql).to_arrow_table()
 

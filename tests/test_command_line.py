@@ -8,7 +8,7 @@ from daymark.cli import main
 from daymark.sources.canonical import CALENDAR, scan_canonical_csv
 from daymark.sources.landing import read_text_lines
 from tests.awkward import zipped
-from tests.support import QUERIES, assert_same, run_sql, sql_of, values
+from tests.support import QUERIES, assert_same, day, run_sql, sql_of, values
 
 SHARE_LINE = "{},EQ,10,12,9,{},11.05,x,700,x,{}-JAN-2018\r\n"
 
@@ -25,7 +25,10 @@ DOWNLOADS = {
     "statements/discount.1.txt": '"25/01/2018","NSE CM","500001",x,x,x,x,x,x,"S","4.0000","12.00"\n',
     "houses/form.html": '<option value="7">Alpha Mutual Fund</option>\n',
     "derivatives/nse.txt": "ACME\r\n",
-    "offsets/nse.ACME.2018.out": "a1514800800,11,12,9,10,700\n",
+}
+PRICES_ONLY = {
+    "prices/nse.25.csv": SHARE_LINE.format("ACME", 13, 25) + "cut short\n",
+    "prices/mf.7.out": "100001;Alpha;202;;;25-Jan-2018\r\n",
 }
 
 
@@ -37,14 +40,24 @@ def lines_under(folder: Path) -> list[str]:
     return [line for path in sorted(folder.glob("*.txt")) for line in path.read_text().splitlines()]
 
 
-def test_a_first_night_from_downloads_to_exports(spark, warehouse, tmp_path):
-    for name, content in DOWNLOADS.items():
-        path = tmp_path / "downloads" / name
-        path.parent.mkdir(parents=True, exist_ok=True)
-        path.write_bytes(content.encode() if isinstance(content, str) else content)
-    folders = ["--inputs", tmp_path / "inputs", "--warehouse", warehouse.root]
+@pytest.fixture
+def land(spark, warehouse, tmp_path):
+    """Land downloaded files as a run, and give the arguments with which a job takes them."""
+
+    def landed(run_no: int, files: dict) -> list:
+        for name, content in files.items():
+            path = tmp_path / f"downloads/{run_no}/{name}"
+            path.parent.mkdir(parents=True, exist_ok=True)
+            path.write_bytes(content.encode() if isinstance(content, str) else content)
+        folders = ["--inputs", tmp_path / f"inputs/{run_no}", "--warehouse", warehouse.root]
+        run("land", "--downloads", tmp_path / f"downloads/{run_no}", *folders[:2], "--run-no", run_no)
+        return folders
+
+    return landed
+
 
-    run("land", "--downloads", tmp_path / "downloads", *folders[:2], "--run-no", 1)
+def test_two_nights_and_a_replay_from_downloads_to_exports(spark, warehouse, tmp_path, land):
+    folders = land(1, DOWNLOADS)
     run("nightly", *folders)
     run("export", *folders[2:], "--output", tmp_path / "export")
 
@@ -64,11 +77,50 @@ def test_a_first_night_from_downloads_to_exports(spark, warehouse, tmp_path):
 
     run("plan-fetch", *folders, "--as-of", "2018-01-25")
     assert values(warehouse.table("requests/daily_files").read().where("market = 'nse'")) == [("nse", 23)]
-    assert values(warehouse.table("requests/fund_ranges").read()) == [("7", 20, 25)]
+    ranges = warehouse.table("requests/ranges").read()
+    assert values(ranges, "file_name") == [("bse.500001.20070101_20180125.out",), ("mf.7.20180120_20180125.out",)]
+
+    for night in (land(2, PRICES_ONLY), folders):
+        run("nightly", *night)
+        newest = warehouse.history.read(since=day(25))
+        assert values(newest, "market", "nav") == [("idx", 25), ("mf", 20.2), ("nse", 13)]
+        assert values(warehouse.raw_archive.read(market="nse"), "nav", "run_no") == [(11, 1), (13, 2)]
+        assert values(warehouse.portfolio.read(), "code", "price") == [("ACME", 10), ("ACME", 12)]
+        assert values(warehouse.pruned_master.read(), "code", "category") == [("100001", "Growth"), ("ACME", "FNO")]
+        assert values(warehouse.fund_houses.read(), "house_id") == [("7",)]
+        assert values(warehouse.quarantine("price_lines/all").read(), "run_no") == [(1,), (2,)]
+
     run("reload-portfolio", *folders)
     assert values(warehouse.portfolio.read(), "price") == [(0,), (12,)]
-    run("backfill", *folders)
-    assert values(warehouse.quotes("backfill/offsets").read(), "code", "quote_date") == [("ACME", 1)]
+
+
+def test_backfills_add_up_in_the_history_and_the_export(spark, warehouse, tmp_path, land):
+    line = "a1514800800,11,12,9,10,700\n"
+    first = {"offsets/nse.ACME.out": line + "99999999,1,1,1,1,1\n", "offsets/otc.X.out": line}
+    second = {"offsets/nse.BOLT.out": line, "archives/nse.2.zip": zipped({"2.csv": SHARE_LINE.format("ACME", 12, 2)})}
+    for run_no, files in enumerate([first, second]):
+        run("backfill", *land(run_no, files))
+    expected = [("ACME", 1, "offset"), ("ACME", 2, "zip"), ("BOLT", 1, "offset")]
+    assert values(warehouse.history.read(), "code", "quote_date", "origin") == expected
+    assert values(warehouse.quarantine("offset_lines").read(), "raw_line") == [("99999999,1,1,1,1,1",)]
+    assert values(warehouse.quarantine("offset_files").read(), "file_name") == [("otc.X.out",)]
+    run("export", "--warehouse", warehouse.root, "--output", tmp_path / "export")
+    assert len(lines_under(tmp_path / "export/full/market=nse")) == 3
+
+
+def test_planning_and_converting_need_no_archive(spark, warehouse, land):
+    folders = land(1, {name: content for name, content in DOWNLOADS.items() if name.startswith(("lists", "prices"))})
+    run("plan-fetch", *folders, "--as-of", "2018-01-25")
+    assert values(warehouse.table("requests/ranges").read(), "source_id") == [("500001",), ("ACME",)]
+    behind = warehouse.report("markets_behind").read()
+    assert values(behind, "market", "can_catch_up") == [("bse", True), ("idx", False), ("nse", True)]
+    run("convert", *folders)
+    assert {part.market for part in warehouse.increment.parts()} == {"idx", "nse", "mf"}
+
+
+def test_a_mistyped_input_folder_is_not_an_empty_night(spark, warehouse, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        run("nightly", "--inputs", tmp_path / "nowhere", "--warehouse", warehouse.root)
 
 
 def test_jobs_run_per_market_on_an_existing_history(spark, warehouse, awkward_dir, capsys):
@@ -78,13 +130,15 @@ def test_jobs_run_per_market_on_an_existing_history(spark, warehouse, awkward_di
         run("load-master", *folders, "--market", market)
     assert_same(warehouse.master.read(), run_sql(sql_of("load_master"), awkward_dir).drop_columns("outcome"))
     run("convert", *folders, "--market", "bse")
-    run("load-history", *folders, "--market", "bse")
-    for table in (warehouse.increment, warehouse.loaded_history):
-        assert table.parts() == {("bse", 2023), ("bse", 2024)}
+    assert warehouse.increment.parts() == {("bse", 2023), ("bse", 2024)}
 
     capsys.readouterr()
     run("list-superseded", *folders[2:])
-    assert [Path(line).parents[1].name for line in capsys.readouterr().out.splitlines()] == ["master"] * 3
+    tables = [Path(line).relative_to(warehouse.root).parts[0] for line in capsys.readouterr().out.splitlines()]
+    assert set(tables) == {"lists", "master"} and tables.count("master") == 3
+
+    run("load-history", *folders, "--market", "bse")
+    assert set(values(warehouse.history.read(market="bse"), "origin")) == {("inc",), ("stored",)}
 
 
 def test_streams_and_queries_run_by_name(spark, warehouse, awkward_dir, tmp_path):

@@ -7,7 +7,7 @@ import pytest
 from daymark.analytics.versions import known_after, quote_versions
 from daymark.operators.cleaning import clean_quotes
 from daymark.operators.fetching import backfill_ranges, resume_dates
-from daymark.operators.gaps import fill_gaps, find_gaps
+from daymark.operators.gaps import fill_gaps, find_gaps, marking_fills
 from daymark.operators.revisions import newest_quotes
 from daymark.operators.sessions import calendar_days, numbered_sessions, session_dates
 from daymark.plans.archive import apply_runs, first_load
@@ -51,7 +51,7 @@ def test_a_fill_outlasts_its_source_but_yields_to_a_real_quote(spark, warehouse)
     sent = {1: [("A", 22, 10), ("B", 24, 1)], 2: [("A", 22, 11), ("B", 25, 1)], 3: [("A", 23, 12)]}
     rows = [quote("nse", *row, run_no=run_no) for run_no, run in sent.items() for row in run]
     apply_runs(warehouse, quotes_of(spark, rows))
-    stored = warehouse.processed_archive.read().where("code = 'A'")
+    stored = marking_fills(warehouse.processed_archive.read()).where("code = 'A'")
     assert values(stored, "quote_date", "nav", "is_filled") == [
         (22, 11, False),
         (23, 12, False),

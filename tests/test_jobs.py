@@ -6,19 +6,20 @@ import pytest
 
 from daymark.model import QUOTE_COLUMNS
 from daymark.operators.cleaning import clean_quotes
+from daymark.operators.gaps import marking_fills, with_origin
 from daymark.operators.revisions import upsert_history
 from daymark.operators.sessions import numbered_sessions, session_dates
 from daymark.plans import archive, history, master, nightly, portfolio, prices
 from daymark.queries.feeds_sql import CONVERTED_QUOTES
 from daymark.queries.shared_sql import KEY, QUOTE, newest_of
-from daymark.sources.inputs import INPUT_TYPES, read_inputs
+from daymark.sources.inputs import read_inputs
 from tests.support import (
     QUERIES,
     assert_same,
     bag,
     day,
-    frame,
     index_quotes,
+    master_of,
     quote,
     quotes_of,
     run_sql,
@@ -42,18 +43,19 @@ def test_the_nightly_job_survives_a_stop_and_a_repeat(spark, warehouse, awkward_
     """
     resolved = sql_of("rebuild_portfolio").replace("FROM instruments", f"FROM ({sql_of('load_master')})")
     for _ in range(2):
-        nightly.run_nightly(warehouse, delivery)
+        cleaned = nightly.run_nightly(warehouse, delivery)
+        assert_same(marking_fills(cleaned), run_sql(sql_of("daily_update"), awkward_dir))
         for table, sql in [
-            (warehouse.history, sql_of("daily_update")),
             (warehouse.raw_archive, observed),
             (warehouse.pruned_master, sql_of("daily_master_update")),
             (warehouse.portfolio, resolved),
-            (warehouse.instrument_list("fund_houses"), sql_of("refresh_fund_houses")),
+            (warehouse.fund_houses, sql_of("refresh_fund_houses")),
         ]:
-            assert_same(table.read().drop("shift_digits", "run_no"), run_sql(sql, awkward_dir))
-        archived_fills = bag(warehouse.processed_archive.read().where("is_filled").select(QUOTE_COLUMNS))
+            assert_same(table.read().drop("run_no"), run_sql(sql, awkward_dir))
+        archived_fills = bag(warehouse.processed_archive.read().where("origin = 'fill'").select(QUOTE_COLUMNS))
         assert archived_fills and bag(warehouse.fills.read().select(QUOTE_COLUMNS)) == archived_fills
-        assert bag(warehouse.filled_increment.read().where("is_filled").select(QUOTE_COLUMNS)) == archived_fills
+        assert bag(warehouse.filled_increment.read().where("origin = 'fill'").select(QUOTE_COLUMNS)) == archived_fills
+        assert warehouse.quarantine("price_lines/all").read().groupBy("line_id").count().where("count > 1").isEmpty()
 
     removed = warehouse.report("removed_instruments").read().drop("reason").distinct()
     assert bag(removed) + bag(warehouse.pruned_master.read()) == bag(warehouse.master.read())
@@ -73,7 +75,7 @@ def test_a_stopped_run_is_neither_lost_nor_doubled(spark, warehouse, sample_dir,
     assert_same(warehouse.raw_archive.read(), run_sql(sql_of("archive_upsert"), sample_dir))
     logged = bag(warehouse.run_fills.read().select(QUOTE_COLUMNS))
     assert max(logged.values()) == 1
-    assert bag(warehouse.processed_archive.read().where("is_filled").select(QUOTE_COLUMNS)) <= logged
+    assert bag(warehouse.processed_archive.read().where("origin = 'fill'").select(QUOTE_COLUMNS)) <= logged
 
 
 def test_updating_the_history_equals_cleaning_it_anew(spark, warehouse):
@@ -87,12 +89,12 @@ def test_updating_the_history_equals_cleaning_it_anew(spark, warehouse):
         ([on("2018-12-29", "nse", 0)], 0),
         ([on("2017-12-29", "mf", 10000)], 3),
         ([on("2017-06-01", "idx", 10)], 4),
-        ([on("2014-12-29", "mf", 2)], 6),
+        ([on("2014-12-29", "mf", 2)], 5),
         ([on("2013-12-29", "mf", 0.2)], 6),
         ([], 0),
     ]
     for changes, rewritten_parts in changes_and_rewritten_parts:
-        quotes = warehouse.processed_archive.merge(quotes_of(spark, changes), upsert_history)
+        quotes = warehouse.processed_archive.merge(with_origin(quotes_of(spark, changes), "run"), upsert_history)
         version = warehouse.history.version()
         updated = history.update_history(warehouse, session_dates(quotes))
         assert bag(updated) == bag(clean_quotes(quotes, numbered_sessions(quotes)))
@@ -107,25 +109,14 @@ def test_a_run_out_of_order_is_refused(spark, warehouse):
         archive.apply_runs(warehouse, quotes_of(spark, [quote("idx", "A", 1, 1, run_no=1)]))
 
 
-def test_a_new_market_loads_in_full_and_a_known_one_its_increment(spark, warehouse):
-    history.create_loaded_history(warehouse, quotes_of(spark, [quote("nse", "A", n, 1, volume=5) for n in (1, 2)]))
-    lines = [
-        ("nse.ful.txt", "nse,A,2018-01-01,NULL,NULL,NULL,9,NULL,NULL"),
-        ("nse.inc.txt", "nse,A,2018-01-02,NULL,NULL,NULL,2,NULL,NULL"),
-        ("nse.inc.txt", "nse,A,2018-01-03,NULL,NULL,NULL,NULL,NULL,NULL"),
-        ("bse.ful.txt", "bse,B,2018-01-01,NULL,NULL,NULL,3,NULL,NULL"),
-        ("bse.inc.txt", "bse,B,2018-01-01,NULL,NULL,NULL,4,NULL,NULL"),
-    ]
-    staged = frame(spark, INPUT_TYPES["staged_lines"], [(n, *line) for n, line in enumerate(lines)])
-
-    def load(market):
-        return values(history.load_staged(warehouse, staged, [market]), "nav", "volume", "origin")
-
-    nse_rows = [(1, 5, "stored"), (2, None, "inc")]
-    assert load("nse") == load("nse") == nse_rows
-    assert values(warehouse.quarantine("staged_lines/nse").read(), "line_id", "verdict") == [(2, "bad_nav")]
-    assert load("bse") == [*nse_rows, (3, None, "ful")]
-    assert load("bse") == [*nse_rows, (4, None, "inc")]
+def test_codes_that_no_trusted_source_has_are_reported(spark, warehouse):
+    for name, codes in {"bse_scrip": "A", "bse_daily": "AB", "bse_listing": "BC"}.items():
+        warehouse.instrument_list(name).replace(master_of(spark, *(("bse", code) for code in codes)))
+    merged = master.merge_bse_lists(warehouse, priority=["bse_scrip", "bse_daily"])
+    assert values(merged, "code", "list_name") == [("A", "bse_scrip"), ("B", "bse_daily")]
+    assert values(warehouse.report("unmatched_bse_codes").read()) == [("bse", "C")]
+    master.merge_bse_lists(warehouse)
+    assert values(warehouse.report("unmatched_bse_codes").read()) == []
 
 
 def test_the_audit_grows_once_per_date(spark, warehouse, awkward_dir):

@@ -6,9 +6,11 @@ from decimal import Decimal
 
 import pytest
 
-from daymark.operators.lots import fifo_match
+from daymark.model import TRADE_TYPES
+from daymark.operators import booking
+from daymark.operators.lots import fifo_match, matched_lots
 from tests.brute_force import carry_average_cost, match_with_a_queue, trades_by_instrument
-from tests.support import QUERIES, assert_same, day, quote, run_sql, trades_of, values, write_inputs
+from tests.support import QUERIES, assert_same, day, frame, quote, run_sql, trades_of, values, write_inputs
 
 
 @pytest.mark.parametrize(
@@ -57,8 +59,31 @@ def test_quantities_beyond_machine_integers_stay_exact(spark, tmp_path):
     check_against_brute_force(spark, write_inputs(tmp_path, {"trades": trades}))
 
 
+@pytest.fixture
+def walks(monkeypatch) -> list[list]:
+    """The codes of the trades that each walk in Python is given."""
+    seen, draws = [], booking._draws
+
+    def recorded(steps):
+        seen.append([code for (code,) in steps.dropna(subset="trade_id").select("code").collect()])
+        return draws(steps)
+
+    monkeypatch.setattr(booking, "_draws", recorded)
+    return seen
+
+
+def test_only_instruments_with_a_late_booking_are_walked(spark, walks):
+    deals = [("ORDERLY", "Buy", 1), ("ORDERLY", "Sell", 3), ("ORDERLY", "Sell", 2)]
+    deals += [("LATE", "Buy", 5), ("LATE", "Buy", 1), ("LATE", "Sell", 6)]
+    rows = [(n, None, "nse", code, None, side, 1, 10, day(number)) for n, (code, side, number) in enumerate(deals)]
+    trades = frame(spark, TRADE_TYPES, rows)
+    ledger = booking.ledger_as_booked(trades.select(booking.LOT_COLUMNS).limit(0), trades)
+    assert values(matched_lots(ledger), "sell_id", "buy_id") == [(1, 0), (5, 4)]
+    assert walks == [["LATE"] * 3]
+
+
 @pytest.mark.usefixtures("as_if_huge")
-def test_late_bookings_near_an_empty_holding_settle_exactly(spark, tmp_path):
+def test_late_bookings_near_an_empty_holding_settle_exactly(spark, tmp_path, walks):
     rng, trades = random.Random(1), []
     for number in range(6000):
         code, side = ("ONLYSOLD", "Sell") if number % 3 == 0 else ("BUSY", rng.choice(["Buy", "Sell"]))
@@ -67,6 +92,7 @@ def test_late_bookings_near_an_empty_holding_settle_exactly(spark, tmp_path):
     folder = write_inputs(tmp_path, {"trades": trades})
     expected = match_with_a_queue(trades_by_instrument(folder, "trade_id")).drop_columns("buy_date")
     assert_same(QUERIES["stream_fifo_returns"](spark, folder), expected)
+    assert sum(codes.count("ONLYSOLD") for codes in walks) == 2000, "blocks whose stock stands are walked once"
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])

@@ -7,11 +7,12 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from daymark.analytics.rankings import recent_snapshot
+from daymark.operators.asof import context_of
 from daymark.operators.ordered import LAST_KNOWN, MIN, SUM, OrderedGroups
 from daymark.operators.sessions import numbered_sessions
 from daymark.operators.skew import balanced_join, find_hot_keys, lookup, salted, salted_join
 from daymark.sources.inputs import read_inputs
-from tests.support import QUERIES, bag
+from tests.support import QUERIES, bag, quote, quotes_of, values
 
 ROWS = 300_000
 
@@ -21,10 +22,12 @@ UNSTORED = [
     "find_gaps",
     "history_coverage",
     "index_beta",
+    "market_breadth",
     "max_drawdown",
     "money_weighted_return",
     "moving_average_crossings",
     "portfolio_daily_value",
+    "portfolio_value_at_risk",
     "realized_gains",
     "repeated_trades",
     "restate_fills",
@@ -125,6 +128,22 @@ def test_a_view_of_recent_sessions_does_not_read_older_quotes(spark, sample_dir,
     assert "GreaterThanOrEqual(quote_date," in capsys.readouterr().out
 
 
+def test_gaps_are_sought_only_in_the_increments_span(spark, sample_dir, capsys):
+    QUERIES["find_gaps"](spark, sample_dir).explain("formatted")
+    scans = re.findall(r"quote_history.parquet\]\nPushedFilters: (.*)", capsys.readouterr().out)
+    assert any("GreaterThanOrEqual(quote_date" in scan for scan in scans)
+    assert all("GreaterThanOrEqual(quote_date" in scan or "EqualTo(market,idx)" in scan for scan in scans)
+
+
+@pytest.mark.usefixtures("any_size")
+def test_changes_meet_one_earlier_row_and_older_ones_are_reduced_at_the_scan(spark, warehouse, capsys):
+    rows = [quote("nse", code, number, number) for code in "ABC" for number in (1, 2, 3, 5, 6, 7)]
+    changes = quotes_of(spark, [quote("nse", "A", 4, 9), quote("nse", "B", 7, 9), quote("nse", "NEW", 7, 9)])
+    context = context_of(changes, warehouse.table("quotes").replace(quotes_of(spark, rows)))
+    assert re.search(r"partial_max_by((?!Exchange).)*quote_date#\d+ < 2018-01-04", plan_of(context, capsys), re.DOTALL)
+    assert values(context, "code", "nav") == [("A", 3), ("A", 5), ("A", 6), ("A", 7), ("B", 6), ("B", 7)]
+
+
 def test_one_market_of_a_stored_table_is_read_without_the_others(spark, warehouse, sample_dir, capsys):
     stored = warehouse.history.replace(*read_inputs(spark, sample_dir, "quote_history"))
     numbered_sessions(stored).explain("formatted")

@@ -3,16 +3,17 @@
 import io
 import zipfile
 from collections import Counter
+from datetime import date
 
 import pytest
 
 from daymark.model import QUOTE_COLUMNS, TRADE_COLUMNS
-from daymark.plans.prices import backfill_from_archives, build_increment, convert_market
+from daymark.plans.prices import build_increment, convert_market, convert_zipped_files
 from daymark.queries.feeds_sql import CONVERT_BSE_QUOTES, CONVERT_NSE_QUOTES
 from daymark.queries.master_sql import PARSE_BSE_LISTS
 from daymark.sources import canonical, lists
 from daymark.sources.inputs import INPUT_TYPES, read_input, read_inputs
-from daymark.sources.offsets import ingest_offset_quotes
+from daymark.sources.offsets import decode_offset_files, offset_quotes, rejected_offset_lines
 from daymark.sources.prices import accepted_quotes, parse_price_lines, rejected_lines
 from daymark.sources.statements import accepted_trades, parse_statements, rejected_statement_lines
 from tests.support import QUERIES, assert_same, bag, frame, master_of, run_sql, sql_of, values, write_inputs
@@ -126,15 +127,24 @@ def test_offsets_count_from_the_latest_anchor(spark):
         "a1515060000,99,99,99,99,1",
         "1,14,15,12,13,300",
         f"{10**30},5,5,5,5,5",
-        f"a{10**30},5,5,5,5,5",
-        "1,5,5,5,5,5",
+        "1,6,6,6,6,6",
+        "a1515405600123,7,7,7,7,7",
+        "2915357,8,8,8,8,8",
+        "2915358,9,9,9,9,9",
     ]
     files = frame(spark, INPUT_TYPES["offset_files"], [(1, "nse.ACME.2018.out", "\r\n".join(lines))])
-    assert values(ingest_offset_quotes(files), *QUOTE_COLUMNS) == [
+    decoded = decode_offset_files(files)
+    assert values(rejected_offset_lines(decoded), "line_no", "raw_line", "reason") == [
+        (number, lines[number - 1], "past_year_9999") for number in (9, 13)
+    ]
+    assert values(offset_quotes(decoded).where("nav <> 8"), *QUOTE_COLUMNS) == [
         ("nse", "ACME", 1, 10, 12, 9, 11, 700, 11),
         ("nse", "ACME", 4, 12, 14, 11, 13, 200, 13),
+        ("nse", "ACME", 5, 6, 6, 6, 6, 6, 6),
         ("nse", "ACME", 5, 13, 15, 12, 14, 300, 14),
+        ("nse", "ACME", 8, 7, 7, 7, 7, 7, 7),
     ]
+    assert offset_quotes(decoded).where("nav = 8").first().quote_date == date.max
 
 
 def test_statements_of_all_feeds_become_trades(spark):
@@ -188,7 +198,7 @@ def test_zipped_files_give_what_their_plain_lines_would(spark, request, tables,
 
 
 def test_broken_archives_are_reported(spark, warehouse, awkward_dir):
-    backfill_from_archives(warehouse, read_input(spark, awkward_dir, "feed_zips"))
+    convert_zipped_files(warehouse, read_input(spark, awkward_dir, "feed_zips"))
     reported = {row.file_name for row in warehouse.report("unreadable_archives").read().collect()}
     assert reported == {"nse.cut.zip", "nse.checksum.zip", "nse.empty.zip", "nse.page.zip"}
     assert not warehouse.quarantine("zipped_lines").read().isEmpty()
@@ -200,7 +210,17 @@ def test_broken_archives_are_reported(spark, warehouse, awkward_dir):
 def test_exports_load_back_without_loss(spark, awkward_dir, tmp_path, table, relation):
     rows, path = read_input(spark, awkward_dir, table), str(tmp_path / "export")
     canonical.export_canonical_csv(rows, path, relation)
-    assert bag(canonical.scan_canonical_csv(spark, path, relation).drop("file_name")) == bag(rows)
+    assert bag(canonical.scan_canonical_csv(spark, path, relation).drop("file_name", "csv_line")) == bag(rows)
+
+
+def test_only_a_bare_field_reads_back_as_null(spark, tmp_path):
+    names = [None, "", "NULL", "\x01no value\x01", '"', '","\n"', "x" * 100_000]
+    rows = master_of(spark, *(("nse", str(number), name) for number, name in enumerate(names)))
+    canonical.export_canonical_csv(rows, str(tmp_path / "export"), canonical.MASTER)
+    found = canonical.scan_canonical_csv(spark, str(tmp_path / "export"), canonical.MASTER).orderBy("code").collect()
+    assert [row.inst_name for row in found] == names
+    written = "".join(path.read_text() for path in sorted(tmp_path.glob("export/*/*.txt")))
+    assert "".join(f"{row.csv_line}\n" for row in found) == written
 
 
 def test_an_export_is_in_order_across_many_files(spark, awkward_dir, tmp_path):
@@ -208,5 +228,5 @@ def test_an_export_is_in_order_across_many_files(spark, awkward_dir, tmp_path):
     canonical.export_canonical_csv(read_input(spark, awkward_dir, "quote_history"), path, canonical.QUOTES, 100)
     assert len(list(tmp_path.glob("export/market=nse/*.txt"))) > 5
     exported = canonical.scan_canonical_csv(spark, path, canonical.QUOTES)
-    lines = canonical.number_exported_lines(exported, canonical.QUOTES)
+    lines = canonical.number_exported_lines(exported)
     assert_same(lines, run_sql(sql_of("export_history_csv"), awkward_dir))

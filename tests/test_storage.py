@@ -3,13 +3,15 @@
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from daymark.operators.revisions import upsert_history
-from daymark.storage.scratch import materialize
+from daymark.storage.scratch import materialize, scratch_scope
 from daymark.storage.tables import Part
+from daymark.storage.warehouse import Warehouse
 from tests.support import quote, quotes_of, values
 
 
@@ -27,6 +29,48 @@ def test_an_upsert_rewrites_only_the_touched_market_and_year(spark, warehouse):
     assert values(before, "nav") == [(1,), (2,), (3,)]
 
 
+def scattered_quotes(spark, rows: int):
+    """Quotes of two markets in one year, with every market and most dates in each of 16 tasks."""
+    number = F.col("id")
+    return spark.range(rows, numPartitions=16).select(
+        F.when(number % 10 == 0, "bse").otherwise("nse").alias("market"),
+        number.cast("string").alias("code"),
+        F.date_add(F.lit(date(2018, 1, 1)), (number % 359).cast("int")).alias("quote_date"),
+    )
+
+
+def test_files_follow_the_parts_and_not_the_tasks_or_upserts(spark, warehouse):
+    table, quotes = warehouse.history, scattered_quotes(spark, 2000)
+    counts = [len(table.replace(quotes).inputFiles())]
+    for number in range(10):
+        counts.append(len(table.merge(quotes.where(F.col("code") % 11 == number), upsert_history).inputFiles()))
+    assert counts == [2] * 11
+
+
+def test_a_large_part_is_written_by_several_tasks_with_their_own_dates(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    Warehouse(session, tmp_path).history.replace(scattered_quotes(session, 50_000))
+    files = sorted(pq.read_table(path)["quote_date"].to_pylist() for path in tmp_path.rglob("market=nse/*/*.parquet"))
+    dates = [day for file in files for day in file]
+    assert len(files) > 4 and dates == sorted(dates)
+
+
+def test_a_range_of_dates_is_read_without_other_years(spark, warehouse):
+    days = [date(year, month, 1) for year in (2016, 2017, 2018) for month in (3, 9)]
+    warehouse.history.replace(quotes_of(spark, [quote("nse", "A", 1, 1, quote_date=day) for day in days]))
+    chosen = warehouse.history.read(since=date(2017, 6, 1), until=date(2017, 12, 1))
+    assert values(chosen, "quote_date") == [(date(2017, 9, 1),)]
+    assert all("year=2017" in name for name in chosen.inputFiles())
+
+
+def test_rows_put_under_a_key_replace_only_their_predecessors(spark, warehouse):
+    table = warehouse.table("log")
+    assert [table.put(spark.range(size), key).count() for size, key in [(1, "a"), (2, "b"), (4, "a")]] == [1, 2, 4]
+    assert table.read().count() == 6
+
+
 def test_a_failed_write_leaves_the_old_table_whole(spark, warehouse):
     table = warehouse.portfolio
     table.replace(spark.range(3))
@@ -72,3 +116,14 @@ def test_scratch_tables_go_where_the_session_says(spark, tmp_path: Path):
     stored = materialize(session.range(3), "test")
     assert stored.count() == 3
     assert all(str(tmp_path) in name for name in stored.inputFiles())
+
+
+def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
+    def exists(rows) -> bool:
+        return Path(rows.inputFiles()[0].removeprefix("file://")).exists()
+
+    outer = materialize(spark.range(1), "test")
+    with scratch_scope():
+        inner = materialize(spark.range(1), "test")
+        assert exists(inner)
+    assert exists(outer) and not exists(inner)

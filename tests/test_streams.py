@@ -12,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 from daymark.sources.inputs import INPUT_TYPES, read_inputs, stream_input
 from daymark.streaming import boards, gate, quotes, trades
 from tests.brute_force import match_with_a_queue, trades_by_instrument
-from tests.support import assert_same, index_quotes, quote, quotes_of, run_sql, sql_of, to_arrow, values
+from tests.support import assert_same, day, index_quotes, quote, quotes_of, run_sql, sql_of, to_arrow, values
 
 
 class Landing:
@@ -90,6 +90,13 @@ def test_open_lots_survive_restarts(spark, warehouse, awkward_dir, tmp_path, sto
     assert_same(result, match_with_a_queue(trades_by_instrument(awkward_dir, "trade_id")).drop_columns("buy_date"))
 
 
+def test_trades_that_arrive_out_of_order_are_refused(spark, warehouse, tmp_path):
+    landing, deal = Landing(spark, tmp_path, "trades"), ("bank", "nse", "A", None, "Buy", 1, 10, day(1))
+    trades.fifo_returns(warehouse, landing.add([(7, *deal)]))
+    with pytest.raises(StreamingQueryException, match="trade 5 arrived after trade 7"):
+        trades.fifo_returns(warehouse, landing.add([(5, *deal), (8, *deal)]))
+
+
 def test_alerts_are_raised_and_withdrawn(spark, warehouse, tmp_path):
     history = quotes_of(spark, [*index_quotes(22), quote("mf", "A", 22, 10), quote("mf", "B", 22, 10)])
     landing = Landing(spark, tmp_path, "quote_batches")
