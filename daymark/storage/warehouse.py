@@ -115,7 +115,7 @@ class Warehouse:
 
     @property
     def master(self) -> Table:
-        """Every instrument ever listed, so that old trades keep resolving."""
+        """The instruments that the last pruning left and those listed since. Trades resolve against it."""
         return self.table("master")
 
     @property
