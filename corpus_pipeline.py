@@ -21,7 +21,7 @@ from daymark.llm.queries import SHARDS, cycling_weights
 from daymark.llm.sharding import assign_shards, write_shards
 from daymark.operators.skew import lookup
 from daymark.runtime import get_session
-from daymark.storage.scratch import materialize
+from daymark.storage.scratch import materialize, scratch_folder, scratch_scope
 
 LEAST_LANGUAGE_SCORE = 0.5
 
@@ -77,9 +77,11 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The mixed documents with their ``curve_index``, ``shard`` and ``slot``."""
-    docs = read_corpus(spark, sf_dir, "documents")
+    docs, folder = read_corpus(spark, sf_dir, "documents"), scratch_folder(spark, "stages")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        with scratch_scope():
+            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        docs = spark.read.parquet(f"{folder}/{name}")
     return docs
 
 
