@@ -81,14 +81,13 @@ def _named(symbols: DataFrame) -> DataFrame:
     named apart; one *witness* per piece keeps its symbol, so that all pieces can take the least of their names.
     """
     hot = find_hot_keys(symbols, ["symbol"], least_rows=_LEAST_HOT_COPIES)
-    dealt = symbols.withColumn("piece", F.lit(0)) if hot is None else hot.deal(symbols, "piece")
-    key = ["hash", "piece", "symbol"]
+    dealt, address = (symbols, ["hash"]) if hot is None else (hot.deal(symbols, "piece"), ["hash", "piece"])
     in_order = (
         dealt.withColumn("hash", F.xxhash64("symbol"))
-        .repartition(parallelism(symbols.sparkSession), "hash", "piece")
-        .sortWithinPartitions(*key)
+        .repartition(parallelism(symbols.sparkSession), *address)
+        .sortWithinPartitions(*address, "symbol")
         .withColumn("position", F.monotonically_increasing_id())
-        .withColumn("name", F.min("position").over(Window.partitionBy(*key)))
+        .withColumn("name", F.min("position").over(Window.partitionBy(*address, "symbol")))
     )
     columns = ["doc_id", "index", "length", "name"]
     if hot is None:
