@@ -2,8 +2,8 @@
 
 Documents with equal sets form a *class* and share the row of their smallest id. Set sizes then give three bounds
 at threshold t. A row that shares less than t of its size can link with nothing. Two linked rows have a column in
-common within their *prefixes*, the rarest entries without which too little would remain. And for the smaller of
-the two a shorter prefix does.
+common within their *prefixes*, the rarest entries without which too little would remain. And what remains of
+each row from that column on limits the size of the other.
 
 Similar rows are gathered into *blocks* of bounded size, and only blocks whose prefixes meet are multiplied.
 No list of candidate pairs is ever made, and nothing is capped.
@@ -26,6 +26,7 @@ from daymark.llm.tiles import Block, local_components, tile_links
 from daymark.model import ddl
 from daymark.operators.components import connected_components
 from daymark.operators.skew import salted_join
+from daymark.runtime import parallelism
 from daymark.storage.scratch import materialize
 
 # A row with more entries than this counts as several rows towards the size of its block.
@@ -33,8 +34,6 @@ _ENTRIES_PER_ROW = 256
 # A column leads a crowd if rows for this share of a block start from it.
 _CROWD_SHARE = 1 / 8
 
-_PREFIXES = ("prefix", "short_prefix")
-
 
 @dataclass(frozen=True)
 class JaccardJoin:
@@ -108,23 +107,21 @@ class JaccardJoin:
         """Add ``centre``: the most typical row of the crowd that a row belongs to, if the two link.
 
         A row finds its crowd by one column, its ``lead``. The most typical follower of each lead stands for all of
-        them, and offers itself as the centre to every lead in its prefix.
+        them. It offers itself in each column of its prefix, and takes the best offer in those up to its lead.
         """
-        entries = F.map_from_arrays("columns", "weights")
-        as_centre = F.struct((F.col("commonness") / F.col("size")).alias("typicality"), "doc_id")
-        rows = self.matrix.withColumn("lead", F.element_at("columns", F.greatest("short_prefix", F.lit(1))))
-        leads = rows.groupBy("lead").agg(F.max(as_centre)["doc_id"].alias("doc_id"), F.count("*").alias("followers"))
-        crowds = (
-            self.matrix.join(leads, "doc_id")
-            .select(F.explode(_prefix("prefix")).alias("column"), as_centre.alias("centre"), "lead", "followers")
+        entries, lead_place = F.map_from_arrays("columns", "weights"), F.greatest("short_prefix", F.lit(1))
+        offer = F.struct((F.col("commonness") / F.col("size")).alias("typicality"), "doc_id")
+        rows = self.matrix.withColumn("lead", F.element_at("columns", lead_place))
+        leads = rows.groupBy("lead").agg(F.max(offer)["doc_id"].alias("doc_id"), F.count("*").alias("followers"))
+        leaders = self.matrix.join(leads, "doc_id").withColumn("columns", _prefix())
+        offers = (
+            leaders.select(F.explode("columns").alias("column"), offer.alias("offer"), "followers")
             .groupBy("column")
-            .agg(
-                F.max("centre")["doc_id"].alias("doc_id"),
-                F.sum("followers").alias("followers"),
-                F.max(F.when(F.col("lead") == F.col("column"), F.col("lead"))).alias("lead"),
-            )
-            .where(F.col("lead").isNotNull() & (F.col("followers") >= self.block_rows * _CROWD_SHARE))
+            .agg(F.max("offer").alias("offer"), F.sum("followers").alias("followers"))
+            .where(F.col("followers") >= self.block_rows * _CROWD_SHARE)
         )
+        asking = leaders.select("lead", F.explode(F.slice("columns", 1, lead_place)).alias("column"))
+        crowds = asking.join(offers, "column").groupBy("lead").agg(F.max("offer")["doc_id"].alias("doc_id"))
         centres = crowds.join(self.matrix, "doc_id").select(
             "lead", F.struct("doc_id", "size", entries.alias("entries")).alias("centre")
         )
@@ -135,27 +132,24 @@ class JaccardJoin:
         paired = salted_join(rows, centres, ["lead"], max_rows=self.matrix.count())
         return paired.withColumn("centre", F.when(links, F.col("centre.doc_id"))).drop("lead")
 
-    def _blocks(self, rows: DataFrame) -> DataFrame:
-        """Gather rows by centre, or else by anchor, cutting large groups into pieces.
+    def _in_blocks(self, rows: DataFrame) -> DataFrame:
+        """Add each row's ``block``: a piece of the rows with its centre and size, or else with its anchor.
 
-        Blocks of one ``party`` need no comparing: they are the pieces of one centre's group.
+        Blocks of one ``party`` need no comparing, since their rows all link with one centre.
         """
-        group = F.struct(F.col("centre").isNotNull().alias("is_linked"), F.coalesce("centre", "anchor").alias("key"))
+        is_linked = F.col("centre").isNotNull()
+        group = F.struct(
+            is_linked.alias("is_linked"),
+            F.coalesce("centre", "anchor").alias("key"),
+            F.when(is_linked, F.col("size")).otherwise(0).alias("size"),
+        )
         grouped = rows.withColumn("group", group)
         load = F.sum(F.greatest(F.size("columns") / _ENTRIES_PER_ROW, F.lit(1)))
         large = grouped.groupBy("group").agg(F.ceil(load / self.block_rows).alias("pieces")).where("pieces > 1")
-        piece = F.pmod(F.xxhash64("doc_id"), F.coalesce("pieces", F.lit(1)))
-        united = {name: F.array_distinct(F.flatten(F.collect_list(_prefix(name)))) for name in _PREFIXES}
-        blocks = (
-            salted_join(grouped, materialize(large, "pieces"), ["group"], max_rows=rows.count())
-            .groupBy(F.col("group").withField("piece", piece).alias("block"))
-            .agg(
-                F.collect_list(F.struct("doc_id", "size", "columns", "weights")).alias("members"),
-                *(columns.alias(name) for name, columns in united.items()),
-            )
-        )
-        own_piece = F.when(F.col("block.is_linked"), 0).otherwise(F.col("block.piece"))
-        return materialize(blocks.withColumn("party", F.col("block").withField("piece", own_piece)), "blocks")
+        block = F.col("group").withField("piece", F.pmod(F.xxhash64("doc_id"), F.coalesce("pieces", F.lit(1))))
+        party = F.when(is_linked, block.withField("size", F.lit(0)).withField("piece", F.lit(0))).otherwise(block)
+        placed = salted_join(grouped, materialize(large, "pieces"), ["group"], max_rows=rows.count())
+        return placed.withColumns({"block": block, "party": party})
 
     def _multiply(
         self, rows: DataFrame, per_tile: Callable[[Block, Block, bool], tuple[np.ndarray, ...]], types: dict[str, str]
@@ -170,41 +164,58 @@ class JaccardJoin:
                     if len(found[0]):
                         yield pa.record_batch(dict(zip(types, found)))
 
-        blocks = self._blocks(rows)
-        ours = blocks.select("block", F.col("members").alias("ours"))
-        theirs = blocks.select(F.col("block").alias("other_block"), F.col("members").alias("theirs"))
-        between = _meeting_blocks(blocks).join(ours, "block").join(theirs, "other_block").select("ours", "theirs")
-        within = ours.where(~F.col("block.is_linked") & (F.size("ours") > 1)).select("ours")
-        tiles = between.unionByName(within, allowMissingColumns=True)
+        placed = self._in_blocks(rows)
+        members = F.collect_list(F.struct("doc_id", "size", "columns", "weights"))
+        blocks = placed.groupBy("block").agg(members.alias("ours"))
+        between = (
+            _meeting_blocks(placed, self.threshold)
+            .join(blocks, "block")
+            .join(blocks.toDF("other_block", "theirs"), "other_block")
+            .repartition(parallelism(rows.sparkSession), "block", "other_block")
+        )
+        within = blocks.where(~F.col("block.is_linked") & (F.size("ours") > 1))
+        tiles = between.unionByName(within, allowMissingColumns=True).select("ours", "theirs")
         return tiles.mapInArrow(multiply, ddl(types))
 
 
 def _with_prefixes(rows: DataFrame, threshold: Fraction) -> DataFrame:
-    """Add the lengths of both prefixes, and discard the rows that have none."""
+    """Add the lengths of the ``prefix`` and of the ``short_prefix``, which does for the smaller row of a pair.
+
+    Rows without a prefix are discarded, and ``remaining`` is cut to it.
+    """
 
     def length(share: Fraction) -> Column:
         least = F.col("size") * share.numerator
         return F.size(F.filter("remaining", lambda remaining: remaining * share.denominator >= least))
 
     lengths = {"prefix": length(threshold), "short_prefix": length(2 * threshold / (1 + threshold))}
-    return rows.withColumns(lengths).where(F.col("prefix") > 0).drop("remaining")
+    return rows.withColumns(lengths).where(F.col("prefix") > 0).withColumn("remaining", _prefix("remaining"))
 
 
-def _prefix(length: str) -> Column:
-    return F.slice("columns", 1, F.col(length))
+def _prefix(entries: str = "columns") -> Column:
+    return F.slice(entries, 1, F.col("prefix"))
 
 
-def _meeting_blocks(blocks: DataFrame) -> DataFrame:
-    """Each ``block`` and ``other_block`` of different parties where one's short prefix meets the other's prefix.
+def _meeting_blocks(placed: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each ``block`` and ``other_block`` of different parties whose prefixes meet in a column where their sizes fit.
 
     A block first meets parties and only then their blocks, so the pieces of one party are never paired.
     """
-    probes, short = (blocks.select("party", "block", F.explode(name).alias("column")) for name in _PREFIXES)
-    others = short.withColumnsRenamed({"party": "other_party", "block": "other_block"})
+    sizes_per_overlap = (1 + threshold) / threshold
+    largest_partner = F.col("remaining") * sizes_per_overlap.numerator / sizes_per_overlap.denominator - F.col("size")
+    entries = placed.select("party", "block", "size", F.inline(F.arrays_zip(_prefix().alias("column"), "remaining")))
+    bounds = entries.groupBy("column", "party", "block").agg(
+        F.min("size").alias("size"),
+        F.max(largest_partner).alias("limit"),
+        F.bool_or(largest_partner >= F.col("size")).alias("is_short"),
+    )
+    bounds = materialize(bounds, "prefixes")
+    others = bounds.where("is_short").toDF("column", *(f"other_{name}" for name in bounds.columns[1:]))
     met = (
-        probes.join(materialize(others.select("column", "other_party").distinct(), "parties"), "column")
+        bounds.join(materialize(others.select("column", "other_party").distinct(), "parties"), "column")
         .where(F.col("party") != F.col("other_party"))
         .join(others, ["column", "other_party"])
+        .where((F.col("size") <= F.col("other_limit")) & (F.col("other_size") <= F.col("limit")))
     )
     ends = F.least("block", "other_block").alias("block"), F.greatest("block", "other_block").alias("other_block")
     return met.select(*ends).distinct()

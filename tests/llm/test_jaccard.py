@@ -71,19 +71,22 @@ def test_the_threshold_itself_links(spark):
     assert JaccardJoin.of(docs_of(spark, texts)).pairs().collect() == [(0, 1, 0.8)]
 
 
-def test_a_crowd_of_near_copies_needs_no_tile(spark, monkeypatch):
+def test_a_crowd_of_near_copies_and_its_stragglers_need_few_tiles(spark, monkeypatch):
     tiles, meeting_blocks = [], jaccard._meeting_blocks
 
-    def counted(blocks):
-        tiles.append((blocks.count(), meeting_blocks(blocks).count()))
-        return meeting_blocks(blocks)
+    def counted(placed, threshold):
+        met = meeting_blocks(placed, threshold)
+        tiles.append((placed.select("block").distinct().count(), met.count()))
+        return met
 
     monkeypatch.setattr(jaccard, "_meeting_blocks", counted)
     original = prose(1, 200)
-    crowd = docs_of(spark, [edited(original, seed, 1) + f" copy{seed}" for seed in range(600)])
-    assert set(by_id(JaccardJoin.of(crowd, block_rows=16).components(), "component_id").values()) == {0}
+    crowd = [edited(original, seed, 1) + f" copy{seed}" for seed in range(600)]
+    stragglers = [f"{prose(seed, 28)} {original.split(' ', 28)[-1]}" for seed in range(600, 900)]
+    found = by_id(JaccardJoin.of(docs_of(spark, crowd + stragglers), block_rows=16).components(), "component_id")
+    assert found == {number: 0 if number < 600 else number for number in range(900)}
     [(blocks, pairs_of_blocks)] = tiles
-    assert blocks > 30 and pairs_of_blocks == 0
+    assert blocks > 50 and pairs_of_blocks < 10
 
 
 def test_repeated_and_missing_ids_and_extra_columns(spark):
