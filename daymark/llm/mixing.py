@@ -31,8 +31,8 @@ Weights = Mapping[Source, float] | Callable[[list[Source]], Sequence[float]]
 
 # The plan has a row per source and goes to every task.
 _MAX_SOURCES = 100_000
-# A round of this many shards is drawn by one task and holds every source's exact share.
-_SHARDS_PER_ROUND = 16
+# A stretch of this many shards is drawn by one task and holds every source's exact share.
+_SHARDS_PER_STRETCH = 16
 _FEISTEL_ROUNDS = 4
 
 
@@ -92,8 +92,8 @@ class Mix:
 
         quotas = np.array([round(target) for target in targets], np.int64)
         schedule = _Schedule(np.array(sizes, np.int64), quotas, block_tokens, shard_slots, seed)
-        rounds = spark.range(schedule.rounds, numPartitions=max(min(schedule.rounds, parallelism(spark)), 1))
-        slots = rounds.mapInArrow(
+        stretches = spark.range(schedule.stretches, numPartitions=max(min(schedule.stretches, parallelism(spark)), 1))
+        slots = stretches.mapInArrow(
             schedule.draw, "shard bigint, slot bigint, source_no int, epoch bigint, block bigint, tokens bigint"
         )
         stored = materialize(layout, "layout"), materialize(slots, "slots")
@@ -201,16 +201,16 @@ class _Schedule:
         epochs, rest = np.divmod(quotas, np.maximum(sizes, 1))
         self.slots = epochs * self.blocks - (-rest // block_tokens)
         self.shards = math.ceil(self.slots.sum() / shard_slots)
-        self.rounds = math.ceil(self.shards / _SHARDS_PER_ROUND)
+        self.stretches = math.ceil(self.shards / _SHARDS_PER_STRETCH)
 
     def draw(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for number in batch["id"].to_pylist():
-                yield from self._round(number)
+                yield from self._stretch(number)
 
-    def _round(self, number: int) -> Iterator[pa.RecordBatch]:
+    def _stretch(self, number: int) -> Iterator[pa.RecordBatch]:
         random = np.random.default_rng([self.seed, number])
-        first, end = number * _SHARDS_PER_ROUND, min((number + 1) * _SHARDS_PER_ROUND, self.shards)
+        first, end = number * _SHARDS_PER_STRETCH, min((number + 1) * _SHARDS_PER_STRETCH, self.shards)
         used, due = self._slots_before(first), self._slots_before(end)
         for shard in range(first, end):
             counts = _multinomial_within(random, int((due - used).sum()) // (end - shard), due - used)
