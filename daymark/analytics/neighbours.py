@@ -24,7 +24,7 @@ from daymark.storage.scratch import materialize
 
 _log = logging.getLogger(__name__)
 
-_TRAINING_ROUNDS = 2
+_TRAINING_PASSES = 2
 _TRIAL_SHAPES = 256
 _REACHES = [1.0, *(1 + 0.01 * 1.25**step for step in range(24)), math.inf]
 _SHAPES_PER_PRODUCT = 512
@@ -98,7 +98,7 @@ class _Cells:
     @classmethod
     def learn(cls, members: DataFrame, distinct: DataFrame, group_size: int) -> _Cells:
         centres = _sample(distinct, math.isqrt(distinct.count()), seed=1)
-        for _ in range(_TRAINING_ROUNDS if len(centres) else 0):
+        for _ in range(_TRAINING_PASSES if len(centres) else 0):
             sums = (F.sum(F.get("shape", day)) for day in range(centres.shape[1]))
             for cell, *total in distinct.groupBy(_nearest_cell(centres)).agg(*sums).collect():
                 centres[cell] = np.divide(total, np.linalg.norm(total) or 1)
