@@ -71,7 +71,7 @@ def test_a_stopped_run_is_neither_lost_nor_doubled(spark, warehouse, sample_dir,
     archive.apply_runs(warehouse, batches)
     archive.apply_run(warehouse, batches, 5)
 
-    assert_same(warehouse.processed_archive.read(), run_sql(sql_of("refresh_history"), sample_dir))
+    assert_same(marking_fills(warehouse.processed_archive.read()), run_sql(sql_of("refresh_history"), sample_dir))
     assert_same(warehouse.raw_archive.read(), run_sql(sql_of("archive_upsert"), sample_dir))
     logged = bag(warehouse.run_fills.read().select(QUOTE_COLUMNS))
     assert max(logged.values()) == 1

@@ -69,7 +69,8 @@ def test_an_unknown_market_is_refused(spark, warehouse):
 
 
 def test_markets_can_be_converted_one_at_a_time(spark, warehouse, awkward_dir):
-    inputs = read_inputs(spark, awkward_dir, "price_lines", "list_lines", "quote_history")
+    lines, list_lines, quotes = read_inputs(spark, awkward_dir, "price_lines", "list_lines", "quote_history")
+    inputs = lines, lists.ingest_fund_master(list_lines), quotes
     for markets in (["nse"], ["mf", "bse"], ["idx", "nse"]):
         increment = build_increment(warehouse, *inputs, markets).increment
         assert {row.market for row in increment.collect()} == set(markets)
