@@ -18,8 +18,10 @@ from daymark.runtime import parallelism
 
 
 def bucket_count(spark: SparkSession, total: int, per_bucket: int) -> int:
-    """Enough buckets to keep each within a task's memory and to give every core one."""
-    return max(math.ceil(total / per_bucket), spark.sparkContext.defaultParallelism)
+    """Enough buckets to keep each within a task's memory and to give every core one, and equally many per task."""
+    least = max(math.ceil(total / per_bucket), spark.sparkContext.defaultParallelism)
+    tasks = min(least, parallelism(spark))
+    return math.ceil(least / tasks) * tasks
 
 
 class Buckets:
