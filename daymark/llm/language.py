@@ -171,7 +171,8 @@ def _sample(labelled: DataFrame, counts: dict[str, int], max_examples: int, trai
 def _learned_weights(model: LanguageModel, examples: DataFrame, trainers: int, learner: Ftrl) -> np.ndarray:
     def train(share: pa.Table) -> pa.Table:
         vectors, is_seen = [], np.zeros(_FEATURES, bool)
-        for chunk in text_chunks(share.sort_by([("rank", "ascending"), ("label", "ascending")]).to_batches()):
+        in_order = share.sort_by([("rank", "ascending"), ("label", "ascending")])
+        for chunk in text_chunks(in_order.to_batches(), _CHUNK_BYTES):
             rows, features, values = model.vectors(chunk["text"])
             is_seen[features] = True
             edges = pairwise(np.searchsorted(rows, np.arange(len(chunk) + 1)))
