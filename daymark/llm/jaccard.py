@@ -113,7 +113,7 @@ class JaccardJoin:
         offer = F.struct((F.col("commonness") / F.col("size")).alias("typicality"), "doc_id")
         rows = self.matrix.withColumn("lead", F.element_at("columns", lead_place))
         leads = rows.groupBy("lead").agg(F.max(offer)["doc_id"].alias("doc_id"), F.count("*").alias("followers"))
-        leaders = self.matrix.join(leads, "doc_id").withColumn("columns", _prefix())
+        leaders = self.matrix.withColumn("columns", _prefix()).join(leads, "doc_id")
         offers = (
             leaders.select(F.explode("columns").alias("column"), offer.alias("offer"), "followers")
             .groupBy("column")
@@ -122,7 +122,7 @@ class JaccardJoin:
         )
         asking = leaders.select("lead", F.explode(F.slice("columns", 1, lead_place)).alias("column"))
         crowds = asking.join(offers, "column").groupBy("lead").agg(F.max("offer")["doc_id"].alias("doc_id"))
-        centres = crowds.join(self.matrix, "doc_id").select(
+        centres = materialize(crowds, "crowds").join(self.matrix, "doc_id").select(
             "lead", F.struct("doc_id", "size", entries.alias("entries")).alias("centre")
         )
         common = F.map_zip_with(entries, "centre.entries", lambda _, ours, theirs: F.when(ours == theirs, ours))
