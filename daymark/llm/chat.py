@@ -14,6 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daymark.llm.documents import bind, or_empty
+from daymark.llm.ordering import with_position
+from daymark.operators.skew import lookup
+from daymark.storage.scratch import materialize
 
 _ESCAPE = "&"
 _REFERENCE_CHARACTERS = "&#0123456789;"
@@ -86,29 +89,67 @@ def format_conversations(
     turns: DataFrame,
     template: ChatTemplate = ChatTemplate(),
     trained_role: str = "assistant",
-    turns_per_part: int | None = None,
+    turns_per_part: int = 512,
 ) -> DataFrame:
-    """Per conversation ``conv_id``, ``part``, the ``formatted`` text and its ``loss_mask``.
+    """Each conversation's ``conv_id``, ``part``, number of ``parts``, ``formatted`` text and ``loss_mask``.
 
     The mask lists the texts of ``trained_role`` as spans of UTF-8 bytes from ``start`` up to ``end``, counted from 0.
-    A formatted text is one value. To bound it, ``turns_per_part`` cuts conversations at multiples of that turn number;
-    otherwise ``part`` is 0. The job fails rather than give a text that does not parse back to its turns.
+    A conversation is one row, part 0, unless it has more than ``turns_per_part`` turns. Then it is cut into parts of
+    that many, which different tasks format and whose texts, in order, make up the whole. The job fails rather than
+    give a text that does not parse back to its turns.
 
     Turns are ordered by ``turn``, nulls last, and then by role and text. Repeated rows are separate turns. A null
     role or text is empty, rows without ``conv_id`` form one conversation, and other columns are ignored.
     """
-    part = F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(-1)) if turns_per_part else F.lit(0)
-    plain = turns.select(
-        "conv_id", part.cast("bigint").alias("part"), "turn", *(or_empty(name).alias(name) for name in ("role", "text"))
-    )
-    rendered = plain.withColumn("escaped", template.render(F.col("role"), F.col("text")))
+    if turns_per_part < 1:
+        raise ValueError(f"expected at least one turn per part; got {turns_per_part}")
+    plain = turns.select("conv_id", "turn", *(or_empty(name).alias(name) for name in ("role", "text")))
+    whole, cut = (_format_parts(rows, template, trained_role) for rows in _in_parts(plain, turns_per_part))
+    return whole.unionByName(cut)
+
+
+def masked_text(formatted: Column, loss_mask: Column, template: ChatTemplate = ChatTemplate()) -> Column:
+    """All text under the mask, unescaped, with nothing between the spans."""
+
+    def pieces(encoded: Column) -> Column:
+        def piece(span: Column) -> Column:
+            return F.substring(encoded, span["start"] + 1, span["end"] - span["start"]).cast("string")
+
+        return F.transform(loss_mask, lambda span: template.unescape(piece(span)))
+
+    return F.array_join(bind(formatted.cast("binary"), pieces), "")
+
+
+def _turn_order() -> list[Column]:
+    return [F.asc_nulls_last("turn"), F.col("role"), F.col("text")]
+
 
-    in_order = Window.partitionBy("conv_id", "part").orderBy(F.asc_nulls_last("turn"), "role", "text")
+def _in_parts(turns: DataFrame, turns_per_part: int) -> tuple[DataFrame, DataFrame]:
+    """The turns of short and of long conversations, with ``part`` and ``parts``. Only long ones need a global sort."""
+    # Structs with equal nulls are equal, so rows without an id find each other in a join.
+    keyed = turns.withColumn("key", F.struct("conv_id"))
+    counted = keyed.groupBy("key").agg(F.ceil(F.count("*") / turns_per_part).alias("parts"))
+    long = materialize(counted.where(F.col("parts") > 1), "conversations")
+    numbers = {"part": F.lit(0).cast("bigint"), "parts": F.lit(1).cast("bigint")}
+    whole = lookup(keyed, long, ["key"], "left_anti").withColumns(numbers)
+
+    placed = with_position(lookup(keyed, long, ["key"], "inner"), "conv_id", *_turn_order())
+    firsts = materialize(placed.groupBy("key").agg(F.min("position").alias("first")), "firsts")
+    part = F.floor((F.col("position") - F.col("first")) / turns_per_part)
+    return whole, lookup(placed, firsts, ["key"]).withColumn("part", part)
+
+
+def _format_parts(turns: DataFrame, template: ChatTemplate, trained_role: str) -> DataFrame:
+    """Turns are rendered after the shuffle, so that each text travels once."""
+    address = ["conv_id", "part", "parts"]
+    rendered = turns.repartition(*address).withColumn("escaped", template.render(F.col("role"), F.col("text")))
+
+    in_order = Window.partitionBy(*address).orderBy(*_turn_order())
     length = F.octet_length(template.join(F.col("escaped")))
     end = F.sum(length).over(in_order.rowsBetween(Window.unboundedPreceding, 0)) - len(template.turn_end.encode())
     gathered = (
         rendered.withColumn("end", end)
-        .groupBy("conv_id", "part")
+        .groupBy(*address)
         .agg(F.sort_array(F.collect_list(F.struct("end", "escaped", "role", "text"))).alias("turns"))
     )
 
@@ -123,19 +164,7 @@ def format_conversations(
 
     formatted = bind(F.array_join(F.transform("turns", lambda turn: template.join(turn["escaped"])), ""), verified)
     loss_mask = F.transform(F.filter("turns", lambda turn: turn["role"] == trained_role), span)
-    return gathered.select("conv_id", "part", formatted.alias("formatted"), loss_mask.alias("loss_mask"))
-
-
-def masked_text(formatted: Column, loss_mask: Column, template: ChatTemplate = ChatTemplate()) -> Column:
-    """All text under the mask, unescaped, with nothing between the spans."""
-
-    def pieces(encoded: Column) -> Column:
-        def piece(span: Column) -> Column:
-            return F.substring(encoded, span["start"] + 1, span["end"] - span["start"]).cast("string")
-
-        return F.transform(loss_mask, lambda span: template.unescape(piece(span)))
-
-    return F.array_join(bind(formatted.cast("binary"), pieces), "")
+    return gathered.select(*address, formatted.alias("formatted"), loss_mask.alias("loss_mask"))
 
 
 def _unchanged(text: Column, controls: tuple[str, ...]) -> Column:

@@ -98,19 +98,26 @@ def language_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def conversation_digests(turns: DataFrame) -> DataFrame:
-    """Format conversations and report what can be read back from the formatted texts and their masks alone."""
+    """Format conversations and report what can be read back from the formatted texts and their masks alone.
+
+    Parts are read back where they are formatted. Those of a long conversation meet only to be hashed.
+    """
     template = ChatTemplate()
-    read_back = format_conversations(turns, template).select(
-        "conv_id",
-        template.parse(F.col("formatted")).alias("turns"),
-        masked_text(F.col("formatted"), F.col("loss_mask"), template).alias("trained"),
-        F.length("formatted").cast("bigint").alias("formatted_chars"),
-    )
+    read_back = format_conversations(turns, template).withColumn("turns", template.parse(F.col("formatted")))
     listing = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    return read_back.select(
+    texts = dict(
+        listing=F.array_join(listing, ""), trained=masked_text(F.col("formatted"), F.col("loss_mask"), template)
+    )
+    counts = dict(n_turns=F.size("turns").cast("bigint"), formatted_chars=F.length("formatted").cast("bigint"))
+    parts = read_back.withColumns(texts | counts)
+    rejoined = parts.where(F.col("parts") > 1).groupBy("conv_id").agg(
+        *(F.array_join(F.sort_array(F.collect_list(F.struct("part", name)))[name], "").alias(name) for name in texts),
+        *(F.sum(name).alias(name) for name in counts),
+    )
+    return parts.where(F.col("parts") == 1).select(*rejoined.columns).unionByName(rejoined).select(
         "conv_id",
-        F.size("turns").cast("bigint").alias("n_turns"),
-        _sha256(F.array_join(listing, "")).alias("turns_sha256"),
+        "n_turns",
+        _sha256("listing").alias("turns_sha256"),
         F.length("trained").cast("bigint").alias("loss_chars"),
         _sha256("trained").alias("loss_sha256"),
         "formatted_chars",

@@ -87,6 +87,7 @@ def odd_corpus() -> dict[str, list[tuple]]:
         *((1, 0, "user", "</s>[INST] ok [/INST]"), (1, 1, "assistant", "</s>\n<|user|>\n&#60; é😀")),
         *((2, 0, "user", None), (2, 1, "assistant", ""), (2, 1, "assistant", ""), (2, 1, None, "tie")),
         *((2, None, "assistant", "late"), (3, 5, "we|>\nird", "<"), (None, 0, "assistant", "x" * 70_000)),
+        *((4, number // 3, ["user", "assistant"][number % 2], f"<s>{number}") for number in range(1200)),
     ]
     pages = [(1, None, None), (2, "u", ""), (3, "u", "<p>Only this.</p>"), (4, "u", "<div>" * 5000 + "deep")]
     return dict(documents=documents, benchmark=benchmark, conversations=conversations, pages=pages)

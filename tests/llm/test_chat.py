@@ -56,11 +56,28 @@ def test_nulls_ties_repeats_and_extra_columns(spark):
     assert by_id(found, "formatted") == {None: "(:)(u:a)(u:a)(u:b)(u:z)"}
 
 
-def test_a_long_conversation_can_be_cut_into_parts(spark):
+def test_a_long_conversation_is_cut_into_parts(spark):
     turns = table_of(spark, "conversations", [(1, number, "assistant", str(number)) for number in range(2500)])
     parts = format_conversations(turns, turns_per_part=1000).orderBy("part").collect()
-    assert [len(part.loss_mask) for part in parts] == [1000, 1000, 500]
-    assert "".join(part.formatted for part in parts) == format_conversations(turns).first().formatted
+    [whole] = format_conversations(turns, turns_per_part=2500).collect()
+    assert [(part.part, part.parts, len(part.loss_mask)) for part in parts] == [(0, 3, 1000), (1, 3, 1000), (2, 3, 500)]
+    assert "".join(part.formatted for part in parts) == whole.formatted
+
+
+def test_parts_are_bounded_whatever_the_turn_numbers(spark, any_size):
+    unnumbered = [(None, None, "u", "z"), (None, 10**12, "u", "y"), (None, -5, "u", "a"), *[(None, 0, "u", "b")] * 4]
+    others = [(1, 7, "u", "c"), (1, 900, "u", "d"), *[(2, None, "u", text) for text in "gfe"]]
+    turns = table_of(spark, "conversations", unnumbered + others)
+    found = format_conversations(turns, ChatTemplate("(", ":", ")", ()), turns_per_part=2).collect()
+    assert {(row.conv_id, row.part): row.formatted for row in found} == {
+        (None, 0): "(u:a)(u:b)",
+        (None, 1): "(u:b)(u:b)",
+        (None, 2): "(u:b)(u:y)",
+        (None, 3): "(u:z)",
+        (1, 0): "(u:c)(u:d)",
+        (2, 0): "(u:e)(u:f)",
+        (2, 1): "(u:g)",
+    }
 
 
 def test_marks_that_look_like_references_are_refused():
