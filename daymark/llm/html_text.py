@@ -1,57 +1,23 @@
 """The main text of web pages, by their text-to-tag ratios (after Weninger, Hsu and Han, 2010).
 
-Parser events cut a page into *lines*, one per block of text, so that minified pages work too. Each line gets
-the ratio of its text to its tags. The ratios are smoothed with a Gaussian kernel and split into two clusters.
-The dense cluster picks the element that holds the article, and all its lines are kept, however short.
+Each line of a page gets the ratio of its text to its tags. The ratios are smoothed with a Gaussian kernel and
+split into two clusters. The dense cluster picks the element that holds the article, and all its lines are kept,
+however short.
 
-Where markup says what a line is, the ratio follows: link text does not count, and neither does *furniture*
+Where markup says what a line is, the ratio follows: link text does not count, and neither does furniture
 such as menus, adverts and comments, nor anything outside the articles that a page declares.
 """
 
-from __future__ import annotations
-
-import re
 from collections import Counter
-from dataclasses import dataclass
-from html.parser import HTMLParser
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daymark.llm.html_lines import HEADINGS, PAGE, Element, Line, read_lines
 from daymark.llm.words import utf8
 
-# Kinds of HTML elements.
-_VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_UNSEEN = set(
-    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
-)
-_INLINE = set(
-    "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr q rp rt ruby s samp "
-    "small span strike strong sub sup time tt u var wbr".split()
-)
-_HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
-_PROSE = _HEADINGS | set("blockquote caption dd dl dt figcaption figure li ol p pre ul".split())
-_PAGE = {"", "html", "body"}
-_FURNITURE = set("aside dialog footer header menu nav".split())
-# Elements that end, without an end tag, where one of the given ones starts.
-_ENDED_BY = dict(li={"li"}, dd={"dd", "dt"}, dt={"dd", "dt"}, td={"td", "th", "tr"}, th={"td", "th", "tr"}, tr={"tr"})
-
-# ARIA roles, and words in class names and ids, that mark furniture.
-_FURNITURE_ROLES = set("alert alertdialog banner complementary contentinfo dialog form menu navigation search".split())
-_HEADER_WORDS = set("banner header masthead".split())
-_FURNITURE_WORDS = _HEADER_WORDS | set(
-    "ad ads advert advertisement adverts alert breadcrumb breadcrumbs comment comments consent cookie cookies "
-    "copyright footer menu modal nav navbar navigation newsletter notice pagination popup promo related replies "
-    "reply share sidebar signup social sponsor sponsored subscribe toolbar widget".split()
-)
-# First words of class names that tell about an element's state or topic, not its purpose.
-_QUALIFIERS = set("category has no tag with without".split())
-
-# Python refuses to read very long numbers. Eight significant digits already name no character.
-_OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
-
 _SIGMA, _RADIUS = 1.0, 3
 _KERNEL = np.exp(-0.5 * (np.arange(-_RADIUS, _RADIUS + 1) / _SIGMA) ** 2)
 _KERNEL /= _KERNEL.sum()
@@ -75,186 +41,19 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
 def main_text(html: str) -> str:
     """The blocks of a page's article in order, with references decoded and white space as single spaces."""
-    lines = _LineReader().read(html)
+    lines = read_lines(html)
     ratios = _ratios(lines)
     if not ratios.any():
         return ""
     smoothed = np.convolve(ratios, _KERNEL)[_RADIUS:-_RADIUS]
     is_dense = smoothed >= min(_two_means_threshold(smoothed), smoothed[ratios > 0].max())
-    regions = _content_regions([line for line, chosen in zip(lines, is_dense & (ratios > 0)) if chosen])
-    readable = [
-        line for line, dense in zip(lines, is_dense) if not line.element.is_furniture and (dense or not line.is_links)
-    ]
+    dense = [line for line, chosen in zip(lines, is_dense & (ratios > 0)) if chosen]
+    readable = [line for line in lines if not (line.element.is_furniture or line.is_links)]
+    regions = _content_regions(dense, {line.element.holder for line in readable if line.element.tag == "h1"})
     return " ".join(line.text for line in _article(readable, regions))
 
 
-@dataclass(eq=False)
-class _Element:
-    """An element, with what it inherits. Prose has a ``holder``: the nearest element around it that is not prose."""
-
-    tag: str
-    parent: _Element | None = None
-    classes: str = ""
-    is_unseen: bool = False
-    is_link: bool = False
-    is_marked: bool = False
-    may_be_wrapper: bool = False
-    is_header: bool = False
-    is_furniture: bool = False
-    article: _Element | None = None
-    holder: _Element | None = None
-    has_headline: bool = False
-    lines: int = 0
-    has_twin: bool = False
-    in_region: bool | None = None
-
-    @property
-    def kind(self) -> tuple:
-        """Equal for siblings that are made alike, such as the sections of one article."""
-        return self.parent, self.tag, self.classes
-
-    def lies_in(self, regions: set[_Element]) -> bool:
-        """Whether this is one of a page's regions or inside one. Answers are kept, as pages can nest deeply."""
-        path, element = [], self
-        while element and element.in_region is None and element not in regions:
-            path.append(element)
-            element = element.parent
-        answer = element is not None and (element in regions or element.in_region)
-        for passed in path:
-            passed.in_region = answer
-        return answer
-
-
-@dataclass(frozen=True)
-class _Line:
-    text: str
-    link_chars: int
-    tags: int
-    element: _Element
-
-    @property
-    def is_links(self) -> bool:
-        return self.element.tag not in _HEADINGS | {"p"} and 2 * self.link_chars > len(self.text)
-
-
-class _LineReader(HTMLParser):
-    """Turns the events of one page into lines, keeping only the stack of open elements in between."""
-
-    def __init__(self):
-        super().__init__()
-        self._elements = [_Element("")]
-        self._open, self._open_tags = [self._elements[0]], Counter()
-        self._lines, self._pieces, self._link_chars, self._tags = [], [], 0, 0
-        self._blocks = [self._elements[0]]
-
-    def read(self, html: str) -> list[_Line]:
-        self.feed(_OVERLONG_REFERENCE.sub(r"&#\1", html))
-        self.close()
-        self._end_line()
-        _settle(self._elements)
-        return self._lines
-
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag == "br":
-            self._pieces.append(" ")
-        elif tag not in _INLINE and tag not in _UNSEEN and not self._open[-1].is_unseen:
-            self._end_line()
-            while (block := self._blocks[-1].tag) == "p" or tag in _ENDED_BY.get(block, ()):
-                self._close(block)
-        self._tags += 1
-        if tag not in _VOID:
-            element = _opened(tag, dict(attrs), self._open[-1])
-            if element.is_marked or not (tag in _INLINE or element.is_unseen):
-                self._end_line()
-                self._blocks.append(element)
-            self._elements.append(element)
-            self._open.append(element)
-            self._open_tags[tag] += 1
-
-    def handle_endtag(self, tag: str) -> None:
-        self._tags += 1
-        if self._open_tags[tag]:
-            self._close(tag)
-        elif tag in ("p", "br"):
-            self._end_line()
-
-    def handle_data(self, data: str) -> None:
-        if not self._open[-1].is_unseen:
-            self._pieces.append(data)
-            self._link_chars += len(data.strip()) * self._open[-1].is_link
-
-    def parse_marked_section(self, start: int, report: int = 1) -> int:
-        """Read ``<![...>`` as a comment, like a browser. The standard parser raises on unknown keywords."""
-        return self.parse_bogus_comment(start, report)
-
-    def _close(self, tag: str) -> None:
-        """End the innermost open element of a kind, and all that were left open inside it."""
-        while True:
-            element = self._open.pop()
-            self._open_tags[element.tag] -= 1
-            if element is self._blocks[-1]:
-                self._end_line()
-                self._blocks.pop()
-            if element.tag == tag:
-                return
-
-    def _end_line(self) -> None:
-        if self._pieces and (text := " ".join("".join(self._pieces).split())):
-            self._blocks[-1].lines += 1
-            self._lines.append(_Line(text, self._link_chars, self._tags, self._blocks[-1]))
-            self._tags = 0
-        self._pieces, self._link_chars = [], 0
-
-
-def _opened(tag: str, attributes: dict[str, str | None], parent: _Element) -> _Element:
-    element = _Element(tag, parent, attributes.get("class") or "")
-    element.is_unseen = parent.is_unseen or tag in _UNSEEN
-    element.is_link = "href" in attributes or (parent.is_link and tag in _INLINE)
-    element.is_marked, element.is_header = tag in _FURNITURE, tag == "header"
-    hints = set()
-    if attributes and tag not in ("html", "body", "main"):
-        style = (attributes.get("style") or "").replace(" ", "").lower()
-        element.is_unseen |= "hidden" in attributes or "display:none" in style
-        element.is_marked |= attributes.get("role") in _FURNITURE_ROLES
-        if tag not in _INLINE and tag not in _HEADINGS:
-            hints = _name_words(f"{element.classes} {attributes.get('id') or ''}") & _FURNITURE_WORDS
-    if not element.is_marked and (hints or tag == "form"):
-        element.is_marked, element.is_header = True, bool(hints) and hints <= _HEADER_WORDS
-        element.may_be_wrapper = not element.is_header
-    element.holder = (parent.holder or parent) if tag in _PROSE or tag in _INLINE else None
-    is_article = tag in ("article", "main") or attributes.get("role") == "main"
-    in_article = parent.article is not None and parent.article.tag == "article"
-    element.article = element if is_article and not in_article else parent.article
-    return element
-
-
-def _name_words(names: str) -> set[str]:
-    split = (re.findall("[a-z]+", re.sub("(?<=[a-z])(?=[A-Z])", "-", name).lower()) for name in names.split())
-    return {word for words in split if words and words[0] not in _QUALIFIERS for word in words}
-
-
-def _settle(elements: list[_Element]) -> None:
-    """Decide what is furniture, once it is known what each element holds. Parents precede their children.
-
-    A form or a hinted class that holds the headline only wraps the page. Headings in an article's header stay.
-    """
-    for element in reversed(elements[1:]):
-        element.has_headline |= element.tag in ("h1", "main")
-        element.is_marked &= not (element.may_be_wrapper and element.has_headline)
-        element.parent.has_headline |= element.has_headline and (not element.is_marked or element.article is not None)
-        element.parent.lines += 0 if element.is_marked else element.lines
-    kinds = Counter(element.kind for element in elements if element.lines and not element.holder)
-    around = {elements[0]: (False, False)}
-    for element in elements[1:]:
-        element.has_twin = kinds[element.kind] > 1
-        in_furniture, in_header = around[element.parent]
-        is_article_header = element.is_header and element.article is not None
-        in_furniture |= element.is_marked and not is_article_header
-        in_header = (in_header or is_article_header) and element.tag not in _HEADINGS
-        around[element], element.is_furniture = (in_furniture, in_header), in_furniture or in_header
-
-
-def _ratios(lines: list[_Line]) -> np.ndarray:
+def _ratios(lines: list[Line]) -> np.ndarray:
     """The text-to-tag ratios on a logarithmic scale, on which one huge paragraph does not dwarf the others."""
     ratios = np.array(
         [0 if line.element.is_furniture else (len(line.text) - line.link_chars) / max(line.tags, 1) for line in lines]
@@ -271,23 +70,29 @@ def _two_means_threshold(values: np.ndarray) -> float:
     return ordered[explained.argmax() + 1]
 
 
-def _content_regions(dense_lines: list[_Line]) -> set[_Element]:
-    """The container with the most dense text and its dense twins, or their parent if that opens the article."""
+def _content_regions(dense_lines: list[Line], headed: set[Element]) -> set[Element]:
+    """The container with the most dense text and its dense or ``headed`` twins, or a parent that opens the article.
+
+    An article with the headline is complete, and so is such a nameless div at the top of the page.
+    """
     weights, containers = Counter(), {}
     for line in dense_lines:
         if line.element not in containers:
             containers[line.element] = _container(line.element)
         container = containers[line.element]
-        is_headed = container.has_headline and container.tag not in _PAGE
+        is_headed = container.has_headline and container.tag not in PAGE
         weights[container] += len(line.text) * (_HEADLINE_BONUS if is_headed else 1)
     best = max(weights, key=weights.get)
-    holders = {element.holder for element in containers if element.tag not in _HEADINGS}
-    if best.tag != "article" and best.parent and best.parent in holders and best.parent.tag not in _PAGE:
+    holders = {element.holder for element in containers if element.tag not in HEADINGS}
+    if best.tag != "article" and best.parent and best.parent in holders and best.parent.tag not in PAGE:
         return {best.parent}
-    return {element for element in weights if element.kind == best.kind}
+    is_top_div = best.tag == "div" and not best.names and best.parent.tag in PAGE
+    if best.has_headline and (best.tag == "article" or is_top_div):
+        return {best}
+    return {element for element in (*weights, *(headed if best.names else ())) if element.kind == best.kind}
 
 
-def _container(element: _Element) -> _Element:
+def _container(element: Element) -> Element:
     """The declared article around an element, or else what holds it. Wrappers of single blocks are passed over."""
     if element.article and element.article.tag == "article":
         return element.article
@@ -297,17 +102,23 @@ def _container(element: _Element) -> _Element:
     return element
 
 
-def _article(lines: list[_Line], regions: set[_Element]) -> list[_Line]:
+def _article(lines: list[Line], regions: set[Element]) -> list[Line]:
     """The lines of the regions, after a headline that stands just before them.
 
     Where the article lies loose in the page's body, it runs from the body's first own paragraph to its last.
     """
     inside = [number for number, line in enumerate(lines) if line.element.lies_in(regions)]
     holders = ((number, lines[number].element.holder) for number in inside)
-    if loose := [number for number, holder in holders if holder in regions and holder.tag in _PAGE]:
+    if loose := [number for number, holder in holders if holder in regions and holder.tag in PAGE]:
         if 2 * sum(len(lines[number].text) for number in loose) > sum(len(lines[number].text) for number in inside):
             inside = [number for number in inside if loose[0] <= number <= loose[-1]]
     if not inside or any(region.has_headline for region in regions):
         return [lines[number] for number in inside]
-    before = lines[max(inside[0] - _RADIUS, 0) : inside[0]]
-    return [line for line in before if line.element.tag == "h1"][-1:] + [lines[number] for number in inside]
+    headlines = [line for line in lines[max(inside[0] - _RADIUS, 0) : inside[0]] if _heads(line, lines[inside[0]])]
+    return headlines[-1:] + [lines[number] for number in inside]
+
+
+def _heads(line: Line, opening: Line) -> bool:
+    """Whether a line is the headline for an article's ``opening``. Before a heading, it may be the site's name."""
+    is_attached = line.has_own_words and line.start + len(line.text) == opening.start
+    return line.element.tag == "h1" and (opening.element.tag not in HEADINGS or is_attached)

@@ -17,6 +17,14 @@ ARTICLE = f"<h1>{BLOCKS[0]}</h1>" + "".join(f"<p>{block}</p>" for block in BLOCK
 LINKS = "<ul>" + "".join(f'<li><a href="/{number}">Section {number}</a></li>' for number in range(8)) + "</ul>"
 CHATTER = "".join(f"<div><div><b>Reader</b> <i>says</i></div><p>{prose(seed, 50)}</p></div>" for seed in range(4, 9))
 SENTENCE = prose(9, 12)
+PARAGRAPHS = "".join(f"<p>{prose(seed, 30)}</p>" for seed in range(11, 14))
+TEASERS = "".join(f'<article><h2><a href="/{seed}">More</a></h2><p>{prose(seed, 25)}</article>' for seed in (20, 21))
+UNDER_H2 = ARTICLE.replace("h1", "h2")
+
+
+def interrupted(markup: str) -> str:
+    return ARTICLE.replace("<p>Short", f"{markup}<p>Short")
+
 
 LAYOUTS = {
     "semantic": f"""<header><h1>Site</h1>{LINKS}</header><main><article>{ARTICLE}<aside>{SENTENCE}</aside>
@@ -37,6 +45,25 @@ LAYOUTS = {
     "sections": f"{LINKS}<main>{ARTICLE.replace('<p>Short', '<section><p>Short')}</section></main>",
     "comments inside main": f"{LINKS}<main><div class=a>{ARTICLE}</div><div class=b>{CHATTER}</div></main>",
     "unclosed paragraphs": f"{LINKS}<div>{ARTICLE.replace('</p>', '').replace('<p>', '<p><b>')}</div><footer>Bye",
+    "teasers beside": f"{LINKS}<div class=a>{ARTICLE}</div><div class=b>{TEASERS}</div>",
+    "teasers after": f"{LINKS}<main><article>{ARTICLE}</article>{TEASERS}</main>",
+    "comments as inner articles": f"<article>{ARTICLE}<div><article>{PARAGRAPHS * 4}</article></div></article>",
+    "comments under a heading": f"{LINKS}<div class=a>{ARTICLE}<div class=b><h3>5 comments</h3>{CHATTER}</div></div>",
+    "comments that dwarf it": f"<div class=a>{ARTICLE}</div><div class=b><h3>Comments</h3>{PARAGRAPHS * 30}</div>",
+    "comments with a label": f"<div>{ARTICLE}<section aria-label='Reader comments'>{CHATTER}</section></div>",
+    "nameless divs": f"<div>{LINKS}</div><div>{ARTICLE}</div><div>{LINKS}</div><div>{PARAGRAPHS}</div>",
+    "only ids": f"<div><div id=a>{LINKS}</div><div id=b>{ARTICLE}</div><div id=c>{PARAGRAPHS}</div></div>",
+    "labelled advert": f"<div>{interrupted(f'<div><small>Advertisement</small><p>{SENTENCE}</div>')}</div>",
+    "inline advert": f"<article>{interrupted(f'<ins class=advert>{SENTENCE}</ins>')}</article>",
+    "buttons between paragraphs": f"<article>{interrupted('<div><a href=a>Mail</a> <a href=b>Print</a></div>')}",
+    "menu as a paragraph": f"<div><p><a href=a>Home</a> | <a href=b>About</a> | <a href=c>Shop</a></p>{ARTICLE}</div>",
+    "form without a headline": f"<form><nav>{LINKS}</nav><div>{UNDER_H2}</div></form>",
+    "states in class names": f"<div class=sidebar-layout><article class='post comments-open'>{UNDER_H2}</article>",
+    "breaks as paragraphs": f"{LINKS}<div>{'<br><br>'.join(BLOCKS)}</div><div>{SENTENCE}</div>",
+    "site name as headline": f"<div class=a><h1>Site</h1>{LINKS}</div><div class=b>{UNDER_H2}</div>",
+    "linked site name": f"<div class=a><h1><a href=/>Site</a></h1></div><div class=b>{UNDER_H2}</div>",
+    "hidden notices": f"<article>{ARTICLE}<p aria-hidden=true>{SENTENCE}</p><p style='visibility: hidden'>{SENTENCE}",
+    "numbered parts": f"<div class=part1>{interrupted(f'</div><div class=ad>{SENTENCE}</div><div class=part2>')}</div>",
 }
 
 
@@ -64,6 +91,13 @@ def test_text_is_decoded_and_spaced(page, text):
     assert main_text(page) == text
 
 
+def test_links_and_labels_that_belong_to_the_article_stay():
+    table = "<table><tr><th>Comments<th>Place<tr><td>none were received<td><a href=x>Pune</a></table>"
+    listing = f"<ul><li><a href=x>A source</a><li>{SENTENCE}</ul><p><a href=x>Its author replies.</a>"
+    added = f"Comments Place none were received Pune A source {SENTENCE} Its author replies."
+    assert main_text(f"{LINKS}<div>{ARTICLE}{table}{listing}</div>{LINKS}") == " ".join([*BLOCKS, added])
+
+
 def test_a_huge_article_is_kept_whole():
     blocks = [prose(seed, seed % 40 + 1) for seed in range(5000)]
     assert main_text(f"{LINKS}<div><p>{'<p>'.join(blocks)}</div>") == " ".join(blocks)
@@ -71,7 +105,7 @@ def test_a_huge_article_is_kept_whole():
 
 FRAGMENTS = [
     *"<p> </p> <div> </div> <li> <td> <a> </a> <nav> <svg> </svg> <h1> <article> <header> <![ <!-- < > &# x".split(),
-    *("<p hidden>", "<span role=menu>", "&#" + "9" * 5000),
+    *("<p hidden>", "<span role=menu>", "<b class=ad>", "<a href=x>", "<br>", "<h2>", "Comments", "&#" + "9" * 5000),
 ]
 
 
