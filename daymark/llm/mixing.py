@@ -108,8 +108,9 @@ class Mix:
         pieces = self.layout.where(F.col("size") > 0).withColumn("block", F.explode(F.sequence(first, last)))
         block_start = F.col("block") * self.block_tokens - F.col("position")
         start, end = F.greatest(block_start, F.lit(0)), F.least(block_start + F.col("tokens"), "size")
+        # Slots grow with the mix but compress so well that Spark would take them for a small table.
         return (
-            pieces.join(self.slots, ["source_no", "block"])
+            pieces.join(self.slots.hint("merge"), ["source_no", "block"])
             .withColumns({"start": start, "end": end, "offset": start - block_start})
             .where(F.col("start") < F.col("end"))
             .select("shard", "slot", "epoch", "doc_id", "start", "end", "offset")
