@@ -27,7 +27,17 @@ from daymark.llm.arrays import (
     scramble,
     segment_sums,
 )
-from daymark.llm.parcels import Buckets, bucket_count, to_parcels, unpacked
+from daymark.llm.parcels import (
+    Buckets,
+    bucket_count,
+    packed,
+    packed_gaps,
+    packed_varints,
+    to_parcels,
+    unpacked,
+    unpacked_gaps,
+    unpacked_varints,
+)
 from daymark.llm.words import Words, text_chunks, window_hashes, window_starts
 from daymark.storage.scratch import materialize
 
@@ -125,18 +135,19 @@ class _Transposition:
     def post(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Send each incidence to its shingle's bucket. Those of hot shingles are spread by document instead."""
         for chunk in text_chunks(batches):
-            shingles, offsets = _distinct_shingles(chunk["text"], self.width)
-            doc_ids = np.repeat(chunk["doc_id"].to_numpy(), np.diff(offsets))
+            by_id = chunk.sort_by("doc_id")
+            shingles, offsets = _distinct_shingles(by_id["text"], self.width)
+            doc_ids = np.repeat(by_id["doc_id"].to_numpy(), np.diff(offsets))
             buckets = hash_range(shingles, self.buckets)
             hot, _ = find_sorted(self.hot_shingles, shingles)
             buckets[hot] = hash_range(_id_hashes(doc_ids[hot]), self.buckets)
-            yield to_parcels(buckets, shingles=shingles, doc_ids=doc_ids)
+            yield to_parcels(buckets, shingles=(packed, shingles), doc_ids=(packed_gaps, doc_ids))
 
     def merge_columns(self, postings: pa.Table) -> pa.Table:
         """Name each shared shingle after its set of holders. A hot one, whose holders never meet, keeps its name."""
         shingles = unpacked(postings["shingles"], np.uint64)
         order = np.argsort(shingles)
-        shingles, doc_ids = shingles[order], unpacked(postings["doc_ids"], np.int64)[order]
+        shingles, doc_ids = shingles[order], unpacked_gaps(postings["doc_ids"])[order]
         offsets = run_offsets(shingles)
         columns, holders = scramble(segment_sums(_id_hashes(doc_ids), offsets)), np.diff(offsets)
         hot, places = find_sorted(self.hot_shingles, shingles[offsets[:-1]])
@@ -145,8 +156,17 @@ class _Transposition:
         shingle_numbers = owners_of(offsets)
         is_shared = holders[shingle_numbers] > 1
         shared = shingle_numbers[is_shared]
-        entries = _summed(doc_ids[is_shared], columns[shared], holders[shared], np.ones(len(shared), np.int64))
-        return pa.table(to_parcels(hash_range(_id_hashes(entries["doc_ids"]), self.buckets), **entries))
+        doc_ids, columns, holders, weights = _summed(
+            doc_ids[is_shared], columns[shared], holders[shared], np.ones(len(shared), np.int64)
+        )
+        entries = to_parcels(
+            hash_range(_id_hashes(doc_ids), self.buckets),
+            doc_ids=(packed_gaps, doc_ids),
+            columns=(packed, columns),
+            holders=(packed_varints, holders),
+            weights=(packed_varints, weights),
+        )
+        return pa.table(entries)
 
 
 def _id_hashes(doc_ids: np.ndarray) -> np.ndarray:
@@ -155,18 +175,22 @@ def _id_hashes(doc_ids: np.ndarray) -> np.ndarray:
 
 def _summed(
     doc_ids: np.ndarray, columns: np.ndarray, holders: np.ndarray, weights: np.ndarray
-) -> dict[str, np.ndarray]:
+) -> tuple[np.ndarray, ...]:
     """One entry per document and column, sorted by document and then from the rarest column on."""
     order = np.lexsort((columns, holders, doc_ids))
     offsets = run_offsets(doc_ids[order], columns[order])
     firsts = order[offsets[:-1]]
     weights = segment_sums(weights[order], offsets)
-    return dict(doc_ids=doc_ids[firsts], columns=columns[firsts], holders=holders[firsts], weights=weights)
+    return doc_ids[firsts], columns[firsts], holders[firsts], weights
 
 
 def _assemble_rows(parcels: pa.Table) -> pa.Table:
-    received = (unpacked(parcels[name], np.int64) for name in ("doc_ids", "columns", "holders", "weights"))
-    doc_ids, columns, holders, weights = _summed(*received).values()
+    doc_ids, columns, holders, weights = _summed(
+        unpacked_gaps(parcels["doc_ids"]),
+        unpacked(parcels["columns"], np.int64),
+        unpacked_varints(parcels["holders"]),
+        unpacked_varints(parcels["weights"]),
+    )
     offsets = run_offsets(doc_ids)
     rows, running = owners_of(offsets), offsets_of(weights)
     remaining = running[offsets[rows + 1]] - running[:-1]

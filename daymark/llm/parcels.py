@@ -2,6 +2,9 @@
 
 A shuffled row costs several times the eight bytes of a hash. So a task sends each *bucket* one *parcel*:
 a row whose binary columns hold all the numbers that it has for that bucket.
+
+The more buckets there are, the less a parcel repeats itself and the worse it compresses. So counts travel as
+*varints*, of seven bits a byte, and sorted ids as the varints of their gaps, which stay small at any scale.
 """
 
 from __future__ import annotations
@@ -11,11 +14,17 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
-from daymark.llm.arrays import run_offsets
+from daymark.llm.arrays import offsets_of, run_offsets
 from daymark.runtime import parallelism
 
+Packer = Callable[[np.ndarray, np.ndarray], pa.Array]
+
+# The bit of a varint's byte that says that another follows, and the number of bits below it.
+_MORE, _DIGIT_BITS = 0x80, 7
+
 
 def bucket_count(spark: SparkSession, total: int, per_bucket: int) -> int:
     """Enough buckets to keep each within a task's memory and to give every core one, and equally many per task."""
@@ -49,9 +58,54 @@ def unpacked(column: pa.ChunkedArray, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), kind)
 
 
-def to_parcels(buckets: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
-    """A row for each ``bucket`` that has elements, with those elements of every column."""
+def packed_varints(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Like ``packed`` for 64-bit integers, of which those from 0 to 127 take one byte and none more than ten."""
+    rest, lengths = values.view(np.uint64), np.ones(len(values), np.int64)
+    for bits in range(_DIGIT_BITS, int(rest.max(initial=0)).bit_length(), _DIGIT_BITS):
+        lengths += rest >= np.uint64(1 << bits)
+    starts = offsets_of(lengths)
+    digits, places = np.empty(starts[-1], np.uint8), starts[:-1]
+    while len(rest):
+        goes_on = rest >= _MORE
+        digits[places] = rest.astype(np.uint8) | goes_on * np.uint8(_MORE)
+        rest, places = rest[goes_on] >> np.uint64(_DIGIT_BITS), places[goes_on] + 1
+    return packed(digits, starts[offsets])
+
+
+def unpacked_varints(column: pa.ChunkedArray) -> np.ndarray:
+    return _varints(column)[0]
+
+
+def packed_gaps(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The first id of each segment and the gaps after it. Any order is restored, but ascending is shortest."""
+    gaps, firsts = np.diff(ids, prepend=0), offsets[:-1][np.diff(offsets) > 0]
+    gaps[firsts] = ids[firsts]
+    return packed_varints(gaps, offsets)
+
+
+def unpacked_gaps(column: pa.ChunkedArray) -> np.ndarray:
+    gaps, offsets = _varints(column)
+    sums = offsets_of(gaps)
+    return sums[1:] - np.repeat(sums[offsets[:-1]], np.diff(offsets))
+
+
+def to_parcels(buckets: np.ndarray, **columns: tuple[Packer, np.ndarray]) -> pa.RecordBatch:
+    """A row for each ``bucket`` that has elements, with those elements of every column, in order, as it packs them."""
     order = np.argsort(buckets, kind="stable")
     offsets = run_offsets(buckets[order])
-    contents = {name: packed(values[order], offsets) for name, values in columns.items()}
+    contents = {name: pack(values[order], offsets) for name, (pack, values) in columns.items()}
     return pa.record_batch({"bucket": buckets[order[offsets[:-1]]].astype(np.int32), **contents})
+
+
+def _varints(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers in a column of varints, and the offsets of each row's."""
+    digits = unpacked(column, np.uint8)
+    starts = np.append(0, np.flatnonzero(digits < _MORE) + 1)
+    values, place = (digits[starts[:-1]] % _MORE).astype(np.uint64), 0
+    unfinished = np.flatnonzero(np.diff(starts) > 1)
+    while len(unfinished):
+        place += 1
+        read = digits[starts[unfinished] + place]
+        values[unfinished] |= (read % _MORE).astype(np.uint64) << np.uint64(_DIGIT_BITS * place)
+        unfinished = unfinished[read >= _MORE]
+    return values.view(np.int64), np.searchsorted(starts, offsets_of(pc.binary_length(column).to_numpy()))
