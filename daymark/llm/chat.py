@@ -125,7 +125,7 @@ def _turn_order() -> list[Column]:
 
 
 def _in_parts(turns: DataFrame, turns_per_part: int) -> tuple[DataFrame, DataFrame]:
-    """The turns of short and of long conversations, with ``part`` and ``parts``. Only long ones need a global sort."""
+    """The turns of short and of long conversations, with ``part`` and ``parts``, and each part in one partition."""
     # Structs with equal nulls are equal, so rows without an id find each other in a join.
     keyed = turns.withColumn("key", F.struct("conv_id"))
     counted = keyed.groupBy("key").agg(F.ceil(F.count("*") / turns_per_part).alias("parts"))
@@ -136,13 +136,14 @@ def _in_parts(turns: DataFrame, turns_per_part: int) -> tuple[DataFrame, DataFra
     placed = with_position(lookup(keyed, long, ["key"], "inner"), "conv_id", *_turn_order())
     firsts = materialize(placed.groupBy("key").agg(F.min("position").alias("first")), "firsts")
     part = F.floor((F.col("position") - F.col("first")) / turns_per_part)
-    return whole, lookup(placed, firsts, ["key"]).withColumn("part", part)
+    cut = lookup(placed, firsts, ["key"]).withColumn("part", part)
+    return whole.repartition("conv_id"), cut.repartition("conv_id", "part")
 
 
 def _format_parts(turns: DataFrame, template: ChatTemplate, trained_role: str) -> DataFrame:
     """Turns are rendered after the shuffle, so that each text travels once."""
     address = ["conv_id", "part", "parts"]
-    rendered = turns.repartition(*address).withColumn("escaped", template.render(F.col("role"), F.col("text")))
+    rendered = turns.withColumn("escaped", template.render(F.col("role"), F.col("text")))
 
     in_order = Window.partitionBy(*address).orderBy(*_turn_order())
     length = F.octet_length(template.join(F.col("escaped")))
