@@ -27,6 +27,7 @@ _ARROW_TYPES = {
     "date": pa.date32(),
     "binary": pa.binary(),
     "timestamp": pa.timestamp("us", "UTC"),
+    "array<float>": pa.list_(pa.float32()),
     "array<double>": pa.list_(pa.float64()),
 }
 
