@@ -12,6 +12,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 CORPUS_TYPES = {
     "documents": dict(doc_id="bigint", text="string", lang="string", source="string", n_chars="bigint"),
+    "embeddings": dict(vec_id="bigint", embedding="array<float>"),
     "pages": dict(page_id="bigint", url="string", html="string"),
     "benchmark": dict(item_id="bigint", text="string"),
     "conversations": dict(conv_id="bigint", turn="bigint", role="string", text="string"),

@@ -8,14 +8,20 @@ from daymark.llm.decontamination import find_contamination
 from daymark.llm.documents import identified, or_empty, read_corpus
 from daymark.llm.exact_dedup import exact_duplicates, normalized_text
 from daymark.llm.html_text import extract_main_text
+from daymark.llm.infilling import Infilling, fill_in_middle, restored_text
 from daymark.llm.jaccard import JaccardJoin
 from daymark.llm.language import train_language_model
+from daymark.llm.license_signatures import CORE_SIGNATURES
+from daymark.llm.licenses import distinct_labels, scan_licenses
 from daymark.llm.line_dedup import apply_keep_bitmaps, keep_bitmaps
 from daymark.llm.mixing import Mix, Source
 from daymark.llm.sharding import assign_shards
 from daymark.llm.substring_dedup import remove_repeated_passages
+from daymark.llm.whitening import Whitening, distinct_vectors, quantised
 
 SHARDS = 16
+COMPONENTS = 4
+INFILLING = Infilling(seed=7, rate=100)
 
 
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -97,6 +103,54 @@ def language_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
     return model.predict(docs).select("doc_id", "held_out", "lang_pred", "score")
 
 
+def license_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The licenses that each document states, and the places of the three commonest notices, suppressed or not."""
+    core_rules = [signature.name for signature in CORE_SIGNATURES]
+    scanned = scan_licenses(read_corpus(spark, sf_dir, "documents"))
+    base = F.col("base")
+    return scanned.withColumn("base", F.filter("detections", lambda found: found["rule"].isin(core_rules))).select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("bigint").alias("n_base"),
+        F.array_min(base["start"]).alias("first_word"),
+        F.array_max(base["start"]).alias("last_word"),
+        F.array_join(distinct_labels(base), ",").alias("base_labels"),
+        F.array_join(F.sort_array(F.array_union("labels", base["label"])), ",").alias("labels"),
+        "score",
+        "terms",
+    )
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each embedding's coordinates on the four main axes of the distinct embeddings, scaled to unit variance."""
+    rows = quantised(read_corpus(spark, sf_dir, "embeddings"))
+    vectors = distinct_vectors(rows)
+    model = Whitening.fit(vectors, COMPONENTS)
+    coordinates = model.transform(rows).select("vec_id", "deviation", F.posexplode("whitened").alias("axis", "value"))
+    return coordinates.select(
+        "vec_id",
+        (F.col("axis") + 1).alias("component"),
+        F.lit(model.centre.count).cast("bigint").alias("n"),
+        "deviation",
+        F.col("value").alias("whitened"),
+        F.get(F.lit(model.explained).cast("array<double>"), "axis").alias("explained"),
+        F.lit(model.identity_error(vectors)).alias("identity_error"),
+    )
+
+
+def infilling_samples(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document with a run of its lines moved to the end, and what is restored from that alone."""
+    return fill_in_middle(read_corpus(spark, sf_dir, "documents"), INFILLING).select(
+        "doc_id",
+        F.col("units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        _sha256("rearranged").alias("output_sha256"),
+        _sha256(restored_text(INFILLING)).alias("restored_sha256"),
+    )
+
+
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format conversations and report what can be read back from the formatted texts and their masks alone.
 

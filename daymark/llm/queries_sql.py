@@ -106,3 +106,61 @@ CONVERSATION_DIGESTS = """
            sha256(trained) AS loss_sha256
     FROM joined
 """
+
+# Without ``labels``, ``score`` and ``terms``, which depend on all the other signatures.
+CORE_LICENSE_NOTICES = f"""
+    WITH split AS (SELECT doc_id, {_PLAIN_WORDS} AS words FROM documents),
+    notices (run, name) AS (
+        VALUES ('under the mit license', 'mit'), ('apache license version 2', 'apache-2'), ('cc by nc', 'cc-by-nc')
+    ),
+    widths AS (SELECT *, unnest([3, 4]) AS n FROM split),
+    found AS (
+        SELECT doc_id, count(*) AS places, min(word_no) - 1 AS first_word, max(word_no) - 1 AS last_word,
+               string_agg(DISTINCT name, ',' ORDER BY name) AS listing
+        FROM ({_runs("widths", "doc_id, n", "n")}) JOIN notices USING (run) GROUP BY doc_id
+    )
+    SELECT doc_id, len(words) AS n_words, coalesce(places, 0) AS n_base, first_word, last_word,
+           coalesce(listing, '') AS base_labels
+    FROM split LEFT JOIN found USING (doc_id)
+"""
+
+# The whole numbers of a whitening, for embeddings of one length. SQL has no eigenvectors.
+EMBEDDING_DEVIATIONS = """
+    WITH usable AS (
+        SELECT vec_id, [floor(256 * c::DOUBLE)::BIGINT FOR c IN embedding] AS x FROM embeddings
+        WHERE len([c FOR c IN embedding IF isfinite(c)]) = len(embedding)
+    ),
+    sums AS (
+        SELECT place, count(*) AS n, sum(entry) AS total
+        FROM (SELECT unnest(x) AS entry, generate_subscripts(x, 1) AS place FROM (SELECT DISTINCT x FROM usable))
+        GROUP BY place
+    )
+    SELECT vec_id, n, sum((n * entry - total) * (n * entry - total))::BIGINT AS deviation
+    FROM (SELECT vec_id, unnest(x) AS entry, generate_subscripts(x, 1) AS place FROM usable) JOIN sums USING (place)
+    GROUP BY vec_id, n
+"""
+
+INFILLING_SAMPLES = r"""
+    WITH drawn AS (
+        SELECT doc_id, coalesce(text, '') AS whole, regexp_extract_all(whole, '[^\n]*\n|[^\n]+') AS lines,
+               len(lines) AS n, [('0x' || sha256('7:' || doc_id)[8 * k + 1:8 * k + 8])::BIGINT FOR k IN range(4)] AS h
+        FROM documents
+    ),
+    cut AS (
+        SELECT *, least(h[1] % (n + 1), h[2] % (n + 1)) AS low, greatest(h[1] % (n + 1), h[2] % (n + 1)) AS high,
+               if(whole = '' OR regexp_matches(whole, '<[PSM]>'), 'plain', if(h[4] % 100 < 50, 'spm', 'psm')) AS form
+        FROM drawn
+    ),
+    pieces AS (
+        SELECT *, concat('<P>', array_to_string(lines[:low], '')) AS head,
+               concat('<M>', array_to_string(lines[low + 1:high], '')) AS hole,
+               concat('<S>', array_to_string(lines[high + 1:], '')) AS tail
+        FROM cut
+    )
+    SELECT doc_id, n, form, if(form = 'plain', NULL, length(head) - 3) AS prefix_chars,
+           if(form = 'plain', NULL, length(hole) - 3) AS middle_chars,
+           sha256(CASE form WHEN 'psm' THEN head || tail || hole WHEN 'spm' THEN tail || head || hole ELSE whole END)
+               AS output_sha256,
+           sha256(whole) AS restored_sha256
+    FROM pieces
+"""

@@ -13,6 +13,7 @@ STATED = [
     queries.repeated_passage_removal,
     queries.exact_duplicate_groups,
     queries.benchmark_overlap,
+    queries.infilling_samples,
 ]
 UNSTATED = {
     queries.page_texts: "pages",
