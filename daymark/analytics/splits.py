@@ -27,12 +27,33 @@ def adjust_for_splits(quotes: DataFrame, actions: DataFrame) -> DataFrame:
     """Every positive share quote with a ``verdict`` on its move, and its close and volume on the latest basis.
 
     A notice belongs to the first quote from its ex-date on, and is a ``split`` only if the price follows it.
-    ``split_factor`` multiplies the ratios of all later splits. Quotes and notices meet in one shuffle by
-    instrument, which has at most one of each per date.
+    ``split_factor`` multiplies the ratios of all later splits.
     """
+    later = Window.partitionBy(INSTRUMENT).orderBy(F.desc("quote_date")).rowsBetween(Window.unboundedPreceding, -1)
+    factor = F.coalesce(F.product(F.when(F.col("verdict") == "split", F.col("ratio"))).over(later), F.lit(1.0))
+    return _judge_moves(quotes, actions).withColumn("split_factor", factor).select(
+        *QUOTE_KEY,
+        "nav",
+        "ratio",
+        "verdict",
+        "split_factor",
+        (F.col("nav") / F.col("split_factor")).alias("adjusted_nav"),
+        (F.col("volume") * F.col("split_factor")).alias("adjusted_volume"),
+    )
+
+
+def confirmed_splits(quotes: DataFrame, actions: DataFrame) -> DataFrame:
+    """The notices in force that the price followed."""
+    followed = _judge_moves(quotes, actions).where(F.col("verdict") == "split")
+    return followed.select(*INSTRUMENT, F.inline("notices"))
+
+
+def _judge_moves(quotes: DataFrame, actions: DataFrame) -> DataFrame:
+    """Quotes and notices meet in one shuffle by instrument, which has at most one of each per date."""
     shares = priced(quotes.where(F.col("market").isin(NSE, BSE))).select(*QUOTE_KEY, "nav", "volume")
     timeline = shares.unionByName(notices_in_force(actions), allowMissingColumns=True)
     backwards = Window.partitionBy(INSTRUMENT).orderBy(F.coalesce("quote_date", "ex_date").desc())
+    notice = F.struct("ex_date", "shares_before", "shares_after")
     noticed = (
         timeline.withColumn("quote_date", F.min("quote_date").over(backwards))
         .dropna(subset="quote_date")
@@ -40,6 +61,7 @@ def adjust_for_splits(quotes: DataFrame, actions: DataFrame) -> DataFrame:
         .agg(
             *(F.max(name).alias(name) for name in ("nav", "volume")),
             *(F.product(name).alias(name) for name in ("shares_before", "shares_after")),
+            F.collect_list(F.when(F.col("ex_date").isNotNull(), notice)).alias("notices"),
         )
     )
 
@@ -51,18 +73,6 @@ def adjust_for_splits(quotes: DataFrame, actions: DataFrame) -> DataFrame:
     bounds = (previous * before * tenths for tenths in (_LEAST_TENTHS, _MOST_TENTHS))
     fits = previous.isNull() | (ticks(F.col("nav")) * after * 10).between(*bounds)
     verdict = F.when(has_notice & fits, "split").when(has_notice, "contradicted").when(fits, "none")
-    judged = noticed.withColumn("previous", ticks(F.lead("nav").over(newest_first))).withColumns(
+    return noticed.withColumn("previous", ticks(F.lead("nav").over(newest_first))).withColumns(
         {"ratio": after / before, "verdict": verdict.otherwise("unexplained")}
     )
-
-    later = newest_first.rowsBetween(Window.unboundedPreceding, -1)
-    factor = F.coalesce(F.product(F.when(F.col("verdict") == "split", F.col("ratio"))).over(later), F.lit(1.0))
-    return judged.withColumn("split_factor", factor).select(
-        *QUOTE_KEY,
-        "nav",
-        "ratio",
-        "verdict",
-        "split_factor",
-        (F.col("nav") / F.col("split_factor")).alias("adjusted_nav"),
-        (F.col("volume") * F.col("split_factor")).alias("adjusted_volume"),
-    )

@@ -106,3 +106,17 @@ def table_totals(history: DataFrame, master: DataFrame, portfolio: DataFrame) ->
         F.count_if("is_fill").alias("fill_count"),
         F.sum("amount").cast("decimal(28,4)").alias("total"),
     )
+
+
+def instrument_totals(history: DataFrame, calendar: DataFrame, master: DataFrame, pruned: DataFrame) -> DataFrame:
+    """Control totals of every listed or quoted instrument, with its ``status``: kept, pruned or unlisted."""
+    days = calendar.withColumnRenamed("cal_date", "quote_date")
+    totals = history.join(F.broadcast(days), "quote_date", "left").groupBy(INSTRUMENT).agg(
+        F.count("*").alias("quote_count"),
+        F.sum("nav").cast("decimal(28,4)").alias("nav_sum"),
+        F.sum("volume").alias("volume_sum"),
+        F.min("seq").alias("last_seq"),
+    )
+    judged = master.join(pruned.select(*INSTRUMENT, F.lit("kept").alias("status")), INSTRUMENT, "left")
+    listed = judged.fillna({"status": "pruned"}).select(*INSTRUMENT, "status", *master.drop(*INSTRUMENT).columns)
+    return listed.join(totals, INSTRUMENT, "full").fillna({"status": "unlisted", "quote_count": 0})

@@ -10,15 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from daymark.model import FUNDS, INDEX, LISTED_MARKETS, MARKETS
 from daymark.plans import fetching, loads, master, nightly, portfolio, prices, reports, transfer
+from daymark.plans.ledger import Ledger
 from daymark.queries.catalog import all_queries
 from daymark.runtime import get_session
 from daymark.sources.inputs import read_if_delivered, read_inputs, stream_input
 from daymark.storage.warehouse import Warehouse
-from daymark.streaming import boards, gate, quotes, trades
+from daymark.streaming import boards, gate, quotes, runs, trades
 
 # Each stream's job, its streamed input, and the static inputs that follow it in the job's arguments.
 _STREAMS = {
-    "refresh-history": (quotes.refresh_history, "quote_batches", "quote_history"),
+    "refresh-history": (runs.refresh_history, "quote_batches", "quote_history"),
     "convert-prices": (quotes.convert_prices, "price_lines", "list_lines"),
     "distinct-quotes": (quotes.distinct_quotes, "quote_batches"),
     "session-gate": (gate.session_gate, "quote_batches", "quote_history"),
@@ -34,10 +35,13 @@ _ARGUMENTS = {
     "--warehouse": dict(required=True, help="root folder of the stored tables"),
     "--downloads": dict(required=True, help="folder of downloaded files"),
     "--output": dict(required=True, help="new folder to write"),
+    "--backup": dict(required=True, help="folder of canonical files, as the export writes it"),
     "--run-no": dict(required=True, type=int, help="number of this run; later runs have higher numbers"),
     "--as-of": dict(required=True, type=date.fromisoformat, help="last day to plan for, as YYYY-MM-DD"),
     "--market": dict(action="append", choices=MARKETS, help="may be repeated; all markets by default"),
     "--files-per-arrival": dict(type=int, help="most files to take in one step; all by default"),
+    "--await-markers": dict(action="store_true", help="let refresh-history hold each run until its marker is met"),
+    "--one-by-one": dict(action="store_true", help="update the history and log its changes after every run"),
     "stream": dict(choices=_STREAMS),
     "query": dict(choices=all_queries(), metavar="QUERY", help="see list-queries"),
 }
@@ -63,7 +67,7 @@ class _Commands:
     def delivered(self, *names: str) -> list[DataFrame]:
         return read_if_delivered(self.spark, self.args.inputs, *names)
 
-    def load(self, job: Callable[..., DataFrame], *arguments: object) -> None:
+    def load(self, job: Callable[..., object], *arguments: object) -> None:
         job(self.warehouse, *arguments)
         reports.refresh_stored_views(self.warehouse)
 
@@ -87,7 +91,7 @@ class _Commands:
         prices.build_increment(warehouse, *self.inputs("price_lines"), *stored, self.args.market or MARKETS)
 
     def update_market(self) -> None:
-        """Convert, archive and fill the price files of some markets alone, as when a feed is late."""
+        """Merge any price lines of any runs, for all markets or some alone, as when a feed is late."""
         master.store_delivered_lists(self.warehouse, *self.delivered("list_lines"))
         self.load(loads.load_price_lines, *self.inputs("price_lines"), self.args.market or MARKETS)
 
@@ -99,8 +103,8 @@ class _Commands:
                 self.load(job, files)
 
     def apply_runs(self) -> None:
-        """Apply the runs of typed quotes that the archives don't hold yet."""
-        self.load(loads.load_runs, *self.inputs("quote_batches"))
+        """Apply the runs of typed quotes, and the late rows of earlier runs, that the archives don't hold yet."""
+        self.load(loads.load_runs_in_turn if self.args.one_by_one else loads.load_runs, *self.inputs("quote_batches"))
 
     def load_master(self) -> None:
         """Refresh instrument lists and upsert them into the master."""
@@ -126,6 +130,16 @@ class _Commands:
         """Export history, increment, fills, master, calendar and derivative codes as canonical text."""
         transfer.export_warehouse(self.warehouse, self.args.output)
 
+    def restore(self) -> None:
+        """Rebuild an empty warehouse from an export."""
+        transfer.restore_warehouse(self.warehouse, self.args.backup)
+
+    def list_loads(self) -> None:
+        """Print the ledger: each load's number, and the source, run, market, rows and digest of its pieces."""
+        for load_no, pieces in enumerate(Ledger(self.warehouse, read_only=True).loads, start=1):
+            for piece in pieces:
+                print(load_no, *("" if value is None else value for value in piece), sep="\t")
+
     def list_superseded(self) -> None:
         """Print the data folders that a retention policy may remove while no job is running."""
         for path in self.warehouse.superseded():
@@ -135,9 +149,11 @@ class _Commands:
         """Let a stream catch up with the files that have landed since it last ran."""
         job, streamed, *static = _STREAMS[self.args.stream]
         arrivals = stream_input(self.spark, self.args.inputs, streamed, self.args.files_per_arrival)
-        job(self.warehouse, arrivals, *self.inputs(*static))
-        if job is quotes.refresh_history:
-            reports.refresh_stored_views(self.warehouse)
+        if job is runs.refresh_history:
+            markers = self.delivered("run_markers") if self.args.await_markers else []
+            self.load(job, arrivals, *self.inputs(*static), *markers)
+        else:
+            job(self.warehouse, arrivals, *self.inputs(*static))
 
     def list_queries(self) -> None:
         """Print every query with what it returns."""
@@ -157,14 +173,16 @@ _SUBCOMMANDS: dict[Callable[[_Commands], None], Sequence[str]] = {
     _Commands.convert: (*_JOB, "--market"),
     _Commands.update_market: (*_JOB, "--market"),
     _Commands.backfill: _JOB,
-    _Commands.apply_runs: _JOB,
+    _Commands.apply_runs: (*_JOB, "--one-by-one"),
     _Commands.load_master: (*_JOB, "--market"),
     _Commands.load_history: (*_JOB, "--market"),
     _Commands.reload_portfolio: _JOB,
     _Commands.plan_fetch: (*_JOB, "--as-of"),
     _Commands.export: ("--warehouse", "--output"),
+    _Commands.restore: ("--backup", "--warehouse"),
+    _Commands.list_loads: ("--warehouse",),
     _Commands.list_superseded: ("--warehouse",),
-    _Commands.stream: ("stream", *_JOB, "--files-per-arrival"),
+    _Commands.stream: ("stream", *_JOB, "--files-per-arrival", "--await-markers"),
     _Commands.list_queries: (),
     _Commands.query: ("query", "--inputs", "--output"),
 }

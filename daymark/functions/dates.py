@@ -45,10 +45,10 @@ def date_literal(day: date | None) -> Column:
     return F.lit(day and day.isoformat()).cast("date")
 
 
-def is_on(dates: Collection[date]) -> Column:
+def is_on(dates: Collection[date], column: str = "quote_date") -> Column:
     """A test for quotes on ``dates``, written as SQL because hundreds of literals are slow to build one by one."""
     literals = ", ".join(f"date '{day}'" for day in sorted(dates))
-    return F.expr(f"quote_date in ({literals})") if dates else F.lit(False)
+    return F.expr(f"{column} in ({literals})") if dates else F.lit(False)
 
 
 def _as_iso_text(text: Column, layout: str) -> Column:

@@ -41,7 +41,16 @@ QUOTE_TYPES = {
     "adjclose": PRICE,
 }
 RUN_QUOTE_TYPES = {**QUOTE_TYPES, "run_no": "bigint"}
-PROCESSED_QUOTE_TYPES = {**QUOTE_TYPES, "origin": "string"}
+PROCESSED_QUOTE_TYPES = {**QUOTE_TYPES, "origin": "string", "run_no": "bigint"}
+HISTORY_CHANGE_TYPES = {
+    "update_no": "bigint",
+    "run_no": "bigint",
+    **{name: QUOTE_TYPES[name] for name in QUOTE_KEY},
+    "change_kind": "string",
+    **{name: QUOTE_TYPES[name] for name in MEASURES},
+    "is_filled": "boolean",
+    "old_nav": PRICE,
+}
 MASTER_TYPES = dict.fromkeys([*INSTRUMENT, "inst_name", "isin", "inst_type", "category"], "string")
 HOUSE_TYPES = dict.fromkeys(["market", "house_id", "house_name"], "string")
 TRADE_TYPES = {

@@ -46,14 +46,11 @@ def detect_scale_jumps(
     return jumps.withColumn("shift_digits", digit_count(F.col("rise")))
 
 
-def repair_scale_jumps(
-    quotes: DataFrame, numbered: DataFrame, threshold: float = JUMP_THRESHOLD, repaired: DataFrame | None = None
-) -> DataFrame:
+def repair_scale_jumps(quotes: DataFrame, numbered: DataFrame, threshold: float = JUMP_THRESHOLD) -> DataFrame:
     """Move the decimal point back in all of a fund's values after a jump, and add ``shift_digits``.
 
     Jumps are those of ``detect_scale_jumps``, and several of them compound. Only ``nav`` changes. Only
-    funds are shuffled, once, for both finding and repairing. To continue earlier work, pass ``quotes``
-    from some session on, and as ``repaired`` the result for all days up to and including that session.
+    funds are shuffled, once, for both finding and repairing.
     """
     is_fund = F.col("market") == FUNDS
     funds = quotes.where(is_fund).join(F.broadcast(numbered), "quote_date", "left")
@@ -64,18 +61,34 @@ def repair_scale_jumps(
     rise = F.when(F.col("next.seq") == F.col("seq") - 1, _rise(F.col("nav"), F.col("next.nav")))
     earlier = Window.partitionBy(INSTRUMENT).orderBy("quote_date").rowsBetween(Window.unboundedPreceding, -1)
     digits = F.zeroifnull(F.sum(F.when(rise > threshold, digit_count(rise))).over(earlier))
-    if repaired is not None:
-        so_far = repaired.where(F.col("shift_digits") > 0).groupBy(INSTRUMENT)
-        funds = funds.join(so_far.agg(F.max("shift_digits").alias("carried")), INSTRUMENT, "left")
-        digits += F.zeroifnull("carried")
     shifted = funds.select(*quotes.columns, digits.cast("int").alias("shift_digits"))
     shifted = shifted.withColumn("nav", shift_right(F.col("nav"), F.col("shift_digits")))
     return quotes.where(~is_fund).withColumn("shift_digits", F.lit(0)).unionByName(shifted)
 
 
-def clean_quotes(quotes: DataFrame, numbered: DataFrame, repaired: DataFrame | None = None) -> DataFrame:
+def repair_known_jumps(quotes: DataFrame, jumps: DataFrame) -> DataFrame:
+    """What ``repair_scale_jumps`` gives for any choice of rows, from the ``jumps`` found in all of them."""
+
+    def add_if_earlier(digits: Column, jump: Column) -> Column:
+        return digits + F.when(jump["prev_date"] < F.col("quote_date"), jump["shift_digits"]).otherwise(0)
+
+    # A fund jumps at most once a session, so the calendar bounds these lists.
+    listed = jumps.groupBy("code").agg(F.collect_list(F.struct("prev_date", "shift_digits")).alias("jumps"))
+    digits = F.zeroifnull(F.aggregate("jumps", F.lit(0), add_if_earlier)).alias("shift_digits")
+    joined = quotes.join(listed.withColumn("market", F.lit(FUNDS)), INSTRUMENT, "left").select(*quotes.columns, digits)
+    return joined.withColumn("nav", shift_right(F.col("nav"), F.col("shift_digits")))
+
+
+def funds_with_other_jumps(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Each ``code`` whose jumps differ, with the date ``after`` which its repairs do."""
+    jump = ["code", "prev_date", "shift_digits"]
+    in_one_only = old.select(jump).union(new.select(jump)).groupBy(jump).count().where(F.col("count") == 1)
+    return in_one_only.groupBy("code").agg(F.min("prev_date").alias("after"))
+
+
+def clean_quotes(quotes: DataFrame, numbered: DataFrame) -> DataFrame:
     """Drop zero prices, then repair decimal shifts."""
-    return repair_scale_jumps(drop_zero_prices(quotes), numbered, repaired=repaired)
+    return repair_scale_jumps(drop_zero_prices(quotes), numbered)
 
 
 def _rise(old: Column, new: Column) -> Column:

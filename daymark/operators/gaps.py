@@ -84,9 +84,9 @@ def append_fills(quotes: DataFrame, fills: DataFrame, *kept: str) -> DataFrame:
     return with_origin(quotes, RUN, *kept).unionByName(with_origin(fills, FILL, *kept))
 
 
-def marking_fills(archived: DataFrame) -> DataFrame:
-    """Just the quote columns and ``is_filled``."""
-    return archived.select(*QUOTE_COLUMNS, (F.col("origin") == FILL).alias("is_filled"))
+def marking_fills(archived: DataFrame, *kept: str) -> DataFrame:
+    """Just the quote columns, any ``kept`` ones and ``is_filled``."""
+    return archived.select(*QUOTE_COLUMNS, *kept, (F.col("origin") == FILL).alias("is_filled"))
 
 
 def expected_grid(increment: DataFrame, sessions: DataFrame, spans: list[Row]) -> DataFrame:

@@ -53,13 +53,13 @@ def place_on_axis(trades: OrderedGroups) -> OrderedGroups:
     return totalled.preceding(MIN, lowest_net=net + change).transform(place)
 
 
-def matched_lots(ledger: OrderedGroups) -> DataFrame:
-    """One row per sell and buy that share a quantity, with the ids, dates and prices of both.
+def shared_stretches(ledger: OrderedGroups, *carried: str) -> DataFrame:
+    """One row per ``sell`` and ``buy`` that share ``units``, each with its id, date, price and ``carried`` columns.
 
     Every shared piece begins where a buy or a sell begins, so each trade needs only the latest trade of
     the other side in order of ``start``.
     """
-    trade = F.struct("trade_id", "trade_date", "price", "end")
+    trade = F.struct("trade_id", "trade_date", "price", "end", *carried)
     as_buy, as_sell = (F.when(F.col("side") == side, trade) for side in (BUY, SELL))
     pairs = (
         ledger.transform(lambda rows: rows.where(F.col("end") > F.col("start")))
@@ -75,25 +75,37 @@ def matched_lots(ledger: OrderedGroups) -> DataFrame:
         *ledger.keys,
         sell.trade_date.alias("sell_date"),
         buy.trade_date.alias("buy_date"),
-        from_ticks(F.least(buy.end, sell.end) - start, QUANTITY).alias("qty"),
-        percent_change(buy.price, sell.price).alias("return_pct"),
-        buy.price.alias("buy_price"),
-        sell.price.alias("sell_price"),
+        (F.least(buy.end, sell.end) - start).alias("units"),
+        buy,
+        sell,
     )
 
 
+def matched_lots(ledger: OrderedGroups) -> DataFrame:
+    """One row per sell and buy that share a quantity, with the ids, dates and prices of both."""
+    prices = dict(buy_price=F.col("buy.price"), sell_price=F.col("sell.price"))
+    values = dict(qty=from_ticks(F.col("units"), QUANTITY), return_pct=percent_change(*prices.values()))
+    return shared_stretches(ledger).withColumns(values | prices).drop("units", "buy", "sell")
+
+
 def fifo_match(trades: DataFrame, keys: Sequence[str] = INSTRUMENT) -> DataFrame:
     """Match each sell to the oldest open buys of the same ``keys`` dated on or before it."""
     return matched_lots(build_ledger(trades, keys))
 
 
-def unmatched_quantities(ledger: OrderedGroups) -> DataFrame:
-    """The trades with a ``left_qty``: buys that are still open and sells that exceeded the holding."""
+def unmatched_units(ledger: OrderedGroups) -> DataFrame:
+    """The trades with units ``left``: buys that are still open and sells that exceeded the holding."""
     units, is_buy, length = F.col("units"), F.col("side") == BUY, F.col("end") - F.col("start")
     left = F.when(is_buy, F.least(units, F.col("end") - F.col("sold"))).otherwise(units - length)
-    rows = ledger.overall(SUM, sold=F.when(is_buy, 0).otherwise(length)).rows().where(left > 0)
-    quantities = rows.withColumns({"qty": from_ticks(units, QUANTITY), "left_qty": from_ticks(left, QUANTITY)})
-    return quantities.select("trade_id", *ledger.keys, "side", "trade_date", "qty", "price", "left_qty")
+    totalled = ledger.overall(SUM, sold=F.when(is_buy, 0).otherwise(length)).rows()
+    return totalled.where(left > 0).withColumn("left", left)
+
+
+def unmatched_quantities(ledger: OrderedGroups) -> DataFrame:
+    """The unmatched trades with their own ``qty`` and their ``left_qty``."""
+    quantities = dict(qty=from_ticks(F.col("units"), QUANTITY), left_qty=from_ticks(F.col("left"), QUANTITY))
+    rows = unmatched_units(ledger).withColumns(quantities)
+    return rows.select("trade_id", *ledger.keys, "side", "trade_date", "qty", "price", "left_qty")
 
 
 def average_cost(ledger: OrderedGroups) -> DataFrame:

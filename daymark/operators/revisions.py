@@ -31,6 +31,17 @@ def newest_quotes(quotes: DataFrame) -> DataFrame:
     return best_quotes(quotes, first=["run_no"])
 
 
+def against_stored(delivered: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The delivered quotes that are new or beat the stored one, and those that it beats, with it as ``stored``.
+
+    Both frames have each key once. A mere repeat of the stored quote is in neither result.
+    """
+    rank = F.struct("run_no", *PRECEDENCE)
+    compared = delivered.join(stored.select(*QUOTE_KEY, rank.alias("stored")), QUOTE_KEY, "left")
+    winners = compared.where(F.col("stored").isNull() | (rank > F.col("stored")))
+    return winners.select(delivered.columns), compared.where(rank < F.col("stored"))
+
+
 def run_numbers(rows: DataFrame) -> list[int]:
     """The runs that ``rows`` come from, oldest first. There is about one a day."""
     return sorted(run_no for (run_no,) in rows.select("run_no").distinct().collect())
@@ -41,9 +52,9 @@ def with_run(batches: DataFrame) -> DataFrame:
     return batches.select(*QUOTE_COLUMNS, "run_no")
 
 
-def before_any_run(stored: DataFrame) -> DataFrame:
+def before_any_run(stored: DataFrame, *kept: str) -> DataFrame:
     """Stored quotes with a null ``run_no``, which sorts before every run."""
-    return stored.select(*QUOTE_COLUMNS, F.lit(None).cast("bigint").alias("run_no"))
+    return stored.select(*QUOTE_COLUMNS, *kept, F.lit(None).cast("bigint").alias("run_no"))
 
 
 def upsert(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -1,96 +1,96 @@
 """Jobs that keep the raw and the processed archive.
 
-Each is safe to run again after a stop: a table changes in one commit, and the commit that marks a run as
-applied comes last.
+Each load is entered in the ledger, which makes it safe to run again and lets runs arrive in any pieces and order.
 """
 
-from collections.abc import Collection, Iterable, Sequence
-from datetime import date
+import math
+from collections import Counter
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daymark.model import INDEX, MARKETS, QUOTE_COLUMNS, QUOTE_KEY, STORED
+from daymark.model import FILL, INDEX, MARKETS, QUOTE_COLUMNS, QUOTE_KEY, STORED
 from daymark.operators.gaps import append_fills, fill_gaps, fill_runs, with_origin
 from daymark.operators.revisions import (
+    against_stored,
     before_any_run,
     best_quotes,
     newest_quotes,
-    run_numbers,
-    upsert_history,
+    upsert,
+    upsert_newest,
     with_run,
 )
-from daymark.operators.sessions import date_bounds, filter_trading_days, pinned
-from daymark.plans.quarantine import checksum
+from daymark.operators.sessions import date_bounds, filter_trading_days, pinned, session_dates
+from daymark.plans.ledger import Ledger, Piece, pieces_of, rows_of
 from daymark.plans.summaries import last_quotes
 from daymark.runtime import concurrently
-from daymark.storage.tables import Part, Table
+from daymark.storage.layout import MarketDay, Part, count_days
+from daymark.storage.tables import Table
 from daymark.storage.warehouse import Warehouse
 
-# Each run in a pass adds a sort to its plan, and each pass rewrites the years that it touches.
+# Each run in a pass adds a sort to its plan, and each pass rewrites the months that it touches.
 RUNS_PER_PASS = 8
 
-_RUN_LABEL = "run-"
-
 
 def first_load(warehouse: Warehouse, quotes: DataFrame, sessions: DataFrame | None = None) -> None:
     """Create both archives. The processed one gets only the rows on ``sessions``, if those are given."""
-    concurrently(
-        warehouse.spark,
-        lambda: load_raw_archive(warehouse, quotes),
-        lambda: load_processed_archive(warehouse, quotes, sessions),
-    )
+    if not (warehouse.raw_archive.exists() and warehouse.processed_archive.exists()):
+        days = count_days(quotes)
+        concurrently(
+            warehouse.spark,
+            lambda: load_raw_archive(warehouse, quotes, days),
+            lambda: load_processed_archive(warehouse, quotes, sessions, days),
+        )
 
 
-def load_raw_archive(warehouse: Warehouse, quotes: DataFrame) -> None:
+def load_raw_archive(warehouse: Warehouse, quotes: DataFrame, days: Counter[MarketDay] | None = None) -> None:
     """Create the raw archive unless it exists."""
-    warehouse.raw_archive.create(before_any_run(quotes))
+    warehouse.raw_archive.create(before_any_run(quotes), days or count_days(quotes))
 
 
-def load_processed_archive(warehouse: Warehouse, quotes: DataFrame, sessions: DataFrame | None = None) -> None:
+def load_processed_archive(
+    warehouse: Warehouse, quotes: DataFrame, sessions: DataFrame | None = None, days: Counter[MarketDay] | None = None
+) -> None:
     """Create the processed archive unless it exists."""
     kept = quotes if sessions is None else filter_trading_days(quotes, sessions)
-    warehouse.processed_archive.create(with_origin(kept, STORED))
+    warehouse.processed_archive.create(before_any_run(with_origin(kept, STORED), "origin"), days or count_days(quotes))
 
 
-def upsert_archive(warehouse: Warehouse, batches: DataFrame, labels: Sequence[str] = ()) -> DataFrame:
-    """Merge the newest version of each key in ``batches`` into the raw archive, and return the archive."""
-    return warehouse.raw_archive.merge(newest_quotes(with_run(batches)), upsert_history, labels)
+def upsert_archive(warehouse: Warehouse, batches: DataFrame) -> DataFrame:
+    """Merge ``batches`` into the raw archive alone, keeping the newest version of each key, and return the archive."""
+    warehouse.raw_archive.merge(with_run(batches), upsert_newest)
+    return warehouse.raw_archive.read()
 
 
-def without_superseded(warehouse: Warehouse, quotes: DataFrame, run_nos: list[int]) -> DataFrame:
-    """The quotes of the sorted ``run_nos`` that no later run in the raw archive has revised."""
-    raw = warehouse.raw_archive
-    later = [run_no for run_no in _runs_in(raw) - set(run_nos) if run_nos and run_no > run_nos[0]]
-    if not later:
-        return quotes
-    first, last = date_bounds(quotes, []).first()
-    revised = raw.read(since=first or date.max, until=last or date.min).where(F.col("run_no").isin(later))
-    compared = quotes.join(revised.select(*QUOTE_KEY, F.col("run_no").alias("revised_in")), QUOTE_KEY, "left")
-    return compared.where(F.coalesce(F.col("revised_in") < F.col("run_no"), F.lit(True))).select(quotes.columns)
+def merge_quotes(
+    warehouse: Warehouse, quotes: DataFrame, markets: Iterable[str] = MARKETS, readmit: bool = False
+) -> None:
+    """Merge a delivery of quotes from any runs into both archives as one increment, and fill its gaps.
 
+    A quote counts if it beats the stored one, by run and then by precedence, and is recorded as outranked if that
+    beats it. Off the calendar it waits in the raw archive. An index quote that makes its date a session lets it in
+    if it comes from the same or an earlier run, or with ``readmit`` from any. Only fills depend on how runs were
+    cut into deliveries.
+    """
+    ledger, sent = Ledger(warehouse), with_run(quotes)
+    if pieces := ledger.unknown(pieces_of(sent)):
+        _merge_pieces(warehouse, ledger, sent, pieces, markets, readmit)
 
-def apply_increment(
-    warehouse: Warehouse, increment: DataFrame, sessions: DataFrame, markets: Iterable[str] = MARKETS
-) -> DataFrame:
-    """Merge the increment of ``markets`` and its fills into the processed archive, and return the fills.
 
-    The fills are also stored on their own, and together with the increment as the night's load file. If
-    this very increment was the last thing merged, its gaps are closed by now, so the stored fills stand.
-    """
-    archive, label = warehouse.processed_archive, f"increment-{checksum(increment.select(QUOTE_COLUMNS))}"
-    if archive.labels()[-1:] == [label]:
-        return warehouse.fills.read(parts_of(warehouse.fills, markets))
-    made = fill_gaps(_fill_sources(warehouse, increment), increment, sessions)
-    fills = replace_markets(warehouse.fills, made, markets)
-    changes = replace_markets(warehouse.filled_increment, append_fills(increment, fills), markets)
-    archive.merge(changes, upsert_history, [label])
-    return fills
+def apply_increment(warehouse: Warehouse, increment: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Merge an increment of all markets and its fills into the processed archive alone, and return the fills."""
+    ledger = Ledger(warehouse)
+    pieces = pieces_of(increment, "increment")
+    if not pieces or ledger.unknown(pieces):
+        _stage_with_fills(warehouse, ledger, increment, sessions, MARKETS)
+        ledger.enter(pieces)
+    return warehouse.fills.read()
 
 
 def parts_of(table: Table, markets: Iterable[str]) -> set[Part]:
     """A table's parts in ``markets``. All four stand for the whole table, with any other market in it."""
-    return {part for part in table.parts() if part.market in markets or set(markets) == set(MARKETS)}
+    return {part for part in table.parts() if part.market in markets or set(markets) >= set(MARKETS)}
 
 
 def replace_markets(table: Table, rows: DataFrame, markets: Iterable[str]) -> DataFrame:
@@ -107,44 +107,91 @@ def apply_run(warehouse: Warehouse, batches: DataFrame, run_no: int) -> None:
 def apply_runs(warehouse: Warehouse, batches: DataFrame) -> None:
     """Bring the archives to where applying each new run of ``batches`` in turn would leave them.
 
-    Runs that are already in the archive are skipped. Fills depend on the order of runs, so one that turns
-    up after a later one is refused.
+    What the ledger knows is skipped. Other rows of runs up to the newest one applied are late, and go first, as
+    ``merge_quotes`` takes them.
     """
-    applied = _runs_in(warehouse.processed_archive)
-    pending = sorted(set(run_numbers(batches)) - applied)
-    require_in_order(pending, applied)
+    ledger, sent = Ledger(warehouse), with_run(batches)
+    pieces, newest = ledger.unknown(pieces_of(sent)), max(ledger.newest_runs().values(), default=-math.inf)
+    if late := [piece for piece in pieces if piece.run_no <= newest]:
+        _merge_pieces(warehouse, ledger, sent, late, markets=[], readmit=False)
+    pending = sorted({piece.run_no for piece in pieces if piece.run_no > newest})
     for start in range(0, len(pending), RUNS_PER_PASS):
-        _apply_pass(warehouse, batches, pending[start : start + RUNS_PER_PASS])
-
+        run_nos = pending[start : start + RUNS_PER_PASS]
+        _apply_pass(warehouse, ledger, sent, [piece for piece in pieces if piece.run_no in run_nos])
+
+
+def _merge_pieces(
+    warehouse: Warehouse, ledger: Ledger, sent: DataFrame, pieces: list[Piece], markets: Iterable[str], readmit: bool
+) -> None:
+    observed = _stage_winners(warehouse, ledger, rows_of(sent, pieces), pieces)
+    index_quotes = warehouse.processed_archive.read(market=INDEX)
+    sessions = pinned(session_dates(index_quotes, observed))
+    increment, markets = filter_trading_days(observed, sessions), {*markets, *(piece.market for piece in pieces)}
+
+    index_run = min((piece.run_no for piece in pieces if piece.market == INDEX), default=None)
+    if index_run is not None and any(readmit or run_no >= index_run for run_no in ledger.newest_runs().values()):
+        new_sessions = session_dates(observed).subtract(session_dates(index_quotes)).collect()
+        days = {(market, day) for market in ledger.newest_runs() for (day,) in new_sessions}
+        may_enter = F.col("run_no").isNotNull() if readmit else F.col("run_no") >= index_run
+        waiting = warehouse.raw_archive.read_days(days).where(may_enter)
+        markets |= {market for market, _ in count_days(waiting)}
+        increment = upsert(waiting, increment, QUOTE_KEY)
 
-def require_in_order(pending: Collection[int], applied: Collection[int]) -> None:
-    if pending and applied and min(pending) < max(applied):
-        raise ValueError(f"run {min(pending)} arrived after run {max(applied)} was applied")
+    concurrently(
+        warehouse.spark,
+        lambda: replace_markets(warehouse.increment, increment, markets),
+        lambda: _stage_with_fills(warehouse, ledger, increment, sessions, markets),
+    )
+    ledger.enter(pieces)
+
+
+def _stage_winners(warehouse: Warehouse, ledger: Ledger, sent: DataFrame, pieces: list[Piece]) -> DataFrame:
+    """Stage the quotes that enter the raw archive. Those of runs that are new in their market need no comparison."""
+    raw, newest, applied = warehouse.raw_archive, newest_quotes(sent), ledger.newest_runs()
+    late = [piece for piece in pieces if piece.run_no <= applied.get(piece.market, -math.inf)]
+    if not late:
+        return ledger.stage(raw, newest)
+    rivals = raw.read_days(count_days(rows_of(sent, late))).where(F.col("run_no") >= late[0].run_no)
+    winners, outranked = against_stored(newest, rivals)
+    staged, _ = concurrently(
+        warehouse.spark, lambda: ledger.stage(raw, winners), lambda: ledger.stage(warehouse.outranked_quotes, outranked)
+    )
+    return staged
 
 
-def run_labels(run_nos: list[int]) -> list[str]:
-    return [f"{_RUN_LABEL}{run_no}" for run_no in run_nos]
+def _stage_with_fills(
+    warehouse: Warehouse, ledger: Ledger, increment: DataFrame, sessions: DataFrame, markets: Iterable[str]
+) -> None:
+    """The fills are also stored on their own, and together with the increment as the night's load file."""
+    made = fill_gaps(_fill_sources(warehouse, increment), increment, sessions)
+    changes = append_fills(increment, before_any_run(replace_markets(warehouse.fills, made, markets)), "run_no")
+    concurrently(
+        warehouse.spark,
+        lambda: replace_markets(warehouse.filled_increment, changes, markets),
+        lambda: ledger.stage(warehouse.processed_archive, changes),
+    )
 
 
-def _apply_pass(warehouse: Warehouse, batches: DataFrame, run_nos: list[int]) -> None:
-    archive, run_no, labels = warehouse.processed_archive, F.col("run_no"), run_labels(run_nos)
-    sent = with_run(batches).where(run_no.isin(run_nos))
-    sessions = pinned(_sessions_by_run(archive.read(market=INDEX).withColumn("run_no", F.lit(run_nos[0])), sent))
+def _apply_pass(warehouse: Warehouse, ledger: Ledger, batches: DataFrame, pieces: list[Piece]) -> None:
+    archive, sent, run_no = warehouse.processed_archive, rows_of(batches, pieces), F.col("run_no")
+    sessions = pinned(_sessions_by_run(archive.read(market=INDEX).withColumn("run_no", F.lit(pieces[0].run_no)), sent))
     kept = with_run(filter_trading_days(sent, sessions).where(F.col("since_run") <= run_no))
     runs = best_quotes(kept, [*QUOTE_KEY, "run_no"])
     fills, _ = concurrently(
         warehouse.spark,
-        lambda: _log_fills(warehouse, fill_runs(_fill_sources(warehouse, kept), runs, sessions), run_nos),
-        lambda: upsert_archive(warehouse, sent, labels),
+        lambda: ledger.stage(warehouse.run_fills, fill_runs(_fill_sources(warehouse, kept), runs, sessions)),
+        lambda: ledger.stage(warehouse.raw_archive, newest_quotes(sent)),
     )
-    archive.merge(newest_quotes(append_fills(kept, fills, "run_no")).drop("run_no"), upsert_history, labels)
+    changes = newest_quotes(append_fills(kept, fills, "run_no"))
+    ledger.stage(archive, changes.withColumn("run_no", F.when(F.col("origin") != FILL, run_no)))
+    ledger.enter(pieces)
 
 
 def _fill_sources(warehouse: Warehouse, sent: DataFrame) -> DataFrame:
     """The archive's years that ``sent`` spans in each market, and of earlier years each instrument's last row."""
     archive = warehouse.processed_archive
     spans = {span.market: span for span in date_bounds(sent.where(F.col("market") != INDEX)).collect()}
-    reached = {part for part in archive.parts() if part.market in spans}
+    reached = {part for part in archive.years() if part.market in spans}
     earlier = {part for part in reached if part.year < spans[part.market].first_date.year}
     spanned = {part for part in reached - earlier if part.year <= spans[part.market].last_date.year}
     return archive.read(spanned).select(QUOTE_COLUMNS).unionByName(last_quotes(warehouse).read(earlier))
@@ -155,15 +202,3 @@ def _sessions_by_run(stored: DataFrame, sent: DataFrame) -> DataFrame:
     columns = ["market", "quote_date", "run_no"]
     index_rows = stored.select(columns).union(sent.select(columns)).where(F.col("market") == INDEX)
     return index_rows.groupBy("quote_date").agg(F.min("run_no").alias("since_run"))
-
-
-def _log_fills(warehouse: Warehouse, fills: DataFrame, run_nos: list[int]) -> DataFrame:
-    """Record the fills of those runs that a stopped attempt has not already recorded, and read all back."""
-    log = warehouse.run_fills
-    if unlogged := sorted(set(run_nos) - _runs_in(log)):
-        log.append(fills.where(F.col("run_no").isin(unlogged)), run_labels(unlogged))
-    return log.read().where(F.col("run_no").isin(run_nos))
-
-
-def _runs_in(table: Table) -> set[int]:
-    return {int(label.removeprefix(_RUN_LABEL)) for label in table.labels() if label.startswith(_RUN_LABEL)}

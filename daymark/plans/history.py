@@ -1,34 +1,47 @@
-"""Jobs that derive the calendar and the cleaned history, which reports read, from the processed archive."""
+"""Jobs that derive the calendar and the cleaned history, which reports read, from the processed archive.
 
+The history is built once and then updated by row. A row's cleaned value depends only on the row and on its fund's
+jumps, which are few and kept in a table. So an update looks at the days that loads have touched, and beyond those
+only at the funds that gained or lost a jump. It writes the months in which a row differs, and logs those rows.
+"""
+
+from collections.abc import Callable
 from datetime import date
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daymark.functions.dates import date_literal
+from daymark.functions.dates import is_on
 from daymark.model import FUNDS, INDEX
-from daymark.operators.cleaning import clean_quotes, zero_prices
+from daymark.operators import cleaning
+from daymark.operators.changes import apply_changes, change_log, row_changes
 from daymark.operators.sessions import calendar_days, number_sessions, numbered_sessions, pinned, session_dates
+from daymark.operators.skew import lookup
+from daymark.plans.ledger import Ledger
 from daymark.plans.summaries import history_totals, last_quotes
 from daymark.runtime import concurrently
-from daymark.storage.tables import Part
+from daymark.storage.journal import Journal
+from daymark.storage.layout import MarketDay, count_days
+from daymark.storage.tables import Table
 from daymark.storage.warehouse import Warehouse
 
-# The history is labelled with the version of the processed archive that it reflects, or else with this.
-_NO_ARCHIVE_VERSION = "0"
+# The history's journal holds the version of the processed archive that the history reflects, or else this.
+_NO_ARCHIVE_VERSION = 0
 
 
-def refresh(warehouse: Warehouse) -> DataFrame:
-    """Bring all that derives from the processed archive up to date, and return the history. Every load ends here."""
+def refresh(warehouse: Warehouse, only_if_changed: bool = False) -> None:
+    """Bring all that derives from the processed archive up to date. Every load ends here."""
+    latest_load = [[], *Ledger(warehouse).loads][-1]
+    run_no = latest_load[-1].run_no if latest_load else None
     sessions = pinned(session_dates(warehouse.processed_archive.read(market=INDEX)))
-    cleaned, *_ = concurrently(
+    concurrently(
         warehouse.spark,
-        lambda: update_history(warehouse, sessions),
+        lambda: update_history(warehouse, sessions, run_no, only_if_changed),
         lambda: rebuild_calendar(warehouse, sessions),
         last_quotes(warehouse).refresh,
     )
     history_totals(warehouse, sessions).refresh()
-    return cleaned
 
 
 def rebuild_calendar(warehouse: Warehouse, sessions: DataFrame) -> DataFrame:
@@ -43,61 +56,108 @@ def stored_sessions(warehouse: Warehouse) -> DataFrame:
 
 def condensed_history(warehouse: Warehouse, sessions: DataFrame, since: date) -> DataFrame:
     """The history's quotes from the year of ``since`` on, and in place of earlier years their ``history_totals``."""
-    older = {part for part in warehouse.history.parts() if part.year < since.year}
-    recent = warehouse.history.read(warehouse.history.parts() - older)
+    years = warehouse.history.years()
+    older = {part for part in years if part.year < since.year}
+    recent = warehouse.history.read(years - older)
     return recent.unionByName(history_totals(warehouse, sessions).read(older), allowMissingColumns=True)
 
 
 def clean_history(warehouse: Warehouse, quotes: DataFrame) -> DataFrame:
     """Replace the history with cleaned ``quotes`` and report the zero prices that were dropped."""
-    cleaned, _ = concurrently(
+    _journal(warehouse).commit(_NO_ARCHIVE_VERSION)
+    _store_cleaned(warehouse, quotes, numbered_sessions(quotes))
+    return warehouse.history.read()
+
+
+def update_history(
+    warehouse: Warehouse, sessions: DataFrame, run_no: int | None = None, only_if_changed: bool = False
+) -> None:
+    """Bring the history up to date with the processed archive, and log what changes under ``run_no``.
+
+    Repairs never reach the archive, which is why a late correction of a bad value also undoes its repair. A quote
+    that a load merely confirms gets a new ``origin`` but is not logged. With ``only_if_changed``, such rows wait for
+    an update that has something to log.
+    """
+    archive, journal = warehouse.processed_archive, _journal(warehouse)
+    version, days = archive.version(), archive.merged_days(after=journal.state) if journal.state else None
+    if days is None:
+        quotes, numbered = archive.read().drop("run_no"), number_sessions(sessions)
+        concurrently(
+            warehouse.spark,
+            lambda: _store_cleaned(warehouse, quotes, numbered),
+            lambda: warehouse.scale_jumps.overwrite(cleaning.detect_scale_jumps(quotes, numbered)),
+        )
+        journal.commit(version)
+    elif days:
+        numbers = dict(update_no=journal.number + 1, run_no=run_no)
+        log = change_log(_stage_changes(warehouse, journal, sessions, days))
+        numbered_log = log.select(*(F.lit(number).cast("bigint").alias(name) for name, number in numbers.items()), "*")
+        logged = journal.stage(warehouse.history_changes, numbered_log)
+        if not (only_if_changed and logged.isEmpty()):
+            journal.commit(version)
+
+
+def _journal(warehouse: Warehouse) -> Journal:
+    targets = {
+        warehouse.history: apply_changes,
+        warehouse.zero_prices: apply_changes,
+        warehouse.scale_jumps: lambda _, jumps: jumps,
+        warehouse.history_changes: None,
+    }
+    journal = Journal(warehouse, "history", targets, _NO_ARCHIVE_VERSION)
+    journal.complete()
+    return journal
+
+
+def _store_cleaned(warehouse: Warehouse, quotes: DataFrame, numbered: DataFrame) -> None:
+    concurrently(
         warehouse.spark,
-        lambda: warehouse.history.replace(clean_quotes(quotes, numbered_sessions(quotes)), [_NO_ARCHIVE_VERSION]),
-        lambda: warehouse.zero_prices.replace(zero_prices(quotes)),
+        lambda: warehouse.history.overwrite(cleaning.clean_quotes(quotes, numbered), expected=count_days(quotes)),
+        lambda: warehouse.zero_prices.overwrite(cleaning.zero_prices(quotes)),
     )
-    return cleaned
 
 
-def update_history(warehouse: Warehouse, sessions: DataFrame) -> DataFrame:
-    """Bring the history up to date with the processed archive, rewriting only the years that can differ.
+def _stage_changes(warehouse: Warehouse, journal: Journal, sessions: DataFrame, days: set[MarketDay]) -> DataFrame:
+    """Stage what follows from changes to the archive on ``days``, and return the history's ``row_changes``."""
+    archive, history, zero_prices = warehouse.processed_archive, warehouse.history, warehouse.zero_prices
+
+    def stage_history() -> DataFrame:
+        jumps, affected_rows = _stage_jumps(warehouse, journal, sessions, days)
+        cleaned = cleaning.repair_known_jumps(cleaning.drop_zero_prices(affected_rows(archive).drop("run_no")), jumps)
+        return journal.stage(history, row_changes(affected_rows(history), cleaned))
+
+    def stage_zero_prices() -> None:
+        found = cleaning.zero_prices(archive.read_days(days).drop("run_no"))
+        journal.stage(zero_prices, row_changes(zero_prices.read_days(days), found))
+
+    return concurrently(warehouse.spark, stage_history, stage_zero_prices)[0]
+
+
+def _stage_jumps(
+    warehouse: Warehouse, journal: Journal, sessions: DataFrame, days: set[MarketDay]
+) -> tuple[DataFrame, Callable[[Table], DataFrame]]:
+    """Judge the pairs of sessions again that a changed fund value or a new session is part of.
 
-    A repair carries forward from the session before its jump, so a changed fund value or a new session
-    affects all fund values after that session. Repairs never reach the archive, which is why a late
-    correction of a bad value also undoes its repair.
+    Returns all jumps, and a function that reads those rows of a table whose cleaned values can have changed.
     """
-    archive, history = warehouse.processed_archive, warehouse.history
-    version, cleaned_version = archive.version(), int([_NO_ARCHIVE_VERSION, *history.labels()][-1])
-    stale = archive.parts(written_after=cleaned_version)
-    first_year = min((part.year for part in stale if part.market in (INDEX, FUNDS)), default=None)
-    if cleaned_version and first_year:
-        before = _last_session_before(sessions, first_year)
-        if before and _has_fund_values_between(warehouse, before, date(first_year, 1, 1)):
-            first_year = before.year
-        stale |= {part for part in archive.parts() if part.market == FUNDS and part.year >= first_year}
-        cleaned = _clean_from(warehouse, stale, sessions, first_year)
-    else:
-        cleaned = clean_quotes(archive.read(stale), number_sessions(sessions))
-    # The report comes first, so that a stop cannot leave it behind a history that counts as up to date.
-    warehouse.zero_prices.replace_parts(zero_prices(archive.read(stale)), stale)
-    return history.replace_parts(cleaned, stale, [str(version)])
-
-
-def _has_fund_values_between(warehouse: Warehouse, after: date, before: date) -> bool:
-    days = warehouse.processed_archive.read(market=FUNDS, since=after + date.resolution, until=before - date.resolution)
-    return not days.isEmpty()
-
-
-def _clean_from(warehouse: Warehouse, parts: set[Part], sessions: DataFrame, first_year: int) -> DataFrame:
-    """Clean archive parts whose fund values begin in ``first_year``, resuming the repairs stored before it."""
-    archive, bridge = warehouse.processed_archive, _last_session_before(sessions, first_year)
-    if bridge is None:
-        return clean_quotes(archive.read(parts), number_sessions(sessions))
-    quotes = archive.read(parts).union(archive.read(market=FUNDS, since=bridge, until=date(first_year - 1, 12, 31)))
-    is_repaired = (F.col("market") == FUNDS) & (F.col("quote_date") <= date_literal(bridge))
-    repaired = condensed_history(warehouse, sessions, bridge).where(is_repaired)
-    cleaned = clean_quotes(quotes, number_sessions(sessions), repaired)
-    return cleaned.where((F.col("market") != FUNDS) | (F.year("quote_date") >= first_year))
-
-
-def _last_session_before(sessions: DataFrame, year: int) -> date | None:
-    return max((day for (day,) in sessions.collect() if day.year < year), default=None)
+    old = warehouse.scale_jumps.read()
+    changed = {day for market, day in days if market in (INDEX, FUNDS)}
+    pairs = [pair for pair in pairwise(sorted(day for (day,) in sessions.collect())) if changed.intersection(pair)]
+    if not pairs:
+        return old, lambda table: table.read_days(days)
+
+    values = warehouse.processed_archive.read_days({(FUNDS, day) for pair in pairs for day in pair})
+    is_judged = is_on({later for _, later in pairs})
+    found = cleaning.detect_scale_jumps(values, number_sessions(sessions)).where(is_judged)
+    jumps = journal.stage(warehouse.scale_jumps, old.where(~is_judged).unionByName(found).hint("rebalance"))
+    funds = cleaning.funds_with_other_jumps(old, jumps)
+    first = funds.agg(F.min("after")).first()[0]
+
+    def affected_rows(table: Table) -> DataFrame:
+        if first is None:
+            return table.read_days(days)
+        others = table.read(market=FUNDS, since=first).where(~is_on({day for market, day in days if market == FUNDS}))
+        shifted = lookup(others, funds, ["code"], "inner").where(F.col("quote_date") > F.col("after"))
+        return table.read_days(days).unionByName(shifted.drop("after"))
+
+    return jumps, affected_rows

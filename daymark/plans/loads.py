@@ -1,7 +1,7 @@
 """The ways in which quotes enter a warehouse.
 
-All of them upsert into the same two archives and then bring calendar and history up to date. A load that was
-stopped is simply run again.
+All of them go through one ledger into the same two archives, and then bring calendar and history up to date. A load
+that was stopped is simply run again, and one that is delivered twice changes nothing the second time.
 """
 
 import logging
@@ -10,10 +10,11 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daymark.model import FUNDS, INDEX, MARKETS, OFFSET, QUOTE_COLUMNS, ZIP, require_markets, scope_name
+from daymark.model import FUNDS, MARKETS, OFFSET, QUOTE_COLUMNS, ZIP, require_markets, scope_name
 from daymark.operators.gaps import with_origin
-from daymark.operators.revisions import before_any_run, best_quotes, upsert_history
+from daymark.operators.revisions import before_any_run, best_quotes, run_numbers
 from daymark.plans import archive, history, prices
+from daymark.plans.ledger import Ledger, Piece, pieces_of, rows_of
 from daymark.plans.quarantine import keep_once
 from daymark.runtime import cached, concurrently
 from daymark.sources.canonical import validate_quote_lines
@@ -24,35 +25,51 @@ from daymark.storage.warehouse import Warehouse
 _log = logging.getLogger(__name__)
 
 
-def load_price_lines(warehouse: Warehouse, price_lines: DataFrame, markets: Iterable[str] = MARKETS) -> DataFrame:
-    """Archive the price files of ``markets`` and return the history."""
-    archive_price_lines(warehouse, price_lines, markets)
-    return history.refresh(warehouse)
+def load_price_lines(
+    warehouse: Warehouse, price_lines: DataFrame, markets: Iterable[str] = MARKETS, readmit: bool = True
+) -> None:
+    """Archive the price files of ``markets`` and update the history."""
+    archive_price_lines(warehouse, price_lines, markets, readmit)
+    history.refresh(warehouse)
 
 
-def archive_price_lines(warehouse: Warehouse, price_lines: DataFrame, markets: Iterable[str] = MARKETS) -> None:
-    """Convert the price files of ``markets``, merge them into the archives and fill their gaps.
+def archive_price_lines(
+    warehouse: Warehouse, price_lines: DataFrame, markets: Iterable[str] = MARKETS, readmit: bool = True
+) -> None:
+    """Convert any lines of any runs in ``markets``, and merge them as ``archive.merge_quotes`` does.
 
-    No other market's archive is touched, so a late feed can be merged alone. Fund values are converted with the
-    stored fund list, and no quote replaces one from a later run.
+    A late feed can be merged alone. Other markets change only where their quotes were waiting for its index quotes.
+    Fund values are converted with the stored fund list.
     """
-    funds, index_quotes = warehouse.instrument_list(FUNDS).read(), warehouse.processed_archive.read(market=INDEX)
-    conversion = prices.build_increment(warehouse, price_lines, funds, index_quotes, markets)
-    concurrently(
-        warehouse.spark,
-        lambda: archive.apply_increment(warehouse, conversion.increment, conversion.sessions, markets),
-        lambda: warehouse.raw_archive.merge(conversion.observed, upsert_history, archive.run_labels(conversion.runs)),
-    )
+    markets = require_markets(markets)
+
+    def merge(quotes: DataFrame) -> None:
+        archive.merge_quotes(warehouse, quotes.where(F.col("market").isin(markets)), markets, readmit)
+
+    prices.convert_lines(warehouse, price_lines, warehouse.instrument_list(FUNDS).read(), markets, merge)
 
 
-def load_runs(warehouse: Warehouse, batches: DataFrame) -> DataFrame:
-    """Apply the runs of typed quotes that the archives don't hold yet, and return the history."""
+def load_runs(warehouse: Warehouse, batches: DataFrame) -> None:
+    """Apply the typed quotes that the archives don't hold yet, and update the history once for all their runs."""
     archive.apply_runs(warehouse, batches)
-    return history.refresh(warehouse)
+    history.refresh(warehouse)
+
+
+def load_run(warehouse: Warehouse, batches: DataFrame, run_no: int) -> None:
+    """Apply one run and log what it changes in the history. If that is nothing, the history is not written."""
+    archive.apply_run(warehouse, batches, run_no)
+    history.refresh(warehouse, only_if_changed=True)
+
+
+def load_runs_in_turn(warehouse: Warehouse, batches: DataFrame) -> None:
+    """Apply the runs one by one, so that each has its own entries in the log of changes."""
+    history.refresh(warehouse, only_if_changed=True)
+    for run_no in run_numbers(batches):
+        load_run(warehouse, batches, run_no)
 
 
-def load_offset_files(warehouse: Warehouse, files: DataFrame) -> DataFrame:
-    """Backfill from anchor-and-offset files, and return the history. Files of unknown markets are quarantined."""
+def load_offset_files(warehouse: Warehouse, files: DataFrame) -> None:
+    """Backfill from anchor-and-offset files. Files of unknown markets are quarantined."""
     is_known = file_name_part(1).isin(*MARKETS)
     refused = files.where(~is_known).withColumn("reason", F.lit("unknown_market"))
     quotes, _ = concurrently(
@@ -60,28 +77,29 @@ def load_offset_files(warehouse: Warehouse, files: DataFrame) -> DataFrame:
         lambda: prices.convert_offset_files(warehouse, files.where(is_known)),
         lambda: keep_once(warehouse.quarantine("offset_files"), refused),
     )
-    return _load(warehouse, with_origin(quotes, OFFSET))
+    _backfill(warehouse, quotes, OFFSET)
 
 
-def load_zipped_files(warehouse: Warehouse, archives: DataFrame) -> DataFrame:
-    """Backfill from zipped daily files of the two exchanges, and return the history."""
-    return _load(warehouse, with_origin(prices.convert_zipped_files(warehouse, archives), ZIP))
+def load_zipped_files(warehouse: Warehouse, archives: DataFrame) -> None:
+    """Backfill from zipped daily files of the two exchanges."""
+    _backfill(warehouse, prices.convert_zipped_files(warehouse, archives), ZIP)
 
 
-def load_staged(warehouse: Warehouse, staged_lines: DataFrame, markets: Iterable[str] = MARKETS) -> DataFrame:
-    """Load the canonical files that ``markets`` need, report those that are absent, and return the history."""
-    markets = require_markets(markets)
-    scope, needed = scope_name(markets), select_load_files(warehouse.processed_archive, markets)
-    lines = staged_lines.where(F.col("file_name").isin(needed))
-    names = warehouse.spark.range(1).select(F.explode(F.lit(needed)).alias("file_name"))
-    (valid, _), absent = concurrently(
-        warehouse.spark,
-        lambda: validate_staged(warehouse, lines, scope),
-        lambda: warehouse.report(f"absent_files/{scope}").replace(names.subtract(lines.select("file_name").distinct())),
-    )
-    for (name,) in absent.collect():
-        _log.warning("the staged file %s is needed but was not delivered", name)
-    return _load(warehouse, with_origin(valid, file_name_part(2)))
+def load_staged(warehouse: Warehouse, staged_lines: DataFrame, markets: Iterable[str] = MARKETS) -> None:
+    """Load the canonical files that ``markets`` need, and report those that are absent.
+
+    The ledger knows the load by all of a market's staged lines, not by the file that was chosen among them. So a
+    rerun never takes the increment of a market that this very load has begun with its snapshot.
+    """
+    markets, ledger = require_markets(markets), Ledger(warehouse)
+    scope, delivered = scope_name(markets), staged_lines.drop("line_id").withColumn("market", file_name_part(1))
+    pieces = pieces_of(delivered.where(F.col("market").isin(markets)), f"staged/{scope}")
+    new = ledger.unknown(pieces)
+    if new or not pieces:
+        loaded = {piece.market for piece in pieces if piece not in new}
+        needed = select_load_files(warehouse.processed_archive, [name for name in markets if name not in loaded])
+        _enter(warehouse, ledger, _read_staged(warehouse, staged_lines, needed, scope), new)
+    history.refresh(warehouse)
 
 
 def validate_staged(warehouse: Warehouse, lines: DataFrame, scope: str = "all") -> tuple[DataFrame, DataFrame]:
@@ -102,11 +120,28 @@ def select_load_files(target: Table, markets: Iterable[str]) -> list[str]:
     return [f"{market}.{'inc' if market in present else 'ful'}.txt" for market in markets]
 
 
-def _load(warehouse: Warehouse, quotes: DataFrame) -> DataFrame:
-    with cached(best_quotes(quotes)) as changes:
-        concurrently(
-            warehouse.spark,
-            lambda: warehouse.raw_archive.merge(before_any_run(changes), upsert_history),
-            lambda: warehouse.processed_archive.merge(changes, upsert_history),
-        )
-    return history.refresh(warehouse)
+def _read_staged(warehouse: Warehouse, staged_lines: DataFrame, needed: list[str], scope: str) -> DataFrame:
+    lines = staged_lines.where(F.col("file_name").isin(needed))
+    names = warehouse.spark.range(1).select(F.explode(F.lit(needed)).alias("file_name"))
+    (valid, _), absent = concurrently(
+        warehouse.spark,
+        lambda: validate_staged(warehouse, lines, scope),
+        lambda: warehouse.report(f"absent_files/{scope}").replace(names.subtract(lines.select("file_name").distinct())),
+    )
+    for (name,) in absent.collect():
+        _log.warning("the staged file %s is needed but was not delivered", name)
+    return with_origin(valid, file_name_part(2))
+
+
+def _backfill(warehouse: Warehouse, converted: DataFrame, origin: str) -> None:
+    ledger, quotes = Ledger(warehouse), with_origin(converted, origin)
+    if pieces := ledger.unknown(pieces_of(quotes, origin)):
+        _enter(warehouse, ledger, rows_of(quotes, pieces), pieces)
+    history.refresh(warehouse)
+
+
+def _enter(warehouse: Warehouse, ledger: Ledger, quotes: DataFrame, pieces: list[Piece]) -> None:
+    """Let quotes that belong to no run replace the stored ones."""
+    changes = ledger.stage(warehouse.processed_archive, before_any_run(best_quotes(quotes), "origin"))
+    ledger.stage(warehouse.raw_archive, changes.drop("origin"))
+    ledger.enter(pieces)

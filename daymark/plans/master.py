@@ -124,7 +124,8 @@ def update_master(warehouse: Warehouse, price_lines: DataFrame, derivative_codes
 
     codes, _ = concurrently(warehouse.spark, current_codes, lambda: refresh_daily_bse_list(warehouse, price_lines))
     incoming = _listed(warehouse, LISTED_MARKETS)
-    return warehouse.master.merge(incoming, lambda stored, new: tag_derivatives(upsert_master(stored, new), codes))
+    warehouse.master.merge(incoming, lambda stored, new: tag_derivatives(upsert_master(stored, new), codes))
+    return warehouse.master.read()
 
 
 def tag_master(warehouse: Warehouse, derivative_codes: DataFrame) -> DataFrame:
@@ -181,8 +182,9 @@ def audit_removals(
     reasons = pruning.removal_reasons(master, drop_zero_prices(quotes), number_sessions(sessions), as_of, rules)
     day = date_literal(as_of)
     findings = pruning.audit_removals(quotes, reasons).withColumn("as_of", day)
-    audit = warehouse.table("removal_audit").append_once(findings, label=str(as_of))
-    return audit.where(F.col("as_of").eqNullSafe(day)).drop("as_of")
+    audit = warehouse.table("removal_audit")
+    audit.append_once(findings, label=str(as_of))
+    return audit.read().where(F.col("as_of").eqNullSafe(day)).drop("as_of")
 
 
 def _listed(warehouse: Warehouse, markets: Iterable[str]) -> DataFrame:

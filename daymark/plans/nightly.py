@@ -6,9 +6,9 @@ are delivered again; a file that holds only a header empties it.
 
 from __future__ import annotations
 
-import json
 import logging
 from dataclasses import dataclass, fields
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,19 +63,19 @@ def initialize(warehouse: Warehouse, quotes: DataFrame, instruments: DataFrame)
 def run_nightly(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
     """Apply a delivery for all four markets to a warehouse, new or not, and return the cleaned history.
 
-    A night is known by the runs of its price lines, with which its last commit is labelled. The latest night may be
-    run again, which is also how to recover from a stop. An earlier one is skipped, for it would bring back outdated
-    lists and prices, and a run that turns up after a later one is refused.
+    A night is known by the newest run of its price lines, with which its last commit is labelled. The latest night
+    may be run again, which is also how to recover from a stop. An earlier one would bring back outdated lists and
+    statements, so only its price lines are taken. Those that are new are merged, and revert no later price.
     """
-    nights = warehouse.pruned_master.labels()
-    runs = _runs_to_apply(run_numbers(delivery.price_lines), [json.loads(night) for night in nights])
-    if runs is None:
-        _log.info("skipping a delivery that earlier nights have applied")
+    nights, price_lines = warehouse.pruned_master.labels(), delivery.price_lines
+    labels = [str(run_no) for run_no in run_numbers(price_lines)[-1:]]
+    load_prices = partial(loads.load_price_lines, warehouse, price_lines, readmit=False)
+    if nights and labels and int(labels[0]) < int(nights[-1]):
+        _log.info("run %s comes after night %s, so only its price lines are taken", labels[0], nights[-1])
+        load_prices()
         return warehouse.history.read()
-    labels = [json.dumps(runs)] if runs else []
     if nights and labels and labels != nights[-1:]:
         master.drop_removed_instruments(warehouse, after=nights[-1])
-    price_lines = delivery.price_lines.where(F.col("run_no").isin(runs))
     master.store_delivered_lists(warehouse, delivery.list_lines, delivery.house_pages)
 
     def update_instruments() -> None:
@@ -86,11 +86,9 @@ def run_nightly(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
         )
         portfolio.resolve_statements(warehouse, instruments)
 
-    cleaned, _ = concurrently(
-        warehouse.spark, lambda: loads.load_price_lines(warehouse, price_lines), update_instruments
-    )
+    concurrently(warehouse.spark, load_prices, update_instruments)
     master.prune_stored_master(warehouse, labels)
-    return cleaned
+    return warehouse.history.read()
 
 
 def update_master_only(
@@ -115,12 +113,3 @@ def update_master_only(
         merged = upsert_history(with_origin(quotes, STORED), append_fills(conversion.increment, fills))
         cleaned = clean_quotes(merged, number_sessions(conversion.sessions))
         return master.prune_master(warehouse, instruments, cleaned, conversion.sessions)
-
-
-def _runs_to_apply(delivered: list[int], nights: list[list[int]]) -> list[int] | None:
-    """The delivered runs that are new, or else those of the latest night again; None for an older night."""
-    applied = {run_no for night in nights for run_no in night}
-    if new := [run_no for run_no in delivered if run_no not in applied]:
-        archive.require_in_order(new, applied)
-        return new
-    return delivered if not delivered or delivered == nights[-1] else None

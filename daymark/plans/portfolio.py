@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daymark.analytics.gains import returns_by_security
+from daymark.analytics.split_lots import ledger_across_splits, restated_matches, restated_open_lots
+from daymark.analytics.splits import confirmed_splits
 from daymark.model import PLACEHOLDER_ISINS, TRADE_COLUMNS
 from daymark.operators.lots import fifo_match
 from daymark.operators.master import with_real_isin
@@ -71,3 +73,18 @@ def statements_to_returns(warehouse: Warehouse, broker_lines: DataFrame, master:
         lambda: warehouse.report("trades_without_isin").replace(unidentified),
     )
     return returns_by_security(lots)
+
+
+def match_across_splits(warehouse: Warehouse, trades: DataFrame, quotes: DataFrame, actions: DataFrame) -> DataFrame:
+    """Store the splits that the prices bear out, and the matched and open lots as those restate them.
+
+    Returns the matched lots. The trades themselves stay as they were booked.
+    """
+    splits = warehouse.table("split_lots/splits").replace(confirmed_splits(quotes, actions))
+    ledger = ledger_across_splits(trades, splits)
+    matched, _ = concurrently(
+        warehouse.spark,
+        lambda: warehouse.table("split_lots/matched").replace(restated_matches(ledger)),
+        lambda: warehouse.table("split_lots/open").overwrite(restated_open_lots(ledger)),
+    )
+    return matched

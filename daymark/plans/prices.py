@@ -1,16 +1,17 @@
 """Jobs that turn landed price files into typed quotes."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from typing import TypeVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daymark.model import BSE, FUNDS, INDEX, MARKETS, NSE, require_markets, scope_name
+from daymark.model import BSE, FUNDS, INDEX, MARKETS, NSE, require_markets
 from daymark.operators.revisions import newest_quotes, run_numbers, with_run
 from daymark.operators.sessions import filter_trading_days, pinned, session_dates
-from daymark.plans.archive import replace_markets, without_superseded
-from daymark.plans.quarantine import keep_for_runs, keep_once
+from daymark.plans.archive import replace_markets
+from daymark.plans.quarantine import keep_lines, keep_once
 from daymark.runtime import cached, concurrently
 from daymark.sources.lines import file_name_part
 from daymark.sources.lists import ingest_fund_master
@@ -19,13 +20,13 @@ from daymark.sources.prices import accepted_quotes, parse_price_lines, rejected_
 from daymark.sources.zips import expand_archives, member_lines, unreadable_archives
 from daymark.storage.warehouse import Warehouse
 
+_Result = TypeVar("_Result")
+
 
 @dataclass(frozen=True)
 class Conversion:
-    """What a delivery of price lines came to: the newest version of each quote, and those on sessions."""
+    """What a delivery of price lines came to: the newest version of each quote on a session."""
 
-    runs: list[int]
-    observed: DataFrame
     increment: DataFrame
     sessions: DataFrame
 
@@ -43,7 +44,7 @@ def convert_market(
         quotes, _ = concurrently(
             warehouse.spark,
             lambda: warehouse.table(f"converted/{market}").replace(accepted_quotes(parsed, "run_no").distinct()),
-            lambda: keep_for_runs(quarantine, rejected_lines(parsed), run_numbers(lines)),
+            lambda: keep_lines(quarantine, rejected_lines(parsed), run_numbers(lines)),
         )
     return quotes
 
@@ -60,30 +61,44 @@ def build_increment(
     ``funds`` is the fund list. Index lines are read in any case, because they tell which of the new dates are sessions.
     """
     markets = require_markets(markets)
-    scope = scope_name(markets)
-    is_chosen = F.lit(True) if scope == "all" else F.col("market").isin(markets)
-    lines = price_lines.where(is_chosen | (F.col("market") == INDEX))
 
-    def keep_rejected(parsed: DataFrame) -> list[int]:
-        runs = run_numbers(lines.where(is_chosen))
-        keep_for_runs(warehouse.quarantine(f"price_lines/{scope}"), rejected_lines(parsed.where(is_chosen)), runs)
-        return runs
+    def store(quotes: DataFrame) -> Conversion:
+        sessions = pinned(session_dates(history, quotes))
+        increment = newest_quotes(filter_trading_days(quotes.where(F.col("market").isin(markets)), sessions))
+        return Conversion(replace_markets(warehouse.increment, increment, markets), sessions)
+
+    return convert_lines(warehouse, price_lines, funds, markets, store)
 
+
+def convert_lines(
+    warehouse: Warehouse,
+    price_lines: DataFrame,
+    funds: DataFrame,
+    markets: list[str],
+    use: Callable[[DataFrame], _Result],
+) -> _Result:
+    """Parse the lines of ``markets`` and of the indices once, and ``use`` their quotes.
+
+    Meanwhile the rejected lines of ``markets`` are quarantined; with all four, also those of unknown markets.
+    """
+    is_chosen = F.lit(True) if set(markets) == set(MARKETS) else F.col("market").isin(markets)
+    lines = price_lines.where(is_chosen | (F.col("market") == INDEX))
+    quarantine = warehouse.quarantine("price_lines/all")
     with cached(parse_price_lines(lines, [*markets, INDEX], funds)) as parsed:
-        newest = newest_quotes(with_run(accepted_quotes(parsed, "run_no")))
-        observed, runs = concurrently(
-            warehouse.spark, lambda: warehouse.table(f"observed/{scope}").replace(newest), lambda: keep_rejected(parsed)
+        result, _ = concurrently(
+            warehouse.spark,
+            lambda: use(with_run(accepted_quotes(parsed, "run_no"))),
+            lambda: keep_lines(quarantine, rejected_lines(parsed.where(is_chosen)), run_numbers(lines)),
         )
-    sessions = pinned(session_dates(history, observed))
-    observed = without_superseded(warehouse, observed.where(is_chosen), runs)
-    increment = replace_markets(warehouse.increment, filter_trading_days(observed, sessions), markets)
-    return Conversion(runs, observed, increment, sessions)
+    return result
 
 
 def quarantine_price_lines(warehouse: Warehouse, price_lines: DataFrame, list_lines: DataFrame) -> DataFrame:
     """Store every line that yields no quote with its text and reason, and the counts of each reason."""
     parsed = parse_price_lines(price_lines, funds=ingest_fund_master(list_lines))
-    rejected = keep_for_runs(warehouse.quarantine("price_lines/all"), rejected_lines(parsed), run_numbers(price_lines))
+    quarantine, run_nos = warehouse.quarantine("price_lines/all"), run_numbers(price_lines)
+    keep_lines(quarantine, rejected_lines(parsed), run_nos)
+    rejected = quarantine.read().where(F.col("run_no").isin(run_nos))
     counts = rejected.groupBy("run_no", "market", "reason").agg(F.count("*").alias("line_count"))
     warehouse.report("rejected_line_counts").replace(counts)
     return rejected

@@ -1,16 +1,21 @@
-"""Keeping what the jobs refuse. A quarantine grows by one entry per load, however often the load is run."""
+"""Keeping what the jobs refuse. A quarantine holds each reject once, however often it is delivered."""
 
-from collections.abc import Iterable
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daymark.storage.tables import Table
 
+_LINE = ["run_no", "file_name", "line_id", "raw_line"]
+
 
-def keep_for_runs(table: Table, rejected: DataFrame, run_nos: Iterable[int]) -> DataFrame:
-    """Store the rejects of numbered runs in place of those of an earlier attempt at them, and return them."""
-    return table.put(rejected, f"runs-{sorted(run_nos)}")
+def keep_lines(table: Table, rejected: DataFrame, run_nos: list[int]) -> None:
+    """Add the rejected lines of numbered runs, but for those that an earlier piece or attempt has left."""
+    labels = {f"run-{run_no}" for run_no in run_nos}
+    seen = labels.intersection(table.labels())
+    if seen:
+        kept = table.read().where(F.col("run_no").isin(run_nos))
+        rejected = rejected.join(kept, _LINE, "left_anti").select(rejected.columns)
+    table.append(rejected, sorted(labels - seen))
 
 
 def keep_once(table: Table, rejected: DataFrame) -> DataFrame:
@@ -19,6 +24,11 @@ def keep_once(table: Table, rejected: DataFrame) -> DataFrame:
 
 
 def checksum(rows: DataFrame) -> str:
-    """A number that depends on the rows but not on their order."""
-    # Hashed as text, because a hash of the columns would skip nulls and so miss a value that moved.
-    return str(rows.agg(F.sum(F.xxhash64(F.struct("*").cast("string")).cast("decimal(28,0)"))).first()[0])
+    return str(rows.agg(digest_of(rows)).first()[0])
+
+
+def digest_of(rows: DataFrame) -> Column:
+    """An aggregate that depends on the rows but not on their order."""
+    # A hash skips nulls, so by itself it would miss a value that moved to the next column.
+    row_hash = F.xxhash64(*rows.columns, *(F.isnull(name) for name in rows.columns))
+    return F.sum(row_hash.cast("decimal(28,0)")).cast("string")

@@ -36,7 +36,7 @@ def refresh_views(
 
 def refresh_stored_views(warehouse: Warehouse) -> None:
     """Refresh the views from the stored tables, once a night has written those. Old years are not read."""
-    if warehouse.pruned_master.exists():
+    if warehouse.pruned_master.exists() and warehouse.portfolio.exists():
         sessions = pinned(stored_sessions(warehouse))
         shown = last_n_sessions(number_sessions(sessions), RECENT_SESSIONS).agg(F.min("quote_date")).first()[0]
         quotes = condensed_history(warehouse, sessions, shown or date.min)

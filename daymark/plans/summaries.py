@@ -1,42 +1,50 @@
 """Stored summaries with one row per instrument and year, which spare a night from reading old years."""
 
-from collections.abc import Callable, Collection
-from dataclasses import dataclass
+import json
+from collections import Counter
+from collections.abc import Callable, Collection, Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daymark.model import INDEX, INSTRUMENT, MEASURES
-from daymark.storage.tables import Part, Table
+from daymark.model import INSTRUMENT, MEASURES
+from daymark.storage.layout import Part
+from daymark.storage.tables import Table
 from daymark.storage.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
 class YearlySummary:
-    """A summary of ``source`` that is kept in ``store``, labelled with the version that it reflects."""
+    """A summary of ``source`` that is kept in ``store``, labelled with the version that it reflects.
+
+    A summary that depends on the calendar is given the number of ``sessions`` in each year. Sessions are only ever
+    added, so a year's number changes whenever they do.
+    """
 
     source: Table
     store: Table
     summarize: Callable[[DataFrame], DataFrame]
+    sessions: Mapping[int, int] = field(default_factory=dict)
 
     def refresh(self) -> None:
         """Store the summary of the years that changed, except for the newest, which changes every night."""
-        version, newest = self.source.version(), max((part.year for part in self.source.parts()), default=0)
-        stale = self._stale_parts()
+        label = json.dumps([self.source.version(), sorted(self.sessions.items())])
+        stale, newest = self._stale_years(), max((part.year for part in self.source.years()), default=0)
         if closed := {part for part in stale if part.year < newest}:
-            self.store.replace_parts(self.summarize(self.source.read(closed)), stale, [str(version)])
+            self.store.replace_parts(self.summarize(self.source.read(closed)), stale, [label])
 
-    def read(self, parts: Collection[Part]) -> DataFrame:
-        """The summary of the source's ``parts`` as they are now. Any that the store lags behind are computed."""
-        stale = self._stale_parts() & set(parts)
+    def read(self, years: Collection[Part]) -> DataFrame:
+        """The summary of some of the source's ``years`` as they are now. Any that the store lags in are computed."""
+        stale = self._stale_years() & set(years)
         computed = self.summarize(self.source.read(stale))
-        return computed.unionByName(self.store.read(set(parts) - stale)) if self.store.exists() else computed
+        return computed.unionByName(self.store.read(set(years) - stale)) if self.store.exists() else computed
 
-    def _stale_parts(self) -> set[Part]:
-        """A new index quote can turn a day into a session, so it outdates its year in all markets."""
-        parts, changed = self.source.parts(), self.source.parts(written_after=int(["0", *self.store.labels()][-1]))
-        years = {part.year for part in changed if part.market == INDEX}
-        return changed | {part for part in parts if part.year in years} | (parts - self.store.parts())
+    def _stale_years(self) -> set[Part]:
+        labels, years = self.store.labels(), self.source.years()
+        version, sessions = json.loads(labels[-1]) if labels else (0, [])
+        recounted = {part for part in years if dict(sessions).get(part.year) != self.sessions.get(part.year)}
+        return self.source.years(written_after=version) | recounted | (years - self.store.years())
 
 
 def last_quotes(warehouse: Warehouse) -> YearlySummary:
@@ -50,7 +58,7 @@ def last_quotes(warehouse: Warehouse) -> YearlySummary:
 
 
 def history_totals(warehouse: Warehouse, sessions: DataFrame) -> YearlySummary:
-    """Per instrument and year of the history: its last positive price, the volume on sessions and the repair so far."""
+    """Per instrument and year of the history: its last positive price and its volume on sessions."""
 
     def summarize(quotes: DataFrame) -> DataFrame:
         priced_on = F.when(F.col("nav") > 0, F.col("quote_date"))
@@ -61,9 +69,9 @@ def history_totals(warehouse: Warehouse, sessions: DataFrame) -> YearlySummary:
                 F.coalesce(F.max(priced_on), F.max("quote_date")).alias("quote_date"),
                 F.max_by("nav", priced_on).alias("nav"),
                 F.sum(F.when(F.col("is_session"), F.col("volume").cast("decimal(20,0)"))).alias("session_volume"),
-                F.max("shift_digits").alias("shift_digits"),
             )
             .drop("year")
         )
 
-    return YearlySummary(warehouse.history, warehouse.quotes("summaries/history_totals"), summarize)
+    per_year = Counter(day.year for (day,) in sessions.collect())
+    return YearlySummary(warehouse.history, warehouse.quotes("summaries/history_totals"), summarize, per_year)

@@ -2,13 +2,27 @@
 
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from daymark.runtime import concurrently
-from daymark.sources.canonical import CALENDAR, DERIVATIVES, MASTER, QUOTES, export_canonical_csv
+from daymark.model import NSE
+from daymark.operators.cleaning import drop_zero_prices
+from daymark.operators.master import tag_derivatives
+from daymark.operators.sessions import pinned
+from daymark.plans import archive, history, master
+from daymark.plans.ledger import Ledger, pieces_of
+from daymark.runtime import concurrently, no_rows
+from daymark.sources.canonical import CALENDAR, DERIVATIVES, MASTER, QUOTES, export_canonical_csv, scan_canonical_csv
 from daymark.sources.landing import read_downloads
+from daymark.storage.files import Folder
+from daymark.storage.scratch import materialize, scratch_scope
 from daymark.storage.warehouse import Warehouse
 
+# The subfolders of an export.
+_RELATIONS = dict(
+    full=QUOTES, increment=QUOTES, fills=QUOTES, master=MASTER, calendar=CALENDAR, derivatives=DERIVATIVES
+)
+
 
 def land_downloads(spark: SparkSession, downloads: str, inputs: str, run_no: int) -> None:
     """Write the files of one run as input tables into a folder that has none of them yet."""
@@ -19,15 +33,64 @@ def land_downloads(spark: SparkSession, downloads: str, inputs: str, run_no: int
 
 
 def export_warehouse(warehouse: Warehouse, folder: str) -> None:
-    """Write the tables that other systems load as canonical files, each into a new subfolder."""
-    exports = {
-        "full": (warehouse.processed_archive, QUOTES),
-        "increment": (warehouse.filled_increment, QUOTES),
-        "fills": (warehouse.fills, QUOTES),
-        "master": (warehouse.master, MASTER),
-        "calendar": (warehouse.calendar, CALENDAR),
-        "derivatives": (warehouse.derivative_codes, DERIVATIVES),
-    }
-    for name, (table, relation) in exports.items():
-        if table.exists():
-            export_canonical_csv(table.read(), f"{folder}/{name}", relation)
+    """Write the tables that other systems load, or a restore does, as canonical files."""
+    tables = dict(
+        full=warehouse.processed_archive,
+        increment=warehouse.filled_increment,
+        fills=warehouse.fills,
+        master=warehouse.master,
+        calendar=warehouse.calendar,
+        derivatives=warehouse.derivative_codes,
+    )
+    export_tables(folder, **{name: table.read() for name, table in tables.items() if table.exists()})
+
+
+def export_tables(folder: str, **tables: DataFrame) -> None:
+    """Write each table into a new subfolder of its name."""
+    for name, rows in tables.items():
+        export_canonical_csv(rows, f"{folder}/{name}", _RELATIONS[name])
+
+
+def restore_warehouse(warehouse: Warehouse, folder: str) -> None:
+    """Rebuild an empty warehouse from the canonical files in ``full``, ``master`` and ``derivatives``.
+
+    The two lists may be absent. Archives and master are loaded, the master is tagged, calendar and cleaned history
+    are derived, and the master is pruned by the quotes as loaded. Files know no fills, so every quote counts as
+    stored.
+
+    The files' content is entered in the ledger before any table is written. That lets a rerun tell its own unfinished
+    work, which it completes, from a warehouse with other content, which it refuses.
+    """
+    ledger, spark = Ledger(warehouse), warehouse.spark
+    with scratch_scope():
+        names = ("full", "master", "derivatives")
+        quotes, instruments, codes = concurrently(spark, *(partial(_read_back, spark, folder, name) for name in names))
+        by_market = zip(names, (quotes, instruments, codes.withColumn("market", F.lit(NSE))))
+        pieces = [piece for name, rows in by_market for piece in pieces_of(rows, f"restore/{name}")]
+        if ledger.loads[:1] != [pieces]:
+            tables = warehouse.raw_archive, warehouse.processed_archive, warehouse.master
+            if ledger.loads or any(table.exists() for table in tables):
+                raise FileExistsError(f"the warehouse at {warehouse.root} holds other data than {folder}")
+            ledger.enter(pieces)
+        if not warehouse.pruned_master.exists():
+            _rebuild(warehouse, quotes, instruments, codes)
+
+
+def _read_back(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A subfolder's rows, parsed once and for all, so that a malformed file is found before anything is loaded."""
+    relation = _RELATIONS[name]
+    if relation is not QUOTES and not Folder(spark, folder).exists(name):
+        return no_rows(spark, relation.types)
+    return materialize(scan_canonical_csv(spark, f"{folder}/{name}", relation).select(*relation.types), name)
+
+
+def _rebuild(warehouse: Warehouse, quotes: DataFrame, instruments: DataFrame, codes: DataFrame) -> None:
+    concurrently(
+        warehouse.spark,
+        lambda: archive.first_load(warehouse, quotes),
+        lambda: warehouse.derivative_codes.create(codes),
+        lambda: warehouse.master.create(tag_derivatives(instruments, codes)),
+    )
+    history.refresh(warehouse)
+    sessions = pinned(history.stored_sessions(warehouse))
+    master.prune_master(warehouse, warehouse.master.read(), drop_zero_prices(quotes), sessions)

@@ -61,8 +61,8 @@ def consolidate_history(spark: SparkSession, data_dir: str) -> DataFrame:
     loads.load_offset_files(warehouse, read_input(spark, data_dir, "offset_files"))
     loads.load_zipped_files(warehouse, read_input(spark, data_dir, "feed_zips"))
     loads.load_staged(warehouse, read_input(spark, data_dir, "staged_lines"))
-    cleaned = loads.load_runs(warehouse, read_input(spark, data_dir, "quote_batches"))
-    days = warehouse.calendar.read().withColumnRenamed("cal_date", "quote_date")
+    loads.load_runs(warehouse, read_input(spark, data_dir, "quote_batches"))
+    cleaned, days = warehouse.history.read(), warehouse.calendar.read().withColumnRenamed("cal_date", "quote_date")
     origin = relabel(F.col("origin"), {"ful": "staged", "inc": "staged"})
     return cleaned.join(F.broadcast(days), "quote_date", "left").select(*QUOTE_COLUMNS, origin.alias("origin"), "seq")
 
@@ -95,6 +95,15 @@ def refresh_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return gaps.marking_fills(warehouse.processed_archive.read())
 
 
+def apply_history_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every insert, update and delete that each run in turn makes in the cleaned history."""
+    quotes, batches = read_inputs(spark, data_dir, "quote_history", "quote_batches")
+    warehouse = Warehouse.temporary(spark)
+    archive.first_load(warehouse, quotes, session_dates(quotes))
+    loads.load_runs_in_turn(warehouse, batches)
+    return warehouse.history_changes.read().drop("update_no")
+
+
 def fill_increment_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fills that all pending runs call for when they are merged as one increment."""
     quotes, batches = read_inputs(spark, data_dir, "quote_history", "quote_batches")

@@ -64,8 +64,8 @@ ARCHIVE_UPSERT = f"""
 """
 
 
-def runs_applied_to(start: str) -> str:
-    """Quotes with an ``origin`` after all runs. Each step of the recursion holds the table after one more."""
+def _states_from(start: str) -> str:
+    """Quotes with an ``origin`` and a ``step``. Each step of the recursion holds the table after one more run."""
     return f"""
         WITH RECURSIVE sent AS (SELECT *, dense_rank() OVER (ORDER BY run_no) AS step FROM ({_RUN_VALUES})),
         archive AS (
@@ -83,16 +83,40 @@ def runs_applied_to(start: str) -> str:
                 ), (SELECT DISTINCT step FROM arrived)
             )
         )
-        SELECT {QUOTE}, origin FROM archive QUALIFY step = max(step) OVER ()
+        FROM archive
     """
 
 
+def runs_applied_to(start: str) -> str:
+    return f"SELECT {QUOTE}, origin FROM ({_states_from(start)}) QUALIFY step = max(step) OVER ()"
+
+
 _ON_OWN_SESSIONS = f"""
     SELECT *, 'stored' AS origin FROM quote_history SEMI JOIN ({sessions_of("quote_history")}) USING (quote_date)
 """
 
 REFRESH_HISTORY = f"SELECT {QUOTE}, origin = 'fill' AS is_filled FROM ({runs_applied_to(_ON_OWN_SESSIONS)})"
 
+APPLY_HISTORY_CHANGES = f"""
+    WITH RECURSIVE states AS MATERIALIZED ({_states_from(_ON_OWN_SESSIONS)}),
+    runs AS (SELECT DISTINCT run_no, dense_rank() OVER (ORDER BY run_no) AS step FROM quote_batches),
+    histories (step, quotes) AS (
+        SELECT -1::BIGINT, (SELECT list(quote) FROM (SELECT {QUOTE}, true AS is_filled FROM states LIMIT 0) quote)
+        UNION ALL (
+            WITH state AS (FROM states WHERE step = (SELECT step + 1 FROM histories)),
+            known AS ({sessions_of("state")}),
+            quote AS (SELECT {QUOTE}, origin = 'fill' AS is_filled FROM ({cleaned("state", "known")}))
+            SELECT step + 1, (SELECT list(quote) FROM quote) FROM histories WHERE step < (SELECT max(step) FROM runs)
+        )
+    ),
+    later AS (SELECT step, unnest(quotes, recursive := true) FROM histories),
+    earlier AS (SELECT step + 1 AS step, {KEY}, row({MEASURES}, is_filled) AS old, nav AS old_nav FROM later)
+    SELECT run_no, {KEY}, if(old_nav IS NULL, 'insert', if(nav IS NULL, 'delete', 'update')) AS change_kind,
+           {MEASURES}, is_filled, old_nav
+    FROM later FULL JOIN earlier USING (step, {KEY}) JOIN runs USING (step)
+    WHERE row({MEASURES}, is_filled) IS DISTINCT FROM old
+"""
+
 _PENDING_INCREMENT = f"""
     sessions AS ({sessions_of("quote_history", "quote_batches")}),
     increment AS (SELECT * FROM ({newest_of("quote_batches")}) SEMI JOIN sessions USING (quote_date)),

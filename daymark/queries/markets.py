@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daymark.analytics import breadth, listings, neighbours, rankings, returns, summaries, trends
+from daymark.analytics import breadth, listings, momentum, neighbours, rankings, returns, summaries, trends
 from daymark.learning.factors import principal_factors
 from daymark.model import FUNDS, INDEX
 from daymark.operators.sessions import numbered_sessions
@@ -44,6 +44,11 @@ def adjust_for_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_splits(Warehouse.temporary(spark), *inputs)
 
 
+def backtest_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month by month, how five buckets from past winners to past losers went on to do against the benchmark."""
+    return momentum.backtest_momentum(*read_inputs(spark, data_dir, "quote_history", "corporate_actions"))
+
+
 def monthly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly open, high, low, close and volume."""
     return trends.monthly_bars(_history(spark, data_dir))

@@ -1,5 +1,6 @@
 """DuckDB statements of the price statistics."""
 
+from daymark.queries.history_sql import CLEAN_HISTORY
 from daymark.queries.master_sql import SELECT_GROWTH_FUNDS
 from daymark.queries.shared_sql import KEY, rounded_percent, sessions_of
 
@@ -194,8 +195,8 @@ MARKET_BREADTH = f"""
     )
 """
 
-ADJUST_FOR_SPLITS = f"""
-    WITH notices AS (
+_JUDGED_MOVES = f"""
+    notices AS (
         FROM (FROM corporate_actions QUALIFY notice_id = max(notice_id) OVER (PARTITION BY market, code, ex_date))
         WHERE status = 'announced' AND shares_before > 0 AND shares_after > 0
     ), shares AS (
@@ -214,8 +215,53 @@ ADJUST_FOR_SPLITS = f"""
                if(has_notice, if(fits, 'split', 'contradicted'), if(fits, 'none', 'unexplained')) AS verdict
         FROM noticed
     )
+"""
+
+CONFIRMED_SPLITS = f"""
+    WITH {_JUDGED_MOVES}
+    SELECT market, code, ex_date, shares_before, shares_after FROM notices JOIN judged USING (market, code)
+    WHERE verdict = 'split' AND ex_date > prev_date AND ex_date <= quote_date
+"""
+
+ADJUST_FOR_SPLITS = f"""
+    WITH {_JUDGED_MOVES}
     SELECT {KEY}, nav, ratio, verdict, coalesce(product(if(verdict = 'split', ratio, 1)) OVER later, 1) AS split_factor,
            nav / split_factor AS adjusted_nav, volume * split_factor AS adjusted_volume
     FROM judged
     WINDOW later AS (PARTITION BY market, code ORDER BY quote_date ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING)
 """
+
+BACKTEST_MOMENTUM = f"""
+    WITH sessions AS ({sessions_of("quote_history")}),
+    prices AS MATERIALIZED (
+        FROM (
+            SELECT {KEY}, adjusted_nav AS price FROM ({ADJUST_FOR_SPLITS})
+            UNION ALL SELECT {KEY}, nav FROM ({CLEAN_HISTORY}) WHERE market IN ('mf', 'idx') AND nav > 0
+        ) SEMI JOIN sessions USING (quote_date)
+    ),
+    periods AS (
+        SELECT *, lag(rebalance_date, 3) OVER in_order AS since, lead(rebalance_date) OVER in_order AS until
+        FROM (SELECT max(quote_date) AS rebalance_date FROM sessions GROUP BY year(quote_date), month(quote_date))
+        WINDOW in_order AS (ORDER BY rebalance_date) QUALIFY since < until
+    ),
+    held AS (
+        SELECT market, code, rebalance_date, bool_or(quote_date = rebalance_date) AS is_quoted,
+               arg_max(price, quote_date) FILTER (quote_date <= since) AS earlier,
+               arg_max(price, quote_date) FILTER (quote_date <= rebalance_date) AS present,
+               arg_max(price, quote_date) AS later
+        FROM prices JOIN periods ON quote_date <= until GROUP BY ALL
+    ),
+    members AS (
+        SELECT *, row_number() OVER (peers ORDER BY round(present / earlier, 9) DESC, code) - 1 AS place,
+               (5 * place // count(*) OVER peers + 1)::INTEGER AS bucket
+        FROM held WHERE market <> 'idx' AND is_quoted AND earlier IS NOT NULL
+        WINDOW peers AS (PARTITION BY market, rebalance_date)
+    )
+    SELECT *, product(growth) OVER (PARTITION BY market, bucket ORDER BY rebalance_date) AS wealth
+    FROM (
+        SELECT market, rebalance_date, bucket, count(*) AS member_count, avg(later / present) AS growth
+        FROM members GROUP BY ALL
+    ) LEFT JOIN (
+        SELECT rebalance_date, later / present AS index_growth FROM held WHERE market = 'idx' AND code = 'BROAD50'
+    ) USING (rebalance_date)
+"""

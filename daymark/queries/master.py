@@ -2,15 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daymark.analytics import coverage, listings, names
+from daymark.analytics import coverage, listings, names, summaries
 from daymark.model import INSTRUMENT
 from daymark.operators import master as rules
 from daymark.operators.cleaning import drop_zero_prices
 from daymark.operators.sessions import session_dates
-from daymark.plans import master, nightly
+from daymark.plans import master, nightly, transfer
 from daymark.sources import canonical
 from daymark.sources.inputs import read_input, read_inputs
 from daymark.sources.lists import FUND_LIST, NSE_LIST
+from daymark.storage.scratch import scratch_folder
 from daymark.storage.warehouse import Warehouse
 
 
@@ -91,6 +92,16 @@ def export_master_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return canonical.scan_canonical_csv(spark, path, canonical.MASTER).select(*INSTRUMENT, "csv_line")
 
 
+def restore_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Control totals per instrument of a warehouse that was rebuilt from a backup in canonical text."""
+    quotes, instruments, codes = read_inputs(spark, data_dir, "quote_history", "instruments", "derivative_codes")
+    backup, warehouse = scratch_folder(spark, "backup"), Warehouse.temporary(spark)
+    transfer.export_tables(backup, full=quotes, master=instruments, derivatives=codes)
+    transfer.restore_warehouse(warehouse, backup)
+    restored = warehouse.history, warehouse.calendar, warehouse.master, warehouse.pruned_master
+    return summaries.instrument_totals(*(table.read() for table in restored))
+
+
 def select_growth_funds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The master rows of open-ended growth funds."""
     return rules.select_growth_funds(read_input(spark, data_dir, "instruments"))

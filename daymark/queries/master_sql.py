@@ -1,7 +1,7 @@
 """DuckDB statements of the instrument master queries."""
 
 from daymark.queries.feeds_sql import FUND_HOUSES
-from daymark.queries.history_sql import NIGHTLY_STEPS
+from daymark.queries.history_sql import CLEAN_HISTORY, NIGHTLY_STEPS
 from daymark.queries.shared_sql import KEY, MASTER, day, sessions_of, split, upper
 
 
@@ -109,6 +109,22 @@ PRUNE_MASTER = f"""
     SELECT * FROM instruments ANTI JOIN ({_removals("instruments", "priced")}) USING (market, code)
 """
 
+RESTORE_WAREHOUSE = f"""
+    WITH {_PRICED},
+    listed AS (
+        SELECT tagged.*, if(kept.code IS NULL, 'pruned', 'kept') AS judged
+        FROM ({TAG_DERIVATIVES}) tagged LEFT JOIN ({PRUNE_MASTER}) kept USING (market, code)
+    ),
+    totals AS (
+        SELECT market, code, count(*) AS quotes, sum(nav)::DECIMAL(28,4) AS nav_sum, sum(volume)::BIGINT AS volume_sum,
+               min(seq) AS last_seq
+        FROM ({CLEAN_HISTORY}) LEFT JOIN sessions USING (quote_date) GROUP BY ALL
+    )
+    SELECT market, code, coalesce(judged, 'unlisted') AS status, inst_name, isin, inst_type, category,
+           coalesce(quotes, 0) AS quote_count, nav_sum, volume_sum, last_seq
+    FROM listed FULL JOIN totals USING (market, code)
+"""
+
 REMOVAL_AUDIT = f"""
     WITH {_PRICED}
     SELECT 'zero_price' AS reason, {KEY} FROM quote_history WHERE nav = 0

@@ -62,6 +62,12 @@ def fifo_lot_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse.temporary(spark).table("lots").replace(matched).drop("buy_price", "sell_price")
 
 
+def split_adjusted_lots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The return of every lot when share splits restate the quantity and cost of the open buys."""
+    inputs = read_inputs(spark, data_dir, "trades", "quote_history", "corporate_actions")
+    return portfolio.match_across_splits(Warehouse.temporary(spark), *inputs)
+
+
 def fifo_unmatched_quantities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The buys that are still open and the sells that exceeded the holding."""
     return lots.unmatched_quantities(lots.build_ledger(read_input(spark, data_dir, "trades")))

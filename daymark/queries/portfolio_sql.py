@@ -1,5 +1,6 @@
 """DuckDB statements of the portfolio queries."""
 
+from daymark.queries.markets_sql import CONFIRMED_SPLITS
 from daymark.queries.shared_sql import USABLE_TRADES, amount, cleaned, day, number, sessions_of, split
 
 _ANY_DATE = ("yyyy-MM-dd", "d-MMM-yyyy", "d-MMM-yy")
@@ -93,7 +94,7 @@ REPEATED_TRADES = """
 """
 
 
-def _lots(trades: str, keys: str) -> str:
+def _lots(trades: str, keys: str, kind: str = "DECIMAL(18,4)") -> str:
     """Defines ``used`` and ``lots``, the latter by joining overlapping stretches of cumulative quantity."""
     return f"""
         used AS ({trades}),
@@ -110,7 +111,7 @@ def _lots(trades: str, keys: str) -> str:
         lots AS (
             SELECT s.trade_id AS sell_id, b.trade_id AS buy_id, {keys}, s.trade_date AS sell_date,
                    b.trade_date AS buy_date,
-                   (least(hi, b.bought) - greatest(lo, b.bought - b.qty))::DECIMAL(18,4) AS qty,
+                   (least(hi, b.bought) - greatest(lo, b.bought - b.qty))::{kind} AS qty,
                    (s.price - b.price) * 100 / nullif(b.price, 0) AS return_pct,
                    b.price AS buy_price, s.price AS sell_price
             FROM sells s JOIN totals b USING ({keys})
@@ -124,6 +125,19 @@ _AMOUNTS = f"sum({amount('qty', 'buy_price')}) AS buy_amount, sum({amount('qty',
 
 FIFO_LOT_RETURNS = f"WITH {_LOTS} SELECT * EXCLUDE (buy_price, sell_price) FROM lots"
 
+SPLIT_ADJUSTED_LOTS = f"""
+    WITH weighted AS (
+        SELECT t.*, coalesce(product(if(ex_date > trade_date, shares_after, shares_before)), 1)::HUGEINT AS weight
+        FROM ({USABLE_TRADES}) t LEFT JOIN ({CONFIRMED_SPLITS}) USING (market, code) GROUP BY ALL
+    ),
+    {_lots("SELECT * REPLACE (qty::DECIMAL(38,4) * weight AS qty) FROM weighted", "market, code", "DOUBLE")}
+    SELECT sell_id, buy_id, lots.market, lots.code, sell_date, buy_date, lots.qty / s.weight AS qty,
+           b.weight / s.weight AS split_factor, buy_price / split_factor AS unit_cost,
+           (sell_price - unit_cost) * 100 / nullif(unit_cost, 0) AS return_pct
+    FROM lots JOIN weighted s ON s.trade_id = sell_id JOIN weighted b ON b.trade_id = buy_id
+    WHERE round(lots.qty * 20000) > s.weight
+"""
+
 FIFO_UNMATCHED_QUANTITIES = f"""
     WITH {_LOTS},
     matched AS (

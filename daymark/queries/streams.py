@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from daymark.sources.inputs import read_input, stream_input
 from daymark.storage.warehouse import Warehouse
-from daymark.streaming import boards, gate, quotes, trades
+from daymark.streaming import boards, gate, quotes, runs, trades
 
 
 def stream_refresh_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gap-filled history after all landed runs."""
-    return quotes.refresh_history(Warehouse.temporary(spark), *_batches_and_history(spark, data_dir))
+    return runs.refresh_history(Warehouse.temporary(spark), *_batches_and_history(spark, data_dir))
 
 
 def stream_convert_prices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """The canonical text format in which quotes and lists are exchanged with other systems.
 
-Files are comma-separated and have no header. Quotes spell a null as ``NULL``. The master quotes every
-value and leaves a null bare, which keeps it apart from empty text.
+Files are comma-separated and have no header. Quotes spell a null as ``NULL``. The lists quote every
+value and leave a null bare, which keeps it apart from empty text.
 """
 
 from collections.abc import Mapping, Sequence
@@ -15,15 +15,14 @@ from pyspark.sql import functions as F
 from daymark.functions.dates import ISO_DATE, parse_date
 from daymark.functions.fields import field
 from daymark.model import INSTRUMENT, MASTER_TYPES, MEASURES, QUOTE_COLUMNS, QUOTE_KEY, QUOTE_TYPES
-from daymark.sources.lines import file_name_part, number_in_reading_order, parsed_once, with_fields
+from daymark.sources.lines import file_name_part, parsed_once, with_fields
 from daymark.sources.prices import typed_measures
+from daymark.sources.records import SPLIT, read_records, running_total
+from daymark.storage.scratch import materialize
 
 NULL_TOKEN = "NULL"
-# A file is read back as one value, because a quoted field may hold a line break. This keeps it to some 30 MB.
-LINES_PER_FILE = 500_000
 
-# A line with its end, and a comma with the field after it. Possessive, so that nothing backtracks.
-_LINE = r'((?:[^"\n]++|"[^"]*+")*+)\n'
+# A comma with the field after it. Possessive, so that nothing backtracks.
 _FIELD = r',((?:"[^"]*+")++|[^,]*+)'
 
 
@@ -40,7 +39,7 @@ class Relation:
 QUOTES = Relation(QUOTE_TYPES, QUOTE_KEY, null_token=NULL_TOKEN)
 MASTER = Relation(MASTER_TYPES, INSTRUMENT, quote_all=True)
 CALENDAR = Relation({"seq": "bigint", "cal_date": "date"}, ["cal_date"])
-DERIVATIVES = Relation({"code": "string"}, ["code"])
+DERIVATIVES = Relation({"code": "string"}, ["code"], quote_all=True)
 
 
 def canonical_line(relation: Relation) -> Column:
@@ -55,28 +54,24 @@ def canonical_line(relation: Relation) -> Column:
     return F.concat_ws(",", *values)
 
 
-def export_canonical_csv(
-    rows: DataFrame, path: str, relation: Relation, lines_per_file: int = LINES_PER_FILE
-) -> None:
+def export_canonical_csv(rows: DataFrame, path: str, relation: Relation, lines_per_file: int | None = None) -> None:
     """Write a new folder at ``path``, with a subfolder per market if the relation has markets.
 
     Rows are sorted by key across the numbered files of a folder, which many tasks write at once.
     """
     folders = [name for name in relation.key if name == "market"]
     lines = rows.orderBy(*relation.key).select(*folders, canonical_line(relation).alias("line"))
-    lines.write.partitionBy(*folders).option("maxRecordsPerFile", lines_per_file).text(path)
+    lines.write.partitionBy(*folders).option("maxRecordsPerFile", lines_per_file or 0).text(path)
 
 
 def scan_canonical_csv(spark: SparkSession, path: str, relation: Relation) -> DataFrame:
-    """The typed rows of exported files under ``path``, each with its ``file_name`` and ``csv_line``.
+    """The typed rows of the files under ``path``, each with its ``csv_line`` and where ``read_records`` found that.
 
     Only a bare null token is null, and never in a key, so an instrument may be called ``NULL``. A malformed
-    line fails the job; files from outside go through ``validate_quote_lines`` instead.
+    line fails the job; files that may hold some go through ``validate_quote_lines`` instead.
     """
-    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
-    line = F.explode(F.regexp_extract_all("value", F.lit(_LINE)))
     fields = F.regexp_extract_all(F.concat(F.lit(","), "csv_line"), F.lit(_FIELD))
-    split = parsed_once(files.select("_metadata.file_name", line.alias("csv_line")).withColumn("fields", fields))
+    split = parsed_once(read_records(spark, path).withColumnRenamed("record", "csv_line").withColumn("fields", fields))
     is_whole = F.assert_true(F.size("fields") == len(relation.types), F.concat(F.lit("malformed line: "), "csv_line"))
     values = []
     for position, (name, kind) in enumerate(relation.types.items()):
@@ -84,17 +79,15 @@ def scan_canonical_csv(spark: SparkSession, path: str, relation: Relation) -> Da
         unquoted = F.replace(F.substring(text, 2, F.length(text) - 2), F.lit('""'), F.lit('"'))
         bare = text if name in relation.key else F.nullif(text, F.lit(relation.null_token))
         values.append(F.when(text.startswith('"'), unquoted).otherwise(bare).cast(kind).alias(name))
-    return split.where(is_whole.isNull()).select(*values, "file_name", "csv_line")
+    return split.where(is_whole.isNull()).select(*values, *SPLIT, "place", "csv_line")
 
 
 def number_exported_lines(exported: DataFrame) -> DataFrame:
     """Each scanned ``csv_line`` with its ``line_no`` within the market's folder."""
-    task_no, file_no = (
-        F.regexp_extract("file_name", r"part-(\d+)-.*c(\d+)\.txt", group).cast("int") for group in (1, 2)
-    )
-    lines = exported.select("market", task_no.alias("task_no"), file_no.alias("file_no"), "csv_line")
-    numbered = number_in_reading_order(lines, ["market", "task_no", "file_no"], line_no=["market"])
-    return numbered.select("market", "line_no", "csv_line")
+    files = (F.regexp_extract("file_path", r"part-(\d+)-[^/]*c(\d+)\.txt$", group).cast("int") for group in (1, 2))
+    lines = materialize(exported.select("market", *SPLIT, "place", "csv_line"), "lines")
+    numbered = running_total(lines, "lines_before", F.lit(1), "market", [*files, "split_start"])
+    return numbered.select("market", (F.col("lines_before") + 1).alias("line_no"), "csv_line")
 
 
 def validate_quote_lines(lines: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ _RUN = dict(run_no="bigint", landed_at="timestamp")
 INPUT_TYPES = {
     "quote_history": QUOTE_TYPES,
     "quote_batches": {**_RUN, **QUOTE_TYPES},
+    "run_markers": dict(run_no="bigint", row_count="bigint"),
     "instruments": MASTER_TYPES,
     "trades": TRADE_TYPES,
     "derivative_codes": dict(code="string"),

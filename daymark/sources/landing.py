@@ -22,7 +22,7 @@ from daymark.functions.text import decode_windows_1252
 from daymark.sources.inputs import INPUT_TYPES
 from daymark.sources.lines import file_name_part, number_in_reading_order
 from daymark.sources.lists import SCRIP_MEMBER
-from daymark.sources.zips import expand_archives
+from daymark.sources.zips import LARGE_ARCHIVE_BYTES, expand_archives
 from daymark.storage.files import Folder
 
 _ZIP = ".zip"
@@ -47,10 +47,12 @@ def read_whole_files(spark: SparkSession, path: str, name_pattern: str = "*") ->
     return files.select(F.monotonically_increasing_id().alias("file_id"), "_metadata.file_name", "content")
 
 
-def scan_zipped_feeds(spark: SparkSession, path: str, name_contains: str = "", suffix: str = "") -> DataFrame:
+def scan_zipped_feeds(
+    spark: SparkSession, path: str, name_contains: str = "", suffix: str = "", large_bytes: int = LARGE_ARCHIVE_BYTES
+) -> DataFrame:
     """The lines of the chosen members of the zip files under ``path``, as ``expand_archives`` gives them."""
     archives = read_whole_files(spark, path, f"*{_ZIP}").withColumnRenamed("content", "zip_bytes")
-    return expand_archives(archives, name_contains, suffix)
+    return expand_archives(archives, name_contains, suffix, large_bytes)
 
 
 def read_downloads(spark: SparkSession, folder: str, run_no: int) -> dict[str, DataFrame]:

@@ -1,34 +1,51 @@
-"""Zip archives, expanded into numbered lines on the executors."""
+"""Zip archives, expanded into numbered lines on the executors.
+
+A small archive is expanded by the task that reads it. Of a large one that task reads only the directory, and cuts
+out each member still compressed. The members are then spread over many tasks, which check and expand them.
+"""
 
 import io
 import lzma
+import struct
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import islice
+from typing import IO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-_EXPANDED = pa.schema(
-    [
-        ("file_id", pa.int64()),
-        ("file_name", pa.string()),
-        ("member_name", pa.string()),
-        ("line_no", pa.int64()),
-        ("raw_line", pa.string()),
-        ("error", pa.string()),
-    ]
-)
+from daymark.operators.skew import lookup
+from daymark.runtime import parallelism
+from daymark.storage.scratch import materialize
+
+# Beyond this size the members of an archive are worth a shuffle.
+LARGE_ARCHIVE_BYTES = 2**24
+
+_SOURCE = dict(file_id=pa.int64(), file_name=pa.string(), member_name=pa.string())
+_EXPANDED = pa.schema(dict(_SOURCE, line_no=pa.int64(), raw_line=pa.string(), error=pa.string()))
+# What the directory says about a member, under the names that ``zipfile.ZipInfo`` gives it.
+_ENTRY = dict.fromkeys(["compress_type", "compress_size", "file_size", "CRC"], pa.int64())
+_PACKED = pa.schema(dict(_SOURCE, packed=pa.binary(), **_ENTRY, error=pa.string()))
+
 _LINES_PER_BATCH = 20_000
+_MEMBERS_PER_BATCH = 16
+
+# The header before a member's data, of which only the lengths of the name and the extra field after it matter.
+_LOCAL_HEADER = struct.Struct("<26xHH")
 
 # What the standard library raises for cut, corrupt, encrypted and unsupported archives.
 _DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, RuntimeError, ValueError)
 
+_Choice = Callable[[str], bool]
+
 
-def expand_archives(archives: DataFrame, name_contains: str = "", suffix: str = "") -> DataFrame:
+def expand_archives(
+    archives: DataFrame, name_contains: str = "", suffix: str = "", large_bytes: int = LARGE_ARCHIVE_BYTES
+) -> DataFrame:
     """The lines of the chosen members of each archive (``file_id``, ``file_name``, ``zip_bytes``).
 
     A member is chosen if its path contains ``name_contains`` and ends in ``suffix``, the latter in any
@@ -36,18 +53,13 @@ def expand_archives(archives: DataFrame, name_contains: str = "", suffix: str =
     are decompressed as streams, so memory holds one batch of lines however large they are.
     """
 
-    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (
-            row
-            for batch in batches
-            for archive in zip(*batch.columns)
-            for row in _archive_rows(*(value.as_py() for value in archive), name_contains, suffix.lower())
-        )
-        while chunk := list(islice(rows, _LINES_PER_BATCH)):
-            yield pa.record_batch(list(zip(*chunk)), schema=_EXPANDED)
+    def is_chosen(name: str) -> bool:
+        return not name.endswith("/") and name_contains in name and name.lower().endswith(suffix.lower())
 
-    packed = archives.select("file_id", "file_name", "zip_bytes")
-    return packed.mapInArrow(expand, from_arrow_schema(_EXPANDED))
+    packed, is_large = archives.select("file_id", "file_name", "zip_bytes"), F.length("zip_bytes") > large_bytes
+    if packed.where(is_large).isEmpty():
+        return _expand_whole(packed, is_chosen)
+    return _expand_whole(packed.where(~is_large), is_chosen).union(_expand_by_member(packed.where(is_large), is_chosen))
 
 
 def member_lines(expanded: DataFrame) -> DataFrame:
@@ -58,28 +70,82 @@ def unreadable_archives(expanded: DataFrame) -> DataFrame:
     return expanded.where(F.col("error").isNotNull()).select("file_id", "file_name", "error")
 
 
-def _archive_rows(
-    file_id: int, file_name: str, zip_bytes: bytes, name_contains: str, suffix: str
-) -> Iterator[tuple]:
-    try:
-        archive = _open_verified(zip_bytes)
-    except _DAMAGE as error:
-        yield file_id, file_name, None, None, None, f"{type(error).__name__}: {error}"
-        return
-    for member in archive.infolist():
-        name = member.filename
-        if name.endswith("/") or name_contains not in name or not name.lower().endswith(suffix):
-            continue
-        with io.TextIOWrapper(archive.open(member), "utf-8", errors="replace", newline="\n") as text:
-            for line_no, line in enumerate(text, start=1):
-                yield file_id, file_name, name, line_no, line.removesuffix("\n").removesuffix("\r"), None
+def _expand_whole(archives: DataFrame, is_chosen: _Choice) -> DataFrame:
+    def expand(zip_bytes: bytes) -> Iterator[tuple]:
+        archive = zipfile.ZipFile(io.BytesIO(zip_bytes))
+        for member in archive.infolist():
+            _verify(archive.open(member))
+        for member in archive.infolist():
+            if is_chosen(member.filename):
+                yield from _lines(member.filename, archive.open(member))
+
+    return _flat_map(archives, expand, _EXPANDED, _LINES_PER_BATCH)
+
+
+def _expand_by_member(archives: DataFrame, is_chosen: _Choice) -> DataFrame:
+    def verify(*member) -> tuple:
+        _verify(_open_packed(*member))
+        return ()
+
+    def expand(name: str, *rest) -> Iterable[tuple]:
+        return _lines(name, _open_packed(name, *rest)) if is_chosen(name) else ()
+
+    def each_member(members: DataFrame, step: Callable[..., Iterable[tuple]]) -> DataFrame:
+        spread = members.repartition(parallelism(members.sparkSession), "file_id", "member_name")
+        return _flat_map(spread, step, _EXPANDED, _LINES_PER_BATCH)
 
+    cut = materialize(_flat_map(archives, _packed_members, _PACKED, _MEMBERS_PER_BATCH), "members")
+    errors = unreadable_archives(cut).union(unreadable_archives(each_member(member_lines(cut), verify)))
+    broken = materialize(errors.groupBy("file_id", "file_name").agg(F.min("error").alias("error")), "broken")
+    sound = lookup(member_lines(cut), broken.select("file_id"), ["file_id"], "left_anti")
+    return each_member(sound, expand).unionByName(broken, allowMissingColumns=True)
 
-def _open_verified(zip_bytes: bytes) -> zipfile.ZipFile:
-    """Open an archive and read every member to its end, which checks its checksum."""
+
+def _flat_map(rows: DataFrame, step: Callable[..., Iterable[tuple]], schema: pa.Schema, batch_rows: int) -> DataFrame:
+    """Give a step each row's values after its archive's id and name. Damage that it meets becomes an ``error`` row."""
+
+    def results(file_id: int, file_name: str, *values) -> Iterator[tuple]:
+        try:
+            for result in step(*values):
+                yield file_id, file_name, *result, None
+        except _DAMAGE as error:
+            yield file_id, file_name, *[None] * (len(schema) - 3), f"{type(error).__name__}: {error}"
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        given = ([value.as_py() for value in row] for batch in batches for row in zip(*batch.columns))
+        produced = (result for row in given for result in results(*row))
+        while chunk := list(islice(produced, batch_rows)):
+            yield pa.record_batch(list(zip(*chunk)), schema=schema)
+
+    return rows.mapInArrow(run, from_arrow_schema(schema))
+
+
+def _packed_members(zip_bytes: bytes) -> Iterator[tuple]:
     archive = zipfile.ZipFile(io.BytesIO(zip_bytes))
     for member in archive.infolist():
-        with archive.open(member) as content:
-            while content.read(2**20):
-                pass
-    return archive
+        # Opening decompresses nothing, but checks the member's header against the directory.
+        archive.open(member).close()
+        header = member.header_offset
+        start = header + _LOCAL_HEADER.size + sum(_LOCAL_HEADER.unpack_from(zip_bytes, header))
+        packed = zip_bytes[start : start + member.compress_size]
+        yield member.filename, packed, *(getattr(member, field) for field in _ENTRY)
+
+
+def _open_packed(name: str, packed: bytes, *entry: int) -> IO[bytes]:
+    member = zipfile.ZipInfo(name)
+    for field, value in zip(_ENTRY, entry):
+        setattr(member, field, value)
+    return zipfile.ZipExtFile(io.BytesIO(packed), "r", member)
+
+
+def _verify(content: IO[bytes]) -> None:
+    """Read a member to its end, which checks its checksum."""
+    with content:
+        while content.read(2**20):
+            pass
+
+
+def _lines(name: str, content: IO[bytes]) -> Iterator[tuple]:
+    with io.TextIOWrapper(content, "utf-8", errors="replace", newline="\n") as text:
+        for line_no, line in enumerate(text, start=1):
+            yield name, line_no, line.removesuffix("\n").removesuffix("\r")

@@ -30,6 +30,16 @@ class Folder:
         names = (entries[index].getPath().getName() for index in range(len(entries)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def highest_number(self, subfolder: str) -> int:
+        """The number of the last of a subfolder's files ``1.json``, ``2.json`` and so on; 0 without any."""
+        reached, step = 0, 1
+        while step:
+            if self.exists(f"{subfolder}/{reached + step}.json"):
+                reached, step = reached + step, step * 2
+            else:
+                step //= 2
+        return reached
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._child(name))
         try:

@@ -30,7 +30,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the scratch folders that this thread makes within a block, so that a long job does not pile them up."""
+    """Remove the scratch folders that a block and its concurrent steps make, so that they do not pile up."""
     made: list[TemporaryFolder] = []
     outer = _made_in_scope.set(made)
     try:

@@ -9,61 +9,64 @@ table. Readers follow the newest commit, so they see a write whole or not at all
 import json
 import logging
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
-from typing import NamedTuple
+from functools import reduce
+from operator import or_
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daymark.functions.dates import date_literal
+from daymark.functions.dates import date_literal, is_on
 from daymark.model import ddl
 from daymark.runtime import no_rows
 from daymark.storage.files import Folder
+from daymark.storage.layout import EMPTY_FOLDER_VALUE, MarketDay, Part, clustered, count_days
 
 _log = logging.getLogger(__name__)
 
-_EMPTY_PARTITION_VALUE = "__HIVE_DEFAULT_PARTITION__"
 _WRITE = "data/write_id=w"
 
 
-class Part(NamedTuple):
-    """One partition of a dated table."""
-
-    market: str
-    year: int
-
-
 @dataclass(frozen=True)
 class _Commit:
     version: int = 0
     columns: dict[str, str] = field(default_factory=dict)
     folders: list[str] = field(default_factory=list)
     labels: list[str] = field(default_factory=list)
+    merged_days: list[tuple[str, str]] | None = None
 
 
 class Table:
     """A stored table. If ``dated_by`` names a column, it is split into parts by market and that date's year.
 
+    A table that takes merges is split ``by_month`` as well, since a merge rewrites each part that it touches.
     A write can carry *labels*, such as a run number. They are committed together with the rows, so a
-    restarted job can ask the table which work it already holds. Writes return the table as they left it.
+    restarted job can ask the table which work it already holds.
     A table whose ``columns`` are given, as name and type, reads as empty until it is first written.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, dated_by: str | None = None, columns: dict[str, str] | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        dated_by: str | None = None,
+        columns: dict[str, str] | None = None,
+        by_month: bool = False,
     ):
         self.spark = spark
         self._columns = columns or {}
         self.dated_by = dated_by
+        self._levels = Part._fields if by_month else Part._fields[:-1]
         self._folder = Folder(spark, path)
         self.path = self._folder.path
 
     def version(self) -> int:
         """The number of commits so far."""
-        return max((int(name.removesuffix(".json")) for name in self._folder.names("commits")), default=0)
+        return self._folder.highest_number("commits")
 
     def exists(self) -> bool:
         return self.version() > 0
@@ -72,8 +75,18 @@ class Table:
         return self._commit().labels
 
     def parts(self, written_after: int = 0) -> set[Part]:
-        """The parts that hold rows, or only those written since an earlier version."""
-        return set(map(_part_in, set(self._commit().folders) - set(self._commit(written_after).folders)))
+        """The parts that hold rows, or only those written or emptied since an earlier version."""
+        return set(map(_part_in, set(self._commit().folders) ^ set(self._commit(written_after).folders)))
+
+    def years(self, written_after: int = 0) -> set[Part]:
+        return {part.whole_year for part in self.parts(written_after)}
+
+    def merged_days(self, after: int) -> set[MarketDay] | None:
+        """The days on which rows can differ from an earlier version; None unless only merges came since."""
+        commits = [self._commit(version + 1) for version in range(after, self.version())]
+        if any(commit.merged_days is None for commit in commits):
+            return None
+        return {(market, date.fromisoformat(day)) for commit in commits for market, day in commit.merged_days}
 
     def read(
         self,
@@ -84,7 +97,8 @@ class Table:
     ) -> DataFrame:
         """The table as it is now; later writes don't show in the result.
 
-        A dated table can be narrowed to chosen parts, a market and a range of dates. Other folders are not touched.
+        A dated table can be narrowed to chosen months or years, a market and a range of dates. Other folders are not
+        touched.
         """
         commit = self._commit()
         if not commit.columns:
@@ -93,39 +107,58 @@ class Table:
             return self._scan(commit.folders, commit.columns)
 
         def is_wanted(part: Part) -> bool:
-            is_chosen = (parts is None or part in parts) and market in (None, part.market)
-            return is_chosen and since.year <= part.year <= until.year
+            return market in (None, part.market) and part.overlaps(since, until)
 
-        rows = self._scan([name for name in commit.folders if is_wanted(_part_in(name))], commit.columns)
+        chosen = commit.folders if parts is None else _folders_in(commit, parts)
+        rows = self._scan([name for name in chosen if is_wanted(_part_in(name))], commit.columns)
         if since > date.min:
             rows = rows.where(F.col(self.dated_by) >= date_literal(since))
         return rows.where(F.col(self.dated_by) <= date_literal(until)) if until < date.max else rows
 
+    def read_days(self, days: Collection[MarketDay]) -> DataFrame:
+        """The rows on some of the markets' days. Other folders are not touched, and other files are skipped."""
+        tests = (
+            (F.col("market") == name) & is_on([day for market, day in days if market == name], self.dated_by)
+            for name in sorted({market for market, _ in days})
+        )
+        return self.read(_months_of(days)).where(reduce(or_, tests, F.lit(False)))
+
     def declare(self, columns: dict[str, str]) -> None:
         """Start the table empty, with columns given as name and type, unless it exists."""
         if not self.exists():
             self._publish(_Commit(1, columns))
 
-    def create(self, rows: DataFrame) -> None:
+    def create(self, rows: DataFrame, expected: Counter[MarketDay] | None = None) -> None:
         """Start the table with ``rows`` unless it exists."""
         if not self.exists():
-            self.replace(rows)
+            self.overwrite(rows, expected=expected)
 
-    def replace(self, rows: DataFrame, labels: Sequence[str] = ()) -> DataFrame:
-        return self._write(rows, self._commit(), [], labels)
+    def overwrite(
+        self, rows: DataFrame, labels: Sequence[str] = (), expected: Counter[MarketDay] | None = None
+    ) -> None:
+        """Make ``rows`` the whole table. Counts ``expected`` on each day let large parts be cut by date."""
+        self._write(rows, self._commit(), [], labels, expected)
+
+    def replace(
+        self, rows: DataFrame, labels: Sequence[str] = (), expected: Counter[MarketDay] | None = None
+    ) -> DataFrame:
+        """Overwrite the table and read it back."""
+        self.overwrite(rows, labels, expected)
+        return self.read()
 
-    def replace_parts(self, rows: DataFrame, parts: Collection[Part], labels: Sequence[str] = ()) -> DataFrame:
+    def replace_parts(self, rows: DataFrame, parts: Collection[Part], labels: Sequence[str] = ()) -> None:
         """Make ``rows`` the whole content of the chosen parts."""
         parent = self._commit()
-        return self._write(rows, parent, [name for name in parent.folders if _part_in(name) not in parts], labels)
+        self._write(rows, parent, sorted(set(parent.folders) - set(_folders_in(parent, parts))), labels)
 
-    def append(self, rows: DataFrame, labels: Sequence[str] = ()) -> DataFrame:
+    def append(self, rows: DataFrame, labels: Sequence[str] = ()) -> None:
         parent = self._commit()
-        return self._write(rows, parent, parent.folders, labels)
+        self._write(rows, parent, parent.folders, labels)
 
-    def append_once(self, rows: DataFrame, label: str) -> DataFrame:
+    def append_once(self, rows: DataFrame, label: str) -> None:
         """Add ``rows`` unless a write with this label is already in the table."""
-        return self.read() if label in self.labels() else self.append(rows, [label])
+        if label not in self.labels():
+            self.append(rows, [label])
 
     def put(self, rows: DataFrame, key: str) -> DataFrame:
         """Add ``rows`` in place of any that were put under the same ``key``, and return just the added ones."""
@@ -137,20 +170,20 @@ class Table:
 
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], labels: Sequence[str] = ()
-    ) -> DataFrame:
+    ) -> None:
         """Store ``combine(stored, changes)`` in place of ``stored``.
 
-        In a dated table ``stored`` is just the parts in which ``changes`` has rows. The others are neither
-        read nor written.
+        In a dated table ``stored`` is just the parts in which ``changes`` has rows, and ``combine`` may alter only
+        the days of those rows. Other parts are neither read nor written, and without changes nothing is.
         """
-        parent = self._commit()
-        touched = parent.folders
-        if self.dated_by and touched:
-            parts = set(changes.select("market", F.year(self.dated_by)).distinct().collect())
-            touched = [name for name in touched if _part_in(name) in parts]
+        parent, days = self._commit(), count_days(changes, self.dated_by) if self.dated_by else None
+        if self.dated_by and not days:
+            return
+        touched = _folders_in(parent, _months_of(days)) if days else parent.folders
         stored = self._scan(touched, parent.columns or dict(changes.dtypes))
-        untouched = [name for name in parent.folders if name not in touched]
-        return self._write(combine(stored, changes), parent, untouched, labels)
+        expected = days | count_days(stored, self.dated_by) if days and touched else days
+        untouched = sorted(set(parent.folders) - set(touched))
+        self._write(combine(stored, changes), parent, untouched, labels, expected, days)
 
     def superseded(self) -> list[str]:
         """Paths of data folders that the table no longer uses: replaced ones and unfinished writes."""
@@ -171,32 +204,34 @@ class Table:
         self._folder.publish_text(f"commits/{commit.version}.json", json.dumps(asdict(commit)))
         _log.info("committed version %d of %s", commit.version, self.path)
 
-    def _write(self, rows: DataFrame, parent: _Commit, kept: list[str], labels: Sequence[str]) -> DataFrame:
-        folders = [*kept, *self._store(rows)]
-        commit = _Commit(parent.version + 1, dict(rows.dtypes), folders, [*parent.labels, *labels])
-        self._publish(commit)
-        return self._scan(commit.folders, commit.columns)
-
-    def _store(self, rows: DataFrame, prefix: str = _WRITE) -> list[str]:
+    def _write(
+        self,
+        rows: DataFrame,
+        parent: _Commit,
+        kept: list[str],
+        labels: Sequence[str],
+        expected: Counter[MarketDay] | None = None,
+        merged_days: Collection[MarketDay] | None = None,
+    ) -> None:
+        folders = [*kept, *self._store(rows, expected=expected)]
+        days = merged_days and [(market, day.isoformat()) for market, day in sorted(merged_days)]
+        self._publish(_Commit(parent.version + 1, dict(rows.dtypes), folders, [*parent.labels, *labels], days))
+
+    def _store(self, rows: DataFrame, prefix: str = _WRITE, expected: Counter[MarketDay] | None = None) -> list[str]:
         """Write rows to new folders and return their names.
 
-        Dated rows are range-partitioned and sorted. A small part is then one file, a large one is written by many
-        tasks, and each file covers few dates, so that a filter on recent days skips nearly all of a year.
+        A small part becomes one file. A large one is written by many tasks, and each file covers few dates, so that
+        a filter on some days skips nearly all of it.
         """
         folder = f"{prefix}{uuid.uuid4().hex}"
         if not self.dated_by:
             rows.write.parquet(f"{self.path}/{folder}")
             return [folder]
-        is_reserved = F.col("market") == _EMPTY_PARTITION_VALUE
-        refusal = F.raise_error(f"a market called {_EMPTY_PARTITION_VALUE} would be read back as empty")
-        within_part = [self.dated_by, *({"code"} & set(rows.columns))]
-        clustered = (
-            rows.repartitionByRange("market", *within_part)
-            .withColumn("year", F.when(is_reserved, refusal).otherwise(F.year(self.dated_by)))
-            .sortWithinPartitions("market", "year", *within_part)
-        )
-        clustered.write.partitionBy("market", "year").parquet(f"{self.path}/{folder}")
-        return [year for market in self._children(folder) for year in self._children(market)]
+        clustered(rows, self.dated_by, expected).write.partitionBy(*self._levels).parquet(f"{self.path}/{folder}")
+        folders = [folder]
+        for _ in self._levels:
+            folders = [child for name in folders for child in self._children(name)]
+        return folders
 
     def _children(self, folder: str) -> list[str]:
         return [f"{folder}/{name}" for name in self._folder.names(folder)]
@@ -213,5 +248,13 @@ class Table:
 
 
 def _part_in(folder: str) -> Part:
-    market, year = (unquote(level.split("=", 1)[1]) for level in folder.split("/")[-2:])
-    return Part("" if market == _EMPTY_PARTITION_VALUE else market, int(year))
+    market, *numbers = (unquote(level.split("=", 1)[1]) for level in folder.split("/")[2:])
+    return Part("" if market == EMPTY_FOLDER_VALUE else market, *map(int, numbers))
+
+
+def _folders_in(commit: _Commit, parts: Collection[Part]) -> list[str]:
+    return [name for name in commit.folders if (part := _part_in(name)) in parts or part.whole_year in parts]
+
+
+def _months_of(days: Collection[MarketDay]) -> set[Part]:
+    return {Part.month_of(market, day) for market, day in days}

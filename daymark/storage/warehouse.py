@@ -6,7 +6,14 @@ from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
-from daymark.model import HOUSE_TYPES, MASTER_TYPES, PROCESSED_QUOTE_TYPES, RUN_QUOTE_TYPES, TRADE_TYPES
+from daymark.model import (
+    HISTORY_CHANGE_TYPES,
+    HOUSE_TYPES,
+    MASTER_TYPES,
+    PROCESSED_QUOTE_TYPES,
+    RUN_QUOTE_TYPES,
+    TRADE_TYPES,
+)
 from daymark.storage.files import Folder
 from daymark.storage.scratch import scratch_folder
 from daymark.storage.tables import Table
@@ -27,6 +34,9 @@ class Warehouse:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def name_of(self, table: Table) -> str:
+        return table.path.removeprefix(self.path(""))
+
     def table(self, name: str, dated_by: str | None = None, columns: dict[str, str] | None = None) -> Table:
         return Table(self.spark, self.path(name), dated_by, columns)
 
@@ -34,6 +44,10 @@ class Warehouse:
         """A table of quotes, split by market and year."""
         return self.table(name, "quote_date", columns)
 
+    def monthly_quotes(self, name: str, columns: dict[str, str] | None = None) -> Table:
+        """A table of quotes that takes merges, split by market, year and month."""
+        return Table(self.spark, self.path(name), "quote_date", columns, by_month=True)
+
     def quarantine(self, name: str) -> Table:
         """Input that a job refused, with its original text and the reason."""
         return self.table(f"quarantine/{name}")
@@ -59,12 +73,12 @@ class Warehouse:
     @property
     def raw_archive(self) -> Table:
         """Every observed quote in its newest version, on sessions or not."""
-        return self.quotes("archive/raw", RUN_QUOTE_TYPES)
+        return self.monthly_quotes("archive/raw", RUN_QUOTE_TYPES)
 
     @property
     def processed_archive(self) -> Table:
-        """Observed quotes plus fills for missed sessions, each with its ``origin``."""
-        return self.quotes("archive/processed", PROCESSED_QUOTE_TYPES)
+        """Observed quotes plus fills for missed sessions, each with its ``origin`` and the run that sent it."""
+        return self.monthly_quotes("archive/processed", PROCESSED_QUOTE_TYPES)
 
     @property
     def increment(self) -> Table:
@@ -89,7 +103,22 @@ class Warehouse:
     @property
     def history(self) -> Table:
         """The price history that reports read."""
-        return self.quotes("history")
+        return self.monthly_quotes("history")
+
+    @property
+    def history_changes(self) -> Table:
+        """Every insert, update and delete in the history since it was first built, for tables that depend on it."""
+        return self.table("history_changes", columns=HISTORY_CHANGE_TYPES)
+
+    @property
+    def scale_jumps(self) -> Table:
+        """The decimal shifts that are repaired in the history."""
+        return self.report("scale_jumps")
+
+    @property
+    def outranked_quotes(self) -> Table:
+        """The quotes that came too late to count, each beside the ``stored`` one that beat it."""
+        return self.report("outranked_quotes")
 
     @property
     def zero_prices(self) -> Table:

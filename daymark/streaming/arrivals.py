@@ -10,7 +10,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from daymark.functions.dates import is_on
 from daymark.storage.scratch import scratch_scope
 from daymark.storage.tables import Table
 from daymark.storage.warehouse import Warehouse
@@ -48,6 +47,5 @@ def dates_in(rows: DataFrame) -> set[date]:
 
 
 def rows_on(table: Table, dates: Collection[date]) -> DataFrame:
-    """The rows of a quote table on ``dates``, without touching other years."""
-    years = {day.year for day in dates}
-    return table.read({part for part in table.parts() if part.year in years}).where(is_on(dates))
+    """The rows of a quote table on ``dates``, without touching other months."""
+    return table.read_days({(part.market, day) for part in table.years() for day in dates})

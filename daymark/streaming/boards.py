@@ -28,7 +28,7 @@ _ALERT_TYPES = {"code": "string", "quote_date": "date", "nav": PRICE, "prev_date
 
 def weekly_bars(warehouse: Warehouse, batches: DataFrame) -> DataFrame:
     """Keep a bar per instrument and week. A correction reopens its week however late it comes."""
-    current, bars = warehouse.quotes("live/bars/quotes"), warehouse.table("live/bars/weekly", "week_start")
+    current, bars = warehouse.monthly_quotes("live/bars/quotes"), warehouse.table("live/bars/weekly", "week_start")
     current.declare(RUN_QUOTE_TYPES)
     bars.declare(dict(trends.weekly_bars(current.read()).dtypes))
     bar_key = [*INSTRUMENT, "week_start"]
@@ -106,7 +106,7 @@ class _CurrentQuotes:
 
     def __init__(self, warehouse: Warehouse, name: str, history: DataFrame):
         self._history = before_any_run(history)
-        self._streamed = warehouse.quotes(f"{name}/quotes")
+        self._streamed = warehouse.monthly_quotes(f"{name}/quotes")
         self._streamed.declare(RUN_QUOTE_TYPES)
         self._sessions = warehouse.table(f"{name}/sessions")
         self._sessions.create(session_dates(history))

@@ -19,20 +19,20 @@ def session_gate(warehouse: Warehouse, batches: DataFrame, history: DataFrame) -
     Each key has the ``first_run`` that sent it and its ``released_run``, which is null while it is held.
     """
     index_dates, held = warehouse.table("live/gate/index_dates"), warehouse.table("live/gate/held")
-    released = warehouse.quotes("live/gate/released")
+    released = warehouse.monthly_quotes("live/gate/released")
     held.declare(_GATE_TYPES)
     released.declare(_GATE_TYPES)
     is_index, is_released = F.col("market") == INDEX, F.col("released_run").isNotNull()
 
     def apply(rows: DataFrame, _: str) -> None:
         sent = rows.select(*QUOTE_KEY, F.col("run_no").alias("first_run"))
-        streamed_sessions = index_dates.merge(
+        index_dates.merge(
             sent.where(is_index).select("quote_date", "first_run"), lambda known, new: _earliest(known.union(new))
         )
         # An older run can land late, so the released keys of the arriving dates are decided again.
         earlier = held.read().union(rows_on(released, dates_in(rows))).drop("released_run")
         keys = _earliest(sent.where(~is_index).union(earlier))
-        decided = materialize(_with_released_run(keys, session_dates(history), streamed_sessions), "gate")
+        decided = materialize(_with_released_run(keys, session_dates(history), index_dates.read()), "gate")
         # In this order, so that a stop in between cannot lose a key.
         released.merge(decided.where(is_released), upsert_history)
         held.replace(decided.where(~is_released))

@@ -4,11 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daymark.model import MEASURES, QUOTE_COLUMNS, QUOTE_KEY, QUOTE_TYPES, RUN_QUOTE_TYPES
-from daymark.operators.gaps import marking_fills
 from daymark.operators.revisions import upsert_newest, with_run
-from daymark.operators.sessions import session_dates
-from daymark.plans.archive import first_load
-from daymark.plans.loads import load_runs
 from daymark.runtime import cached, concurrently
 from daymark.sources.lists import ingest_fund_master
 from daymark.sources.prices import accepted_quotes, parse_price_lines, rejected_lines
@@ -16,19 +12,9 @@ from daymark.storage.warehouse import Warehouse
 from daymark.streaming.arrivals import dates_in, process_arrivals, rows_on
 
 
-def refresh_history(warehouse: Warehouse, batches: DataFrame, history: DataFrame) -> DataFrame:
-    """Apply streamed runs, which arrive whole and in order, to archives that start as ``history``.
-
-    The calendar and the cleaned history follow after each arrival.
-    """
-    first_load(warehouse, history, session_dates(history))
-    process_arrivals(warehouse, "refresh_history", batches, lambda rows, _: load_runs(warehouse, rows))
-    return marking_fills(warehouse.processed_archive.read())
-
-
 def convert_prices(warehouse: Warehouse, price_lines: DataFrame, list_lines: DataFrame) -> DataFrame:
     """Convert streamed lines and keep the newest version of every quote, whatever order runs land in."""
-    table, quarantine = warehouse.quotes("live/converted"), warehouse.quarantine("price_lines/streamed")
+    table, quarantine = warehouse.monthly_quotes("live/converted"), warehouse.quarantine("price_lines/streamed")
     table.declare(RUN_QUOTE_TYPES)
     funds = ingest_fund_master(list_lines)
 
@@ -50,7 +36,7 @@ def distinct_quotes(warehouse: Warehouse, batches: DataFrame) -> DataFrame:
     Copies collapse within the arrival before any shuffle, and the output itself is the memory of what has
     been seen, so a copy is recognised however late it comes.
     """
-    table = warehouse.quotes("live/distinct")
+    table = warehouse.monthly_quotes("live/distinct")
     table.declare(QUOTE_TYPES)
 
     def as_values(quotes: DataFrame) -> DataFrame:

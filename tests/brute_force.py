@@ -40,6 +40,39 @@ def match_with_a_queue(trades: dict[tuple, list[dict]]) -> pa.Table:
     return pa.Table.from_pylist(matches)
 
 
+def restate_a_queue(trades: dict[tuple, list[dict]], splits: list[dict]) -> tuple[pa.Table, pa.Table]:
+    """The matched and the open lots, with each split restating the open ones in exact fractions."""
+    matches, still_open = [], []
+
+    def restated(lot: dict, qty: Fraction) -> dict:
+        unit_cost = Fraction(lot["price"]) / lot["factor"]
+        basis = dict(qty=float(qty), split_factor=float(lot["factor"]), unit_cost=float(unit_cost))
+        return dict(buy_date=lot["trade_date"]) | basis
+
+    for (market, code), sequence in trades.items():
+        lots, own = [], [split for split in splits if (split["market"], split["code"]) == (market, code)]
+        for event in sorted(own + sequence, key=lambda event: event.get("ex_date") or event["trade_date"]):
+            if "ex_date" in event:
+                ratio = Fraction(event["shares_after"], event["shares_before"])
+                lots = [lot | dict(qty=lot["qty"] * ratio, factor=lot["factor"] * ratio) for lot in lots]
+                continue
+            wanted = Fraction(event["qty"])
+            if event["side"] == "Buy":
+                lots.append(event | dict(qty=wanted, factor=1))
+            while event["side"] == "Sell" and wanted and lots:
+                lot, qty = lots[0], min(lots[0]["qty"], wanted)
+                cost = Fraction(lot["price"]) / lot["factor"]
+                gain = float((Fraction(event["price"]) - cost) * 100 / cost) if cost else None
+                if qty > Fraction(1, 20_000):
+                    ids = dict(sell_id=event["trade_id"], buy_id=lot["trade_id"], market=market, code=code)
+                    matches.append(ids | dict(sell_date=event["trade_date"], **restated(lot, qty), return_pct=gain))
+                lot["qty"], wanted = lot["qty"] - qty, wanted - qty
+                lots = lots if lot["qty"] else lots[1:]
+        for lot in lots:
+            still_open.append(dict(buy_id=lot["trade_id"], market=market, code=code) | restated(lot, lot["qty"]))
+    return pa.Table.from_pylist(matches), pa.Table.from_pylist(still_open)
+
+
 def carry_average_cost(trades: dict[tuple, list[dict]]) -> pa.Table:
     rows = []
     for (market, code), sequence in trades.items():

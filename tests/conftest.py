@@ -1,7 +1,10 @@
 import os
+import shutil
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager, suppress
 from itertools import count
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -11,7 +14,7 @@ from daymark.operators.skew import BROADCAST_BYTES, HOT_KEY_ROWS
 from daymark.storage.files import Folder
 from daymark.storage.warehouse import Warehouse
 from tests.awkward import awkward_tables
-from tests.support import write_inputs
+from tests.support import stored_rows, write_inputs
 
 
 @pytest.fixture(scope="session")
@@ -106,3 +109,38 @@ def stop_after_commit(monkeypatch: pytest.MonkeyPatch) -> Callable:
             yield state
 
     return stop
+
+
+@pytest.fixture
+def survives_any_stop(spark: SparkSession, tmp_path, monkeypatch: pytest.MonkeyPatch) -> Callable:
+    """A check that runs a job, and then again on each state in which a stop after one of its commits would leave it.
+
+    The chosen tables must end alike. A state is a copy of the warehouse without the later commit files.
+    """
+
+    def check(warehouse: Warehouse, job: Callable[[Warehouse], object], *tables: str) -> None:
+        commits, publish = [], Folder.publish_text
+
+        def publish_and_note(folder: Folder, name: str, text: str) -> None:
+            commits.append(Path(folder.path, name))
+            publish(folder, name, text)
+
+        def stopped_after(number: int) -> Warehouse:
+            def later_commits(folder: str, _: list[str]) -> list[str]:
+                return [path.name for path in commits[number:] if path.parent == Path(folder)]
+
+            return Warehouse(spark, shutil.copytree(warehouse.root, tmp_path / f"stop-{number}", ignore=later_commits))
+
+        with monkeypatch.context() as patch:
+            patch.setattr(Folder, "publish_text", publish_and_note)
+            job(warehouse)
+        copies = [stopped_after(number + 1) for number in range(len(commits))]
+        with ThreadPoolExecutor(4) as pool:
+            list(pool.map(job, copies))
+        for name in tables:
+            expected = stored_rows(getattr(warehouse, name))
+            assert expected, f"the job must leave something in {name}"
+            for copy in copies:
+                assert stored_rows(getattr(copy, name)) == expected, f"{name} of {copy.root}"
+
+    return check

@@ -15,8 +15,10 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from daymark.model import MASTER_TYPES, QUOTE_TYPES, RUN_QUOTE_TYPES, TRADE_TYPES
+from daymark.plans.nightly import Delivery
 from daymark.queries.catalog import all_queries
 from daymark.sources.inputs import INPUT_TYPES
+from daymark.storage.tables import Table
 
 QUERIES = all_queries()
 
@@ -80,6 +82,31 @@ def trades_of(spark: SparkSession, *deals: tuple) -> DataFrame:
     return frame(spark, TRADE_TYPES, rows)
 
 
+def price_lines(spark: SparkSession, run_no: int, *quotes: tuple) -> DataFrame:
+    """Made-up lines of a run for quotes in January 2018, each given as market, code, day and close."""
+    layouts = {
+        "idx": "{},{}-01-2018,1,1,1,{},x,x,5",
+        "nse": "{0},EQ,1,1,1,{2},1,x,0,x,{1}-JAN-2018",
+        "mf": "{0};Name;{2};;;{1}-Jan-2018",
+    }
+    rows = [(n, run_no, None, market, "f", layouts[market].format(*rest)) for n, (market, *rest) in enumerate(quotes)]
+    return frame(spark, INPUT_TYPES["price_lines"], rows)
+
+
+def delivery_of(spark: SparkSession, lines: DataFrame) -> Delivery:
+    names = ("list_lines", "broker_lines", "house_pages", "derivative_codes")
+    return Delivery(lines, *(frame(spark, INPUT_TYPES[name], []) for name in names))
+
+
+def stored_rows(table: Table) -> Counter:
+    """A table's rows with the folders of their part, read without a Spark job so that many tables compare quickly."""
+    found = Counter()
+    for name in table.read().inputFiles() if table.exists() else []:
+        part = tuple(name.split("/write_id=")[1].split("/")[1:-1])
+        found.update((part, str(row)) for row in pq.ParquetFile(name.removeprefix("file://")).read().to_pylist())
+    return found
+
+
 def values(rows: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, with decimals as floats and dates of January 2018 as day numbers."""
 
@@ -109,7 +136,8 @@ def run_sql(sql: str, folder: str, **tables: pa.Table) -> pa.Table:
         for name, rows in tables.items():
             connection.from_arrow(rows).create(name)
         for name in INPUT_TYPES.keys() - tables.keys():
-            connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+            if (path := Path(folder, f"{name}.parquet")).exists():
+                connection.read_parquet(str(path)).create_view(name)
         return connection.sql(sql).to_arrow_table()
 
 

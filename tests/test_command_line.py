@@ -7,6 +7,8 @@ import pytest
 from daymark.cli import main
 from daymark.sources.canonical import CALENDAR, scan_canonical_csv
 from daymark.sources.landing import read_text_lines
+from daymark.storage.layout import Part
+from daymark.storage.warehouse import Warehouse
 from tests.awkward import zipped
 from tests.support import QUERIES, assert_same, day, run_sql, sql_of, values
 
@@ -56,7 +58,7 @@ def land(spark, warehouse, tmp_path):
     return landed
 
 
-def test_two_nights_and_a_replay_from_downloads_to_exports(spark, warehouse, tmp_path, land):
+def test_two_nights_and_a_replay_from_downloads_to_exports(spark, warehouse, tmp_path, land, capsys):
     folders = land(1, DOWNLOADS)
     run("nightly", *folders)
     run("export", *folders[2:], "--output", tmp_path / "export")
@@ -75,6 +77,15 @@ def test_two_nights_and_a_replay_from_downloads_to_exports(spark, warehouse, tmp
     assert values(warehouse.report("assets").read(), "channel", "market_value") == [("upstox", -48), ("watch", 60)]
     assert values(warehouse.quarantine("price_lines/all").read(), "file_name") == [("nse.23.zip",)]
 
+    run("restore", "--backup", tmp_path / "export", "--warehouse", tmp_path / "restored")
+    restored = Warehouse(spark, tmp_path / "restored")
+    assert values(restored.history.read().drop("origin")) == values(warehouse.history.read().drop("origin"))
+    assert values(restored.pruned_master.read()) == values(warehouse.pruned_master.read())
+    capsys.readouterr()
+    run("list-loads", *folders[2:])
+    listed = [line.split("\t")[:5] for line in capsys.readouterr().out.splitlines()]
+    assert listed == [["1", "run", "1", market, rows] for market, rows in dict(idx="3", mf="2", nse="2").items()]
+
     run("plan-fetch", *folders, "--as-of", "2018-01-25")
     assert values(warehouse.table("requests/daily_files").read().where("market = 'nse'")) == [("nse", 23)]
     ranges = warehouse.table("requests/ranges").read()
@@ -130,7 +141,7 @@ def test_jobs_run_per_market_on_an_existing_history(spark, warehouse, awkward_di
         run("load-master", *folders, "--market", market)
     assert_same(warehouse.master.read(), run_sql(sql_of("load_master"), awkward_dir).drop_columns("outcome"))
     run("convert", *folders, "--market", "bse")
-    assert warehouse.increment.parts() == {("bse", 2023), ("bse", 2024)}
+    assert warehouse.increment.parts() == {Part("bse", 2023), Part("bse", 2024)}
 
     capsys.readouterr()
     run("list-superseded", *folders[2:])

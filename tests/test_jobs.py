@@ -1,15 +1,10 @@
 """Side outputs of the batch jobs, and their behaviour when stopped or repeated."""
 
-from datetime import date
-
-import pytest
-
 from daymark.model import QUOTE_COLUMNS
-from daymark.operators.cleaning import clean_quotes
-from daymark.operators.gaps import marking_fills, with_origin
-from daymark.operators.revisions import upsert_history
-from daymark.operators.sessions import numbered_sessions, session_dates
-from daymark.plans import archive, history, master, nightly, portfolio, prices
+from daymark.operators.gaps import marking_fills
+from daymark.operators.sessions import session_dates
+from daymark.plans import archive, master, nightly, portfolio, prices
+from daymark.plans.ledger import Ledger
 from daymark.queries.feeds_sql import CONVERTED_QUOTES
 from daymark.queries.shared_sql import KEY, QUOTE, newest_of
 from daymark.sources.inputs import read_inputs
@@ -21,7 +16,6 @@ from tests.support import (
     index_quotes,
     master_of,
     quote,
-    quotes_of,
     run_sql,
     sql_of,
     values,
@@ -65,9 +59,10 @@ def test_a_stopped_run_is_neither_lost_nor_doubled(spark, warehouse, sample_dir,
     quotes, batches = read_inputs(spark, sample_dir, "quote_history", "quote_batches")
     archive.first_load(warehouse, quotes, session_dates(quotes))
     archive.apply_run(warehouse, batches, 1)
-    with stop_after_commit(2):
-        archive.apply_run(warehouse, batches, 2)
-    assert warehouse.processed_archive.labels() == ["run-1"]
+    for commits, newest_run in [(2, 1), (5, 2)]:
+        with stop_after_commit(commits):
+            archive.apply_run(warehouse, batches, 2)
+        assert set(Ledger(warehouse, read_only=True).newest_runs().values()) == {newest_run}
     archive.apply_runs(warehouse, batches)
     archive.apply_run(warehouse, batches, 5)
 
@@ -78,37 +73,6 @@ def test_a_stopped_run_is_neither_lost_nor_doubled(spark, warehouse, sample_dir,
     assert bag(warehouse.processed_archive.read().where("origin = 'fill'").select(QUOTE_COLUMNS)) <= logged
 
 
-def test_updating_the_history_equals_cleaning_it_anew(spark, warehouse):
-    def on(when, market, nav):
-        return quote(market, "A", 1, nav, quote_date=date.fromisoformat(when))
-
-    navs = {2013: 1, 2014: 10, 2015: 100, 2016: 1000, 2017: 1000, 2018: 1000}
-    stored = [on(f"{year}-12-29", market, nav) for year, nav in navs.items() for market in ("idx", "nse", "mf")]
-    changes_and_rewritten_parts = [
-        (stored + [on("2015-12-31", "mf", 1000), on("2016-12-31", "mf", 1000)], 18),
-        ([on("2018-12-29", "nse", 0)], 0),
-        ([on("2017-12-29", "mf", 10000)], 3),
-        ([on("2017-06-01", "idx", 10)], 4),
-        ([on("2014-12-29", "mf", 2)], 5),
-        ([on("2013-12-29", "mf", 0.2)], 6),
-        ([], 0),
-    ]
-    for changes, rewritten_parts in changes_and_rewritten_parts:
-        quotes = warehouse.processed_archive.merge(with_origin(quotes_of(spark, changes), "run"), upsert_history)
-        version = warehouse.history.version()
-        updated = history.update_history(warehouse, session_dates(quotes))
-        assert bag(updated) == bag(clean_quotes(quotes, numbered_sessions(quotes)))
-        assert len(warehouse.history.parts(written_after=version)) == rewritten_parts
-    assert values(warehouse.quotes("reports/zero_prices").read(), "market") == [("nse",)]
-
-
-def test_a_run_out_of_order_is_refused(spark, warehouse):
-    archive.first_load(warehouse, quotes_of(spark, []))
-    archive.apply_runs(warehouse, quotes_of(spark, [quote("idx", "A", 2, 1, run_no=2)]))
-    with pytest.raises(ValueError, match="run 1 arrived after run 2"):
-        archive.apply_runs(warehouse, quotes_of(spark, [quote("idx", "A", 1, 1, run_no=1)]))
-
-
 def test_codes_that_no_trusted_source_has_are_reported(spark, warehouse):
     for name, codes in {"bse_scrip": "A", "bse_daily": "AB", "bse_listing": "BC"}.items():
         warehouse.instrument_list(name).replace(master_of(spark, *(("bse", code) for code in codes)))

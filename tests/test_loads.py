@@ -5,7 +5,6 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.compute as pc
-import pytest
 
 from daymark.model import QUOTE_COLUMNS
 from daymark.plans import archive, history, loads, nightly, reports
@@ -16,9 +15,11 @@ from tests.support import (
     QUERIES,
     assert_same,
     day,
+    delivery_of,
     frame,
     index_quotes,
     master_of,
+    price_lines,
     quote,
     quotes_of,
     run_sql,
@@ -38,22 +39,6 @@ TOTALS = """
 """
 
 
-def price_lines(spark, run_no: int, *quotes: tuple):
-    """Made-up lines of a run for quotes in January 2018, each given as market, code, day and close."""
-    layouts = {
-        "idx": "{},{}-01-2018,1,1,1,{},x,x,5",
-        "nse": "{0},EQ,1,1,1,{2},1,x,0,x,{1}-JAN-2018",
-        "mf": "{0};Name;{2};;;{1}-Jan-2018",
-    }
-    rows = [(n, run_no, None, market, "f", layouts[market].format(*rest)) for n, (market, *rest) in enumerate(quotes)]
-    return frame(spark, INPUT_TYPES["price_lines"], rows)
-
-
-def delivery_of(spark, lines):
-    names = ("list_lines", "broker_lines", "house_pages", "derivative_codes")
-    return nightly.Delivery(lines, *(frame(spark, INPUT_TYPES[name], []) for name in names))
-
-
 def test_consecutive_nights_equal_the_nightly_statements_applied_in_turn(spark, awkward_dir):
     lines = run_sql("FROM price_lines", awkward_dir)
     resolved = sql_of("rebuild_portfolio").replace("FROM instruments", f"FROM ({sql_of('load_master')})")
@@ -110,7 +95,8 @@ def test_a_new_market_loads_in_full_and_a_known_one_its_increment(spark, warehou
     staged = frame(spark, INPUT_TYPES["staged_lines"], [(n, *line) for n, line in enumerate(lines)])
 
     def load(*markets):
-        return values(loads.load_staged(warehouse, staged, markets), "nav", "volume", "origin")
+        loads.load_staged(warehouse, staged, markets)
+        return values(warehouse.history.read(), "nav", "volume", "origin")
 
     nse_rows = [(1, 5, "stored"), (2, None, "inc")]
     assert load("nse") == load("nse") == nse_rows
@@ -127,13 +113,7 @@ def test_a_late_feed_is_merged_alone_and_reverts_no_later_run(spark, warehouse):
     stored = values(warehouse.processed_archive.read(market="nse"), "quote_date", "nav", "origin")
     assert stored == [(1, 12, "run"), (2, 12, "fill"), (3, 12, "run"), (4, 13, "run")]
     for table in (warehouse.raw_archive, warehouse.processed_archive):
-        assert table.parts(written_after=1) == {("nse", 2018)}
-
-
-def test_a_night_that_was_passed_over_is_refused(spark, warehouse):
-    nightly.run_nightly(warehouse, delivery_of(spark, price_lines(spark, 2, ("idx", "I", 2, 1))))
-    with pytest.raises(ValueError, match="run 1 arrived after run 2"):
-        nightly.run_nightly(warehouse, delivery_of(spark, price_lines(spark, 1, ("idx", "I", 1, 1))))
+        assert table.parts(written_after=1) == {("nse", 2018, 1)}
 
 
 def test_a_night_reads_no_old_share_or_fund_year_yet_knows_what_they_hold(spark, warehouse):
@@ -150,7 +130,7 @@ def test_a_night_reads_no_old_share_or_fund_year_yet_knows_what_they_hold(spark,
     history.refresh(warehouse)
     for table in (warehouse.raw_archive, warehouse.processed_archive, warehouse.history):
         for path in Path(table.path).rglob("*.parquet"):
-            if "market=idx" not in path.parts and path.parent.name < "year=2017":
+            if "market=idx" not in path.parts and path.parents[1].name < "year=2017":
                 path.write_text("deliberately corrupted, so that reading this year fails the test")
 
     sent = [("idx", "I", 22, 1), ("idx", "I", 23, 1), ("nse", "PAUSED", 23, 8), ("mf", "100001", 23, 21)]

@@ -11,8 +11,10 @@ STATED = [name for name in QUERIES if sql_of(name)]
 
 # The queries whose plan changes when a key is hot or a lookup table is too large to broadcast.
 SIZE_SENSITIVE = [
+    "backtest_momentum",
     "convert_offset_quotes",
     "daily_master_update",
+    "export_history_csv",
     "fifo_lot_returns",
     "fifo_unmatched_quantities",
     "fill_full_history",
@@ -23,6 +25,7 @@ SIZE_SENSITIVE = [
     "resolve_trade_identifiers",
     "returns_against_index",
     "security_identity_groups",
+    "split_adjusted_lots",
     "statements_to_returns",
     "trade_price_check",
 ]

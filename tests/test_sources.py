@@ -6,6 +6,7 @@ from collections import Counter
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from daymark.model import QUOTE_COLUMNS, TRADE_COLUMNS
 from daymark.plans.prices import build_increment, convert_market, convert_zipped_files
@@ -13,9 +14,12 @@ from daymark.queries.feeds_sql import CONVERT_BSE_QUOTES, CONVERT_NSE_QUOTES
 from daymark.queries.master_sql import PARSE_BSE_LISTS
 from daymark.sources import canonical, lists
 from daymark.sources.inputs import INPUT_TYPES, read_input, read_inputs
+from daymark.sources.landing import scan_zipped_feeds
 from daymark.sources.offsets import decode_offset_files, offset_quotes, rejected_offset_lines
 from daymark.sources.prices import accepted_quotes, parse_price_lines, rejected_lines
 from daymark.sources.statements import accepted_trades, parse_statements, rejected_statement_lines
+from daymark.sources.zips import expand_archives
+from tests.awkward import zipped
 from tests.support import QUERIES, assert_same, bag, frame, master_of, run_sql, sql_of, values, write_inputs
 
 BSE_LINE = "500001,A&B LTD  ,A ,Q,10.00,12.00,9.00,11.00,11.05,x,x,300,x,x,ZZE01,22-Jan-18"
@@ -198,6 +202,23 @@ def test_zipped_files_give_what_their_plain_lines_would(spark, request, tables,
     assert_same(QUERIES["unzip_scrip_master"](spark, folder), run_sql(scrips, unzipped))
 
 
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
+def test_expanding_by_member_equals_expanding_whole_archives(spark, request, tables):
+    archives = read_input(spark, request.getfixturevalue(tables), "feed_zips")
+    whole, by_member = (expand_archives(archives, suffix=".csv", large_bytes=size) for size in (2**30, 20))
+    assert bag(by_member) == bag(whole)
+
+
+@pytest.mark.parametrize("method", [zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED, zipfile.ZIP_LZMA])
+def test_many_tasks_expand_one_large_landed_archive(spark, tmp_path, method):
+    members = {f"day/{number}.csv": f"{number}\n" * 100 for number in range(40)}
+    (tmp_path / "nse.zip").write_bytes(b"a stub before the archive" + zipped(members, method))
+    expanded = scan_zipped_feeds(spark, str(tmp_path), large_bytes=1000).withColumn("task", F.spark_partition_id())
+    found = expanded.toPandas()
+    assert Counter(zip(found.member_name, found.raw_line)) == {(f"day/{n}.csv", str(n)): 100 for n in range(40)}
+    assert found.task.nunique() > 4
+
+
 def test_broken_archives_are_reported(spark, warehouse, awkward_dir):
     convert_zipped_files(warehouse, read_input(spark, awkward_dir, "feed_zips"))
     reported = {row.file_name for row in warehouse.report("unreadable_archives").read().collect()}
@@ -211,7 +232,7 @@ def test_broken_archives_are_reported(spark, warehouse, awkward_dir):
 def test_exports_load_back_without_loss(spark, awkward_dir, tmp_path, table, relation):
     rows, path = read_input(spark, awkward_dir, table), str(tmp_path / "export")
     canonical.export_canonical_csv(rows, path, relation)
-    assert bag(canonical.scan_canonical_csv(spark, path, relation).drop("file_name", "csv_line")) == bag(rows)
+    assert bag(canonical.scan_canonical_csv(spark, path, relation).select(*relation.types)) == bag(rows)
 
 
 def test_only_a_bare_field_reads_back_as_null(spark, tmp_path):

@@ -9,24 +9,30 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from daymark.operators.revisions import upsert_history
+from daymark.runtime import concurrently
+from daymark.storage.journal import Journal
+from daymark.storage.layout import Part, count_days
 from daymark.storage.scratch import materialize, scratch_scope
-from daymark.storage.tables import Part
 from daymark.storage.warehouse import Warehouse
 from tests.support import quote, quotes_of, values
 
 
-def test_an_upsert_rewrites_only_the_touched_market_and_year(spark, warehouse):
+def test_an_upsert_rewrites_only_the_touched_market_and_month(spark, warehouse):
     table = warehouse.history
-    old = quote("nse", "A", 1, 1, quote_date=date(2017, 6, 1))
-    before = table.replace(quotes_of(spark, [old, quote("nse", "A", 2, 2, volume=9), quote("bse", "A", 2, 3)]))
-    after = table.merge(quotes_of(spark, [quote("nse", "A", 2, 4)]), upsert_history)
+    others = [quote("nse", "A", 1, 1, quote_date=date(year, 6, 1)) for year in (2017, 2018)]
+    before = table.replace(quotes_of(spark, [*others, quote("nse", "A", 2, 2, volume=9), quote("bse", "A", 2, 3)]))
+    for changes in ([quote("nse", "A", 2, 4)], []):
+        table.merge(quotes_of(spark, changes), upsert_history)
+    after = table.read()
 
-    assert values(after, "nav", "volume") == [(1, None), (3, None), (4, None)]
+    assert values(after, "nav", "volume") == [(1, None), (1, None), (3, None), (4, None)]
     rewritten = set(before.inputFiles()) ^ set(after.inputFiles())
-    assert rewritten and all("market=nse/year=2018" in name for name in rewritten)
-    assert [name.split("/")[-2:] for name in warehouse.superseded()] == [["market=nse", "year=2018"]]
-    assert values(table.read([Part("nse", 2017)]), "nav") == [(1,)]
-    assert values(before, "nav") == [(1,), (2,), (3,)]
+    assert rewritten and all("market=nse/year=2018/month=1/" in name for name in rewritten)
+    assert [name.split("/")[-3:] for name in warehouse.superseded()] == [["market=nse", "year=2018", "month=1"]]
+    assert values(table.read([Part("nse", 2017)]), "nav") == values(table.read([Part("nse", 2018, 6)]), "nav") == [(1,)]
+    assert values(before, "nav") == [(1,), (1,), (2,), (3,)]
+    assert table.version() == 2 and table.merged_days(after=1) == {("nse", date(2018, 1, 2))}
+    assert table.merged_days(after=0) is None
 
 
 def scattered_quotes(spark, rows: int):
@@ -43,18 +49,44 @@ def test_files_follow_the_parts_and_not_the_tasks_or_upserts(spark, warehouse):
     table, quotes = warehouse.history, scattered_quotes(spark, 2000)
     counts = [len(table.replace(quotes).inputFiles())]
     for number in range(10):
-        counts.append(len(table.merge(quotes.where(F.col("code") % 11 == number), upsert_history).inputFiles()))
-    assert counts == [2] * 11
+        table.merge(quotes.where(F.col("code") % 11 == number), upsert_history)
+        counts.append(len(table.read().inputFiles()))
+    assert counts == [len(table.parts())] * 11 == [24] * 11
 
 
 def test_a_large_part_is_written_by_several_tasks_with_their_own_dates(spark, tmp_path):
-    session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
-    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
-    Warehouse(session, tmp_path).history.replace(scattered_quotes(session, 50_000))
-    files = sorted(pq.read_table(path)["quote_date"].to_pylist() for path in tmp_path.rglob("market=nse/*/*.parquet"))
-    dates = [day for file in files for day in file]
-    assert len(files) > 4 and dates == sorted(dates)
+    quotes = scattered_quotes(spark, 3_000_000).where("month(quote_date) = 1")
+    table = Warehouse(spark, tmp_path).history
+    table.overwrite(quotes, expected=count_days(quotes))
+    for _ in range(2):
+        paths = (name.removeprefix("file://") for name in table.read(market="nse").inputFiles())
+        files = sorted(pq.read_table(path)["quote_date"].to_pylist() for path in paths)
+        dates = [day for file in files for day in file]
+        assert len(files) > 4 and dates == sorted(dates)
+        table.merge(quotes.where("code = '1'"), upsert_history)
+
+
+def test_a_day_with_most_rows_is_spread_and_uncounted_days_are_kept(spark, warehouse):
+    is_hot = F.col("code") % 3 > 0
+    quotes = scattered_quotes(spark, 300_000)
+    quotes = quotes.withColumn("quote_date", F.when(is_hot, date(2018, 3, 5)).otherwise(F.col("quote_date")))
+    stored = warehouse.history.replace(quotes, expected=count_days(quotes.where("month(quote_date) < 10")))
+    sizes = [pq.read_metadata(name.removeprefix("file://")).num_rows for name in stored.inputFiles()]
+    assert sum(sizes) == 300_000 and max(sizes) < 300_000 / 7
+
+
+@pytest.mark.parametrize("is_counted", [False, True])
+def test_a_dated_write_computes_its_rows_once(spark, warehouse, is_counted):
+    quotes, computed = scattered_quotes(spark, 100_000), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    expected = count_days(quotes) if is_counted else None
+    stored = warehouse.history.replace(quotes.mapInArrow(counting, quotes.schema), expected=expected)
+    assert computed.value == stored.count() == 100_000 and len(stored.inputFiles()) == 24
 
 
 def test_a_range_of_dates_is_read_without_other_years(spark, warehouse):
@@ -83,7 +115,24 @@ def test_a_failed_write_leaves_the_old_table_whole(spark, warehouse):
 
 def test_a_labelled_append_happens_once(spark, warehouse):
     table = warehouse.table("log")
-    assert [table.append_once(spark.range(2), label).count() for label in "aba"] == [2, 4, 4]
+    for label, count in zip("aba", [2, 4, 4]):
+        table.append_once(spark.range(2), label)
+        assert table.read().count() == count
+
+
+@pytest.mark.parametrize("commits", range(1, 7))
+def test_the_tables_of_a_journal_change_together_or_not_at_all(spark, warehouse, stop_after_commit, commits):
+    log, total = (warehouse.table(name, columns={"id": "bigint"}) for name in ("log", "total"))
+    targets = {log: None, total: lambda stored, added: stored.union(added).agg(F.sum("id").alias("id"))}
+    with stop_after_commit(commits) as stop:
+        journal = Journal(warehouse, "test", targets, state="before")
+        for table in targets:
+            journal.stage(table, spark.range(2, 4))
+        journal.commit("after")
+    reopened = Journal(warehouse, "test", targets, state="before")
+    reopened.complete()
+    expected = ("after", [(2,), (3,)], [(5,)]) if commits >= 3 else ("before", [], [])
+    assert stop.has_happened and (reopened.state, values(log.read()), values(total.read())) == expected
 
 
 def test_a_second_writer_is_noticed(spark, warehouse):
@@ -124,6 +173,6 @@ def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
 
     outer = materialize(spark.range(1), "test")
     with scratch_scope():
-        inner = materialize(spark.range(1), "test")
-        assert exists(inner)
-    assert exists(outer) and not exists(inner)
+        inner = [materialize(spark.range(1), "test"), *concurrently(spark, lambda: materialize(spark.range(1), "test"))]
+        assert all(map(exists, inner))
+    assert exists(outer) and not any(map(exists, inner))

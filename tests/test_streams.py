@@ -10,9 +10,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from daymark.sources.inputs import INPUT_TYPES, read_inputs, stream_input
-from daymark.streaming import boards, gate, quotes, trades
+from daymark.streaming import boards, gate, quotes, runs, trades
 from tests.brute_force import match_with_a_queue, trades_by_instrument
-from tests.support import assert_same, day, index_quotes, quote, quotes_of, run_sql, sql_of, to_arrow, values
+from tests.support import assert_same, day, frame, index_quotes, quote, quotes_of, run_sql, sql_of, to_arrow, values
 
 
 class Landing:
@@ -78,11 +78,45 @@ def test_runs_give_the_same_history_however_they_are_grouped(
     rows, run_no = pq.read_table(f"{awkward_dir}/quote_batches.parquet"), pc.field("run_no")
     arrivals = map(rows.filter, [run_no <= 2, (run_no >= 2) & (run_no <= 8), run_no == 9, run_no > 9])
     landing, history = Landing(spark, tmp_path, "quote_batches"), read_inputs(spark, awkward_dir, "quote_history")
-    result = feed(quotes.refresh_history, warehouse, landing, arrivals, history, stop_after_commit)
+    result = feed(runs.refresh_history, warehouse, landing, arrivals, history, stop_after_commit)
     assert_same(result, run_sql(sql_of("refresh_history"), awkward_dir))
     assert_same(warehouse.raw_archive.read(), run_sql(sql_of("archive_upsert"), awkward_dir))
 
 
+def run_in_three_files(run_no: int) -> list[list[dict]]:
+    """Applied one by one, these would leave share A unfilled on the days that only B's file brings."""
+    shares = [[quote("nse", code, number, 10 * run_no, run_no=run_no)] for code, number in (("A", 1), ("B", 3))]
+    return [index_quotes(1, 2, 3, run_no=run_no), *shares]
+
+
+WHOLE_RUN = [("A", 1, False), ("A", 2, True), ("A", 3, True), ("B", 3, False)]
+
+
+def test_a_run_in_three_files_is_applied_whole_once_the_stream_has_caught_up(spark, warehouse, tmp_path):
+    landing = Landing(spark, tmp_path, "quote_batches")
+    for rows in run_in_three_files(1):
+        landing.add(rows)
+    one_at_a_time = stream_input(spark, str(tmp_path), "quote_batches", files_per_arrival=1)
+    result = runs.refresh_history(warehouse, one_at_a_time, quotes_of(spark, []))
+    assert values(result.where("market = 'nse'"), "code", "quote_date", "is_filled") == WHOLE_RUN
+
+
+def test_a_run_waits_for_its_marker_its_rows_and_earlier_runs(spark, warehouse, tmp_path):
+    landing, (index, first, last) = Landing(spark, tmp_path, "quote_batches"), run_in_three_files(1)
+
+    def shares_after(rows, *markers):
+        announced = frame(spark, INPUT_TYPES["run_markers"], markers)
+        result = runs.refresh_history(warehouse, landing.add(rows), quotes_of(spark, []), announced)
+        return values(result.where("market = 'nse'"), "code", "quote_date", "is_filled")
+
+    assert shares_after(index + first) == []
+    assert shares_after([*first, quote("nse", "C", 3, 5, run_no=2)], (1, 5), (2, 1)) == []
+    assert shares_after(last, (1, 5), (2, 1)) == [*WHOLE_RUN, ("C", 3, False)]
+    late_and_unmarked = [quote("nse", "D", 3, 5, run_no=1), quote("nse", "E", 3, 5, run_no=3)]
+    assert shares_after(late_and_unmarked, (1, 5), (2, 1)) == [*WHOLE_RUN, ("C", 3, False), ("D", 3, False)]
+    assert values(runs.held_runs(warehouse).read(), "code") == [("E",)]
+
+
 def test_open_lots_survive_restarts(spark, warehouse, awkward_dir, tmp_path, stop_after_commit):
     booked = pq.read_table(f"{awkward_dir}/trades.parquet").sort_by("trade_id")
     landing = Landing(spark, tmp_path, "trades")
