@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daymark.model import MEASURES, QUOTE_COLUMNS, QUOTE_KEY
-from daymark.operators.revisions import PRECEDENCE, REFETCH_DAYS, split_by_day
+from daymark.operators.revisions import PRECEDENCE, REFETCH_DAYS, on_days_of
 
 
 def quote_versions(history: DataFrame, batches: DataFrame) -> DataFrame:
@@ -69,7 +69,7 @@ def _deliveries(history: DataFrame, batches: DataFrame) -> DataFrame:
         (F.min(value) != F.max(value)).alias("has_conflict"),
         F.count("*").alias("row_count"),
     )
-    on_sent_days, _ = split_by_day(history, batches)
+    on_sent_days = on_days_of(history, batches)
     resent = on_sent_days.join(batches.select(QUOTE_KEY).distinct(), QUOTE_KEY, "left_semi")
     rows = per_run.unionByName(resent.select(*QUOTE_KEY, value.alias("value")), allowMissingColumns=True)
     return rows.withColumn("previous", F.lag("value").over(Window.partitionBy(QUOTE_KEY).orderBy("run_no")))

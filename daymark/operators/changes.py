@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daymark.model import FILL, MEASURES, QUOTE_KEY
-from daymark.operators.revisions import split_by_day
 
 
 def row_changes(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -16,9 +15,8 @@ def row_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def apply_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
     """The state to which ``row_changes`` lead. Applying them again changes nothing."""
-    contested, unaffected = split_by_day(stored, changes)
     written = changes.where(F.col("new").isNotNull()).select(*QUOTE_KEY, "new.*")
-    return written.unionByName(contested.join(changes, QUOTE_KEY, "left_anti")).unionByName(unaffected)
+    return written.unionByName(stored.join(changes, QUOTE_KEY, "left_anti"))
 
 
 def change_log(changes: DataFrame) -> DataFrame:

@@ -64,22 +64,15 @@ def upsert(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFr
 
 def upsert_history(stored: DataFrame, changes: DataFrame) -> DataFrame:
     """An upsert of quotes."""
-    contested, unaffected = split_by_day(stored, changes)
-    return upsert(contested, changes, QUOTE_KEY).unionByName(unaffected)
+    return upsert(stored, changes, QUOTE_KEY)
 
 
 def upsert_newest(stored: DataFrame, changes: DataFrame) -> DataFrame:
     """An upsert in which the newest version wins, so that rows may come in any order and any number."""
-    contested, unaffected = split_by_day(stored, changes)
-    return newest_quotes(changes.unionByName(contested)).unionByName(unaffected)
+    return newest_quotes(changes.unionByName(stored))
 
 
-def split_by_day(stored: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The stored quotes on the markets' days that ``changes`` mentions, and the others.
-
-    The others, usually nearly all, then need no shuffle however large ``changes`` is. The days that are
-    broadcast are bounded by the calendar.
-    """
+def on_days_of(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """The stored quotes on the markets' days that ``changes`` mentions. The calendar bounds the broadcast days."""
     day = ["market", "quote_date"]
-    days = F.broadcast(changes.select(day).distinct())
-    return stored.join(days, day, "left_semi"), stored.join(days, day, "left_anti")
+    return stored.join(F.broadcast(changes.select(day).distinct()), day, "left_semi")

@@ -5,6 +5,7 @@ jumps, which are few and kept in a table. So an update looks at the days that lo
 only at the funds that gained or lost a jump. It writes the months in which a row differs, and logs those rows.
 """
 
+from collections import Counter
 from collections.abc import Callable
 from datetime import date
 from itertools import pairwise
@@ -17,7 +18,7 @@ from daymark.model import FUNDS, INDEX
 from daymark.operators import cleaning
 from daymark.operators.changes import apply_changes, change_log, row_changes
 from daymark.operators.sessions import calendar_days, number_sessions, numbered_sessions, pinned, session_dates
-from daymark.operators.skew import lookup
+from daymark.operators.skew import fits_broadcast
 from daymark.plans.ledger import Ledger
 from daymark.plans.summaries import history_totals, last_quotes
 from daymark.runtime import concurrently
@@ -65,7 +66,7 @@ def condensed_history(warehouse: Warehouse, sessions: DataFrame, since: date) ->
 def clean_history(warehouse: Warehouse, quotes: DataFrame) -> DataFrame:
     """Replace the history with cleaned ``quotes`` and report the zero prices that were dropped."""
     _journal(warehouse).commit(_NO_ARCHIVE_VERSION)
-    _store_cleaned(warehouse, quotes, numbered_sessions(quotes))
+    _store_cleaned(warehouse, quotes, numbered_sessions(quotes), count_days(quotes))
     return warehouse.history.read()
 
 
@@ -82,9 +83,10 @@ def update_history(
     version, days = archive.version(), archive.merged_days(after=journal.state) if journal.state else None
     if days is None:
         quotes, numbered = archive.read().drop("run_no"), number_sessions(sessions)
+        expected = count_days(quotes) if archive.has_large_part(archive.parts()) else None
         concurrently(
             warehouse.spark,
-            lambda: _store_cleaned(warehouse, quotes, numbered),
+            lambda: _store_cleaned(warehouse, quotes, numbered, expected),
             lambda: warehouse.scale_jumps.overwrite(cleaning.detect_scale_jumps(quotes, numbered)),
         )
         journal.commit(version)
@@ -109,10 +111,12 @@ def _journal(warehouse: Warehouse) -> Journal:
     return journal
 
 
-def _store_cleaned(warehouse: Warehouse, quotes: DataFrame, numbered: DataFrame) -> None:
+def _store_cleaned(
+    warehouse: Warehouse, quotes: DataFrame, numbered: DataFrame, expected: Counter[MarketDay] | None
+) -> None:
     concurrently(
         warehouse.spark,
-        lambda: warehouse.history.overwrite(cleaning.clean_quotes(quotes, numbered), expected=count_days(quotes)),
+        lambda: warehouse.history.overwrite(cleaning.clean_quotes(quotes, numbered), expected=expected),
         lambda: warehouse.zero_prices.overwrite(cleaning.zero_prices(quotes)),
     )
 
@@ -151,13 +155,13 @@ def _stage_jumps(
     found = cleaning.detect_scale_jumps(values, number_sessions(sessions)).where(is_judged)
     jumps = journal.stage(warehouse.scale_jumps, old.where(~is_judged).unionByName(found).hint("rebalance"))
     funds = cleaning.funds_with_other_jumps(old, jumps)
-    first = funds.agg(F.min("after")).first()[0]
+    (first,), are_few = concurrently(warehouse.spark, funds.agg(F.min("after")).first, lambda: fits_broadcast(funds))
 
     def affected_rows(table: Table) -> DataFrame:
         if first is None:
             return table.read_days(days)
         others = table.read(market=FUNDS, since=first).where(~is_on({day for market, day in days if market == FUNDS}))
-        shifted = lookup(others, funds, ["code"], "inner").where(F.col("quote_date") > F.col("after"))
-        return table.read_days(days).unionByName(shifted.drop("after"))
+        joined = others.join(F.broadcast(funds) if are_few else funds, "code")
+        return table.read_days(days).unionByName(joined.where(F.col("quote_date") > F.col("after")).drop("after"))
 
     return jumps, affected_rows

@@ -30,6 +30,10 @@ class Folder:
         names = (entries[index].getPath().getName() for index in range(len(entries)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def size(self, name: str) -> int:
+        """The bytes in a file, or in all the files of a subfolder."""
+        return self._fs.getContentSummary(self._child(name)).getLength()
+
     def highest_number(self, subfolder: str) -> int:
         """The number of the last of a subfolder's files ``1.json``, ``2.json`` and so on; 0 without any."""
         reached, step = 0, 1

@@ -17,7 +17,7 @@ from functools import reduce
 from operator import or_
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daymark.functions.dates import date_literal, is_on
@@ -28,6 +28,9 @@ from daymark.storage.layout import EMPTY_FOLDER_VALUE, MarketDay, Part, clustere
 
 _log = logging.getLogger(__name__)
 
+# Up to these sizes a part may as well be a single file.
+LARGE_PART_BYTES, LARGE_PART_ROWS = 2**23, 250_000
+
 _WRITE = "data/write_id=w"
 
 
@@ -117,11 +120,7 @@ class Table:
 
     def read_days(self, days: Collection[MarketDay]) -> DataFrame:
         """The rows on some of the markets' days. Other folders are not touched, and other files are skipped."""
-        tests = (
-            (F.col("market") == name) & is_on([day for market, day in days if market == name], self.dated_by)
-            for name in sorted({market for market, _ in days})
-        )
-        return self.read(_months_of(days)).where(reduce(or_, tests, F.lit(False)))
+        return self.read(_months_of(days)).where(self._is_on(days))
 
     def declare(self, columns: dict[str, str]) -> None:
         """Start the table empty, with columns given as name and type, unless it exists."""
@@ -173,17 +172,24 @@ class Table:
     ) -> None:
         """Store ``combine(stored, changes)`` in place of ``stored``.
 
-        In a dated table ``stored`` is just the parts in which ``changes`` has rows, and ``combine`` may alter only
-        the days of those rows. Other parts are neither read nor written, and without changes nothing is.
+        In a dated table ``stored`` is just the rows on the markets' days that ``changes`` mentions, so the others are
+        never joined. Parts without such a day are neither read nor written, and without changes nothing is.
         """
-        parent, days = self._commit(), count_days(changes, self.dated_by) if self.dated_by else None
-        if self.dated_by and not days:
-            return
-        touched = _folders_in(parent, _months_of(days)) if days else parent.folders
-        stored = self._scan(touched, parent.columns or dict(changes.dtypes))
-        expected = days | count_days(stored, self.dated_by) if days and touched else days
-        untouched = sorted(set(parent.folders) - set(touched))
-        self._write(combine(stored, changes), parent, untouched, labels, expected, days)
+        parent = self._commit()
+        columns = parent.columns or dict(changes.dtypes)
+        if not self.dated_by:
+            self._write(combine(self._scan(parent.folders, columns), changes), parent, [], labels)
+        elif days := count_days(changes, self.dated_by):
+            touched, is_contested = _folders_in(parent, _months_of(days)), self._is_on(days)
+            stored = self._scan(touched, columns)
+            merged = combine(stored.where(is_contested), changes).unionByName(stored.where(~is_contested))
+            is_large = days.total() > LARGE_PART_ROWS or self.has_large_part(_months_of(days))
+            expected = days | count_days(stored, self.dated_by) if is_large else None
+            self._write(merged, parent, sorted(set(parent.folders) - set(touched)), labels, expected, days)
+
+    def has_large_part(self, parts: Collection[Part]) -> bool:
+        """Whether it is worth counting the days of some parts, in order to cut them by date."""
+        return any(self._folder.size(name) > LARGE_PART_BYTES for name in _folders_in(self._commit(), parts))
 
     def superseded(self) -> list[str]:
         """Paths of data folders that the table no longer uses: replaced ones and unfinished writes."""
@@ -233,6 +239,13 @@ class Table:
             folders = [child for name in folders for child in self._children(name)]
         return folders
 
+    def _is_on(self, days: Collection[MarketDay]) -> Column:
+        tests = (
+            (F.col("market") == name) & is_on([day for market, day in days if market == name], self.dated_by)
+            for name in sorted({market for market, _ in days})
+        )
+        return reduce(or_, tests, F.lit(False))
+
     def _children(self, folder: str) -> list[str]:
         return [f"{folder}/{name}" for name in self._folder.names(folder)]
 

@@ -38,7 +38,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list]:
     rng = random.Random(seed)
     history = _history(rng)
     return {
-        "quote_history": history,
+        "quote_history": history + _older_month_ends(random.Random(seed)),
         "quote_batches": _batches(rng, history),
         "instruments": _instruments(rng),
         "trades": _trades(rng),
@@ -116,6 +116,16 @@ def _history(rng: random.Random) -> list[tuple]:
     return rows
 
 
+def _older_month_ends(rng: random.Random) -> list[tuple]:
+    """Three lone sessions before a month without any, with many tied prices and some instruments missing."""
+    return [
+        (market, code, day, *_measures(rng, market, code, rng.choice([10, 10, 12, 0])))
+        for market, code in INSTRUMENTS
+        for day in (date(2023, 5, 31), date(2023, 6, 30), date(2023, 7, 31))
+        if market == "idx" or rng.random() < 0.8
+    ]
+
+
 def _batches(rng: random.Random, history: list[tuple]) -> list[tuple]:
     rows = []
     for step, run_no in enumerate([1, 2, 3, 5, 8, 9, 10, 11, 20, 10**12]):

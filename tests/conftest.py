@@ -16,6 +16,8 @@ from daymark.storage.warehouse import Warehouse
 from tests.awkward import awkward_tables
 from tests.support import stored_rows, write_inputs
 
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -29,11 +31,12 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         .config("spark.ui.showConsoleProgress", "false")
         # The tests run thousands of tiny jobs, for which start-up cost matters more than peak speed.
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .config("spark.driver.extraJavaOptions", JVM_OPTIONS)
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.sql.ui.retainedExecutions", "10")
         .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "256")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

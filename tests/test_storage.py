@@ -54,7 +54,8 @@ def test_files_follow_the_parts_and_not_the_tasks_or_upserts(spark, warehouse):
     assert counts == [len(table.parts())] * 11 == [24] * 11
 
 
-def test_a_large_part_is_written_by_several_tasks_with_their_own_dates(spark, tmp_path):
+def test_a_large_part_is_written_by_several_tasks_with_their_own_dates(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("daymark.storage.tables.LARGE_PART_BYTES", 100_000)
     quotes = scattered_quotes(spark, 3_000_000).where("month(quote_date) = 1")
     table = Warehouse(spark, tmp_path).history
     table.overwrite(quotes, expected=count_days(quotes))
