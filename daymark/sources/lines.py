@@ -33,7 +33,7 @@ def parsed_once(rows: DataFrame) -> DataFrame:
     parse a line anew for every test. It also fuses successive steps into one method, which soon grows too
     large for the JVM to compile. A generator stops both, so each row goes through one.
     """
-    return rows.select(F.inline(F.array(F.struct(*rows.columns))))
+    return rows.selectExpr("inline(array(struct(*)))")
 
 
 def keep_text_of_rejects(parsed: DataFrame) -> DataFrame:

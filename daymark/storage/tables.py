@@ -254,10 +254,9 @@ class Table:
             return no_rows(self.spark, columns)
         paths = [f"{self.path}/{name}" for name in folders]
         rows = self.spark.read.schema(ddl(columns)).option("basePath", f"{self.path}/data").parquet(*paths)
-        if self.dated_by:
-            # A folder name cannot tell an empty market from a null one, and markets are never null.
-            rows = rows.fillna({"market": ""})
-        return rows.select(*columns)
+        # A folder name cannot tell an empty market from a null one, and markets are never null.
+        restored = {"market": "coalesce(market, '') as market"} if self.dated_by else {}
+        return rows.selectExpr(*(restored.get(name, name) for name in columns))
 
 
 def _part_in(folder: str) -> Part:
