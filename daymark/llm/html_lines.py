@@ -1,12 +1,14 @@
 """A web page as *lines*, one per block of text, read from parser events so that minified pages work too.
 
-Each line knows its element, and each element whether it is *furniture*: a menu, advert, comment or the like,
-as its tag, role, class name or opening words tell.
+Each line knows its element, and each element its *box*: the nearest element around it that is set apart from the
+running text, as a paragraph or section is not. Markup that suggests a menu, advert, comment or the like casts *doubt*
+on an element. That drops nothing here. It is a factor by which the element's text must be denser to count.
 """
 
 from __future__ import annotations
 
 import re
+import sys
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
@@ -23,7 +25,8 @@ _INLINE = set(
     "small span strike strong sub sup time tt u var wbr".split()
 )
 _PROSE = HEADINGS | set("blockquote caption dd dl dt figcaption figure li ol p pre ul".split())
-_ITEMS = set("dd dt li td th".split())
+_DIVISIONS = set("dl ol section table tbody tfoot thead tr ul".split())
+_PASSAGES = (_PROSE - _DIVISIONS) | _INLINE | {"td", "th"}
 _FURNITURE = set("aside dialog footer header menu nav".split())
 # Elements that end, without an end tag, where one of the given ones starts.
 _ENDED_BY = dict(li={"li"}, dd={"dd", "dt"}, dt={"dd", "dt"}, td={"td", "th", "tr"}, th={"td", "th", "tr"}, tr={"tr"})
@@ -51,36 +54,36 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 # Python refuses to read very long numbers. Eight significant digits already name no character.
 _OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
-# A paragraph of this many links and no other words is a menu.
-_MENU_LINKS = 3
-# A label that is no heading announces a box of at most this many lines.
-_BOX_LINES = 3
-# An article has begun in earnest after this many characters, more than a headline and a byline take.
-_OPENING_CHARS = 300
+# The doubt cast by a word in a name, by a label or a teaser's form, and by markup that declares furniture.
+_HINTED, _ANNOUNCED, _DECLARED = 8.0, 100.0, 10_000.0
 
 
 @dataclass(eq=False)
 class Element:
     """An element, with what it inherits. Prose has a ``holder``: the nearest element around it that is not prose.
 
-    ``start`` counts the page's characters before it. ``lines``, ``chars`` and ``link_chars`` leave out its furniture.
+    Its ``lines`` run from ``first_line`` to ``last_line``. Of those, ``plain_lines`` are in no doubtful descendant.
     """
 
     tag: str
     parent: Element | None = None
     names: str = ""
-    start: int = 0
     is_unseen: bool = False
     is_link: bool = False
-    is_marked: bool = False
-    may_be_wrapper: bool = False
     is_header: bool = False
     is_furniture: bool = False
+    may_be_wrapper: bool = False
+    own_doubt: float = 1.0
+    doubt: float = 1.0
     article: Element | None = None
     holder: Element | None = None
+    box: Element | None = None
     has_headline: bool = False
-    has_landmark: bool = False
+    has_paragraph: bool = False
+    first_line: int = sys.maxsize
+    last_line: int = -1
     lines: int = 0
+    plain_lines: int = 0
     chars: int = 0
     link_chars: int = 0
     has_twin: bool = False
@@ -105,24 +108,15 @@ class Element:
 
 @dataclass(frozen=True)
 class Line:
-    """A block of text, ``start`` characters into its page, and the number of ``tags`` since the line before."""
+    """A block of text, and the number of ``tags`` since the line before."""
 
     text: str
-    start: int
     links: int
     link_chars: int
     has_own_words: bool
     tags: int
     element: Element
 
-    @property
-    def is_links(self) -> bool:
-        """Whether this is navigation. A list item or cell is judged together with its list or row."""
-        tag, around = self.element.tag, self.element.parent
-        if tag in _PROSE and tag not in _ITEMS:
-            return self.links >= _MENU_LINKS and not self.has_own_words
-        return 2 * self.link_chars > len(self.text) and (tag not in _ITEMS or 2 * around.link_chars > around.chars)
-
 
 def read_lines(html: str) -> list[Line]:
     """The visible lines of a page in order, with references decoded and white space as single spaces."""
@@ -141,7 +135,7 @@ class _LineReader(HTMLParser):
         self.elements, self.lines = [Element("")], []
         self._open, self._blocks, self._open_tags = self.elements[:], self.elements[:], Counter()
         self._pieces, self._links, self._link_chars, self._has_own_words = [], 0, 0, False
-        self._chars, self._tags, self._follows_break = 0, 0, False
+        self._tags, self._follows_break = 0, False
 
     def close(self) -> None:
         super().close()
@@ -156,8 +150,8 @@ class _LineReader(HTMLParser):
                 self._close(block)
         self._tags += 1
         if tag not in _VOID:
-            element = _opened(tag, dict(attrs), self._open[-1], self._chars)
-            if element.is_marked or not (tag in _INLINE or element.is_unseen):
+            element = _opened(tag, dict(attrs), self._open[-1])
+            if element.own_doubt > 1 or not (tag in _INLINE or element.is_unseen):
                 self._end_line()
                 self._blocks.append(element)
             self.elements.append(element)
@@ -207,22 +201,27 @@ class _LineReader(HTMLParser):
     def _end_line(self) -> None:
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
             links = self._links, self._link_chars, self._has_own_words
-            self.lines.append(Line(text, self._chars, *links, self._tags, self._blocks[-1]))
-            self._chars, self._tags = self._chars + len(text), 0
+            self.lines.append(Line(text, *links, self._tags, self._blocks[-1]))
+            self._tags = 0
         self._pieces, self._links, self._link_chars, self._has_own_words = [], 0, 0, False
 
 
-def _opened(tag: str, attributes: dict[str, str | None], parent: Element, start: int) -> Element:
-    element = Element(tag, parent, start=start)
+def _opened(tag: str, attributes: dict[str, str | None], parent: Element) -> Element:
+    element = Element(tag, parent)
     element.is_unseen = parent.is_unseen or tag in _UNSEEN
     element.is_link = "href" in attributes or (parent.is_link and tag in _INLINE)
-    element.is_marked, element.is_header = tag in _FURNITURE, tag == "header"
     hints = _read_attributes(element, attributes) if attributes and tag not in PAGE and tag != "main" else set()
     in_article = parent.article is not None and parent.article.tag == "article"
-    is_comment = tag == "article" and in_article and start - parent.article.start > _OPENING_CHARS
-    if not element.is_marked and (hints or is_comment or tag == "form"):
-        element.is_marked, element.is_header = True, bool(hints) and hints <= _HEADER_WORDS
-        element.may_be_wrapper = not element.is_header
+    # Articles that are gathered in a container of their own within another are, by the HTML standard, comments on it.
+    is_comment = tag == "article" and in_article and parent is not parent.article
+    if parent.article and (tag == "header" or (hints and hints <= _HEADER_WORDS)):
+        element.is_header = True
+    elif tag in _FURNITURE or attributes.get("role") in _FURNITURE_ROLES or hints & _ADVERT_WORDS:
+        element.own_doubt, element.may_be_wrapper = _DECLARED, tag not in _FURNITURE and "role" not in attributes
+    elif is_comment or _LABEL.fullmatch(attributes.get("aria-label") or ""):
+        element.own_doubt, element.may_be_wrapper = _ANNOUNCED, is_comment
+    elif hints or tag == "form":
+        element.own_doubt, element.may_be_wrapper = _HINTED, not hints or not hints <= _HEADER_WORDS
     element.holder = (parent.holder or parent) if tag in _PROSE or tag in _INLINE else None
     is_article = tag in ("article", "main") or attributes.get("role") == "main"
     element.article = element if is_article and not in_article else parent.article
@@ -231,12 +230,12 @@ def _opened(tag: str, attributes: dict[str, str | None], parent: Element, start:
 
 def _read_attributes(element: Element, attributes: dict[str, str | None]) -> set[str]:
     """Note what the attributes state about an element, and return the words in its names that hint at furniture."""
-    classes, name, style, label = (attributes.get(key) or "" for key in ("class", "id", "style", "aria-label"))
-    # Sections of one article often have an id each, whereas a div's id names its purpose.
+    classes, name, style = (attributes.get(key) or "" for key in ("class", "id", "style"))
+    # The id of a section within an article names its topic, whereas a div's id names its purpose.
+    name = "" if element.tag == "section" and element.parent.tag not in PAGE else name
     element.names = re.sub("[0-9]+", "", classes or (name if element.tag == "div" else ""))
     is_hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true" or _HIDING_STYLE.search(style)
     element.is_unseen |= bool(is_hidden)
-    element.is_marked |= attributes.get("role") in _FURNITURE_ROLES or bool(_LABEL.fullmatch(label))
     is_text = element.tag in _INLINE or element.tag in HEADINGS
     return _name_words(f"{classes} {name}") & (_ADVERT_WORDS if is_text else _FURNITURE_WORDS)
 
@@ -248,39 +247,58 @@ def _name_words(names: str) -> set[str]:
 
 
 def _settle(elements: list[Element], lines: list[Line]) -> None:
-    """Decide what is furniture, once it is known what each element holds. Headings in an article's header stay."""
-    openings = {line.start: line for line in lines}
-    _add_up(elements, lines, openings)
-    kinds = Counter(element.kind for element in elements if element.lines and not element.holder)
-    around = {elements[0]: (False, False)}
-    for element in elements[1:]:
+    """Give each element with text its doubt and its box, once it is known what it holds."""
+    _add_up(elements, lines)
+    page = elements[0].box = elements[0]
+    kinds = Counter(element.kind for element in elements if element.plain_lines and not element.holder)
+    for element in (element for element in elements[1:] if element.lines):
+        parent, opening = element.parent, lines[element.first_line]
         element.has_twin = kinds[element.kind] > 1
-        element.is_marked |= elements[0].has_headline and _is_teaser(element, openings.get(element.start))
-        in_furniture, in_header = around[element.parent]
-        is_article_header = element.is_header and element.article is not None
-        in_furniture |= element.is_marked and not is_article_header
-        in_header = (in_header or is_article_header) and element.tag not in HEADINGS
-        around[element], element.is_furniture = (in_furniture, in_header), in_furniture or in_header
+        if page.has_headline and _is_teaser(element, opening):
+            element.own_doubt = max(element.own_doubt, _ANNOUNCED)
+        element.doubt = min(parent.doubt * element.own_doubt, _DECLARED**2)
+        element.is_furniture = parent.is_furniture or element.own_doubt == _DECLARED
+        element.box = parent.box if _runs_on(element, opening) else element
 
 
-def _add_up(elements: list[Element], lines: list[Line], openings: dict[int, Line]) -> None:
-    """Tell each element what it holds. A hinted class around the headline, or a form around a menu, only wraps them."""
-    for line in lines:
+def _add_up(elements: list[Element], lines: list[Line]) -> None:
+    """Tell each element what it holds. A hinted name around the headline only wraps the article."""
+    for number, line in enumerate(lines):
+        line.element.first_line, line.element.last_line = min(line.element.first_line, number), number
         line.element.lines += 1
+        line.element.plain_lines += 1
         line.element.chars += len(line.text)
         line.element.link_chars += line.link_chars
-    for element in reversed(elements[1:]):
+    for element in (element for element in reversed(elements[1:]) if element.lines):
         parent = element.parent
         element.has_headline |= element.tag in ("h1", "main")
-        is_wrapper = element.has_headline or (element.tag == "form" and element.has_landmark)
-        element.is_marked &= not (element.may_be_wrapper and is_wrapper)
-        element.is_marked |= element.lines > 0 and _is_announced(element, openings[element.start])
-        parent.has_headline |= element.has_headline and (not element.is_marked or element.article is not None)
-        parent.has_landmark |= element.has_landmark or element.tag in ("article", "nav")
-        if not element.is_marked:
-            parent.lines += element.lines
-            parent.chars += element.chars
-            parent.link_chars += element.link_chars
+        if element.may_be_wrapper and element.has_headline:
+            element.own_doubt = 1
+        if _is_announced(element, lines[element.first_line]):
+            element.own_doubt = max(element.own_doubt, _ANNOUNCED)
+        parent.has_headline |= element.has_headline and element.own_doubt == 1
+        parent.has_paragraph |= element.tag == "p"
+        parent.plain_lines += element.plain_lines * (element.own_doubt == 1)
+        parent.first_line = min(parent.first_line, element.first_line)
+        parent.last_line = max(parent.last_line, element.last_line)
+        parent.lines += element.lines
+        parent.chars += element.chars
+        parent.link_chars += element.link_chars
+
+
+def _runs_on(element: Element, opening: Line) -> bool:
+    """Whether an element is part of the text around it, or else a box that must earn its place."""
+    tag, parent = element.tag, element.parent
+    if element.own_doubt > 1 or (parent.is_header and opening.element.tag not in HEADINGS):
+        return False
+    if tag == "p":
+        return opening.has_own_words or opening.links < 2
+    if tag in _PASSAGES or element.is_header:
+        return True
+    is_division = tag in _DIVISIONS or (tag == "article" and element.article is not element)
+    is_paragraph = element.lines == 1 and not parent.has_paragraph
+    is_repeated = element.has_twin and (is_paragraph or opening.element.tag in HEADINGS)
+    return (is_division or is_repeated) and 2 * element.link_chars <= element.chars
 
 
 def _is_announced(element: Element, opening: Line) -> bool:
@@ -288,12 +306,12 @@ def _is_announced(element: Element, opening: Line) -> bool:
     if element.has_headline or element.tag in PAGE or element is element.article:
         return False
     is_section = opening.element.tag in HEADINGS and opening.element.holder is element
-    is_box = element.tag == "div" and element.lines <= _BOX_LINES and element is opening.element
+    is_box = element.tag == "div" and element is opening.element
     return (is_section or is_box) and bool(_LABEL.fullmatch(opening.text))
 
 
-def _is_teaser(element: Element, opening: Line | None) -> bool:
+def _is_teaser(element: Element, opening: Line) -> bool:
     """Whether this is one of several articles and its heading leads to another page."""
-    if element.tag != "article" or not (element.has_twin and element.lines) or element.has_headline:
+    if element.tag != "article" or not element.has_twin or element.has_headline:
         return False
     return opening.element.tag in HEADINGS and opening.links > 0 and not opening.has_own_words

@@ -1,11 +1,12 @@
 """The main text of web pages, by their text-to-tag ratios (after Weninger, Hsu and Han, 2010).
 
-Each line of a page gets the ratio of its text to its tags. The ratios are smoothed with a Gaussian kernel and
-split into two clusters. The dense cluster picks the element that holds the article, and all its lines are kept,
-however short.
+Each line of a page gets the ratio of its text, links aside, to its tags. The ratios are smoothed with a Gaussian
+kernel, so that paragraphs in a row strengthen each other while a lone notice or a comment in a box of its own stays
+weak. Two clusters of the result give a threshold for *dense* lines. The content region is the element with the most
+dense text, and each box within it stays only if it holds a dense line too.
 
-Where markup says what a line is, the ratio follows: link text does not count, and neither does furniture
-such as menus, adverts and comments, nor anything outside the articles that a page declares.
+Markup decides nothing by itself. Where it casts doubt on an element it divides the density, so such text still wins
+where the page has none that is denser.
 """
 
 from collections import Counter
@@ -21,6 +22,8 @@ from daymark.llm.words import utf8
 _SIGMA, _RADIUS = 1.0, 3
 _KERNEL = np.exp(-0.5 * (np.arange(-_RADIUS, _RADIUS + 1) / _SIGMA) ** 2)
 _KERNEL /= _KERNEL.sum()
+# Neighbours raise a line's ratio at most this many times, so that they cannot carry a line that is all markup.
+_GREATEST_LIFT = 4
 # How much more the dense text around a page's headline counts than other dense text.
 _HEADLINE_BONUS = 4
 
@@ -28,8 +31,9 @@ _HEADLINE_BONUS = 4
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """Each row with the main ``text`` of its ``html``, which replaces any column of that name.
 
-    Rows are independent, so repeated ones and nulls in other columns pass through. A page that is null, empty or
-    all furniture gives an empty text. Broken markup is read as far as it goes, and no page is cut short.
+    Rows are independent, so repeated ones and nulls in other columns pass through, and no rows give none. A page that
+    is null, empty or all declared furniture gives an empty text. Broken markup is read as far as it goes, no page is
+    cut short, and of two equally good regions the first is taken.
     """
 
     @F.arrow_udf("string")
@@ -42,32 +46,35 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 def main_text(html: str) -> str:
     """The blocks of a page's article in order, with references decoded and white space as single spaces."""
     lines = read_lines(html)
-    ratios = _ratios(lines)
-    if not ratios.any():
+    ratios = np.array([max(len(line.text) - line.link_chars, 0) / max(line.tags, 1) for line in lines])
+    if not any(ratio and not line.element.is_furniture for line, ratio in zip(lines, ratios)):
         return ""
-    smoothed = np.convolve(ratios, _KERNEL)[_RADIUS:-_RADIUS]
-    is_dense = smoothed >= min(_two_means_threshold(smoothed), smoothed[ratios > 0].max())
-    dense = [line for line, chosen in zip(lines, is_dense & (ratios > 0)) if chosen]
-    readable = [line for line in lines if not (line.element.is_furniture or line.is_links)]
-    regions = _content_regions(dense, {line.element.holder for line in readable if line.element.tag == "h1"})
-    return " ".join(line.text for line in _article(readable, regions))
-
-
-def _ratios(lines: list[Line]) -> np.ndarray:
-    """The text-to-tag ratios on a logarithmic scale, on which one huge paragraph does not dwarf the others."""
-    ratios = np.array(
-        [0 if line.element.is_furniture else (len(line.text) - line.link_chars) / max(line.tags, 1) for line in lines]
-    ).clip(min=0)
-    declared = ratios * [line.element.article is not None for line in lines]
-    return np.log1p(declared if declared.any() else ratios)
-
-
-def _two_means_threshold(values: np.ndarray) -> float:
-    """The least value of the upper cluster in the split into two that leaves the least variance."""
-    ordered = np.sort(np.append(values, 0))
-    below, sums = np.arange(1, len(ordered)), np.cumsum(ordered)
-    explained = sums[:-1] ** 2 / below + (sums[-1] - sums[:-1]) ** 2 / below[::-1]
-    return ordered[explained.argmax() + 1]
+    # On the scale of square roots, a few huge paragraphs do not dwarf the others.
+    densities = np.sqrt(smoothed(ratios, lines) / [line.element.doubt for line in lines])
+    dense = [line for line, chosen in zip(lines, densities >= two_means_threshold(densities)) if chosen]
+    regions = _content_regions(dense, {line.element.holder for line in lines if line.element.tag == "h1"})
+    return " ".join(line.text for line in _article(lines, regions, {line.element.box for line in dense}))
+
+
+def smoothed(ratios: np.ndarray, lines: list[Line]) -> np.ndarray:
+    """Gaussian means of the ratios' logarithms, as ratios again. A line adds only to the lines within its own box."""
+    numbers, logarithms, means = np.arange(len(lines)), np.log1p(ratios), np.zeros(len(lines))
+    firsts, lasts = np.array([(line.element.box.first_line, line.element.box.last_line) for line in lines]).T
+    for distance, weight in enumerate(_KERNEL, start=-_RADIUS):
+        reaches = (firsts <= numbers + distance) & (numbers + distance <= lasts)
+        means[numbers[reaches] + distance] += weight * logarithms[reaches]
+    return np.minimum(np.expm1(means), _GREATEST_LIFT * ratios)
+
+
+def two_means_threshold(values: np.ndarray) -> float:
+    """The midpoint between two clusters that grow from zero and from the greatest value, by Lloyd's algorithm."""
+    values = np.append(values, 0)
+    threshold, tried = values.max() / 2, set()
+    while threshold > 0 and threshold not in tried:
+        tried.add(threshold)
+        is_upper = values >= threshold
+        threshold = (values[is_upper].mean() + values[~is_upper].mean()) / 2
+    return threshold
 
 
 def _content_regions(dense_lines: list[Line], headed: set[Element]) -> set[Element]:
@@ -81,7 +88,7 @@ def _content_regions(dense_lines: list[Line], headed: set[Element]) -> set[Eleme
             containers[line.element] = _container(line.element)
         container = containers[line.element]
         is_headed = container.has_headline and container.tag not in PAGE
-        weights[container] += len(line.text) * (_HEADLINE_BONUS if is_headed else 1)
+        weights[container] += len(line.text) * (_HEADLINE_BONUS if is_headed else 1) / line.element.doubt
     best = max(weights, key=weights.get)
     holders = {element.holder for element in containers if element.tag not in HEADINGS}
     if best.tag != "article" and best.parent and best.parent in holders and best.parent.tag not in PAGE:
@@ -97,28 +104,31 @@ def _container(element: Element) -> Element:
     if element.article and element.article.tag == "article":
         return element.article
     element = element.holder or element
-    while element.parent and element.lines < 2 and (element.has_twin or element.parent.lines < 2):
+    while element.parent and element.plain_lines < 2 and (element.has_twin or element.parent.plain_lines < 2):
         element = element.parent
     return element
 
 
-def _article(lines: list[Line], regions: set[Element]) -> list[Line]:
-    """The lines of the regions, after a headline that stands just before them.
+def _article(lines: list[Line], regions: set[Element], dense_boxes: set[Element]) -> list[Line]:
+    """The regions' own text and that of their dense boxes, after a headline that stands just before them."""
+
+    def stays(element: Element) -> bool:
+        box = element.box
+        is_headline = element.tag == "h1" and not element.is_furniture
+        return box in dense_boxes or box in regions or not box.lies_in(regions) or is_headline
 
-    Where the article lies loose in the page's body, it runs from the body's first own paragraph to its last.
-    """
     inside = [number for number, line in enumerate(lines) if line.element.lies_in(regions)]
-    holders = ((number, lines[number].element.holder) for number in inside)
-    if loose := [number for number, holder in holders if holder in regions and holder.tag in PAGE]:
-        if 2 * sum(len(lines[number].text) for number in loose) > sum(len(lines[number].text) for number in inside):
-            inside = [number for number in inside if loose[0] <= number <= loose[-1]]
-    if not inside or any(region.has_headline for region in regions):
-        return [lines[number] for number in inside]
-    headlines = [line for line in lines[max(inside[0] - _RADIUS, 0) : inside[0]] if _heads(line, lines[inside[0]])]
-    return headlines[-1:] + [lines[number] for number in inside]
+    kept = [number for number in inside if stays(lines[number].element)]
+    # A heading at the end, with only rejected boxes under it, goes with those.
+    while len(kept) > 1 and kept[-1] < inside[-1] and lines[kept[-1]].element.tag in HEADINGS:
+        kept.pop()
+    if not any(region.has_headline for region in regions):
+        before = range(max(kept[0] - _RADIUS, 0), kept[0])
+        kept[:0] = [number for number in before if _heads(lines[number], lines[kept[0]], number == before[-1])][-1:]
+    return [lines[number] for number in kept]
 
 
-def _heads(line: Line, opening: Line) -> bool:
+def _heads(line: Line, opening: Line, is_adjacent: bool) -> bool:
     """Whether a line is the headline for an article's ``opening``. Before a heading, it may be the site's name."""
-    is_attached = line.has_own_words and line.start + len(line.text) == opening.start
-    return line.element.tag == "h1" and (opening.element.tag not in HEADINGS or is_attached)
+    is_headline = line.element.tag == "h1" and line.element.doubt <= opening.element.doubt
+    return is_headline and (opening.element.tag not in HEADINGS or (is_adjacent and line.has_own_words))

@@ -1,14 +1,19 @@
 """All pages here are made up for the tests."""
 
 import html
+import math
 import re
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from daymark.llm import html_text
 from daymark.llm.documents import read_corpus
+from daymark.llm.html_lines import read_lines
 from daymark.llm.html_text import extract_main_text, main_text
+from daymark.llm.queries import page_texts
 from tests.llm.corpora import prose, table_of, with_clashes
 from tests.support import bag
 
@@ -19,6 +24,7 @@ CHATTER = "".join(f"<div><div><b>Reader</b> <i>says</i></div><p>{prose(seed, 50)
 SENTENCE = prose(9, 12)
 PARAGRAPHS = "".join(f"<p>{prose(seed, 30)}</p>" for seed in range(11, 14))
 TEASERS = "".join(f'<article><h2><a href="/{seed}">More</a></h2><p>{prose(seed, 25)}</article>' for seed in (20, 21))
+OFFER = "<div><img src=a><span><b>Buy</b> <i>two</i></span> <span>get <em>one</em> <u>free</u></span></div>"
 UNDER_H2 = ARTICLE.replace("h1", "h2")
 
 
@@ -64,6 +70,18 @@ LAYOUTS = {
     "linked site name": f"<div class=a><h1><a href=/>Site</a></h1></div><div class=b>{UNDER_H2}</div>",
     "hidden notices": f"<article>{ARTICLE}<p aria-hidden=true>{SENTENCE}</p><p style='visibility: hidden'>{SENTENCE}",
     "numbered parts": f"<div class=part1>{interrupted(f'</div><div class=ad>{SENTENCE}</div><div class=part2>')}</div>",
+    "wrapper named like a sidebar": f"{LINKS}<div class=content-sidebar-wrap><article>{UNDER_H2}</article></div>",
+    "one form": f"<form>{UNDER_H2}</form>",
+    "body named like furniture": LINKS + ARTICLE.replace("</h1>", '</h1><div class="article-body social-embeds">'),
+    "topics as section ids": f"<article>{interrupted('<section id=cookies>')}</section></article>".replace(
+        "<p>The end", "</section><section id=related-work><p>The end"
+    ),
+    "lead in the header": f"<article><header>{interrupted('</header>')}</article>",
+    "late inner article": f"<article>{ARTICLE.replace('<p>The end', '<article><p>The end')}</article></article>",
+    "paragraph in a box": f"{LINKS}<div>{ARTICLE.replace(f'<p>{BLOCKS[4]}</p>', f'<div><p>{BLOCKS[4]}</p></div>')}",
+    "comments in another language": f"{LINKS}<div class=a>{ARTICLE}<div class=b><h3>Kommentare</h3>{CHATTER}</div>",
+    "a hundred unlabelled comments": f"{LINKS * 9}<article>{ARTICLE}<h3>Kommentare</h3>{CHATTER * 20}</article>",
+    "advert full of tags": f"<article>{interrupted(OFFER)}</article>",
 }
 
 
@@ -73,6 +91,33 @@ def test_the_article_and_nothing_else_is_kept(layout):
     assert main_text(f"<!DOCTYPE html><html>{head}<body><!-- no -->{LAYOUTS[layout]}") == " ".join(BLOCKS)
 
 
+@pytest.mark.parametrize(
+    ("step", "skipped", "layout"),
+    [
+        ("smoothed", lambda ratios, lines: ratios, "comments in another language"),
+        ("two_means_threshold", lambda values: values[values > 0].min(), "advert full of tags"),
+    ],
+)
+def test_without_smoothing_or_clustering_furniture_stays(monkeypatch, step, skipped, layout):
+    monkeypatch.setattr(html_text, step, skipped)
+    assert len(main_text(LAYOUTS[layout])) > len(" ".join(BLOCKS))
+
+
+def test_smoothing_equals_a_plain_sum_over_the_lines_of_enclosing_boxes():
+    def enclosing(element) -> list:
+        return [element, *enclosing(element.parent)] if element else []
+
+    lines = read_lines("".join(LAYOUTS.values()))
+    ratios, kernel = [len(line.text) / line.tags for line in lines], {d: math.exp(-d * d / 2) for d in range(-3, 4)}
+    expected = []
+    for number, line in enumerate(lines):
+        near = (other for other in range(len(lines)) if abs(other - number) <= 3)
+        reaching = [other for other in near if lines[other].element.box in enclosing(line.element)]
+        mean = sum(kernel[other - number] * math.log1p(ratios[other]) for other in reaching) / sum(kernel.values())
+        expected.append(min(math.expm1(mean), 4 * ratios[number]))
+    assert html_text.smoothed(np.array(ratios), lines) == pytest.approx(expected)
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
@@ -98,6 +143,10 @@ def test_links_and_labels_that_belong_to_the_article_stay():
     assert main_text(f"{LINKS}<div>{ARTICLE}{table}{listing}</div>{LINKS}") == " ".join([*BLOCKS, added])
 
 
+def test_blocks_inside_an_inline_element_that_opens_in_the_middle_of_a_line():
+    assert "inner" in main_text("<a href=x>link</a><span><p>inner</p></span>")
+
+
 def test_a_huge_article_is_kept_whole():
     blocks = [prose(seed, seed % 40 + 1) for seed in range(5000)]
     assert main_text(f"{LINKS}<div><p>{'<p>'.join(blocks)}</div>") == " ".join(blocks)
@@ -109,17 +158,18 @@ FRAGMENTS = [
 ]
 
 
-@settings(deadline=None)
+@settings(deadline=None, max_examples=1000)
 @given(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=5)))
 def test_any_markup_gives_a_trimmed_text(fragments):
     text = main_text("".join(fragments))
     assert text == " ".join(text.split())
 
 
-def test_sample_pages_give_their_article(spark, sample_dir):
-    for page in extract_main_text(read_corpus(spark, sample_dir, "pages")).collect():
+def test_sample_pages_give_their_article_declared_or_not(spark, sample_dir):
+    for page in page_texts(spark, sample_dir).join(read_corpus(spark, sample_dir, "pages"), "page_id").collect():
         article = re.search("<article>(.*)</article>", page.html, re.DOTALL)[1]
         assert page.text == " ".join(html.unescape(re.sub("<[^>]*>", " ", article)).split())
+        assert page.text == main_text(re.sub("</?article>", "", page.html)) and page.n_chars == len(page.text)
 
 
 def test_null_and_repeated_pages_and_extra_columns(spark):
