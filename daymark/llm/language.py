@@ -27,10 +27,7 @@ from daymark.storage.scratch import materialize
 UNDETERMINED = "und"
 
 _LONGEST_NGRAM = 4
-_FEATURE_BITS = 18
-_FEATURES = 2**_FEATURE_BITS
-# The model goes to every task and takes a megabyte per language.
-_MAX_LANGUAGES = 256
+_MOST_FEATURE_BITS = 18
 
 _EXAMPLES_PER_TRAINER = 2500
 _CALIBRATION_STRIDE = 5
@@ -53,8 +50,9 @@ class LanguageModel:
     def predict(self, docs: DataFrame) -> DataFrame:
         """Each row with ``lang_pred`` and its calibrated probability ``score``, which replace columns of those names.
 
-        Only the whole ``text`` counts, so nulls elsewhere and repeated rows pass through. A text that is null or has
-        no letter gets ``und`` and 0, as do all texts if no language is known. Ties go to the first language by name.
+        Only the whole ``text`` counts, so nulls elsewhere and repeated rows pass through, and no rows give none. A
+        text that is null or has no letter gets ``und`` and 0, as do all texts if no language is known. Ties go to the
+        first language by name.
         """
 
         @F.arrow_udf("lang_pred string, score double")
@@ -71,7 +69,7 @@ class LanguageModel:
 
     def vectors(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Rows, features and values of the texts' sublinear TF-IDF vectors of unit length."""
-        rows, features, counts = _ngram_counts(texts)
+        rows, features, counts = _ngram_counts(texts, len(self.idf))
         values = (1 + np.log(counts, dtype=np.float32)) * self.idf[features]
         return rows, features, values / np.sqrt(np.bincount(rows, values**2), dtype=np.float32)[rows]
 
@@ -86,20 +84,27 @@ class LanguageModel:
         return logits
 
 
-def train_language_model(docs: DataFrame, max_examples: int = 20_000, learner: Ftrl = Ftrl()) -> LanguageModel:
+def train_language_model(
+    docs: DataFrame, max_examples: int = 20_000, learner: Ftrl = Ftrl(), max_weights: int = 2**23
+) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of the rows that have a label and a letter.
 
     At most ``max_examples`` distinct whole texts, but one per language and trainer, are chosen by their hash,
     in equal numbers per language where it has that many. Without any such row the model knows no language.
+
+    There may be any number of languages. The model goes to every task, so its size is held to ``max_weights``: the
+    more languages share these, the fewer features the n-grams are hashed to.
     """
     labelled = docs.select("text", "lang").where(F.col("lang").isNotNull() & has_letter())
-    counts = _language_counts(labelled)
-    idf = _idf(labelled, sum(counts.values()))
-    model = LanguageModel(list(counts), idf, np.zeros((len(counts), _FEATURES), np.float32))
+    totals = labelled.groupBy("lang").agg(F.count("*"), F.approx_count_distinct("text")).orderBy("lang").collect()
+    counts, distinct = ({row.lang: row[column] for row in totals} for column in (1, 2))
+    features = 2 ** min(max(max_weights // max(len(counts), 1), 2).bit_length() - 1, _MOST_FEATURE_BITS)
+    idf = _idf(labelled, sum(counts.values()), features)
+    model = LanguageModel(list(counts), idf, np.zeros((len(counts), features), np.float32))
     if not counts:
         return model
     trainers = math.ceil(min(sum(counts.values()), max_examples) / _EXAMPLES_PER_TRAINER)
-    sample = materialize(_sample(labelled, counts, max_examples, trainers), "examples")
+    sample = materialize(_sample(labelled, distinct, max_examples, trainers), "examples")
     calibrates = F.col("rank") % _CALIBRATION_STRIDE == 0
     model = replace(model, weights=_learned_weights(model, sample.where(~calibrates), trainers, learner))
     return replace(model, temperature=_temperature(model, sample.where(calibrates)))
@@ -110,7 +115,7 @@ def has_letter() -> Column:
     return F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
 
 
-def _ngram_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _ngram_counts(texts: pa.Array, features: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Rows, features and counts of the hashed n-grams of lower-cased texts, sorted by row.
 
     ASCII characters other than letters count as space, and each text stands between two spaces.
@@ -118,49 +123,44 @@ def _ngram_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     plain = (b" ".join(text.translate(_BLANKING).split()).decode(errors="replace") for text in utf8(texts))
     padded = [f" {text.lower()} " for text in plain]
     symbols = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32)
-    kind = np.promote_types(np.min_scalar_type(len(padded) * _FEATURES), np.uint32)
-    row_keys = np.repeat(np.arange(len(padded), dtype=kind) << _FEATURE_BITS, [len(text) for text in padded])
+    kind, bits = np.promote_types(np.min_scalar_type(len(padded) * features), np.uint32), features.bit_length() - 1
+    row_keys = np.repeat(np.arange(len(padded), dtype=kind) << bits, [len(text) for text in padded])
 
     keys, hashes = [], np.ones(len(symbols) + 1, np.uint32)
     for reach in range(_LONGEST_NGRAM):
         hashes = (hashes[:-1] ^ (hashes[:-1] >> 15) ^ symbols[reach:]) * _MULTIPLIER
         starting_rows = row_keys[: len(hashes)]
-        keys.append((starting_rows | (hashes >> (32 - _FEATURE_BITS)))[starting_rows == row_keys[reach:]])
+        keys.append((starting_rows | (hashes >> (32 - bits)))[starting_rows == row_keys[reach:]])
     distinct, counts = np.unique(np.concatenate(keys), return_counts=True)
-    return (distinct >> _FEATURE_BITS).astype(np.intp), (distinct & (_FEATURES - 1)).astype(np.intp), counts
-
-
-def _language_counts(labelled: DataFrame) -> dict[str, int]:
-    counts = dict(labelled.groupBy("lang").count().orderBy("lang").limit(_MAX_LANGUAGES + 1).collect())
-    if len(counts) > _MAX_LANGUAGES:
-        raise ValueError(f"expected at most {_MAX_LANGUAGES} distinct values of lang")
-    return counts
+    return (distinct >> bits).astype(np.intp), (distinct & (features - 1)).astype(np.intp), counts
 
 
-def _idf(labelled: DataFrame, total: int) -> np.ndarray:
+def _idf(labelled: DataFrame, total: int, features: int) -> np.ndarray:
     """Smoothed inverse document frequencies. Each task sends one count per feature that it has seen."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        holders = np.zeros(_FEATURES, np.int64)
+        holders = np.zeros(features, np.int64)
         for chunk in text_chunks(batches, _CHUNK_BYTES):
-            holders += np.bincount(_ngram_counts(chunk["text"])[1], minlength=_FEATURES)
+            holders += np.bincount(_ngram_counts(chunk["text"], features)[1], minlength=features)
         yield pa.record_batch({"feature": np.flatnonzero(holders), "holders": holders[holders > 0]})
 
     partial = labelled.select("text").mapInArrow(count, "feature bigint, holders bigint")
     counted = partial.groupBy("feature").agg(F.sum("holders").alias("holders")).toArrow()
-    holders = np.zeros(_FEATURES)
+    holders = np.zeros(features)
     holders[counted["feature"].to_numpy()] = counted["holders"].to_numpy()
     return (1 + np.log((1 + total) / (1 + holders))).astype(np.float32)
 
 
-def _sample(labelled: DataFrame, counts: dict[str, int], max_examples: int, trainers: int) -> DataFrame:
+def _sample(labelled: DataFrame, distinct: dict[str, int], max_examples: int, trainers: int) -> DataFrame:
     """The chosen texts, each with its language's number as ``label``, its ``trainer`` and its ``rank`` there."""
-    quota = max(max_examples // (len(counts) * trainers), 1)
-    label = (F.array_position(F.lit(list(counts)), F.col("lang")) - 1).cast("int")
+    quota = max(max_examples // (len(distinct) * trainers), 1)
+    label = (F.array_position(F.lit(list(distinct)), F.col("lang")) - 1).cast("int")
     drawn = labelled.select("text", label.alias("label"), F.xxhash64("text").alias("draw"))
-    # Ranking the hashes alone keeps the texts of the corpus out of the shuffle.
+    # The lowest hashes win, so only those low enough for a few times the quota are shuffled, and without their texts.
+    shares = F.lit([(2 * quota + 50) * trainers / max(count, 1) for count in distinct.values()])
     ranked = (
-        drawn.select("label", "draw", F.pmod("draw", F.lit(trainers)).cast("int").alias("trainer"))
+        drawn.where(F.col("draw") / 2.0**64 + 0.5 <= F.get(shares, "label"))
+        .select("label", "draw", F.pmod("draw", F.lit(trainers)).cast("int").alias("trainer"))
         .distinct()
         .withColumn("rank", F.row_number().over(Window.partitionBy("trainer", "label").orderBy("draw")))
         .where(F.col("rank") <= quota)
@@ -170,7 +170,7 @@ def _sample(labelled: DataFrame, counts: dict[str, int], max_examples: int, trai
 
 def _learned_weights(model: LanguageModel, examples: DataFrame, trainers: int, learner: Ftrl) -> np.ndarray:
     def train(share: pa.Table) -> pa.Table:
-        vectors, is_seen = [], np.zeros(_FEATURES, bool)
+        vectors, is_seen = [], np.zeros(len(model.idf), bool)
         in_order = share.sort_by([("rank", "ascending"), ("label", "ascending")])
         for chunk in text_chunks(in_order.to_batches(), _CHUNK_BYTES):
             rows, features, values = model.vectors(chunk["text"])

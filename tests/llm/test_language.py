@@ -1,12 +1,17 @@
+import random
+import re
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from daymark.llm.documents import read_corpus
 from daymark.llm.ftrl import Ftrl, fit_temperature, softmax
-from daymark.llm.language import train_language_model
+from daymark.llm.language import _sample, train_language_model
 from daymark.llm.queries import language_predictions
 from tests.llm.corpora import by_id, docs_of, table_of, with_clashes
+from tests.support import bag
 
 # Sentences made up for the tests.
 SENTENCES = {
@@ -53,6 +58,29 @@ def test_repeated_rows_pass_through(spark, model):
     assert len(set(rows := model.predict(table_of(spark, "documents", [(None, "the")] * 2)).collect())) < len(rows)
 
 
+def test_three_hundred_languages_are_learned_within_the_models_size(spark):
+    def text(language: int, seed: int) -> str:
+        return "".join(random.Random(seed).choices([" ", *(chr(0x4E00 + 4 * language + n) for n in range(4))], k=30))
+
+    rows = [(None, text(language, seed), f"l{language}") for language in range(300) for seed in range(2)]
+    model = train_language_model(table_of(spark, "documents", rows), max_weights=2**21)
+    found = by_id(model.predict(docs_of(spark, [text(language, 9) for language in range(300)])), "lang_pred")
+    assert model.weights.size <= 2**21 and found == {language: f"l{language}" for language in range(300)}
+
+
+def test_one_language_is_thinned_out_before_its_sample_is_ranked(spark, capsys):
+    labelled = spark.range(30_000).select(F.greatest("id", F.lit(10_000)).cast("string").alias("text"))
+    sample = _sample(labelled.withColumn("lang", F.lit("en")), {"en": 20_000}, max_examples=100, trainers=1)
+    sample.explain()
+    assert re.search(r"Filter .*xxhash64.*0\.0125\)*\n.*Range", capsys.readouterr().out)
+    assert bag(sample.select("text")) == bag(labelled.distinct().orderBy(F.xxhash64("text")).limit(100))
+
+
+def test_a_tie_goes_to_the_first_language_by_name(spark, model):
+    undecided = replace(model, weights=np.zeros_like(model.weights))
+    assert by_id(undecided.predict(docs_of(spark, ["the"])), "lang_pred", "score") == {0: ("el", 1 / 3)}
+
+
 def test_without_labels_everything_is_undetermined(spark):
     docs = docs_of(spark, ["some text"])
     assert by_id(train_language_model(docs).predict(docs), "lang_pred", "score") == {0: ("und", 0)}
