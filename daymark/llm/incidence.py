@@ -8,12 +8,15 @@ Shingles and columns are known by 64-bit hashes, which miscounts a pair of n-shi
 of about n² in 2⁶⁴.
 """
 
+from __future__ import annotations
+
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,13 +42,17 @@ from daymark.llm.parcels import (
     unpacked_varints,
 )
 from daymark.llm.words import Words, text_chunks, window_hashes, window_starts
+from daymark.operators.skew import salted_join
 from daymark.storage.scratch import materialize
 
 # A shingle is hot if it alone would fill this share of a bucket, as seen from the chunks in which it recurs.
 _HOT_SHARE = 1 / 8
 _LEAST_COPIES_IN_CHUNK = 3
-# Bounds what tasks are sent, at 16 bytes a shingle. Any further hot shingle is merely left unspread.
-_MAX_HOT_SHINGLES = 2**20
+# Bounds what tasks are sent, at 16 bytes a shingle. Further hot shingles reach their postings by a join.
+_SENT_HOT_SHINGLES = 2**20
+
+# ``holders`` is empty but in parcels of hot shingles.
+_POSTINGS = "bucket int, shingles binary, doc_ids binary, holders binary"
 
 # The rarest entries of a row differ most between near copies, so its anchor is not drawn from them.
 _ANCHOR_SHARE = 0.75
@@ -89,8 +96,13 @@ def incidence_rows(docs: DataFrame, sets: DataFrame, width: int, bucket_entries:
     """
     total = sets.agg(F.sum("size")).first()[0] or 0
     buckets = bucket_count(docs.sparkSession, total, bucket_entries)
-    steps = _Transposition(width, buckets, *_hot_shingles(sets, bucket_entries * _HOT_SHARE))
-    postings = docs.mapInArrow(steps.post, "bucket int, shingles binary, doc_ids binary")
+    counted = sets.select(F.inline("recurring")).groupBy("shingle").agg(F.sum("copies").alias("copies"))
+    hot = counted.where(F.col("copies") >= bucket_entries * _HOT_SHARE)
+    hottest = hot.orderBy(F.desc("copies")).limit(_SENT_HOT_SHINGLES).toArrow()
+    steps = _Transposition(width, buckets, _HotShingles.of(hottest["shingle"], hottest["copies"]))
+    postings = docs.mapInArrow(steps.post, _POSTINGS)
+    if len(hottest) == _SENT_HOT_SHINGLES:
+        postings = steps.spread_by_join(materialize(postings, "postings"), hot)
     entries = Buckets(postings, "bucket", buckets).apply(
         steps.merge_columns, "bucket int, doc_ids binary, columns binary, holders binary, weights binary"
     )
@@ -114,13 +126,17 @@ def _distinct_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndar
     return shingles[firsts], np.searchsorted(firsts, offsets)
 
 
-def _hot_shingles(sets: DataFrame, least_copies: float) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted hashes of the hot shingles, and a lower bound on the number of holders of each."""
-    counted = sets.select(F.inline("recurring")).groupBy("shingle").agg(F.sum("copies").alias("copies"))
-    hot = counted.where(F.col("copies") >= least_copies).orderBy(F.desc("copies")).limit(_MAX_HOT_SHINGLES).toArrow()
-    shingles = hot["shingle"].to_numpy().view(np.uint64)
-    order = np.argsort(shingles)
-    return shingles[order], hot["copies"].to_numpy()[order]
+@dataclass(frozen=True)
+class _HotShingles:
+    """Sorted hashes, and a lower bound on the number of holders of each."""
+
+    shingles: np.ndarray
+    holders: np.ndarray
+
+    @classmethod
+    def of(cls, shingles: pa.Array, holders: pa.Array) -> _HotShingles:
+        distinct, places = np.unique(shingles.to_numpy().view(np.uint64), return_index=True)
+        return cls(distinct, holders.to_numpy()[places])
 
 
 @dataclass(frozen=True)
@@ -129,29 +145,50 @@ class _Transposition:
 
     width: int
     buckets: int
-    hot_shingles: np.ndarray
-    hot_holders: np.ndarray
+    hot: _HotShingles
 
     def post(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Send each incidence to its shingle's bucket. Those of hot shingles are spread by document instead."""
         for chunk in text_chunks(batches):
             by_id = chunk.sort_by("doc_id")
             shingles, offsets = _distinct_shingles(by_id["text"], self.width)
-            doc_ids = np.repeat(by_id["doc_id"].to_numpy(), np.diff(offsets))
-            buckets = hash_range(shingles, self.buckets)
-            hot, _ = find_sorted(self.hot_shingles, shingles)
-            buckets[hot] = hash_range(_id_hashes(doc_ids[hot]), self.buckets)
-            yield to_parcels(buckets, shingles=(packed, shingles), doc_ids=(packed_gaps, doc_ids))
+            yield from self._route(shingles, np.repeat(by_id["doc_id"].to_numpy(), np.diff(offsets)), self.hot)
+
+    def spread_by_join(self, postings: DataFrame, hot: DataFrame) -> DataFrame:
+        """Give each parcel the few ``hot`` shingles of its bucket, of which there may be any number in all."""
+
+        def route_again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                listed = _HotShingles.of(*batch["hot"].flatten().flatten())
+                yield from self._route(unpacked(batch["shingles"], np.uint64), unpacked_gaps(batch["doc_ids"]), listed)
+
+        bucket = F.shiftright(F.shiftrightunsigned("shingle", 32) * self.buckets, 32).cast("int").alias("bucket")
+        by_bucket = hot.groupBy(bucket).agg(F.collect_list(F.struct("shingle", "copies")).alias("hot"))
+        is_spread = F.length("holders") > 0
+        joined = salted_join(postings.where(~is_spread), by_bucket, ["bucket"])
+        return postings.where(is_spread).union(joined.mapInArrow(route_again, _POSTINGS))
+
+    def _route(self, shingles: np.ndarray, doc_ids: np.ndarray, hot: _HotShingles) -> Iterator[pa.RecordBatch]:
+        """Send each incidence to its shingle's bucket. Those of hot shingles are spread by document instead."""
+        spread, places = find_sorted(hot.shingles, shingles)
+        others = np.delete(np.arange(len(shingles)), spread)
+        for chosen, hashes, holders in (
+            (others, shingles[others], (_left_empty, others)),
+            (spread, _id_hashes(doc_ids[spread]), (packed_varints, hot.holders[places])),
+        ):
+            contents = dict(shingles=(packed, shingles[chosen]), doc_ids=(packed_gaps, doc_ids[chosen]))
+            yield to_parcels(hash_range(hashes, self.buckets), **contents, holders=holders)
 
     def merge_columns(self, postings: pa.Table) -> pa.Table:
         """Name each shared shingle after its set of holders. A hot one, whose holders never meet, keeps its name."""
-        shingles = unpacked(postings["shingles"], np.uint64)
+        is_spread = pc.greater(pc.binary_length(postings["holders"]), 0)
+        hot_first = pa.concat_tables([postings.filter(is_spread), postings.filter(pc.invert(is_spread))])
+        shingles, hot_holders = unpacked(hot_first["shingles"], np.uint64), unpacked_varints(hot_first["holders"])
         order = np.argsort(shingles)
-        shingles, doc_ids = shingles[order], unpacked_gaps(postings["doc_ids"])[order]
+        shingles, doc_ids = shingles[order], unpacked_gaps(hot_first["doc_ids"])[order]
         offsets = run_offsets(shingles)
         columns, holders = scramble(segment_sums(_id_hashes(doc_ids), offsets)), np.diff(offsets)
-        hot, places = find_sorted(self.hot_shingles, shingles[offsets[:-1]])
-        columns[hot], holders[hot] = self.hot_shingles[places], self.hot_holders[places]
+        hot = np.flatnonzero(order[offsets[:-1]] < len(hot_holders))
+        columns[hot], holders[hot] = shingles[offsets[hot]], hot_holders[order[offsets[hot]]]
 
         shingle_numbers = owners_of(offsets)
         is_shared = holders[shingle_numbers] > 1
@@ -169,6 +206,10 @@ class _Transposition:
         return pa.table(entries)
 
 
+def _left_empty(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    return packed(values[:0], np.zeros_like(offsets))
+
+
 def _id_hashes(doc_ids: np.ndarray) -> np.ndarray:
     return scramble(doc_ids.view(np.uint64) + GOLDEN)
 

@@ -25,7 +25,7 @@ from daymark.llm.incidence import incidence_rows, shingle_sets
 from daymark.llm.tiles import Block, local_components, tile_links
 from daymark.model import ddl
 from daymark.operators.components import connected_components
-from daymark.operators.skew import salted_join
+from daymark.operators.skew import salted, salted_join
 from daymark.runtime import parallelism
 from daymark.storage.scratch import materialize
 
@@ -211,10 +211,11 @@ def _meeting_blocks(placed: DataFrame, threshold: Fraction) -> DataFrame:
     )
     bounds = materialize(bounds, "prefixes")
     others = bounds.where("is_short").toDF("column", *(f"other_{name}" for name in bounds.columns[1:]))
+    bounds, others, keys = salted(bounds, others, ["column"], max_rows=bounds.count())
     met = (
-        bounds.join(materialize(others.select("column", "other_party").distinct(), "parties"), "column")
+        bounds.join(materialize(others.select(*keys, "other_party").distinct(), "parties"), keys)
         .where(F.col("party") != F.col("other_party"))
-        .join(others, ["column", "other_party"])
+        .join(others, [*keys, "other_party"])
         .where((F.col("size") <= F.col("other_limit")) & (F.col("other_size") <= F.col("limit")))
     )
     ends = F.least("block", "other_block").alias("block"), F.greatest("block", "other_block").alias("other_block")

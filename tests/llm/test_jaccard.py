@@ -65,6 +65,13 @@ def test_components_are_the_same_with_hot_keys_split(spark, as_if_huge):
     assert by_id(found, "n_shingles", "component_id") == brute_force(texts, 5, "0.8")[1]
 
 
+def test_hot_shingles_beyond_those_sent_to_tasks_are_spread_by_a_join(spark, monkeypatch):
+    docs = docs_of(spark, tangled_texts())
+    all_sent = by_id(JaccardJoin.of(docs, bucket_entries=200).matrix, "columns", "weights")
+    monkeypatch.setattr("daymark.llm.incidence._SENT_HOT_SHINGLES", 3)
+    assert by_id(JaccardJoin.of(docs, bucket_entries=200).matrix, "columns", "weights") == all_sent
+
+
 def test_the_threshold_itself_links(spark):
     first, second = prose(1, 104).split(" "), prose(2, 104).split(" ")
     texts = [" ".join(words) for words in (first, first[:84], second, second[:83])]
