@@ -99,7 +99,8 @@ def format_conversations(
     give a text that does not parse back to its turns.
 
     Turns are ordered by ``turn``, nulls last, and then by role and text. Repeated rows are separate turns. A null
-    role or text is empty, rows without ``conv_id`` form one conversation, and other columns are ignored.
+    role or text is empty, rows without ``conv_id`` form one conversation, and other columns are ignored. Texts of any
+    length are formatted whole, and no rows give none.
     """
     if turns_per_part < 1:
         raise ValueError(f"expected at least one turn per part; got {turns_per_part}")

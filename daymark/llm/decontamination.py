@@ -40,6 +40,7 @@ def find_contamination(
     Null and empty texts have no words, on either side. An item without an id hits words but is not listed, and items
     that share an id are listed once. Missing and repeated document ids are treated as in ``identified``, and other
     columns are ignored. A portion exceeds ``portion_bytes`` by less than one item; its size never changes the result.
+    Texts of any length are searched whole. No documents give no rows, and no items give no hits.
     """
     docs = identified(docs, "text")
     types = f"doc_id {dict(docs.dtypes)['doc_id']}, n_words bigint, hits {SPANS}, item_ids array<string>"

@@ -1,11 +1,14 @@
 """The corpus tables, and the definitions of white space and words that the operators share."""
 
+import logging
 import string
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_log = logging.getLogger(__name__)
+
 # White space is the space and the five control characters from tab to carriage return.
 SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
@@ -29,10 +32,16 @@ def identified(docs: DataFrame, *columns: str) -> DataFrame:
     """``doc_id`` and ``columns`` with one row per id, for operators that refer to documents by it.
 
     Rows without an id cannot be referred to and are left out. Rows that share an id are one document, for
-    which the row that is greatest in ``columns`` stands. Texts are shuffled only if there are such rows.
+    which the row that is greatest in ``columns`` stands. Texts are shuffled only if there are such rows. A warning
+    counts the rows that go either way.
     """
-    docs = docs.select("doc_id", *columns).where(F.col("doc_id").isNotNull())
-    if docs.groupBy("doc_id").count().where(F.col("count") > 1).isEmpty():
+    has_id, rows = F.col("doc_id").isNotNull(), F.col("count")
+    losses = F.sum(F.when(~has_id, rows)), F.sum(F.when(has_id, rows - 1))
+    nameless, surplus = docs.groupBy("doc_id").count().agg(*map(F.zeroifnull, losses)).first()
+    if nameless or surplus:
+        _log.warning("leaving out %d rows without a doc_id and %d that repeat one", nameless, surplus)
+    docs = docs.select("doc_id", *columns).where(has_id)
+    if not surplus:
         return docs
     return docs.groupBy("doc_id").agg(F.max(F.struct(*columns)).alias("row")).select("doc_id", "row.*")
 

@@ -31,6 +31,7 @@ def exact_duplicates(docs: DataFrame, block_bytes: int = 1024) -> DataFrame:
 
     Documents with the same ``normalized_text`` form a group, of which the smallest id is kept. Null and empty
     texts are one group. Missing and repeated ids are treated as in ``identified``; other columns are ignored.
+    Texts of any length are compared whole, and no rows give none.
     """
     named = document_identities(docs, block_bytes)
     groups = named.groupBy("level", "name").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))

@@ -52,7 +52,8 @@ class JaccardJoin:
 
         A shorter text is one shingle. A text that is null or has no words has an empty set, is a class of its own
         and links with nothing. Missing and repeated ids are treated as in ``identified``; other columns are ignored.
-        ``block_rows`` and ``bucket_entries`` bound a task's memory and never change the result.
+        ``block_rows`` and ``bucket_entries`` bound a task's memory and never change the result. Texts of any length
+        are taken whole, a similarity right at the threshold links, and no rows give none.
         """
         if not 0 < threshold <= 1:
             raise ValueError(f"expected a threshold above 0 and at most 1; got {threshold}")

@@ -26,7 +26,7 @@ def keep_bitmaps(docs: DataFrame, min_length: int = 20, min_documents: int = 3)
     hold stays only in the document with the largest id, as often as it stands there.
 
     A null or empty text is one empty line. Missing and repeated ids are treated as in ``identified``, and
-    other columns are ignored.
+    other columns are ignored. Texts of any length are taken whole, and no rows give none.
     """
     lines = materialize(_hashed_lines(identified(docs, "text"), min_length), "lines")
     runs = sorted_runs(lines, "hash", F.desc("doc_id"))

@@ -65,7 +65,8 @@ class Mix:
 
         ``weights`` maps sources to weights, 0 if absent, or computes them from the sources in code point order.
         Null is a source of its own and comes last. A null or empty text has no tokens and is never taken. Missing
-        and repeated ids are treated as in ``identified``, and other columns are ignored.
+        and repeated ids are treated as in ``identified``, and other columns are ignored. A long text just spans many
+        blocks, and no rows give an empty mix.
         """
         spark = docs.sparkSession
         size = F.regexp_count(or_empty("text"), F.lit(WORD)).cast("bigint")

@@ -23,7 +23,7 @@ def assign_shards(docs: DataFrame, dimensions: Sequence[str], shards: int, bits:
     Each dimension, of any sortable type, is cut into ``2**bits`` cells by its exact quantiles; null is the lowest
     value. Rows in one cell are ordered by ``doc_id``, nulls first, and then by a hash of their content, so a hot
     source or cell just fills several shards. Repeated rows each get a slot. Input columns that have the name of
-    an added column are replaced.
+    an added column are replaced. Values of any length are carried unchanged, and no rows give none.
     """
     if shards < 1 or not 0 < bits * len(dimensions) <= _MAX_CURVE_BITS:
         raise ValueError(f"expected at least one shard and 1 to {_MAX_CURVE_BITS} bits over all dimensions")

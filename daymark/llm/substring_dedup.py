@@ -63,7 +63,8 @@ def remove_repeated_passages(
     A word goes if it lies in ``window`` consecutive words whose sequence also starts anywhere else, in the same
     document or another; no copy is spared. Kept words are joined by one space. A null or empty text has no words
     and gives an empty text. Missing and repeated ids are treated as in ``identified``; other columns are ignored.
-    ``sketch`` and ``part_bytes`` trade memory against shuffle size and never change the result.
+    ``sketch`` and ``part_bytes`` trade memory against shuffle size and never change the result. A text that is longer
+    than a part is still taken whole, and no rows give none.
     """
     docs = identified(docs, "text")
     size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1)).first()[0] or 0

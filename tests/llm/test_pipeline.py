@@ -4,8 +4,11 @@ import pytest
 
 import corpus_pipeline
 from daymark.llm.documents import DOCUMENT_COLUMNS, read_corpus
+from daymark.llm.queries_sql import BENCHMARK_OVERLAP, NEAR_DUPLICATE_GROUPS
 from daymark.storage.scratch import materialize
 from tests.llm.corpora import edited, odd_corpus, prose, table_of, with_clashes, words_of, write_corpus
+from tests.llm.test_queries import run_sql
+from tests.support import bag
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
@@ -35,13 +38,54 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert {row.shard for row in sharded} == set(range(16))
 
 
-@pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES])
-def test_a_stage_takes_odd_and_repeated_rows_with_extra_columns(spark, odd_corpus_dir, stage):
-    rows = odd_corpus()["documents"]
-    docs = with_clashes(table_of(spark, "documents", [*rows, *rows[10:20], (None, "no id", "en")]))
-    result = stage(spark, docs, odd_corpus_dir)
-    assert result.columns[:5] == DOCUMENT_COLUMNS and "position" not in result.columns
-    assert result.collect()
+ODD_ROWS = odd_corpus()["documents"]
+GIVEN_ROWS = [*ODD_ROWS, *ODD_ROWS[10:20], (None, "no id", "en", None, None)]
+
+
+@pytest.fixture
+def on_odd_rows(spark, odd_corpus_dir):
+    """The rows that a stage makes of odd and repeated ones with extra columns."""
+
+    def apply(stage, rows: list[tuple] = GIVEN_ROWS) -> Counter:
+        result = stage(spark, with_clashes(table_of(spark, "documents", rows)), odd_corpus_dir)
+        assert result.columns[:5] == DOCUMENT_COLUMNS and "position" not in result.columns
+        return bag(result.select(DOCUMENT_COLUMNS))
+
+    return apply
+
+
+def test_every_odd_row_with_a_letter_is_in_the_only_language_there_is(on_odd_rows):
+    rows = [(doc_id, text, lang and "xx", *rest) for doc_id, text, lang, *rest in GIVEN_ROWS]
+    expected = [(doc_id, text, "xx", *rest) for doc_id, text, _, *rest in rows if any(map(str.isalpha, text or ""))]
+    assert on_odd_rows(corpus_pipeline.keep_known_languages, rows) == Counter(expected)
+    among_several = on_odd_rows(corpus_pipeline.keep_known_languages)
+    assert among_several and {row[:2] for row in among_several} <= {row[:2] for row in expected}
+
+
+@pytest.mark.parametrize(
+    ("stage", "sql", "stays"),
+    [
+        (corpus_pipeline.drop_near_duplicates, NEAR_DUPLICATE_GROUPS, "doc_id = component_id"),
+        (corpus_pipeline.drop_contaminated, BENCHMARK_OVERLAP, "NOT contaminated"),
+    ],
+    ids=["near duplicates", "contaminated"],
+)
+def test_a_filter_keeps_each_clean_odd_document_once(on_odd_rows, odd_corpus_dir, stage, sql, stays):
+    kept = run_sql(f"FROM ({sql}) WHERE {stays}", odd_corpus_dir)["doc_id"].to_pylist()
+    assert len(kept) < len(ODD_ROWS) and on_odd_rows(stage) == Counter(row for row in ODD_ROWS if row[0] in kept)
+
+
+def test_a_mix_of_odd_rows_has_as_many_words_as_they_do_and_no_others(on_odd_rows):
+    given, total = {row[0]: row for row in ODD_ROWS}, 0
+    for doc_id, text, lang, source, n_chars in on_odd_rows(corpus_pipeline.mix_sources).elements():
+        assert Counter() < Counter(words_of(text)) <= Counter(words_of(given[doc_id][1]))
+        assert (lang, source, n_chars) == (*given[doc_id][2:4], len(text))
+        total += len(words_of(text))
+    assert total == pytest.approx(sum(len(words_of(row[1])) for row in ODD_ROWS), abs=2)
+
+
+def test_sharding_keeps_every_odd_row(on_odd_rows):
+    assert on_odd_rows(corpus_pipeline.shard) == Counter(GIVEN_ROWS)
 
 
 def test_an_empty_corpus_gives_no_rows(spark, empty_corpus_dir):

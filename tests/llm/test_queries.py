@@ -1,9 +1,19 @@
+import re
+import string
+from collections import Counter, defaultdict
+from fractions import Fraction
+from hashlib import sha256
+from zlib import crc32
+
 import duckdb
 import pyarrow as pa
 import pytest
 
 from daymark.llm import queries, queries_sql
-from daymark.llm.documents import CORPUS_TYPES, read_corpus
+from daymark.llm.chat import format_conversations
+from daymark.llm.documents import CORPUS_TYPES, identified, read_corpus
+from daymark.llm.mixing import Mix, capped_targets
+from tests.llm.corpora import ascii_lower, by_id, table_of, words_of
 from tests.support import assert_same
 
 CORPORA = ["sample_dir", "odd_corpus_dir", "empty_corpus_dir"]
@@ -50,3 +60,80 @@ def test_a_query_gives_one_row_for_each_input_row(spark, request, query, corpus)
     folder = request.getfixturevalue(corpus)
     given = read_corpus(spark, folder, UNSTATED[query]).collect()
     assert sorted(row[0] for row in query(spark, folder).collect()) == sorted(row[0] for row in given)
+
+
+def documents_in(spark, folder: str) -> list:
+    return read_corpus(spark, folder, "documents").fillna({"text": ""}).collect()
+
+
+def digest(text: str) -> str:
+    return sha256(text.encode()).hexdigest()
+
+
+@pytest.mark.parametrize("corpus", CORPORA[:2])
+def test_shared_lines_go_as_in_plain_python(spark, request, corpus):
+    def key(line: str) -> str:
+        return ascii_lower(line.strip(string.whitespace))
+
+    folder, holders, expected = request.getfixturevalue(corpus), defaultdict(set), {}
+    lines = {doc.doc_id: doc.text.split("\n") for doc in documents_in(spark, folder)}
+    for doc_id, line in ((doc_id, line) for doc_id in lines for line in lines[doc_id] if len(key(line)) >= 20):
+        holders[key(line)].add(doc_id)
+    for doc_id, own in lines.items():
+        kept = [line for line in own if len(holders[key(line)]) < 3 or max(holders[key(line)]) == doc_id]
+        expected[doc_id] = len(own), len(own) - len(kept), digest("\n".join(kept))
+    assert by_id(queries.shared_line_removal(spark, folder), "n_lines", "n_dropped", "kept_sha256") == expected
+
+
+@pytest.mark.parametrize("corpus", CORPORA[:2])
+def test_shards_are_the_runs_that_a_plain_sort_by_curve_index_gives(spark, request, corpus):
+    folder = request.getfixturevalue(corpus)
+    found = queries.shard_assignment(spark, folder).collect()
+    texts, filled = {doc.doc_id: doc.text for doc in documents_in(spark, folder)}, Counter()
+    for position, row in enumerate(sorted(found, key=lambda row: (row.curve_index, row.doc_id))):
+        text, shard = texts.pop(row.doc_id).encode(), position * 16 // len(found)
+        assert row[1:7] == (len(text) + 1, crc32(text), "rows", shard, filled[shard], None)
+        filled[shard] += 1
+    assert not texts
+
+
+@pytest.mark.parametrize("corpus", CORPORA[:2])
+def test_the_mix_takes_what_laying_all_words_end_to_end_gives(spark, request, corpus):
+    folder = request.getfixturevalue(corpus)
+    docs = {doc.doc_id: (doc.source, len(words_of(doc.text))) for doc in documents_in(spark, folder)}
+    sources = sorted({source for source, _ in docs.values()}, key=lambda source: (source is None, source))
+    mix, owners = Mix.of(read_corpus(spark, folder, "documents"), queries.cycling_weights), defaultdict(list)
+    for row in mix.layout.orderBy("position").collect():
+        owners[docs[row.doc_id][0]] += [row.doc_id] * docs[row.doc_id][1]
+    taken = Counter()
+    for slot in mix.slots.collect():
+        taken.update(owners[sources[slot.source_no]][slot.block * mix.block_tokens :][: slot.tokens])
+    sizes = [len(owners[source]) for source in sources]
+    targets = dict(zip(sources, capped_targets(sizes, [1 + n % 3 for n in range(len(sizes))], Fraction(sum(sizes)), 3)))
+    assert by_id(queries.source_mix_usage(spark, folder), "size", "source_size", "target", "taken") == {
+        doc_id: (size, len(owners[source]), float(targets[source]), taken[doc_id])
+        for doc_id, (source, size) in docs.items()
+    }
+
+
+@pytest.mark.parametrize("corpus", CORPORA[:2])
+def test_a_plain_parser_reads_formatted_conversations_back(spark, request, corpus):
+    def unescaped(text: str) -> str:
+        return re.sub(r"&#(\d+);", lambda reference: chr(int(reference[1])), text)
+
+    turns = read_corpus(spark, request.getfixturevalue(corpus), "conversations")
+    said, read_back, trained = defaultdict(list), defaultdict(list), defaultdict(list)
+    for turn in turns.fillna("").orderBy(turns.turn.asc_nulls_last(), "role", "text").collect():
+        said[turn.conv_id].append((turn.role, turn.text))
+    for part in format_conversations(turns).orderBy("part").collect():
+        marked = re.findall(r"<\|(.*?)\|>\n(.*?)</s>\n", part.formatted, re.DOTALL)
+        read_back[part.conv_id] += [tuple(map(unescaped, turn)) for turn in marked]
+        trained[part.conv_id] += [unescaped(part.formatted.encode()[slice(*span)].decode()) for span in part.loss_mask]
+    assert read_back == said
+    assert trained == {conv_id: [text for role, text in own if role == "assistant"] for conv_id, own in said.items()}
+
+
+def test_rows_that_cannot_be_identified_are_counted(spark, caplog):
+    docs = table_of(spark, "documents", [(None, "a"), (None, "b"), (1, "c"), (1, "d"), (2, "e")])
+    assert by_id(identified(docs, "text"), "text") == {1: "d", 2: "e"}
+    assert "2 rows without a doc_id and 1 that repeat one" in caplog.text
