@@ -4,7 +4,7 @@
 
 The input folder holds ``documents.parquet`` and ``benchmark.parquet``. Each stage takes the session, the documents
 that the stage before it kept and that folder. Its result is written to shared storage before the next one starts.
-Stages ignore columns beyond those of a document, and give no rows for no rows.
+Stages take texts of any length whole, ignore columns beyond those of a document, and give no rows for no rows.
 """
 
 import argparse

@@ -22,6 +22,7 @@ _PART_PATTERNS = {
 }
 # Far beyond the year 9999, yet small enough that Spark's microseconds do not overflow.
 _CONVERTIBLE_SECONDS = 10**12
+_SKIPPED_DAYS = {date(1582, 10, day) for day in range(5, 15)}
 
 
 def parse_date(text: Column, *formats: str) -> Column:
@@ -47,6 +48,9 @@ def date_literal(day: date | None) -> Column:
 
 def is_on(dates: Collection[date], column: str = "quote_date") -> Column:
     """A test for quotes on ``dates``, written as SQL because hundreds of literals are slow to build one by one."""
+    if any(day in _SKIPPED_DAYS for day in dates):
+        # Pushed down to a scan, the days that the calendar reform skipped would turn into others.
+        return F.col(column).cast("string").isin([day.isoformat() for day in dates])
     literals = ", ".join(f"date '{day}'" for day in sorted(dates))
     return F.expr(f"{column} in ({literals})") if dates else F.lit(False)
 

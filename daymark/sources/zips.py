@@ -35,7 +35,7 @@ _LINES_PER_BATCH = 20_000
 _MEMBERS_PER_BATCH = 16
 
 # The header before a member's data, of which only the lengths of the name and the extra field after it matter.
-_LOCAL_HEADER = struct.Struct("<26xHH")
+_LOCAL_HEADER = "<26xHH"
 
 # What the standard library raises for cut, corrupt, encrypted and unsupported archives.
 _DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, RuntimeError, ValueError)
@@ -126,7 +126,7 @@ def _packed_members(zip_bytes: bytes) -> Iterator[tuple]:
         # Opening decompresses nothing, but checks the member's header against the directory.
         archive.open(member).close()
         header = member.header_offset
-        start = header + _LOCAL_HEADER.size + sum(_LOCAL_HEADER.unpack_from(zip_bytes, header))
+        start = header + struct.calcsize(_LOCAL_HEADER) + sum(struct.unpack_from(_LOCAL_HEADER, zip_bytes, header))
         packed = zip_bytes[start : start + member.compress_size]
         yield member.filename, packed, *(getattr(member, field) for field in _ENTRY)
 

@@ -120,7 +120,7 @@ class Table:
 
     def read_days(self, days: Collection[MarketDay]) -> DataFrame:
         """The rows on some of the markets' days. Other folders are not touched, and other files are skipped."""
-        return self.read(_months_of(days)).where(self._is_on(days))
+        return self.read(self._parts_with(days)).where(self._is_on(days))
 
     def declare(self, columns: dict[str, str]) -> None:
         """Start the table empty, with columns given as name and type, unless it exists."""
@@ -180,10 +180,10 @@ class Table:
         if not self.dated_by:
             self._write(combine(self._scan(parent.folders, columns), changes), parent, [], labels)
         elif days := count_days(changes, self.dated_by):
-            touched, is_contested = _folders_in(parent, _months_of(days)), self._is_on(days)
+            touched, is_contested = _folders_in(parent, self._parts_with(days)), self._is_on(days)
             stored = self._scan(touched, columns)
             merged = combine(stored.where(is_contested), changes).unionByName(stored.where(~is_contested))
-            is_large = days.total() > LARGE_PART_ROWS or self.has_large_part(_months_of(days))
+            is_large = days.total() > LARGE_PART_ROWS or self.has_large_part(self._parts_with(days))
             expected = days | count_days(stored, self.dated_by) if is_large else None
             self._write(merged, parent, sorted(set(parent.folders) - set(touched)), labels, expected, days)
 
@@ -239,6 +239,9 @@ class Table:
             folders = [child for name in folders for child in self._children(name)]
         return folders
 
+    def _parts_with(self, days: Collection[MarketDay]) -> set[Part]:
+        return {Part(*Part.month_of(market, day)[: len(self._levels)]) for market, day in days}
+
     def _is_on(self, days: Collection[MarketDay]) -> Column:
         tests = (
             (F.col("market") == name) & is_on([day for market, day in days if market == name], self.dated_by)
@@ -266,7 +269,3 @@ def _part_in(folder: str) -> Part:
 
 def _folders_in(commit: _Commit, parts: Collection[Part]) -> list[str]:
     return [name for name in commit.folders if (part := _part_in(name)) in parts or part.whole_year in parts]
-
-
-def _months_of(days: Collection[MarketDay]) -> set[Part]:
-    return {Part.month_of(market, day) for market, day in days}

@@ -34,7 +34,7 @@ def test_updating_the_history_equals_cleaning_it_anew(spark, warehouse):
     for changes, rewritten_parts in changes_and_rewritten_parts:
         archived = before_any_run(with_origin(quotes_of(spark, changes), "zip"), "origin")
         warehouse.processed_archive.merge(archived, upsert_history)
-        quotes, version = warehouse.processed_archive.read(), warehouse.history.version()
+        quotes, version = warehouse.processed_archive.read().drop("run_no"), warehouse.history.version()
         sessions = pinned(session_dates(quotes))
         history.update_history(warehouse, sessions)
         assert bag(warehouse.history.read()) == bag(clean_quotes(quotes, number_sessions(sessions)))

@@ -35,6 +35,14 @@ def test_an_upsert_rewrites_only_the_touched_market_and_month(spark, warehouse):
     assert table.merged_days(after=0) is None
 
 
+def test_a_table_without_month_parts_takes_merges_by_year(spark, warehouse):
+    table, june = warehouse.quotes("yearly"), quote("nse", "A", 1, 1, quote_date=date(2018, 6, 1))
+    table.create(quotes_of(spark, [june, quote("nse", "A", 2, 2)]))
+    table.merge(quotes_of(spark, [quote("nse", "A", 2, 4)]), upsert_history)
+    assert values(table.read(), "nav") == [(1,), (4,)] and table.parts() == {Part("nse", 2018)}
+    assert values(table.read_days({("nse", date(2018, 1, 2))}), "nav") == [(4,)]
+
+
 def scattered_quotes(spark, rows: int):
     """Quotes of two markets in one year, with every market and most dates in each of 16 tasks."""
     number = F.col("id")
