@@ -31,6 +31,7 @@ _DETECTION = pa.struct(
         confidence=pa.float64(),
         start=pa.int64(),
         end=pa.int64(),
+        words=pa.string(),
         suppressed_by=pa.string(),
     )
 )
@@ -45,6 +46,7 @@ class Detection:
     place: int
     start: int
     end: int
+    words: bytes
     suppressed_by: str | None = None
 
     @property
@@ -52,8 +54,8 @@ class Detection:
         return self.signature.evidence.priority
 
     def as_row(self) -> tuple:
-        rule = self.signature
-        return rule.name, rule.label, rule.terms, rule.evidence.confidence, self.start, self.end, self.suppressed_by
+        rule, match = self.signature, (self.start, self.end, self.words.decode(errors="replace"))
+        return rule.name, rule.label, rule.terms, rule.evidence.confidence, *match, self.suppressed_by
 
 
 class Scanner:
@@ -75,7 +77,7 @@ class Scanner:
         spaced = b" ".join([b"", *words, b""])
         spaces = np.flatnonzero(np.frombuffer(spaced, np.uint8) == ord(" "))
         found = [
-            Detection(signature, place, *spaces.searchsorted(match.span()).tolist())
+            Detection(signature, place, *spaces.searchsorted(match.span()).tolist(), match[0][1:])
             for keyword in keywords
             for signature, place, whole_words in self._gated[keyword]
             for match in whole_words.finditer(spaced)
@@ -89,7 +91,7 @@ class Scanner:
 def scan_licenses(docs: DataFrame, signatures: Sequence[Signature] = SIGNATURES) -> DataFrame:
     """Each row with what its ``text`` says about licenses, in columns that replace any of the same names.
 
-    ``detections`` lists every match with its range among the ``n_words``, and names the rule that it is
+    ``detections`` lists every match with its ``words`` and their range among the ``n_words``, and the rule that it is
     ``suppressed_by``, if any. Of those that stand, ``labels`` has the distinct licenses in order, ``terms`` the
     strictest of ``TERMS`` and ``score`` the highest confidence. A null, empty or silent text has no labels, null
     terms and a score of 0. Of equal priorities on the same words the earlier rule wins.

@@ -114,6 +114,14 @@ def test_containment_priority_and_order_decide_between_overlaps():
     assert {text: standing(text, scanner) for text in expected} == expected
 
 
+def test_detections_show_their_words_and_what_suppressed_them(spark):
+    [row] = scan_licenses(table_of(spark, "documents", [(1, "Été: CC BY-SA!")])).collect()
+    assert [(found.start, found.end, found.words, found.suppressed_by) for found in row.detections] == [
+        (1, 4, "cc by sa", None),
+        (1, 3, "cc by", row.detections[0].rule),
+    ]
+
+
 def test_odd_and_repeated_rows_with_extra_columns(spark):
     both, long = "MIT license; images CC-BY-NC", f"{prose(3, 100_000)} " + "under the MIT license " * 20_000
     rows = [(None, both), (1, both), (1, both), (2, None), (3, ""), (4, long)]
