@@ -63,9 +63,7 @@ def upsert_archive(warehouse: Warehouse, batches: DataFrame) -> DataFrame:
     return warehouse.raw_archive.read()
 
 
-def merge_quotes(
-    warehouse: Warehouse, quotes: DataFrame, markets: Iterable[str] = MARKETS, readmit: bool = False
-) -> None:
+def merge_quotes(warehouse: Warehouse, quotes: DataFrame, readmit: bool = False) -> None:
     """Merge a delivery of quotes from any runs into both archives as one increment, and fill its gaps.
 
     A quote counts if it beats the stored one, by run and then by precedence, and is recorded as outranked if that
@@ -75,7 +73,7 @@ def merge_quotes(
     """
     ledger, sent = Ledger(warehouse), with_run(quotes)
     if pieces := ledger.unknown(pieces_of(sent)):
-        _merge_pieces(warehouse, ledger, sent, pieces, markets, readmit)
+        _merge_pieces(warehouse, ledger, sent, pieces, readmit)
 
 
 def apply_increment(warehouse: Warehouse, increment: DataFrame, sessions: DataFrame) -> DataFrame:
@@ -113,20 +111,18 @@ def apply_runs(warehouse: Warehouse, batches: DataFrame) -> None:
     ledger, sent = Ledger(warehouse), with_run(batches)
     pieces, newest = ledger.unknown(pieces_of(sent)), max(ledger.newest_runs().values(), default=-math.inf)
     if late := [piece for piece in pieces if piece.run_no <= newest]:
-        _merge_pieces(warehouse, ledger, sent, late, markets=[], readmit=False)
+        _merge_pieces(warehouse, ledger, sent, late, readmit=False)
     pending = sorted({piece.run_no for piece in pieces if piece.run_no > newest})
     for start in range(0, len(pending), RUNS_PER_PASS):
         run_nos = pending[start : start + RUNS_PER_PASS]
         _apply_pass(warehouse, ledger, sent, [piece for piece in pieces if piece.run_no in run_nos])
 
 
-def _merge_pieces(
-    warehouse: Warehouse, ledger: Ledger, sent: DataFrame, pieces: list[Piece], markets: Iterable[str], readmit: bool
-) -> None:
+def _merge_pieces(warehouse: Warehouse, ledger: Ledger, sent: DataFrame, pieces: list[Piece], readmit: bool) -> None:
     observed = _stage_winners(warehouse, ledger, rows_of(sent, pieces), pieces)
     index_quotes = warehouse.processed_archive.read(market=INDEX)
     sessions = pinned(session_dates(index_quotes, observed))
-    increment, markets = filter_trading_days(observed, sessions), {*markets, *(piece.market for piece in pieces)}
+    increment, markets = filter_trading_days(observed, sessions), {piece.market for piece in pieces}
 
     index_run = min((piece.run_no for piece in pieces if piece.market == INDEX), default=None)
     if index_run is not None and any(readmit or run_no >= index_run for run_no in ledger.newest_runs().values()):

@@ -28,7 +28,7 @@ from daymark.storage.tables import Table
 from daymark.storage.warehouse import Warehouse
 
 # The history's journal holds the version of the processed archive that the history reflects, or else this.
-_NO_ARCHIVE_VERSION = 0
+_NO_ARCHIVE_VERSION = -1
 
 
 def refresh(warehouse: Warehouse, only_if_changed: bool = False) -> None:
@@ -45,6 +45,12 @@ def refresh(warehouse: Warehouse, only_if_changed: bool = False) -> None:
     history_totals(warehouse, sessions).refresh()
 
 
+def lags(warehouse: Warehouse) -> bool:
+    """Whether the history has yet to be built or to follow a load, once any stopped load is complete."""
+    Ledger(warehouse)
+    return not warehouse.history.exists() or _journal(warehouse).state != warehouse.processed_archive.version()
+
+
 def rebuild_calendar(warehouse: Warehouse, sessions: DataFrame) -> DataFrame:
     """Replace the calendar with every day that ``sessions`` span."""
     return warehouse.calendar.replace(calendar_days(number_sessions(sessions)))
@@ -80,7 +86,8 @@ def update_history(
     an update that has something to log.
     """
     archive, journal = warehouse.processed_archive, _journal(warehouse)
-    version, days = archive.version(), archive.merged_days(after=journal.state) if journal.state else None
+    version = archive.version()
+    days = None if journal.state == _NO_ARCHIVE_VERSION else archive.merged_days(after=journal.state)
     if days is None:
         quotes, numbered = archive.read().drop("run_no"), number_sessions(sessions)
         expected = count_days(quotes) if archive.has_large_part(archive.parts()) else None

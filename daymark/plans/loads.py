@@ -44,7 +44,7 @@ def archive_price_lines(
     markets = require_markets(markets)
 
     def merge(quotes: DataFrame) -> None:
-        archive.merge_quotes(warehouse, quotes.where(F.col("market").isin(markets)), markets, readmit)
+        archive.merge_quotes(warehouse, quotes.where(F.col("market").isin(markets)), readmit)
 
     prices.convert_lines(warehouse, price_lines, warehouse.instrument_list(FUNDS).read(), markets, merge)
 
@@ -57,13 +57,14 @@ def load_runs(warehouse: Warehouse, batches: DataFrame) -> None:
 
 def load_run(warehouse: Warehouse, batches: DataFrame, run_no: int) -> None:
     """Apply one run and log what it changes in the history. If that is nothing, the history is not written."""
+    if history.lags(warehouse):
+        history.refresh(warehouse, only_if_changed=True)
     archive.apply_run(warehouse, batches, run_no)
     history.refresh(warehouse, only_if_changed=True)
 
 
 def load_runs_in_turn(warehouse: Warehouse, batches: DataFrame) -> None:
     """Apply the runs one by one, so that each has its own entries in the log of changes."""
-    history.refresh(warehouse, only_if_changed=True)
     for run_no in run_numbers(batches):
         load_run(warehouse, batches, run_no)
 

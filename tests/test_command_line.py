@@ -10,7 +10,7 @@ from daymark.sources.landing import read_text_lines
 from daymark.storage.layout import Part
 from daymark.storage.warehouse import Warehouse
 from tests.awkward import zipped
-from tests.support import QUERIES, assert_same, day, run_sql, sql_of, values
+from tests.support import QUERIES, assert_same, day, quote, run_sql, sql_of, values, write_inputs
 
 SHARE_LINE = "{},EQ,10,12,9,{},11.05,x,700,x,{}-JAN-2018\r\n"
 
@@ -159,6 +159,19 @@ def test_streams_and_queries_run_by_name(spark, warehouse, awkward_dir, tmp_path
     assert_same(spark.read.parquet(str(tmp_path / "bars")), run_sql(sql_of("monthly_bars"), awkward_dir))
 
 
+def test_runs_are_logged_one_by_one_and_streamed_by_their_markers(spark, warehouse, tmp_path):
+    def deliver(name: str, run_nos: list[int], *markers: tuple) -> list:
+        (tmp_path / name).mkdir()
+        batches = [quote("idx", "I", 1, run_no, run_no=run_no) for run_no in run_nos]
+        folder = write_inputs(tmp_path / name, dict(quote_batches=batches, run_markers=markers))
+        return ["--inputs", folder, "--warehouse", warehouse.root]
+
+    run("apply-runs", *deliver("batch", [1, 2]), "--one-by-one")
+    run("stream", "refresh-history", *deliver("stream", [3, 4], (3, 1)), "--await-markers")
+    logged = values(warehouse.history_changes.read(), "run_no", "change_kind", "nav")
+    assert logged == [(1, "insert", 1), (2, "update", 2), (3, "update", 3)]
+
+
 def test_every_query_is_listed_with_a_description(capsys):
     run("list-queries")
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
