@@ -5,6 +5,7 @@ of that buffer then brings the suffix before the middle (form ``psm``) or before
 rotation is three reversals, so it needs no second buffer, and the opposite rotation undoes it to the byte.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from hashlib import sha256
 from itertools import permutations, product
@@ -17,13 +18,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from daymark.llm.words import utf8
+from daymark.llm.words import text_slices, utf8
 
 PLAIN, PREFIX_FIRST, SUFFIX_FIRST = "plain", "psm", "spm"
 LINE, CHARACTER = "line", "character"
 
 # How many bytes a reversal swaps at a time, which bounds its working memory.
 _SWAP_BYTES = 2**16
+_CHUNK_BYTES = 2**20
 
 _SAMPLE = pa.struct(
     dict(
@@ -107,11 +109,12 @@ def fill_in_middle(docs: DataFrame, infilling: Infilling) -> DataFrame:
     """
 
     @F.arrow_udf(from_arrow_type(_SAMPLE))
-    def sample(doc_ids: pa.Array, texts: pa.Array) -> pa.Array:
-        return pa.array(map(infilling.rearrange, doc_ids.to_pylist(), utf8(texts)), _SAMPLE, size=len(texts))
+    def sample(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, doc_ids in _in_chunks(batches):
+            yield pa.array(list(map(infilling.rearrange, doc_ids, texts)), _SAMPLE)
 
     kept = docs.drop(*Sample._fields).columns
-    sampled = docs.select(*kept, F.inline(F.array(sample("doc_id", "text"))))
+    sampled = docs.select(*kept, F.inline(F.array(sample("text", "doc_id"))))
     return sampled.withColumn("rearranged", F.col("rearranged").cast("string"))
 
 
@@ -119,8 +122,9 @@ def restored_text(infilling: Infilling, rearranged: str = "rearranged", form: st
     """The text that was rearranged, from the two named columns alone."""
 
     @F.arrow_udf("binary")
-    def restored(texts: pa.Array, forms: pa.Array) -> pa.Array:
-        return pa.array(map(infilling.restore, utf8(texts), forms.to_pylist()), pa.binary(), size=len(texts))
+    def restored(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, forms in _in_chunks(batches):
+            yield pa.array(list(map(infilling.restore, texts, forms)), pa.binary())
 
     return restored(rearranged, form).cast("string")
 
@@ -140,6 +144,13 @@ def _reverse(buffer: bytearray, start: int, end: int) -> None:
     buffer[start:end] = buffer[start:end][::-1]
 
 
+def _in_chunks(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[tuple[list[bytes], list]]:
+    """Texts and another column as Python values, a few at a time, so that no whole batch is copied."""
+    for texts, others in batches:
+        for rows in text_slices(texts, _CHUNK_BYTES):
+            yield utf8(texts[rows]), others[rows].to_pylist()
+
+
 def _possible_cuts(text: bytes, unit: str) -> np.ndarray:
     """The byte offsets at which a unit starts or ends."""
     data, is_cut = np.frombuffer(text, np.uint8), np.ones(len(text) + 1, bool)
