@@ -1,34 +1,47 @@
 """Finds passages of benchmark items in a corpus, so that a model is not tested on what it has read.
 
-Each task scans its own documents with a Wu-Manber search, and texts are never shuffled. The search tables go to
-every executor, so the benchmark is taken in *portions* of bounded size, with one scan of the corpus for each.
+The three steps of a Wu-Manber search are spread so that the corpus is scanned once, however large the benchmark is:
+
+1. Tasks enter the benchmark's patterns into shift tables and merge them. Only these tables, whose size has a fixed
+   bound, go to every executor.
+2. Each task scans its own documents and writes out the few windows that the tables cannot rule out.
+3. A join takes those windows to the patterns in their suffix-hash buckets and compares their words.
 """
 
 from __future__ import annotations
 
+import math
 import string
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daymark.llm.arrays import covered, owners_of, ranges, run_offsets
-from daymark.llm.documents import bind, identified, or_empty
-from daymark.llm.ordering import with_weighted_position
+from daymark.llm.arrays import covered, offsets_of, owners_of
+from daymark.llm.documents import bind, identified
+from daymark.llm.parcels import Buckets, packed, unpacked
 from daymark.llm.words import SPANS, Words, text_chunks, window_starts
-from daymark.llm.wu_manber import ShiftSearch
+from daymark.llm.wu_manber import ShiftSearch, bucket_keys
+from daymark.operators.skew import balanced_join, lookup, salted_join
 from daymark.storage.scratch import materialize
 
 # Every ASCII character but letters and digits parts words.
 _SEPARATORS = bytes(code for code in range(128) if chr(code) not in string.ascii_letters + string.digits)
 
+_WINDOW_TYPES = "start bigint, end bigint, bucket bigint, words binary"
+_PATTERN = ["bucket", "words"]
+_WINDOWS_PER_BATCH = 2**16
+
+# Each builder fills tables of the full size, which are merged in as many segments as there can be builders.
+# So no task holds more than one set of tables.
+_MOST_BUILDERS = 32
+_WORDS_PER_BUILDER = 2**19
+
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, window: int = 13, least_percent: int = 5, portion_bytes: int = 2**22
+    docs: DataFrame, benchmark: DataFrame, window: int = 13, least_percent: int = 5, table_bytes: int = 2**27
 ) -> DataFrame:
     """Per document ``doc_id``, ``n_words``, ``n_hit``, the ``hits`` as spans, ``item_ids`` and ``contaminated``.
 
@@ -39,37 +52,143 @@ def find_contamination(
 
     Null and empty texts have no words, on either side. An item without an id hits words but is not listed, and items
     that share an id are listed once. Missing and repeated document ids are treated as in ``identified``, and other
-    columns are ignored. A portion exceeds ``portion_bytes`` by less than one item; its size never changes the result.
-    Texts of any length are searched whole. No documents give no rows, and no items give no hits.
+    columns are ignored. ``table_bytes`` bounds the broadcast and never changes the result; below some two bytes per
+    word of the benchmark, many more windows are compared in vain. Texts of any length are searched whole.
+    No documents give no rows, and no items give no hits.
     """
-    docs = identified(docs, "text")
-    types = f"doc_id {dict(docs.dtypes)['doc_id']}, n_words bigint, hits {SPANS}, item_ids array<string>"
-    scans = [
-        materialize(docs.mapInArrow(_Matcher.of(items, window).scan, types), "hits")
-        for items in _portions(benchmark, portion_bytes)
-    ]
-    merged = (
-        reduce(DataFrame.unionByName, scans)
-        .groupBy("doc_id", "n_words")
-        .agg(
-            _united(F.flatten(F.collect_list("hits"))).alias("hits"),
-            F.sort_array(F.array_distinct(F.array_compact(F.flatten(F.collect_list("item_ids"))))).alias("item_ids"),
-        )
+    items = benchmark.select(F.col("item_id").cast("string"), "text")
+    scanned = _scanned(identified(docs, "text"), *_search_tables(items, window, table_bytes))
+    spans, item_ids = _confirmed(scanned.where(F.col("bucket").isNotNull()), _patterns(items, window))
+    sizes = scanned.where(F.col("bucket").isNull()).select("doc_id", F.col("end").alias("n_words"))
+    merged = sizes.join(spans, "doc_id", "left").join(item_ids, "doc_id", "left")
+    filled = merged.withColumns(
+        {"hits": F.coalesce("hits", F.array().cast(SPANS)), "item_ids": F.coalesce("item_ids", F.array())}
     )
     n_hit = F.aggregate("hits", F.lit(0).cast("bigint"), lambda total, span: total + span["end"] - span["start"])
     is_contaminated = (F.col("n_hit") > 0) & (F.col("n_hit") * 100 >= F.col("n_words") * least_percent)
-    counted = merged.select("doc_id", "n_words", n_hit.alias("n_hit"), "hits", "item_ids")
+    counted = filled.select("doc_id", "n_words", n_hit.alias("n_hit"), "hits", "item_ids")
     return counted.withColumn("contaminated", is_contaminated)
 
 
-def _portions(benchmark: DataFrame, portion_bytes: int) -> Iterator[pa.Table]:
-    """The benchmark's items, fetched one portion at a time. An empty benchmark is one empty portion."""
-    items = benchmark.select(F.col("item_id").cast("string"), or_empty("text").alias("text"))
-    sized = items.withColumn("bytes", F.octet_length(F.concat_ws(" ", "item_id", "text")) + 1)
-    placed = with_weighted_position(sized, "bytes", "item_id")
-    stored = materialize(placed.withColumn("portion", F.floor(F.col("position") / portion_bytes)), "benchmark")
-    for (portion,) in stored.select("portion").distinct().collect() or [(0,)]:
-        yield stored.where(F.col("portion") == portion).select("item_id", "text").toArrow()
+def _search_tables(items: DataFrame, window: int, table_bytes: int) -> tuple[ShiftSearch, list[int]]:
+    """The tables for all patterns of the items, and the lengths that those have."""
+
+    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, words in _split(batches):
+            yield pa.record_batch({"n_words": words.counts})
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        search = ShiftSearch.empty(total, table_bytes)
+        for _, words in _split(batches):
+            hashes = words.hashes()
+            for length, starts in _pattern_starts(words, window):
+                search.add(hashes, starts, length)
+        edges = np.arange(_MOST_BUILDERS + 1) * len(search.shifts) // _MOST_BUILDERS
+        contents = {"shifts": packed(search.shifts, edges), "occupied": packed(search.occupied, edges)}
+        yield pa.record_batch({"segment": np.arange(_MOST_BUILDERS, dtype=np.int32), **contents})
+
+    counts = items.mapInArrow(count_words, "n_words bigint").where(F.col("n_words") > 0)
+    pattern_length = F.least("n_words", F.lit(window))
+    total, lengths = counts.agg(F.zeroifnull(F.sum("n_words")), F.collect_set(pattern_length)).first()
+    builders = min(math.ceil((total + 1) / _WORDS_PER_BUILDER), _MOST_BUILDERS)
+    types = "segment int, shifts binary, occupied binary"
+    built = Buckets(items.repartition(builders).mapInArrow(build, types), "segment", _MOST_BUILDERS)
+    merged = built.apply(_merge_segment, types).toArrow().sort_by("segment")
+    return ShiftSearch(unpacked(merged["shifts"], np.uint8), unpacked(merged["occupied"], np.uint8)), lengths
+
+
+def _merge_segment(versions: pa.Table) -> pa.Table:
+    def merged(name: str, merge: np.ufunc) -> pa.Array:
+        cells = merge.reduce([np.frombuffer(version, np.uint8) for version in versions[name].to_pylist()])
+        return pa.array([cells.tobytes()], pa.binary())
+
+    shifts, occupied = merged("shifts", np.minimum), merged("occupied", np.bitwise_or)
+    return pa.table({"segment": versions["segment"][:1], "shifts": shifts, "occupied": occupied})
+
+
+def _scanned(docs: DataFrame, search: ShiftSearch, lengths: list[int]) -> DataFrame:
+    """Stored rows for the windows that may be patterns, and for each whole document one without a ``bucket``."""
+    shared = docs.sparkSession.sparkContext.broadcast(search)
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk, words in _split(batches):
+            hashes, texts = words.hashes(), owners_of(words.offsets)
+            yield pa.record_batch(
+                {
+                    "doc_id": chunk["doc_id"],
+                    "start": np.zeros_like(words.counts),
+                    "end": words.counts,
+                    "bucket": pa.nulls(len(chunk), pa.int64()),
+                    "words": pa.nulls(len(chunk), pa.binary()),
+                }
+            )
+            for length in lengths:
+                starts = shared.value.candidates(hashes, length)
+                within_text = starts[texts[starts] == texts[starts + length - 1]]
+                yield from _windows(chunk, "doc_id", words, hashes, within_text, length)
+
+    scanned = materialize(docs.mapInArrow(scan, f"doc_id {dict(docs.dtypes)['doc_id']}, {_WINDOW_TYPES}"), "windows")
+    shared.destroy()
+    return scanned
+
+
+def _patterns(items: DataFrame, window: int) -> DataFrame:
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk, words in _split(batches):
+            hashes = words.hashes()
+            for length, starts in _pattern_starts(words, window):
+                yield from _windows(chunk, "item_id", words, hashes, starts, length)
+
+    return items.mapInArrow(spell, f"item_id string, {_WINDOW_TYPES}").select(*_PATTERN, "item_id")
+
+
+def _confirmed(candidates: DataFrame, patterns: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``hits`` and the ``item_ids`` of the documents in which a candidate equals a pattern of its bucket.
+
+    An occurrence meets its pattern once, however many items hold that, and a document meets those items once,
+    however often the pattern occurs in it.
+    """
+    buckets = materialize(candidates.select("bucket").distinct(), "buckets")
+    holders = materialize(lookup(patterns, buckets, ["bucket"], "left_semi").distinct(), "patterns")
+    max_rows = max(candidates.count(), holders.count())
+    occurrences = salted_join(candidates, holders.select(*_PATTERN).distinct(), _PATTERN, "left_semi", max_rows)
+    spans = occurrences.groupBy("doc_id").agg(_united(F.collect_list(F.struct("start", "end"))).alias("hits"))
+    sightings = materialize(candidates.select("doc_id", *_PATTERN).distinct(), "sightings")
+    held = balanced_join(sightings, holders, _PATTERN, max_rows)
+    return spans, held.groupBy("doc_id").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+
+
+def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Words]]:
+    for chunk in text_chunks(batches):
+        yield chunk, Words.of(chunk["text"], _SEPARATORS, fold_case=True)
+
+
+def _pattern_starts(words: Words, window: int) -> Iterator[tuple[int, np.ndarray]]:
+    for length in range(1, window):
+        yield length, words.offsets[:-1][words.counts == length]
+    yield window, window_starts(words.offsets, window)
+
+
+def _windows(
+    chunk: pa.RecordBatch, id_column: str, words: Words, hashes: np.ndarray, starts: np.ndarray, length: int
+) -> Iterator[pa.RecordBatch]:
+    """A row per window: the id of its text, its span there, its ``bucket`` and its ``words`` joined by one space."""
+    if not len(starts):
+        return
+    involved = np.flatnonzero(covered(starts, starts + length, len(words)))
+    joined, edges = b" ".join(words.spelled(involved)), offsets_of(words.ends[involved] - words.starts[involved] + 1)
+    for batch in np.array_split(starts, math.ceil(len(starts) / _WINDOWS_PER_BATCH)):
+        texts, firsts = np.searchsorted(words.offsets, batch, side="right") - 1, np.searchsorted(involved, batch)
+        byte_ranges = zip(edges[firsts].tolist(), (edges[firsts + length] - 1).tolist())
+        yield pa.record_batch(
+            {
+                id_column: chunk[id_column].take(texts),
+                "start": batch - words.offsets[texts],
+                "end": batch - words.offsets[texts] + length,
+                "bucket": bucket_keys(hashes, batch, length).view(np.int64),
+                "words": pa.array([joined[start:end] for start, end in byte_ranges], pa.binary()),
+            }
+        )
 
 
 def _united(spans: Column) -> Column:
@@ -85,88 +204,3 @@ def _united(spans: Column) -> Column:
         return F.arrays_zip(opening.alias("start"), closing.alias("end"))
 
     return bind(F.struct(F.sort_array(spans["start"]).alias("starts"), F.sort_array(spans["end"]).alias("ends")), cover)
-
-
-@dataclass(frozen=True)
-class _Patterns:
-    """The distinct patterns of one length: where each ``starts`` in the benchmark, and the items that hold it."""
-
-    search: ShiftSearch
-    starts: np.ndarray
-    items: np.ndarray
-    item_offsets: np.ndarray
-
-    @classmethod
-    def of(cls, words: Words, hashes: np.ndarray, word_ids: np.ndarray, starts: np.ndarray, length: int) -> _Patterns:
-        starts = starts[np.lexsort([word_ids[starts + step] for step in range(length)])]
-        offsets = run_offsets(*(word_ids[starts + step] for step in range(length)))
-        distinct = starts[offsets[:-1]]
-        return cls(ShiftSearch.of(hashes, distinct, length), distinct, owners_of(words.offsets)[starts], offsets)
-
-    def holders(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """How many items hold each of the patterns, and those items."""
-        counts = self.item_offsets[numbers + 1] - self.item_offsets[numbers]
-        return counts, self.items[ranges(self.item_offsets[numbers], counts)]
-
-
-@dataclass(frozen=True)
-class _Matcher:
-    """A portion of the benchmark. Its words are numbered by ``vocabulary``, so comparing numbers compares words."""
-
-    item_ids: pa.Array
-    vocabulary: dict[bytes, int]
-    word_ids: np.ndarray
-    by_length: list[_Patterns]
-
-    @classmethod
-    def of(cls, items: pa.Table, window: int) -> _Matcher:
-        """Each pattern length gets its own tables, so that a short item does not shorten everyone's shifts."""
-        words, vocabulary = Words.of(items["text"], _SEPARATORS, fold_case=True), {}
-        spelled = words.spelled(np.arange(len(words)))
-        word_ids = np.array([vocabulary.setdefault(word, len(vocabulary)) for word in spelled], np.int32)
-        starts = {length: words.offsets[:-1][words.counts == length] for length in range(1, window)}
-        starts[window] = window_starts(words.offsets, window)
-        hashes = words.hashes()
-        by_length = [_Patterns.of(words, hashes, word_ids, at, length) for length, at in starts.items() if len(at)]
-        return cls(items["item_id"].combine_chunks(), vocabulary, word_ids, by_length)
-
-    def scan(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches):
-            words = Words.of(chunk["text"], _SEPARATORS, fold_case=True)
-            hashes, texts = words.hashes(), owners_of(words.offsets)
-            is_hit, sightings = np.zeros(len(words), bool), [np.zeros((0, 2), np.int64)]
-            for patterns in self.by_length:
-                starts, numbers = self._occurrences(words, hashes, texts, patterns)
-                is_hit |= covered(starts, starts + patterns.search.length, len(words))
-                seen = _distinct_pairs(texts[starts], numbers)
-                counts, items = patterns.holders(seen[:, 1])
-                sightings.append(_distinct_pairs(np.repeat(seen[:, 0], counts), items))
-            sighted_in, items = _distinct_pairs(*np.concatenate(sightings).T).T
-            item_offsets = np.searchsorted(sighted_in, np.arange(len(chunk) + 1))
-            yield pa.record_batch(
-                {
-                    "doc_id": chunk["doc_id"],
-                    "n_words": words.counts,
-                    "hits": words.spans(is_hit),
-                    "item_ids": pa.ListArray.from_arrays(item_offsets, self.item_ids.take(items)),
-                }
-            )
-
-    def _occurrences(
-        self, words: Words, hashes: np.ndarray, texts: np.ndarray, patterns: _Patterns
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The candidates that lie within one text and equal their pattern word for word."""
-        length = patterns.search.length
-        starts, numbers = patterns.search.candidates(hashes)
-        involved = np.flatnonzero(covered(starts, starts + length, len(words)))
-        word_ids = np.full(len(words), -1, np.int32)
-        word_ids[involved] = [self.vocabulary.get(word, -1) for word in words.spelled(involved)]
-        is_equal = texts[starts] == texts[starts + length - 1]
-        for step in range(length):
-            is_equal &= word_ids[starts + step] == self.word_ids[patterns.starts[numbers] + step]
-        return starts[is_equal], numbers[is_equal]
-
-
-def _distinct_pairs(firsts: np.ndarray, seconds: np.ndarray) -> np.ndarray:
-    """The distinct pairs of two columns of numbers below 2³¹, sorted, as rows."""
-    return np.column_stack(np.divmod(np.unique(firsts << 32 | seconds), 2**32))

@@ -6,11 +6,12 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from daymark.llm.arrays import GOLDEN, hash_range, ranges, scramble
+from daymark.llm.arrays import GOLDEN, hash_range, scramble
 
 _BLOCK_WORDS = 2
-_CELLS_PER_BLOCK = 8
-_MAX_CELLS = 2**24
+_CELLS_PER_WORD = 16
+_LONGEST_SHIFT = 255
+_BITS_PER_BUCKET = 4
 
 # The text is scanned in lanes of this many words, which advance side by side.
 _LANE_WORDS = 128
@@ -20,62 +21,76 @@ _HALF = np.uint64(32)
 
 @dataclass(frozen=True)
 class ShiftSearch:
-    """The tables for patterns of one length.
+    """The tables that tell where in a text a pattern may stand. They hold no pattern, so their size is free to choose.
 
     ``shifts`` tells for the hash of a block of words how far the search may jump after seeing it at the end of its
-    window. ``keys`` are sorted and hold the hash of a pattern's last block, which picks its bucket, above that of its
-    other words, which orders the bucket. ``numbers`` tells whose key each is.
+    window. ``occupied`` is a Bloom filter of the buckets that hold a pattern. Smaller tables give shorter jumps and
+    more candidates, but never miss an occurrence. Tables of one size merge by the least shift and the union of bits.
     """
 
-    length: int
     shifts: np.ndarray
-    keys: np.ndarray
-    numbers: np.ndarray
+    occupied: np.ndarray
 
     @classmethod
-    def of(cls, hashes: np.ndarray, starts: np.ndarray, length: int) -> ShiftSearch:
-        """Prepare the patterns that begin at ``starts`` in a sequence of word hashes."""
-        block = min(_BLOCK_WORDS, length)
-        longest_shift = length - block + 1
-        cells = min(_CELLS_PER_BLOCK * len(starts) * longest_shift, _MAX_CELLS)
-        shifts = np.full(cells, longest_shift, np.min_scalar_type(longest_shift))
-        for shift in reversed(range(longest_shift)):
-            shifts[hash_range(_hash_at(hashes, starts + length - block - shift, block), cells)] = shift
-        keys = _keys(hashes, starts, length)
-        order = np.argsort(keys)
-        return cls(length, shifts, keys[order], order)
-
-    def candidates(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The positions at which a pattern may start, and its number. They remain to be compared directly."""
-        starts = self._unshifted(hashes)
-        keys = _keys(hashes, starts, self.length)
-        firsts = np.searchsorted(self.keys, keys)
-        counts = np.searchsorted(self.keys, keys, side="right") - firsts
-        return np.repeat(starts, counts), self.numbers[ranges(firsts, counts)]
-
-    def _unshifted(self, hashes: np.ndarray) -> np.ndarray:
+    def empty(cls, pattern_words: int, max_bytes: int) -> ShiftSearch:
+        """Tables of ``max_bytes`` at most, for patterns that are cut from ``pattern_words`` words."""
+        cells = max(min(_CELLS_PER_WORD * pattern_words, max_bytes // 2), 1)
+        return cls(np.full(cells, _LONGEST_SHIFT, np.uint8), np.zeros(cells, np.uint8))
+
+    def add(self, hashes: np.ndarray, starts: np.ndarray, length: int) -> None:
+        """Enter the patterns of ``length`` words that begin at ``starts`` in a sequence of word hashes."""
+        for shift in range(_longest_shift(length)):
+            np.minimum.at(self.shifts, self._cells(hashes, starts - shift, length), np.uint8(shift))
+        buckets = bucket_keys(hashes, starts, length)
+        for probe in range(_BITS_PER_BUCKET):
+            np.bitwise_or.at(self.occupied, *self._bits(buckets, probe))
+
+    def candidates(self, hashes: np.ndarray, length: int) -> np.ndarray:
+        """The sorted positions at which a pattern of ``length`` words may start. They remain to be compared."""
+        starts = self.unshifted(hashes, length)
+        buckets = bucket_keys(hashes, starts, length)
+        for probe in range(_BITS_PER_BUCKET):
+            cells, bits = self._bits(buckets, probe)
+            is_set = self.occupied[cells] & bits > 0
+            starts, buckets = starts[is_set], buckets[is_set]
+        return np.sort(starts)
+
+    def unshifted(self, hashes: np.ndarray, length: int) -> np.ndarray:
         """The window positions that the shift table cannot rule out."""
-        block, positions = min(_BLOCK_WORDS, self.length), len(hashes) - self.length + 1
+        positions = len(hashes) - length + 1
         cursors = np.arange(0, positions, _LANE_WORDS)
         limits, found = np.minimum(cursors + _LANE_WORDS, positions), [cursors[:0]]
         while len(cursors):
-            last_blocks = _hash_at(hashes, cursors + self.length - block, block)
-            shifts = self.shifts[hash_range(last_blocks, len(self.shifts))]
+            shifts = self.shifts[self._cells(hashes, cursors, length)]
             found.append(cursors[shifts == 0])
-            cursors = cursors + np.maximum(shifts, 1)
+            cursors = cursors + np.clip(shifts, 1, _longest_shift(length))
             is_running = cursors < limits
             cursors, limits = cursors[is_running], limits[is_running]
         return np.concatenate(found)
 
+    def _cells(self, hashes: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+        """The cell of each window's last block. It depends on the length, so short patterns don't slow the others."""
+        block = min(_BLOCK_WORDS, length)
+        return hash_range(_hash_at(hashes, starts + length - block, block, seed=length), len(self.shifts))
 
-def _hash_at(hashes: np.ndarray, starts: np.ndarray, words: int) -> np.ndarray:
-    combined = np.zeros(len(starts), np.uint64)
-    for step in range(words):
-        combined = combined * GOLDEN + hashes[starts + step]
-    return scramble(combined)
+    def _bits(self, buckets: np.ndarray, probe: int) -> tuple[np.ndarray, np.ndarray]:
+        mixed = scramble(buckets + np.uint64(probe))
+        return hash_range(mixed, len(self.occupied)), np.uint8(1) << mixed.astype(np.uint8) % 8
 
 
-def _keys(hashes: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+def bucket_keys(hashes: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """The bucket of each window: the hash of its last block, and below it that of its other words."""
     leading = length - min(_BLOCK_WORDS, length)
     suffixes, prefixes = _hash_at(hashes, starts + leading, length - leading), _hash_at(hashes, starts, leading)
     return (suffixes << _HALF) | (prefixes >> _HALF)
+
+
+def _longest_shift(length: int) -> int:
+    return min(length - min(_BLOCK_WORDS, length) + 1, _LONGEST_SHIFT)
+
+
+def _hash_at(hashes: np.ndarray, starts: np.ndarray, words: int, seed: int = 0) -> np.ndarray:
+    combined = np.full(len(starts), seed, np.uint64)
+    for step in range(words):
+        combined = combined * GOLDEN + hashes[starts + step]
+    return scramble(combined)

@@ -3,6 +3,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from daymark.llm.decontamination import find_contamination
 from daymark.llm.wu_manber import ShiftSearch
@@ -26,8 +27,9 @@ def brute_force(texts: list[str], items: list[tuple[int, str]], window: int) ->
     return result
 
 
-@pytest.mark.parametrize("portion_bytes", [2**22, 300], ids=["one portion", "several portions"])
-def test_hits_equal_brute_force(spark, portion_bytes):
+@pytest.mark.parametrize("table_bytes", [2**27, 2], ids=["roomy tables", "saturated tables"])
+def test_hits_equal_brute_force(spark, monkeypatch, table_bytes):
+    monkeypatch.setattr("daymark.llm.decontamination._WORDS_PER_BUILDER", 40)
     rng, vocabulary = random.Random(0), ["a", "B", "b", "É", "é", "42", "abcdefghij", "abcdefghik"]
 
     def text(least: int, most: int) -> str:
@@ -35,7 +37,7 @@ def test_hits_equal_brute_force(spark, portion_bytes):
 
     texts = [text(0, 300) for _ in range(60)] + ["rare", ""]
     items = [(number, text(3, 12)) for number in range(25)] + [(100, "RARE!"), (101, "..."), (7, "42 42")]
-    found = find_contamination(docs_of(spark, texts), table_of(spark, "benchmark", items), 4, 5, portion_bytes)
+    found = find_contamination(docs_of(spark, texts), table_of(spark, "benchmark", items), 4, 5, table_bytes)
     assert by_id(found, "n_words", "n_hit", "item_ids") == brute_force(texts, items, 4)
 
 
@@ -60,6 +62,36 @@ def test_the_shift_table_skips_most_positions_and_no_occurrence():
     planted = np.arange(0, 49_000, 127)
     for number, start in enumerate(planted):
         text[start : start + 13] = patterns[number % 100 * 13 :][:13]
-    search = ShiftSearch.of(patterns, np.arange(100) * 13, 13)
-    assert sorted(zip(*search.candidates(text))) == [(start, number % 100) for number, start in enumerate(planted)]
-    assert search.shifts.mean() > 10
+    search = ShiftSearch.empty(len(patterns), 2**20)
+    search.add(patterns, np.arange(100) * 13, 13)
+    assert search.candidates(text, 13).tolist() == planted.tolist()
+    assert np.minimum(search.shifts, 12).mean() > 10
+    assert len(search.unshifted(text, 13)) < 1.2 * len(planted)
+
+
+def test_the_tables_keep_their_bound_whatever_the_benchmark():
+    search = ShiftSearch.empty(10**12, 2**16)
+    assert search.shifts.nbytes + search.occupied.nbytes == 2**16
+
+
+def test_a_benchmark_far_larger_than_the_tables_takes_one_scan(spark):
+    items = [(number, prose(number, 40)) for number in range(2000)]
+    texts = [f"{prose(5000 + number, 30)} {items[number * 50][1]}" for number in range(40)]
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(text):
+        reads.add(1)
+        return text
+
+    docs = docs_of(spark, texts).withColumn("text", F.udf(counted, "string")("text"))
+    found = find_contamination(docs, table_of(spark, "benchmark", items), table_bytes=2**16)
+    assert by_id(found, "hits", "item_ids") == {number: ([(30, 70)], [str(number * 50)]) for number in range(40)}
+    assert reads.value == len(texts)
+
+
+def test_a_passage_that_most_documents_and_items_hold(spark, as_if_huge):
+    preamble = prose(1, 13)
+    items = [(number, f"{preamble} question {number}") for number in range(12)]
+    texts = [f"{number} {preamble} and {preamble}" for number in range(100)] + [prose(2, 30)]
+    found = find_contamination(docs_of(spark, texts), table_of(spark, "benchmark", items))
+    assert by_id(found, "n_words", "n_hit", "item_ids") == brute_force(texts, items, 13)
