@@ -8,34 +8,30 @@ Texts are shuffled once, into *parts* of a few megabytes, and each part is read
    so no repeat is lost, and the grouping clears the bits of the false alarms.
 3. It cuts the words that the remaining windows cover.
 
-A part sends each distinct window once, so a passage that millions of documents share costs one entry per part.
+Both questions go through ``relays``, which add up equal windows on the way. So rows stay full as the corpus grows,
+and a passage that millions of documents share costs no task more than one entry for each of its few senders.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daymark.llm.arrays import covered, hash_range, offsets_of, run_offsets, scramble, segment_sums
+from daymark.llm.arrays import covered, hash_range, scramble, segment_sums
 from daymark.llm.documents import identified
-from daymark.llm.parcels import Buckets, bucket_count, packed, unpacked
+from daymark.llm.parcels import Buckets, bucket_count
+from daymark.llm.relays import QUESTION_TYPES, REPEATED, Inquiry, Tally, group_digests, verdicts
 from daymark.llm.words import SPANS, Words, window_hashes, window_starts
 
-_ADDRESS = ["part", "shard", "windows"]
-_ADDRESS_TYPES = "part int, shard int, windows bigint"
-_SKETCH_TYPES = f"{_ADDRESS_TYPES}, keys binary, counts binary"
-_ANSWER_TYPES = f"{_ADDRESS_TYPES}, flags binary"
-_SUSPECT_TYPES = f"{_ANSWER_TYPES}, high binary, low binary, counts binary"
-
-# Counts stop here, as only "once" and "again" matter.
-_REPEATED = 2
 _PARTS_PER_SHARD = 2
 
+# A window's key in the sketch is this many bits of its digest, after those that choose its shard.
+_KEY_BITS = 32
+
 
 @dataclass(frozen=True)
 class CountMin:
@@ -56,14 +52,15 @@ class CountMin:
 
 
 def remove_repeated_passages(
-    docs: DataFrame, window: int = 35, sketch: CountMin = CountMin(), part_bytes: int = 2**22
+    docs: DataFrame, window: int = 35, sketch: CountMin = CountMin(), part_bytes: int = 2**22, fan_out: int = 2**12
 ) -> DataFrame:
     """Per document ``doc_id``, the kept words as ``text``, ``n_words``, ``n_removed`` and the ``removed`` spans.
 
     A word goes if it lies in ``window`` consecutive words whose sequence also starts anywhere else, in the same
     document or another; no copy is spared. Kept words are joined by one space. A null or empty text has no words
     and gives an empty text. Missing and repeated ids are treated as in ``identified``; other columns are ignored.
-    ``sketch`` and ``part_bytes`` trade memory against shuffle size and never change the result. A text that is longer
+    ``sketch``, ``part_bytes`` and ``fan_out`` trade memory against shuffle size and never change the result. With the
+    defaults, relays set in at 32 GiB of text and one level of them does up to 128 TiB. A text that is longer
     than a part is still taken whole, and no rows give none.
     """
     docs = identified(docs, "text")
@@ -71,14 +68,28 @@ def remove_repeated_passages(
     parts = bucket_count(docs.sparkSession, size, part_bytes)
     shards = bucket_count(docs.sparkSession, size, part_bytes * _PARTS_PER_SHARD)
     texts = Buckets(docs.withColumn("part", F.pmod(F.hash("doc_id"), F.lit(parts))), "part", parts)
-    passes = _Passes(window, shards, sketch)
+    passes = _Passes(window, _estimation(shards, fan_out, sketch), Inquiry(shards, fan_out, _repeats_exactly))
 
-    sketches = texts.apply(passes.sketch_part, _SKETCH_TYPES)
-    estimated = Buckets(sketches, "shard", shards).apply(passes.merge_sketches, _ANSWER_TYPES)
-    suspects = texts.apply_with(Buckets(estimated, "part", parts), passes.digest_suspects, _SUSPECT_TYPES)
-    confirmed = Buckets(suspects, "shard", shards).apply(passes.group_exactly, _ANSWER_TYPES)
+    estimated = passes.estimation.answers(texts.apply(passes.sketch_part, QUESTION_TYPES))
+    suspects = texts.apply_with(Buckets(estimated, "sender", parts), passes.digest_suspects, QUESTION_TYPES)
+    confirmed = passes.grouping.answers(suspects)
     types = f"doc_id {dict(docs.dtypes)['doc_id']}, text string, n_words bigint, n_removed bigint, removed {SPANS}"
-    return texts.apply_with(Buckets(confirmed, "part", parts), passes.cut, types)
+    return texts.apply_with(Buckets(confirmed, "sender", parts), passes.cut, types)
+
+
+def _estimation(shards: int, fan_out: int, sketch: CountMin) -> Inquiry:
+    bits = _KEY_BITS + (shards - 1).bit_length()
+
+    def merge_sketches(tally: Tally) -> np.ndarray:
+        keys = (tally.high >> np.uint64(64 - bits)).astype(np.uint32)
+        return sketch.estimate(keys, tally.counts) >= REPEATED
+
+    return Inquiry(shards, fan_out, merge_sketches, bits)
+
+
+def _repeats_exactly(tally: Tally) -> np.ndarray:
+    totals, places = tally.summed()
+    return totals.counts[places] >= REPEATED
 
 
 @dataclass(frozen=True)
@@ -86,8 +97,7 @@ class _Windows:
     """A part's distinct windows in digest order. ``starts``, cut at ``offsets``, lists where each occurs."""
 
     words: Words
-    high: np.ndarray
-    low: np.ndarray
+    tally: Tally
     starts: np.ndarray
     offsets: np.ndarray
 
@@ -96,61 +106,30 @@ class _Windows:
         words = Words.of(part["text"])
         starts = window_starts(words.offsets, width)
         high, low = (window_hashes(words.hashes(seed), width)[starts] for seed in (0, 1))
-        order, offsets = _group_digests(high, low)
-        firsts = order[offsets[:-1]]
-        return cls(words, high[firsts], low[firsts], starts[order], offsets)
-
-    @property
-    def counts(self) -> np.ndarray:
-        return np.minimum(np.diff(self.offsets), _REPEATED).astype(np.uint8)
+        order, offsets = group_digests(high, low)
+        firsts, counts = order[offsets[:-1]], np.minimum(np.diff(offsets), REPEATED).astype(np.uint8)
+        return cls(words, Tally(high[firsts], low[firsts], counts), starts[order], offsets)
 
 
 @dataclass(frozen=True)
 class _Passes:
-    """What parts and shards do. A row between them has one flag for each window that the part has in the shard."""
+    """What a part does each time that it is read."""
 
     window: int
-    shards: int
-    sketch: CountMin
+    estimation: Inquiry
+    grouping: Inquiry
 
     def sketch_part(self, part: pa.Table) -> pa.Table:
-        """The part's sketch in sparse form: counts under the 32-bit keys that choose their counters."""
-        windows = _Windows.of(part, self.window)
-        shards = hash_range(windows.high, self.shards)
-        offsets = run_offsets(shards)
-        return pa.table(
-            {
-                "part": pa.repeat(part["part"][0], len(offsets) - 1),
-                "shard": shards[offsets[:-1]].astype(np.int32),
-                "windows": np.diff(offsets),
-                "keys": packed(windows.high.astype(np.uint32), offsets),
-                "counts": packed(windows.counts, offsets),
-            }
-        )
-
-    def merge_sketches(self, sketches: pa.Table) -> pa.Table:
-        keys, counts = unpacked(sketches["keys"], np.uint32), unpacked(sketches["counts"], np.uint8)
-        return _answers(sketches, self.sketch.estimate(keys, counts) >= _REPEATED)
+        """The part's sketch in sparse form: counts under the keys that choose their counters."""
+        return self.estimation.questions(part["part"][0].as_py(), _Windows.of(part, self.window).tally)
 
     def digest_suspects(self, part: pa.Table, answers: pa.Table) -> pa.Table:
-        windows, answers = _Windows.of(part, self.window), answers.sort_by("shard")
-        is_suspect = _flags(answers)
-        offsets = offsets_of(segment_sums(is_suspect, _window_offsets(answers)))
-        for name, values in (("high", windows.high), ("low", windows.low), ("counts", windows.counts)):
-            answers = answers.append_column(name, packed(values[is_suspect], offsets))
-        return answers
-
-    def group_exactly(self, suspects: pa.Table) -> pa.Table:
-        order, offsets = _group_digests(unpacked(suspects["high"], np.uint64), unpacked(suspects["low"], np.uint64))
-        totals = segment_sums(unpacked(suspects["counts"], np.uint8)[order], offsets)
-        flags = _flags(suspects)
-        flags[np.flatnonzero(flags)[order]] = np.repeat(totals >= _REPEATED, np.diff(offsets))
-        return _answers(suspects, flags)
+        return self.grouping.questions(part["part"][0].as_py(), _Windows.of(part, self.window).tally, verdicts(answers))
 
     def cut(self, part: pa.Table, answers: pa.Table) -> pa.Table:
         windows = _Windows.of(part, self.window)
         words = windows.words
-        starts = windows.starts[np.repeat(_flags(answers.sort_by("shard")), np.diff(windows.offsets))]
+        starts = windows.starts[np.repeat(verdicts(answers), np.diff(windows.offsets))]
         is_removed = covered(starts, starts + self.window, len(words))
         return pa.table(
             {
@@ -163,33 +142,6 @@ class _Passes:
         )
 
 
-def _group_digests(high: np.ndarray, low: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The order that sorts digests, and the offsets of the runs of equal ones in it."""
-    order = np.argsort(high)
-    in_order = high[order]
-    offsets = run_offsets(in_order, low[order])
-    if len(offsets) > len(run_offsets(in_order)):
-        # Two digests share their high half, so the quicker sort by that half alone does not do.
-        order = np.lexsort((low, high))
-        offsets = run_offsets(in_order, low[order])
-    return order, offsets
-
-
-def _window_offsets(rows: pa.Table) -> np.ndarray:
-    return offsets_of(rows["windows"].to_numpy())
-
-
-def _answers(rows: pa.Table, flags: np.ndarray) -> pa.Table:
-    bitmaps = [np.packbits(flags[start:end]).tobytes() for start, end in pairwise(_window_offsets(rows))]
-    return rows.select(_ADDRESS).append_column("flags", pa.array(bitmaps, pa.binary()))
-
-
-def _flags(answers: pa.Table) -> np.ndarray:
-    bitmaps = zip(answers["flags"].to_pylist(), answers["windows"].to_pylist())
-    bits = [np.unpackbits(np.frombuffer(bitmap, np.uint8), count=count) for bitmap, count in bitmaps]
-    return np.concatenate([np.zeros(0, np.uint8), *bits]).view(bool)
-
-
 def _joined(words: Words, is_kept: np.ndarray) -> pa.Array:
     """The kept words of each text, joined by one space."""
     texts = []

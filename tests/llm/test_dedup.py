@@ -8,7 +8,8 @@ import pytest
 
 from daymark.llm.exact_dedup import document_identities, exact_duplicates
 from daymark.llm.line_dedup import apply_keep_bitmaps, keep_bitmaps
-from daymark.llm.substring_dedup import CountMin, _group_digests, remove_repeated_passages
+from daymark.llm.relays import group_digests
+from daymark.llm.substring_dedup import CountMin, remove_repeated_passages
 from tests.llm.corpora import by_id, docs_of, prose, table_of, with_clashes, words_of
 
 NOTICE = "this line is long enough to count"
@@ -76,6 +77,21 @@ def test_passage_removal_equals_brute_force_whatever_the_sketch(spark, sketch):
     assert 20 < sum(removed > 0 for _, removed in expected.values()) < 180
 
 
+@pytest.mark.parametrize("fan_out", [7, 4], ids=["one level", "two levels"])
+def test_passage_removal_through_relays_equals_brute_force(spark, fan_out):
+    notice = prose(0, 9)
+    texts = [f"{prose(seed, 20)} {prose(1000 + seed // 2, seed % 12)} {notice * (seed % 3)}" for seed in range(1, 200)]
+    texts += [None, "", "too short"]
+    found = remove_repeated_passages(docs_of(spark, texts), 6, CountMin(width=256), part_bytes=800, fan_out=fan_out)
+    assert by_id(found, "text", "n_removed") == without_repeats(texts, 6)
+
+
+def test_relays_cope_with_nothing_to_ask(spark):
+    texts = [prose(1, 40), None]
+    found = remove_repeated_passages(docs_of(spark, texts), fan_out=3)
+    assert by_id(found, "text", "n_removed") == without_repeats(texts, 35)
+
+
 def test_removed_passages_are_reported_as_spans(spark):
     passage, too_short = prose(1, 35), prose(2, 34)
     docs = docs_of(spark, [f"before {passage} between {passage} {too_short}", f"other {too_short}"])
@@ -92,7 +108,7 @@ def test_the_sketch_never_underestimates_and_rules_out_most_singles():
 
 def test_digests_that_share_a_half_are_told_apart():
     high, low = np.array([7, 7, 7, 7, 1], np.uint64), np.array([1, 2, 1, 2, 1], np.uint64)
-    order, offsets = _group_digests(high, low)
+    order, offsets = group_digests(high, low)
     assert [sorted(group) for group in np.split(order, offsets[1:-1])] == [[4], [0, 2], [1, 3]]
 
 
