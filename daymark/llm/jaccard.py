@@ -6,6 +6,7 @@ common within their *prefixes*, the rarest entries without which too little woul
 each row from that column on limits the size of the other.
 
 Similar rows are gathered into *blocks* of bounded size, and only blocks whose prefixes meet are multiplied.
+Columns that are *scattered* over so many blocks that nearly all would meet get blocks of their own, from ``cells``.
 No list of candidate pairs is ever made, and nothing is capped.
 """
 
@@ -20,12 +21,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daymark.llm.cells import cell_rows
 from daymark.llm.documents import identified
 from daymark.llm.incidence import incidence_rows, shingle_sets
 from daymark.llm.tiles import Block, local_components, tile_links
 from daymark.model import ddl
 from daymark.operators.components import connected_components
-from daymark.operators.skew import salted, salted_join
+from daymark.operators.skew import lookup, salted, salted_join
 from daymark.runtime import parallelism
 from daymark.storage.scratch import materialize
 
@@ -33,6 +35,8 @@ from daymark.storage.scratch import materialize
 _ENTRIES_PER_ROW = 256
 # A column leads a crowd if rows for this share of a block start from it.
 _CROWD_SHARE = 1 / 8
+# A column is scattered if tiles would copy its rows more than this many times for each entry of their prefixes.
+_COPIES_PER_ENTRY = 4
 
 
 @dataclass(frozen=True)
@@ -79,7 +83,8 @@ class JaccardJoin:
             return np.minimum(ours, theirs)[chosen], np.maximum(ours, theirs)[chosen], similarities[chosen]
 
         rows = self.matrix.withColumn("centre", F.lit(None).cast("bigint"))
-        return self._multiply(rows, links, dict(class_id="bigint", other_id="bigint", similarity="double"))
+        found = self._multiply(rows, links, dict(class_id="bigint", other_id="bigint", similarity="double"))
+        return found.groupBy("class_id", "other_id").agg(F.max("similarity").alias("similarity"))
 
     def components(self) -> DataFrame:
         """Per document ``doc_id``, ``n_shingles``, ``component_id`` (the least id linked to it) and ``class_id``.
@@ -165,18 +170,21 @@ class JaccardJoin:
                     if len(found[0]):
                         yield pa.record_batch(dict(zip(types, found)))
 
+        return self._tiles(rows).mapInArrow(multiply, ddl(types))
+
+    def _tiles(self, rows: DataFrame) -> DataFrame:
+        """The rows of two blocks as ``ours`` and ``theirs``, which is null for a block with itself.
+
+        Two linked rows meet through their first common column: in a cell if it is scattered, or else in their blocks.
+        """
         placed = self._in_blocks(rows)
-        members = F.collect_list(F.struct("doc_id", "size", "columns", "weights"))
-        blocks = placed.groupBy("block").agg(members.alias("ours"))
-        between = (
-            _meeting_blocks(placed, self.threshold)
-            .join(blocks, "block")
-            .join(blocks.toDF("other_block", "theirs"), "other_block")
-            .repartition(parallelism(rows.sparkSession), "block", "other_block")
-        )
-        within = blocks.where(~F.col("block.is_linked") & (F.size("ours") > 1))
-        tiles = between.unionByName(within, allowMissingColumns=True).select("ours", "theirs")
-        return tiles.mapInArrow(multiply, ddl(types))
+        bounds = _prefix_bounds(placed, self.threshold)
+        scattered = _scattered_columns(bounds)
+        if scattered.isEmpty():
+            return _tiles_of(placed, bounds)
+        in_cells = self._in_blocks(cell_rows(rows, scattered, self.threshold, self.block_rows))
+        compact = _tiles_of(placed, lookup(bounds, scattered, ["column"], "left_anti"))
+        return compact.unionByName(_tiles_of(in_cells, _prefix_bounds(in_cells, self.threshold)))
 
 
 def _with_prefixes(rows: DataFrame, threshold: Fraction) -> DataFrame:
@@ -197,20 +205,65 @@ def _prefix(entries: str = "columns") -> Column:
     return F.slice(entries, 1, F.col("prefix"))
 
 
-def _meeting_blocks(placed: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each ``block`` and ``other_block`` of different parties whose prefixes meet in a column where their sizes fit.
+def _prefix_bounds(placed: DataFrame, threshold: Fraction) -> DataFrame:
+    """For each ``column`` and ``block``, the sizes that the rows with it in their prefixes have and can link with.
 
-    A block first meets parties and only then their blocks, so the pieces of one party are never paired.
+    ``entries`` counts those rows, and ``rows`` counts each by the share of its prefix that the column makes.
     """
     sizes_per_overlap = (1 + threshold) / threshold
     largest_partner = F.col("remaining") * sizes_per_overlap.numerator / sizes_per_overlap.denominator - F.col("size")
-    entries = placed.select("party", "block", "size", F.inline(F.arrays_zip(_prefix().alias("column"), "remaining")))
+    zipped = F.arrays_zip(_prefix().alias("column"), "remaining")
+    entries = placed.select("party", "block", "size", "prefix", F.inline(zipped))
     bounds = entries.groupBy("column", "party", "block").agg(
         F.min("size").alias("size"),
         F.max(largest_partner).alias("limit"),
         F.bool_or(largest_partner >= F.col("size")).alias("is_short"),
+        F.count("*").alias("entries"),
+        F.sum(1 / F.col("prefix")).alias("rows"),
+    )
+    return materialize(bounds, "prefixes")
+
+
+def _scattered_columns(bounds: DataFrame) -> DataFrame:
+    """Each ``column`` whose rows are cheaper to gather by column than to send along with every tile of their blocks.
+
+    The number of a block's partners is estimated without pairing blocks: from its busiest column, and from how many
+    different parties come first or last in its columns. A poor estimate costs time and changes no result.
+    """
+    party, is_lone = F.xxhash64("party"), F.col("is_short") & ~F.col("block.is_linked")
+    columns = bounds.groupBy("column").agg(
+        F.count_if(is_lone).alias("blocks"),
+        F.min(party).alias("first"),
+        F.max(party).alias("last"),
+        F.bool_or("is_short").alias("can_meet"),
+    )
+    crossing = materialize(columns.where(F.col("can_meet") & (F.col("first") < F.col("last"))), "crossing")
+    met = lookup(bounds.select("column", "block", "entries", "rows"), crossing, ["column"], "inner")
+    partners = F.greatest(F.max("blocks"), *(F.approx_count_distinct(end, 0.2) for end in ("first", "last")))
+    blocks = materialize(met.groupBy("block").agg(partners.alias("partners")), "partners")
+    copies = F.sum(F.col("rows") * F.col("partners")) / F.sum("entries")
+    costs = met.join(blocks, "block").groupBy("column").agg(copies.alias("copies"))
+    return materialize(costs.where(F.col("copies") > _COPIES_PER_ENTRY).select("column"), "scattered")
+
+
+def _tiles_of(placed: DataFrame, bounds: DataFrame) -> DataFrame:
+    members = F.collect_list(F.struct("doc_id", "size", "columns", "weights"))
+    blocks = placed.groupBy("block").agg(members.alias("ours"))
+    between = (
+        _meeting_blocks(bounds.drop("entries", "rows"))
+        .join(blocks, "block")
+        .join(blocks.toDF("other_block", "theirs"), "other_block")
+        .repartition(parallelism(placed.sparkSession), "block", "other_block")
     )
-    bounds = materialize(bounds, "prefixes")
+    within = blocks.where(~F.col("block.is_linked") & (F.size("ours") > 1))
+    return between.unionByName(within, allowMissingColumns=True).select("ours", "theirs")
+
+
+def _meeting_blocks(bounds: DataFrame) -> DataFrame:
+    """Each ``block`` and ``other_block`` of different parties whose prefixes meet in a column where their sizes fit.
+
+    A block first meets parties and only then their blocks, so the pieces of one party are never paired.
+    """
     others = bounds.where("is_short").toDF("column", *(f"other_{name}" for name in bounds.columns[1:]))
     bounds, others, keys = salted(bounds, others, ["column"], max_rows=bounds.count())
     met = (

@@ -4,6 +4,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from daymark.llm import jaccard
 from daymark.llm.jaccard import JaccardJoin
@@ -46,6 +47,17 @@ def tangled_texts() -> list[str | None]:
     return texts
 
 
+def form_letters(count: int) -> list[str]:
+    """One template with twelve fields of four values. Every third letter is the one before it with a few changes."""
+    rng, clauses, letters, values = random.Random(0), [prose(seed, 7) for seed in range(13)], [], []
+    for number in range(count):
+        changed = rng.sample(range(12), 3) if number % 3 == 2 else range(12)
+        values = [rng.randrange(4) if field in changed else values[field] for field in range(12)]
+        filled = " ".join(f"{clause} value{value}" for clause, value in zip(clauses, values))
+        letters.append(f"{filled} {clauses[12]}" + f" ref{number}" * (number % 5 == 0))
+    return letters
+
+
 @pytest.mark.parametrize(
     ("width", "threshold", "sizing"),
     [(5, "0.8", {}), (5, "0.8", dict(block_rows=8, bucket_entries=200)), (2, "0.5", dict(block_rows=32))],
@@ -59,6 +71,29 @@ def test_links_and_components_equal_brute_force(spark, width, threshold, sizing)
     assert by_id(join.components(), "n_shingles", "component_id") == components
 
 
+def test_links_between_form_letters_equal_brute_force(spark):
+    texts = form_letters(450)
+    links, _ = brute_force(texts, 5, "0.8")
+    found = JaccardJoin.of(docs_of(spark, texts), block_rows=8).pairs().collect()
+    assert sorted(((ours, theirs), value) for ours, theirs, value in found) == sorted(links.items())
+    assert 50 < len(links) < 150
+
+
+def test_crowds_and_chains_keep_their_components_in_cells(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "_COPIES_PER_ENTRY", 0)
+    texts = tangled_texts() + form_letters(90)
+    found = JaccardJoin.of(docs_of(spark, texts), block_rows=8).components()
+    assert by_id(found, "n_shingles", "component_id") == brute_force(texts, 5, "0.8")[1]
+
+
+def test_tiles_cover_a_small_share_of_many_form_letters_with_hot_shingles(spark):
+    join = JaccardJoin.of(docs_of(spark, form_letters(3000)), block_rows=8, bucket_entries=4000)
+    ours, theirs = F.size("ours"), F.size("theirs")
+    pairs = F.when(F.col("theirs").isNull(), ours * (ours - 1) / 2).otherwise(ours * theirs)
+    tiles = join._tiles(join.matrix.withColumn("centre", F.lit(None).cast("bigint")))
+    assert tiles.agg(F.sum(pairs)).first()[0] < 0.1 * 3000**2 / 2
+
+
 def test_components_are_the_same_with_hot_keys_split(spark, as_if_huge):
     texts = tangled_texts() + [prose(1, 120)] * 150
     found = JaccardJoin.of(docs_of(spark, texts), block_rows=16).components()
@@ -81,9 +116,9 @@ def test_the_threshold_itself_links(spark):
 def test_a_crowd_of_near_copies_and_its_stragglers_need_few_tiles(spark, monkeypatch):
     tiles, meeting_blocks = [], jaccard._meeting_blocks
 
-    def counted(placed, threshold):
-        met = meeting_blocks(placed, threshold)
-        tiles.append((placed.select("block").distinct().count(), met.count()))
+    def counted(bounds):
+        met = meeting_blocks(bounds)
+        tiles.append((bounds.select("block").distinct().count(), met.count()))
         return met
 
     monkeypatch.setattr(jaccard, "_meeting_blocks", counted)
