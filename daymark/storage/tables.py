@@ -174,8 +174,12 @@ class Table:
 
         In a dated table ``stored`` is just the rows on the markets' days that ``changes`` mentions, so the others are
         never joined. Parts without such a day are neither read nor written, and without changes nothing is.
+        A table that was stored by year and is now split by month, or the other way round, is first rewritten once.
         """
         parent = self._commit()
+        if self.dated_by and parent.folders and not self._has_own_levels(parent.folders[0]):
+            self.overwrite(self.read(), expected=count_days(self.read(), self.dated_by))
+            parent = self._commit()
         columns = parent.columns or dict(changes.dtypes)
         if not self.dated_by:
             self._write(combine(self._scan(parent.folders, columns), changes), parent, [], labels)
@@ -239,6 +243,9 @@ class Table:
             folders = [child for name in folders for child in self._children(name)]
         return folders
 
+    def _has_own_levels(self, folder: str) -> bool:
+        return (_part_in(folder).month is not None) == ("month" in self._levels)
+
     def _parts_with(self, days: Collection[MarketDay]) -> set[Part]:
         return {Part(*Part.month_of(market, day)[: len(self._levels)]) for market, day in days}
 

@@ -95,3 +95,13 @@ def test_a_new_session_outdates_the_totals_of_its_year_though_no_row_changes(spa
     totals = history_totals(warehouse, history.stored_sessions(warehouse))
     assert warehouse.history.version() == 1
     assert values(totals.store.read([Part("nse", 2017)]), "session_volume") == [(9,)]
+
+
+def test_an_archive_stored_by_year_is_split_into_months_by_its_first_merge(spark, warehouse):
+    stored = [on(when, "nse", 5, run_no=1) for when in ("2017-05-02", "2018-01-02", "2018-02-02")]
+    warehouse.quotes("archive/raw").overwrite(quotes_of(spark, stored), ["earlier"])
+    raw = warehouse.raw_archive
+    merged = archive.upsert_archive(warehouse, quotes_of(spark, [on("2018-01-02", "nse", 6, run_no=2)]))
+    assert values(merged, "nav", "run_no") == [(5, 1), (5, 1), (6, 2)]
+    assert raw.parts() == {("nse", 2017, 5), ("nse", 2018, 1), ("nse", 2018, 2)}
+    assert raw.parts(written_after=2) == {("nse", 2018, 1)} and raw.labels() == ["earlier"]
