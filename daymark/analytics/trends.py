@@ -9,13 +9,25 @@ from daymark.model import INSTRUMENT, PERCENT, QUOTE_KEY
 from daymark.operators.asof import priced
 from daymark.operators.sessions import filter_trading_days, numbered_sessions, session_dates
 
+BAR_KEY = [*INSTRUMENT, "month_start"]
+
 
 def monthly_bars(quotes: DataFrame) -> DataFrame:
-    """Open, high, low, close and volume per month. A missing price counts as that day's close."""
+    """The ``bars_by_month`` of the quotes on sessions."""
+    return bars_by_month(filter_trading_days(quotes, session_dates(quotes)))
+
+
+def with_month(quotes: DataFrame) -> DataFrame:
+    """Add ``month_start``, the first day of each quote's month."""
+    return quotes.withColumn("month_start", F.trunc("quote_date", "month"))
+
+
+def bars_by_month(quotes: DataFrame) -> DataFrame:
+    """Open, high, low, close and volume per month, from positive quotes. A missing price counts as that day's close."""
     open_px, high_px, low_px = (F.coalesce(name, "nav") for name in ("open_px", "high_px", "low_px"))
     return (
-        filter_trading_days(priced(quotes), session_dates(quotes))
-        .groupBy(*INSTRUMENT, F.trunc("quote_date", "month").alias("month_start"))
+        with_month(priced(quotes))
+        .groupBy(BAR_KEY)
         .agg(
             F.min_by(open_px, "quote_date").alias("open_px"),
             F.max(high_px).alias("high_px"),

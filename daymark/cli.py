@@ -9,7 +9,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from daymark.model import FUNDS, INDEX, LISTED_MARKETS, MARKETS
-from daymark.plans import fetching, loads, master, nightly, portfolio, prices, reports, transfer
+from daymark.plans import downstream, fetching, loads, master, nightly, portfolio, prices, reports, transfer
 from daymark.plans.ledger import Ledger
 from daymark.queries.catalog import all_queries
 from daymark.runtime import get_session
@@ -36,6 +36,7 @@ _ARGUMENTS = {
     "--downloads": dict(required=True, help="folder of downloaded files"),
     "--output": dict(required=True, help="new folder to write"),
     "--backup": dict(required=True, help="folder of canonical files, as the export writes it"),
+    "--downstream": dict(required=True, help="root folder of the tables that follow the warehouse"),
     "--run-no": dict(required=True, type=int, help="number of this run; later runs have higher numbers"),
     "--as-of": dict(required=True, type=date.fromisoformat, help="last day to plan for, as YYYY-MM-DD"),
     "--market": dict(action="append", choices=MARKETS, help="may be repeated; all markets by default"),
@@ -134,6 +135,10 @@ class _Commands:
         """Rebuild an empty warehouse from an export."""
         transfer.restore_warehouse(self.warehouse, self.args.backup)
 
+    def follow(self) -> None:
+        """Bring a replica of the history and its monthly bars up to date from the log of changes."""
+        downstream.follow_history(self.warehouse, Warehouse(self.spark, self.args.downstream))
+
     def list_loads(self) -> None:
         """Print the ledger: each load's number, and the source, run, market, rows and digest of its pieces."""
         for load_no, pieces in enumerate(Ledger(self.warehouse, read_only=True).loads, start=1):
@@ -180,6 +185,7 @@ _SUBCOMMANDS: dict[Callable[[_Commands], None], Sequence[str]] = {
     _Commands.plan_fetch: (*_JOB, "--as-of"),
     _Commands.export: ("--warehouse", "--output"),
     _Commands.restore: ("--backup", "--warehouse"),
+    _Commands.follow: ("--warehouse", "--downstream"),
     _Commands.list_loads: ("--warehouse",),
     _Commands.list_superseded: ("--warehouse",),
     _Commands.stream: ("stream", *_JOB, "--files-per-arrival", "--await-markers"),

@@ -33,3 +33,12 @@ def change_log(changes: DataFrame) -> DataFrame:
     noticed = changes.withColumns({"old": visible(old), "new": visible(new)}).where(~old.eqNullSafe(new))
     kind = F.when(old.isNull(), "insert").when(new.isNull(), "delete").otherwise("update")
     return noticed.select(*QUOTE_KEY, kind.alias("change_kind"), "new.*", old["nav"].alias("old_nav"))
+
+
+def net_changes(log: DataFrame) -> DataFrame:
+    """What the ``change_log`` entries of several updates amount to, in the form that ``apply_changes`` takes.
+
+    An entry holds the whole new row, so of a key's entries only that of the highest ``update_no`` matters.
+    """
+    new = F.when(F.col("change_kind") != "delete", F.struct(*MEASURES, "is_filled"))
+    return log.groupBy(QUOTE_KEY).agg(F.max_by(new, "update_no").alias("new"))

@@ -106,7 +106,21 @@ def update_history(
             journal.commit(version)
 
 
-def _journal(warehouse: Warehouse) -> Journal:
+def logged_since(warehouse: Warehouse, update_no: int) -> tuple[int, DataFrame | None]:
+    """The number of the history's latest complete update, and the log of changes from after ``update_no`` up to it.
+
+    Building the history anew logs nothing. So there is no log if that happened in between, nor for a number that is
+    not one of this history's updates, such as 0. This writes nothing and may run beside a load.
+    """
+    journal = _journal(warehouse, read_only=True)
+    latest = journal.number if journal.is_complete() else journal.number - 1
+    missed = range(update_no + 1, latest + 1)
+    if not (0 < update_no <= latest and all(journal.has_staged(each, warehouse.history_changes) for each in missed)):
+        return latest, None
+    return latest, warehouse.history_changes.read().where(F.col("update_no").between(update_no + 1, latest))
+
+
+def _journal(warehouse: Warehouse, read_only: bool = False) -> Journal:
     targets = {
         warehouse.history: apply_changes,
         warehouse.zero_prices: apply_changes,
@@ -114,7 +128,8 @@ def _journal(warehouse: Warehouse) -> Journal:
         warehouse.history_changes: None,
     }
     journal = Journal(warehouse, "history", targets, _NO_ARCHIVE_VERSION)
-    journal.complete()
+    if not read_only:
+        journal.complete()
     return journal
 
 

@@ -11,7 +11,7 @@ from daymark.functions.choices import relabel
 from daymark.model import BSE, FUNDS, INDEX, NSE, QUOTE_COLUMNS
 from daymark.operators import cleaning, gaps, revisions
 from daymark.operators.sessions import filter_trading_days, numbered_sessions, pinned, session_dates
-from daymark.plans import archive, history, loads, master, nightly
+from daymark.plans import archive, downstream, history, loads, master, nightly
 from daymark.plans.reports import record_steps
 from daymark.sources import canonical
 from daymark.sources.inputs import read_input, read_inputs
@@ -104,6 +104,18 @@ def apply_history_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.history_changes.read().drop("update_no")
 
 
+def follow_history_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly bars of a second warehouse that learns of the runs only through the log of changes."""
+    quotes, batches = read_inputs(spark, data_dir, "quote_history", "quote_batches")
+    source, follower = Warehouse.temporary(spark), Warehouse.temporary(spark)
+    archive.first_load(source, quotes, session_dates(quotes))
+    history.refresh(source)
+    downstream.follow_history(source, follower)
+    loads.load_runs(source, batches)
+    downstream.follow_history(source, follower)
+    return follower.monthly_bars.read()
+
+
 def fill_increment_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fills that all pending runs call for when they are merged as one increment."""
     quotes, batches = read_inputs(spark, data_dir, "quote_history", "quote_batches")

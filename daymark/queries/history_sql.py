@@ -6,6 +6,7 @@ from daymark.queries.shared_sql import (
     KEY,
     MEASURES,
     QUOTE,
+    bars_of,
     cleaned,
     fills_for,
     gaps_for,
@@ -117,6 +118,13 @@ APPLY_HISTORY_CHANGES = f"""
     WHERE row({MEASURES}, is_filled) IS DISTINCT FROM old
 """
 
+FOLLOW_HISTORY_CHANGES = f"""
+    WITH state AS MATERIALIZED ({REFRESH_HISTORY}),
+    sessions AS ({sessions_of("state")}),
+    observed AS (FROM ({cleaned("state", "sessions")}) WHERE nav > 0 AND NOT is_filled)
+    {bars_of("observed")}
+"""
+
 _PENDING_INCREMENT = f"""
     sessions AS ({sessions_of("quote_history", "quote_batches")}),
     increment AS (SELECT * FROM ({newest_of("quote_batches")}) SEMI JOIN sessions USING (quote_date)),

@@ -2,7 +2,7 @@
 
 from daymark.queries.history_sql import CLEAN_HISTORY
 from daymark.queries.master_sql import SELECT_GROWTH_FUNDS
-from daymark.queries.shared_sql import KEY, rounded_percent, sessions_of
+from daymark.queries.shared_sql import KEY, bars_of, rounded_percent, sessions_of
 
 _PRICES = f"""
     sessions AS ({sessions_of("quote_history")}),
@@ -60,14 +60,7 @@ TOP_MOVERS = f"""
     FROM moves WHERE change_pct <> 0 QUALIFY place <= 10
 """
 
-MONTHLY_BARS = f"""
-    WITH {_PRICES}
-    SELECT market, code, date_trunc('month', quote_date)::DATE AS month_start,
-           first(coalesce(open_px, nav) ORDER BY quote_date) AS open_px, max(coalesce(high_px, nav)) AS high_px,
-           min(coalesce(low_px, nav)) AS low_px, last(nav ORDER BY quote_date) AS nav,
-           sum(volume)::BIGINT AS volume, count(*) AS quote_count
-    FROM prices GROUP BY ALL
-"""
+MONTHLY_BARS = f"WITH {_PRICES} {bars_of('prices')}"
 
 MOVING_AVERAGE_CROSSINGS = f"""
     WITH {_PRICES},

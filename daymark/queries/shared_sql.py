@@ -126,6 +126,16 @@ def jumps_in(quotes: str, sessions: str) -> str:
     """
 
 
+def bars_of(prices: str) -> str:
+    return f"""
+        SELECT market, code, date_trunc('month', quote_date)::DATE AS month_start,
+               first(coalesce(open_px, nav) ORDER BY quote_date) AS open_px, max(coalesce(high_px, nav)) AS high_px,
+               min(coalesce(low_px, nav)) AS low_px, last(nav ORDER BY quote_date) AS nav,
+               sum(volume)::BIGINT AS volume, count(*) AS quote_count
+        FROM {prices} GROUP BY ALL
+    """
+
+
 def cleaned(quotes: str, sessions: str) -> str:
     rounded = "(abs(ticks) * 2 + divisor) // (2 * divisor)"
     return f"""

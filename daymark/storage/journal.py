@@ -31,12 +31,20 @@ class Journal:
         self._staged: set[str] = set()
         self.number, self._intent = self._folder.highest_number("intents"), dict(tables=[], state=state)
         if self.number:
-            self._intent = json.loads(self._folder.read_text(f"intents/{self.number}.json"))
+            self._intent = self._read_intent(self.number)
 
     @property
     def state(self) -> Any:
         return self._intent["state"]
 
+    def is_complete(self) -> bool:
+        """Whether the tables have taken all of the latest intent. They have taken every earlier one."""
+        return not self._intent["tables"] or self._folder.exists(f"completed/{self.number}")
+
+    def has_staged(self, number: int, table: Table) -> bool:
+        """Whether the intent of that number had anything staged for ``table``."""
+        return self._warehouse.name_of(table) in self._read_intent(number)["tables"]
+
     def stage(self, table: Table, rows: DataFrame) -> DataFrame:
         """Store the rows that a target is to take, and return them."""
         name = self._warehouse.name_of(table)
@@ -52,10 +60,12 @@ class Journal:
 
     def complete(self) -> None:
         """Let the tables take what they still lack of the latest intent. This must precede any staging."""
-        tables, done = self._intent["tables"], f"completed/{self.number}"
-        if tables and not self._folder.exists(done):
-            concurrently(self._warehouse.spark, *(partial(self._hand_over, name) for name in tables))
-            self._folder.publish_text(done, "")
+        if not self.is_complete():
+            concurrently(self._warehouse.spark, *(partial(self._hand_over, name) for name in self._intent["tables"]))
+            self._folder.publish_text(f"completed/{self.number}", "")
+
+    def _read_intent(self, number: int) -> dict:
+        return json.loads(self._folder.read_text(f"intents/{number}.json"))
 
     def _hand_over(self, name: str) -> None:
         (table, combine), label = self._targets[name], f"{self._name}/{self.number}"

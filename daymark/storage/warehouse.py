@@ -110,6 +110,16 @@ class Warehouse:
         """Every insert, update and delete in the history since it was first built, for tables that depend on it."""
         return self.table("history_changes", columns=HISTORY_CHANGE_TYPES)
 
+    @property
+    def replica(self) -> Table:
+        """The quotes of a history that this warehouse follows, each with ``is_filled``."""
+        return self.monthly_quotes("followed/replica")
+
+    @property
+    def monthly_bars(self) -> Table:
+        """The bars of the replica's observed quotes."""
+        return Table(self.spark, self.path("followed/monthly_bars"), "month_start", by_month=True)
+
     @property
     def scale_jumps(self) -> Table:
         """The decimal shifts that are repaired in the history."""

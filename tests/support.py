@@ -26,6 +26,7 @@ _ARROW_TYPES = {
     "string": pa.string(),
     "bigint": pa.int64(),
     "double": pa.float64(),
+    "boolean": pa.bool_(),
     "date": pa.date32(),
     "binary": pa.binary(),
     "timestamp": pa.timestamp("us", "UTC"),
