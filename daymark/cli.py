@@ -9,7 +9,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from daymark.model import FUNDS, INDEX, LISTED_MARKETS, MARKETS
-from daymark.plans import downstream, fetching, loads, master, nightly, portfolio, prices, reports, transfer
+from daymark.plans import downstream, fetching, loads, master, nightly, portfolio, prices, reconciling, reports, transfer
 from daymark.plans.ledger import Ledger
 from daymark.queries.catalog import all_queries
 from daymark.runtime import get_session
@@ -107,6 +107,14 @@ class _Commands:
         """Apply the runs of typed quotes, and the late rows of earlier runs, that the archives don't hold yet."""
         self.load(loads.load_runs_in_turn if self.args.one_by_one else loads.load_runs, *self.inputs("quote_batches"))
 
+    def reconcile(self) -> None:
+        """Account for every quote of the delivered runs, and fail if the archives lack any."""
+        warehouse = self.warehouse
+        totals = reconciling.reconcile_runs(warehouse, *self.inputs("quote_batches"))
+        warehouse.report("fate_totals").overwrite(totals)
+        if count := reconciling.missing_quotes(warehouse).count():
+            raise SystemExit(f"the archives lack {count} delivered quotes; see {warehouse.quote_fates.path}")
+
     def load_master(self) -> None:
         """Refresh instrument lists and upsert them into the master."""
         lines = self.delivered("list_lines", "price_lines")
@@ -179,6 +187,7 @@ _SUBCOMMANDS: dict[Callable[[_Commands], None], Sequence[str]] = {
     _Commands.update_market: (*_JOB, "--market"),
     _Commands.backfill: _JOB,
     _Commands.apply_runs: (*_JOB, "--one-by-one"),
+    _Commands.reconcile: _JOB,
     _Commands.load_master: (*_JOB, "--market"),
     _Commands.load_history: (*_JOB, "--market"),
     _Commands.reload_portfolio: _JOB,

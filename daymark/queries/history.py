@@ -11,7 +11,7 @@ from daymark.functions.choices import relabel
 from daymark.model import BSE, FUNDS, INDEX, NSE, QUOTE_COLUMNS
 from daymark.operators import cleaning, gaps, revisions
 from daymark.operators.sessions import filter_trading_days, numbered_sessions, pinned, session_dates
-from daymark.plans import archive, downstream, history, loads, master, nightly
+from daymark.plans import archive, downstream, history, loads, master, nightly, reconciling
 from daymark.plans.reports import record_steps
 from daymark.sources import canonical
 from daymark.sources.inputs import read_input, read_inputs
@@ -95,6 +95,15 @@ def refresh_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return gaps.marking_fills(warehouse.processed_archive.read())
 
 
+def reconcile_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of each run's quotes once all runs are applied, as totals per market that account for every key."""
+    quotes, batches = read_inputs(spark, data_dir, "quote_history", "quote_batches")
+    warehouse = Warehouse.temporary(spark)
+    archive.first_load(warehouse, quotes, session_dates(quotes))
+    archive.apply_runs(warehouse, batches)
+    return reconciling.reconcile_runs(warehouse, batches)
+
+
 def apply_history_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every insert, update and delete that each run in turn makes in the cleaned history."""
     quotes, batches = read_inputs(spark, data_dir, "quote_history", "quote_batches")

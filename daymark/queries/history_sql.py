@@ -98,6 +98,21 @@ _ON_OWN_SESSIONS = f"""
 
 REFRESH_HISTORY = f"SELECT {QUOTE}, origin = 'fill' AS is_filled FROM ({runs_applied_to(_ON_OWN_SESSIONS)})"
 
+RECONCILE_RUNS = f"""
+    WITH sent AS (
+        SELECT DISTINCT {KEY}, run_no, run_no = max(run_no) OVER (PARTITION BY {KEY}) AS is_newest FROM quote_batches
+    ), dated AS (
+        SELECT *, quote_date IN (SELECT quote_date FROM quote_history WHERE market = 'idx')
+                  OR quote_date IN (SELECT quote_date FROM sent WHERE market = 'idx' AND run_no <= own.run_no)
+                  AS on_session
+        FROM sent own
+    )
+    SELECT run_no, market, count(*) FILTER (is_newest AND on_session) AS archived_keys,
+           count(*) FILTER (is_newest AND NOT on_session) AS waiting_keys,
+           count(*) FILTER (NOT is_newest) AS superseded_keys, 0::BIGINT AS replaced_keys, 0::BIGINT AS missing_keys
+    FROM dated GROUP BY run_no, market
+"""
+
 APPLY_HISTORY_CHANGES = f"""
     WITH RECURSIVE states AS MATERIALIZED ({_states_from(_ON_OWN_SESSIONS)}),
     runs AS (SELECT DISTINCT run_no, dense_rank() OVER (ORDER BY run_no) AS step FROM quote_batches),

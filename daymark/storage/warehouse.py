@@ -130,6 +130,11 @@ class Warehouse:
         """The quotes that came too late to count, each beside the ``stored`` one that beat it."""
         return self.report("outranked_quotes")
 
+    @property
+    def quote_fates(self) -> Table:
+        """What became of each quote of the runs that were last reconciled."""
+        return self.report("quote_fates")
+
     @property
     def zero_prices(self) -> Table:
         """The quotes that cleaning has left out of the history."""
