@@ -1,5 +1,7 @@
+import math
 import random
 import re
+from collections import Counter
 from dataclasses import replace
 
 import numpy as np
@@ -28,6 +30,36 @@ def model(spark):
     return train_language_model(with_clashes(table_of(spark, "documents", rows + unusable)))
 
 
+def plain_ngram_counts(text: str, bits: int) -> Counter:
+    words = re.findall(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+", text)
+    padded, counts = f" {' '.join(words).lower()} ", Counter()
+    for start in range(len(padded)):
+        state = 1
+        for symbol in padded[start : start + 4]:
+            state = (state ^ (state >> 15) ^ ord(symbol)) * 0x9E3779B1 % 2**32
+            counts[state >> (32 - bits)] += 1
+    return counts
+
+
+def test_frequencies_and_predictions_equal_a_plain_version(spark, model):
+    bits = len(model.idf).bit_length() - 1
+    learned = [plain_ngram_counts(text, bits) for texts in SENTENCES.values() for text in texts * 2]
+    holders = Counter(feature for counts in learned for feature in counts)
+
+    def predicted(text: str) -> tuple:
+        vector = {
+            feature: (1 + math.log(count)) * (1 + math.log((1 + len(learned)) / (1 + holders[feature])))
+            for feature, count in plain_ngram_counts(text, bits).items()
+        }
+        scale = math.hypot(*vector.values()) * model.temperature
+        odds = [math.exp(sum(value * float(row[at]) for at, value in vector.items()) / scale) for row in model.weights]
+        return model.languages[odds.index(max(odds))], pytest.approx(max(odds) / sum(odds), rel=1e-4)
+
+    texts = ["The town, THE weather!", "η πόλη\nείναι", "они 2 гуляли the town", "x", "é😀\tαυτά", "по " * 500]
+    found = by_id(model.predict(docs_of(spark, texts).coalesce(1)), "lang_pred", "score")
+    assert found == dict(enumerate(map(predicted, texts)))
+
+
 def test_held_out_documents_are_recognised_with_honest_scores(spark, sample_dir):
     labelled = language_predictions(spark, sample_dir).join(read_corpus(spark, sample_dir, "documents"), "doc_id")
     held_out = labelled.where("held_out and lang_pred <> 'und'").collect()
