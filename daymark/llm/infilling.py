@@ -113,8 +113,7 @@ def fill_in_middle(docs: DataFrame, infilling: Infilling) -> DataFrame:
         for texts, doc_ids in _in_chunks(batches):
             yield pa.array(list(map(infilling.rearrange, doc_ids, texts)), _SAMPLE)
 
-    kept = docs.drop(*Sample._fields).columns
-    sampled = docs.select(*kept, F.inline(F.array(sample("text", "doc_id"))))
+    sampled = docs.drop(*Sample._fields).select("*", F.inline(F.array(sample("text", "doc_id"))))
     return sampled.withColumn("rearranged", F.col("rearranged").cast("string"))
 
 

@@ -109,7 +109,7 @@ def scan_licenses(docs: DataFrame, signatures: Sequence[Signature] = SIGNATURES)
 
     standing = F.filter("detections", lambda found: found["suppressed_by"].isNull() & found["label"].isNotNull())
     strictness = F.transform(standing["terms"], lambda terms: F.array_position(F.lit(list(TERMS)), terms))
-    return docs.select(*docs.drop(*_SCAN.names).columns, F.inline(F.array(scanned("text")))).withColumns(
+    return docs.drop(*_SCAN.names).select("*", F.inline(F.array(scanned("text")))).withColumns(
         {
             "labels": distinct_labels(standing),
             "terms": F.try_element_at(F.lit(list(TERMS)), F.array_max(strictness).cast("int")),

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daymark.storage.scratch import materialize
@@ -25,6 +25,11 @@ _DIGIT_BITS = 30
 # How many entries a task works on at a time.
 _BLOCK_ENTRIES = 2**17
 
+_SAVED_TYPES = (
+    "count bigint, whole array<bigint>, remainder array<bigint>, "
+    "axes array<double>, variances array<double>, total_variance double"
+)
+
 
 def quantised(embeddings: DataFrame, scale: int = 256) -> DataFrame:
     """Add ``vector``: each entry of ``embedding`` times ``scale``, rounded down and held within a long.
@@ -99,6 +104,19 @@ class Whitening:
         signs = [np.sign(axis[np.abs(axis).argmax()]) for axis in axes.T[chosen]]
         return cls(centre, axes[:, chosen] * signs, variances[chosen], float(matrix.trace()))
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Whitening:
+        """The model that was saved at ``path``, to the bit."""
+        count, whole, remainder, axes, variances, total_variance = spark.read.schema(_SAVED_TYPES).parquet(path).first()
+        centre = Centre(count, np.array(whole, np.int64), np.array(remainder, np.int64))
+        return cls(centre, np.reshape(axes, (len(whole), len(variances))), np.array(variances), total_variance)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new Parquet folder, so that later vectors can be whitened into the same space."""
+        arrays = self.centre.whole, self.centre.remainder, self.axes, self.variances
+        row = self.centre.count, *(values.ravel().tolist() for values in arrays), self.total_variance
+        spark.createDataFrame([row], _SAVED_TYPES).write.parquet(path)
+
     @property
     def explained(self) -> list[float]:
         """Each component's share of the total variance."""
@@ -120,7 +138,7 @@ class Whitening:
             columns = pa.array(whitened, pa.list_(pa.float64())), pa.array(deviations, pa.int64())
             return pa.StructArray.from_arrays(columns, ["whitened", "deviation"])
 
-        return rows.select(*rows.drop("whitened", "deviation").columns, F.inline(F.array(described("vector"))))
+        return rows.drop("whitened", "deviation").select("*", F.inline(F.array(described("vector"))))
 
     def identity_error(self, vectors: DataFrame) -> float:
         """Whiten ``vectors`` and measure by how much their covariance departs from the identity at most."""

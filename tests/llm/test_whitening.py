@@ -1,3 +1,4 @@
+from dataclasses import asdict
 from fractions import Fraction
 
 import numpy as np
@@ -100,3 +101,13 @@ def test_huge_entries_repeated_rows_and_extra_columns(spark):
     rows = quantised(clashing)
     found = Whitening.fit(distinct_vectors(rows)).transform(rows).select("vec_id", "whitened", "deviation", "hash")
     assert list(map(tuple, found.collect())) == [(None, [1], None, "extra"), *[(1, [-1], None, "extra")] * 2]
+
+
+@pytest.mark.parametrize("rows", [[], [[10**17, 2, -3], [10**17 + 4, 1, 5], [10**17 + 1, 9, 0]]])
+def test_a_saved_model_comes_back_unchanged(spark, tmp_path, rows):
+    vectors, path = vectors_of(spark, rows), str(tmp_path / "model")
+    fitted = Whitening.fit(vectors)
+    fitted.save(spark, path)
+    loaded = Whitening.load(spark, path)
+    np.testing.assert_equal(asdict(loaded), asdict(fitted))
+    assert loaded.identity_error(vectors) < 1e-12
