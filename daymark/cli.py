@@ -9,7 +9,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from daymark.model import FUNDS, INDEX, LISTED_MARKETS, MARKETS
-from daymark.plans import downstream, fetching, loads, master, nightly, portfolio, prices, reconciling, reports, transfer
+from daymark.plans import fetching, loads, master, nightly, portfolio, prices, reconciling, reports, transfer
+from daymark.plans.downstream import follow_history
 from daymark.plans.ledger import Ledger
 from daymark.queries.catalog import all_queries
 from daymark.runtime import get_session
@@ -145,7 +146,7 @@ class _Commands:
 
     def follow(self) -> None:
         """Bring a replica of the history and its monthly bars up to date from the log of changes."""
-        downstream.follow_history(self.warehouse, Warehouse(self.spark, self.args.downstream))
+        follow_history(self.warehouse, Warehouse(self.spark, self.args.downstream))
 
     def list_loads(self) -> None:
         """Print the ledger: each load's number, and the source, run, market, rows and digest of its pieces."""
