@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 
 from daymark.functions.dates import date_literal, is_on
 from daymark.model import ddl
-from daymark.runtime import no_rows
+from daymark.runtime import concurrently, no_rows
 from daymark.storage.files import Folder
 from daymark.storage.layout import EMPTY_FOLDER_VALUE, MarketDay, Part, clustered, count_days
+from daymark.storage.patches import MARKER, apply_patch, choose_patches, extend_patch, marked_keys, with_keys
 
 _log = logging.getLogger(__name__)
 
@@ -41,12 +42,19 @@ class _Commit:
     folders: list[str] = field(default_factory=list)
     labels: list[str] = field(default_factory=list)
     merged_days: list[tuple[str, str]] | None = None
+    # The folder of each part's patch, with the most keys that it can have.
+    patches: dict[str, int] = field(default_factory=dict)
+
+    @property
+    def live(self) -> set[str]:
+        return {*self.folders, *self.patches}
 
 
 class Table:
     """A stored table. If ``dated_by`` names a column, it is split into parts by market and that date's year.
 
     A table that takes merges is split ``by_month`` as well, since a merge rewrites each part that it touches.
+    If its merges treat each ``key`` on its own, a few changes to large parts are stored as ``patches`` instead.
     A write can carry *labels*, such as a run number. They are committed together with the rows, so a
     restarted job can ask the table which work it already holds.
     A table whose ``columns`` are given, as name and type, reads as empty until it is first written.
@@ -59,8 +67,10 @@ class Table:
         dated_by: str | None = None,
         columns: dict[str, str] | None = None,
         by_month: bool = False,
+        key: Sequence[str] = (),
     ):
         self.spark = spark
+        self._key = key
         self._columns = columns or {}
         self.dated_by = dated_by
         self._levels = Part._fields if by_month else Part._fields[:-1]
@@ -79,7 +89,7 @@ class Table:
 
     def parts(self, written_after: int = 0) -> set[Part]:
         """The parts that hold rows, or only those written or emptied since an earlier version."""
-        return set(map(_part_in, set(self._commit().folders) ^ set(self._commit(written_after).folders)))
+        return set(map(_part_in, self._commit().live ^ self._commit(written_after).live))
 
     def years(self, written_after: int = 0) -> set[Part]:
         return {part.whole_year for part in self.parts(written_after)}
@@ -91,6 +101,19 @@ class Table:
             return None
         return {(market, date.fromisoformat(day)) for commit in commits for market, day in commit.merged_days}
 
+    def patched_days(self, after: int) -> set[MarketDay]:
+        """Those of the ``merged_days`` on which only the ``patched_keys`` can differ from the earlier version."""
+        commit = self._commit()
+        rewritten = set(map(_part_in, set(commit.folders) ^ set(self._commit(after).folders)))
+        patched = set(map(_part_in, commit.patches)) - rewritten
+        return {day for day in self.merged_days(after) or () if self._part_with(day) in patched}
+
+    def patched_keys(self, days: Collection[MarketDay]) -> DataFrame:
+        """The keys on some days that patches stand in for. They are few enough to broadcast."""
+        commit = self._commit()
+        patch = self._scan_patches(commit, self._parts_with(days), commit.columns)
+        return marked_keys(patch, self._key).where(self._is_on(days))
+
     def read(
         self,
         parts: Collection[Part] | None = None,
@@ -113,7 +136,7 @@ class Table:
             return market in (None, part.market) and part.overlaps(since, until)
 
         chosen = commit.folders if parts is None else _folders_in(commit, parts)
-        rows = self._scan([name for name in chosen if is_wanted(_part_in(name))], commit.columns)
+        rows = self._scan_parts(commit, set(filter(is_wanted, map(_part_in, chosen))), commit.columns)
         if since > date.min:
             rows = rows.where(F.col(self.dated_by) >= date_literal(since))
         return rows.where(F.col(self.dated_by) <= date_literal(until)) if until < date.max else rows
@@ -151,7 +174,7 @@ class Table:
         self._write(rows, parent, sorted(set(parent.folders) - set(_folders_in(parent, parts))), labels)
 
     def append(self, rows: DataFrame, labels: Sequence[str] = ()) -> None:
-        parent = self._commit()
+        parent = self._commit_without_patches()
         self._write(rows, parent, parent.folders, labels)
 
     def append_once(self, rows: DataFrame, label: str) -> None:
@@ -161,7 +184,7 @@ class Table:
 
     def put(self, rows: DataFrame, key: str) -> DataFrame:
         """Add ``rows`` in place of any that were put under the same ``key``, and return just the added ones."""
-        parent, prefix = self._commit(), f"{_WRITE}{uuid.uuid5(uuid.NAMESPACE_OID, key).hex}-"
+        parent, prefix = self._commit_without_patches(), f"{_WRITE}{uuid.uuid5(uuid.NAMESPACE_OID, key).hex}-"
         kept = [name for name in parent.folders if not name.startswith(prefix)]
         written = self._store(rows, prefix)
         self._publish(_Commit(parent.version + 1, dict(rows.dtypes), [*kept, *written], parent.labels))
@@ -184,12 +207,7 @@ class Table:
         if not self.dated_by:
             self._write(combine(self._scan(parent.folders, columns), changes), parent, [], labels)
         elif days := count_days(changes, self.dated_by):
-            touched, is_contested = _folders_in(parent, self._parts_with(days)), self._is_on(days)
-            stored = self._scan(touched, columns)
-            merged = combine(stored.where(is_contested), changes).unionByName(stored.where(~is_contested))
-            is_large = days.total() > LARGE_PART_ROWS or self.has_large_part(self._parts_with(days))
-            expected = days | count_days(stored, self.dated_by) if is_large else None
-            self._write(merged, parent, sorted(set(parent.folders) - set(touched)), labels, expected, days)
+            self._merge_days(parent, columns, changes, days, combine, labels)
 
     def has_large_part(self, parts: Collection[Part]) -> bool:
         """Whether it is worth counting the days of some parts, in order to cut them by date."""
@@ -197,7 +215,7 @@ class Table:
 
     def superseded(self) -> list[str]:
         """Paths of data folders that the table no longer uses: replaced ones and unfinished writes."""
-        live = self._commit().folders
+        live = self._commit().live
 
         def unused(folder: str) -> list[str]:
             if not any(name.startswith(f"{folder}/") for name in live):
@@ -210,6 +228,13 @@ class Table:
         version, empty = self.version() if version is None else version, _Commit(columns=self._columns)
         return _Commit(**json.loads(self._folder.read_text(f"commits/{version}.json"))) if version else empty
 
+    def _commit_without_patches(self) -> _Commit:
+        """Fold all patches into their parts, since they would hide added rows of their keys."""
+        if patched := set(map(_part_in, (commit := self._commit()).patches)):
+            self.replace_parts(self.read(patched), patched)
+            return self._commit()
+        return commit
+
     def _publish(self, commit: _Commit) -> None:
         self._folder.publish_text(f"commits/{commit.version}.json", json.dumps(asdict(commit)))
         _log.info("committed version %d of %s", commit.version, self.path)
@@ -221,11 +246,54 @@ class Table:
         kept: list[str],
         labels: Sequence[str],
         expected: Counter[MarketDay] | None = None,
-        merged_days: Collection[MarketDay] | None = None,
     ) -> None:
-        folders = [*kept, *self._store(rows, expected=expected)]
-        days = merged_days and [(market, day.isoformat()) for market, day in sorted(merged_days)]
-        self._publish(_Commit(parent.version + 1, dict(rows.dtypes), folders, [*parent.labels, *labels], days))
+        folders, labels = [*kept, *self._store(rows, expected=expected)], [*parent.labels, *labels]
+        self._publish(_Commit(parent.version + 1, dict(rows.dtypes), folders, labels, None, _patches_of(parent, kept)))
+
+    def _merge_days(
+        self,
+        parent: _Commit,
+        columns: dict[str, str],
+        changes: DataFrame,
+        days: Counter[MarketDay],
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        labels: Sequence[str],
+    ) -> None:
+        """Rewrite or patch each part that has one of the ``days``, and commit them together."""
+        touched = _folders_in(parent, self._parts_with(days))
+        is_large = days.total() > LARGE_PART_ROWS or sum(map(self._folder.size, touched)) > LARGE_PART_BYTES
+        held = count_days(self._scan(touched, columns), self.dated_by) if is_large else Counter()
+        earlier = Counter({_part_in(name): count for name, count in parent.patches.items()})
+        patched = choose_patches(self._by_part(days), self._by_part(held), earlier) if self._key else {}
+        scattered = {day for day in days if self._part_with(day) in patched}
+        is_scattered, is_contested = self._is_on(scattered), self._is_on(days.keys() - scattered)
+
+        stored = self._scan_parts(parent, self._parts_with(days) - patched.keys(), columns)
+        combined = combine(stored.where(is_contested), changes.where(is_contested) if patched else changes)
+        merged = combined.unionByName(stored.where(~is_contested))
+
+        def rewrite() -> list[str]:
+            expected = Counter({day: n for day, n in (days | held).items() if self._part_with(day) not in patched})
+            return self._store(merged, expected=expected if is_large else None) if expected else []
+
+        def patch() -> dict[str, int]:
+            few, keys = changes.where(is_scattered), changes.where(is_scattered).select(*self._key)
+            rows = combine(with_keys(self._scan_parts(parent, patched, columns).where(is_scattered), keys), few)
+            written = self._store(extend_patch(self._scan_patches(parent, patched, columns), keys, rows))
+            return {name: patched[_part_in(name)] for name in written}
+
+        rewritten, patches = concurrently(self.spark, rewrite, patch) if patched else (rewrite(), {})
+        untouched = sorted(set(parent.folders) - set(touched))
+        self._publish(
+            _Commit(
+                parent.version + 1,
+                dict(merged.dtypes),
+                [*untouched, *_folders_in(parent, patched), *rewritten],
+                [*parent.labels, *labels],
+                [(market, day.isoformat()) for market, day in sorted(days)],
+                _patches_of(parent, untouched) | patches,
+            )
+        )
 
     def _store(self, rows: DataFrame, prefix: str = _WRITE, expected: Counter[MarketDay] | None = None) -> list[str]:
         """Write rows to new folders and return their names.
@@ -246,8 +314,17 @@ class Table:
     def _has_own_levels(self, folder: str) -> bool:
         return (_part_in(folder).month is not None) == ("month" in self._levels)
 
+    def _part_with(self, day: MarketDay) -> Part:
+        return Part(*Part.month_of(*day)[: len(self._levels)])
+
     def _parts_with(self, days: Collection[MarketDay]) -> set[Part]:
-        return {Part(*Part.month_of(market, day)[: len(self._levels)]) for market, day in days}
+        return set(map(self._part_with, days))
+
+    def _by_part(self, days: Counter[MarketDay]) -> Counter[Part]:
+        counts = Counter()
+        for day, count in days.items():
+            counts[self._part_with(day)] += count
+        return counts
 
     def _is_on(self, days: Collection[MarketDay]) -> Column:
         tests = (
@@ -259,6 +336,18 @@ class Table:
     def _children(self, folder: str) -> list[str]:
         return [f"{folder}/{name}" for name in self._folder.names(folder)]
 
+    def _scan_parts(self, commit: _Commit, parts: Collection[Part], columns: dict[str, str]) -> DataFrame:
+        """The rows of some parts as their patches leave them. Parts without a patch are not joined."""
+        patched = set(map(_part_in, commit.patches)).intersection(parts)
+        plain = self._scan(_folders_in(commit, set(parts) - patched), columns)
+        if not patched:
+            return plain
+        outdated = self._scan(_folders_in(commit, patched), columns)
+        return plain.unionByName(apply_patch(outdated, self._scan_patches(commit, patched, columns), self._key))
+
+    def _scan_patches(self, commit: _Commit, parts: Collection[Part], columns: dict[str, str]) -> DataFrame:
+        return self._scan([name for name in commit.patches if _part_in(name) in parts], {**columns, MARKER: "boolean"})
+
     def _scan(self, folders: list[str], columns: dict[str, str]) -> DataFrame:
         if not folders:
             return no_rows(self.spark, columns)
@@ -276,3 +365,8 @@ def _part_in(folder: str) -> Part:
 
 def _folders_in(commit: _Commit, parts: Collection[Part]) -> list[str]:
     return [name for name in commit.folders if (part := _part_in(name)) in parts or part.whole_year in parts]
+
+
+def _patches_of(commit: _Commit, folders: list[str]) -> dict[str, int]:
+    parts = set(map(_part_in, folders)) if commit.patches else set()
+    return {name: count for name, count in commit.patches.items() if _part_in(name) in parts}

@@ -11,6 +11,7 @@ from daymark.model import (
     HOUSE_TYPES,
     MASTER_TYPES,
     PROCESSED_QUOTE_TYPES,
+    QUOTE_KEY,
     RUN_QUOTE_TYPES,
     TRADE_TYPES,
 )
@@ -46,7 +47,7 @@ class Warehouse:
 
     def monthly_quotes(self, name: str, columns: dict[str, str] | None = None) -> Table:
         """A table of quotes that takes merges, split by market, year and month."""
-        return Table(self.spark, self.path(name), "quote_date", columns, by_month=True)
+        return Table(self.spark, self.path(name), "quote_date", columns, by_month=True, key=QUOTE_KEY)
 
     def quarantine(self, name: str) -> Table:
         """Input that a job refused, with its original text and the reason."""

@@ -79,6 +79,14 @@ def as_if_huge(spark: SparkSession) -> Iterator[None]:
         spark.conf.unset(name)
 
 
+@pytest.fixture
+def eager_patches(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Make small parts take patches as large ones do, for up to half of their rows."""
+    monkeypatch.setattr("daymark.storage.tables.LARGE_PART_BYTES", 0)
+    monkeypatch.setattr("daymark.storage.patches.LEAST_SPARED_ROWS", 1)
+    monkeypatch.setattr("daymark.storage.patches.LEAST_ROWS_PER_KEY", 2)
+
+
 @pytest.fixture(params=["small", "huge"])
 def any_size(request: pytest.FixtureRequest) -> None:
     if request.param == "huge":
