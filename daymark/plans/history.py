@@ -2,7 +2,8 @@
 
 The history is built once and then updated by row. A row's cleaned value depends only on the row and on its fund's
 jumps, which are few and kept in a table. So an update looks at the days that loads have touched, and beyond those
-only at the funds that gained or lost a jump. It writes the months in which a row differs, and logs those rows.
+only at the funds that gained or lost a jump. Where a load merely patched a month, it looks at the corrected quotes
+instead of their whole days. It merges the rows that differ into the history, and logs them.
 """
 
 from collections import Counter
@@ -24,6 +25,7 @@ from daymark.plans.summaries import history_totals, last_quotes
 from daymark.runtime import concurrently
 from daymark.storage.journal import Journal
 from daymark.storage.layout import MarketDay, count_days
+from daymark.storage.patches import with_keys, without_keys
 from daymark.storage.tables import Table
 from daymark.storage.warehouse import Warehouse
 
@@ -166,24 +168,38 @@ def _stage_jumps(
 
     Returns all jumps, and a function that reads those rows of a table whose cleaned values can have changed.
     """
-    old = warehouse.scale_jumps.read()
-    changed = {day for market, day in days if market in (INDEX, FUNDS)}
+    archive, old, numbered = warehouse.processed_archive, warehouse.scale_jumps.read(), number_sessions(sessions)
+    # A single index quote can make a session, which concerns every fund.
+    patched = {(market, day) for market, day in archive.patched_days(after=journal.state) if market != INDEX}
+    whole, corrected = days - patched, archive.patched_keys(patched) if patched else None
+
+    def loaded_rows(table: Table) -> DataFrame:
+        rows = table.read_days(whole)
+        return rows.unionByName(with_keys(table.read_days(patched), corrected)) if patched else rows
+
+    changed = {day for market, day in whole if market in (INDEX, FUNDS)}
     pairs = [pair for pair in pairwise(sorted(day for (day,) in sessions.collect())) if changed.intersection(pair)]
-    if not pairs:
-        return old, lambda table: table.read_days(days)
+    has_corrected_funds = any(market == FUNDS for market, _ in patched)
+    if not (pairs or has_corrected_funds):
+        return old, loaded_rows
 
-    values = warehouse.processed_archive.read_days({(FUNDS, day) for pair in pairs for day in pair})
+    values = archive.read_days({(FUNDS, day) for pair in pairs for day in pair})
     is_judged = is_on({later for _, later in pairs})
-    found = cleaning.detect_scale_jumps(values, number_sessions(sessions)).where(is_judged)
-    jumps = journal.stage(warehouse.scale_jumps, old.where(~is_judged).unionByName(found).hint("rebalance"))
+    found = old.where(~is_judged).unionByName(cleaning.detect_scale_jumps(values, numbered).where(is_judged))
+    if has_corrected_funds:
+        codes = corrected.where(F.col("market") == FUNDS).select("code")
+        anew = cleaning.detect_scale_jumps(with_keys(archive.read(market=FUNDS), codes), numbered)
+        found = without_keys(found, codes).unionByName(anew)
+    jumps = journal.stage(warehouse.scale_jumps, found.hint("rebalance"))
     funds = cleaning.funds_with_other_jumps(old, jumps)
     (first,), are_few = concurrently(warehouse.spark, funds.agg(F.min("after")).first, lambda: fits_broadcast(funds))
 
     def affected_rows(table: Table) -> DataFrame:
         if first is None:
-            return table.read_days(days)
-        others = table.read(market=FUNDS, since=first).where(~is_on({day for market, day in days if market == FUNDS}))
+            return loaded_rows(table)
+        others = table.read(market=FUNDS, since=first).where(~is_on({day for market, day in whole if market == FUNDS}))
         joined = others.join(F.broadcast(funds) if are_few else funds, "code")
-        return table.read_days(days).unionByName(joined.where(F.col("quote_date") > F.col("after")).drop("after"))
+        repaired = joined.where(F.col("quote_date") > F.col("after")).drop("after")
+        return loaded_rows(table).unionByName(without_keys(repaired, corrected) if patched else repaired)
 
     return jumps, affected_rows

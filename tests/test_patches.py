@@ -5,7 +5,11 @@ from collections import Counter
 import pytest
 
 from daymark.operators.changes import apply_changes, row_changes
-from daymark.operators.revisions import upsert_history
+from daymark.operators.cleaning import clean_quotes, detect_scale_jumps
+from daymark.operators.gaps import with_origin
+from daymark.operators.revisions import before_any_run, upsert_history
+from daymark.operators.sessions import number_sessions, pinned, session_dates
+from daymark.plans import history
 from daymark.storage.layout import Part
 from daymark.storage.patches import MOST_PATCHED_KEYS, choose_patches
 from tests.support import bag, quote, quotes_of, values
@@ -44,3 +48,26 @@ def test_all_patches_of_a_table_stay_small_enough_to_broadcast():
     small, large, untouched = (Part("mf", 2018, month) for month in (1, 2, 3))
     changed, stored = Counter({small: 10, large: 11}), Counter({small: 10**9, large: 10**9})
     assert choose_patches(changed, stored, Counter({untouched: MOST_PATCHED_KEYS - 20})) == {small: 10}
+
+
+def test_only_corrected_and_repaired_quotes_are_cleaned_again(spark, warehouse, monkeypatch):
+    def load(rows: list[dict]) -> None:
+        archived = before_any_run(with_origin(quotes_of(spark, rows), "zip"), "origin")
+        warehouse.processed_archive.merge(archived, upsert_history)
+        history.update_history(warehouse, sessions)
+
+    def noting_codes(old, new):
+        compared.update(code for (code,) in new.select("code").collect())
+        return row_changes(old, new)
+
+    stored = [quote(market, code, n, 100) for market in ("idx", "nse", "mf") for code in "ABC" for n in (1, 2, 3)]
+    sessions, compared = pinned(session_dates(quotes_of(spark, stored))), set()
+    load(stored)
+    monkeypatch.setattr(history, "row_changes", noting_codes)
+    making_a_jump = [quote("mf", "A", 1, 10), quote("mf", "A", 3, 101), quote("nse", "A", 2, 5)]
+    for corrections in (making_a_jump, [quote("mf", "A", 1, 0)]):
+        load(corrections)
+        quotes = warehouse.processed_archive.read().drop("run_no")
+        assert bag(warehouse.history.read()) == bag(clean_quotes(quotes, number_sessions(sessions)))
+        assert bag(warehouse.scale_jumps.read()) == bag(detect_scale_jumps(quotes, number_sessions(sessions)))
+    assert compared == {"A"}
