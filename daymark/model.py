@@ -75,6 +75,14 @@ def ddl(types: dict[str, str]) -> str:
     return ", ".join(f"{name} {kind}" for name, kind in types.items())
 
 
+def code_first(keys: Iterable[str]) -> list[str]:
+    """``keys`` in the order in which to join or group by them.
+
+    Spark sorts fastest if the first column tells most rows apart, which a code does and a market does not.
+    """
+    return sorted(keys, key=lambda name: name != "code")
+
+
 def require_markets(markets: Iterable[str], known: Sequence[str] = MARKETS) -> list[str]:
     """The distinct ``markets``, after making sure that there is one and that a job can serve them all."""
     chosen = list(dict.fromkeys(markets))

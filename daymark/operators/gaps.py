@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from daymark.functions.choices import choose
 from daymark.functions.dates import date_literal
-from daymark.model import FILL, INDEX, INSTRUMENT, MEASURES, QUOTE_COLUMNS, QUOTE_KEY, RUN
+from daymark.model import FILL, INDEX, INSTRUMENT, MEASURES, QUOTE_COLUMNS, QUOTE_KEY, RUN, code_first
 from daymark.operators.asof import last_rows
 from daymark.operators.revisions import before_any_run, with_run
 from daymark.operators.sessions import date_bounds, filter_trading_days, session_dates, span_tests
@@ -53,15 +53,11 @@ def fill_runs(history: DataFrame, runs: DataFrame, sessions: DataFrame) -> DataF
     sent = with_run(runs).where(F.col("market") != INDEX)
     spans = date_bounds(sent, ["run_no", "market"]).collect()
     instruments = sent.groupBy(INSTRUMENT).agg(F.collect_set("run_no").alias("sent_in"))
-    rows = before_any_run(history_for_gaps(history, spans)).unionByName(sent).join(instruments, INSTRUMENT)
-
-    # Most stored rows are followed by another the next day. They can never be a source, and are dropped.
-    day, is_stored = F.col("quote_date"), F.col("run_no").isNull()
-    rows = rows.withColumns({"source_date": day, "next_stored": _next_date(is_stored)})
-    rows = rows.where(~(is_stored & F.col("next_stored").eqNullSafe(F.date_add(day, 1))))
+    rows = before_any_run(history_for_gaps(history, spans)).unionByName(sent)
+    rows = _possible_sources(rows.join(instruments, code_first(INSTRUMENT)), sessions)
     for run_no in sorted({span.run_no for span in spans}):
         rows = _add_fills(rows, run_no, [span for span in spans if span.run_no == run_no], sessions)
-    fills = rows.where(F.col("source_date") != day)
+    fills = rows.where(F.col("source_date") != F.col("quote_date"))
     return fills.select(*QUOTE_COLUMNS, "source_date", "run_no")
 
 
@@ -104,6 +100,19 @@ def find_gaps(history: DataFrame, increment: DataFrame, sessions: DataFrame) ->
     return expected_grid(increment, sessions, spans).join(present, QUOTE_KEY, "left_anti")
 
 
+def _possible_sources(rows: DataFrame, sessions: DataFrame) -> DataFrame:
+    """The rows that a fill may repeat, with their ``source_date`` and the date of the ``next_stored`` row.
+
+    Most stored rows are followed by another by the next session. They can never be a source, and are dropped.
+    """
+    day, is_stored = F.col("quote_date"), F.col("run_no").isNull()
+    following = sessions.select(day, F.lead(day).over(Window.orderBy(day)).alias("next_session"))
+    dated = rows.withColumns({"source_date": day, "next_stored": _next_date(is_stored)})
+    is_followed = (F.col("next_stored") <= F.coalesce("next_session", F.date_add(day, 1))).eqNullSafe(True)
+    compared = dated.join(F.broadcast(following), "quote_date", "left")
+    return compared.where(~(is_stored & is_followed)).select(dated.columns)
+
+
 def _add_fills(rows: DataFrame, run_no: int, spans: list[Row], sessions: DataFrame) -> DataFrame:
     """The rows, each followed by the fills that one run copies from it within its market's span."""
     day = F.col("quote_date")
@@ -129,7 +138,7 @@ def _by_market(spans: list[Row], bound: str) -> Column:
 
 def _next_date(counts: Column) -> Column:
     """The date of the instrument's next row that ``counts``. For a replaced row that is its own date."""
-    newest_first = Window.partitionBy(INSTRUMENT).orderBy(F.desc("quote_date"), F.desc("run_no"))
+    newest_first = Window.partitionBy(code_first(INSTRUMENT)).orderBy(F.desc("quote_date"), F.desc("run_no"))
     later_rows = newest_first.rowsBetween(Window.unboundedPreceding, -1)
     return F.min(F.when(counts, F.col("quote_date"))).over(later_rows)
 
