@@ -3,20 +3,21 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daymark.model import FILL, MEASURES, QUOTE_KEY
+from daymark.model import FILL, MEASURES, QUOTE_KEY, code_first
 
 
 def row_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """Each key whose rows differ, with their other columns as ``old`` and ``new``; null where a state lacks it."""
     values = F.struct(*(name for name in new.columns if name not in QUOTE_KEY))
     before, after = old.select(*QUOTE_KEY, values.alias("old")), new.select(*QUOTE_KEY, values.alias("new"))
-    return before.join(after, QUOTE_KEY, "full").where(~F.col("old").eqNullSafe(F.col("new")))
+    paired = before.join(after, code_first(QUOTE_KEY), "full").select(*QUOTE_KEY, "old", "new")
+    return paired.where(~F.col("old").eqNullSafe(F.col("new")))
 
 
 def apply_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
     """The state to which ``row_changes`` lead. Applying them again changes nothing."""
     written = changes.where(F.col("new").isNotNull()).select(*QUOTE_KEY, "new.*")
-    return written.unionByName(stored.join(changes, QUOTE_KEY, "left_anti"))
+    return written.unionByName(stored.join(changes, code_first(QUOTE_KEY), "left_anti"))
 
 
 def change_log(changes: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from daymark.functions.choices import names_that_hold
 from daymark.functions.numbers import digit_count, shift_right, ticks
-from daymark.model import FUNDS, INSTRUMENT, QUOTE_KEY
+from daymark.model import FUNDS, INSTRUMENT, QUOTE_KEY, code_first
 from daymark.operators.sessions import filter_trading_days
 
 # A fund value that rises by more than this many times itself overnight has a misplaced decimal point.
@@ -56,10 +56,11 @@ def repair_scale_jumps(quotes: DataFrame, numbered: DataFrame, threshold: float
     funds = quotes.where(is_fund).join(F.broadcast(numbered), "quote_date", "left")
     funds = funds.withColumn("on_session", F.when(F.col("seq").isNotNull(), F.struct("seq", "nav")))
     funds = funds.withColumn(
-        "next", F.expr("lead(on_session) ignore nulls over (partition by market, code order by quote_date)")
+        "next", F.expr("lead(on_session) ignore nulls over (partition by code, market order by quote_date)")
     )
     rise = F.when(F.col("next.seq") == F.col("seq") - 1, _rise(F.col("nav"), F.col("next.nav")))
-    earlier = Window.partitionBy(INSTRUMENT).orderBy("quote_date").rowsBetween(Window.unboundedPreceding, -1)
+    by_date = Window.partitionBy(code_first(INSTRUMENT)).orderBy("quote_date")
+    earlier = by_date.rowsBetween(Window.unboundedPreceding, -1)
     digits = F.zeroifnull(F.sum(F.when(rise > threshold, digit_count(rise))).over(earlier))
     shifted = funds.select(*quotes.columns, digits.cast("int").alias("shift_digits"))
     shifted = shifted.withColumn("nav", shift_right(F.col("nav"), F.col("shift_digits")))

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daymark.model import QUOTE_COLUMNS, QUOTE_KEY
+from daymark.model import QUOTE_COLUMNS, QUOTE_KEY, code_first
 
 # Among rows of one key and run the greatest in this order wins, nulls lowest: the most traded line.
 PRECEDENCE = ("volume", "nav", "open_px", "high_px", "low_px", "adjclose")
@@ -22,7 +22,7 @@ def best_quotes(quotes: DataFrame, by: Sequence[str] = QUOTE_KEY, first: Sequenc
     """One whole row per ``by``: the greatest in the ``first`` columns and then in ``PRECEDENCE``."""
     ranking = [*first, *PRECEDENCE]
     carried = [name for name in quotes.columns if name not in (*by, *ranking)]
-    best = quotes.groupBy(*by).agg(F.max(F.struct(*ranking, *carried)).alias("best"))
+    best = quotes.groupBy(code_first(by)).agg(F.max(F.struct(*ranking, *carried)).alias("best"))
     return best.select(*by, "best.*").select(quotes.columns)
 
 
@@ -37,7 +37,8 @@ def against_stored(delivered: DataFrame, stored: DataFrame) -> tuple[DataFrame,
     Both frames have each key once. A mere repeat of the stored quote is in neither result.
     """
     rank = F.struct("run_no", *PRECEDENCE)
-    compared = delivered.join(stored.select(*QUOTE_KEY, rank.alias("stored")), QUOTE_KEY, "left")
+    joined = delivered.join(stored.select(*QUOTE_KEY, rank.alias("stored")), code_first(QUOTE_KEY), "left")
+    compared = joined.select(*QUOTE_KEY, *joined.columns[len(QUOTE_KEY) :])
     winners = compared.where(F.col("stored").isNull() | (rank > F.col("stored")))
     return winners.select(delivered.columns), compared.where(rank < F.col("stored"))
 
@@ -59,7 +60,7 @@ def before_any_run(stored: DataFrame, *kept: str) -> DataFrame:
 
 def upsert(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Replace whole rows, nulls included, and add those with new keys. ``changes`` has each key once."""
-    return stored.join(changes, list(keys), "left_anti").select(changes.columns).unionByName(changes)
+    return stored.join(changes, code_first(keys), "left_anti").select(changes.columns).unionByName(changes)
 
 
 def upsert_history(stored: DataFrame, changes: DataFrame) -> DataFrame:

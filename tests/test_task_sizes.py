@@ -1,7 +1,9 @@
 """What a single task has to sort and hold, which must not grow with the tables."""
 
-from daymark.operators import gaps
-from daymark.operators.sessions import session_dates
+import re
+
+from daymark.operators import changes, cleaning, gaps, revisions
+from daymark.operators.sessions import numbered_sessions, session_dates
 from tests.support import index_quotes, quote, quotes_of, values
 
 
@@ -17,3 +19,11 @@ def test_quotes_before_a_weekend_are_not_carried_through_the_runs(spark, monkeyp
     sent = quotes_of(spark, [quote("nse", "A", number, number) for number in (4, 16)])
     assert values(gaps.fill_gaps(stored, sent, sessions), "quote_date", "nav") == [(15, 12)]
     assert carried == [(4,), (12,), (16,)]
+
+
+def test_quotes_are_sorted_by_code_before_market(spark, as_if_huge, capsys):
+    old, new = (quotes_of(spark, [*index_quotes(1), quote("mf", "A", 1, nav)]) for nav in (1, 2))
+    revisions.upsert_history(old, revisions.best_quotes(new)).explain()
+    changes.apply_changes(old, changes.row_changes(old, new)).explain()
+    cleaning.clean_quotes(old, numbered_sessions(old)).explain()
+    assert set(re.findall(r"Sort \[(code|market)#", capsys.readouterr().out)) == {"code"}
