@@ -14,6 +14,7 @@ from daymark.operators.asof import priced
 from daymark.operators.cleaning import clean_quotes
 from daymark.operators.ordered import SUM, OrderedGroups
 from daymark.operators.sessions import filter_trading_days, number_sessions, pinned, session_dates
+from daymark.runtime import in_bounded_tasks
 from daymark.storage.scratch import materialize
 
 # Past growth is compared at this many decimals, so that rounding noise from split factors breaks no tie.
@@ -35,7 +36,7 @@ def backtest_momentum(quotes: DataFrame, actions: DataFrame, lookback: int = 3,
         return F.last("price").over(until)
 
     price = F.col("price")
-    scored = closes.where(F.col("market") != INDEX).withColumns(
+    scored = in_bounded_tasks(closes.where(F.col("market") != INDEX), INSTRUMENT, closes.count()).withColumns(
         {"weakness": -F.round(price / price_after(-lookback), _RANKED_DECIMALS), "growth": price_after(1) / price}
     )
     members = materialize(scored.where(F.col("is_quoted") & F.col("weakness").isNotNull()), "members")

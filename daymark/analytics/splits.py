@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daymark.functions.numbers import ticks
-from daymark.model import BSE, INSTRUMENT, NSE, QUOTE_KEY
+from daymark.model import BSE, INSTRUMENT, NSE, QUOTE_KEY, code_first
 from daymark.operators.asof import priced
+from daymark.runtime import in_bounded_tasks
 
 ANNOUNCED = "announced"
 # The verdicts that someone should look into: a notice that the price ignored, and a jump without a notice.
@@ -14,6 +15,8 @@ SUSPICIOUS = ("contradicted", "unexplained")
 # A close fits if, on the old basis, it is between so many tenths of the close before.
 _LEAST_TENTHS, _MOST_TENTHS = 7, 14
 
+_SHARE = code_first(INSTRUMENT)
+
 
 def notices_in_force(actions: DataFrame) -> DataFrame:
     """The latest notice per instrument and ``ex_date``, unless it is withdrawn or lacks a share count."""
@@ -29,7 +32,7 @@ def adjust_for_splits(quotes: DataFrame, actions: DataFrame) -> DataFrame:
     A notice belongs to the first quote from its ex-date on, and is a ``split`` only if the price follows it.
     ``split_factor`` multiplies the ratios of all later splits.
     """
-    later = Window.partitionBy(INSTRUMENT).orderBy(F.desc("quote_date")).rowsBetween(Window.unboundedPreceding, -1)
+    later = Window.partitionBy(_SHARE).orderBy(F.desc("quote_date")).rowsBetween(Window.unboundedPreceding, -1)
     factor = F.coalesce(F.product(F.when(F.col("verdict") == "split", F.col("ratio"))).over(later), F.lit(1.0))
     return _judge_moves(quotes, actions).withColumn("split_factor", factor).select(
         *QUOTE_KEY,
@@ -52,12 +55,13 @@ def _judge_moves(quotes: DataFrame, actions: DataFrame) -> DataFrame:
     """Quotes and notices meet in one shuffle by instrument, which has at most one of each per date."""
     shares = priced(quotes.where(F.col("market").isin(NSE, BSE))).select(*QUOTE_KEY, "nav", "volume")
     timeline = shares.unionByName(notices_in_force(actions), allowMissingColumns=True)
-    backwards = Window.partitionBy(INSTRUMENT).orderBy(F.coalesce("quote_date", "ex_date").desc())
+    timeline = in_bounded_tasks(timeline, _SHARE, shares.count())
+    backwards = Window.partitionBy(_SHARE).orderBy(F.coalesce("quote_date", "ex_date").desc())
     notice = F.struct("ex_date", "shares_before", "shares_after")
     noticed = (
         timeline.withColumn("quote_date", F.min("quote_date").over(backwards))
         .dropna(subset="quote_date")
-        .groupBy(QUOTE_KEY)
+        .groupBy(code_first(QUOTE_KEY))
         .agg(
             *(F.max(name).alias(name) for name in ("nav", "volume")),
             *(F.product(name).alias(name) for name in ("shares_before", "shares_after")),
@@ -65,7 +69,7 @@ def _judge_moves(quotes: DataFrame, actions: DataFrame) -> DataFrame:
         )
     )
 
-    newest_first = Window.partitionBy(INSTRUMENT).orderBy(F.desc("quote_date"))
+    newest_first = Window.partitionBy(_SHARE).orderBy(F.desc("quote_date"))
     previous = F.col("previous")
     has_notice = previous.isNotNull() & F.col("shares_before").isNotNull()
     before, after = (F.when(has_notice, F.col(name)).otherwise(1.0) for name in ("shares_before", "shares_after"))

@@ -9,6 +9,7 @@ from daymark.functions.choices import names_that_hold
 from daymark.functions.numbers import digit_count, shift_right, ticks
 from daymark.model import FUNDS, INSTRUMENT, QUOTE_KEY, code_first
 from daymark.operators.sessions import filter_trading_days
+from daymark.runtime import in_bounded_tasks
 
 # A fund value that rises by more than this many times itself overnight has a misplaced decimal point.
 JUMP_THRESHOLD = 6
@@ -31,7 +32,8 @@ def detect_scale_jumps(
     rounded rise, so a value 10.4 times the last gives 1, but one 10.5 times the last already gives 2.
     Columns named in ``carry`` are kept for both rows, the earlier one's behind ``prev_``.
     """
-    funds = filter_trading_days(drop_zero_prices(quotes.where(F.col("market") == FUNDS)), numbered)
+    values = quotes.where(F.col("market") == FUNDS)
+    funds = in_bounded_tasks(filter_trading_days(drop_zero_prices(values), numbered), ["code"], values.count())
     by_date = Window.partitionBy("code").orderBy("quote_date")
     pairs = funds.select(
         "code",
@@ -54,6 +56,7 @@ def repair_scale_jumps(quotes: DataFrame, numbered: DataFrame, threshold: float
     """
     is_fund = F.col("market") == FUNDS
     funds = quotes.where(is_fund).join(F.broadcast(numbered), "quote_date", "left")
+    funds = in_bounded_tasks(funds, code_first(INSTRUMENT), quotes.where(is_fund).count())
     funds = funds.withColumn("on_session", F.when(F.col("seq").isNotNull(), F.struct("seq", "nav")))
     funds = funds.withColumn(
         "next", F.expr("lead(on_session) ignore nulls over (partition by code, market order by quote_date)")

@@ -1,6 +1,7 @@
 """Spark session set-up and conveniences for jobs that write several outputs."""
 
-from collections.abc import Callable, Iterator
+import math
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
@@ -9,6 +10,9 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+# A task that sorts or groups rows is given about this many at most, which bounds its memory.
+MOST_TASK_ROWS = 500_000
+
 
 def get_session(app_name: str = "daymark") -> SparkSession:
     """A session with the settings the jobs are tuned for. Master and sizing come from ``spark-submit``."""
@@ -27,6 +31,23 @@ def parallelism(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def exceeds_a_task(row_count: int) -> bool:
+    return row_count > MOST_TASK_ROWS
+
+
+def tasks_for(spark: SparkSession, row_count: int) -> int:
+    """The number of tasks over which to spread so many rows: the session's, or more if those would get too many."""
+    return max(parallelism(spark), math.ceil(row_count / MOST_TASK_ROWS))
+
+
+def in_bounded_tasks(rows: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:
+    """About ``row_count`` rows, shuffled by ``keys`` to enough tasks. Later steps on those keys stay in them.
+
+    Spark's own number of tasks is fixed by the session, so that each would hold more as a table grows.
+    """
+    return rows.repartition(tasks_for(rows.sparkSession, row_count), *keys) if exceeds_a_task(row_count) else rows
+
+
 def no_rows(spark: SparkSession, types: dict[str, str]) -> DataFrame:
     """An empty frame with columns given as name and type."""
     return spark.range(0).limit(0).selectExpr(*(f"cast(null as {kind}) {name}" for name, kind in types.items()))

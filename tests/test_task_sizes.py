@@ -2,9 +2,39 @@
 
 import re
 
+import pytest
+from pyspark.sql import functions as F
+
+from daymark.analytics.momentum import comparable_prices
+from daymark.model import MEASURES, QUOTE_TYPES
 from daymark.operators import changes, cleaning, gaps, revisions
 from daymark.operators.sessions import numbered_sessions, session_dates
-from tests.support import index_quotes, quote, quotes_of, values
+from daymark.sources.inputs import INPUT_TYPES
+from tests.support import day, frame, index_quotes, quote, quotes_of, values
+
+ROWS, TASK_ROWS = 12_000, 600
+
+
+@pytest.fixture
+def small_tasks(monkeypatch) -> None:
+    monkeypatch.setattr("daymark.runtime.MOST_TASK_ROWS", TASK_ROWS)
+
+
+def many_quotes(spark, market: str):
+    """``ROWS`` quotes of a market, two for each instrument: on the first and on the third of January."""
+    number = F.col("id")
+    return spark.range(ROWS, numPartitions=2).select(
+        # Not a constant, which Spark would drop from the keys of a shuffle.
+        F.when(number >= 0, market).alias("market"),
+        F.floor(number / 2).cast("string").alias("code"),
+        F.date_add(F.lit(day(1)), (number % 2 * 2).cast("int")).alias("quote_date"),
+        *((number + 100).cast(QUOTE_TYPES[name]).alias(name) for name in MEASURES),
+    )
+
+
+def assert_in_small_tasks(rows, total: int) -> None:
+    sizes = rows.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pandas().value_counts()
+    assert sizes.sum() == total and sizes.max() < 1.3 * TASK_ROWS
 
 
 def test_quotes_before_a_weekend_are_not_carried_through_the_runs(spark, monkeypatch):
@@ -27,3 +57,10 @@ def test_quotes_are_sorted_by_code_before_market(spark, as_if_huge, capsys):
     changes.apply_changes(old, changes.row_changes(old, new)).explain()
     cleaning.clean_quotes(old, numbered_sessions(old)).explain()
     assert set(re.findall(r"Sort \[(code|market)#", capsys.readouterr().out)) == {"code"}
+
+
+@pytest.mark.parametrize("market", ["nse", "mf"])
+def test_prices_are_adjusted_and_repaired_in_small_tasks(spark, small_tasks, market):
+    sessions = session_dates(quotes_of(spark, index_quotes(1, 3)))
+    actions = frame(spark, INPUT_TYPES["corporate_actions"], [])
+    assert_in_small_tasks(comparable_prices(many_quotes(spark, market), actions, sessions), ROWS)
