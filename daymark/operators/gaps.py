@@ -15,6 +15,10 @@ from daymark.model import FILL, INDEX, INSTRUMENT, MEASURES, QUOTE_COLUMNS, QUOT
 from daymark.operators.asof import last_rows
 from daymark.operators.revisions import before_any_run, with_run
 from daymark.operators.sessions import date_bounds, filter_trading_days, session_dates, span_tests
+from daymark.runtime import in_bounded_tasks
+
+# The instruments of so few quotes are broadcast, so that the history of all others is never shuffled.
+_FEW_QUOTES = 100_000
 
 
 def fill_full_history(quotes: DataFrame) -> DataFrame:
@@ -51,10 +55,8 @@ def fill_runs(history: DataFrame, runs: DataFrame, sessions: DataFrame) -> DataF
     the runs up to it and nothing later. The history is read and shuffled once for all of them.
     """
     sent = with_run(runs).where(F.col("market") != INDEX)
-    spans = date_bounds(sent, ["run_no", "market"]).collect()
-    instruments = sent.groupBy(INSTRUMENT).agg(F.collect_set("run_no").alias("sent_in"))
-    rows = before_any_run(history_for_gaps(history, spans)).unionByName(sent)
-    rows = _possible_sources(rows.join(instruments, code_first(INSTRUMENT)), sessions)
+    spans = date_bounds(sent, ["run_no", "market"], F.count("*").alias("row_count")).collect()
+    rows = _possible_sources(_by_sent_instrument(history, sent, spans), sessions)
     for run_no in sorted({span.run_no for span in spans}):
         rows = _add_fills(rows, run_no, [span for span in spans if span.run_no == run_no], sessions)
     fills = rows.where(F.col("source_date") != F.col("quote_date"))
@@ -100,6 +102,19 @@ def find_gaps(history: DataFrame, increment: DataFrame, sessions: DataFrame) ->
     return expected_grid(increment, sessions, spans).join(present, QUOTE_KEY, "left_anti")
 
 
+def _by_sent_instrument(history: DataFrame, sent: DataFrame, spans: list[Row]) -> DataFrame:
+    """The stored and sent rows of each sent instrument, with the runs that it was ``sent_in``."""
+    keys, sent_count = code_first(INSTRUMENT), sum(span.row_count for span in spans)
+    instruments = sent.groupBy(keys).agg(F.collect_set("run_no").alias("sent_in"))
+    rows = before_any_run(history_for_gaps(history, spans)).unionByName(sent)
+    _, is_within = span_tests(spans)
+    row_count = history.where(is_within).count() + sent_count
+    if sent_count <= _FEW_QUOTES:
+        return in_bounded_tasks(rows.join(F.broadcast(instruments), keys), keys, row_count)
+    rows, instruments = (in_bounded_tasks(side, keys, row_count) for side in (rows, instruments))
+    return rows.join(instruments.hint("shuffle_hash"), keys)
+
+
 def _possible_sources(rows: DataFrame, sessions: DataFrame) -> DataFrame:
     """The rows that a fill may repeat, with their ``source_date`` and the date of the ``next_stored`` row.
 

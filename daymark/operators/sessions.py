@@ -65,10 +65,10 @@ def filter_trading_days(quotes: DataFrame, sessions: DataFrame) -> DataFrame:
     return quotes.join(F.broadcast(sessions), "quote_date").select(*quotes.columns, *added)
 
 
-def date_bounds(quotes: DataFrame, by: Sequence[str] = ("market",)) -> DataFrame:
-    """The ``first_date`` and ``last_date`` of each group of quotes."""
+def date_bounds(quotes: DataFrame, by: Sequence[str] = ("market",), *more: Column) -> DataFrame:
+    """The ``first_date`` and ``last_date`` of each group of quotes, and any ``more`` aggregates."""
     return quotes.groupBy(*by).agg(
-        F.min("quote_date").alias("first_date"), F.max("quote_date").alias("last_date")
+        F.min("quote_date").alias("first_date"), F.max("quote_date").alias("last_date"), *more
     )
 
 

@@ -64,3 +64,10 @@ def test_prices_are_adjusted_and_repaired_in_small_tasks(spark, small_tasks, mar
     sessions = session_dates(quotes_of(spark, index_quotes(1, 3)))
     actions = frame(spark, INPUT_TYPES["corporate_actions"], [])
     assert_in_small_tasks(comparable_prices(many_quotes(spark, market), actions, sessions), ROWS)
+
+
+@pytest.mark.parametrize("few_quotes", [0, ROWS])
+def test_gaps_are_filled_in_small_tasks(spark, small_tasks, monkeypatch, few_quotes):
+    monkeypatch.setattr(gaps, "_FEW_QUOTES", few_quotes)
+    quotes, sessions = many_quotes(spark, "mf"), session_dates(quotes_of(spark, index_quotes(1, 2, 3)))
+    assert_in_small_tasks(gaps.fill_gaps(quotes, quotes, sessions), ROWS // 2)
