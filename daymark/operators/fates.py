@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daymark.model import FILL, QUOTE_KEY, RUN, STORED
+from daymark.model import FILL, QUOTE_KEY, RUN, STORED, code_first
 from daymark.operators.revisions import PRECEDENCE, best_quotes
+from daymark.runtime import in_bounded_tasks
 
 FATES = ARCHIVED, WAITING, SUPERSEDED, REPLACED, MISSING = "archived", "waiting", "superseded", "replaced", "missing"
 
@@ -17,10 +18,12 @@ def quote_fates(sent: DataFrame, raw: DataFrame, processed: DataFrame, was_appli
     backfill or staged file holds its key. Any other is ``missing``: the archives have nothing or something older.
     """
     rank, in_raw = F.struct("run_no", *PRECEDENCE), F.col("in_raw")
+    keys, row_count = code_first(QUOTE_KEY), sum(rows.count() for rows in (sent, raw, processed))
+    sent, raw, processed = (in_bounded_tasks(rows, keys, row_count) for rows in (sent, raw, processed))
     compared = (
         best_quotes(sent, [*QUOTE_KEY, "run_no"])
-        .join(raw.select(*QUOTE_KEY, rank.alias("in_raw")), QUOTE_KEY, "left")
-        .join(processed.select(*QUOTE_KEY, rank.alias("in_processed"), "origin"), QUOTE_KEY, "left")
+        .join(raw.select(*QUOTE_KEY, rank.alias("in_raw")), keys, "left")
+        .join(processed.select(*QUOTE_KEY, rank.alias("in_processed"), "origin"), keys, "left")
     )
     fate = (
         F.when(in_raw == rank, F.when(F.col("in_processed") == rank, ARCHIVED).otherwise(WAITING))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from daymark.analytics.momentum import comparable_prices
 from daymark.model import MEASURES, QUOTE_TYPES
-from daymark.operators import changes, cleaning, gaps, revisions
+from daymark.operators import changes, cleaning, fates, gaps, revisions
 from daymark.operators.sessions import numbered_sessions, session_dates
 from daymark.sources.inputs import INPUT_TYPES
 from tests.support import day, frame, index_quotes, quote, quotes_of, values
@@ -71,3 +71,9 @@ def test_gaps_are_filled_in_small_tasks(spark, small_tasks, monkeypatch, few_quo
     monkeypatch.setattr(gaps, "_FEW_QUOTES", few_quotes)
     quotes, sessions = many_quotes(spark, "mf"), session_dates(quotes_of(spark, index_quotes(1, 2, 3)))
     assert_in_small_tasks(gaps.fill_gaps(quotes, quotes, sessions), ROWS // 2)
+
+
+def test_quotes_are_reconciled_in_small_tasks(spark, small_tasks):
+    sent = many_quotes(spark, "nse").withColumn("run_no", F.lit(1))
+    found = fates.quote_fates(sent, sent, gaps.with_origin(sent, "run", "run_no"), F.lit(True))
+    assert_in_small_tasks(found.where(F.col("fate") == fates.ARCHIVED), ROWS)
