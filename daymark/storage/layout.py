@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daymark.runtime import parallelism
+from daymark.runtime import tasks_for
 
 # Fewer rows than this are not worth a task and a file of their own.
 LEAST_TASK_ROWS = 25_000
@@ -66,7 +66,7 @@ def clustered(rows: DataFrame, dated_by: str, expected: Counter[MarketDay] | Non
     year = F.when(F.col("market") == EMPTY_FOLDER_VALUE, refusal).otherwise(F.year(dated_by))
     dated = rows.withColumns({"year": year, "month": F.month(dated_by)})
     if expected:
-        share = max(expected.total() / parallelism(rows.sparkSession), LEAST_TASK_ROWS)
+        share = max(expected.total() / tasks_for(rows.sparkSession, expected.total()), LEAST_TASK_ROWS)
         dealt = _dealt(dated, dated_by, list(_task_ranges(expected, share)), within_day or rows.columns)
     else:
         dealt = dated.hint("rebalance", *month)

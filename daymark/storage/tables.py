@@ -21,8 +21,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daymark.functions.dates import date_literal, is_on
-from daymark.model import ddl
-from daymark.runtime import concurrently, no_rows
+from daymark.model import code_first, ddl
+from daymark.runtime import concurrently, in_bounded_tasks, no_rows
 from daymark.storage.files import Folder
 from daymark.storage.layout import EMPTY_FOLDER_VALUE, MarketDay, Part, clustered, count_days
 from daymark.storage.patches import MARKER, apply_patch, choose_patches, extend_patch, marked_keys, with_keys
@@ -269,8 +269,11 @@ class Table:
         is_scattered, is_contested = self._is_on(scattered), self._is_on(days.keys() - scattered)
 
         stored = self._scan_parts(parent, self._parts_with(days) - patched.keys(), columns)
-        combined = combine(stored.where(is_contested), changes.where(is_contested) if patched else changes)
-        merged = combined.unionByName(stored.where(~is_contested))
+        sides = [stored.where(is_contested), changes.where(is_contested) if patched else changes]
+        if self._key and days.total() > LARGE_PART_ROWS:
+            row_count = sum(days[day] + held[day] for day in days.keys() - scattered)
+            sides = [in_bounded_tasks(rows, code_first(self._key), row_count) for rows in sides]
+        merged = combine(*sides).unionByName(stored.where(~is_contested))
 
         def rewrite() -> list[str]:
             expected = Counter({day: n for day, n in (days | held).items() if self._part_with(day) not in patched})

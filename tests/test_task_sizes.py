@@ -2,6 +2,7 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,7 +11,8 @@ from daymark.model import MEASURES, QUOTE_TYPES
 from daymark.operators import changes, cleaning, fates, gaps, revisions
 from daymark.operators.sessions import numbered_sessions, session_dates
 from daymark.sources.inputs import INPUT_TYPES
-from tests.support import day, frame, index_quotes, quote, quotes_of, values
+from daymark.storage.layout import count_days
+from tests.support import bag, day, frame, index_quotes, quote, quotes_of, values
 
 ROWS, TASK_ROWS = 12_000, 600
 
@@ -77,3 +79,18 @@ def test_quotes_are_reconciled_in_small_tasks(spark, small_tasks):
     sent = many_quotes(spark, "nse").withColumn("run_no", F.lit(1))
     found = fates.quote_fates(sent, sent, gaps.with_origin(sent, "run", "run_no"), F.lit(True))
     assert_in_small_tasks(found.where(F.col("fate") == fates.ARCHIVED), ROWS)
+
+
+def test_an_archive_is_written_and_merged_in_small_tasks(spark, warehouse, small_tasks, monkeypatch):
+    def checked_upsert(stored, sent):
+        assert_in_small_tasks(stored, ROWS)
+        return revisions.upsert_history(stored, sent)
+
+    monkeypatch.setattr("daymark.storage.layout.LEAST_TASK_ROWS", 1)
+    monkeypatch.setattr("daymark.storage.tables.LARGE_PART_ROWS", 1)
+    table, quotes = warehouse.history, many_quotes(spark, "nse")
+    files = table.replace(quotes, expected=count_days(quotes)).inputFiles()
+    assert max(pq.read_metadata(name.removeprefix("file://")).num_rows for name in files) < 1.3 * TASK_ROWS
+    revised = quotes.withColumn("volume", F.col("volume") + 1)
+    table.merge(revised, checked_upsert)
+    assert bag(table.read()) == bag(revised)
