@@ -9,10 +9,10 @@ from daymark.operators.cleaning import clean_quotes, detect_scale_jumps
 from daymark.operators.gaps import with_origin
 from daymark.operators.revisions import before_any_run, upsert_history
 from daymark.operators.sessions import number_sessions, pinned, session_dates
-from daymark.plans import history
+from daymark.plans import archive, history, loads
 from daymark.storage.layout import Part
 from daymark.storage.patches import MOST_PATCHED_KEYS, choose_patches
-from tests.support import bag, quote, quotes_of, values
+from tests.support import bag, index_quotes, price_lines, quote, quotes_of, values
 
 pytestmark = pytest.mark.usefixtures("eager_patches")
 
@@ -71,3 +71,13 @@ def test_only_corrected_and_repaired_quotes_are_cleaned_again(spark, warehouse,
         assert bag(warehouse.history.read()) == bag(clean_quotes(quotes, number_sessions(sessions)))
         assert bag(warehouse.scale_jumps.read()) == bag(detect_scale_jumps(quotes, number_sessions(sessions)))
     assert compared == {"A"}
+
+
+def test_a_markets_late_line_rewrites_neither_archive(spark, warehouse):
+    archive.first_load(warehouse, quotes_of(spark, [*index_quotes(3), *(quote("nse", code, 3, 5) for code in "ABC")]))
+    tables = warehouse.raw_archive, warehouse.processed_archive
+    before = [set(table.read().inputFiles()) for table in tables]
+    loads.archive_price_lines(warehouse, price_lines(spark, 1, ("nse", "A", 3, 6)), ["nse"])
+    for table, files in zip(tables, before):
+        assert files < set(table.read().inputFiles())
+        assert values(table.read(market="nse"), "code", "nav") == [("A", 6), ("B", 5), ("C", 5)]
