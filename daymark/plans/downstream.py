@@ -57,7 +57,8 @@ def _apply(changes: DataFrame, downstream: Warehouse, position: str) -> None:
     # A deleted high or low cannot be taken out of a bar, so each outdated bar is made again from its quotes.
     outdated = with_month(changes).select(BAR_KEY).distinct()
     months = downstream.replica.read({Part.month_of(*market_day) for market_day in count_days(changes)})
-    bars = _observed_bars(with_month(months).join(outdated, BAR_KEY, "left_semi"))
+    # Bars are chosen rather than quotes, which are thus reduced where they are read and never shuffled.
+    bars = _observed_bars(months).join(outdated, BAR_KEY, "left_semi")
     downstream.monthly_bars.merge(
         outdated, lambda stored, keys: bars.unionByName(stored.join(keys, BAR_KEY, "left_anti")), [position]
     )

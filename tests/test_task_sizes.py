@@ -10,8 +10,10 @@ from daymark.analytics.momentum import comparable_prices
 from daymark.model import MEASURES, QUOTE_TYPES
 from daymark.operators import changes, cleaning, fates, gaps, revisions
 from daymark.operators.sessions import numbered_sessions, session_dates
+from daymark.plans import downstream
 from daymark.sources.inputs import INPUT_TYPES
 from daymark.storage.layout import count_days
+from daymark.storage.tables import Table
 from tests.support import bag, day, frame, index_quotes, quote, quotes_of, values
 
 ROWS, TASK_ROWS = 12_000, 600
@@ -94,3 +96,21 @@ def test_an_archive_is_written_and_merged_in_small_tasks(spark, warehouse, small
     revised = quotes.withColumn("volume", F.col("volume") + 1)
     table.merge(revised, checked_upsert)
     assert bag(table.read()) == bag(revised)
+
+
+def test_a_follower_reduces_quotes_to_bars_before_any_shuffle(spark, warehouse, as_if_huge, monkeypatch, capsys):
+    def explaining_bars(table, rows, *more, **options):
+        if table.path == warehouse.monthly_bars.path:
+            rows.explain()
+        return store(table, rows, *more, **options)
+
+    def state(nav: int):
+        rows = [quote("nse", "A", 1, nav), quote("nse", "B", 1, 5)]
+        return quotes_of(spark, rows).withColumn("is_filled", F.lit(False))
+
+    store = Table._store
+    downstream._copy(state(1), warehouse, "first")
+    monkeypatch.setattr(Table, "_store", explaining_bars)
+    downstream._apply(changes.row_changes(state(1), state(2)), warehouse, "second")
+    assert re.search(r"partial_min_by((?!Exchange).)*FileScan", capsys.readouterr().out, re.DOTALL)
+    assert values(warehouse.monthly_bars.read(), "code", "nav") == [("A", 2), ("B", 5)]
