@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from daymark.functions.dates import ISO_DATE, parse_date
 from daymark.functions.fields import field
 from daymark.model import INSTRUMENT, MASTER_TYPES, MEASURES, QUOTE_COLUMNS, QUOTE_KEY, QUOTE_TYPES
+from daymark.runtime import exceeds_a_task, tasks_for
 from daymark.sources.lines import file_name_part, parsed_once, with_fields
 from daymark.sources.prices import typed_measures
 from daymark.sources.records import SPLIT, read_records, running_total
@@ -60,7 +61,12 @@ def export_canonical_csv(rows: DataFrame, path: str, relation: Relation, lines_p
     Rows are sorted by key across the numbered files of a folder, which many tasks write at once.
     """
     folders = [name for name in relation.key if name == "market"]
-    lines = rows.orderBy(*relation.key).select(*folders, canonical_line(relation).alias("line"))
+    if exceeds_a_task(row_count := rows.count()):
+        ranged = rows.repartitionByRange(tasks_for(rows.sparkSession, row_count), *relation.key)
+        ordered = ranged.sortWithinPartitions(*relation.key)
+    else:
+        ordered = rows.orderBy(*relation.key)
+    lines = ordered.select(*folders, canonical_line(relation).alias("line"))
     lines.write.partitionBy(*folders).option("maxRecordsPerFile", lines_per_file or 0).text(path)
 
 

@@ -10,11 +10,15 @@ from pyspark.sql import functions as F
 
 from daymark.functions.fields import line_content
 from daymark.operators.skew import lookup
+from daymark.runtime import in_bounded_tasks
 from daymark.storage.scratch import materialize
 
 # The columns that identify a split of a file, and order the splits.
 SPLIT = ["file_path", "split_start"]
 
+# Splits are totalled in stretches of this many places, which are small enough to be hashed evenly to tasks.
+_STRETCH = 2**14
+
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """Each ``record`` of the files under ``path``, with the ``SPLIT`` where it starts and a rising ``place`` in that.
@@ -41,14 +45,16 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 def running_total(stored: DataFrame, name: str, amount: Column, by: str, order: list[Column | str]) -> DataFrame:
     """Add the sum of ``amount`` over the earlier rows of a ``by`` group, whose splits follow each other in ``order``.
 
-    No task holds more than a split's rows, or more than one row per split of a group.
+    A window holds no more than a stretch of a split's rows, or one row per stretch of a group.
     """
-    split = list(dict.fromkeys([by, *SPLIT]))
-    earlier_splits = Window.partitionBy(by).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    earlier_rows = Window.partitionBy(split).orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
-    totals = stored.groupBy(split).agg(F.sum(amount).alias(name))
-    carried = totals.withColumn(name, F.zeroifnull(F.sum(name).over(earlier_splits)))
-    return lookup(stored, carried, split).withColumn(name, F.col(name) + F.zeroifnull(F.sum(amount).over(earlier_rows)))
+    rows = stored.withColumn("stretch", F.call_function("div", F.col("place"), F.lit(_STRETCH)))
+    stretch = list(dict.fromkeys(["stretch", by, *SPLIT]))
+    earlier_stretches = Window.partitionBy(by).orderBy(*order, "stretch").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_rows = Window.partitionBy(stretch).orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    totals = rows.groupBy(stretch).agg(F.sum(amount).alias(name))
+    carried = totals.withColumn(name, F.zeroifnull(F.sum(name).over(earlier_stretches)))
+    placed = lookup(in_bounded_tasks(rows, stretch, stored.count()), carried, stretch)
+    return placed.withColumn(name, F.col(name) + F.zeroifnull(F.sum(amount).over(earlier_rows))).drop("stretch")
 
 
 def _join_lines(lines: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from daymark.model import MEASURES, QUOTE_TYPES
 from daymark.operators import changes, cleaning, fates, gaps, revisions
 from daymark.operators.sessions import numbered_sessions, session_dates
 from daymark.plans import downstream
+from daymark.sources import canonical
 from daymark.sources.inputs import INPUT_TYPES
 from daymark.storage.layout import count_days
 from daymark.storage.tables import Table
@@ -114,3 +115,14 @@ def test_a_follower_reduces_quotes_to_bars_before_any_shuffle(spark, warehouse,
     downstream._apply(changes.row_changes(state(1), state(2)), warehouse, "second")
     assert re.search(r"partial_min_by((?!Exchange).)*FileScan", capsys.readouterr().out, re.DOTALL)
     assert values(warehouse.monthly_bars.read(), "code", "nav") == [("A", 2), ("B", 5)]
+
+
+def test_an_export_is_sorted_and_numbered_in_small_tasks(spark, small_tasks, monkeypatch, tmp_path):
+    monkeypatch.setattr("daymark.sources.records._STRETCH", 2)
+    quotes, path = many_quotes(spark, "nse"), str(tmp_path / "export")
+    canonical.export_canonical_csv(quotes, path, canonical.QUOTES)
+    assert max(file.read_text().count("\n") for file in tmp_path.glob("export/*/*.txt")) < 2 * TASK_ROWS
+    numbered = canonical.number_exported_lines(canonical.scan_canonical_csv(spark, path, canonical.QUOTES))
+    assert_in_small_tasks(numbered, ROWS)
+    lines = quotes.orderBy("code", "quote_date").select(canonical.canonical_line(canonical.QUOTES)).collect()
+    assert values(numbered, "line_no", "csv_line") == [(number, line) for number, (line,) in enumerate(lines, start=1)]
