@@ -11,12 +11,13 @@ from itertools import takewhile
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daymark.model import RUN_QUOTE_TYPES
+from daymark.model import QUOTE_KEY, RUN_QUOTE_TYPES
 from daymark.operators.gaps import marking_fills
 from daymark.operators.revisions import run_numbers, with_run
 from daymark.operators.sessions import session_dates
 from daymark.plans.archive import first_load
 from daymark.plans.loads import load_runs
+from daymark.runtime import in_bounded_tasks
 from daymark.storage.tables import Table
 from daymark.storage.warehouse import Warehouse
 from daymark.streaming.arrivals import process_arrivals
@@ -55,7 +56,11 @@ def held_runs(warehouse: Warehouse) -> Table:
 
 def run_markers(batches: DataFrame) -> DataFrame:
     """The markers of whole runs. Repeated rows count once, so a file that lands twice completes nothing."""
-    return with_run(batches).distinct().groupBy("run_no").agg(F.count("*").alias("row_count"))
+    return _distinct_rows(batches).groupBy("run_no").agg(F.count("*").alias("row_count"))
+
+
+def _distinct_rows(batches: DataFrame) -> DataFrame:
+    return in_bounded_tasks(with_run(batches), QUOTE_KEY, batches.count()).distinct()
 
 
 def _whole_runs(held: Table, markers: DataFrame) -> list[int]:

@@ -15,6 +15,7 @@ from daymark.sources import canonical
 from daymark.sources.inputs import INPUT_TYPES
 from daymark.storage.layout import count_days
 from daymark.storage.tables import Table
+from daymark.streaming import runs
 from tests.support import bag, day, frame, index_quotes, quote, quotes_of, values
 
 ROWS, TASK_ROWS = 12_000, 600
@@ -126,3 +127,9 @@ def test_an_export_is_sorted_and_numbered_in_small_tasks(spark, small_tasks, mon
     assert_in_small_tasks(numbered, ROWS)
     lines = quotes.orderBy("code", "quote_date").select(canonical.canonical_line(canonical.QUOTES)).collect()
     assert values(numbered, "line_no", "csv_line") == [(number, line) for number, (line,) in enumerate(lines, start=1)]
+
+
+def test_the_rows_of_held_runs_are_told_apart_in_small_tasks(spark, small_tasks):
+    sent = many_quotes(spark, "nse").withColumn("run_no", F.lit(1))
+    assert_in_small_tasks(runs._distinct_rows(sent.union(sent)), ROWS)
+    assert values(runs.run_markers(sent.union(sent))) == [(1, ROWS)]
