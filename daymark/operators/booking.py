@@ -39,8 +39,9 @@ _MAX_BLOCKS = 1024
 def ledger_as_booked(open_lots: DataFrame, trades: DataFrame) -> OrderedGroups:
     """A ledger of the lots left open so far and the ``trades`` booked since, for the functions of ``lots``."""
     booked = usable_trades(trades).select(*LOT_COLUMNS, F.lit(True).alias("is_new"))
-    rows = booked.union(open_lots.withColumn("is_new", F.lit(False))).withColumn("units", quantity_units()).drop("qty")
-    judged = materialize(_with_date_order(rows), "bookings")
+    rows = booked.union(open_lots.withColumn("is_new", F.lit(False)))
+    # Units are of a wide type that is slow to shuffle and store, so they are derived afterwards.
+    judged = materialize(_with_date_order(rows), "bookings").withColumn("units", quantity_units()).drop("qty")
     plain = judged.where("is_in_order").withColumn("lot_date", F.lit(None).cast("date"))
     queues = plain.drop("is_new", "is_in_order").unionByName(_queues_by_lot_date(judged.where("not is_in_order")))
     return place_on_axis(OrderedGroups.of(queues, ["lot_date", *INSTRUMENT], ["trade_id"]))
@@ -143,14 +144,13 @@ def _opening_stocks(summary: pa.Table) -> pa.Table:
 def _walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     current, oldest_first, stock = None, [], {}
     for batch in batches:
-        *key_columns, sides, days, quantities = (
-            batch[name].to_numpy(zero_copy_only=False).tolist() for name in (*_BLOCK, "side", "lot_date", "units")
-        )
-        draws = []
-        for row, (key, side, day, units) in enumerate(zip(zip(*key_columns), sides, days, map(int, quantities))):
+        columns = *(batch[name] for name in _BLOCK), pc.equal(batch["side"], BUY), batch["lot_date"].cast(pa.int32())
+        *key_columns, buys, days = (column.to_numpy(zero_copy_only=False).tolist() for column in columns)
+        rows, lot_days, taken_units = [], [], []
+        for row, (key, is_buy, day, units) in enumerate(zip(zip(*key_columns), buys, days, _to_ints(batch["units"]))):
             if key != current:
                 current, oldest_first, stock = key, [], {}
-            if side == BUY:
+            if is_buy:
                 if day not in stock:
                     heapq.heappush(oldest_first, day)
                 stock[day] = stock.get(day, 0) + units
@@ -158,12 +158,28 @@ def _walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             while units and oldest_first and oldest_first[0] <= day:
                 oldest = oldest_first[0]
                 taken = min(units, stock[oldest])
-                draws.append((row, oldest, taken))
+                rows.append(row)
+                lot_days.append(oldest)
+                taken_units.append(taken)
                 units -= taken
                 stock[oldest] -= taken
                 if not stock[oldest]:
                     del stock[heapq.heappop(oldest_first)]
-        if draws:
-            rows, lot_dates, taken_units = map(list, zip(*draws))
+        if rows:
+            lot_dates = pa.array(lot_days, pa.int32()).cast(pa.date32())
+            drawn = _to_decimals(taken_units, batch["units"].type)
             sells = dict(zip(batch.schema.names, batch.take(rows).columns))
-            yield pa.record_batch({**sells, "lot_date": lot_dates, "units": taken_units}, schema=batch.schema)
+            yield pa.record_batch({**sells, "lot_date": lot_dates, "units": drawn}, schema=batch.schema)
+
+
+def _to_ints(units: pa.Array) -> list[int]:
+    """Whole decimals as integers. They are converted one by one only if some exceed 64 bits."""
+    try:
+        return units.cast(pa.int64()).to_numpy().tolist()
+    except pa.ArrowInvalid:
+        return list(map(int, units.to_pylist()))
+
+
+def _to_decimals(units: list[int], kind: pa.DataType) -> pa.Array:
+    """A draw is at most one sell's units, which fit 64 bits."""
+    return pa.array(units, pa.int64()).cast(kind)

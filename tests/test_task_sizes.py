@@ -2,13 +2,14 @@
 
 import re
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from daymark.analytics.momentum import comparable_prices
 from daymark.model import MEASURES, QUOTE_TYPES
-from daymark.operators import changes, cleaning, fates, gaps, revisions
+from daymark.operators import booking, changes, cleaning, fates, gaps, revisions
 from daymark.operators.sessions import numbered_sessions, session_dates
 from daymark.plans import downstream
 from daymark.sources import canonical
@@ -16,7 +17,7 @@ from daymark.sources.inputs import INPUT_TYPES
 from daymark.storage.layout import count_days
 from daymark.storage.tables import Table
 from daymark.streaming import runs
-from tests.support import bag, day, frame, index_quotes, quote, quotes_of, values
+from tests.support import bag, day, frame, index_quotes, quote, quotes_of, trades_of, values
 
 ROWS, TASK_ROWS = 12_000, 600
 
@@ -133,3 +134,22 @@ def test_the_rows_of_held_runs_are_told_apart_in_small_tasks(spark, small_tasks)
     sent = many_quotes(spark, "nse").withColumn("run_no", F.lit(1))
     assert_in_small_tasks(runs._distinct_rows(sent.union(sent)), ROWS)
     assert values(runs.run_markers(sent.union(sent))) == [(1, ROWS)]
+
+
+def test_bookings_are_stored_without_wide_decimals(spark, monkeypatch):
+    def noting_types(rows, purpose):
+        stored[purpose] = dict(rows.dtypes).values()
+        return materialize(rows, purpose)
+
+    stored, materialize = {}, booking.materialize
+    monkeypatch.setattr(booking, "materialize", noting_types)
+    trades = trades_of(spark, ("Buy", 10, 100, 22), ("Sell", 4, 150, 24))
+    ledger = booking.ledger_as_booked(trades.select(booking.LOT_COLUMNS).limit(0), trades)
+    assert values(ledger.rows(), "units") == [(40_000,), (100_000,)] and "decimal(38,0)" not in stored["bookings"]
+
+
+@pytest.mark.parametrize(("stock", "drawn"), [(7, 7), (10**30, 10**18 - 1)])
+def test_the_walk_is_exact_for_a_stock_of_any_size(stock, drawn):
+    steps = dict(market=["nse"] * 2, code=["A"] * 2, block=[0, 0], side=["Buy", "Sell"], lot_date=[day(1), day(2)])
+    (draws,) = booking._walk([pa.record_batch(steps | dict(units=pa.array([stock, 10**18 - 1], pa.decimal128(38))))])
+    assert draws.select(["lot_date", "units"]).to_pylist() == [dict(lot_date=day(1), units=drawn)]
