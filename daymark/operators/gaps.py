@@ -6,6 +6,8 @@ one and emits the sessions between them. An instrument has one row per date, so
 window here. Indices define the sessions and are never filled.
 """
 
+from operator import itemgetter
+
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from daymark.model import FILL, INDEX, INSTRUMENT, MEASURES, QUOTE_COLUMNS, QUOT
 from daymark.operators.asof import last_rows
 from daymark.operators.revisions import before_any_run, with_run
 from daymark.operators.sessions import date_bounds, filter_trading_days, session_dates, span_tests
+from daymark.operators.skew import fits_broadcast
 from daymark.runtime import in_bounded_tasks
 
 # The instruments of so few quotes are broadcast, so that the history of all others is never shuffled.
@@ -63,13 +66,17 @@ def fill_runs(history: DataFrame, runs: DataFrame, sessions: DataFrame) -> DataF
     return fills.select(*QUOTE_COLUMNS, "source_date", "run_no")
 
 
-def history_for_gaps(history: DataFrame, spans: list[Row]) -> DataFrame:
+def history_for_gaps(history: DataFrame, spans: list[Row], covered: DataFrame | None = None) -> DataFrame:
     """What filling the markets' date spans needs: the rows within, and one row per instrument before.
 
-    A source may be years old, so older rows cannot be skipped. They are reduced where they are read.
+    A source may be years old, so older rows cannot be skipped. They are reduced where they are read, except for
+    those of ``covered`` instruments, which are known to need none and are few enough to broadcast.
     """
     is_earlier, is_within = span_tests(spans)
-    return history.where(is_within).select(QUOTE_COLUMNS).unionByName(last_rows(history.where(is_earlier), MEASURES))
+    earlier = history.where(is_earlier)
+    if covered is not None:
+        earlier = earlier.join(F.broadcast(covered), INSTRUMENT, "left_anti")
+    return history.where(is_within).select(QUOTE_COLUMNS).unionByName(last_rows(earlier, MEASURES))
 
 
 def with_origin(quotes: DataFrame, origin: Column | str, *kept: str) -> DataFrame:
@@ -106,7 +113,8 @@ def _by_sent_instrument(history: DataFrame, sent: DataFrame, spans: list[Row]) -
     """The stored and sent rows of each sent instrument, with the runs that it was ``sent_in``."""
     keys, sent_count = code_first(INSTRUMENT), sum(span.row_count for span in spans)
     instruments = sent.groupBy(keys).agg(F.collect_set("run_no").alias("sent_in"))
-    rows = before_any_run(history_for_gaps(history, spans)).unionByName(sent)
+    covered = _quoted_on_first_day(history, spans) if sent_count > _FEW_QUOTES else None
+    rows = before_any_run(history_for_gaps(history, spans, covered)).unionByName(sent)
     _, is_within = span_tests(spans)
     row_count = history.where(is_within).count() + sent_count
     if sent_count <= _FEW_QUOTES:
@@ -115,6 +123,14 @@ def _by_sent_instrument(history: DataFrame, sent: DataFrame, spans: list[Row]) -
     return rows.join(instruments.hint("shuffle_hash"), keys)
 
 
+def _quoted_on_first_day(history: DataFrame, spans: list[Row]) -> DataFrame | None:
+    """The instruments that need no row from before their market's span; None if they are too many to broadcast."""
+    first_days = {span.market: span.first_date for span in sorted(spans, key=itemgetter("first_date"), reverse=True)}
+    _, is_first = span_tests([Row(market=name, first_date=day, last_date=day) for name, day in first_days.items()])
+    quoted = history.where(is_first).select(INSTRUMENT)
+    return quoted if fits_broadcast(quoted) else None
+
+
 def _possible_sources(rows: DataFrame, sessions: DataFrame) -> DataFrame:
     """The rows that a fill may repeat, with their ``source_date`` and the date of the ``next_stored`` row.
 

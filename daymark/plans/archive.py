@@ -6,6 +6,7 @@ Each load is entered in the ledger, which makes it safe to run again and lets ru
 import math
 from collections import Counter
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ from daymark.plans.ledger import Ledger, Piece, pieces_of, rows_of
 from daymark.plans.summaries import last_quotes
 from daymark.runtime import concurrently
 from daymark.storage.layout import MarketDay, Part, count_days
-from daymark.storage.tables import Table
+from daymark.storage.tables import LARGE_PART_ROWS, Table
 from daymark.storage.warehouse import Warehouse
 
 # Each run in a pass adds a sort to its plan, and each pass rewrites the months that it touches.
@@ -34,9 +35,19 @@ RUNS_PER_PASS = 8
 
 
 def first_load(warehouse: Warehouse, quotes: DataFrame, sessions: DataFrame | None = None) -> None:
-    """Create both archives. The processed one gets only the rows on ``sessions``, if those are given."""
-    if not (warehouse.raw_archive.exists() and warehouse.processed_archive.exists()):
-        days = count_days(quotes)
+    """Create both archives. The processed one gets only the rows on ``sessions``, if those are given.
+
+    Where months are large enough for a job each, the quotes are shuffled and sorted only once: for the raw archive,
+    from whose files the processed one is then written.
+    """
+    existing = warehouse.raw_archive.exists(), warehouse.processed_archive.exists()
+    if all(existing):
+        return
+    days = count_days(quotes)
+    if not any(existing) and days.total() > LARGE_PART_ROWS * len(_months_of(days)):
+        load_raw_archive(warehouse, quotes, days)
+        _process_raw_archive(warehouse, sessions, days)
+    else:
         concurrently(
             warehouse.spark,
             lambda: load_raw_archive(warehouse, quotes, days),
@@ -53,8 +64,7 @@ def load_processed_archive(
     warehouse: Warehouse, quotes: DataFrame, sessions: DataFrame | None = None, days: Counter[MarketDay] | None = None
 ) -> None:
     """Create the processed archive unless it exists."""
-    kept = quotes if sessions is None else filter_trading_days(quotes, sessions)
-    warehouse.processed_archive.create(before_any_run(with_origin(kept, STORED), "origin"), days or count_days(quotes))
+    warehouse.processed_archive.create(_as_processed(quotes, sessions), days or count_days(quotes))
 
 
 def upsert_archive(warehouse: Warehouse, batches: DataFrame) -> DataFrame:
@@ -118,6 +128,25 @@ def apply_runs(warehouse: Warehouse, batches: DataFrame) -> None:
         _apply_pass(warehouse, ledger, sent, [piece for piece in pieces if piece.run_no in run_nos])
 
 
+def _as_processed(quotes: DataFrame, sessions: DataFrame | None) -> DataFrame:
+    kept = quotes if sessions is None else filter_trading_days(quotes, sessions)
+    return before_any_run(with_origin(kept, STORED), "origin")
+
+
+def _months_of(days: Iterable[MarketDay]) -> set[Part]:
+    return {Part.month_of(*day) for day in days}
+
+
+def _process_raw_archive(warehouse: Warehouse, sessions: DataFrame | None, days: Iterable[MarketDay]) -> None:
+    """Create the processed archive from a raw one that has just been created with quotes on ``days``."""
+    if sessions is not None:
+        sessions = pinned(sessions)
+        dates = {session.quote_date for session in sessions.collect()}
+        days = [(market, day) for market, day in days if day in dates]
+    convert = partial(_as_processed, sessions=sessions)
+    warehouse.processed_archive.create_from(warehouse.raw_archive, _months_of(days), convert)
+
+
 def _merge_pieces(warehouse: Warehouse, ledger: Ledger, sent: DataFrame, pieces: list[Piece], readmit: bool) -> None:
     observed = _stage_winners(warehouse, ledger, rows_of(sent, pieces), pieces)
     index_quotes = warehouse.processed_archive.read(market=INDEX)

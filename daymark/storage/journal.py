@@ -18,6 +18,7 @@ from daymark.storage.tables import Table
 from daymark.storage.warehouse import Warehouse
 
 # How a table takes staged rows: by ``Table.merge`` with this function, or by appending them if there is none.
+# Rows that are staged for a merge have each key once, and replace whatever is stored under it.
 Combine = Callable[[DataFrame, DataFrame], DataFrame] | None
 
 
@@ -72,7 +73,7 @@ class Journal:
         if label in table.labels():
             return
         if combine:
-            table.merge(self._staging(name).read(), combine, [label])
+            table.merge(self._staging(name).read(), combine, [label], replacing=True)
         else:
             table.append(self._staging(name).read(), [label])
 

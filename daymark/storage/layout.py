@@ -59,7 +59,8 @@ def clustered(rows: DataFrame, dated_by: str, expected: Counter[MarketDay] | Non
 
     A small month goes to one task. A large one is cut into runs of days by the ``expected`` counts, and a large day
     by code. The counts may be rough or lack days, which costs only balance. Without them, a large month is cut by
-    the size that the shuffle measures, and its files may share days.
+    the size that the shuffle measures, and its files may share days. A day's rows stay in any order: readers skip by
+    date alone, and a task's few dates sort much faster than all its rows would.
     """
     month, within_day = ["market", "year", "month"], [*{"code"} & set(rows.columns)]
     refusal = F.raise_error(f"a market called {EMPTY_FOLDER_VALUE} would be read back as empty")
@@ -70,7 +71,7 @@ def clustered(rows: DataFrame, dated_by: str, expected: Counter[MarketDay] | Non
         dealt = _dealt(dated, dated_by, list(_task_ranges(expected, share)), within_day or rows.columns)
     else:
         dealt = dated.hint("rebalance", *month)
-    return dealt.sortWithinPartitions(*month, dated_by, *within_day)
+    return dealt.sortWithinPartitions(*month, dated_by)
 
 
 def _task_ranges(expected: Counter[MarketDay], share: float) -> Iterator[tuple[str, date, int, int]]:

@@ -58,5 +58,9 @@ def extend_patch(patch: DataFrame, keys: DataFrame, rows: DataFrame) -> DataFram
 
 
 def _join_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    renamed = keys.toDF(*(f"key_{name}" for name in keys.columns))
-    return rows.join(F.broadcast(renamed), [F.col(name).eqNullSafe(F.col(f"key_{name}")) for name in keys.columns], how)
+    """Nearly all rows have none of the keys. So they are looked up by a hash, and only a hit is compared in full."""
+    types = dict(rows.dtypes)
+    renamed = keys.select(*(F.col(name).cast(types[name]).alias(f"key_{name}") for name in keys.columns))
+    # Joined by "and", the comparisons would become part of the lookup key again.
+    is_same = F.least(F.lit(True), *(F.col(name).eqNullSafe(F.col(f"key_{name}")) for name in keys.columns))
+    return rows.join(F.broadcast(renamed), (F.xxhash64(*keys.columns) == F.xxhash64(*renamed.columns)) & is_same, how)

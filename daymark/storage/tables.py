@@ -13,7 +13,7 @@ from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 from urllib.parse import unquote
 
@@ -32,6 +32,9 @@ _log = logging.getLogger(__name__)
 # Up to these sizes a part may as well be a single file.
 LARGE_PART_BYTES, LARGE_PART_ROWS = 2**23, 250_000
 
+# So many parts are copied at a time, each by as many tasks as its files call for.
+_COPIES_AT_ONCE = 16
+
 _WRITE = "data/write_id=w"
 
 
@@ -155,6 +158,25 @@ class Table:
         if not self.exists():
             self.overwrite(rows, expected=expected)
 
+    def create_from(self, source: "Table", parts: Collection[Part], convert: Callable[[DataFrame], DataFrame]) -> None:
+        """Start the table, unless it exists, with some ``parts`` of a table that is split in the same way.
+
+        ``convert`` may drop rows and change columns, but must leave each row in its part. The rows are already
+        clustered, so they go from file to file without a shuffle or a sort. Each part costs a job.
+        """
+        if self.exists():
+            return
+        commit, folder = source._commit(), f"{_WRITE}{uuid.uuid4().hex}"
+        names = sorted({f"{folder}/{name.split('/', 2)[2]}" for name in _folders_in(commit, parts)})
+
+        def copy(share: list[str]) -> None:
+            for name in share:
+                rows = convert(source._scan_parts(commit, {_part_in(name)}, commit.columns))
+                rows.drop("market").write.parquet(f"{self.path}/{name}")
+
+        concurrently(self.spark, *(partial(copy, names[first::_COPIES_AT_ONCE]) for first in range(_COPIES_AT_ONCE)))
+        self._publish(_Commit(1, dict(convert(no_rows(self.spark, commit.columns)).dtypes), names))
+
     def overwrite(
         self, rows: DataFrame, labels: Sequence[str] = (), expected: Counter[MarketDay] | None = None
     ) -> None:
@@ -191,13 +213,19 @@ class Table:
         return self._scan(written, dict(rows.dtypes))
 
     def merge(
-        self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], labels: Sequence[str] = ()
+        self,
+        changes: DataFrame,
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        labels: Sequence[str] = (),
+        replacing: bool = False,
     ) -> None:
         """Store ``combine(stored, changes)`` in place of ``stored``.
 
         In a dated table ``stored`` is just the rows on the markets' days that ``changes`` mentions, so the others are
         never joined. Parts without such a day are neither read nor written, and without changes nothing is.
         A table that was stored by year and is now split by month, or the other way round, is first rewritten once.
+        Changes are ``replacing`` if they have each key once, and its new rows don't depend on the stored ones. Then
+        those on new days are not shuffled by key, and a patch is made without searching its part.
         """
         parent = self._commit()
         if self.dated_by and parent.folders and not self._has_own_levels(parent.folders[0]):
@@ -207,7 +235,7 @@ class Table:
         if not self.dated_by:
             self._write(combine(self._scan(parent.folders, columns), changes), parent, [], labels)
         elif days := count_days(changes, self.dated_by):
-            self._merge_days(parent, columns, changes, days, combine, labels)
+            self._merge_days(parent, columns, changes, days, combine, labels, replacing)
 
     def has_large_part(self, parts: Collection[Part]) -> bool:
         """Whether it is worth counting the days of some parts, in order to cut them by date."""
@@ -258,6 +286,7 @@ class Table:
         days: Counter[MarketDay],
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         labels: Sequence[str],
+        replacing: bool,
     ) -> None:
         """Rewrite or patch each part that has one of the ``days``, and commit them together."""
         touched = _folders_in(parent, self._parts_with(days))
@@ -266,14 +295,21 @@ class Table:
         earlier = Counter({_part_in(name): count for name, count in parent.patches.items()})
         patched = choose_patches(self._by_part(days), self._by_part(held), earlier) if self._key else {}
         scattered = {day for day in days if self._part_with(day) in patched}
-        is_scattered, is_contested = self._is_on(scattered), self._is_on(days.keys() - scattered)
+        are_many, new = bool(self._key) and days.total() > LARGE_PART_ROWS, set()
+        if are_many and replacing:
+            # An earlier patch may hold rows on days that its part lacks.
+            new = {day for day in days.keys() - scattered - held.keys() if self._part_with(day) not in earlier}
+        contested = days.keys() - scattered - new
+        is_scattered, is_contested = self._is_on(scattered), self._is_on(contested)
 
         stored = self._scan_parts(parent, self._parts_with(days) - patched.keys(), columns)
-        sides = [stored.where(is_contested), changes.where(is_contested) if patched else changes]
-        if self._key and days.total() > LARGE_PART_ROWS:
-            row_count = sum(days[day] + held[day] for day in days.keys() - scattered)
+        sides = [stored.where(is_contested), changes.where(is_contested) if patched or new else changes]
+        if are_many:
+            row_count = sum(days[day] + held[day] for day in contested)
             sides = [in_bounded_tasks(rows, code_first(self._key), row_count) for rows in sides]
         merged = combine(*sides).unionByName(stored.where(~is_contested))
+        if new:
+            merged = merged.unionByName(combine(no_rows(self.spark, columns), changes.where(self._is_on(new))))
 
         def rewrite() -> list[str]:
             expected = Counter({day: n for day, n in (days | held).items() if self._part_with(day) not in patched})
@@ -281,7 +317,8 @@ class Table:
 
         def patch() -> dict[str, int]:
             few, keys = changes.where(is_scattered), changes.where(is_scattered).select(*self._key)
-            rows = combine(with_keys(self._scan_parts(parent, patched, columns).where(is_scattered), keys), few)
+            searched = self._scan_parts(parent, () if replacing else patched, columns)
+            rows = combine(with_keys(searched.where(is_scattered), keys), few)
             written = self._store(extend_patch(self._scan_patches(parent, patched, columns), keys, rows))
             return {name: patched[_part_in(name)] for name in written}
 
